@@ -5,24 +5,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "api_pages",
-    "bronze_files",
-    "demand_feed",
-    "fuel_feed",
-    "demand_hourly",
-    "fuelmix_hourly",
-    "grid_regions",
-    "quarantine",
-    "run_ledger",
-)
+from tests.builders import INPUT_TABLES
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in INPUT_TABLES:
+            connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
         return pa.table(connection.sql(statement))
 
 

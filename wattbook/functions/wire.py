@@ -9,7 +9,7 @@ from wattbook.functions.clock import hour_start
 HOUR_FORM = r"\A\d{4}-\d{2}-\d{2}T\d{2}\z"
 WHOLE_NUMBER_FORM = r"\A\s*+[+-]?\d++(?:_\d++)*+(?:\.0++)?\s*+\z"
 
-# An hour whose year and hour of day exist. The date cast judges month and day.
+# An hour whose year and hour of day exist. The date cast checks month and day.
 _POSSIBLE_HOUR = r"\A(?!0000)\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3])\z"
 
 

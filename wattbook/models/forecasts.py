@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattbook import policy
@@ -17,7 +17,8 @@ from wattbook.functions.clock import day_of, hour_of_day, moment, shift_hours
 from wattbook.functions.figures import SHARE_STEPS, share_steps
 from wattbook.operators.regions import with_local_time
 from wattbook.operators.spans import HOUR, Span
-from wattbook.session import cached, materialize
+from wattbook.session import cached
+from wattbook.sources.scratch import materialize
 
 TEST_DAYS = 7
 LEAD = timedelta(hours=24)
@@ -88,32 +89,31 @@ def _demand_forecast(history: DataFrame, timeline: DataFrame, regions: DataFrame
 
 
 def _demand_features(demand: DataFrame, regions: DataFrame) -> DataFrame:
-    day_before = F.max("demand_mwh").over(_days_back(1, 1))
-
     def relative(back: int) -> Column:
-        change = F.log(F.max("demand_mwh").over(_days_back(back, back)) / day_before)
+        change = F.log(F.col(f"back_{back}") / F.col("back_1"))
         return F.when(F.abs(change) < PLAUSIBLE_LOG_CHANGE, change).otherwise(0.0)
 
+    earlier = {f"back_{back}": _days_back("demand_mwh", back) for back in range(1, DEMAND_DAYS + 1)}
     features = {
-        "naive_mwh": day_before,
+        "naive_mwh": F.col("back_1"),
         **{f"day_{back}": relative(back) for back in range(2, DEMAND_DAYS + 1)},
         **{f"weekday_{day}": (F.weekday("local_day") == day).cast("double") for day in range(6)},
     }
-    return _by_day(with_local_time(demand, regions)).withColumns(features).where(F.isnotnull("naive_mwh"))
+    days = _by_day(with_local_time(demand, regions))
+    return days.withColumns(earlier).where(F.isnotnull("back_1")).withColumns(features)
 
 
 def _share_features(shares: DataFrame) -> DataFrame:
-    day_before = F.max("renewable_share").over(_days_back(1, 1))
-
     def mean_of(days: int) -> Column:
         # A difference of running sums costs the same for any number of days.
-        upto, beyond = _days_back(None, 1), _days_back(None, days + 1)
+        upto, beyond = (_same_hour().rangeBetween(Window.unboundedPreceding, -back) for back in (1, days + 1))
         steps = F.sum("steps").over(upto) - F.coalesce(F.sum("steps").over(beyond), F.lit(0))
         return F.try_divide(steps, (F.count("steps").over(upto) - F.count("steps").over(beyond)) * SHARE_STEPS)
 
+    day_before = _days_back("renewable_share", 1)
     features = {
         "day_before": day_before,
-        "two_days_back": F.coalesce(F.max("renewable_share").over(_days_back(2, 2)) - day_before, F.lit(0.0)),
+        "two_days_back": F.coalesce(_days_back("renewable_share", 2) - day_before, F.lit(0.0)),
         **{f"mean_of_{days}": mean_of(days) - day_before for days in SHARE_MEAN_DAYS},
     }
     return _by_day(shares).withColumn("steps", share_steps()).withColumns(features).where(F.isnotnull("day_before"))
@@ -123,9 +123,14 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"hour": hour_of_day("period_utc"), "day": F.unix_date(day_of("period_utc"))})
 
 
-def _days_back(furthest: int | None, nearest: int) -> Window:
-    start = Window.unboundedPreceding if furthest is None else -furthest
-    return Window.partitionBy("region", "hour").orderBy("day").rangeBetween(start, -nearest)
+def _same_hour() -> WindowSpec:
+    return Window.partitionBy("region", "hour").orderBy("day")
+
+
+def _days_back(column: str, days: int) -> Column:
+    """The value at the same hour that many days earlier, or null if that day or one since is missing."""
+    unbroken = F.lag("day", days).over(_same_hour()) == F.col("day") - days
+    return F.when(unbroken, F.lag(column, days).over(_same_hour()))
 
 
 def _known_ahead_of(target: Span) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.operators.profiles import DAY_HOURS, day_curves
-from wattbook.session import materialize
+from wattbook.sources.scratch import materialize
 
 # A day whose highest demand is more than this many times its lowest holds a meter error.
 MAX_SWING = 3
@@ -29,7 +29,8 @@ def day_shapes(local_demand: DataFrame) -> DataFrame:
 def cluster_days(local_demand: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """Each day's `cluster_id` and its Euclidean `distance` to that cluster's mean shape."""
     shapes = materialize(day_shapes(local_demand), "day-shapes").withColumn("features", array_to_vector(F.col("shape")))
-    if shapes.isEmpty():
+    several_shapes = F.min(F.xxhash64("shape")) != F.max(F.xxhash64("shape"))
+    if not shapes.agg(several_shapes).first()[0]:
         return shapes.select("region", "local_day", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     # K-means can end with a centre that no day is nearest to; another start cures that.

@@ -93,7 +93,7 @@ def document_rejects(files: DataFrame) -> DataFrame:
 
 
 def _elements(documents: DataFrame) -> DataFrame:
-    """One row per element with its text fields, and one row of nulls per bad file. `fields` is null unless an object."""
+    """One row per element with its text fields, and one row of nulls per bad file. Only objects have `fields`."""
     exploded = documents.where((F.col("verdict") != "ok") | (F.array_size("data") > 0)).select(
         "file_name", "dataset", "verdict", "fetched_at", F.posexplode_outer("data").alias("row_index", "element")
     )

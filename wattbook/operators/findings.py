@@ -84,7 +84,7 @@ def _window_stats(hours: DataFrame, spans: Mapping[tuple[str, ...], Span], label
         labels,
         keys=[],
         aggregates=[
-            F.count("*").alias("hours"),
+            F.count("demand_mwh").alias("hours"),
             F.sum("demand_mwh").alias("demand"),
             F.count("renewable_share").alias("share_hours"),
             F.sum(share_steps()).alias("share"),

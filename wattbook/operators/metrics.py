@@ -80,8 +80,3 @@ def derive_metrics(demand: DataFrame, fuelmix: DataFrame, renewables: Sequence[s
     """The metrics table: one row per region and hour that has both demand and generation."""
     matched = hourly_balance(demand, fuelmix, renewables).where(F.isnotnull("net_load_mwh"))
     return with_ramp(matched).select(METRICS_HOURLY.columns)
-
-
-def with_stored_metrics(demand: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Hours with ramps, from a metrics table that has been derived already."""
-    return demand.select(*HOUR_KEY, "demand_mwh").join(metrics, HOUR_KEY, "left")

@@ -9,6 +9,7 @@ from wattbook.functions.clock import hour_number
 
 BLOCK = 1024
 MASK_HOURS = 48
+_SAMPLED_AT_THRESHOLD = 100
 
 
 def with_previous_hour(rows: DataFrame, *columns: str, block: int = BLOCK) -> DataFrame:
@@ -45,6 +46,17 @@ def with_sum_before(
     )
 
 
+def heavy_values(rows: DataFrame, value: Column, min_rows: int, most: int = 1000) -> list:
+    """The values that about `min_rows` rows or more have, from a sample, for routing those rows another way.
+
+    Only the `most` heaviest are returned; any other value holds less than one in `most` of the rows.
+    """
+    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / min_rows)
+    counts = rows.sample(fraction, seed=0).groupBy(value.alias("value")).count()
+    heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most)
+    return [row.value for row in heavy]
+
+
 def hour_masks(rows: DataFrame, *keys: str) -> DataFrame:
     """Which hours each key has rows for, one row per two days: bit n of `held` is hour number `first_hour` + n.
 

@@ -4,21 +4,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import hour_number
-from wattbook.functions.wire import parse_hour
+from wattbook.functions.wire import parse_hour, parsed_once
 from wattbook.operators.metrics import HOUR_KEY, gross, renewable, share
-from wattbook.operators.ordered import with_previous_hour
+from wattbook.operators.ordered import heavy_values, with_previous_hour
 from wattbook.operators.revisions import arrival_order
+from wattbook.operators.validation import feed_readings
 
-SERIES_KEY = ["dataset", "region", "period_utc", "kind"]
+CROWDED_ROWS = 100_000
+
+# Spark sorts on a prefix of the first column, so a column that tells rows apart comes first.
+_SORT_KEY = ["period_utc", "region", "kind", "dataset"]
 _METRICS = ("renewable_share", "net_load_mwh", "ramp_mwh_per_h")
 
 
 def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """Stored rows in long form, each beside the landed element that its key and stamp point to."""
-    key = [*SERIES_KEY, "fetched_at"]
+    key = [*_SORT_KEY, "fetched_at"]
     originals = readings.where("valid").groupBy(key).agg(F.max(F.struct(*arrival_order(readings), "mwh")).alias("it"))
     return stored.join(originals, key).select(
-        *SERIES_KEY,
+        "dataset",
+        *HOUR_KEY,
+        "kind",
         "it.file_name",
         F.col("it.position").alias("row_index"),
         F.col("mwh").alias("stored_mwh"),
@@ -27,49 +33,78 @@ def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def revision_lag(readings: DataFrame) -> DataFrame:
-    """Refetches and revisions by how old the hour was when it was fetched again.
+def revision_lag(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Refetches and revisions among wire rows, by how old the hour was when it was fetched again.
 
-    One key can be fetched any number of times, so its versions are never sorted in one task. They are compared within
-    each minute of fetching, and then each minute's first value with the last of the minute before.
+    Most keys have a handful of versions, which one window compares. A key that a sample shows to have `crowded_rows`
+    or more takes a longer way that never sorts it in one task. Both ways give the same counts.
     """
+    wire_key = F.xxhash64("dataset", "respondent", "period", "kind")
+    crowded = wire_key.isin(heavy_values(rows, wire_key, crowded_rows))
+    changes = _changes(_valid(rows.where(~crowded))).unionByName(_changes_by_minute(_valid(rows.where(crowded))))
+    age = F.col("age")
+    band = F.when(age <= 24, "within_24h").when(age <= 48, "within_48h").when(age > 48, "later").otherwise("unknown")
+    fetch_hour = hour_number(parse_hour(F.substring("fetched_at", 1, 13)))
+    return (
+        parsed_once(changes.where(F.col("refetches") > 0), age=fetch_hour - hour_number("period_utc"))
+        .groupBy("dataset", band.alias("age_band"))
+        .agg(
+            F.sum("refetches").alias("refetches"),
+            F.sum("revisions").alias("revisions"),
+            F.max("max_change").alias("max_change_mwh"),
+        )
+    )
+
+
+def _valid(rows: DataFrame) -> DataFrame:
+    return feed_readings(rows).where("valid")
+
+
+def _changes(readings: DataFrame) -> DataFrame:
+    """One row per version of a key, compared with the version before."""
+    in_order = Window.partitionBy(_SORT_KEY).orderBy("fetched_at", "position")
+    superseded = F.lead("fetched_at").over(in_order).eqNullSafe(F.col("fetched_at"))
+    versions = readings.withColumn("superseded", superseded).where(~F.col("superseded"))
+    change = F.abs(F.col("mwh") - F.lag("mwh").over(in_order))
+    return versions.withColumn("change", change).select(*_SORT_KEY, "fetched_at", *_tally(F.col("change")))
+
+
+def _changes_by_minute(readings: DataFrame) -> DataFrame:
+    """The same, compared within each minute of fetching and then from each minute's end to the next one's start."""
     versions = (
-        readings.where("valid")
-        .groupBy(*SERIES_KEY, "fetched_at")
+        readings.groupBy(*_SORT_KEY, "fetched_at")
         .agg(F.max_by("mwh", "position").alias("mwh"))
         .withColumn("minute", F.substring("fetched_at", 1, 16))
     )
-    in_minute = Window.partitionBy(*SERIES_KEY, "minute").orderBy("fetched_at")
+    in_minute = Window.partitionBy(*_SORT_KEY, "minute").orderBy("fetched_at")
+    change = F.abs(F.col("mwh") - F.lag("mwh").over(in_minute))
     minutes = (
-        versions.withColumns(
-            {"change": F.abs(F.col("mwh") - F.lag("mwh").over(in_minute)), "place": F.row_number().over(in_minute)}
-        )
-        .groupBy(*SERIES_KEY, "minute")
+        versions.withColumns({"change": change, "place": F.row_number().over(in_minute)})
+        .groupBy(*_SORT_KEY, "minute")
         .agg(
             F.min_by("mwh", "place").alias("opening"),
             F.max_by("mwh", "place").alias("closing"),
-            F.count("change").alias("refetches"),
-            F.count_if(F.col("change") > 0).alias("revisions"),
-            F.max("change").alias("max_change"),
+            F.struct(
+                F.count("change").alias("refetches"),
+                F.count_if(F.col("change") > 0).alias("revisions"),
+                F.max("change").alias("max_change"),
+            ).alias("inside"),
         )
     )
-    across = F.abs(F.col("opening") - F.lag("closing").over(Window.partitionBy(SERIES_KEY).orderBy("minute")))
-    age = hour_number(parse_hour(F.substring("minute", 1, 13))) - hour_number("period_utc")
-    return (
-        minutes.withColumn("change", across)
-        .where(F.isnotnull("change") | (F.col("refetches") > 0))
-        .withColumn("age", age)
-        .groupBy("dataset", _age_band(F.col("age")).alias("age_band"))
-        .agg(
-            (F.sum("refetches") + F.count("change")).alias("refetches"),
-            (F.sum("revisions") + F.count_if(F.col("change") > 0)).alias("revisions"),
-            F.max(F.greatest("max_change", "change")).alias("max_change_mwh"),
-        )
+    across = F.abs(F.col("opening") - F.lag("closing").over(Window.partitionBy(_SORT_KEY).orderBy("minute")))
+    return minutes.withColumn("change", across).select(
+        *_SORT_KEY,
+        F.col("minute").alias("fetched_at"),
+        F.inline(F.array("inside", F.struct(*_tally(F.col("change"))))),
     )
 
 
-def _age_band(hours: Column) -> Column:
-    return F.when(hours <= 24, "within_24h").when(hours <= 48, "within_48h").when(hours > 48, "later").otherwise("unknown")
+def _tally(change: Column) -> list[Column]:
+    return [
+        change.isNotNull().cast("long").alias("refetches"),
+        (change > 0).eqNullSafe(True).cast("long").alias("revisions"),
+        change.alias("max_change"),
+    ]
 
 
 def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> DataFrame:
@@ -78,7 +113,7 @@ def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> Data
     A merge carries the stored and the new value side by side, so both states share one aggregation and one window.
     """
     was_stored = F.isnotnull("stored_mwh")
-    demand = merged_demand.select(*HOUR_KEY, F.col("demand_mwh").alias("demand"), F.col("stored_mwh").alias("old_demand"))
+    demand = merged_demand.selectExpr(*HOUR_KEY, "demand_mwh AS demand", "stored_mwh AS old_demand")
     output = merged_fuelmix.select(
         *HOUR_KEY,
         gross().alias("total"),

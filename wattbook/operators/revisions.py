@@ -21,25 +21,39 @@ def arrival_order(readings: DataFrame) -> list[Column]:
     return [F.col("file_name").endswith(".gz"), F.col("file_name"), F.col("position")]
 
 
-def latest_values(readings: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
-    """The dataset's winning readings as flagged rows of its table.
+def condense(readings: DataFrame) -> DataFrame:
+    """One reading per key, the winner, and one per distinct reject. `elements` counts the input rows behind each.
 
     The winner is a maximum, so each task forwards one candidate per key however often that key was fetched.
     """
-    valid = readings.where(F.col("valid") & (F.col("dataset") == dataset.name))
+    rejected_at = F.when(F.isnotnull("error"), F.col("fetched_at"))
+    kept = ["region", "period_utc", "kind", "dataset", "raw", "error"]
     return (
-        valid.withColumnRenamed("kind", dataset.kind_field)
-        .groupBy(*dataset.table.key)
-        .agg(F.max(F.struct("fetched_at", *arrival_order(readings), "mwh")).alias("winner"))
-        .select(*dataset.table.key, "winner.fetched_at", F.col("winner.mwh").alias(dataset.measure))
-        .withColumn("quality_flags", rules.of_table(dataset))
-        .select(dataset.table.columns)
+        readings.groupBy(*kept, rejected_at)
+        .agg(_winner(readings), F.count_if("is_row").alias("elements"))
+        .select(*kept, "winner.fetched_at", "winner.mwh", F.isnull("error").alias("valid"), "elements")
     )
 
 
+def table_rows(winners: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
+    """The dataset's winning readings as flagged rows of its table."""
+    named = winners.withColumnsRenamed({"kind": dataset.kind_field, "mwh": dataset.measure})
+    return named.withColumn("quality_flags", rules.of_table(dataset)).select(dataset.table.columns)
+
+
 def convert(rows: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
-    """Wire rows to one validated, flagged row per key."""
-    return latest_values(feed_readings(rows), dataset, rules)
+    """The dataset's wire rows as one validated, flagged row per key."""
+    readings = feed_readings(rows).where(valid_of(dataset))
+    winners = readings.groupBy("region", "period_utc", "kind").agg(_winner(readings))
+    return table_rows(winners.select("*", "winner.fetched_at", "winner.mwh"), dataset, rules)
+
+
+def valid_of(dataset: Dataset) -> Column:
+    return F.col("valid") & (F.col("dataset") == dataset.name)
+
+
+def _winner(readings: DataFrame) -> Column:
+    return F.max(F.struct("fetched_at", *arrival_order(readings), "mwh")).alias("winner")
 
 
 def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:

@@ -20,6 +20,10 @@ class LoadWindow:
     first: str
     last: str
 
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"the window ends at {self.last}, before it starts at {self.first}")
+
     @property
     def label(self) -> str:
         return f"{self.first}_{self.last}"
@@ -35,7 +39,7 @@ def incremental_window(
     overlap: timedelta = policy.REVISION_OVERLAP,
     first_load: timedelta = policy.FIRST_LOAD,
 ) -> LoadWindow:
-    """From `overlap` before the newest stored hour until now. A future-dated row counts as now, or loads would stall."""
+    """From `overlap` before the newest stored hour until now. A future-dated row counts as now, or loads stall."""
     now, held = as_utc(now), held_span(demand)
     start = now - first_load if held.is_empty else min(held.last_hour, now) - overlap
     return LoadWindow(start.isoformat()[:13], now.isoformat()[:13])

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattbook import policy
@@ -63,7 +63,8 @@ def on_shared_axis(daily: DataFrame, regions: DataFrame, days: DataFrame) -> Dat
     The axis is one array with an entry per calendar day, which every region unrolls for itself.
     """
     axis = days.select(F.sort_array(F.collect_set("day_utc"))).scalar()
-    grid = regions.select("region", axis.alias("axis")).select("region", F.posexplode("axis").alias("day_index", "day_utc"))
+    unrolled = F.posexplode("axis").alias("day_index", "day_utc")
+    grid = regions.select("region", axis.alias("axis")).select("region", unrolled)
     return grid.join(daily, ["region", "day_utc"], "left")
 
 
@@ -173,7 +174,7 @@ def month_share(hours: DataFrame) -> DataFrame:
     )
 
 
-def year_earlier(*keys: str) -> Window:
+def year_earlier(*keys: str) -> WindowSpec:
     """The window frame of monthly rows, keyed YYYYMM in `month`, that lie exactly a year back."""
     return Window.partitionBy(*keys).orderBy("month").rangeBetween(-100, -100)
 

@@ -9,8 +9,8 @@ from wattbook.operators.pages import bronze_documents, fetch_status, page_verdic
 from wattbook.operators.selection import LoadWindow, labelled_rows
 from wattbook.plans.runs import Run, record, record_rows, utc_now
 from wattbook.schemas import DATASETS, Dataset
-from wattbook.session import materialize
 from wattbook.sources.bronze import Bronze
+from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
 
 

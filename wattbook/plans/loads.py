@@ -12,6 +12,7 @@ from wattbook.plans.ingest import ingest_rows
 from wattbook.plans.report import publish_report
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import bronze_readings, load_readings, transform_pending
+from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.store import Store
 
@@ -49,12 +50,15 @@ def backfill(
 
 
 def rebuild(store: Store, landed: Bronze | DataFrame, run: Run | None = None) -> None:
-    """Fill a new store from a landing zone, or from a frame of its files, alone.
+    """Replace the store's tables with what a landing zone, or a frame of its files, alone gives.
 
-    It refuses a store that has tables, where the very rows to be replaced could win the merge.
+    Stored rows take no part, so one that a conversion bug let through cannot win a merge and stay.
     """
-    if store.demand.exists() or store.fuelmix.exists():
-        raise ValueError(f"{store.root} has tables already; rebuild into a new store and then switch to it")
+    if store.base is not None:
+        raise ValueError(f"{store.root} carries on from a base whose rows never landed; rebuild into a new store")
+    if isinstance(landed, Bronze) and not folders.exists(store.spark, landed.root):
+        raise ValueError(f"the landing zone {landed.root} does not exist")
     run = run or Run()
-    load_readings(store, bronze_readings(landed) if isinstance(landed, Bronze) else document_readings(landed), run)
+    readings = bronze_readings(landed) if isinstance(landed, Bronze) else document_readings(landed)
+    load_readings(store, readings, run, replace=True)
     derive(store, run)

@@ -3,7 +3,9 @@
 Each run writes a complete edition, `<folder>/v<number>-.../<part>/`, which then replaces the previous one in one step.
 """
 
+from contextlib import nullcontext
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +13,29 @@ from pyspark.sql import functions as F
 from wattbook import policy
 from wattbook.operators import audit, findings, profiles, series
 from wattbook.operators.coverage import coverage
-from wattbook.operators.metrics import hourly_balance, with_ramp, with_stored_metrics
+from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.regions import only_listed
 from wattbook.operators.spans import held_span, preset_spans
 from wattbook.plans.runs import Run, record, utc_now
-from wattbook.session import cached, concurrently
+from wattbook.session import concurrently
 from wattbook.sources.exports import export_json
 from wattbook.sources.folders import Draft, published_versions
+from wattbook.sources.scratch import temporary_table
 from wattbook.sources.store import Store
 
-# Each mart's order within a region, and the column that its control total sums.
+
+class Mart(NamedTuple):
+    """A mart's order within a region, and the column that its control total sums."""
+
+    order: tuple[str, ...]
+    summed: str
+
+
 MARTS = {
-    "findings": (["preset"], "peak_mwh"),
-    "daily": (["day_utc"], "avg_demand_mwh"),
-    "hourly": (["hour_utc"], "demand_mwh"),
-    "profile": (["preset", "hour_of_day"], "avg_demand_mwh"),
+    "findings": Mart(("preset",), "peak_mwh"),
+    "daily": Mart(("day_utc",), "avg_demand_mwh"),
+    "hourly": Mart(("hour_utc",), "demand_mwh"),
+    "profile": Mart(("preset", "hour_of_day"), "avg_demand_mwh"),
 }
 
 
@@ -33,29 +43,24 @@ def publish_report(store: Store, regions: DataFrame, folder: str, run: Run | Non
     """Publish the listed regions' four marts with coverage, quality and recent runs. Returns scans of all parts."""
     started = utc_now()
     demand, fuelmix = store.demand.read(), store.fuelmix.read()
-    held = held_span(demand)
-    presets = preset_spans(held)
+    panel = {
+        "coverage": coverage(demand),
+        "quality": audit.quality_summary(demand, fuelmix, store.quarantine.read()),
+        "runs": audit.recent_runs(store.ledger.read(), policy.REPORT_RUNS).drop("in_report"),
+    }
     if store.metrics.exists():
-        hours = with_stored_metrics(demand, store.metrics.read())
+        source = nullcontext(store.metrics.read())
     else:
-        hours = with_ramp(hourly_balance(demand, fuelmix))
+        source = temporary_table(derive_metrics(demand, fuelmix), "metrics")
 
     edition = Draft(store.spark, str(folder))
-    with cached(hours):
-        marts = {
-            "findings": findings.preset_findings(hours, presets),
-            "daily": series.daily_series(hours),
-            "hourly": series.hourly_recent(hours, held.last_days(policy.RECENT_DAYS)),
-            "profile": profiles.hourly_profile(demand, presets),
-        }
-        parts = {
-            **{name: (only_listed(mart, regions), MARTS[name][0]) for name, mart in marts.items()},
-            "coverage": (coverage(demand), []),
-            "quality": (audit.quality_summary(demand, fuelmix, store.quarantine.read()), []),
-            "runs": (audit.recent_runs(store.ledger.read(), policy.REPORT_RUNS).drop("in_report"), []),
-        }
-        exports = (partial(export_json, rows, f"{edition.path}/{name}", order) for name, (rows, order) in parts.items())
-        published = dict(zip(parts, concurrently(store.spark, *exports)))
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        return export_json(rows, f"{edition.path}/{name}", MARTS[name].order if name in MARTS else ())
+
+    with source as metrics:
+        parts = _marts(demand, metrics, regions) | panel
+        published = dict(zip(parts, concurrently(store.spark, *(partial(export, *part) for part in parts.items()))))
     edition.publish()
     record(store, run or Run(), started, {"stage": "report"})
     return published
@@ -69,11 +74,25 @@ def current_edition(spark: SparkSession, folder: str) -> str | None:
 def control_totals(published: dict[str, DataFrame]) -> DataFrame:
     """Entries and summed demand per mart and region, to reconcile what was published with the store."""
     entries = (
-        published[name].select(F.lit(name).alias("mart"), "region", F.col(summed).alias("mwh"))
-        for name, (_, summed) in MARTS.items()
+        published[name].select(F.lit(name).alias("mart"), "region", F.col(mart.summed).alias("mwh"))
+        for name, mart in MARTS.items()
     )
     return (
         reduce(DataFrame.unionByName, entries)
         .groupBy("mart", "region")
         .agg(F.count("*").alias("entries"), F.sum("mwh").alias("demand_sum_mwh"))
     )
+
+
+def _marts(demand: DataFrame, metrics: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+    """Aggregates skip nulls, so marts over all history take both tables stacked. Only recent hours are joined."""
+    held = held_span(demand)
+    presets = preset_spans(held)
+    stacked = demand.unionByName(metrics, allowMissingColumns=True)
+    marts = {
+        "findings": findings.preset_findings(stacked, presets),
+        "daily": series.daily_series(stacked),
+        "hourly": series.hourly_recent(demand.join(metrics, HOUR_KEY, "left"), held.last_days(policy.RECENT_DAYS)),
+        "profile": profiles.hourly_profile(demand, presets),
+    }
+    return {name: only_listed(mart, regions) for name, mart in marts.items()}

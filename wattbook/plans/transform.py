@@ -7,27 +7,44 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
-from wattbook.operators.revisions import is_written, latest_values, merge
+from wattbook.operators.revisions import condense, is_written, merge, table_rows, valid_of
 from wattbook.operators.validation import feed_readings
 from wattbook.plans.runs import Run, record, utc_now
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
-from wattbook.session import cached, concurrently
+from wattbook.session import concurrently, spread
 from wattbook.sources.bronze import Bronze
+from wattbook.sources.scratch import materialize, temporary_table
 from wattbook.sources.store import Store
-from wattbook.sources.tables import in_months
+from wattbook.sources.tables import MonthlyTable, in_months
+
+
+@dataclass(frozen=True)
+class Merged:
+    """What a merge did. `rewritten` scans the months that it changed, with each row's `action`."""
+
+    rows_offered: int = 0
+    rows_written: int = 0
+    changed_months: frozenset[int] = frozenset()
+    rewritten: DataFrame | None = None
+
+    def with_rest_of(self, table: MonthlyTable) -> DataFrame:
+        """The whole table, marking the rows that this merge has `written`."""
+        rest = table.read().where(~in_months(self.changed_months)).withColumn("written", F.lit(False))
+        if self.rewritten is None:
+            return rest
+        return rest.unionByName(self.rewritten.withColumn("written", is_written()).drop("action"))
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """What a merge did. `table` is the whole table afterwards with each row's `action`, and costs nothing unless used."""
+    """`table` is the whole table afterwards with each row's `action`. It costs nothing unless it is used."""
 
-    rows_offered: int
     rows_written: int
     table: DataFrame
 
@@ -39,39 +56,48 @@ class Load:
     months: frozenset[int]
     rows_received: int
     rows_quarantined: int
-    upsert: Upsert
+    merged: Merged
 
 
-def upsert(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int] | None = None) -> Upsert:
-    """Merge rows with unique keys into the dataset's table. Pass their `months` if they are known already.
+def merge_months(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int]) -> Merged:
+    """Merge rows with unique keys, which fall in `months`, into the dataset's table.
 
     Only those months are read, and of them only the ones in which a row changed get a new version.
     """
-    if months is None:
-        with cached(incoming):
-            return upsert(store, dataset, incoming, incoming.agg(F.collect_set(month_of("period_utc"))).first()[0])
-
-    table = store.table_of(dataset)
-    outcome = table.read().where(~in_months(months)).withColumn("action", F.lit("untouched"))
     if not months:
-        return Upsert(0, 0, outcome)
-
-    merged = merge(table.read(months), incoming, dataset).select(outcome.columns)
+        return Merged()
+    table = store.table_of(dataset)
+    merged = merge(table.read(months), incoming, dataset).drop("stored_mwh")
     draft, figures = table.stage(
         merged,
         F.count_if(F.col("action") != "untouched").alias("offered"),
         F.count_if(is_written()).alias("written"),
         F.collect_set(F.when(is_written(), F.col("month"))).alias("changed"),
     )
-    changed = set(figures["changed"])
-    if changed:
-        draft.keep_only({f"month={month}" for month in changed})
-        draft.publish()
-        outcome = outcome.unionByName(store.spark.read.schema(merged.schema).parquet(draft.path).drop("month"))
-    else:
+    if not figures["changed"]:
         draft.discard()
-    outcome = outcome.unionByName(merged.where(in_months(set(months) - changed)))
-    return Upsert(figures["offered"], figures["written"], outcome)
+        return Merged(figures["offered"])
+    draft.keep_only({f"month={month}" for month in figures["changed"]})
+    draft.publish()
+    rewritten = store.spark.read.schema(merged.schema).parquet(draft.path).drop("month")
+    return Merged(figures["offered"], figures["written"], frozenset(figures["changed"]), rewritten)
+
+
+def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
+    """Merge rows that are converted already, one per key, into the dataset's table."""
+    observation = Observation()
+    months_seen = F.collect_set(month_of("period_utc")).alias("months")
+    incoming = materialize(incoming.observe(observation, months_seen), "incoming")
+    months, before = set(observation.get["months"]), store.table_of(dataset).read()
+    merged = merge_months(store, dataset, incoming, months)
+
+    table = before.where(~in_months(months)).withColumn("action", F.lit("untouched"))
+    if merged.rewritten is not None:
+        table = table.unionByName(merged.rewritten)
+    if unchanged := months - merged.changed_months:
+        within = in_months(unchanged)
+        table = table.unionByName(merge(before.where(within), incoming.where(within), dataset).drop("stored_mwh"))
+    return Upsert(merged.rows_written, table)
 
 
 def quarantine_rejects(store: Store, readings: DataFrame, run_id: str, among: Column | None = None) -> dict[str, int]:
@@ -92,26 +118,36 @@ def load_readings(
     run: Run,
     datasets: Sequence[Dataset] = DATASETS,
     rules: FlagRules = CURRENT_RULES,
+    replace: bool = False,
 ) -> dict[Dataset, Load]:
-    """Merge the valid readings, quarantine the others and log one ledger row per dataset.
+    """Merge the valid readings, or `replace` the tables with them; quarantine the others; and log each dataset.
 
-    The input is parsed once for all writes. The ledger comes last, so a logged stage is a finished one.
+    The input is parsed and condensed once for all writes. The ledger comes last, so a logged stage is a finished one.
     """
-    started = utc_now()
-    chosen = readings.where(F.col("dataset").isin([dataset.name for dataset in datasets])).drop("reason")
-    with cached(chosen):
-        outline = _outline(chosen, datasets)
+    started, observation = utc_now(), Observation()
+    chosen = readings.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
+    with temporary_table(condense(chosen).observe(observation, *_outline(datasets)), "batch") as batch:
+        outline = observation.get
         months = {dataset: frozenset(outline[f"{dataset.name}_months"]) for dataset in datasets}
         stamp = F.col("fetched_at")
         rejected_stamps = (stamp == "") | stamp.between(outline["first_rejected"], outline["last_rejected"])
-        *upserts, quarantined = concurrently(
+
+        def merge_dataset(dataset: Dataset) -> Merged:
+            incoming = table_rows(batch.where(valid_of(dataset)), dataset, rules)
+            if not replace:
+                return merge_months(store, dataset, incoming, months[dataset])
+            rows = store.table_of(dataset).replace(incoming)
+            written = store.table_of(dataset).read().withColumn("action", F.lit("inserted"))
+            return Merged(rows, rows, months[dataset], written)
+
+        *merges, quarantined = concurrently(
             store.spark,
-            *(partial(upsert, store, each, latest_values(chosen, each, rules), months[each]) for each in datasets),
-            partial(quarantine_rejects, store, chosen, run.run_id, rejected_stamps),
+            *(partial(merge_dataset, dataset) for dataset in datasets),
+            partial(quarantine_rejects, store, batch, run.run_id, rejected_stamps),
         )
     loads = {
-        dataset: Load(months[dataset], outline[f"{dataset.name}_rows"], quarantined[dataset.name], merged)
-        for dataset, merged in zip(datasets, upserts)
+        dataset: Load(months[dataset], outline[f"{dataset.name}_rows"] or 0, quarantined[dataset.name], merged)
+        for dataset, merged in zip(datasets, merges)
     }
     record(store, run, started, *(_ledger_entry(dataset, load) for dataset, load in loads.items()))
     return loads
@@ -132,35 +168,39 @@ def transform(
 def transform_pending(store: Store, run: Run) -> dict[Dataset, Load]:
     """Load only the landed wire rows that are not in the store yet, including those of a run that stopped."""
     landings = store.bronze.pending_landings()
-    loads = load_readings(store, feed_readings(store.bronze.rows(landings)), run)
+    loads = load_readings(store, _landed_readings(store.bronze, landings), run)
     store.bronze.mark_loaded(landings)
     return loads
 
 
 def bronze_readings(bronze: Bronze, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Everything that ever landed, as documents or as wire rows."""
-    from_rows = feed_readings(bronze.rows(bronze.landings()))
+    from_rows = _landed_readings(bronze, bronze.landings())
     return document_readings(bronze.documents(), datasets).unionByName(from_rows, allowMissingColumns=True)
 
 
-def _outline(readings: DataFrame, datasets: Sequence[Dataset]) -> dict:
-    """Row counts, and the months and stamps that tell which stored files the writes need to look at."""
-    rejected_stamp = F.when(F.col("is_row") & ~F.col("valid"), F.col("fetched_at"))
+def _landed_readings(bronze: Bronze, landings: list[str]) -> DataFrame:
+    """Windows differ much in size, so with a single wave of tasks the one that gets the largest files would lag."""
+    return feed_readings(spread(bronze.rows(landings), "period", waves=2))
+
+
+def _outline(datasets: Sequence[Dataset]) -> list[Column]:
+    """A condensed batch's row counts, and the months and stamps that tell which stored files it can clash with."""
+    rejected_stamp = F.when(~F.col("valid") & (F.col("fetched_at") != ""), F.col("fetched_at"))
     figures = [F.min(rejected_stamp).alias("first_rejected"), F.max(rejected_stamp).alias("last_rejected")]
     for dataset in datasets:
-        own = F.col("dataset") == dataset.name
         figures += [
-            F.count_if(own & F.col("is_row")).alias(f"{dataset.name}_rows"),
-            F.collect_set(F.when(own & F.col("valid"), month_of("period_utc"))).alias(f"{dataset.name}_months"),
+            F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements"))).alias(f"{dataset.name}_rows"),
+            F.collect_set(F.when(valid_of(dataset), month_of("period_utc"))).alias(f"{dataset.name}_months"),
         ]
-    return readings.agg(*figures).first().asDict()
+    return figures
 
 
 def _ledger_entry(dataset: Dataset, load: Load) -> dict:
     return {
         "stage": f"transform_{dataset.name}",
         "rows_received": load.rows_received,
-        "rows_valid": load.upsert.rows_offered,
+        "rows_valid": load.merged.rows_offered,
         "rows_quarantined": load.rows_quarantined,
-        "rows_upserted": load.upsert.rows_written,
+        "rows_upserted": load.merged.rows_written,
     }

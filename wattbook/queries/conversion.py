@@ -9,7 +9,7 @@ from wattbook.operators import provenance, sketches
 from wattbook.operators.audit import checksum
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import convert, long_form, merge
-from wattbook.operators.validation import feed_readings, invalid_rows
+from wattbook.operators.validation import invalid_rows
 from wattbook.plans.transform import upsert
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
 from wattbook.sources.inputs import Inputs
@@ -71,8 +71,8 @@ def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How late the source revises its values, to judge whether the overlap of routine loads is enough."""
-    return provenance.revision_lag(feed_readings(Inputs(spark, folder).spread_feed()))
+    """How late the source revises its values, to tell whether the overlap of routine loads is enough."""
+    return provenance.revision_lag(Inputs(spark, folder).feed())
 
 
 def trace_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.operators.documents import document_readings
-from wattbook.operators.revisions import is_written
 from wattbook.plans import loads, maintenance, report
 from wattbook.plans.derive import derive
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import quarantine_rejects, transform
 from wattbook.queries.landing import EXAMPLE_NOW
 from wattbook.schemas import DEMAND, FUELMIX, Dataset
-from wattbook.session import scratch_folder
 from wattbook.sources.inputs import Inputs
+from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.store import Store
 
 
@@ -91,5 +90,6 @@ def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _transformed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    load = transform(Store.scratch(spark, base=folder), datasets=[dataset], files=Inputs(spark, folder).files)[dataset]
-    return load.upsert.table.withColumn("written", is_written()).drop("action")
+    store = Store.scratch(spark, base=folder)
+    load = transform(store, datasets=[dataset], files=Inputs(spark, folder).files)[dataset]
+    return load.merged.with_rest_of(store.table_of(dataset))

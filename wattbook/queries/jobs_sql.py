@@ -28,7 +28,8 @@ TRANSFORM_DEMAND = demand_of(merged(FILE_WINNERS), "written")
 TRANSFORM_FUELMIX = fuelmix_of(merged(FILE_WINNERS), "written")
 
 TRANSFORM_REPLAY = f"""
-SELECT pass_no, 'transform_' || dataset AS stage, coalesce(received, 0) AS rows_received, coalesce(keys, 0) AS rows_valid,
+SELECT pass_no, 'transform_' || dataset AS stage,
+       coalesce(received, 0) AS rows_received, coalesce(keys, 0) AS rows_valid,
        if(pass_no = 1, coalesce(unseen, 0), 0) AS rows_quarantined,
        if(pass_no = 1, coalesce(writes, 0), 0) AS rows_upserted
 FROM (VALUES (1, 'demand'), (1, 'fuelmix'), (2, 'demand'), (2, 'fuelmix')) passes(pass_no, dataset)

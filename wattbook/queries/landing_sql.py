@@ -17,7 +17,8 @@ WITH parsed AS (
     FROM (SELECT DISTINCT * FROM api_pages)
 ), envelopes AS (
     SELECT *, {json_number_text("json_extract(page, '$.response.total')")} AS total_text,
-           CASE WHEN json_type(page, '$.response.data') = 'ARRAY' THEN json_type(page, '$.response.data[*]') END AS types
+           CASE WHEN json_type(page, '$.response.data') = 'ARRAY'
+                THEN json_type(page, '$.response.data[*]') END AS types
     FROM parsed
 ), verdicts AS (
     SELECT run_id, dataset, page_no,

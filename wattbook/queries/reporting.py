@@ -13,9 +13,10 @@ from wattbook.operators.metrics import HOUR_KEY, derive_metrics, hourly_balance,
 from wattbook.operators.regions import only_listed
 from wattbook.operators.spans import Span, held_span, in_any, preset_spans
 from wattbook.plans.analyst import run_query
-from wattbook.session import concurrently, scratch_folder
+from wattbook.session import concurrently
 from wattbook.sources.exports import export_csv
 from wattbook.sources.inputs import Inputs
+from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.store import Store
 
 DASHBOARD_DAYS = 90
@@ -66,7 +67,8 @@ def preset_findings(spark: SparkSession, folder: str) -> DataFrame:
 def findings_text(spark: SparkSession, folder: str) -> DataFrame:
     """The preset findings as sentences."""
     inputs = Inputs(spark, folder)
-    return sentences.findings_text(findings.preset_findings(with_ramp(_hours(inputs)), _presets(inputs)), inputs.regions)
+    found = findings.preset_findings(with_ramp(_hours(inputs)), _presets(inputs))
+    return sentences.findings_text(found, inputs.regions)
 
 
 def custom_findings(
@@ -176,7 +178,7 @@ def export_slice_csv(
     """Write a date range's rows to `output/demand` and `output/metrics` as CSV, and return both side by side."""
     inputs, output = Inputs(spark, folder), output or scratch_folder(spark, "slice-csv")
     chosen, needed = _chosen(inputs, regions), span.with_lead_hour().holds
-    demand = inputs.demand.where(span.holds).drop("fetched_at").withColumn("quality_flags", F.expr("nullif(quality_flags, '')"))
+    demand = inputs.demand.where(span.holds).drop("fetched_at").replace("", None, "quality_flags")
     metrics = derive_metrics(inputs.demand.where(needed), inputs.fuelmix.where(needed)).where(span.holds)
     demand_back, metrics_back = concurrently(
         spark,

@@ -25,8 +25,8 @@ def window_stats_of(hourly: str) -> str:
     WITH hourly AS MATERIALIZED (SELECT * FROM {hourly}),
     windows AS (
         SELECT preset, window_role, days,
-               {window_end("hourly")}
-                   - {hours("24 * CASE window_role WHEN 'current' THEN 0 WHEN 'previous' THEN days ELSE 365 END")} AS ends
+               CASE window_role WHEN 'current' THEN 0 WHEN 'previous' THEN days ELSE 365 END AS days_back,
+               {window_end("hourly")} - {hours("24 * days_back")} AS ends
         FROM (SELECT *, unnest(['current', 'previous', 'year_ago']) AS window_role FROM {PRESETS})
         WHERE days IS NOT NULL OR window_role = 'current'
     )

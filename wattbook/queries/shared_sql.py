@@ -55,7 +55,7 @@ def whole_number(text: str) -> str:
 
 
 def json_number_text(value: str) -> str:
-    """A JSON value as the text that `whole_number` should judge."""
+    """A JSON value as the text that `whole_number` should read."""
     return f"""CASE json_type({value})
         WHEN 'BOOLEAN' THEN CASE WHEN CAST({value} AS BOOLEAN) THEN '1' ELSE '0' END
         ELSE json_extract_string({value}, '$') END"""

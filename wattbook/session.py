@@ -1,7 +1,5 @@
 """The Spark session and the few execution helpers that jobs share."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,10 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these. Microsecond timestamps carry Parquet statistics, which time filters skip by.
+# Results do not depend on these. Microsecond timestamps carry the Parquet statistics that time filters skip by, and
+# hourly tables compress so well that even a small file is worth splitting.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,28 +26,6 @@ def session_builder(app_name: str = "wattbook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under `spark.checkpoint.dir`, the folder that all executors share.
-
-    Only a single-machine session may leave that unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattbook-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder. Unlike a cache, the copy outlives lost executors."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block. Lost partitions are recomputed from lineage."""
@@ -58,10 +36,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Share out a scan that has too few splits to occupy half of the cores. Larger scans are not shuffled."""
+def spread(scan: DataFrame, *by: str, waves: float = 0.5) -> DataFrame:
+    """Share out a scan that has fewer than `waves` splits per core. A larger scan is not shuffled.
+
+    Spark splits by compressed bytes, which leaves cores idle when a few small files hold much to parse.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < waves * cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -31,6 +31,9 @@ ROWS_SCHEMA = (
 )
 _LOADED = "_LOADED"
 
+# Left alone, Spark starts a task for every 32 small files.
+_FILES_PER_TASK = 256
+
 
 @F.pandas_udf(StringType())
 def _file_text(path: pd.Series, content: pd.Series) -> pd.Series:
@@ -53,29 +56,18 @@ def decode_files(binary_files: DataFrame) -> DataFrame:
 
 
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder, broken and empty ones too. A missing folder gives no rows."""
-    if not folders.exists(spark, folder):
-        return read_parquet(spark, BRONZE_FILES)
-    scan = _binary_scan(spark, folder)
-    return decode_files(scan).unionByName(_passed_over(scan))
+    """Every document of a folder, broken and empty ones too. A missing folder gives no rows.
 
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Only the documents of zero bytes, which no Spark scan or stream yields."""
+    Spark lists files of zero bytes but gives no row for them, so they are found as the listed names that were not read.
+    """
     if not folders.exists(spark, folder):
         return read_parquet(spark, BRONZE_FILES)
-    return _passed_over(_binary_scan(spark, folder))
-
-
-def _binary_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
-
-
-def _passed_over(scan: DataFrame) -> DataFrame:
-    """The files that the scan has listed but gives no row for. Only their names are handled, and no content is read."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
     names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-    return listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
+    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
+    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    empty = listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
+    return decode_files(scan).unionByName(empty)
 
 
 def _file_name() -> Column:
@@ -86,7 +78,7 @@ class Bronze:
     """One landing zone. Nothing in it is ever changed or removed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.files_folder, self.pages_folder, self.rows_folder = f"{root}/files", f"{root}/pages", f"{root}/rows"
 
     def documents(self) -> DataFrame:

@@ -6,6 +6,7 @@ job writes a new folder and then adds an empty marker file; readers ignore folde
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,21 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, sorted."""
     file_system, located = _locate(spark, pattern)
@@ -34,6 +45,21 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     file_system.createNewFile(located)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or empty text if there is none."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return ""
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+
+
 def marked(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     """The folders that fit a glob pattern and hold the marker, sorted."""
     return [path.removesuffix(f"/{marker}") for path in matching(spark, f"{pattern}/{marker}")]
@@ -44,23 +70,18 @@ def published_versions(spark: SparkSession, folder: str) -> list[str]:
     return marked(spark, f"{folder}/v*", PUBLISHED)
 
 
-class Draft:
-    """The next version of a folder, under a name that nothing else has. It is invisible until published."""
+class OwnFolder:
+    """A folder under a random name that only its maker writes to. The library removes nothing but these."""
 
-    def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
-        numbers = [int(found[1]) for path in matching(spark, f"{folder}/v*") if (found := _VERSION.search(path))]
+    def __init__(self, spark: SparkSession, prefix: str, suffix: str = ""):
         self._spark = spark
-        self.path = f"{folder}/v{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex[:8]}{suffix}"
-
-    def publish(self) -> None:
-        mark(self._spark, self.path, PUBLISHED)
+        self.path = f"{prefix}-{uuid.uuid4().hex[:12]}{suffix}"
 
     def discard(self) -> None:
-        """Remove what this draft wrote."""
         self._remove(self.path)
 
     def keep_only(self, partitions: set[str]) -> None:
-        """Remove the partition folders that this draft wrote, except the named ones."""
+        """Remove the partition folders other than the named ones."""
         for path in matching(self._spark, f"{self.path}/*=*"):
             if path.rpartition("/")[2] not in partitions:
                 self._remove(path)
@@ -68,3 +89,14 @@ class Draft:
     def _remove(self, path: str) -> None:
         file_system, located = _locate(self._spark, path)
         file_system.delete(located, True)
+
+
+class Draft(OwnFolder):
+    """The next version in a folder. It is invisible until published."""
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
+        numbers = [int(found[1]) for path in matching(spark, f"{folder}/v*") if (found := _VERSION.search(path))]
+        super().__init__(spark, f"{folder}/v{max(numbers, default=0) + 1:09d}", suffix)
+
+    def publish(self) -> None:
+        mark(self._spark, self.path, PUBLISHED)

@@ -4,22 +4,23 @@ from pyspark.sql import SparkSession
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
-from wattbook.session import scratch_folder
 from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.inputs import table_path
+from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.tables import LogTable, MonthlyTable
 
 
 class Store:
-    """Opening a store writes nothing, and a table that was never written reads as empty.
+    """A table that was never written reads as empty, so a new store needs no setup.
 
     `base` is a folder of existing `<name>.parquet` tables to carry on from. They are read in place, and only the
-    months that change get a copy under `root`.
+    months that change get a copy under `root`. The store remembers its base, so it has to be given only once.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        self.spark, self.root, self.base = spark, str(root), base
+        self.spark, self.root = spark, str(root)
+        self.base = self._settle_base(base)
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.demand = self.monthly(schemas.DEMAND_HOURLY)
         self.fuelmix = self.monthly(schemas.FUELMIX_HOURLY)
@@ -45,6 +46,19 @@ class Store:
         """A stream's progress is kept beside the tables that it describes."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def _settle_base(self, base: str | None) -> str | None:
+        """A job that ran without the store's base, or with another, would write months that lack the base's rows."""
+        note = f"{self.root}/_BASE"
+        remembered = folders.read_note(self.spark, note)
+        chosen = folders.absolute(self.spark, str(base)) if base else remembered
+        if remembered and chosen != remembered:
+            raise ValueError(f"{self.root} carries on from {remembered}, not from {chosen}")
+        if chosen and not folders.exists(self.spark, chosen):
+            raise ValueError(f"the base folder {chosen} does not exist")
+        if chosen and not remembered:
+            folders.write_note(self.spark, note, chosen)
+        return chosen or None
+
     def _base_of(self, spec: TableSpec) -> str | None:
         if self.base is None:
             return None

@@ -52,11 +52,10 @@ class MonthlyTable:
     def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
         """Write `rows` as an unpublished version, measuring the aggregates `figures` and `rows` on the way.
 
-        Rebalancing gives evenly sized files and splits a month that holds much of the data.
+        Tasks write what they hold. Gathering each month first would cost a shuffle and crowd the newest month.
         """
         draft, observation = Draft(self.spark, self.folder, _WHOLE if whole else ""), Observation()
-        laid_out = rows.withColumn("month", self.month).hint("rebalance", "month")
-        measured = laid_out.observe(observation, F.count("*").alias("rows"), *figures)
+        measured = rows.withColumn("month", self.month).observe(observation, F.count("*").alias("rows"), *figures)
         measured.write.partitionBy("month").parquet(draft.path)
         return draft, observation.get
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wattbook.schemas import BRONZE_FILES, Dataset, TableSpec
-from wattbook.sources.bronze import BUNDLE_SCHEMA, DOCUMENT_NAMES, decode_files
+from wattbook.sources import folders
+from wattbook.sources.bronze import DOCUMENT_NAMES, Bronze, decode_files
 from wattbook.sources.inputs import wire_rows
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -23,16 +24,17 @@ def feed_stream(spark: SparkSession, dataset: Dataset, folder: str, files_per_ba
     return wire_rows(table_stream(spark, dataset.feed, folder, files_per_batch), dataset)
 
 
-def loose_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Plain and gzip documents, one per file. Spark passes over zero-byte files; the batch transform reports those."""
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return decode_files(reader.option("pathGlobFilter", DOCUMENT_NAMES).load(str(folder)))
+def landing_zone_stream(bronze: Bronze, files_per_batch: int | None = None) -> DataFrame:
+    """The documents of a landing zone, loose or landed by the ingest job, as `file_name` and `body`.
 
-
-def landed_page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The documents that the ingest job lands."""
-    reader = _reader(spark, files_per_batch).schema(BUNDLE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.json(str(folder)).select(BRONZE_FILES.columns)
+    A loose file must appear whole, by a rename. Spark passes over empty files; the batch transform reports them.
+    """
+    for folder in (bronze.files_folder, bronze.pages_folder):
+        folders.create(bronze.spark, folder)
+    binary = _reader(bronze.spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    bundles = _reader(bronze.spark, files_per_batch).schema(BRONZE_FILES.schema).option("recursiveFileLookup", True)
+    loose = decode_files(binary.option("pathGlobFilter", DOCUMENT_NAMES).load(bronze.files_folder))
+    return loose.unionByName(bundles.json(bronze.pages_folder))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

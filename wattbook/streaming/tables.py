@@ -42,7 +42,7 @@ def stream_rows(
 
 
 def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Merge both datasets' wire rows and keep the metrics current. One query takes both, so each table has one writer."""
+    """Merge both datasets' wire rows and keep the metrics current. One query takes both, so there is one writer."""
 
     def handle(batch: DataFrame, run: Run) -> None:
         derive_months(store, _load(store, batch, run, DATASETS))
