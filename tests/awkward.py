@@ -90,10 +90,14 @@ def build(folder: Path, seed: int = 7) -> str:
         for dataset in pick.sample(["demand", "fuelmix"], pick.randint(1, 2))
         for page_no in pick.sample([0, 1, 2, 1023, 1024, 5000], pick.randint(1, 4))
     ]
+
+    def counters() -> list[int]:
+        return [pick.choice([0, 12, 3000]), *pick.choices([0, 9, 10], k=4)]
+
     errors = ["value: a; value: b", "period: x: y; value: z", "no colon", "", "row: odd; "]
     quarantine = [(f"run-{n % 5}", STAMPS[n % 2], str(n // 2 + 10), pick.choice(errors)) for n in range(30)]
     ledger = [
-        (f"run-{run}", stage, hour(pick.randint(20, 27)), pick.choice("ab"), *pick.choices([0, 3], k=5), 1.5)
+        (f"run-{run}", stage, hour(pick.randint(20, 27)), pick.choice("ab"), *counters(), 1.5)
         for run in range(12)
         for stage in ("ingest", "transform_demand", "transform_fuelmix", "Transform_x", "derive")
         if pick.random() < 0.85

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.builders import demand_row, feed, frame, hour, read_input, tuples, wire, write_inputs
+from tests.builders import demand_row, feed, frame, hour, period, read_input, tuples, wire, write_inputs
 from tests.comparison import assert_matches_sql, run_sql
 from wattbook.operators.ordered import heavy_values
 from wattbook.operators.outliers import screen_outliers

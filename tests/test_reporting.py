@@ -126,6 +126,12 @@ def test_the_published_report_holds_the_marts_in_order_and_replaces_its_predeces
     for part, statement in statements.items():
         assert_matches_sql(published[part], odd, statement)
 
+    end = hour(awkward.NEWEST + 1)
+    assert tuples(published["windows"].where("preset IN ('7d', 'all') AND window_role = 'current'")) == [
+        ("7d", "current", hour(awkward.NEWEST - 167), end),
+        ("all", "current", None, end),
+    ]
+
     edition = Path(current_edition(spark, folder).removeprefix("file:"))
     lines = [json.loads(line) for file in (edition / "daily").glob("*.json") for line in file.read_text().splitlines()]
     assert any(line["avg_share_pct"] is None for line in lines)

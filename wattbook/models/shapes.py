@@ -27,7 +27,7 @@ def day_shapes(local_demand: DataFrame) -> DataFrame:
 
 
 def cluster_days(local_demand: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Each day's `cluster_id` and its Euclidean `distance` to that cluster's mean shape."""
+    """Each day's `cluster_id` and its Euclidean `distance` to the cluster's mean. Earlier peaks get lower ids."""
     shapes = materialize(day_shapes(local_demand), "day-shapes").withColumn("features", array_to_vector(F.col("shape")))
     several_shapes = F.min(F.xxhash64("shape")) != F.max(F.xxhash64("shape"))
     if not shapes.agg(several_shapes).first()[0]:
@@ -35,13 +35,15 @@ def cluster_days(local_demand: DataFrame, clusters: int = 4, seed: int = 1) -> D
 
     # K-means can end with a centre that no day is nearest to; another start cures that.
     for attempt in range(RESTARTS):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=100, tol=1e-5, predictionCol="cluster_id").fit(shapes)
+        model = KMeans(k=clusters, seed=seed + attempt, maxIter=100, tol=1e-5, predictionCol="found").fit(shapes)
         assigned = model.transform(shapes)
-        means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
+        means = dict(assigned.groupBy("found").agg(Summarizer.mean(F.col("features"))).collect())
         if len(means) == len(model.clusterCenters()):
             break
 
-    own_mean = F.coalesce(*(F.when(F.col("cluster_id") == key, F.lit(mean.toArray())) for key, mean in means.items()))
+    in_order = sorted(means, key=lambda found: (means[found].argmax(), means[found].max()))
+    number = F.array_position(F.lit(in_order), F.col("found")).cast("int") - 1
+    own_mean = F.get(F.array([F.lit(means[found].toArray()) for found in in_order]), number)
     gaps = F.zip_with("shape", own_mean, lambda value, mean: value - mean)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
-    return assigned.select("region", "local_day", "cluster_id", distance.alias("distance"))
+    return assigned.select("region", "local_day", number.alias("cluster_id"), distance.alias("distance"))

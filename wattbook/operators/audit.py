@@ -1,6 +1,6 @@
 """The audit trail: flags, quarantine, the run ledger and table fingerprints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook import policy
@@ -27,8 +27,8 @@ def quality_summary(demand: DataFrame, fuelmix: DataFrame, quarantine: DataFrame
 
 def outdated_flags(table: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
     """The stored rows whose flags are not what the rules give."""
-    judged = table.withColumn("new_flags", rules.of_table(dataset)).withColumnRenamed("quality_flags", "old_flags")
-    return long_form(judged.where(F.col("old_flags") != F.col("new_flags")), dataset).select(
+    compared = table.withColumn("new_flags", rules.of_table(dataset)).withColumnRenamed("quality_flags", "old_flags")
+    return long_form(compared.where(F.col("old_flags") != F.col("new_flags")), dataset).select(
         "dataset", "region", "period_utc", "kind", "mwh", "old_flags", "new_flags", "fetched_at"
     )
 
@@ -125,3 +125,27 @@ def stopped_runs(ledger: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
     unfinished = F.col("stages_logged") < len(DATASETS)
     return runs.where(unfinished | (F.col("ledger_quarantined") != F.col("stored_quarantined")))
+
+
+def quarantine_spikes(
+    ledger: DataFrame,
+    min_rows: int = policy.ALERT_MIN_ROWS,
+    factor: float = policy.ALERT_RATE_FACTOR,
+    baseline_days: int = policy.ALERT_BASELINE_DAYS,
+) -> DataFrame:
+    """Transforms that quarantined far more than their stage's rate over the preceding UTC days, which must have one."""
+    runs = ledger.where(F.col("stage").startswith("transform")).withColumn("day", F.unix_date(day_of("started_at")))
+    days_before = Window.partitionBy("stage").orderBy("day").rangeBetween(-baseline_days, -1)
+    usual_rate = F.try_divide(F.sum("quarantined").over(days_before), F.sum("received").over(days_before))
+    usual = (
+        runs.groupBy("stage", "day")
+        .agg(F.sum("rows_quarantined").alias("quarantined"), F.sum("rows_received").alias("received"))
+        .select("stage", "day", usual_rate.alias("usual_rate"))
+    )
+    rate = F.try_divide("rows_quarantined", "rows_received")
+    return (
+        runs.where(F.col("rows_quarantined") >= min_rows)
+        .join(usual, ["stage", "day"])
+        .where(rate > factor * F.col("usual_rate"))
+        .select("run_id", "stage", "started_at", "git_sha", "rows_quarantined", rate.alias("rate"), "usual_rate")
+    )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook import policy
@@ -51,6 +51,24 @@ def coverage_gaps(demand: DataFrame, fuelmix: DataFrame) -> DataFrame:
     )
 
 
+def gap_recovery(gaps: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each of `coverage_gaps`, how many missing hours a backlog has valid readings of, and whether that closes it.
+
+    A gap is cut into the blocks of the hour masks, which turns a join on ranges into one on equal keys.
+    """
+    start, end, block = hour_number("gap_start"), hour_number("gap_end"), F.col("first_hour")
+    blocks = F.sequence(start - F.pmod(start, MASK_HOURS), end, F.lit(MASK_HOURS))
+    inside = bit(F.least(end - block + 1, F.lit(MASK_HOURS))) - bit(F.greatest(start - block, F.lit(0)))
+    offered = F.coalesce(F.sum(F.bit_count(F.col("held").bitwiseAND(inside))), F.lit(0))
+    return (
+        gaps.withColumn("first_hour", F.explode(blocks))
+        .join(hour_masks(readings.where("valid"), "dataset", "region"), ["dataset", "region", "first_hour"], "left")
+        .groupBy(gaps.columns)
+        .agg(offered.alias("recoverable_hours"))
+        .withColumn("closes", F.col("recoverable_hours") == F.col("missing_hours"))
+    )
+
+
 def region_freshness(
     demand: DataFrame, fuelmix: DataFrame, regions: DataFrame, overlap: timedelta = policy.REVISION_OVERLAP
 ) -> DataFrame:
@@ -73,7 +91,7 @@ def region_labels(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame) ->
     """Every region that is listed or has data, with its labels and the hours it holds in each table and in both."""
     hour = hour_number("period_utc")
 
-    def mask(name: str):
+    def mask(name: str) -> Column:
         return F.bit_or(F.when(F.col("dataset") == name, bit(F.pmod(hour, 64))))
 
     counts = {

@@ -16,7 +16,7 @@ from wattbook.functions.figures import (
     ranked_value,
     share_steps,
 )
-from wattbook.operators.spans import Span, partials_by_span
+from wattbook.operators.spans import Span, compared_spans, partials_by_span
 
 _MEANS = ("avg_demand_mwh", "avg_share_pct")
 _FIGURES = (*_MEANS, "peak_hour", "peak_mwh", "belly_hour", "belly_mwh", "max_ramp_mwh")
@@ -107,11 +107,8 @@ def _window_stats(hours: DataFrame, spans: Mapping[tuple[str, ...], Span], label
 
 
 def _rounded_stats(hours: DataFrame, presets: Mapping[str, Span]) -> DataFrame:
-    spans = {
-        (preset, role): window for preset, span in presets.items() for role, window in span.with_baselines().items()
-    }
     rounded = {"avg_demand_mwh": F.bround("avg_demand_mwh", 1), "avg_share_pct": F.bround("avg_share_pct", 2)}
-    return _window_stats(hours, spans, ["preset", "window_role"]).withColumns(rounded)
+    return _window_stats(hours, compared_spans(presets), ["preset", "window_role"]).withColumns(rounded)
 
 
 def _compared(stats: DataFrame, keys: list[str], demand_change: _Change, share_change: _Change) -> DataFrame:

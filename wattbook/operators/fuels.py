@@ -1,12 +1,16 @@
-"""Generation by fuel: the monthly mix, and which fuels each region reports."""
+"""Generation by fuel: the monthly mix, which fuels each region reports, and how storage is cycled."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import hour_start, month_label, month_of
+from wattbook.functions.figures import ranked_high
 from wattbook.operators.metrics import drawn, gross
 from wattbook.operators.ordered import bit, highest_bit, hour_masks, lowest_bit
 from wattbook.operators.series import year_earlier
+from wattbook.policy import STORAGE_FUELS
 
 
 def monthly_mix(fuelmix: DataFrame) -> DataFrame:
@@ -61,3 +65,23 @@ def fuel_vocabulary(fuelmix: DataFrame) -> DataFrame:
         (F.max(number(last)) - F.min(number(first)) + 1 - reported).alias("hours_missing"),
         (F.min(number(first)) > 0).alias("added_later"),
     )
+
+
+def storage_cycles(local_fuelmix: DataFrame, storage: Sequence[str] = STORAGE_FUELS) -> DataFrame:
+    """Energy into and out of storage per region, fuel and local day, and the earliest hours at which each peaked."""
+    mwh, hour = F.col("generation_mwh"), F.col("local_hour")
+
+    def strongest_hour(flow: Column) -> Column:
+        return F.max_by(hour, F.when(flow > 0, ranked_high(flow)))
+
+    return (
+        local_fuelmix.where(F.col("fueltype").isin(*storage))
+        .groupBy("region", "fueltype", "local_day")
+        .agg(
+            F.count("*").alias("hours_reported"),
+            F.sum(drawn(mwh)).alias("charged_mwh"),
+            F.sum(gross(mwh)).alias("discharged_mwh"),
+            strongest_hour(-mwh).alias("charge_hour"),
+            strongest_hour(mwh).alias("discharge_hour"),
+        )
+    )

@@ -72,25 +72,29 @@ def run_totals(fetches: DataFrame) -> DataFrame:
     )
 
 
+def scrubbed(pages: DataFrame) -> DataFrame:
+    """Pages with `payload`, the parsed body less the echoed secret, in place of `body`. The rest of it is intact."""
+    has_secret = member("page", ".".join(SECRET_PATH)).isNotNull()
+    payload = F.when(has_secret, without_member(member("page"), *SECRET_PATH)).otherwise(member("page"))
+    parsed = with_json(pages, "body", "page")
+    return parsed.withColumns({"key_removed": has_secret, "payload": payload}).drop("body", "page")
+
+
 def bronze_documents(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The named, stamped documents to land, without the echoed secret.
+    """The named, stamped documents to land.
 
     A partial fetch was paid for, so it is kept and labelled; an aborted one is not. Only those two rare kinds are
     joined in, which keeps the other side of the join small.
     """
     unfinished = fetches.where(F.col("status") != "complete").select(*FETCH_KEY, "status")
-    kept = pages.dropDuplicates(list(API_PAGES.key)).join(unfinished, FETCH_KEY, "left")
-    kept = with_json(kept.where(~F.col("status").eqNullSafe("aborted")), "body", "page")
-
+    rated = scrubbed(pages).dropDuplicates(list(API_PAGES.key)).join(unfinished, FETCH_KEY, "left")
     label = F.concat_ws("_", "window_label", "status")
-    has_secret = member("page", ".".join(SECRET_PATH)).isNotNull()
-    payload = F.when(has_secret, without_member(member("page"), *SECRET_PATH)).otherwise(member("page"))
-    return kept.select(
+    return rated.where(~F.col("status").eqNullSafe("aborted")).select(
         F.format_string("%s_%s_p%03d_%s.json.gz", "dataset", label, "page_no", "run_id").alias("file_name"),
         *API_PAGES.key,
         "fetched_at",
-        has_secret.alias("key_removed"),
-        F.to_json(F.struct("fetched_at", label.alias("window"), payload.alias("payload"))).alias("body"),
+        "key_removed",
+        F.to_json(F.struct("fetched_at", label.alias("window"), "payload")).alias("body"),
     )
 
 

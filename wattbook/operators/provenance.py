@@ -18,10 +18,13 @@ _METRICS = ("renewable_share", "net_load_mwh", "ramp_mwh_per_h")
 
 
 def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """Stored rows in long form, each beside the landed element that its key and stamp point to."""
+    """Stored rows in long form, each beside the landed element that its key and stamp point to.
+
+    Spark sizes the elements by their compressed files and would broadcast millions of them, so it is told not to.
+    """
     key = [*_SORT_KEY, "fetched_at"]
     originals = readings.where("valid").groupBy(key).agg(F.max(F.struct(*arrival_order(readings), "mwh")).alias("it"))
-    return stored.join(originals, key).select(
+    return stored.join(originals.hint("merge"), key).select(
         "dataset",
         *HOUR_KEY,
         "kind",

@@ -55,24 +55,20 @@ def month_windows(now: datetime, months: int = policy.BACKFILL_MONTHS) -> list[L
     return [LoadWindow(first, last) for first, last in zip(starts, starts[1:])]
 
 
-def requested_rows(feed: DataFrame, regions: DataFrame, window: LoadWindow) -> DataFrame:
-    """The wire rows of listed regions in a window, as delivered.
-
-    Demand is asked for by its series code. Fuels never are, because a region may add one at any time.
-    """
-    wanted_series = (F.col("dataset") != DEMAND.name) | (F.col("kind") == policy.DEMAND_KIND)
-    return only_listed(feed.where(window.holds & wanted_series), regions, "respondent")
+def is_requested(window: LoadWindow) -> Column:
+    """Demand is asked for by its series code. Fuels never are, because a region may add one at any time."""
+    return window.holds & ((F.col("dataset") != DEMAND.name) | (F.col("kind") == policy.DEMAND_KIND))
 
 
 def labelled_rows(feed: DataFrame, regions: DataFrame, windows: list[LoadWindow]) -> DataFrame:
-    """The requested rows of all windows from one scan, each once per window that holds it, with `window_label`."""
+    """The listed regions' rows of all windows from one scan, once per window that holds them, with `window_label`."""
     overall = LoadWindow(min(window.first for window in windows), max(window.last for window in windows))
     labels = F.array(*(F.when(window.holds, window.label) for window in windows))
-    rows = requested_rows(feed, regions, overall).withColumn("window_label", F.explode(labels))
-    return rows.where(F.isnotnull("window_label"))
+    rows = only_listed(feed.where(is_requested(overall)), regions, "respondent")
+    return rows.withColumn("window_label", F.explode(labels)).where(F.isnotnull("window_label"))
 
 
 def window_scan(feed: DataFrame, regions: DataFrame, window: LoadWindow) -> DataFrame:
     """What a load of the window would bring: every revision, and a row that was delivered twice once."""
     columns = ["dataset", "row_id", "fetched_at", "period", "respondent", "kind", "value"]
-    return requested_rows(feed, regions, window).select(columns).distinct()
+    return only_listed(feed.where(is_requested(window)).select(columns).distinct(), regions, "respondent")

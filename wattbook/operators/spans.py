@@ -79,6 +79,11 @@ def preset_spans(held: Span, presets: Mapping[str, int | None] = policy.PRESET_D
     return {preset: held.last_days(days) for preset, days in presets.items()}
 
 
+def compared_spans(presets: Mapping[str, Span]) -> dict[tuple[str, str], Span]:
+    """Every preset and baseline, by preset and role."""
+    return {(preset, role): each for preset, span in presets.items() for role, each in span.with_baselines().items()}
+
+
 def in_any(spans: Iterable[Span]) -> Column:
     """Whether `period_utc` lies in one of the spans."""
 

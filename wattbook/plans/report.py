@@ -4,6 +4,7 @@ Each run writes a complete edition, `<folder>/v<number>-.../<part>/`, which then
 """
 
 from contextlib import nullcontext
+from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -15,11 +16,12 @@ from wattbook.operators import audit, findings, profiles, series
 from wattbook.operators.coverage import coverage
 from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.regions import only_listed
-from wattbook.operators.spans import held_span, preset_spans
+from wattbook.operators.spans import Span, compared_spans, held_span, preset_spans
 from wattbook.plans.runs import Run, record, utc_now
 from wattbook.session import concurrently
 from wattbook.sources.exports import export_json
 from wattbook.sources.folders import Draft, published_versions
+from wattbook.sources.inputs import literal_rows
 from wattbook.sources.scratch import temporary_table
 from wattbook.sources.store import Store
 
@@ -40,10 +42,12 @@ MARTS = {
 
 
 def publish_report(store: Store, regions: DataFrame, folder: str, run: Run | None = None) -> dict[str, DataFrame]:
-    """Publish the listed regions' four marts with coverage, quality and recent runs. Returns scans of all parts."""
+    """Publish the listed regions' four marts, their windows and the quality panel. Returns scans of all parts."""
     started = utc_now()
     demand, fuelmix = store.demand.read(), store.fuelmix.read()
+    held = held_span(demand)
     panel = {
+        "windows": _windows(store.spark, held),
         "coverage": coverage(demand),
         "quality": audit.quality_summary(demand, fuelmix, store.quarantine.read()),
         "runs": audit.recent_runs(store.ledger.read(), policy.REPORT_RUNS).drop("in_report"),
@@ -59,7 +63,7 @@ def publish_report(store: Store, regions: DataFrame, folder: str, run: Run | Non
         return export_json(rows, f"{edition.path}/{name}", MARTS[name].order if name in MARTS else ())
 
     with source as metrics:
-        parts = _marts(demand, metrics, regions) | panel
+        parts = _marts(demand, metrics, regions, held) | panel
         published = dict(zip(parts, concurrently(store.spark, *(partial(export, *part) for part in parts.items()))))
     edition.publish()
     record(store, run or Run(), started, {"stage": "report"})
@@ -84,9 +88,8 @@ def control_totals(published: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _marts(demand: DataFrame, metrics: DataFrame, regions: DataFrame) -> dict[str, DataFrame]:
+def _marts(demand: DataFrame, metrics: DataFrame, regions: DataFrame, held: Span) -> dict[str, DataFrame]:
     """Aggregates skip nulls, so marts over all history take both tables stacked. Only recent hours are joined."""
-    held = held_span(demand)
     presets = preset_spans(held)
     stacked = demand.unionByName(metrics, allowMissingColumns=True)
     marts = {
@@ -96,3 +99,10 @@ def _marts(demand: DataFrame, metrics: DataFrame, regions: DataFrame) -> dict[st
         "profile": profiles.hourly_profile(demand, presets),
     }
     return {name: only_listed(mart, regions) for name, mart in marts.items()}
+
+
+def _windows(spark: SparkSession, held: Span) -> DataFrame:
+    """The bounds behind every finding, so that the page can name what it compares."""
+    spans = {} if held.is_empty else compared_spans(preset_spans(held))
+    rows = [dict(preset=preset, window_role=role, **asdict(span)) for (preset, role), span in spans.items()]
+    return literal_rows(spark, rows, "preset string, window_role string, start timestamp, end timestamp")

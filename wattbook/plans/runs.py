@@ -6,9 +6,10 @@ import secrets
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.sources.inputs import literal_rows
 from wattbook.sources.store import Store
 
 COUNTERS = ("rows_received", "rows_valid", "rows_quarantined", "rows_upserted", "api_calls")
@@ -35,14 +36,16 @@ class Run:
 def record(store: Store, run: Run, started: datetime, *entries: dict) -> None:
     """Log finished stages. Each entry has `stage`, any counters and, if it is not the run's own, a `run_id`."""
     entries = [{"run_id": run.run_id, **entry} for entry in entries]
-    fields = ", ".join(["run_id: string", "stage: string", *(f"{counter}: long" for counter in COUNTERS)])
-    as_rows = F.inline(F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>"))
-    record_rows(store, store.spark.range(1, numPartitions=1).select(as_rows), started, run.code_version)
+    columns = ", ".join(["run_id string", "stage string", *(f"{counter} long" for counter in COUNTERS)])
+    same_runs = F.col("run_id").isin([entry["run_id"] for entry in entries])
+    record_rows(store, literal_rows(store.spark, entries, columns), started, run.code_version, same_runs)
     for entry in entries:
         log.info("%s", json.dumps(entry))
 
 
-def record_rows(store: Store, entries: DataFrame, started: datetime, code_version: str) -> None:
+def record_rows(
+    store: Store, entries: DataFrame, started: datetime, code_version: str, among: Column | None = None
+) -> None:
     """Log a frame of such entries. Unused counters are 0, and a run's stage is never logged twice."""
     zero = F.lit(0).cast("long")
     rows = entries.withColumns(
@@ -53,4 +56,4 @@ def record_rows(store: Store, entries: DataFrame, started: datetime, code_versio
             "runtime_seconds": F.lit(round((utc_now() - started).total_seconds(), 3)),
         }
     )
-    store.ledger.append_new(rows)
+    store.ledger.append_new(rows, among)

@@ -15,7 +15,7 @@ from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import condense, is_written, merge, table_rows, valid_of
 from wattbook.operators.validation import feed_readings
-from wattbook.plans.runs import Run, record, utc_now
+from wattbook.plans.runs import Run, log, record, utc_now
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently, spread
 from wattbook.sources.bronze import Bronze
@@ -35,7 +35,7 @@ class Merged:
 
     def with_rest_of(self, table: MonthlyTable) -> DataFrame:
         """The whole table, marking the rows that this merge has `written`."""
-        rest = table.read().where(~in_months(self.changed_months)).withColumn("written", F.lit(False))
+        rest = table.read(without=self.changed_months).withColumn("written", F.lit(False))
         if self.rewritten is None:
             return rest
         return rest.unionByName(self.rewritten.withColumn("written", is_written()).drop("action"))
@@ -88,15 +88,16 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     observation = Observation()
     months_seen = F.collect_set(month_of("period_utc")).alias("months")
     incoming = materialize(incoming.observe(observation, months_seen), "incoming")
-    months, before = set(observation.get["months"]), store.table_of(dataset).read()
+    months, stored = set(observation.get["months"]), store.table_of(dataset)
     merged = merge_months(store, dataset, incoming, months)
+    log.info("%s: %d of %d rows written", dataset.table.name, merged.rows_written, merged.rows_offered)
 
-    table = before.where(~in_months(months)).withColumn("action", F.lit("untouched"))
+    table = stored.read(without=months).withColumn("action", F.lit("untouched"))
     if merged.rewritten is not None:
         table = table.unionByName(merged.rewritten)
     if unchanged := months - merged.changed_months:
-        within = in_months(unchanged)
-        table = table.unionByName(merge(before.where(within), incoming.where(within), dataset).drop("stored_mwh"))
+        declined = merge(stored.read(unchanged), incoming.where(in_months(unchanged)), dataset)
+        table = table.unionByName(declined.drop("stored_mwh"))
     return Upsert(merged.rows_written, table)
 
 

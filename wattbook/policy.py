@@ -27,6 +27,12 @@ YEAR = timedelta(days=365)
 DAILY_TREND_MAX_DAYS = 120
 RECENT_DAYS = 30
 
+# A transform raises an alert when it quarantines at least this many rows, at more than this many times the rate of the
+# days before.
+ALERT_MIN_ROWS = 10
+ALERT_RATE_FACTOR = 3
+ALERT_BASELINE_DAYS = 7
+
 # What a million homes use in an hour.
 MWH_PER_MILLION_HOMES = 1300
 

@@ -57,6 +57,12 @@ def duck_curve_depth(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.duck_curve_depth(with_local_time(hours, inputs.regions))
 
 
+def storage_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the listed regions' batteries take and give each local day, and when: the answer to the duck curve."""
+    inputs = Inputs(spark, folder)
+    return fuels.storage_cycles(with_local_time(inputs.fuelmix, inputs.regions))
+
+
 def approx_ramp_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of net-load ramps by local hour over all listed regions."""
     inputs = Inputs(spark, folder)

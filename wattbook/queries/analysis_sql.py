@@ -85,3 +85,13 @@ SELECT region, local_day,
 FROM {_local(METRICS)} WHERE local_hour BETWEEN 10 AND 21
 GROUP BY region, local_day HAVING count(*) = 12
 """
+
+STORAGE_CYCLES = f"""
+SELECT region, fueltype, local_day, count(*) AS hours_reported,
+       CAST(sum(greatest(-generation_mwh, 0)) AS BIGINT) AS charged_mwh,
+       CAST(sum(greatest(generation_mwh, 0)) AS BIGINT) AS discharged_mwh,
+       first(local_hour ORDER BY generation_mwh, local_hour) FILTER (generation_mwh < 0) AS charge_hour,
+       first(local_hour ORDER BY generation_mwh DESC, local_hour) FILTER (generation_mwh > 0) AS discharge_hour
+FROM {_local("fuelmix_hourly")} WHERE fueltype = 'BAT'
+GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattbook.operators import audit, outliers
 from wattbook.operators import coverage as holdings
+from wattbook.operators.validation import feed_readings
 from wattbook.sources.inputs import Inputs
 
 
@@ -18,6 +19,11 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.coverage_gaps(inputs.demand, inputs.fuelmix)
 
 
+def gap_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gaps the waiting feed rows would fill, so that only the rest is fetched again."""
+    return holdings.gap_recovery(coverage_gaps(spark, folder), feed_readings(Inputs(spark, folder).feed()))
+
+
 def region_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """How far each listed region's data lags behind, per dataset."""
     inputs = Inputs(spark, folder)
@@ -51,6 +57,11 @@ def quarantine_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return audit.quarantine_per_day(Inputs(spark, folder).ledger)
 
 
+def quarantine_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transforms whose quarantine rate jumped above that of the week before, as alerts."""
+    return audit.quarantine_spikes(Inputs(spark, folder).ledger)
+
+
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that put rows into quarantine, ranked, to show which rule to improve next."""
     return audit.quarantine_reasons(Inputs(spark, folder).quarantine)

@@ -1,6 +1,6 @@
 """The results of `quality`, stated in DuckDB SQL."""
 
-from wattbook.queries.shared_sql import METRICS, STORED_ROWS, hours
+from wattbook.queries.shared_sql import FEED_WINNERS, METRICS, STORED_ROWS, hours
 
 COVERAGE = """
 SELECT min(period_utc) AS first_hour, max(period_utc) AS last_hour, count(DISTINCT period_utc) AS hours_held
@@ -17,6 +17,14 @@ SELECT dataset, region, period_utc + {hours(1)} AS gap_start, next_held - {hours
 FROM neighbours WHERE missing_hours > 0
 """
 
+GAP_RECOVERY = f"""
+SELECT gaps.*, count(DISTINCT period_utc) AS recoverable_hours, recoverable_hours = missing_hours AS closes
+FROM ({COVERAGE_GAPS}) gaps
+LEFT JOIN {FEED_WINNERS} waiting
+    ON waiting.dataset = gaps.dataset AND waiting.region = gaps.region AND period_utc BETWEEN gap_start AND gap_end
+GROUP BY gaps.dataset, gaps.region, gap_start, gap_end, missing_hours
+"""
+
 REGION_FRESHNESS = f"""
 WITH newest AS (
     SELECT region, dataset, max(period_utc) AS newest_hour, max(fetched_at) AS newest_fetch,
@@ -57,6 +65,17 @@ FROM run_ledger WHERE stage LIKE 'transform%'
 GROUP BY ALL
 """
 
+QUARANTINE_SPIKES = """
+SELECT run_id, stage, started_at, git_sha, rows_quarantined,
+       rows_quarantined / nullif(rows_received, 0) AS rate,
+       sum(rows_quarantined) OVER week_before / nullif(sum(rows_received) OVER week_before, 0) AS usual_rate
+FROM run_ledger WHERE stage LIKE 'transform%'
+WINDOW week_before AS (
+    PARTITION BY stage ORDER BY floor(epoch(started_at) / 86400) RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING
+)
+QUALIFY rows_quarantined >= 10 AND rate > 3 * usual_rate
+"""
+
 QUARANTINE_REASONS = """
 SELECT field_name, count(*) AS rejects, count(DISTINCT run_id) AS runs,
        count(*) / (SELECT count(*) FROM quarantine) AS reject_share,

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 from wattbook.schemas import BRONZE_FILES
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
-from wattbook.sources.inputs import read_parquet
+from wattbook.sources.inputs import no_rows
 
 DOCUMENT_NAMES = "{demand,fuelmix}_*.{json,json.gz}"
 BUNDLE_SCHEMA = (
@@ -61,7 +61,7 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark lists files of zero bytes but gives no row for them, so they are found as the listed names that were not read.
     """
     if not folders.exists(spark, folder):
-        return read_parquet(spark, BRONZE_FILES)
+        return no_rows(spark, BRONZE_FILES.schema)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
     names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
     scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
@@ -87,7 +87,7 @@ class Bronze:
 
     def pages(self) -> DataFrame:
         if not folders.exists(self.spark, self.pages_folder):
-            return self.spark.createDataFrame([], BUNDLE_SCHEMA).limit(0)
+            return no_rows(self.spark, BUNDLE_SCHEMA)
         return self.spark.read.schema(BUNDLE_SCHEMA).json(self.pages_folder)
 
     def land_pages(self, documents: DataFrame) -> None:
@@ -122,6 +122,6 @@ class Bronze:
 
     def rows(self, landings: list[str]) -> DataFrame:
         if not landings:
-            return self.spark.createDataFrame([], ROWS_SCHEMA).limit(0)
+            return no_rows(self.spark, ROWS_SCHEMA)
         scans = (self.spark.read.schema(ROWS_SCHEMA).parquet(landing) for landing in landings)
         return reduce(DataFrame.unionByName, scans)

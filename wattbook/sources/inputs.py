@@ -1,9 +1,12 @@
 """Read-only input: a folder with one Parquet table, `<name>.parquet`, for each table in `schemas`."""
 
+import json
+from datetime import datetime
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
@@ -19,9 +22,18 @@ def table_path(folder: str, spec: TableSpec) -> str:
 
 def read_parquet(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     """Read under the current schema; a column that a file lacks is null. No paths give an empty table."""
-    if not paths:
-        return spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema))
-    return spark.read.schema(spec.schema).parquet(*paths)
+    return spark.read.schema(spec.schema).parquet(*paths) if paths else no_rows(spark, spec.schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins and unions with it disappear."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def literal_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A handful of rows as a constant of the plan, which needs no Python worker. `columns` is a DDL column list."""
+    parsed = F.from_json(F.lit(json.dumps(rows, default=datetime.isoformat)), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -35,17 +35,18 @@ class MonthlyTable:
     def exists(self) -> bool:
         return self.base is not None or bool(folders.published_versions(self.spark, self.folder))
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all months or the given ones. Other months' folders are not even listed."""
-        return with_defaults(self.read_as_stored(months), self.spec)
+    def read(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
+        """The current rows of all months or the given ones, less those in `without`. Other folders are not listed."""
+        return with_defaults(self.read_as_stored(months, without), self.spec)
 
-    def read_as_stored(self, months: Collection[int] | None = None) -> DataFrame:
+    def read_as_stored(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
         """Like `read`, but null where a row is older than a column."""
         live, on_base = self._live()
-        paths = [path for month, path in live.items() if months is None or month in months]
+        wanted = set(live if months is None else months) - set(without)
+        paths = [path for month, path in live.items() if month in wanted]
         if not on_base:
             return read_parquet(self.spark, self.spec, *paths)
-        from_base = ~in_months(live) if months is None else in_months(set(months) - set(live))
+        from_base = ~in_months({*live, *without}) if months is None else in_months(wanted - set(live))
         base = read_parquet(self.spark, self.spec, self.base).where(from_base)
         return base.unionByName(read_parquet(self.spark, self.spec, *paths)) if paths else base
 
