@@ -1,11 +1,15 @@
 """Comparing a query's result with that of its DuckDB statement."""
 
+from collections.abc import Callable
+from functools import partial
+
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import INPUT_TABLES
+from wattbook.session import concurrently
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
@@ -34,3 +38,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_table(result.toArrow(), run_sql(folder, statement))
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Callable, statement: str, *folders: str) -> None:
+    """On all the input folders at once, since each is too small to occupy the cores."""
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), folder, statement)
+        except AssertionError as failure:
+            failure.add_note(f"on the tables in {folder}")
+            raise
+
+    concurrently(spark, *(partial(compare, folder) for folder in folders))

@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
+from tests.builders import write_inputs
 from wattbook.session import session_builder
 from wattbook.sources.store import Store
 
@@ -36,6 +38,16 @@ def small(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return awkward.build(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import awkward
 from tests.builders import demand_row, feed, frame, hour, period, read_input, tuples, wire, write_inputs
 from tests.comparison import assert_matches_sql, run_sql
 from wattbook.operators.ordered import heavy_values
@@ -121,9 +120,8 @@ def test_heavy_values_are_found_from_a_sample(spark):
 
 
 @pytest.mark.parametrize("crowded_rows", [1, 5])
-def test_revision_lag_is_the_same_whichever_keys_count_as_crowded(spark, tmp_path, crowded_rows):
-    folder = awkward.build(tmp_path)
-    assert_matches_sql(revision_lag(Inputs(spark, folder).feed(), crowded_rows), folder, conversion_sql.REVISION_LAG)
+def test_revision_lag_is_the_same_whichever_keys_count_as_crowded(spark, odd, crowded_rows):
+    assert_matches_sql(revision_lag(Inputs(spark, odd).feed(), crowded_rows), odd, conversion_sql.REVISION_LAG)
 
 
 def test_revision_lag_of_one_key_with_thousands_of_versions(spark, tmp_path):

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import awkward
 from tests.builders import demand_row, fuel_row, hour, read_input, region_row, tuples, write_inputs
 from tests.comparison import run_sql
 from wattbook.functions.clock import moment
@@ -29,11 +28,6 @@ def week_start(folder: str):
     return max(row["period_utc"] for row in read_input(folder, DEMAND_HOURLY)) - timedelta(hours=167)
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory) -> str:
-    return awkward.build(tmp_path_factory.mktemp("odd"))
-
-
 def demand_errors(spark, folder: str) -> tuple[float, float]:
     """Check which rows are forecast, and return the median relative errors of the model and of the day before."""
     usable = series(

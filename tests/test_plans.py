@@ -1,11 +1,14 @@
 """Properties of the physical plans that small data cannot show through results."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattbook.operators.metrics import derive_metrics
+from wattbook.operators.selection import LoadWindow, window_scan
 from wattbook.queries import analysis, conversion, landing, quality, reporting
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
@@ -41,14 +44,21 @@ def pushed_filters(result: DataFrame) -> list[str]:
     return re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan(result))
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 @pytest.fixture(autouse=True)
 def as_if_nothing_were_small(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}):
+        yield
 
 
 @pytest.mark.parametrize("query", PLANNED_LAZILY, ids=lambda query: query.__name__)
@@ -83,3 +93,21 @@ def test_windows_reach_both_scans(spark, tiny, query):
 def test_a_merge_reads_only_its_months_of_the_base(spark, tiny, tmp_path):
     (filters,) = pushed_filters(Store(spark, str(tmp_path), tiny).demand.read([202312, 202401]))
     assert filters.count("GreaterThanOrEqual(period_utc") == filters.count("LessThan(period_utc") == 1
+
+
+def test_a_region_with_most_of_the_feed_is_split_when_the_region_list_is_shuffled(spark, tiny):
+    regions = Inputs(spark, tiny).regions
+    feed = spark.range(40_000, numPartitions=8).select(
+        F.lit("fuelmix").alias("dataset"),
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 2 == 0, regions.first().region).otherwise(F.hex("id")).alias("respondent"),
+        *(F.hex("id").alias(column) for column in ("fetched_at", "period", "kind", "value")),
+    )
+    low_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, low_thresholds):
+        selected = window_scan(feed, regions, LoadWindow("0", "Z"))
+        assert len(selected.collect()) >= 20_000
+        assert "SortMergeJoin(skew=true)" in plan(selected)

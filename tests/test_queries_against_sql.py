@@ -2,9 +2,7 @@
 
 import pytest
 
-from tests import awkward
-from tests.builders import write_inputs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_query_matches_sql
 from wattbook.queries import (
     analysis,
     analysis_sql,
@@ -36,14 +34,6 @@ STATEMENTS = {
 } | {reporting.export_hourly_csv: reporting_sql.HOURLY_RECENT, reporting.adhoc_sql: reporting_sql.BUSIEST_MONTHS}
 
 
-@pytest.fixture(scope="module", params=["realistic", "awkward", "empty"])
-def folder(request, small, tmp_path_factory) -> str:
-    if request.param == "realistic":
-        return small
-    build = awkward.build if request.param == "awkward" else write_inputs
-    return build(tmp_path_factory.mktemp(request.param))
-
-
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+def test_query_equals_its_statement(spark, small, odd, empty, query):
+    assert_query_matches_sql(spark, query, STATEMENTS[query], small, odd, empty)

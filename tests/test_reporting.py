@@ -23,11 +23,6 @@ from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory) -> str:
-    return awkward.build(tmp_path_factory.mktemp("odd"))
-
-
 def test_extremes_are_exact_for_any_value_and_take_the_earliest_hour(spark):
     long_ago = -600_000
     values = {5: 2**63 - 1, long_ago: 2**63 - 1, 7: -(2**63), 9: -(2**63), 3: 0}

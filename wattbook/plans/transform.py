@@ -181,8 +181,8 @@ def bronze_readings(bronze: Bronze, datasets: Sequence[Dataset] = DATASETS) -> D
 
 
 def _landed_readings(bronze: Bronze, landings: list[str]) -> DataFrame:
-    """Windows differ much in size, so with a single wave of tasks the one that gets the largest files would lag."""
-    return feed_readings(spread(bronze.rows(landings), "period", waves=2))
+    """Windows differ much in size, so among only a few tasks the one that gets the largest files would lag."""
+    return feed_readings(spread(bronze.rows(landings), "row_id", max_splits=16))
 
 
 def _outline(datasets: Sequence[Dataset]) -> list[Column]:

@@ -36,13 +36,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, *by: str, waves: float = 0.5) -> DataFrame:
-    """Share out a scan that has fewer than `waves` splits per core. A larger scan is not shuffled.
+def spread(scan: DataFrame, *by: str, max_splits: int = 3) -> DataFrame:
+    """Share out a scan of at most `max_splits` splits among all cores. A larger scan is not shuffled.
 
     Spark splits by compressed bytes, which leaves cores idle when a few small files hold much to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < waves * cores else scan
+    return scan.repartition(cores, *by) if cores > 1 and scan.rdd.getNumPartitions() <= max_splits else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

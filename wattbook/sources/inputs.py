@@ -62,7 +62,7 @@ class Inputs:
         return reduce(DataFrame.unionByName, feeds)
 
     def spread_feed(self, *datasets: Dataset) -> DataFrame:
-        return spread(self.feed(*datasets), "period")
+        return spread(self.feed(*datasets), "row_id")
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -64,5 +64,5 @@ def stream_daily_demand(store: Store, rows: DataFrame, options: StreamOptions =
 
 def _load(store: Store, batch: DataFrame, run: Run, datasets: Sequence[Dataset]) -> set[int]:
     """Load a batch of wire rows and return the months that it touches."""
-    loads = load_readings(store, feed_readings(spread(batch, "period")), run, datasets)
+    loads = load_readings(store, feed_readings(spread(batch, "row_id")), run, datasets)
     return {month for load in loads.values() for month in load.months}
