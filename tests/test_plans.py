@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.operators.metrics import derive_metrics
+from wattbook.operators.pages import fetch_status, page_verdicts
 from wattbook.operators.selection import LoadWindow, window_scan
 from wattbook.queries import analysis, conversion, landing, quality, reporting
+from wattbook.schemas import API_PAGES
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
 
@@ -85,6 +87,13 @@ def test_documents_are_parsed_once(spark, tiny):
     assert plan(landing.bronze_rejects(spark, tiny)).count("parseJson") == 1
 
 
+def test_pages_are_parsed_once_for_both_levels_of_their_offsets(spark, tiny):
+    status = fetch_status(page_verdicts(Inputs(spark, tiny).read(API_PAGES)))
+    status.collect()
+    final_plan, _, _ = plan(status).partition("== Initial Plan ==")
+    assert final_plan.count("parseJson") == 1
+
+
 @pytest.mark.parametrize("query", [reporting.hourly_recent, reporting.custom_findings, landing.source_window_scan])
 def test_windows_reach_both_scans(spark, tiny, query):
     assert sum("GreaterThanOrEqual(period" in filters for filters in pushed_filters(query(spark, tiny))) == 2

@@ -9,7 +9,7 @@ from tests.builders import EARLY, LATE, MIDDLE, arrow, demand_row, frame, fuel_r
 from wattbook.functions.flags import FlagRules
 from wattbook.operators.audit import checksum
 from wattbook.plans.maintenance import migrate, repair_flags
-from wattbook.plans.transform import upsert
+from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
 from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, QUARANTINE
 from wattbook.sources.folders import Draft
@@ -86,7 +86,9 @@ def test_a_stop_while_writing_leaves_the_old_table(spark, store, monkeypatch):
         with pytest.raises(InterruptedError):
             put(store, demand_row(0, 2, stamp=LATE))
     assert tuples(store.demand.read()) == before
+    assert store.demand.superseded() == []
     assert put(store, demand_row(0, 2, stamp=LATE)).rows_written == 1
+    assert len(store.demand.superseded()) == 2
 
 
 def test_replacing_drops_vanished_months_and_can_empty_the_table(spark, tmp_path):

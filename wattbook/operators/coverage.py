@@ -92,7 +92,7 @@ def region_labels(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame) ->
     hour = hour_number("period_utc")
 
     def mask(name: str) -> Column:
-        return F.bit_or(F.when(F.col("dataset") == name, bit(F.pmod(hour, 64))))
+        return F.bit_or(F.when(F.col("dataset") == name, bit(F.pmod(hour, MASK_HOURS))))
 
     counts = {
         "demand_hours": mask(DEMAND.name),
@@ -101,7 +101,7 @@ def region_labels(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame) ->
     }
     stored = (
         _both(demand, fuelmix)
-        .groupBy("region", F.floor(hour / 64))
+        .groupBy("region", F.floor(hour / MASK_HOURS))
         .agg(*(F.bit_count(hours).alias(name) for name, hours in counts.items()))
         .groupBy("region")
         .agg(*(F.sum(name).alias(name) for name in counts))

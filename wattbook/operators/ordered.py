@@ -36,7 +36,8 @@ def with_sum_before(
         earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
-    blocked = rows.withColumn("_block", F.floor(F.col(position) / block))
+    # A nullable block would earn one side of the join an extra filter, and the sides would not share their input.
+    blocked = rows.withColumn("_block", F.coalesce(F.floor(F.col(position) / block), F.lit(0)))
     block_sums = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_sum"))
     carried = block_sums.select(*keys, "_block", sum_before("_sum", "_block", *keys).alias("_carried"))
     return (

@@ -11,11 +11,7 @@ from wattbook.functions.clock import day_of, hour_of_day, shift_hours
 
 
 def only_listed(rows: DataFrame, regions: DataFrame, column: str = "region") -> DataFrame:
-    """The rows of listed regions.
-
-    Apply it after aggregating: Spark moves it down to the scan when the list can be broadcast, and otherwise it
-    shuffles only the aggregates.
-    """
+    """The rows of listed regions. Apply it after aggregating, so that a long list shuffles only the aggregates."""
     listed = regions.select(F.col("region").alias("_listed"))
     return rows.join(listed, F.col(column) == F.col("_listed"), "left_semi")
 

@@ -60,11 +60,11 @@ def day_max_ramp(metrics: DataFrame) -> DataFrame:
 def on_shared_axis(daily: DataFrame, regions: DataFrame, days: DataFrame) -> DataFrame:
     """Pad the daily series of `regions` with nulls to the distinct `day_utc` values of `days`, numbered from 0.
 
-    The axis is one array with an entry per calendar day, which every region unrolls for itself.
+    The axis has at most one entry per calendar day, so it is fetched, and every region unrolls it for itself.
     """
-    axis = days.select(F.sort_array(F.collect_set("day_utc"))).scalar()
-    unrolled = F.posexplode("axis").alias("day_index", "day_utc")
-    grid = regions.select("region", axis.alias("axis")).select("region", unrolled)
+    axis = sorted(days.agg(F.collect_set(F.unix_date("day_utc"))).first()[0])
+    dates = F.transform(F.lit(axis).cast("array<int>"), F.date_from_unix_date)
+    grid = regions.select("region", F.posexplode(dates).alias("day_index", "day_utc"))
     return grid.join(daily, ["region", "day_utc"], "left")
 
 

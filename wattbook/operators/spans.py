@@ -13,6 +13,7 @@ from wattbook.functions.clock import as_utc
 
 HOUR = timedelta(hours=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_END_OF_CALENDAR = datetime.max.replace(tzinfo=timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ def held_span(rows: DataFrame) -> Span:
     oldest, newest = rows.agg(F.unix_seconds(F.min("period_utc")), F.unix_seconds(F.max("period_utc"))).first()
     if newest is None:
         return Span(_EPOCH, _EPOCH)
-    return Span(_EPOCH + timedelta(seconds=oldest), _EPOCH + timedelta(seconds=newest) + HOUR)
+    until = min(timedelta(seconds=newest) + HOUR, _END_OF_CALENDAR - _EPOCH)
+    return Span(_EPOCH + timedelta(seconds=oldest), _EPOCH + until)
 
 
 def preset_spans(held: Span, presets: Mapping[str, int | None] = policy.PRESET_DAYS) -> dict[str, Span]:

@@ -3,7 +3,7 @@
 There is no transaction across tables. Every write is idempotent instead, so a rerun completes a run that stopped.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,40 +13,15 @@ from pyspark.sql import functions as F
 from wattbook.functions.clock import month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
-from wattbook.operators.revisions import condense, is_written, merge, table_rows, valid_of
+from wattbook.operators.revisions import condense, table_rows, valid_of
 from wattbook.operators.validation import feed_readings
-from wattbook.plans.runs import Run, log, record, utc_now
+from wattbook.plans.runs import Run, record, utc_now
+from wattbook.plans.upsert import Merged, merge_months, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently, spread
 from wattbook.sources.bronze import Bronze
-from wattbook.sources.scratch import materialize, temporary_table
+from wattbook.sources.scratch import temporary_table
 from wattbook.sources.store import Store
-from wattbook.sources.tables import MonthlyTable, in_months
-
-
-@dataclass(frozen=True)
-class Merged:
-    """What a merge did. `rewritten` scans the months that it changed, with each row's `action`."""
-
-    rows_offered: int = 0
-    rows_written: int = 0
-    changed_months: frozenset[int] = frozenset()
-    rewritten: DataFrame | None = None
-
-    def with_rest_of(self, table: MonthlyTable) -> DataFrame:
-        """The whole table, marking the rows that this merge has `written`."""
-        rest = table.read(without=self.changed_months).withColumn("written", F.lit(False))
-        if self.rewritten is None:
-            return rest
-        return rest.unionByName(self.rewritten.withColumn("written", is_written()).drop("action"))
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """`table` is the whole table afterwards with each row's `action`. It costs nothing unless it is used."""
-
-    rows_written: int
-    table: DataFrame
 
 
 @dataclass(frozen=True)
@@ -59,48 +34,6 @@ class Load:
     merged: Merged
 
 
-def merge_months(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int]) -> Merged:
-    """Merge rows with unique keys, which fall in `months`, into the dataset's table.
-
-    Only those months are read, and of them only the ones in which a row changed get a new version.
-    """
-    if not months:
-        return Merged()
-    table = store.table_of(dataset)
-    merged = merge(table.read(months), incoming, dataset).drop("stored_mwh")
-    draft, figures = table.stage(
-        merged,
-        F.count_if(F.col("action") != "untouched").alias("offered"),
-        F.count_if(is_written()).alias("written"),
-        F.collect_set(F.when(is_written(), F.col("month"))).alias("changed"),
-    )
-    if not figures["changed"]:
-        draft.discard()
-        return Merged(figures["offered"])
-    draft.keep_only({f"month={month}" for month in figures["changed"]})
-    draft.publish()
-    rewritten = store.spark.read.schema(merged.schema).parquet(draft.path).drop("month")
-    return Merged(figures["offered"], figures["written"], frozenset(figures["changed"]), rewritten)
-
-
-def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
-    """Merge rows that are converted already, one per key, into the dataset's table."""
-    observation = Observation()
-    months_seen = F.collect_set(month_of("period_utc")).alias("months")
-    incoming = materialize(incoming.observe(observation, months_seen), "incoming")
-    months, stored = set(observation.get["months"]), store.table_of(dataset)
-    merged = merge_months(store, dataset, incoming, months)
-    log.info("%s: %d of %d rows written", dataset.table.name, merged.rows_written, merged.rows_offered)
-
-    table = stored.read(without=months).withColumn("action", F.lit("untouched"))
-    if merged.rewritten is not None:
-        table = table.unionByName(merged.rewritten)
-    if unchanged := months - merged.changed_months:
-        declined = merge(stored.read(unchanged), incoming.where(in_months(unchanged)), dataset)
-        table = table.unionByName(declined.drop("stored_mwh"))
-    return Upsert(merged.rows_written, table)
-
-
 def quarantine_rejects(store: Store, readings: DataFrame, run_id: str, among: Column | None = None) -> dict[str, int]:
     """Quarantine the rejects that were never seen, and count them by dataset. One that both have counts for demand."""
     unique = (
@@ -126,25 +59,16 @@ def load_readings(
     The input is parsed and condensed once for all writes. The ledger comes last, so a logged stage is a finished one.
     """
     started, observation = utc_now(), Observation()
+    write = replace_table if replace else merge_months
     chosen = readings.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
     with temporary_table(condense(chosen).observe(observation, *_outline(datasets)), "batch") as batch:
         outline = observation.get
         months = {dataset: frozenset(outline[f"{dataset.name}_months"]) for dataset in datasets}
-        stamp = F.col("fetched_at")
-        rejected_stamps = (stamp == "") | stamp.between(outline["first_rejected"], outline["last_rejected"])
-
-        def merge_dataset(dataset: Dataset) -> Merged:
-            incoming = table_rows(batch.where(valid_of(dataset)), dataset, rules)
-            if not replace:
-                return merge_months(store, dataset, incoming, months[dataset])
-            rows = store.table_of(dataset).replace(incoming)
-            written = store.table_of(dataset).read().withColumn("action", F.lit("inserted"))
-            return Merged(rows, rows, months[dataset], written)
-
+        incoming = {dataset: table_rows(batch.where(valid_of(dataset)), dataset, rules) for dataset in datasets}
         *merges, quarantined = concurrently(
             store.spark,
-            *(partial(merge_dataset, dataset) for dataset in datasets),
-            partial(quarantine_rejects, store, batch, run.run_id, rejected_stamps),
+            *(partial(write, store, dataset, incoming[dataset], months[dataset]) for dataset in datasets),
+            partial(_quarantine_batch, store, batch, run, outline),
         )
     loads = {
         dataset: Load(months[dataset], outline[f"{dataset.name}_rows"] or 0, quarantined[dataset.name], merged)
@@ -188,7 +112,11 @@ def _landed_readings(bronze: Bronze, landings: list[str]) -> DataFrame:
 def _outline(datasets: Sequence[Dataset]) -> list[Column]:
     """A condensed batch's row counts, and the months and stamps that tell which stored files it can clash with."""
     rejected_stamp = F.when(~F.col("valid") & (F.col("fetched_at") != ""), F.col("fetched_at"))
-    figures = [F.min(rejected_stamp).alias("first_rejected"), F.max(rejected_stamp).alias("last_rejected")]
+    figures = [
+        F.count("error").alias("rejects"),
+        F.min(rejected_stamp).alias("first_rejected"),
+        F.max(rejected_stamp).alias("last_rejected"),
+    ]
     for dataset in datasets:
         figures += [
             F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements"))).alias(f"{dataset.name}_rows"),
@@ -197,6 +125,15 @@ def _outline(datasets: Sequence[Dataset]) -> list[Column]:
     return figures
 
 
+def _quarantine_batch(store: Store, batch: DataFrame, run: Run, outline: dict) -> dict[str, int]:
+    """Only stored rejects with the batch's stamps, or with a rejected file's empty one, can be the same as its own."""
+    if not outline["rejects"]:
+        return {dataset.name: 0 for dataset in DATASETS}
+    stamp = F.col("fetched_at")
+    same_stamps = (stamp == "") | stamp.between(outline["first_rejected"], outline["last_rejected"])
+    return quarantine_rejects(store, batch, run.run_id, same_stamps)
+
+
 def _ledger_entry(dataset: Dataset, load: Load) -> dict:
     return {
         "stage": f"transform_{dataset.name}",

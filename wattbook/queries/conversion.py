@@ -10,7 +10,7 @@ from wattbook.operators.audit import checksum
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import convert, long_form, merge
 from wattbook.operators.validation import invalid_rows
-from wattbook.plans.transform import upsert
+from wattbook.plans.upsert import upsert
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store

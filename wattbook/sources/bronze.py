@@ -2,12 +2,11 @@
 
     files/   loose documents dropped by a fetcher, one per `.json` or `.json.gz` file
     pages/   documents landed by the ingest job, many per gzip JSON-lines file, by dataset and day of the fetch
-    rows/    wire rows landed by loads from a row feed, as Parquet, by run, dataset and window
+    rows/    wire rows landed by loads from a row feed, as Parquet, by run and window
 """
 
 import gzip
 import zlib
-from functools import reduce
 from urllib.parse import quote, unquote
 
 import pandas as pd
@@ -104,7 +103,7 @@ class Bronze:
         folder = f"{self.rows_folder}/run-{quote(run_id, safe='')}"
         if not folders.published_versions(self.spark, folder):
             draft = Draft(self.spark, folder)
-            rows.write.partitionBy("dataset", "window_label").parquet(draft.path)
+            rows.withColumn("window", F.col("window_label")).write.partitionBy("window").parquet(draft.path)
             draft.publish()
         return folders.published_versions(self.spark, folder)[-1]
 
@@ -123,5 +122,4 @@ class Bronze:
     def rows(self, landings: list[str]) -> DataFrame:
         if not landings:
             return no_rows(self.spark, ROWS_SCHEMA)
-        scans = (self.spark.read.schema(ROWS_SCHEMA).parquet(landing) for landing in landings)
-        return reduce(DataFrame.unionByName, scans)
+        return self.spark.read.schema(ROWS_SCHEMA).parquet(*landings, recursiveFileLookup=True)

@@ -69,9 +69,10 @@ class MonthlyTable:
         return self._publish(rows, whole=False)
 
     def superseded(self) -> list[str]:
-        """Month folders that the current table no longer reads, for the storage's retention rules to expire."""
-        published, live = set(folders.published_versions(self.spark, self.folder)), set(self._live()[0].values())
-        return [path for version, _, path in self._month_folders() if version in published and path not in live]
+        """Month folders that were replaced or abandoned, for the storage's retention rules to expire."""
+        newest = max(folders.published_versions(self.spark, self.folder), default="")
+        live = set(self._live()[0].values())
+        return [path for version, _, path in self._month_folders() if version <= newest and path not in live]
 
     def _publish(self, rows: DataFrame, whole: bool) -> int:
         draft, figures = self.stage(rows.select(self.spec.columns), whole=whole)
