@@ -1,7 +1,12 @@
+import csv
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import element, page_body, page_row, period, region_row, tuples, wire, write_inputs
-from wattbook.cli import main
+from tests.builders import arrow, element, hour, page_body, page_row, period, region_row, tuples, wire, write_inputs
+from wattbook.cli import build_parser, main
+from wattbook.schemas import DEMAND_FEED, FUEL_FEED
 from wattbook.sources.store import Store
 
 
@@ -39,6 +44,52 @@ def test_the_commands_take_pages_and_feeds_to_a_report(spark, store, tmp_path, c
     assert run("sql", "DELETE FROM demand_hourly") == 2
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    return [row for file in sorted(folder.glob("*.csv")) for row in csv.DictReader(file.read_text().splitlines())]
+
+
+def test_ready_made_queries_answer_from_what_a_refresh_stored(spark, store, tmp_path, capsys):
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        grid_regions=[region_row("NORTH"), region_row("SOUTH")],
+        demand_feed=[wire(1, period(-24), "2000"), wire(2, period(0), "3000"), wire(3, region="SOUTH")],
+    )
+
+    def run(*words: str) -> int:
+        return main([*words, "--store", store.root, "--inputs", inputs], spark)
+
+    assert run("refresh", "--now", hour(5).isoformat(), "--out", str(tmp_path / "report")) == 0
+    capsys.readouterr()
+    assert run("query", "findings_text", "--days", "2024-11-01", "2024-11-01", "--regions", "NORTH") == 0
+    said = capsys.readouterr().out
+    assert "North Vale averaged 3.0 GWh, up 50.0% on the preceding period" in said and "South" not in said
+
+    assert run("query", "export_daily_csv", "--preset", "all", "--out", str(tmp_path / "daily")) == 0
+    assert sorted(row["avg_demand_mwh"] for row in csv_rows(tmp_path / "daily")) == ["100", "2000", "3000"]
+    assert run("query", "coverage_gaps", "--out", str(tmp_path / "gaps")) == 0
+    assert [row["missing_hours"] for row in csv_rows(tmp_path / "gaps")] == ["23"]
+    assert run("query", "coverage", "--preset", "7d") == run("query", "export_daily_csv") == 2
+
+
+def test_the_metrics_stream_follows_the_feed_folders(spark, store, tmp_path):
+    for spec, row in ((DEMAND_FEED, wire(1, value="50")), (FUEL_FEED, wire(1, value="20", kind="WND"))):
+        folder = tmp_path / "inputs" / f"{spec.name}.parquet"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow(spec, [row]), folder / "first.parquet")
+    stream = ["stream", "metrics", "--store", store.root]
+    assert main(stream, spark) == 2
+    assert main([*stream, "--inputs", str(tmp_path / "inputs")], spark) == 0
+    assert tuples(store.metrics.read()) == [("NORTH", hour(0), 1.0, 30, None)]
+
+
+def test_help_lists_the_queries_that_leave_the_store_alone(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.partition("queries:\n")[2].splitlines()]
+    assert {"duck_day", "coverage_gaps", "trace_to_bronze"} < set(listed)
+    assert not {"upsert_demand", "ingest_pages", "open_tables"} & set(listed)
+
+
 def test_mistakes_are_reported_and_write_nothing(spark, tiny, store, tmp_path):
     load = ["load", "--store", store.root, "--inputs", tiny, "--last", period()]
     with pytest.raises(SystemExit):

@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import demand_row, frame, fuel_row, hour, tuples
 from wattbook.operators.metrics import derive_metrics
-from wattbook.operators.ordered import with_previous_hour
+from wattbook.operators.ordered import hourly_sums
 from wattbook.schemas import DEMAND_HOURLY, FUELMIX_HOURLY
 
 
@@ -58,5 +58,5 @@ def test_the_previous_hour_does_not_depend_on_the_block_size(spark, block):
     around_1970 = int(-hour().timestamp() // 3600)
     values = {start + n: pick.randrange(99) for start in (0, around_1970) for n in pick.sample(range(-20, 20), 30)}
     rows = frame(spark, DEMAND_HOURLY, [demand_row(offset, mwh) for offset, mwh in values.items()])
-    found = tuples(with_previous_hour(rows, "demand_mwh", block=block), "period_utc", "previous_demand_mwh")
+    found = tuples(hourly_sums(rows, "demand_mwh", block=block), "period_utc", "previous_demand_mwh")
     assert found == [(hour(offset), values.get(offset - 1)) for offset in sorted(values)]

@@ -68,11 +68,12 @@ def test_no_forced_broadcast_no_pairing_and_no_python(spark, tiny, query):
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan(query(spark, tiny)))
 
 
-def test_metrics_take_two_shuffles_and_read_no_flags_or_stamps(spark, tiny):
+def test_metrics_take_one_shuffle_and_no_sort_and_read_no_flags_or_stamps(spark, tiny):
     inputs = Inputs(spark, tiny)
     text = plan(derive_metrics(inputs.demand, inputs.fuelmix))
     shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", text)]
-    assert shuffles == [["region", "_block"], ["region", "period_utc"]]
+    assert shuffles == [["region", "_first_hour"]]
+    assert "Sort" not in text
     assert "quality_flags" not in text and "fetched_at" not in text
 
 

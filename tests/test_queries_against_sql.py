@@ -31,7 +31,7 @@ STATEMENTS = {
     for queries, statements in MODULES
     for name, query in vars(queries).items()
     if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
-} | {reporting.export_hourly_csv: reporting_sql.HOURLY_RECENT, reporting.adhoc_sql: reporting_sql.BUSIEST_MONTHS}
+} | {reporting.export_hourly_csv: reporting_sql.HOURLY_RECENT, jobs.adhoc_sql: jobs_sql.BUSIEST_MONTHS}
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

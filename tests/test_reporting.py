@@ -14,7 +14,7 @@ from tests.builders import demand_row, frame, fuel_row, hour, records, region_ro
 from tests.comparison import assert_matches_sql, run_sql
 from wattbook.functions.figures import high_hour, low_hour, ranked_high, ranked_low, ranked_value
 from wattbook.operators.series import trend_matrix
-from wattbook.operators.spans import Span
+from wattbook.operators.spans import Span, held_span
 from wattbook.plans.analyst import QueryRefused, run_query
 from wattbook.plans.report import current_edition, publish_report
 from wattbook.queries import quality_sql, reporting, reporting_sql
@@ -54,7 +54,7 @@ def test_range_regions_and_day_are_the_callers_to_choose(spark, tmp_path):
         ("NORTH", 20.0, 100.0, 20),
         ("WEST", None, None, None),
     ]
-    curve = tuples(reporting.duck_day(spark, folder, first))
+    curve = tuples(reporting.duck_day(spark, folder, Span.of_days(first, first)))
     assert curve == [("NORTH", 0, first, 30, 29), ("NORTH", 23, first, 10, None)]
     matrix = trend_matrix(reporting.trend_buckets(spark, folder).where("preset = '7d'"), ["NORTH", "WEST"])
     assert [row[2:] for row in tuples(matrix)] == [(10.0, None), (20.0, None), (99.0, None)]
@@ -62,6 +62,19 @@ def test_range_regions_and_day_are_the_callers_to_choose(spark, tmp_path):
         Span.of_days(first, date(2024, 10, 1))
 
 
+def test_a_preset_given_as_a_span_gives_the_presets_own_rows(spark, odd):
+    inputs = Inputs(spark, odd)
+    half_year = held_span(inputs.demand).last_days(182)
+    statement = f"SELECT * REPLACE ('custom' AS preset) FROM ({reporting_sql.TREND_BUCKETS}) WHERE preset = '6m'"
+    assert_matches_sql(reporting.trend_buckets(spark, inputs, half_year), odd, statement)
+
+
+def test_choosing_regions_does_not_move_the_windows(spark, odd):
+    chosen = Inputs(spark, odd).only(["OLD", "north", "nowhere"])
+    statement = f"SELECT * FROM ({reporting_sql.PRESET_FINDINGS}) WHERE region = 'OLD'"
+    assert_matches_sql(reporting.preset_findings(spark, chosen), odd, statement)
+
+
 def test_the_live_grid_finds_metric_hours_long_before_the_newest_demand(spark, tmp_path):
     folder = write_inputs(
         tmp_path,

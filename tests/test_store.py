@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import EARLY, LATE, MIDDLE, arrow, demand_row, frame, fuel_row, hour, records, tuples, write_inputs
+from wattbook.functions.clock import day_of
 from wattbook.functions.flags import FlagRules
 from wattbook.operators.audit import checksum
 from wattbook.plans.maintenance import migrate, repair_flags
 from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
 from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, QUARANTINE
+from wattbook.session import TUNING, tuned
 from wattbook.sources.folders import Draft
 from wattbook.sources.scratch import scratch_folder, temporary_table
 from wattbook.sources.store import Store
@@ -74,6 +76,22 @@ def test_only_changed_months_are_rewritten_and_a_replay_writes_no_file(store):
     assert set(Path(store.root).rglob("*")) == files
 
 
+def test_a_merge_keeps_each_regions_day_in_one_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store = Store(session, str(tmp_path))
+    for fuel in ("SUN", "NG"):
+        upsert(store, FUELMIX, frame(session, FUELMIX_HOURLY, [fuel_row(offset, fuel, 1) for offset in range(240)]))
+    places = store.fuelmix.read().select(day_of("period_utc"), F.input_file_name().alias("file")).distinct()
+    assert places.count() == 10 and places.select("file").distinct().count() > 1
+
+
+def test_tuning_leaves_the_session_owners_choices_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "99")
+    assert {key: tuned(session).conf.get(key) for key in TUNING} == TUNING | {"spark.sql.files.openCostInBytes": "99"}
+
+
 def test_a_stop_while_writing_leaves_the_old_table(spark, store, monkeypatch):
     put(store, demand_row(OCTOBER, 1), demand_row(0, 1))
     before = tuples(store.demand.read())

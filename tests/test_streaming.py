@@ -23,7 +23,7 @@ from tests.builders import (
     wire,
 )
 from wattbook.plans.ingest import ingest_pages
-from wattbook.schemas import API_PAGES, DEMAND, DEMAND_DAILY, FUELMIX, TableSpec
+from wattbook.schemas import API_PAGES, DEMAND, FUELMIX, TableSpec
 from wattbook.sources.store import Store
 from wattbook.streaming import monitors, tables
 from wattbook.streaming.batches import StreamOptions
@@ -117,7 +117,7 @@ def test_a_late_revision_corrects_the_next_months_ramp_even_after_a_retry(spark,
 def test_a_revision_lowers_the_daily_peak(spark, store, demand):
     def figures():
         tables.stream_daily_demand(store, feed_stream(spark, DEMAND, demand.folder)).awaitTermination()
-        return [row[2:] for row in tuples(store.monthly(DEMAND_DAILY).read())]
+        return [row[2:] for row in tuples(store.daily_demand.read())]
 
     demand.deliver(wire(1, period(0), "3"), wire(2, period(1), "90"))
     assert figures() == [(2, 46, hour(1), 90)]

@@ -1,17 +1,20 @@
-"""The jobs as commands, for `python -m wattbook` or `spark-submit`."""
+"""The jobs and queries as commands, for `python -m wattbook` or `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 import re
 import sys
-from collections.abc import Sequence
-from datetime import datetime
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattbook import policy
 from wattbook.operators.selection import LoadWindow
+from wattbook.operators.spans import Span, held_span
 from wattbook.plans import loads, maintenance
 from wattbook.plans.analyst import run_query
 from wattbook.plans.derive import derive
@@ -19,117 +22,224 @@ from wattbook.plans.ingest import ingest_pages
 from wattbook.plans.report import current_edition, publish_report
 from wattbook.plans.runs import Run, utc_now
 from wattbook.plans.transform import transform
-from wattbook.schemas import DATASETS, Dataset
+from wattbook.queries.catalog import read_only_queries, summary
+from wattbook.schemas import API_PAGES, DATASETS, DEMAND, Dataset
 from wattbook.session import session_builder
 from wattbook.sources.bronze import Bronze
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.exports import export_csv
+from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.store import Store
+from wattbook.streaming import monitors, readers
+from wattbook.streaming import tables as table_streams
 from wattbook.streaming.batches import StreamOptions
-from wattbook.streaming.readers import landing_zone_stream
-from wattbook.streaming.tables import stream_documents
 
-
-def _hour(text: str) -> str:
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}", text):
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form YYYY-MM-DDTHH")
-    return text
-
-
-_OPTIONS = {
-    "--inputs": {"required": True, "help": "folder of input tables: api_pages, the two feeds, grid_regions"},
-    "--dataset": {"choices": [dataset.name for dataset in DATASETS], "help": "only this dataset (default: both)"},
-    "--out": {"required": True, "help": "folder that the report's editions go to"},
-    "--now": {"type": datetime.fromisoformat, "help": "the current time in ISO form (default: the clock)"},
-    "--months": {"type": int, "default": policy.BACKFILL_MONTHS, "help": "calendar months to load"},
-    "--first": {"type": _hour, "required": True, "help": "first UTC hour, YYYY-MM-DDTHH"},
-    "--last": {"type": _hour, "required": True, "help": "last UTC hour, included"},
-    "--bronze": {"help": "landing zone to read (default: the store's own)"},
-    "--every": {"help": "keep running with this interval, such as '5 minutes' (default: stop when caught up)"},
-    "query": {"help": "one SELECT or WITH query"},
-}
-_COMMANDS = {
-    "ingest": ("land fetched pages", "--inputs", "--dataset"),
-    "transform": ("merge everything that has landed into the tables", "--dataset"),
-    "stream": ("merge newly landed documents only", "--every"),
-    "derive": ("recompute the metrics",),
-    "report": ("publish the marts as JSON", "--inputs", "--out"),
-    "refresh": ("load what is new in the feeds, derive and publish", "--inputs", "--out", "--now"),
-    "backfill": ("load whole months of the feeds and derive", "--inputs", "--months", "--now"),
-    "load": ("load one window of the feeds and derive", "--inputs", "--first", "--last"),
-    "rebuild": ("replace the tables with what a landing zone gives", "--bronze"),
-    "repair": ("bring stored rows up to the current schema and flag policy",),
-    "superseded": ("list the table folders that are no longer read",),
-    "sql": ("answer a read-only query", "query"),
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wattbook", description="Hourly grid demand and generation on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (purpose, *options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("--store", required=True, help="root folder of the store")
-        command.add_argument("--base", help="folder of existing tables to carry on from; the store remembers it")
-        command.add_argument("--run-id", help="reuse the id of a run that stopped")
-        command.add_argument("--code-version", default="unknown", help="recorded in the ledger")
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
-    return parser
+EXIT_STOPPED_EARLY = 1
+EXIT_REFUSED = 2
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if an ingested run had stopped early, and 2 for a refused request."""
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s %(message)s")
     logging.getLogger("wattbook").setLevel(logging.INFO)
     spark = spark or session_builder(f"wattbook {args.command}").getOrCreate()
     try:
-        return _run(Store(spark, args.store, args.base), args)
+        return args.handler(Store(spark, args.store, args.base), args) or 0
     except (ValueError, AnalysisException) as refusal:
         print(f"wattbook: {refusal}", file=sys.stderr)
-        return 2
-
-
-def _run(store: Store, args: argparse.Namespace) -> int:
-    spark = store.spark
-    run = Run(args.run_id, args.code_version) if args.run_id else Run(code_version=args.code_version)
-    inputs = Inputs(spark, args.inputs) if "inputs" in args else None
-    match args.command:
-        case "ingest":
-            runs = ingest_pages(store, inputs.pages, _datasets(args), args.code_version)
-            stages = dict(runs.groupBy("stage").count().collect())
-            print(f"{stages.get('ingest', 0)} runs complete, {stages.get('ingest_failed', 0)} stopped early")
-            return int("ingest_failed" in stages)
-        case "transform":
-            transform(store, run, _datasets(args))
-        case "stream":
-            options = StreamOptions(args.every, args.code_version)
-            stream_documents(store, landing_zone_stream(store.bronze), options).awaitTermination()
-        case "derive":
-            derive(store, run)
-        case "report":
-            publish_report(store, inputs.regions, args.out, run)
-            print(current_edition(spark, args.out))
-        case "refresh":
-            loads.refresh(store, inputs.feed(), inputs.regions, args.out, args.now or utc_now(), run)
-            print(current_edition(spark, args.out))
-        case "backfill":
-            loads.backfill(store, inputs.feed(), inputs.regions, args.now or utc_now(), args.months, run)
-        case "load":
-            loads.load_windows(store, inputs.feed(), inputs.regions, [LoadWindow(args.first, args.last)], run)
-        case "rebuild":
-            loads.rebuild(store, Bronze(spark, args.bronze) if args.bronze else store.bronze, run)
-        case "repair":
-            print(f"{maintenance.repair_flags(store).count()} rows have new flags")
-            maintenance.migrate(store.demand)
-        case "superseded":
-            for table in (store.demand, store.fuelmix, store.metrics):
-                for folder in table.superseded():
-                    print(folder)
-        case "sql":
-            run_query(store, args.query).show(policy.SQL_ROW_CAP, truncate=False)
-    return 0
-
-
-def _datasets(args: argparse.Namespace) -> list[Dataset]:
+        return EXIT_REFUSED
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wattbook", description="Hourly grid demand and generation on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    common = _option("--store", required=True, help="root folder of the store")
+    common.add_argument("--base", help="folder of existing tables to carry on from; the store remembers it")
+    common.add_argument("--run-id", help="reuse the id of a run that stopped")
+    common.add_argument("--code-version", default="unknown", help="recorded in the ledger")
+    inputs = _option("--inputs", required=True, help="folder of input tables: api_pages, the two feeds, grid_regions")
+    dataset = _option("--dataset", choices=[each.name for each in DATASETS], help="only this one (default: both)")
+    out = _option("--out", required=True, help="folder that the report's editions go to")
+    now = _option("--now", type=datetime.fromisoformat, default=utc_now(), help="in ISO form (default: the clock)")
+
+    def command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[common, *options], help=summary(handler))
+        added.description = inspect.getdoc(handler)
+        added.set_defaults(handler=handler)
+        return added
+
+    command("ingest", _ingest, inputs, dataset)
+    command("transform", _transform, dataset)
+    command("derive", _derive)
+    command("report", _report, inputs, out)
+    command("refresh", _refresh, inputs, out, now)
+
+    backfill = command("backfill", _backfill, inputs, now)
+    backfill.add_argument("--months", type=int, default=policy.BACKFILL_MONTHS, help="default: %(default)s")
+
+    load = command("load", _load, inputs)
+    load.add_argument("--first", type=_hour, required=True, help="first UTC hour, YYYY-MM-DDTHH")
+    load.add_argument("--last", type=_hour, required=True, help="last UTC hour, included")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", nargs="?", default="documents", choices=_STREAMS, help="default: %(default)s")
+    stream.add_argument("--inputs", help="folder whose tables are folders that files arrive in; not for documents")
+    stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and stop)")
+
+    rebuild = command("rebuild", _rebuild)
+    rebuild.add_argument("--bronze", help="landing zone to read (default: the store's own)")
+    command("repair", _repair)
+    command("superseded", _superseded)
+
+    queries, query = read_only_queries(), command("query", _query, inputs)
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:25} {summary(each)}" for name, each in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("--regions", nargs="+", help="only these of the listed regions")
+    query.add_argument("--out", help="write all rows to this new folder as CSV (default: show the first)")
+    window = query.add_mutually_exclusive_group()
+    window.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="whole UTC days")
+    window.add_argument("--preset", choices=policy.PRESET_DAYS, help="a window that ends with the newest stored hour")
+
+    command("sql", _sql).add_argument("text", help="one SELECT or WITH query")
+    return parser
+
+
+def _ingest(store: Store, args: Namespace) -> int:
+    """Land fetched pages without the echoed secret. Exits with 1 if a run had stopped early."""
+    runs = ingest_pages(store, Inputs(store.spark, args.inputs).pages, _datasets(args), args.code_version)
+    stages = dict(runs.groupBy("stage").count().collect())
+    print(f"{stages.get('ingest', 0)} runs complete, {stages.get('ingest_failed', 0)} stopped early")
+    return EXIT_STOPPED_EARLY if "ingest_failed" in stages else 0
+
+
+def _transform(store: Store, args: Namespace) -> None:
+    """Merge everything that has landed into the tables, and quarantine what is malformed."""
+    transform(store, _run(args), _datasets(args))
+
+
+def _derive(store: Store, args: Namespace) -> None:
+    """Recompute renewable share, net load and ramp."""
+    derive(store, _run(args))
+
+
+def _report(store: Store, args: Namespace) -> None:
+    """Publish the marts as JSON and print the new edition's folder."""
+    publish_report(store, Inputs(store.spark, args.inputs).regions, args.out, _run(args))
+    print(current_edition(store.spark, args.out))
+
+
+def _refresh(store: Store, args: Namespace) -> None:
+    """Load what is new or may have been revised in the feeds, then derive and publish."""
+    inputs = Inputs(store.spark, args.inputs)
+    loads.refresh(store, inputs.feed(), inputs.regions, args.out, args.now, _run(args))
+    print(current_edition(store.spark, args.out))
+
+
+def _backfill(store: Store, args: Namespace) -> None:
+    """Load the calendar months before the current one from the feeds, then derive."""
+    inputs = Inputs(store.spark, args.inputs)
+    loads.backfill(store, inputs.feed(), inputs.regions, args.now, args.months, _run(args))
+
+
+def _load(store: Store, args: Namespace) -> None:
+    """Load one window of hours from the feeds, then derive."""
+    inputs = Inputs(store.spark, args.inputs)
+    loads.load_windows(store, inputs.feed(), inputs.regions, [LoadWindow(args.first, args.last)], _run(args))
+
+
+def _stream(store: Store, args: Namespace) -> None:
+    """Run a job on newly arrived data only."""
+    _STREAMS[args.job](store, _arrivals(store, args), StreamOptions(args.every, args.code_version)).awaitTermination()
+
+
+def _rebuild(store: Store, args: Namespace) -> None:
+    """Replace the tables with what a landing zone alone gives."""
+    loads.rebuild(store, Bronze(store.spark, args.bronze) if args.bronze else store.bronze, _run(args))
+
+
+def _repair(store: Store, _: Namespace) -> None:
+    """Bring stored rows up to the current schema and flag policy."""
+    print(f"{maintenance.repair_flags(store).count()} rows have new flags")
+    maintenance.migrate(store.demand)
+
+
+def _superseded(store: Store, _: Namespace) -> None:
+    """List the table folders that are no longer read, for the storage's retention rules."""
+    for table in (store.demand, store.fuelmix, store.metrics, store.daily_demand):
+        for folder in table.superseded():
+            print(folder)
+
+
+def _query(store: Store, args: Namespace) -> None:
+    """Run a ready-made query on the store's current tables."""
+    query, tables = read_only_queries()[args.name], store.with_inputs(args.inputs).only(args.regions)
+    accepted, options = inspect.signature(query).parameters, {}
+    if args.days or args.preset:
+        if "span" not in accepted:
+            raise ValueError(f"{args.name} takes no window")
+        options["span"] = _span(tables, args)
+    if "output" in accepted:
+        if not args.out:
+            raise ValueError(f"{args.name} needs --out")
+        query(store.spark, tables, output=args.out, **options)
+    elif args.out:
+        export_csv(query(store.spark, tables, **options), args.out)
+    else:
+        _show(query(store.spark, tables, **options))
+
+
+def _sql(store: Store, args: Namespace) -> None:
+    """Answer one read-only SQL query over the store's five tables."""
+    _show(run_query(store, args.text))
+
+
+_STREAMS = {
+    "documents": table_streams.stream_documents,
+    "metrics": table_streams.stream_metrics,
+    "daily-demand": table_streams.stream_daily_demand,
+    "reject-rate": monitors.stream_reject_rate,
+    "fetch-progress": monitors.stream_fetch_progress,
+}
+
+
+def _arrivals(store: Store, args: Namespace) -> DataFrame:
+    if args.job == "documents":
+        return readers.landing_zone_stream(store.bronze)
+    if not args.inputs:
+        raise ValueError(f"the {args.job} stream needs --inputs")
+    if args.job == "fetch-progress":
+        return readers.table_stream(store.spark, API_PAGES, table_path(args.inputs, API_PAGES))
+    return readers.input_feeds_stream(store.spark, args.inputs, [DEMAND] if args.job == "daily-demand" else DATASETS)
+
+
+def _option(flag: str, **settings) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    parent = argparse.ArgumentParser(add_help=False)
+    parent.add_argument(flag, **settings)
+    return parent
+
+
+def _hour(text: str) -> str:
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}", text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form YYYY-MM-DDTHH")
+    return text
+
+
+def _run(args: Namespace) -> Run:
+    return Run(args.run_id, args.code_version) if args.run_id else Run(code_version=args.code_version)
+
+
+def _datasets(args: Namespace) -> list[Dataset]:
     return [dataset for dataset in DATASETS if args.dataset in (None, dataset.name)]
+
+
+def _span(tables: Inputs, args: Namespace) -> Span:
+    if args.days:
+        return Span.of_days(*args.days)
+    return held_span(tables.demand).last_days(policy.PRESET_DAYS[args.preset])
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(policy.SQL_ROW_CAP, truncate=False)

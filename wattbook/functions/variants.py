@@ -48,7 +48,7 @@ def json_whole_number(value: Column) -> Column:
 
 
 def without_member(value: Column, *path: str) -> Column:
-    """A JSON object without the key at the end of `path`. The path must exist."""
+    """A JSON object without the key at the end of `path`. The objects on the way there must exist."""
     members = value.try_cast(_OBJECT)
     head, *rest = path
     if rest:
@@ -56,3 +56,10 @@ def without_member(value: Column, *path: str) -> Column:
     else:
         members = F.map_filter(members, lambda k, _: k != head)
     return F.to_variant_object(members)
+
+
+def with_member_text(json_object: Column, key: str, json_value: Column) -> Column:
+    """The text of a compact JSON object with one more member at its end, whose value is JSON text already."""
+    unclosed = F.left(json_object, F.length(json_object) - 1)
+    comma = F.when(json_object == "{}", "").otherwise(",")
+    return F.concat(unclosed, comma, F.lit(f'"{key}":'), json_value, F.lit("}"))

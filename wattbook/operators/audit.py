@@ -1,12 +1,12 @@
 """The audit trail: flags, quarantine, the run ledger and table fingerprints."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.functions.clock import day_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
-from wattbook.operators.revisions import long_form
+from wattbook.operators.revisions import apply_incoming, long_form, pair_up
 from wattbook.schemas import DATASETS, RUN_LEDGER, Dataset
 
 
@@ -34,18 +34,42 @@ def outdated_flags(table: DataFrame, dataset: Dataset, rules: FlagRules = CURREN
 
 
 def checksum(table: DataFrame) -> DataFrame:
-    """One row: `row_count` and a `checksum` of all columns that ignores row order and file layout.
+    """One row: `row_count` and a `checksum` of all columns that ignores row order and file layout."""
+    hashes = table.select(_row_hash(table.columns).alias("row"))
+    return hashes.agg(_fingerprint("row").alias("table")).select("table.*")
 
-    Row hashes are both summed and combined bitwise, so nothing is sorted. Null marks are hashed too, because Spark's
-    hash skips nulls and would not notice a value moving into a neighbouring null column.
+
+def replay_checksums(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
+    """A table's `checksum` as `stored`, with a batch `merged`, and with it `replayed`, and whether it `changed`.
+
+    A key meets the same incoming row both times, so all three states come from one join.
     """
-    columns = sorted(table.columns)
-    fields = [*columns, *(F.isnull(column) for column in columns)]
-    rows = F.count("*")
-    summed = F.sum(F.xxhash64(*fields).cast("decimal(28,0)"))
-    combined = F.bit_xor(F.xxhash64(F.lit(1), *fields))
-    digest = F.sha2(F.concat_ws(":", rows, summed, combined), 256)
-    return table.agg(rows.alias("row_count"), digest.alias("checksum"))
+    columns, states = dataset.table.columns, ("stored", "merged", "replayed")
+    row_hash = F.when(F.isnotnull("fetched_at"), _row_hash(columns))
+    pairs = pair_up(stored, incoming, dataset).withColumn("stored", row_hash)
+    for state in states[1:]:
+        pairs = apply_incoming(pairs, dataset).withColumn(state, row_hash)
+
+    def line(state: str, before: str | None) -> Column:
+        changed = F.col(f"{state}.checksum") != F.col(f"{before}.checksum") if before else F.lit(None).cast("boolean")
+        figures = [f"{state}.row_count", changed.alias("changed"), f"{state}.checksum"]
+        return F.struct(F.lit(state).alias("state"), *figures)
+
+    fingerprints = pairs.agg(*(_fingerprint(state).alias(state) for state in states))
+    lines = F.array(*map(line, states, (None, *states)))
+    return fingerprints.select(F.lit(dataset.table.name).alias("table_name"), F.inline(lines))
+
+
+def _row_hash(columns: list[str]) -> Column:
+    """Spark's hash skips nulls and would miss a value moving into a null column, so null marks are hashed too."""
+    return F.xxhash64(*sorted(columns), *map(F.isnull, sorted(columns)))
+
+
+def _fingerprint(row_hash: str) -> Column:
+    """Aggregate: `row_count` and `checksum`. The hashes are summed and combined bitwise, so nothing is sorted."""
+    rows = F.count(row_hash)
+    digest = F.sha2(F.concat_ws(":", rows, F.sum(F.col(row_hash).cast("decimal(28,0)")), F.bit_xor(row_hash)), 256)
+    return F.struct(rows.alias("row_count"), digest.alias("checksum"))
 
 
 def recent_runs(ledger: DataFrame, count: int = policy.DASHBOARD_RUNS, reported: int = policy.REPORT_RUNS) -> DataFrame:

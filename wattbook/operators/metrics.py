@@ -1,7 +1,7 @@
 """Renewable share, net load and ramp.
 
-Reports work on *hours*: every demand row with `renewable_share`, `net_load_mwh` and, where asked for,
-`ramp_mwh_per_h`, all null if the hour has no generation. The metrics table is the hours that have generation.
+Reports work on *hours*: every demand row with `renewable_share`, `net_load_mwh` and `ramp_mwh_per_h`, all null if the
+hour has no generation. The metrics table is the hours that have generation.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.figures import SHARE_STEPS
-from wattbook.operators.ordered import with_previous_hour
+from wattbook.operators.ordered import hourly_sums
+from wattbook.operators.spans import Span, in_any
 from wattbook.policy import RENEWABLE_FUELS
 from wattbook.schemas import METRICS_HOURLY
 
@@ -49,34 +50,46 @@ def generation_totals(fuelmix: DataFrame, renewables: Sequence[str] = RENEWABLE_
     )
 
 
+def metric_columns(prefix: str = "") -> list[Column]:
+    """Share, net load and ramp from the `hourly_sums` of `demand_mwh`, `total` and `renewable`, all under `prefix`.
+
+    An hour that lacks demand or generation has none of them, and gives the next hour no ramp.
+    """
+
+    def net_load(of: str) -> Column:
+        return F.col(f"{of}demand_mwh") - F.col(f"{of}renewable")
+
+    now, before = net_load(prefix), net_load(f"previous_{prefix}")
+    hour_share = share(F.col(f"{prefix}renewable"), F.col(f"{prefix}total"))
+    return [
+        F.when(F.isnotnull(now), hour_share).alias(f"{prefix}renewable_share"),
+        now.alias(f"{prefix}net_load_mwh"),
+        (now - before).alias(f"{prefix}ramp_mwh_per_h"),
+    ]
+
+
 def hourly_balance(demand: DataFrame, fuelmix: DataFrame, renewables: Sequence[str] = RENEWABLE_FUELS) -> DataFrame:
-    """Hours without ramps, straight from the two stored tables.
+    """All hours, straight from the two stored tables.
 
-    One hash aggregation over both tables sums the fuels and matches them with demand, so there is one shuffle and no
-    sort. Filters on region or time placed on the result reach both scans.
+    One aggregation over both sums the fuels, matches them with demand and finds the hour before: one shuffle, no sort.
     """
     output = fuelmix.select(*HOUR_KEY, gross().alias("total"), renewable(fuels=renewables).alias("renewable"))
-    sums = (
-        demand.select(*HOUR_KEY, "demand_mwh")
-        .unionByName(output, allowMissingColumns=True)
-        .groupBy(HOUR_KEY)
-        .agg(*(F.sum(column).alias(column) for column in ("demand_mwh", "total", "renewable")))
-    )
-    return sums.where(F.isnotnull("demand_mwh")).select(
-        *HOUR_KEY,
-        "demand_mwh",
-        share(F.col("renewable"), F.col("total")).alias("renewable_share"),
-        (F.col("demand_mwh") - F.col("renewable")).alias("net_load_mwh"),
-    )
+    both = demand.select(*HOUR_KEY, "demand_mwh").unionByName(output, allowMissingColumns=True)
+    sums = hourly_sums(both, "demand_mwh", "total", "renewable")
+    return sums.where(F.isnotnull("demand_mwh")).select(*HOUR_KEY, "demand_mwh", *metric_columns())
+
+
+def hours_within(demand: DataFrame, fuelmix: DataFrame, *spans: Span) -> DataFrame:
+    """The hours of some spans. Only those are read, each with the hour before it that its first ramp needs."""
+    needed = in_any(span.with_lead_hour() for span in spans)
+    return hourly_balance(demand.where(needed), fuelmix.where(needed)).where(in_any(spans))
 
 
-def with_ramp(hours: DataFrame) -> DataFrame:
-    """Add the change in net load since the hour before. A gap on either side gives null, never a longer step."""
-    ramp = F.col("net_load_mwh") - F.col("previous_net_load_mwh")
-    return with_previous_hour(hours, "net_load_mwh").withColumn("ramp_mwh_per_h", ramp).drop("previous_net_load_mwh")
+def metric_rows(hours: DataFrame) -> DataFrame:
+    """The hours that have generation, as rows of the metrics table."""
+    return hours.where(F.isnotnull("net_load_mwh")).select(METRICS_HOURLY.columns)
 
 
 def derive_metrics(demand: DataFrame, fuelmix: DataFrame, renewables: Sequence[str] = RENEWABLE_FUELS) -> DataFrame:
     """The metrics table: one row per region and hour that has both demand and generation."""
-    matched = hourly_balance(demand, fuelmix, renewables).where(F.isnotnull("net_load_mwh"))
-    return with_ramp(matched).select(METRICS_HOURLY.columns)
+    return metric_rows(hourly_balance(demand, fuelmix, renewables))

@@ -5,30 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import hour_number
+from wattbook.functions.clock import hour_number, hour_start
 
-BLOCK = 1024
+BLOCK_HOURS = 6
+BLOCK_POSITIONS = 1024
 MASK_HOURS = 48
 _SAMPLED_AT_THRESHOLD = 100
 
 
-def with_previous_hour(rows: DataFrame, *columns: str, block: int = BLOCK) -> DataFrame:
-    """Add `previous_<column>`: the value in the same region's row exactly one hour earlier, or null.
+def hourly_sums(rows: DataFrame, *measures: str, block: int = BLOCK_HOURS) -> DataFrame:
+    """Each measure's sum per region and hour, and as `previous_<measure>` its sum exactly one hour earlier, or null.
 
-    The window runs over blocks of hours. A block's last hour is also lent to the next block, and dropped there once
-    it has served as a predecessor.
+    A block of consecutive hours is summed side by side in one row, and a block's last hour also counts as hour -1 of
+    the next. So one hash aggregation does what would otherwise take a second shuffle and a sorted window.
     """
-    hour = hour_number("period_utc")
-    home = F.floor(hour / block)
-    lent = rows.withColumn("_block", F.explode(F.sequence(home, F.floor((hour + 1) / block))))
-    in_order = Window.partitionBy("region", "_block").orderBy("period_utc")
-    adjacent = hour_number(F.lag("period_utc").over(in_order)) == hour - 1
-    previous = {f"previous_{column}": F.when(adjacent, F.lag(column).over(in_order)) for column in columns}
-    return lent.withColumns(previous).where(F.col("_block") == home).drop("_block")
+
+    def side_by_side(measure: str) -> Column:
+        sums = ", ".join(f"sum({measure}) FILTER (WHERE _place = {place})" for place in range(-1, block))
+        return F.expr(f"array({sums})").alias(measure)
+
+    hour, first_hour, place = F.col("_hour"), F.col("_first_hour"), F.col("_place")
+    blocks = (
+        rows.withColumn("_hour", hour_number("period_utc"))
+        .withColumn("_first_hour", F.explode(F.sequence(hour - F.pmod(hour, block), hour + 1, F.lit(block))))
+        .withColumn("_place", hour - first_hour)
+        .groupBy("region", first_hour)
+        .agg(*map(side_by_side, measures))
+    )
+    hours = blocks.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(block - 1)))).select(
+        "region",
+        hour_start(first_hour + place).alias("period_utc"),
+        *(F.expr(f"{measure}[_place + 1] AS {measure}") for measure in measures),
+        *(F.expr(f"{measure}[_place] AS previous_{measure}") for measure in measures),
+    )
+    return hours.dropna(how="all", subset=list(measures))
 
 
 def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block: int = BLOCK
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, name: str, block: int = BLOCK_POSITIONS
 ) -> DataFrame:
     """Add the sum of `value` over the rows with the same keys and a lower integer `position`, 0 if there are none."""
 

@@ -6,7 +6,7 @@ A fetch is the pages of one `run_id` and `dataset`. Bodies are reduced to a few
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.variants import json_whole_number, member, with_json, without_member
+from wattbook.functions.variants import json_whole_number, member, with_json, with_member_text, without_member
 from wattbook.functions.wire import parsed_once
 from wattbook.operators.ordered import with_sum_before
 from wattbook.schemas import API_PAGES
@@ -73,9 +73,14 @@ def run_totals(fetches: DataFrame) -> DataFrame:
 
 
 def scrubbed(pages: DataFrame) -> DataFrame:
-    """Pages with `payload`, the parsed body less the echoed secret, in place of `body`. The rest of it is intact."""
+    """Pages with `payload`, the body as compact JSON less the echoed secret, in place of `body`.
+
+    Nearly all of a body is its `response`, which is copied as it stands. Only the few other members are rebuilt.
+    """
     has_secret = member("page", ".".join(SECRET_PATH)).isNotNull()
-    payload = F.when(has_secret, without_member(member("page"), *SECRET_PATH)).otherwise(member("page"))
+    others = without_member(member("page"), "response")
+    others = F.when(has_secret, without_member(others, *SECRET_PATH)).otherwise(others)
+    payload = with_member_text(F.to_json(others), "response", F.from_json("body", "response string")["response"])
     parsed = with_json(pages, "body", "page")
     return parsed.withColumns({"key_removed": has_secret, "payload": payload}).drop("body", "page")
 
@@ -89,12 +94,13 @@ def bronze_documents(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     unfinished = fetches.where(F.col("status") != "complete").select(*FETCH_KEY, "status")
     rated = scrubbed(pages).dropDuplicates(list(API_PAGES.key)).join(unfinished, FETCH_KEY, "left")
     label = F.concat_ws("_", "window_label", "status")
+    stamped = F.to_json(F.struct("fetched_at", label.alias("window")))
     return rated.where(~F.col("status").eqNullSafe("aborted")).select(
         F.format_string("%s_%s_p%03d_%s.json.gz", "dataset", label, "page_no", "run_id").alias("file_name"),
         *API_PAGES.key,
         "fetched_at",
         "key_removed",
-        F.to_json(F.struct("fetched_at", label.alias("window"), "payload")).alias("body"),
+        with_member_text(stamped, "payload", F.col("payload")).alias("body"),
     )
 
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.clock import hour_number
 from wattbook.functions.wire import parse_hour, parsed_once
-from wattbook.operators.metrics import HOUR_KEY, gross, renewable, share
-from wattbook.operators.ordered import heavy_values, with_previous_hour
+from wattbook.operators.metrics import HOUR_KEY, gross, metric_columns, renewable
+from wattbook.operators.ordered import heavy_values, hourly_sums
 from wattbook.operators.revisions import arrival_order
 from wattbook.operators.validation import feed_readings
 
 CROWDED_ROWS = 100_000
 
-# Spark sorts on a prefix of the first column, so a column that tells rows apart comes first.
-_SORT_KEY = ["period_utc", "region", "kind", "dataset"]
+_KEY = ["region", "period_utc", "kind", "dataset"]
 _METRICS = ("renewable_share", "net_load_mwh", "ramp_mwh_per_h")
 
 
@@ -22,7 +21,7 @@ def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
     Spark sizes the elements by their compressed files and would broadcast millions of them, so it is told not to.
     """
-    key = [*_SORT_KEY, "fetched_at"]
+    key = [*_KEY, "fetched_at"]
     originals = readings.where("valid").groupBy(key).agg(F.max(F.struct(*arrival_order(readings), "mwh")).alias("it"))
     return stored.join(originals.hint("merge"), key).select(
         "dataset",
@@ -64,26 +63,30 @@ def _valid(rows: DataFrame) -> DataFrame:
 
 
 def _changes(readings: DataFrame) -> DataFrame:
-    """One row per version of a key, compared with the version before."""
-    in_order = Window.partitionBy(_SORT_KEY).orderBy("fetched_at", "position")
+    """One row per version of a key, compared with the version before.
+
+    Spark compares whole rows only where their first sort column ties, so the key's hash goes in front.
+    """
+    hashed = readings.withColumn("key_hash", F.hash(*_KEY))
+    in_order = Window.partitionBy("key_hash", *_KEY).orderBy("fetched_at", "position")
     superseded = F.lead("fetched_at").over(in_order).eqNullSafe(F.col("fetched_at"))
-    versions = readings.withColumn("superseded", superseded).where(~F.col("superseded"))
+    versions = hashed.withColumn("superseded", superseded).where(~F.col("superseded"))
     change = F.abs(F.col("mwh") - F.lag("mwh").over(in_order))
-    return versions.withColumn("change", change).select(*_SORT_KEY, "fetched_at", *_tally(F.col("change")))
+    return versions.withColumn("change", change).select(*_KEY, "fetched_at", *_tally(F.col("change")))
 
 
 def _changes_by_minute(readings: DataFrame) -> DataFrame:
     """The same, compared within each minute of fetching and then from each minute's end to the next one's start."""
     versions = (
-        readings.groupBy(*_SORT_KEY, "fetched_at")
+        readings.groupBy(*_KEY, "fetched_at")
         .agg(F.max_by("mwh", "position").alias("mwh"))
         .withColumn("minute", F.substring("fetched_at", 1, 16))
     )
-    in_minute = Window.partitionBy(*_SORT_KEY, "minute").orderBy("fetched_at")
+    in_minute = Window.partitionBy(*_KEY, "minute").orderBy("fetched_at")
     change = F.abs(F.col("mwh") - F.lag("mwh").over(in_minute))
     minutes = (
         versions.withColumns({"change": change, "place": F.row_number().over(in_minute)})
-        .groupBy(*_SORT_KEY, "minute")
+        .groupBy(*_KEY, "minute")
         .agg(
             F.min_by("mwh", "place").alias("opening"),
             F.max_by("mwh", "place").alias("closing"),
@@ -94,9 +97,9 @@ def _changes_by_minute(readings: DataFrame) -> DataFrame:
             ).alias("inside"),
         )
     )
-    across = F.abs(F.col("opening") - F.lag("closing").over(Window.partitionBy(_SORT_KEY).orderBy("minute")))
+    across = F.abs(F.col("opening") - F.lag("closing").over(Window.partitionBy(_KEY).orderBy("minute")))
     return minutes.withColumn("change", across).select(
-        *_SORT_KEY,
+        *_KEY,
         F.col("minute").alias("fetched_at"),
         F.inline(F.array("inside", F.struct(*_tally(F.col("change"))))),
     )
@@ -113,10 +116,10 @@ def _tally(change: Column) -> list[Column]:
 def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> DataFrame:
     """The metric rows that two merges add or change, with their values before and after.
 
-    A merge carries the stored and the new value side by side, so both states share one aggregation and one window.
+    A merge carries the stored and the new value side by side, so both states share one aggregation.
     """
     was_stored = F.isnotnull("stored_mwh")
-    demand = merged_demand.selectExpr(*HOUR_KEY, "demand_mwh AS demand", "stored_mwh AS old_demand")
+    demand = merged_demand.selectExpr(*HOUR_KEY, "demand_mwh", "stored_mwh AS old_demand_mwh")
     output = merged_fuelmix.select(
         *HOUR_KEY,
         gross().alias("total"),
@@ -125,24 +128,12 @@ def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> Data
         F.when(was_stored, renewable("stored_mwh")).alias("old_renewable"),
     )
     both = demand.unionByName(output, allowMissingColumns=True)
-    sums = both.groupBy(HOUR_KEY).agg(*(F.sum(name).alias(name) for name in both.columns if name not in HOUR_KEY))
-
-    def balance(state: str) -> list[Column]:
-        net_load = F.col(f"{state}demand") - F.col(f"{state}renewable")
-        hour_share = F.when(net_load.isNotNull(), share(F.col(f"{state}renewable"), F.col(f"{state}total")))
-        return [hour_share.alias(f"{state}renewable_share"), net_load.alias(f"{state}net_load_mwh")]
-
-    hours = sums.select(*HOUR_KEY, *balance(""), *balance("old_")).where(F.isnotnull("net_load_mwh"))
-    ramps = {
-        f"{state}ramp_mwh_per_h": F.col(f"{state}net_load_mwh") - F.col(f"previous_{state}net_load_mwh")
-        for state in ("", "old_")
-    }
+    sums = hourly_sums(both, *(name for name in both.columns if name not in HOUR_KEY))
     old_metrics = [f"old_{metric}" for metric in _METRICS]
     unchanged = F.expr(" AND ".join(f"{new} <=> {old}" for new, old in zip(_METRICS, old_metrics)))
     impact = F.when(F.isnull("old_net_load_mwh"), "added").otherwise("changed")
     return (
-        with_previous_hour(hours, "net_load_mwh", "old_net_load_mwh")
-        .withColumns(ramps)
+        sums.select(*HOUR_KEY, *metric_columns(), *metric_columns("old_"))
         .where(~unchanged)
         .select(*HOUR_KEY, *_METRICS, impact.alias("impact"), *old_metrics)
     )

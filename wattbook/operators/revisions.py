@@ -6,6 +6,7 @@ Stamps are compared as text and never parsed. Only valid readings compete, so an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import day_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.validation import feed_readings
 from wattbook.policy import DEMAND_KIND
@@ -57,32 +58,45 @@ def _winner(readings: DataFrame) -> Column:
 
 
 def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
-    """The table after a batch with one row per key, with each row's `action` and its `stored_mwh` from before.
+    """The table after a batch with one row per key, with each row's `action` and its `stored_mwh` from before."""
+    pairs = pair_up(stored, incoming, dataset).withColumn("stored_mwh", F.col(dataset.measure))
+    return apply_incoming(pairs, dataset).select(*dataset.table.columns, "action", "stored_mwh")
+
+
+def pair_up(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row per key of either side: the table's columns as stored, and the batch's values as `incoming_<column>`."""
+    offered = incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
+    region, *rest_of_key = dataset.table.key
+    return by_region_day(stored).join(by_region_day(offered), [region, "_day", *rest_of_key], "full_outer")
+
+
+def by_region_day(rows: DataFrame) -> DataFrame:
+    """Rows with unique keys, partitioned by `region` and `_day`. Such a group has at most 24 rows per fuel.
+
+    Files written this way are much smaller than if the whole key is hashed, and a reader can sum an hour's fuels
+    before it shuffles.
+    """
+    return rows.withColumn("_day", day_of("period_utc")).repartition("region", "_day")
+
+
+def apply_incoming(pairs: DataFrame, dataset: Dataset) -> DataFrame:
+    """The pairs with their `action`, and with the incoming values in the table's columns wherever it writes.
 
     A newer stamp is written even with the same value, or a fetch from in between could still win later. An equal stamp
     is written only if value or flags differ, so a replay writes nothing while a changed policy repairs old rows.
     """
-    values = [dataset.measure, "quality_flags", "fetched_at"]
-    new = {column: F.col(column) for column in values}
-    old = {column: F.col(f"stored_{column}") for column in values}
-    both = stored.withColumnsRenamed({column: f"stored_{column}" for column in values}).join(
-        incoming, list(dataset.table.key), "full_outer"
-    )
-    same = (new[dataset.measure] == old[dataset.measure]) & (new["quality_flags"] == old["quality_flags"])
-    action = (
-        F.when(new["fetched_at"].isNull(), "untouched")
-        .when(old["fetched_at"].isNull(), "inserted")
-        .when(new["fetched_at"] > old["fetched_at"], "updated")
-        .when(new["fetched_at"] < old["fetched_at"], "stale")
-        .when(same, "replayed")
-        .otherwise("repaired")
-    )
-    return both.withColumn("action", action).select(
-        *dataset.table.key,
-        *(F.when(is_written(), new[column]).otherwise(old[column]).alias(column) for column in values),
-        "action",
-        old[dataset.measure].alias("stored_mwh"),
-    )
+    mwh = dataset.measure
+    action = F.expr(f"""
+        CASE WHEN incoming_fetched_at IS NULL THEN 'untouched'
+             WHEN fetched_at IS NULL THEN 'inserted'
+             WHEN incoming_fetched_at > fetched_at THEN 'updated'
+             WHEN incoming_fetched_at < fetched_at THEN 'stale'
+             WHEN incoming_{mwh} = {mwh} AND incoming_quality_flags = quality_flags THEN 'replayed'
+             ELSE 'repaired' END
+    """)
+    written = is_written()
+    kept = {name: F.when(written, F.col(f"incoming_{name}")).otherwise(F.col(name)) for name in dataset.table.values}
+    return pairs.withColumn("action", action).withColumns(kept)
 
 
 def is_written() -> Column:

@@ -24,7 +24,7 @@ from wattbook.functions.figures import (
     ranked_value,
     share_steps,
 )
-from wattbook.operators.metrics import HOUR_KEY
+from wattbook.operators.metrics import HOUR_KEY, hourly_balance, hours_within, metric_rows
 from wattbook.operators.spans import Span, partials_by_span
 
 
@@ -68,11 +68,9 @@ def on_shared_axis(daily: DataFrame, regions: DataFrame, days: DataFrame) -> Dat
     return grid.join(daily, ["region", "day_utc"], "left")
 
 
-def hourly_recent(hours: DataFrame, span: Span) -> DataFrame:
-    """Demand and net load of each held hour of the span."""
-    return hours.where(span.holds).select(
-        "region", hour_label("period_utc").alias("hour_utc"), "demand_mwh", "net_load_mwh"
-    )
+def hourly_series(hours: DataFrame) -> DataFrame:
+    """Demand and net load of each held hour, under the hour's label."""
+    return hours.select("region", hour_label("period_utc").alias("hour_utc"), "demand_mwh", "net_load_mwh")
 
 
 def newest_days(demand: DataFrame) -> DataFrame:
@@ -89,26 +87,26 @@ def duck_days(hours: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def newest_metric_hours(hours: DataFrame, held: Span, count: int) -> list[int]:
+def newest_metric_hours(demand: DataFrame, fuelmix: DataFrame, held: Span, count: int) -> list[int]:
     """The hour numbers of the `count` newest hours that have metrics in any region, oldest first.
 
     They nearly always lie in the last few days, so all history is searched only when those days hold too few.
     """
     for span in (held.last_days(count // 24 + 2), held):
-        matched = hours.where(span.holds & F.isnotnull("net_load_mwh")).select(hour_number("period_utc").alias("hour"))
+        matched = metric_rows(hours_within(demand, fuelmix, span)).select(hour_number("period_utc").alias("hour"))
         newest = matched.distinct().orderBy(F.desc("hour")).take(count)
         if len(newest) == count:
             break
     return sorted(row.hour for row in newest)
 
 
-def latest_series(hours: DataFrame, regions: DataFrame, held: Span, count: int = 25) -> DataFrame:
+def latest_series(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame, held: Span, count: int) -> DataFrame:
     """Every listed region at each of the newest metric hours. What is missing stays null."""
-    numbers = newest_metric_hours(hours, held, count)
+    numbers = newest_metric_hours(demand, fuelmix, held, count)
     periods = F.transform(F.lit(numbers).cast("array<long>"), hour_start)
     grid = regions.select("region", F.explode(periods).alias("period_utc"))
-    recent = hours.where(F.col("period_utc") >= hour_start(F.lit(min(numbers, default=None))))
-    return grid.join(recent, HOUR_KEY, "left").select(
+    recent = F.col("period_utc") >= hour_start(F.lit(min(numbers, default=None)))
+    return grid.join(hourly_balance(demand.where(recent), fuelmix.where(recent)), HOUR_KEY, "left").select(
         *HOUR_KEY, "demand_mwh", (share_steps() / 100).alias("share_pct"), "net_load_mwh"
     )
 

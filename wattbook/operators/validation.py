@@ -4,8 +4,6 @@ Both roads end in *readings*: one row per input row with `dataset`, `fetched_at`
 `region`, `period_utc`, `kind` and `mwh`. A rejected one also has `raw`, `reason` and `error`. Nothing is dropped.
 """
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,49 +14,48 @@ from wattbook.policy import DEMAND_KIND
 from wattbook.schemas import DEMAND, FUELMIX, Dataset
 
 
-class _Check(NamedTuple):
+class Check(NamedTuple):
+    """A field, the SQL condition that a row must meet, and what to say otherwise. A null condition is not met."""
+
     field: str
-    failed: Column
+    condition: str
     message: str
 
 
-def _fails(passes: Column) -> Column:
-    return ~passes.eqNullSafe(True)
-
-
-def _checks_besides_period() -> list[_Check]:
-    is_demand, kind = F.col("dataset") == DEMAND.name, F.col("kind")
-    return [
-        _Check("respondent", _fails(F.col("respondent") != ""), "needs a region code"),
-        _Check(DEMAND.kind_field, is_demand & _fails(kind == DEMAND_KIND), f"must be {DEMAND_KIND}"),
-        _Check(FUELMIX.kind_field, ~is_demand & _fails(kind != ""), "needs a fuel code"),
-        _Check("value", F.isnull("mwh"), "not a 64-bit whole number"),
-        _Check("value_units", F.isnull("value_units"), "needs text"),
-    ]
+HOUR_FORM_CHECK = Check("period", f"period RLIKE r'{HOUR_FORM}'", "not of the form YYYY-MM-DDTHH")
+CALENDAR_CHECK = Check("period", "period_utc IS NOT NULL", "no such UTC hour")
+FIELD_CHECKS = (
+    Check("respondent", "respondent != ''", "needs a region code"),
+    Check(DEMAND.kind_field, f"dataset != '{DEMAND.name}' OR kind = '{DEMAND_KIND}'", f"must be {DEMAND_KIND}"),
+    Check(FUELMIX.kind_field, f"dataset != '{FUELMIX.name}' OR kind != ''", "needs a fuel code"),
+    Check("value", "mwh IS NOT NULL", "not a 64-bit whole number"),
+    Check("value_units", "value_units IS NOT NULL", "needs text"),
+)
 
 
 def with_verdict(rows: DataFrame, mwh: Column) -> DataFrame:
-    """Add `period_utc`, `mwh`, `valid` and, for an invalid row, `failed_fields` and `error`.
-
-    Every failing field is named. The calendar is consulted last, so a well-formed hour that does not exist is named
-    only when nothing else is wrong.
-    """
-    others = _checks_besides_period()
-    other_failed = reduce(or_, (check.failed for check in others))
-    malformed, no_hour = _fails(F.col("period").rlike(HOUR_FORM)), F.isnull("period_utc")
-    checks = [
-        _Check("period", malformed, "not of the form YYYY-MM-DDTHH"),
-        _Check("period", no_hour & ~malformed & ~other_failed, "no such UTC hour"),
-        *others,
-    ]
-    invalid = no_hour | other_failed
-    fields = F.concat_ws(",", *(F.when(check.failed, check.field) for check in checks))
-    error = F.concat_ws("; ", *(F.when(check.failed, f"{check.field}: {check.message}") for check in checks))
+    """Add `period_utc`, `mwh`, `valid` and, for an invalid row, `failed_fields` and `error`."""
+    valid = F.expr(" AND ".join(f"({check.condition}) IS TRUE" for check in (CALENDAR_CHECK, *FIELD_CHECKS)))
     return parsed_once(rows, period_utc=parse_hour(F.col("period")), mwh=mwh).withColumns(
-        {"valid": ~invalid, "failed_fields": F.when(invalid, fields), "error": F.when(invalid, error)}
+        {
+            "valid": valid,
+            "failed_fields": F.when(~valid, _failures("{field}", ",")),
+            "error": F.when(~valid, _failures("{field}: {message}", "; ")),
+        }
     )
 
 
+def _failures(wording: str, separator: str) -> Column:
+    """All checks that an invalid row fails. A well-formed hour that does not exist is named only if nothing else is."""
+
+    def worded(check: Check) -> Column:
+        return F.lit(wording.format(**check._asdict()))
+
+    checks = (HOUR_FORM_CHECK, *FIELD_CHECKS)
+    failed = [F.when(F.expr(f"({check.condition}) IS NOT TRUE"), worded(check)) for check in checks]
+    return F.coalesce(F.nullif(F.concat_ws(separator, *failed), F.lit("")), worded(CALENDAR_CHECK))
+
+
 def check_wire_rows(rows: DataFrame) -> DataFrame:
     return with_verdict(rows, parse_whole_number(F.col("value")))
 

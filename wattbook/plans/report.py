@@ -90,12 +90,12 @@ def control_totals(published: dict[str, DataFrame]) -> DataFrame:
 
 def _marts(demand: DataFrame, metrics: DataFrame, regions: DataFrame, held: Span) -> dict[str, DataFrame]:
     """Aggregates skip nulls, so marts over all history take both tables stacked. Only recent hours are joined."""
-    presets = preset_spans(held)
+    presets, recent = preset_spans(held), held.last_days(policy.RECENT_DAYS)
     stacked = demand.unionByName(metrics, allowMissingColumns=True)
     marts = {
         "findings": findings.preset_findings(stacked, presets),
         "daily": series.daily_series(stacked),
-        "hourly": series.hourly_recent(demand.join(metrics, HOUR_KEY, "left"), held.last_days(policy.RECENT_DAYS)),
+        "hourly": series.hourly_series(demand.where(recent.holds).join(metrics, HOUR_KEY, "left")),
         "profile": profiles.hourly_profile(demand, presets),
     }
     return {name: only_listed(mart, regions) for name, mart in marts.items()}

@@ -56,4 +56,4 @@ def record_rows(
             "runtime_seconds": F.lit(round((utc_now() - started).total_seconds(), 3)),
         }
     )
-    store.ledger.append_new(rows, among)
+    store.ledger.append_new(rows, among=among)

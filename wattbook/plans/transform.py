@@ -18,7 +18,7 @@ from wattbook.operators.validation import feed_readings
 from wattbook.plans.runs import Run, record, utc_now
 from wattbook.plans.upsert import Merged, merge_months, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
-from wattbook.session import concurrently, spread
+from wattbook.session import concurrently
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.scratch import temporary_table
 from wattbook.sources.store import Store
@@ -42,8 +42,8 @@ def quarantine_rejects(store: Store, readings: DataFrame, run_id: str, among: Co
         .agg(F.min(F.struct("dataset", "error")).alias("first"))
         .select(F.lit(run_id).alias("run_id"), *QUARANTINE.key, "first.dataset", "first.error")
     )
-    by_dataset = {dataset.name: F.col("dataset") == dataset.name for dataset in DATASETS}
-    return store.quarantine.append_new(unique, among, by_dataset)
+    by_dataset = [F.count_if(F.col("dataset") == dataset.name).alias(dataset.name) for dataset in DATASETS]
+    return store.quarantine.append_new(unique, *by_dataset, among=among)
 
 
 def load_readings(
@@ -93,22 +93,17 @@ def transform(
 def transform_pending(store: Store, run: Run) -> dict[Dataset, Load]:
     """Load only the landed wire rows that are not in the store yet, including those of a run that stopped."""
     landings = store.bronze.pending_landings()
-    loads = load_readings(store, _landed_readings(store.bronze, landings), run)
+    loads = load_readings(store, feed_readings(store.bronze.rows(landings)), run)
     store.bronze.mark_loaded(landings)
     return loads
 
 
 def bronze_readings(bronze: Bronze, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Everything that ever landed, as documents or as wire rows."""
-    from_rows = _landed_readings(bronze, bronze.landings())
+    from_rows = feed_readings(bronze.rows(bronze.landings()))
     return document_readings(bronze.documents(), datasets).unionByName(from_rows, allowMissingColumns=True)
 
 
-def _landed_readings(bronze: Bronze, landings: list[str]) -> DataFrame:
-    """Windows differ much in size, so among only a few tasks the one that gets the largest files would lag."""
-    return feed_readings(spread(bronze.rows(landings), "row_id", max_splits=16))
-
-
 def _outline(datasets: Sequence[Dataset]) -> list[Column]:
     """A condensed batch's row counts, and the months and stamps that tell which stored files it can clash with."""
     rejected_stamp = F.when(~F.col("valid") & (F.col("fetched_at") != ""), F.col("fetched_at"))

@@ -23,9 +23,13 @@ BACKFILL_MONTHS = 13
 PRESET_DAYS = {"7d": 7, "30d": 30, "90d": 90, "6m": 182, "12m": 365, "all": None}
 YEAR = timedelta(days=365)
 
-# Trends are daily up to this many days and weekly beyond. The hourly explorer shows the last 30 days.
+# Trends are daily up to this many days and weekly beyond.
 DAILY_TREND_MAX_DAYS = 120
+
+# How far back the dashboard, the hourly explorer and the live chart look unless told otherwise.
+DASHBOARD_DAYS = 90
 RECENT_DAYS = 30
+LIVE_HOURS = 25
 
 # A transform raises an alert when it quarantines at least this many rows, at more than this many times the rate of the
 # days before.

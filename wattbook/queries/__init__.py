@@ -1,5 +1,6 @@
-"""Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
+"""Ready-made queries. Each takes a session and its input, which it only reads, and returns a DataFrame.
 
-The folder is only read. A query that runs a job does so in a new store under the session's shared scratch folder.
-Dates that default to October and November 2024 are examples to be replaced by the caller's own.
+An input called `tables` is a folder of input tables or a store's current state (`Store.with_inputs`). One called
+`folder` belongs to a query that runs a job, in a new store under the session's shared scratch folder. Dates that
+default to October and November 2024 are examples to be replaced by the caller's own.
 """

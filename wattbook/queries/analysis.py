@@ -6,85 +6,85 @@ from wattbook.models import forecasts, shapes, trend
 from wattbook.operators import fuels, metrics, profiles, sketches
 from wattbook.operators.regions import only_listed, with_local_time
 from wattbook.operators.spans import held_span
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.inputs import Inputs, Tables, open_tables
 
 
-def generation_totals(spark: SparkSession, folder: str) -> DataFrame:
+def generation_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Gross and renewable generation per region and hour, with or without demand."""
-    return metrics.generation_totals(Inputs(spark, folder).fuelmix)
+    return metrics.generation_totals(open_tables(spark, tables).fuelmix)
 
 
-def fuel_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def fuel_mix_monthly(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fuel's part of a region's monthly generation, and its change from a year earlier."""
-    return fuels.monthly_mix(Inputs(spark, folder).fuelmix)
+    return fuels.monthly_mix(open_tables(spark, tables).fuelmix)
 
 
-def fuel_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def fuel_vocabulary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which fuels each region reports, since when, and how often they are missing."""
-    return fuels.fuel_vocabulary(Inputs(spark, folder).fuelmix)
+    return fuels.fuel_vocabulary(open_tables(spark, tables).fuelmix)
 
 
-def share_trend(spark: SparkSession, folder: str) -> DataFrame:
+def share_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many points each region's renewable share shifts per year, apart from the seasons."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return trend.share_trend(metrics.hourly_balance(inputs.demand, inputs.fuelmix))
 
 
-def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """The listed regions' daily demand curves by season, in local time."""
-    return profiles.seasonal_profile(_local_demand(Inputs(spark, folder)))
+    return profiles.seasonal_profile(_local_demand(open_tables(spark, tables)))
 
 
-def peak_hour_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def peak_hour_distribution(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often each local hour holds a listed region's daily peak."""
-    return profiles.peak_hour_distribution(_local_demand(Inputs(spark, folder)))
+    return profiles.peak_hour_distribution(_local_demand(open_tables(spark, tables)))
 
 
-def load_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def load_shape_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """The listed regions' days, each assigned to one of four typical demand shapes."""
-    return shapes.cluster_days(_local_demand(Inputs(spark, folder)))
+    return shapes.cluster_days(_local_demand(open_tables(spark, tables)))
 
 
-def approx_load_duration(spark: SparkSession, folder: str) -> DataFrame:
+def approx_load_duration(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's load-duration curve at seven percentiles."""
-    return sketches.load_duration(Inputs(spark, folder).demand)
+    return sketches.load_duration(open_tables(spark, tables).demand)
 
 
-def duck_curve_depth(spark: SparkSession, folder: str) -> DataFrame:
+def duck_curve_depth(spark: SparkSession, tables: Tables) -> DataFrame:
     """The depth of the midday valley and the steepest evening ramp, per listed region and local day."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     hours = metrics.hourly_balance(inputs.demand, inputs.fuelmix)
     return profiles.duck_curve_depth(with_local_time(hours, inputs.regions))
 
 
-def storage_cycles(spark: SparkSession, folder: str) -> DataFrame:
+def storage_cycles(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much the listed regions' batteries take and give each local day, and when: the answer to the duck curve."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return fuels.storage_cycles(with_local_time(inputs.fuelmix, inputs.regions))
 
 
-def approx_ramp_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_ramp_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The spread of net-load ramps by local hour over all listed regions."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     derived = metrics.derive_metrics(inputs.demand, inputs.fuelmix)
     return sketches.ramp_percentiles(with_local_time(derived, inputs.regions))
 
 
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Day-ahead demand forecasts for the newest week, from a model trained on the time before it."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return forecasts.demand_backtest(inputs.demand, inputs.regions, held_span(inputs.demand))
 
 
-def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
+def demand_outlook(spark: SparkSession, tables: Tables) -> DataFrame:
     """The same model's forecast for the 24 hours that follow the stored data."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return forecasts.demand_outlook(inputs.demand, inputs.regions, held_span(inputs.demand))
 
 
-def renewable_share_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def renewable_share_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Day-ahead forecasts of the renewable share for the newest week, from a model trained on the time before it."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     hours = only_listed(metrics.hourly_balance(inputs.demand, inputs.fuelmix), inputs.regions)
     return forecasts.share_backtest(hours, held_span(inputs.demand))
 

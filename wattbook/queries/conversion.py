@@ -2,38 +2,37 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wattbook.operators import provenance, sketches
-from wattbook.operators.audit import checksum
+from wattbook.operators.audit import replay_checksums
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import convert, long_form, merge
 from wattbook.operators.validation import invalid_rows
 from wattbook.plans.upsert import upsert
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.inputs import Inputs, Tables, open_tables
 from wattbook.sources.store import Store
 
 
-def validate_demand(spark: SparkSession, folder: str) -> DataFrame:
+def validate_demand(spark: SparkSession, tables: Tables) -> DataFrame:
     """The invalid demand rows, each with all its field errors."""
-    return invalid_rows(Inputs(spark, folder).feed(DEMAND), DEMAND)
+    return invalid_rows(open_tables(spark, tables).feed(DEMAND), DEMAND)
 
 
-def validate_fuelmix(spark: SparkSession, folder: str) -> DataFrame:
+def validate_fuelmix(spark: SparkSession, tables: Tables) -> DataFrame:
     """The invalid generation rows, each with all its field errors."""
-    return invalid_rows(Inputs(spark, folder).feed(FUELMIX), FUELMIX)
+    return invalid_rows(open_tables(spark, tables).feed(FUELMIX), FUELMIX)
 
 
-def convert_demand(spark: SparkSession, folder: str) -> DataFrame:
+def convert_demand(spark: SparkSession, tables: Tables) -> DataFrame:
     """One validated, flagged demand row per region and hour, from the latest fetch."""
-    return _converted(Inputs(spark, folder), DEMAND)
+    return _converted(open_tables(spark, tables), DEMAND)
 
 
-def convert_fuelmix(spark: SparkSession, folder: str) -> DataFrame:
+def convert_fuelmix(spark: SparkSession, tables: Tables) -> DataFrame:
     """One validated, flagged generation row per region, hour and fuel, from the latest fetch."""
-    return _converted(Inputs(spark, folder), FUELMIX)
+    return _converted(open_tables(spark, tables), FUELMIX)
 
 
 def upsert_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,46 +45,36 @@ def upsert_fuelmix(spark: SparkSession, folder: str) -> DataFrame:
     return upsert(Store.scratch(spark, base=folder), FUELMIX, convert_fuelmix(spark, folder)).table
 
 
-def table_checksum(spark: SparkSession, folder: str) -> DataFrame:
+def table_checksum(spark: SparkSession, tables: Tables) -> DataFrame:
     """Both tables' fingerprints as stored, after merging the feeds, and after merging them again."""
-    inputs = Inputs(spark, folder)
-    fingerprints = []
-    for dataset in DATASETS:
-        table, incoming = inputs.read(dataset.table), _converted(inputs, dataset)
-        for step, state in enumerate(["stored", "merged", "replayed"]):
-            if step:
-                table = merge(table, incoming, dataset).select(dataset.table.columns)
-            labels = {"table_name": F.lit(dataset.table.name), "state": F.lit(state), "step": F.lit(step)}
-            fingerprints.append(checksum(table).withColumns(labels))
-    changed = F.col("checksum") != F.lag("checksum").over(Window.partitionBy("table_name").orderBy("step"))
-    return reduce(DataFrame.unionByName, fingerprints).select(
-        "table_name", "state", "row_count", changed.alias("changed"), "checksum"
-    )
-
-
-def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = open_tables(spark, tables)
+    tables = (replay_checksums(inputs.read(each.table), _converted(inputs, each), each) for each in DATASETS)
+    return reduce(DataFrame.unionByName, tables)
+
+
+def revision_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """The hourly metrics that merging the feeds would add or change. Nothing is written."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     merges = (merge(inputs.read(dataset.table), _converted(inputs, dataset), dataset) for dataset in (DEMAND, FUELMIX))
     return provenance.revision_impact(*merges)
 
 
-def revision_lag(spark: SparkSession, folder: str) -> DataFrame:
+def revision_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     """How late the source revises its values, to tell whether the overlap of routine loads is enough."""
-    return provenance.revision_lag(Inputs(spark, folder).feed())
+    return provenance.revision_lag(open_tables(spark, tables).feed())
 
 
-def trace_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def trace_to_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stored values beside the landed elements that they came from."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     stored = long_form(inputs.demand, DEMAND).unionByName(long_form(inputs.fuelmix, FUELMIX))
     return provenance.trace_to_originals(stored, document_readings(inputs.files))
 
 
-def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_feed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """About how many distinct hours and keys each region has in the raw generation backlog."""
-    return sketches.feed_coverage(Inputs(spark, folder).feed(FUELMIX))
+    return sketches.feed_coverage(open_tables(spark, tables).feed(FUELMIX))
 
 
 def _converted(inputs: Inputs, dataset: Dataset) -> DataFrame:
-    return convert(inputs.spread_feed(dataset), dataset)
+    return convert(inputs.feed(dataset), dataset)

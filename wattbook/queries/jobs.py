@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattbook import policy
 from wattbook.operators.documents import document_readings
 from wattbook.plans import loads, maintenance, report
+from wattbook.plans.analyst import run_query
 from wattbook.plans.derive import derive
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import quarantine_rejects, transform
@@ -17,6 +18,29 @@ from wattbook.sources.inputs import Inputs
 from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.store import Store
 
+# Which months had the highest demand, and how did wind do in them?
+EXAMPLE_QUESTION = """
+WITH hourly AS (
+    SELECT region, period_utc, demand_mwh, NULL AS wind_mwh, NULL AS renewable_share FROM demand_hourly
+    UNION ALL
+    SELECT region, period_utc, NULL, generation_mwh, NULL FROM fuelmix_hourly WHERE fueltype = 'WND'
+    UNION ALL
+    SELECT region, period_utc, NULL, NULL, renewable_share FROM metrics_hourly
+), monthly AS (
+    SELECT region,
+           trunc(date_from_unix_date(CAST(floor(unix_seconds(period_utc) / 86400) AS INT)), 'MM') AS first_day,
+           CAST(round(CAST(sum(demand_mwh) AS DECIMAL(20)) / nullif(count(demand_mwh), 0)) AS BIGINT) AS avg_demand_mwh,
+           sum(wind_mwh) AS wind_mwh,
+           max(renewable_share) AS max_share
+    FROM hourly
+    GROUP BY ALL
+)
+SELECT region, date_format(first_day, 'yyyy-MM') AS month_utc, avg_demand_mwh, wind_mwh, max_share
+FROM monthly
+WHERE avg_demand_mwh IS NOT NULL
+ORDER BY avg_demand_mwh DESC, region, month_utc
+"""
+
 
 def transform_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed demand files and return the table, marking the rows that were written."""
@@ -89,6 +113,11 @@ def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return store.metrics.read()
 
 
+def adhoc_sql(spark: SparkSession, folder: str, text: str = EXAMPLE_QUESTION) -> DataFrame:
+    """The first rows of an analyst's read-only query over the stored tables and their metrics."""
+    return run_query(Store.scratch(spark, base=folder), text)
+
+
 def _transformed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     store = Store.scratch(spark, base=folder)
     load = transform(store, datasets=[dataset], files=Inputs(spark, folder).files)[dataset]

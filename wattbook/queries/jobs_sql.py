@@ -1,6 +1,13 @@
 """The results of `jobs`, stated in DuckDB SQL."""
 
-from wattbook.queries.reporting_sql import DAILY_SERIES, HOURLY_PROFILE, HOURLY_RECENT, PRESET_FINDINGS, findings_of
+from wattbook.queries.reporting_sql import (
+    DAILY_SERIES,
+    HOURLY_PROFILE,
+    HOURLY_RECENT,
+    MONTHLY_DEMAND,
+    PRESET_FINDINGS,
+    findings_of,
+)
 from wattbook.queries.shared_sql import (
     ELEMENTS,
     FILE_REJECTS,
@@ -8,6 +15,8 @@ from wattbook.queries.shared_sql import (
     FLAGS,
     INCREMENTAL_END,
     INCREMENTAL_START,
+    METRICS,
+    MONTH,
     STORED_ROWS,
     checked,
     demand_of,
@@ -71,3 +80,16 @@ SCHEDULED_REFRESH = findings_of(f"""(
     WITH refreshed AS MATERIALIZED {merged(winners(checked(requested(INCREMENTAL_START, INCREMENTAL_END))))}
     SELECT * FROM ({demand_of("refreshed")}) LEFT JOIN ({metrics_of("refreshed")}) USING (region, period_utc)
 )""")
+
+BUSIEST_MONTHS = f"""
+SELECT region, month_utc, avg_demand_mwh, wind_mwh, max_share
+FROM {MONTHLY_DEMAND}
+LEFT JOIN (
+    SELECT region, {MONTH} AS month_utc, CAST(sum(generation_mwh) AS BIGINT) AS wind_mwh
+    FROM fuelmix_hourly WHERE fueltype = 'WND' GROUP BY ALL
+) USING (region, month_utc)
+LEFT JOIN (SELECT region, {MONTH} AS month_utc, max(renewable_share) AS max_share FROM {METRICS} GROUP BY ALL)
+    USING (region, month_utc)
+ORDER BY avg_demand_mwh DESC, region, month_utc
+LIMIT 200
+"""

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from wattbook.operators import documents, pages, selection
 from wattbook.plans import ingest
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.inputs import Inputs, Tables, open_tables
 from wattbook.sources.store import Store
 
 EXAMPLE_NOW = datetime(2024, 11, 14, 19, 30, tzinfo=timezone.utc)
 EXAMPLE_WINDOW = selection.LoadWindow("2024-10-01T00", "2024-11-01T00")
 
 
-def envelope_gate(spark: SparkSession, folder: str) -> DataFrame:
+def envelope_gate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fetched page's verdict and its place in its fetch."""
-    return pages.with_row_offset(pages.page_verdicts(Inputs(spark, folder).pages)).drop("attempts")
+    return pages.with_row_offset(pages.page_verdicts(open_tables(spark, tables).pages)).drop("attempts")
 
 
-def page_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def page_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which fetches got all their pages, and which stopped early or were aborted."""
-    return pages.fetch_status(pages.page_verdicts(Inputs(spark, folder).pages)).drop("api_calls")
+    return pages.fetch_status(pages.page_verdicts(open_tables(spark, tables).pages)).drop("api_calls")
 
 
 def bronze_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,25 +36,25 @@ def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_pages(Store.scratch(spark), Inputs(spark, folder).pages)
 
 
-def flatten_rows(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every element of the readable landed documents."""
-    return documents.flatten(Inputs(spark, folder).files)
+    return documents.flatten(open_tables(spark, tables).files)
 
 
-def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every bad file and invalid element of the landing zone, with the reason."""
-    return documents.document_rejects(Inputs(spark, folder).files)
+    return documents.document_rejects(open_tables(spark, tables).files)
 
 
-def source_window_scan(spark: SparkSession, folder: str, window: selection.LoadWindow = EXAMPLE_WINDOW) -> DataFrame:
+def source_window_scan(spark: SparkSession, tables: Tables, window: selection.LoadWindow = EXAMPLE_WINDOW) -> DataFrame:
     """The source rows that a manual load of the window asks for."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return selection.window_scan(inputs.feed(), inputs.regions, window)
 
 
-def incremental_slice(spark: SparkSession, folder: str, now: datetime = EXAMPLE_NOW) -> DataFrame:
+def incremental_slice(spark: SparkSession, tables: Tables, now: datetime = EXAMPLE_NOW) -> DataFrame:
     """The source rows that the next routine load asks for, with the window that it chose."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     window = selection.incremental_window(inputs.demand, now)
     bounds = {"window_start": F.lit(window.first), "window_end": F.lit(window.last)}
     return selection.window_scan(inputs.feed(), inputs.regions, window).withColumns(bounds)

@@ -5,74 +5,74 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.operators import audit, outliers
 from wattbook.operators import coverage as holdings
 from wattbook.operators.validation import feed_readings
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.inputs import Tables, open_tables
 
 
-def coverage(spark: SparkSession, folder: str) -> DataFrame:
+def coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """The span of hours that the store holds."""
-    return holdings.coverage(Inputs(spark, folder).demand)
+    return holdings.coverage(open_tables(spark, tables).demand)
 
 
-def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The runs of missing hours in each region's history, as windows to fetch again."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return holdings.coverage_gaps(inputs.demand, inputs.fuelmix)
 
 
-def gap_recovery(spark: SparkSession, folder: str) -> DataFrame:
+def gap_recovery(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which gaps the waiting feed rows would fill, so that only the rest is fetched again."""
-    return holdings.gap_recovery(coverage_gaps(spark, folder), feed_readings(Inputs(spark, folder).feed()))
+    return holdings.gap_recovery(coverage_gaps(spark, tables), feed_readings(open_tables(spark, tables).feed()))
 
 
-def region_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def region_freshness(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far each listed region's data lags behind, per dataset."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return holdings.region_freshness(inputs.demand, inputs.fuelmix, inputs.regions)
 
 
-def region_labels(spark: SparkSession, folder: str) -> DataFrame:
+def region_labels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every region with its place and operator, including listed ones without data and stored ones not listed."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return holdings.region_labels(inputs.demand, inputs.fuelmix, inputs.regions)
 
 
-def demand_outlier_screen(spark: SparkSession, folder: str) -> DataFrame:
+def demand_outlier_screen(spark: SparkSession, tables: Tables) -> DataFrame:
     """Demand values that are far from their region's level at that hour of day."""
-    return outliers.screen_outliers(Inputs(spark, folder).demand)
+    return outliers.screen_outliers(open_tables(spark, tables).demand)
 
 
-def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+def quality_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stored rows per flag text, and the number of quarantined rows."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return audit.quality_summary(inputs.demand, inputs.fuelmix, inputs.quarantine)
 
 
-def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+def recent_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """The newest ledger rows."""
-    return audit.recent_runs(Inputs(spark, folder).ledger)
+    return audit.recent_runs(open_tables(spark, tables).ledger)
 
 
-def quarantine_per_day(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_per_day(spark: SparkSession, tables: Tables) -> DataFrame:
     """Newly quarantined rows per day."""
-    return audit.quarantine_per_day(Inputs(spark, folder).ledger)
+    return audit.quarantine_per_day(open_tables(spark, tables).ledger)
 
 
-def quarantine_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_spikes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Transforms whose quarantine rate jumped above that of the week before, as alerts."""
-    return audit.quarantine_spikes(Inputs(spark, folder).ledger)
+    return audit.quarantine_spikes(open_tables(spark, tables).ledger)
 
 
-def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_reasons(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fields that put rows into quarantine, ranked, to show which rule to improve next."""
-    return audit.quarantine_reasons(Inputs(spark, folder).quarantine)
+    return audit.quarantine_reasons(open_tables(spark, tables).quarantine)
 
 
-def ledger_by_commit(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_by_commit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Quarantine rate, written rows, requests and runtime per code version."""
-    return audit.ledger_by_commit(Inputs(spark, folder).ledger)
+    return audit.ledger_by_commit(open_tables(spark, tables).ledger)
 
 
-def stopped_runs(spark: SparkSession, folder: str) -> DataFrame:
+def stopped_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Transform runs that stopped between their writes."""
-    inputs = Inputs(spark, folder)
+    inputs = open_tables(spark, tables)
     return audit.stopped_runs(inputs.ledger, inputs.quarantine)

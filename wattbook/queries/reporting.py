@@ -1,4 +1,8 @@
-"""What the report and the dashboard show: findings, series, profiles and exports."""
+"""What the report and the dashboard show: findings, series, profiles and exports.
+
+A query with a `span` answers for any date range. Without one it shows the window that its docstring names, which ends
+one hour after the newest stored demand hour.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,191 +13,171 @@ from pyspark.sql import functions as F
 from wattbook import policy
 from wattbook.functions.clock import day_of
 from wattbook.operators import findings, profiles, sentences, series
-from wattbook.operators.metrics import HOUR_KEY, derive_metrics, hourly_balance, with_ramp
+from wattbook.operators.metrics import HOUR_KEY, hourly_balance, hours_within, metric_rows
 from wattbook.operators.regions import only_listed
-from wattbook.operators.spans import Span, held_span, in_any, preset_spans
-from wattbook.plans.analyst import run_query
+from wattbook.operators.spans import Span, held_span, preset_spans
 from wattbook.session import concurrently
 from wattbook.sources.exports import export_csv
-from wattbook.sources.inputs import Inputs
+from wattbook.sources.inputs import Inputs, Tables, open_tables
 from wattbook.sources.scratch import scratch_folder
-from wattbook.sources.store import Store
 
-DASHBOARD_DAYS = 90
 EXAMPLE_RANGE = Span.of_days(date(2024, 10, 20), date(2024, 11, 5))
 
-# Which months had the highest demand, and how did wind do in them?
-EXAMPLE_QUESTION = """
-WITH hourly AS (
-    SELECT region, period_utc, demand_mwh, NULL AS wind_mwh, NULL AS renewable_share FROM demand_hourly
-    UNION ALL
-    SELECT region, period_utc, NULL, generation_mwh, NULL FROM fuelmix_hourly WHERE fueltype = 'WND'
-    UNION ALL
-    SELECT region, period_utc, NULL, NULL, renewable_share FROM metrics_hourly
-), monthly AS (
-    SELECT region,
-           trunc(date_from_unix_date(CAST(floor(unix_seconds(period_utc) / 86400) AS INT)), 'MM') AS first_day,
-           CAST(round(CAST(sum(demand_mwh) AS DECIMAL(20)) / nullif(count(demand_mwh), 0)) AS BIGINT) AS avg_demand_mwh,
-           sum(wind_mwh) AS wind_mwh,
-           max(renewable_share) AS max_share
-    FROM hourly
-    GROUP BY ALL
-)
-SELECT region, date_format(first_day, 'yyyy-MM') AS month_utc, avg_demand_mwh, wind_mwh, max_share
-FROM monthly
-WHERE avg_demand_mwh IS NOT NULL
-ORDER BY avg_demand_mwh DESC, region, month_utc
-"""
+# What stands in the `preset` column for a caller's own span.
+CUSTOM = "custom"
 
 
-def question_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline answers per region: renewable share, demand peak and duck-curve extremes."""
-    inputs = Inputs(spark, folder)
-    return findings.question_answers(with_ramp(_hours(inputs)), inputs.regions)
+def question_answers(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The headline answers per region over all history: renewable share, demand peak and duck-curve extremes."""
+    inputs = open_tables(spark, tables)
+    return findings.question_answers(_hours(inputs), inputs.regions)
 
 
-def preset_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+def preset_window_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Means and extremes per listed region for every preset window and its baselines."""
-    inputs = Inputs(spark, folder)
-    return only_listed(findings.preset_window_stats(with_ramp(_hours(inputs)), _presets(inputs)), inputs.regions)
+    inputs = open_tables(spark, tables)
+    return only_listed(findings.preset_window_stats(_hours(inputs), _presets(inputs)), inputs.regions)
 
 
-def preset_findings(spark: SparkSession, folder: str) -> DataFrame:
+def preset_findings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each listed region's figures per preset, against the window before and a year earlier."""
-    inputs = Inputs(spark, folder)
-    return only_listed(findings.preset_findings(with_ramp(_hours(inputs)), _presets(inputs)), inputs.regions)
-
-
-def findings_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The preset findings as sentences."""
-    inputs = Inputs(spark, folder)
-    found = findings.preset_findings(with_ramp(_hours(inputs)), _presets(inputs))
-    return sentences.findings_text(found, inputs.regions)
+    inputs = open_tables(spark, tables)
+    return only_listed(findings.preset_findings(_hours(inputs), _presets(inputs)), inputs.regions)
 
 
 def custom_findings(
-    spark: SparkSession, folder: str, span: Span = EXAMPLE_RANGE, regions: Sequence[str] | None = None
+    spark: SparkSession, tables: Tables, span: Span = EXAMPLE_RANGE, regions: Sequence[str] | None = None
 ) -> DataFrame:
     """Any date range against the range before and a year earlier, for the chosen listed regions or all of them."""
-    inputs = Inputs(spark, folder)
-    needed = in_any(window.with_lead_hour() for window in span.with_baselines().values())
-    return findings.custom_findings(with_ramp(_hours(inputs).where(needed)), _chosen(inputs, regions), span)
+    inputs = open_tables(spark, tables).only(regions)
+    return findings.custom_findings(_hours(inputs, *span.with_baselines().values()), inputs.regions, span)
 
 
-def daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily mean demand and renewable share per listed region over all history."""
-    inputs = Inputs(spark, folder)
-    return only_listed(series.daily_series(_hours(inputs)), inputs.regions)
+def findings_text(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """The findings of every preset as sentences, with place names and everyday units."""
+    inputs = open_tables(spark, tables)
+    if span is None:
+        found = findings.preset_findings(_hours(inputs), _presets(inputs))
+    else:
+        found = custom_findings(spark, inputs, span).withColumn("preset", F.lit(CUSTOM))
+    return sentences.findings_text(found, inputs.regions)
+
 
+def daily_series(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """Daily mean demand and renewable share per listed region over all history.
 
-def aligned_daily_axis(spark: SparkSession, folder: str, days: int = DASHBOARD_DAYS) -> DataFrame:
-    """The recent daily series of all listed regions with any demand, on one shared axis of days."""
-    inputs = Inputs(spark, folder)
-    recent = _last_days(inputs, days).from_midnight().holds
-    axis_days = inputs.demand.where(recent).select("region", day_of("period_utc").alias("day_utc")).distinct()
+    A span's first day keeps its whole-day means, even if the span starts in the middle of it.
+    """
+    inputs = open_tables(spark, tables)
+    hours = _hours(inputs) if span is None else _hours(inputs, span.from_midnight())
+    return only_listed(series.daily_series(hours), inputs.regions)
+
+
+def aligned_daily_axis(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """The last 90 days' daily series of all listed regions with any demand, on one shared axis of days."""
+    inputs = open_tables(spark, tables)
+    days = (span or _last_days(inputs, policy.DASHBOARD_DAYS)).from_midnight()
+    axis_days = inputs.demand.where(days.holds).select("region", day_of("period_utc").alias("day_utc")).distinct()
     return series.on_shared_axis(
-        series.daily_series(_hours(inputs).where(recent)),
+        series.daily_series(_hours(inputs, days)),
         regions=only_listed(inputs.demand.select("region").distinct(), inputs.regions),
         days=only_listed(axis_days, inputs.regions),
     )
 
 
-def hourly_recent(spark: SparkSession, folder: str, days: int = policy.RECENT_DAYS) -> DataFrame:
-    """Recent hourly demand and net load per listed region."""
-    inputs = Inputs(spark, folder)
-    return only_listed(series.hourly_recent(_hours(inputs), _last_days(inputs, days)), inputs.regions)
+def hourly_recent(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """The last 30 days of hourly demand and net load per listed region."""
+    inputs = open_tables(spark, tables)
+    hours = _hours(inputs, span or _last_days(inputs, policy.RECENT_DAYS))
+    return only_listed(series.hourly_series(hours), inputs.regions)
 
 
-def duck_day(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Demand against net load on a chosen UTC day, or on the newest day of each listed region that still reports."""
-    inputs = Inputs(spark, folder)
-    within = (_last_days(inputs, policy.RECENT_DAYS) if day is None else Span.of_days(day, day)).holds
-    days = only_listed(series.newest_days(inputs.demand.where(within)), inputs.regions)
-    return series.duck_days(_hours(inputs).where(within), days)
+def duck_day(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """Demand against net load, hour by hour, on each listed region's newest UTC day of the last 30."""
+    inputs = open_tables(spark, tables)
+    span = span or _last_days(inputs, policy.RECENT_DAYS)
+    days = only_listed(series.newest_days(inputs.demand.where(span.holds)), inputs.regions)
+    return series.duck_days(_hours(inputs, span), days)
 
 
-def latest_series(spark: SparkSession, folder: str, hours: int = 25) -> DataFrame:
-    """A dense grid of the listed regions by the newest metric hours."""
-    inputs = Inputs(spark, folder)
-    return series.latest_series(_hours(inputs), inputs.regions, held_span(inputs.demand), hours)
+def latest_series(spark: SparkSession, tables: Tables, hours: int = policy.LIVE_HOURS) -> DataFrame:
+    """A dense grid of the listed regions by the newest metric hours, for a live chart."""
+    inputs = open_tables(spark, tables)
+    return series.latest_series(inputs.demand, inputs.fuelmix, inputs.regions, held_span(inputs.demand), hours)
 
 
-def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """A typical UTC day per preset and listed region."""
-    inputs = Inputs(spark, folder)
+def hourly_profile(spark: SparkSession, tables: Tables) -> DataFrame:
+    """A typical UTC day per preset and listed region: mean demand for each of its 24 hours."""
+    inputs = open_tables(spark, tables)
     return only_listed(profiles.hourly_profile(inputs.demand, _presets(inputs)), inputs.regions)
 
 
-def profile_pivot(spark: SparkSession, folder: str, days: int = DASHBOARD_DAYS) -> DataFrame:
-    """Recent mean demand as a matrix of listed regions by hour of day."""
-    inputs = Inputs(spark, folder)
-    return only_listed(profiles.profile_pivot(inputs.demand, _last_days(inputs, days)), inputs.regions)
+def profile_pivot(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """The last 90 days' mean demand as a matrix of listed regions by hour of day."""
+    inputs = open_tables(spark, tables)
+    span = span or _last_days(inputs, policy.DASHBOARD_DAYS)
+    return only_listed(profiles.profile_pivot(inputs.demand, span), inputs.regions)
 
 
-def trend_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Demand and share trends per preset and listed region, daily or weekly."""
-    inputs = Inputs(spark, folder)
+def trend_buckets(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
+    """Demand and share trends per preset and listed region, by day for short windows and by week for long ones."""
+    inputs = open_tables(spark, tables)
     held = held_span(inputs.demand)
-    return only_listed(series.trend_buckets(_hours(inputs), preset_spans(held), held), inputs.regions)
+    hours, windows = (_hours(inputs), preset_spans(held)) if span is None else (_hours(inputs, span), {CUSTOM: span})
+    return only_listed(series.trend_buckets(hours, windows, held), inputs.regions)
 
 
-def day_max_ramp(spark: SparkSession, folder: str) -> DataFrame:
+def day_max_ramp(spark: SparkSession, tables: Tables) -> DataFrame:
     """The steepest hourly rise in net load for every region and day."""
-    inputs = Inputs(spark, folder)
-    return series.day_max_ramp(derive_metrics(inputs.demand, inputs.fuelmix))
+    return series.day_max_ramp(metric_rows(_hours(open_tables(spark, tables))))
 
 
-def top_month(spark: SparkSession, folder: str) -> DataFrame:
+def top_month(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's month with the highest mean demand."""
-    return series.top_month(Inputs(spark, folder).demand)
+    return series.top_month(open_tables(spark, tables).demand)
 
 
-def month_share(spark: SparkSession, folder: str) -> DataFrame:
+def month_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's monthly renewable share and its change from a year earlier."""
-    return series.month_share(_hours(Inputs(spark, folder)))
+    return series.month_share(_hours(open_tables(spark, tables)))
 
 
 def export_daily_csv(
-    spark: SparkSession, folder: str, output: str | None = None, days: int | None = DASHBOARD_DAYS
+    spark: SparkSession, tables: Tables, output: str | None = None, span: Span | None = None
 ) -> DataFrame:
-    """Write the recent daily series to `output` as CSV and return it as read back."""
-    inputs = Inputs(spark, folder)
-    daily = series.daily_series(_hours(inputs).where(_last_days(inputs, days).from_midnight().holds))
-    rows = only_listed(daily, inputs.regions).toDF("region", "day", "avg_demand_mwh", "avg_renewable_share_pct")
+    """Write the last 90 days' daily series to `output` as CSV and return it as read back."""
+    inputs = open_tables(spark, tables)
+    daily = daily_series(spark, inputs, span or _last_days(inputs, policy.DASHBOARD_DAYS))
+    rows = daily.withColumnsRenamed({"day_utc": "day", "avg_share_pct": "avg_renewable_share_pct"})
     return export_csv(rows, output or scratch_folder(spark, "daily-csv"))
 
 
-def export_hourly_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the recent hourly series to `output` as CSV and return it as read back."""
-    return export_csv(hourly_recent(spark, folder), output or scratch_folder(spark, "hourly-csv"))
+def export_hourly_csv(
+    spark: SparkSession, tables: Tables, output: str | None = None, span: Span | None = None
+) -> DataFrame:
+    """Write the last 30 days' hourly series to `output` as CSV and return it as read back."""
+    return export_csv(hourly_recent(spark, tables, span), output or scratch_folder(spark, "hourly-csv"))
 
 
 def export_slice_csv(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    span: Span = EXAMPLE_RANGE,
-    regions: Sequence[str] | None = None,
+    spark: SparkSession, tables: Tables, output: str | None = None, span: Span = EXAMPLE_RANGE
 ) -> DataFrame:
     """Write a date range's rows to `output/demand` and `output/metrics` as CSV, and return both side by side."""
-    inputs, output = Inputs(spark, folder), output or scratch_folder(spark, "slice-csv")
-    chosen, needed = _chosen(inputs, regions), span.with_lead_hour().holds
+    inputs, output = open_tables(spark, tables), output or scratch_folder(spark, "slice-csv")
     demand = inputs.demand.where(span.holds).drop("fetched_at").replace("", None, "quality_flags")
-    metrics = derive_metrics(inputs.demand.where(needed), inputs.fuelmix.where(needed)).where(span.holds)
+    metrics = metric_rows(_hours(inputs, span))
     demand_back, metrics_back = concurrently(
         spark,
-        lambda: export_csv(only_listed(demand, chosen), f"{output}/demand"),
-        lambda: export_csv(only_listed(metrics, chosen), f"{output}/metrics"),
+        lambda: export_csv(only_listed(demand, inputs.regions), f"{output}/demand"),
+        lambda: export_csv(only_listed(metrics, inputs.regions), f"{output}/metrics"),
     )
     return demand_back.join(metrics_back, HOUR_KEY, "left")
 
 
-def adhoc_sql(spark: SparkSession, folder: str, text: str = EXAMPLE_QUESTION) -> DataFrame:
-    """The first rows of an analyst's read-only query over the stored tables and their metrics."""
-    return run_query(Store.scratch(spark, base=folder), text)
-
-
-def _hours(inputs: Inputs) -> DataFrame:
+def _hours(inputs: Inputs, *spans: Span) -> DataFrame:
+    """The hours of the given spans, or of all history."""
+    if spans:
+        return hours_within(inputs.demand, inputs.fuelmix, *spans)
     return hourly_balance(inputs.demand, inputs.fuelmix)
 
 
@@ -201,9 +185,5 @@ def _presets(inputs: Inputs) -> dict[str, Span]:
     return preset_spans(held_span(inputs.demand))
 
 
-def _last_days(inputs: Inputs, days: int | None) -> Span:
+def _last_days(inputs: Inputs, days: int) -> Span:
     return held_span(inputs.demand).last_days(days)
-
-
-def _chosen(inputs: Inputs, regions: Sequence[str] | None) -> DataFrame:
-    return inputs.regions if regions is None else inputs.regions.where(F.col("region").isin(list(regions)))

@@ -174,14 +174,14 @@ FROM {METRICS}
 GROUP BY ALL
 """
 
-_MONTHLY_DEMAND = f"""(
+MONTHLY_DEMAND = f"""(
     SELECT region, {MONTH} AS month_utc, CAST(round(sum(demand_mwh) / count(*)) AS BIGINT) AS avg_demand_mwh,
            count(*) AS demand_hours
     FROM demand_hourly GROUP BY ALL
 )"""
 
 TOP_MONTH = f"""
-SELECT * FROM {_MONTHLY_DEMAND}
+SELECT * FROM {MONTHLY_DEMAND}
 QUALIFY row_number() OVER (PARTITION BY region ORDER BY avg_demand_mwh DESC, month_utc) = 1
 """
 
@@ -202,16 +202,3 @@ SELECT region, period_utc, demand_mwh, coalesce(quality_flags, '') AS quality_fl
        renewable_share, net_load_mwh, ramp_mwh_per_h
 FROM {HOURS} WHERE region IN {LISTED} AND {_EXAMPLE_DAYS}
 """
-
-BUSIEST_MONTHS = f"""
-SELECT region, month_utc, avg_demand_mwh, wind_mwh, max_share
-FROM {_MONTHLY_DEMAND}
-LEFT JOIN (
-    SELECT region, {MONTH} AS month_utc, CAST(sum(generation_mwh) AS BIGINT) AS wind_mwh
-    FROM fuelmix_hourly WHERE fueltype = 'WND' GROUP BY ALL
-) USING (region, month_utc)
-LEFT JOIN (SELECT region, {MONTH} AS month_utc, max(renewable_share) AS max_share FROM {METRICS} GROUP BY ALL)
-    USING (region, month_utc)
-ORDER BY avg_demand_mwh DESC, region, month_utc
-LIMIT 200
-"""

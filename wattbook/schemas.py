@@ -17,6 +17,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def values(self) -> list[str]:
+        """The columns that are not part of the key."""
+        return [column for column in self.columns if column not in self.key]
+
 
 def _table(name: str, key: tuple[str, ...], /, **columns: str) -> TableSpec:
     schema = StructType()

@@ -8,12 +8,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these. Microsecond timestamps carry the Parquet statistics that time filters skip by, and
-# hourly tables compress so well that even a small file is worth splitting.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# These affect speed and file layout, never results.
+TUNING = {
+    # Spark's default timestamp type has no Parquet statistics for time filters to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.files.openCostInBytes": "262144",
+    # JSON and hourly series compress so well that a file of one megabyte is already worth splitting.
+    "spark.sql.files.openCostInBytes": "131072",
+    # Lets a merge join on the whole key while it keeps each region's day in one task, and so in one file.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+# These can only be set before a session starts.
+_AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,8 +28,16 @@ SETTINGS = {
 
 
 def session_builder(app_name: str = "wattbook") -> SparkSession.Builder:
-    """A builder with the recommended settings. Master, memory and partition counts are the deployment's."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    """A builder for a session that shows times in UTC. Master, memory and partition counts are the deployment's."""
+    return SparkSession.builder.appName(app_name).config(map=_AT_START).config("spark.sql.session.timeZone", "UTC")
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with those settings of `TUNING` that its owner has not chosen a value for."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -36,15 +50,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame, *by: str, max_splits: int = 3) -> DataFrame:
-    """Share out a scan of at most `max_splits` splits among all cores. A larger scan is not shuffled.
-
-    Spark splits by compressed bytes, which leaves cores idle when a few small files hold much to parse.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if cores > 1 and scan.rdd.getNumPartitions() <= max_splits else scan
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions together and return their results in order.
 

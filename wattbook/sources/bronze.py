@@ -30,9 +30,6 @@ ROWS_SCHEMA = (
 )
 _LOADED = "_LOADED"
 
-# Left alone, Spark starts a task for every 32 small files.
-_FILES_PER_TASK = 256
-
 
 @F.pandas_udf(StringType())
 def _file_text(path: pd.Series, content: pd.Series) -> pd.Series:
@@ -63,7 +60,6 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
         return no_rows(spark, BRONZE_FILES.schema)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
     names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
-    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
     listed = spark.createDataFrame(pa.table({"file_name": names}))
     empty = listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
     return decode_files(scan).unionByName(empty)

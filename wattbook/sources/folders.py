@@ -15,7 +15,7 @@ _VERSION = re.compile(r"/v(\d+)-[^/]*\Z")
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 

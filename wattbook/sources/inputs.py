@@ -1,8 +1,9 @@
 """Read-only input: a folder with one Parquet table, `<name>.parquet`, for each table in `schemas`."""
 
 import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
-from wattbook.session import spread
+from wattbook.session import tuned
 
 # What a row that is older than a column reads as.
 COLUMN_DEFAULTS = {"quality_flags": ""}
 
+Reader = Callable[[], DataFrame]
+
 
 def table_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
@@ -47,47 +50,64 @@ def wire_rows(feed: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 class Inputs:
-    """The tables of one input folder. Those that need parsing are spread over the cores if they are few files."""
+    """The tables of one input folder. Those that have a reader in `stand_ins` come from there instead."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder)
+    def __init__(self, spark: SparkSession, folder: str, stand_ins: Mapping[TableSpec, Reader] | None = None):
+        self.spark, self.folder, self._stand_ins = tuned(spark), str(folder), dict(stand_ins or {})
+        self._opened: dict[TableSpec, DataFrame] = {}
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return with_defaults(read_parquet(self.spark, spec, table_path(self.folder, spec)), spec)
+        """A table is opened once, so all parts of a query see the same files."""
+        if spec not in self._opened:
+            self._opened[spec] = self._stand_ins[spec]() if spec in self._stand_ins else self._scan(spec)
+        return self._opened[spec]
+
+    def only(self, regions: Sequence[str] | None) -> "Inputs":
+        """The same tables with only the given regions left on the list. None leaves them all."""
+        if regions is None:
+            return self
+        chosen = self.regions.where(F.col("region").isin(list(regions)))
+        return Inputs(self.spark, self.folder, {**self._stand_ins, schemas.GRID_REGIONS: lambda: chosen})
 
     def feed(self, *datasets: Dataset) -> DataFrame:
         """The wire rows of the given datasets, or of both."""
         feeds = (wire_rows(self.read(dataset.feed), dataset) for dataset in datasets or schemas.DATASETS)
         return reduce(DataFrame.unionByName, feeds)
 
-    def spread_feed(self, *datasets: Dataset) -> DataFrame:
-        return spread(self.feed(*datasets), "row_id")
-
-    @cached_property
+    @property
     def pages(self) -> DataFrame:
-        return spread(self.read(schemas.API_PAGES), *schemas.API_PAGES.key)
+        return self.read(schemas.API_PAGES)
 
-    @cached_property
+    @property
     def files(self) -> DataFrame:
-        return spread(self.read(schemas.BRONZE_FILES), "file_name")
+        return self.read(schemas.BRONZE_FILES)
 
-    @cached_property
+    @property
     def demand(self) -> DataFrame:
         return self.read(schemas.DEMAND_HOURLY)
 
-    @cached_property
+    @property
     def fuelmix(self) -> DataFrame:
         return self.read(schemas.FUELMIX_HOURLY)
 
-    @cached_property
+    @property
     def regions(self) -> DataFrame:
         return self.read(schemas.GRID_REGIONS)
 
-    @cached_property
+    @property
     def quarantine(self) -> DataFrame:
         return self.read(schemas.QUARANTINE)
 
-    @cached_property
+    @property
     def ledger(self) -> DataFrame:
         return self.read(schemas.RUN_LEDGER)
+
+    def _scan(self, spec: TableSpec) -> DataFrame:
+        return with_defaults(read_parquet(self.spark, spec, table_path(self.folder, spec)), spec)
+
+
+Tables = str | Inputs
+
+
+def open_tables(spark: SparkSession, tables: Tables) -> Inputs:
+    return tables if isinstance(tables, Inputs) else Inputs(spark, tables)

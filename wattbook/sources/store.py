@@ -4,9 +4,10 @@ from pyspark.sql import SparkSession
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
+from wattbook.session import tuned
 from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
-from wattbook.sources.inputs import table_path
+from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.tables import LogTable, MonthlyTable
 
@@ -19,12 +20,13 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        self.spark, self.root = spark, str(root)
+        self.spark, self.root = tuned(spark), str(root)
         self.base = self._settle_base(base)
         self.bronze = Bronze(spark, f"{root}/bronze")
         self.demand = self.monthly(schemas.DEMAND_HOURLY)
         self.fuelmix = self.monthly(schemas.FUELMIX_HOURLY)
         self.metrics = self.monthly(schemas.METRICS_HOURLY)
+        self.daily_demand = self.monthly(schemas.DEMAND_DAILY)
         self.quarantine = self.log(schemas.QUARANTINE)
         self.ledger = self.log(schemas.RUN_LEDGER)
 
@@ -33,6 +35,11 @@ class Store:
         """A new store in the shared scratch folder, to run jobs against `base` without changing it."""
         return cls(spark, scratch_folder(spark, "store"), base)
 
+    def with_inputs(self, folder: str) -> Inputs:
+        """The store's current tables and landed documents, and the folder's other tables, for `wattbook.queries`."""
+        stored = {table.spec: table.read for table in (self.demand, self.fuelmix, self.quarantine, self.ledger)}
+        return Inputs(self.spark, folder, {**stored, schemas.BRONZE_FILES: self.bronze.documents})
+
     def table_of(self, dataset: Dataset) -> MonthlyTable:
         return self.demand if dataset is schemas.DEMAND else self.fuelmix
 

@@ -3,7 +3,7 @@
 Both can start from a read-only `base` table, which is never copied or changed. Each expects one writer at a time.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -120,20 +120,17 @@ class LogTable:
         paths = [self.folder] if folders.exists(self.spark, self.folder) else []
         return read_parquet(self.spark, self.spec, *paths)
 
-    def append(self, rows: DataFrame, counts: Mapping[str, Column] | None = None) -> dict[str, int]:
-        """Add `rows`. Returns their number as `rows`, and how many meet each named condition of `counts`."""
+    def append(self, rows: DataFrame, *figures: Column) -> dict:
+        """Add `rows`, measuring the aggregates `figures` and their number, `rows`, on the way."""
         observation = Observation()
-        figures = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
         measured = rows.observe(observation, F.count("*").alias("rows"), *figures)
         measured.select(self.spec.columns).write.mode("append").parquet(self.folder)
         return observation.get
 
-    def append_new(
-        self, rows: DataFrame, among: Column | None = None, counts: Mapping[str, Column] | None = None
-    ) -> dict[str, int]:
+    def append_new(self, rows: DataFrame, *figures: Column, among: Column | None = None) -> dict:
         """Add those of `rows`, which hold each key once, whose key is not stored. A retry adds what a stop left out.
 
         `among` narrows the stored rows to those that could clash, so that a small batch does not shuffle a long log.
         """
         stored = self.read() if among is None else self.read().where(among)
-        return self.append(rows.join(stored, list(self.spec.key), "left_anti"), counts)
+        return self.append(rows.join(stored, list(self.spec.key), "left_anti"), *figures)

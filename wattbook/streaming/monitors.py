@@ -50,16 +50,18 @@ def reject_rates(store: Store) -> DataFrame:
 
 
 def stream_fetch_progress(store: Store, pages: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Keep each page's verdict, and after every batch add the new status of the fetches that it has pages of."""
+    """Keep each page's verdict, and after every batch add the new status of the fetches that it has pages of.
+
+    A repeated page or a retried batch only adds copies of entries, which both logs' readers ignore.
+    """
     seen, progress = store.log(PAGE_VERDICTS), store.log(FETCH_PROGRESS)
 
     def handle(batch: DataFrame, _: Run) -> None:
         with cached(page_verdicts(batch)) as verdicts:
-            first, last = verdicts.agg(F.min("run_id"), F.max("run_id")).first()
-            same_runs = F.col("run_id").between(first, last)
-            seen.append_new(verdicts, same_runs)
-            so_far = seen.read().where(same_runs).join(verdicts.select(FETCH_KEY).distinct(), FETCH_KEY, "left_semi")
-            progress.append_new(fetch_status(so_far), same_runs)
+            runs = seen.append(verdicts, F.min("run_id").alias("first"), F.max("run_id").alias("last"))
+            same_runs = seen.read().where(F.col("run_id").between(runs["first"], runs["last"]))
+            so_far = same_runs.join(verdicts.select(FETCH_KEY).distinct(), FETCH_KEY, "left_semi").distinct()
+            progress.append(fetch_status(so_far))
 
     return start_batches(store, "fetch-progress", pages, handle, options)
 

@@ -1,12 +1,15 @@
 """Folders as streams. Every file that appears is picked up once, however old its modification time is."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from wattbook.schemas import BRONZE_FILES, Dataset, TableSpec
+from wattbook.schemas import BRONZE_FILES, DATASETS, Dataset, TableSpec
 from wattbook.sources import folders
 from wattbook.sources.bronze import DOCUMENT_NAMES, Bronze, decode_files
-from wattbook.sources.inputs import wire_rows
+from wattbook.sources.inputs import table_path, wire_rows
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -20,10 +23,16 @@ def table_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_ba
 
 
 def feed_stream(spark: SparkSession, dataset: Dataset, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A dataset's wire rows. Two of these can be combined with `unionByName`."""
+    """A dataset's wire rows."""
     return wire_rows(table_stream(spark, dataset.feed, folder, files_per_batch), dataset)
 
 
+def input_feeds_stream(spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The wire rows of an input folder whose feed tables are folders that files keep arriving in."""
+    feeds = (feed_stream(spark, dataset, table_path(folder, dataset.feed)) for dataset in datasets)
+    return reduce(DataFrame.unionByName, feeds)
+
+
 def landing_zone_stream(bronze: Bronze, files_per_batch: int | None = None) -> DataFrame:
     """The documents of a landing zone, loose or landed by the ingest job, as `file_name` and `body`.
 

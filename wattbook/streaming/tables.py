@@ -15,8 +15,7 @@ from wattbook.operators.validation import feed_readings
 from wattbook.plans.derive import derive_months
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import load_readings, transform
-from wattbook.schemas import DATASETS, DEMAND, DEMAND_DAILY, Dataset
-from wattbook.session import spread
+from wattbook.schemas import DATASETS, DEMAND, Dataset
 from wattbook.sources.store import Store
 from wattbook.streaming.batches import StreamOptions, start_batches
 
@@ -25,7 +24,7 @@ def stream_documents(store: Store, files: DataFrame, options: StreamOptions = St
     """Run the transform on each batch of newly landed files."""
 
     def handle(batch: DataFrame, run: Run) -> None:
-        transform(store, run, files=spread(batch, "file_name"))
+        transform(store, run, files=batch)
 
     return start_batches(store, "documents", files, handle, options)
 
@@ -52,17 +51,16 @@ def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = Strea
 
 def stream_daily_demand(store: Store, rows: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Merge demand rows and keep `demand_daily` current. Days are recomputed, because a revision can lower a peak."""
-    daily = store.monthly(DEMAND_DAILY)
 
     def handle(batch: DataFrame, run: Run) -> None:
         months = _load(store, batch, run, [DEMAND])
         if months:
-            daily.replace_months(daily_demand(store.demand.read(months)))
+            store.daily_demand.replace_months(daily_demand(store.demand.read(months)))
 
     return start_batches(store, "daily-demand", rows, handle, options)
 
 
 def _load(store: Store, batch: DataFrame, run: Run, datasets: Sequence[Dataset]) -> set[int]:
     """Load a batch of wire rows and return the months that it touches."""
-    loads = load_readings(store, feed_readings(spread(batch, "row_id")), run, datasets)
+    loads = load_readings(store, feed_readings(batch), run, datasets)
     return {month for load in loads.values() for month in load.months}
