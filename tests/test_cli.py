@@ -38,7 +38,10 @@ def test_the_commands_take_pages_and_feeds_to_a_report(spark, store, tmp_path, c
 
     capsys.readouterr()
     assert run("superseded") == 0
-    assert capsys.readouterr().out.count("month=202411") == 3
+    expired = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(path.parent.name, path.name[:10]) for path in expired] == [
+        (table, "v000000001") for table in ("demand_hourly", "fuelmix_hourly", "metrics_hourly")
+    ]
     assert run("sql", "SELECT min(demand_mwh) FROM demand_hourly") == 0
     assert "4711" in capsys.readouterr().out
     assert run("sql", "DELETE FROM demand_hourly") == 2

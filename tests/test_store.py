@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
 from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, QUARANTINE
 from wattbook.session import TUNING, tuned
-from wattbook.sources.folders import Draft
+from wattbook.sources.folders import ConcurrentWrite, Draft
 from wattbook.sources.scratch import scratch_folder, temporary_table
 from wattbook.sources.store import Store
 
@@ -106,7 +107,32 @@ def test_a_stop_while_writing_leaves_the_old_table(spark, store, monkeypatch):
     assert tuples(store.demand.read()) == before
     assert store.demand.superseded() == []
     assert put(store, demand_row(0, 2, stamp=LATE)).rows_written == 1
-    assert len(store.demand.superseded()) == 2
+    failed, unpublished, replaced = (Path(path).name for path in store.demand.superseded())
+    assert (failed[:10], unpublished[:10], replaced) == ("v000000002", "v000000003", "month=202411")
+
+
+def test_nothing_that_is_still_needed_counts_as_superseded(spark, tmp_path):
+    base = write_inputs(tmp_path / "base", demand_hourly=[demand_row(-1000, 1)])
+    table = Store(spark, str(tmp_path / "store"), base).demand
+    table.replace(frame(spark, DEMAND_HOURLY, [demand_row(0, 2)]))
+    for mwh in (3, 4):
+        table.replace_months(frame(spark, DEMAND_HOURLY, [demand_row(0, mwh)]))
+    expired = {path.removeprefix("file:") for path in table.superseded()}
+    assert len(expired) == 2
+
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in expired]
+
+    shutil.copytree(tmp_path / "store", tmp_path / "retained", ignore=left_out)
+    assert tuples(Store(spark, str(tmp_path / "retained")).demand.read()) == [demand_row(0, 4)]
+
+
+def test_a_writer_that_was_overtaken_does_not_publish(spark, store):
+    slow, _ = store.demand.stage(frame(spark, DEMAND_HOURLY, [demand_row(0, 1)]))
+    put(store, demand_row(1, 2))
+    with pytest.raises(ConcurrentWrite):
+        slow.publish()
+    assert tuples(store.demand.read()) == [demand_row(1, 2)]
 
 
 def test_replacing_drops_vanished_months_and_can_empty_the_table(spark, tmp_path):

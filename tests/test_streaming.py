@@ -12,15 +12,18 @@ from tests.builders import (
     LATE,
     MIDDLE,
     arrow,
+    demand_row,
     document,
     element,
     frame,
+    fuel_row,
     hour,
     page_body,
     page_row,
     period,
     tuples,
     wire,
+    write_inputs,
 )
 from wattbook.plans.ingest import ingest_pages
 from wattbook.schemas import API_PAGES, DEMAND, FUELMIX, TableSpec
@@ -114,6 +117,16 @@ def test_a_late_revision_corrects_the_next_months_ramp_even_after_a_retry(spark,
     assert len(logged) == len(set(logged)) == 6
 
 
+def test_streams_that_join_a_filled_store_derive_its_history_too(spark, tmp_path, demand, both):
+    history = {"demand_hourly": [demand_row(-5000, 9)], "fuelmix_hourly": [fuel_row(-5000, "WND", 2)]}
+    store = Store(spark, str(tmp_path / "store"), write_inputs(tmp_path / "base", **history))
+    demand.deliver(wire(1, period(0), "3"))
+    tables.stream_metrics(store, both).awaitTermination()
+    tables.stream_daily_demand(store, both).awaitTermination()
+    assert tuples(store.metrics.read(), "period_utc", "net_load_mwh") == [(hour(-5000), 7)]
+    assert tuples(store.daily_demand.read(), "peak_hour", "peak_mwh") == [(hour(-5000), 9), (hour(0), 3)]
+
+
 def test_a_revision_lowers_the_daily_peak(spark, store, demand):
     def figures():
         tables.stream_daily_demand(store, feed_stream(spark, DEMAND, demand.folder)).awaitTermination()

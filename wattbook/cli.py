@@ -62,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     dataset = _option("--dataset", choices=[each.name for each in DATASETS], help="only this one (default: both)")
     out = _option("--out", required=True, help="folder that the report's editions go to")
     now = _option("--now", type=datetime.fromisoformat, default=utc_now(), help="in ISO form (default: the clock)")
+    incremental = _option("--incremental", action="store_true", help="recompute only the metrics of changed months")
 
     def command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[common, *options], help=summary(handler))
@@ -71,14 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, inputs, dataset)
     command("transform", _transform, dataset)
-    command("derive", _derive)
+    command("derive", _derive, incremental)
     command("report", _report, inputs, out)
-    command("refresh", _refresh, inputs, out, now)
+    command("refresh", _refresh, inputs, out, now, incremental)
 
     backfill = command("backfill", _backfill, inputs, now)
     backfill.add_argument("--months", type=int, default=policy.BACKFILL_MONTHS, help="default: %(default)s")
 
-    load = command("load", _load, inputs)
+    load = command("load", _load, inputs, incremental)
     load.add_argument("--first", type=_hour, required=True, help="first UTC hour, YYYY-MM-DDTHH")
     load.add_argument("--last", type=_hour, required=True, help="last UTC hour, included")
 
@@ -121,7 +122,7 @@ def _transform(store: Store, args: Namespace) -> None:
 
 def _derive(store: Store, args: Namespace) -> None:
     """Recompute renewable share, net load and ramp."""
-    derive(store, _run(args))
+    derive(store, _run(args), args.incremental)
 
 
 def _report(store: Store, args: Namespace) -> None:
@@ -133,7 +134,7 @@ def _report(store: Store, args: Namespace) -> None:
 def _refresh(store: Store, args: Namespace) -> None:
     """Load what is new or may have been revised in the feeds, then derive and publish."""
     inputs = Inputs(store.spark, args.inputs)
-    loads.refresh(store, inputs.feed(), inputs.regions, args.out, args.now, _run(args))
+    loads.refresh(store, inputs.feed(), inputs.regions, args.out, args.now, _run(args), args.incremental)
     print(current_edition(store.spark, args.out))
 
 
@@ -145,8 +146,8 @@ def _backfill(store: Store, args: Namespace) -> None:
 
 def _load(store: Store, args: Namespace) -> None:
     """Load one window of hours from the feeds, then derive."""
-    inputs = Inputs(store.spark, args.inputs)
-    loads.load_windows(store, inputs.feed(), inputs.regions, [LoadWindow(args.first, args.last)], _run(args))
+    inputs, window = Inputs(store.spark, args.inputs), LoadWindow(args.first, args.last)
+    loads.load_windows(store, inputs.feed(), inputs.regions, [window], _run(args), args.incremental)
 
 
 def _stream(store: Store, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattbook import policy
 from wattbook.functions.clock import day_of
 from wattbook.functions.figures import share_steps
-from wattbook.operators.ordered import bit
+from wattbook.operators.masks import bit
 
 ORIGIN = date(2024, 1, 1)
 NEGLIGIBLE = 1e-6

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.functions.clock import hour_number, hour_start, moment
-from wattbook.operators.ordered import MASK_HOURS, bit, highest_bit, hour_masks
+from wattbook.operators.masks import MASK_HOURS, below, bit, bit_of, block_of, highest_bit, hour_masks
 from wattbook.operators.spans import HOUR, held_span
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX
 
@@ -27,16 +27,16 @@ def coverage_gaps(demand: DataFrame, fuelmix: DataFrame) -> DataFrame:
 
     Only the hour masks are put in order. A gap ends wherever a held hour does not follow the last one held.
     """
-    held, first_hour, place = F.col("held"), F.col("first_hour"), F.col("place")
-    in_order = Window.partitionBy("dataset", "region").orderBy("first_hour")
+    held, block, place = F.col("held"), F.col("block"), F.col("place")
+    in_order = Window.partitionBy("dataset", "region").orderBy("block")
     blocks = hour_masks(_both(demand, fuelmix), "dataset", "region").withColumn(
-        "held_before", F.lag(first_hour + highest_bit(held)).over(in_order)
+        "last_before_block", F.lag(block + highest_bit(held)).over(in_order)
     )
-    seamless = (held == 2**MASK_HOURS - 1) & F.col("held_before").eqNullSafe(first_hour - 1)
+    seamless = (held == 2**MASK_HOURS - 1) & F.col("last_before_block").eqNullSafe(block - 1)
     run_starts = held.bitwiseAND(F.bitwise_not(F.shiftleft(held, 1)))
-    earlier = held.bitwiseAND(bit(place) - 1)
-    last_held = F.when(earlier > 0, first_hour + highest_bit(earlier)).otherwise(F.col("held_before"))
-    missing = first_hour + place - last_held - 1
+    earlier = below(held, place)
+    last_held = F.when(earlier > 0, block + highest_bit(earlier)).otherwise(F.col("last_before_block"))
+    missing = block + place - last_held - 1
     return (
         blocks.where(~seamless)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(MASK_HOURS - 1))))
@@ -45,7 +45,7 @@ def coverage_gaps(demand: DataFrame, fuelmix: DataFrame) -> DataFrame:
             "dataset",
             "region",
             hour_start(last_held + 1).alias("gap_start"),
-            hour_start(first_hour + place - 1).alias("gap_end"),
+            hour_start(block + place - 1).alias("gap_end"),
             missing.alias("missing_hours"),
         )
     )
@@ -56,13 +56,13 @@ def gap_recovery(gaps: DataFrame, readings: DataFrame) -> DataFrame:
 
     A gap is cut into the blocks of the hour masks, which turns a join on ranges into one on equal keys.
     """
-    start, end, block = hour_number("gap_start"), hour_number("gap_end"), F.col("first_hour")
-    blocks = F.sequence(start - F.pmod(start, MASK_HOURS), end, F.lit(MASK_HOURS))
+    start, end, block = hour_number("gap_start"), hour_number("gap_end"), F.col("block")
+    blocks = F.sequence(block_of(start), end, F.lit(MASK_HOURS))
     inside = bit(F.least(end - block + 1, F.lit(MASK_HOURS))) - bit(F.greatest(start - block, F.lit(0)))
     offered = F.coalesce(F.sum(F.bit_count(F.col("held").bitwiseAND(inside))), F.lit(0))
     return (
-        gaps.withColumn("first_hour", F.explode(blocks))
-        .join(hour_masks(readings.where("valid"), "dataset", "region"), ["dataset", "region", "first_hour"], "left")
+        gaps.withColumn("block", F.explode(blocks))
+        .join(hour_masks(readings.where("valid"), "dataset", "region"), ["dataset", "region", "block"], "left")
         .groupBy(gaps.columns)
         .agg(offered.alias("recoverable_hours"))
         .withColumn("closes", F.col("recoverable_hours") == F.col("missing_hours"))
@@ -75,8 +75,11 @@ def region_freshness(
     """How far each listed region lags behind the newest demand hour. Beyond `overlap`, routine loads leave a hole."""
     held = held_span(demand)
     front = F.lit(None).cast("timestamp") if held.is_empty else moment(held.last_hour)
+    # Spark sorts its input to find the greatest text, so it first gets one row per stamp.
     newest = (
         _both(demand, fuelmix)
+        .groupBy("region", "dataset", "fetched_at")
+        .agg(F.max("period_utc").alias("period_utc"))
         .groupBy("region", "dataset")
         .agg(F.max("period_utc").alias("newest_hour"), F.max("fetched_at").alias("newest_fetch"))
     )
@@ -92,7 +95,7 @@ def region_labels(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame) ->
     hour = hour_number("period_utc")
 
     def mask(name: str) -> Column:
-        return F.bit_or(F.when(F.col("dataset") == name, bit(F.pmod(hour, MASK_HOURS))))
+        return F.bit_or(F.when(F.col("dataset") == name, bit_of(hour)))
 
     counts = {
         "demand_hours": mask(DEMAND.name),
@@ -101,7 +104,7 @@ def region_labels(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame) ->
     }
     stored = (
         _both(demand, fuelmix)
-        .groupBy("region", F.floor(hour / MASK_HOURS))
+        .groupBy("region", block_of(hour))
         .agg(*(F.bit_count(hours).alias(name) for name, hours in counts.items()))
         .groupBy("region")
         .agg(*(F.sum(name).alias(name) for name in counts))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import hour_start, month_label, month_of
+from wattbook.functions.clock import hour_number, month_label, month_of
 from wattbook.functions.figures import ranked_high
+from wattbook.operators.masks import below, block_of, hour_masks
 from wattbook.operators.metrics import drawn, gross
-from wattbook.operators.ordered import bit, highest_bit, hour_masks, lowest_bit
 from wattbook.operators.series import year_earlier
 from wattbook.policy import STORAGE_FUELS
 
@@ -38,32 +38,29 @@ def monthly_mix(fuelmix: DataFrame) -> DataFrame:
 def fuel_vocabulary(fuelmix: DataFrame) -> DataFrame:
     """When each region reported each fuel, and in how many of the region's hours in between the fuel was missing.
 
-    A region's hours are numbered by counting mask bits. The numbers of a fuel's first and last hour then tell how many
-    hours it should have, without pairing fuels with hours.
+    The hours that a region holds are numbered. The numbers of a fuel's first and last hour then tell how many hours
+    it should have, without pairing fuels with hours.
     """
-    same_block = Window.partitionBy("region", "first_hour")
-    earlier_blocks = Window.partitionBy("region").orderBy("first_hour").rangeBetween(Window.unboundedPreceding, -1)
-    held, any_fuel = F.col("held"), F.col("any_fuel")
-    once_per_block = F.when(F.col("fueltype") == F.min("fueltype").over(same_block), F.bit_count(any_fuel))
-    blocks = (
-        hour_masks(fuelmix, "region", "fueltype")
-        .repartition("region")
-        .withColumn("any_fuel", F.bit_or(held).over(same_block))
-        .withColumn("block_hours", once_per_block)
-        .withColumn("hours_before", F.coalesce(F.sum("block_hours").over(earlier_blocks), F.lit(0)))
-    )
+    earlier_blocks = Window.partitionBy("region").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    held_before = F.coalesce(F.sum(F.bit_count("held")).over(earlier_blocks), F.lit(0))
+    blocks = hour_masks(fuelmix, "region").withColumn("held_before", held_before)
 
-    def number(place: Column) -> Column:
-        return F.col("hours_before") + F.bit_count(any_fuel.bitwiseAND(bit(place) - 1))
-
-    first, last = lowest_bit(held), highest_bit(held)
-    reported = F.sum(F.bit_count(held))
-    return blocks.groupBy("region", "fueltype").agg(
-        hour_start(F.min(F.col("first_hour") + first)).alias("first_hour"),
-        hour_start(F.max(F.col("first_hour") + last)).alias("last_hour"),
-        reported.alias("hours_reported"),
-        (F.max(number(last)) - F.min(number(first)) + 1 - reported).alias("hours_missing"),
-        (F.min(number(first)) > 0).alias("added_later"),
+    fuels = fuelmix.groupBy("region", "fueltype").agg(
+        F.min("period_utc").alias("first_hour"),
+        F.max("period_utc").alias("last_hour"),
+        F.count("*").alias("hours_reported"),
+    )
+    end = F.col("end")
+    number = F.col("held_before") + F.bit_count(below(F.col("held"), end - F.col("block")))
+    return (
+        fuels.withColumn("end", F.explode(F.array(hour_number("first_hour"), hour_number("last_hour"))))
+        .withColumn("block", block_of(end))
+        .join(blocks, ["region", "block"])
+        .groupBy(fuels.columns)
+        .agg(
+            (F.max(number) - F.min(number) + 1 - F.col("hours_reported")).alias("hours_missing"),
+            (F.min(number) > 0).alias("added_later"),
+        )
     )
 
 

@@ -9,7 +9,6 @@ from wattbook.functions.clock import hour_number, hour_start
 
 BLOCK_HOURS = 6
 BLOCK_POSITIONS = 1024
-MASK_HOURS = 48
 _SAMPLED_AT_THRESHOLD = 100
 
 
@@ -70,28 +69,3 @@ def heavy_values(rows: DataFrame, value: Column, min_rows: int, most: int = 1000
     counts = rows.sample(fraction, seed=0).groupBy(value.alias("value")).count()
     heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most)
     return [row.value for row in heavy]
-
-
-def hour_masks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Which hours each key has rows for, one row per two days: bit n of `held` is hour number `first_hour` + n.
-
-    Questions about presence need nothing else, and the masks are combined before the shuffle.
-    """
-    hour = hour_number("period_utc")
-    place = F.pmod(hour, MASK_HOURS)
-    return rows.groupBy(*keys, (hour - place).alias("first_hour")).agg(F.bit_or(bit(place)).alias("held"))
-
-
-def bit(place: Column) -> Column:
-    """The 64-bit mask with only bit `place` set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-
-
-def lowest_bit(mask: Column) -> Column:
-    """The place of the lowest set bit of a positive mask."""
-    return F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
-
-
-def highest_bit(mask: Column) -> Column:
-    """The place of the highest set bit of a positive mask."""
-    return F.length(F.bin(mask)) - 1

@@ -1,35 +1,55 @@
-"""Derive: from the stored demand and generation to the metrics table."""
-
-from collections.abc import Collection
+"""Derive: from the stored demand and generation to the metrics table and the daily demand figures."""
 
 from wattbook.operators.metrics import derive_metrics
-from wattbook.plans.runs import Run, record, utc_now
+from wattbook.operators.series import daily_demand
+from wattbook.plans.runs import Run, log, record, utc_now
 from wattbook.sources.store import Store
 from wattbook.sources.tables import in_months
 
 
-def derive(store: Store, run: Run | None = None) -> int:
-    """Recompute all metrics and replace the table in one step, so it cannot drift. Returns its number of rows."""
+def derive(store: Store, run: Run | None = None, incremental: bool = False) -> int:
+    """Recompute all metrics, or with `incremental` only the outdated ones, and log it. Returns the rows written.
+
+    Both give the same table as long as the definitions stay the same. After changing one, recompute all.
+    """
     started = utc_now()
-    rows = store.metrics.replace(derive_metrics(store.demand.read(), store.fuelmix.read()))
+    rows = update_metrics(store) if incremental else _replace_metrics(store)
     record(store, run or Run(), started, {"stage": "derive", "rows_valid": rows, "rows_upserted": rows})
     return rows
 
 
-def derive_months(store: Store, months: Collection[int]) -> int:
-    """Recompute only what changes in the YYYYMM `months` can affect. Returns the number of rows written.
+def update_metrics(store: Store) -> int:
+    """Recompute the metrics that changes to the stored tables have outdated. Returns the rows written.
 
     A month's last hour gives the next month's first ramp. So the following months are rewritten too, and the preceding
     ones are read.
     """
+    months = store.metrics.outdated_months()
+    if months is None:
+        return _replace_metrics(store)
     if not months:
         return 0
-    affected = {*months, *(_step(month, 1) for month in months)}
+    affected = months | {_step(month, 1) for month in months}
     needed = affected | {_step(month, -1) for month in months}
     metrics = derive_metrics(store.demand.read(needed), store.fuelmix.read(needed))
     return store.metrics.replace_months(metrics.where(in_months(affected)))
 
 
+def update_daily_demand(store: Store) -> int:
+    """Recompute the outdated months of `demand_daily`. A revision can lower a peak, so days are never patched."""
+    months = store.daily_demand.outdated_months()
+    if months is None:
+        return store.daily_demand.replace(daily_demand(store.demand.read()))
+    return store.daily_demand.replace_months(daily_demand(store.demand.read(months))) if months else 0
+
+
+def _replace_metrics(store: Store) -> int:
+    rows = store.metrics.replace(derive_metrics(store.demand.read(), store.fuelmix.read()))
+    if not rows:
+        log.warning("the metrics table is empty: no region has both demand and generation for the same hour")
+    return rows
+
+
 def _step(month: int, by: int) -> int:
     year, index = divmod(month // 100 * 12 + month % 100 - 1 + by, 12)
     return year * 100 + index + 1

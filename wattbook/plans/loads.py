@@ -17,15 +17,23 @@ from wattbook.sources.bronze import Bronze
 from wattbook.sources.store import Store
 
 
-def load_windows(store: Store, feed: DataFrame, regions: DataFrame, windows: list[LoadWindow], run: Run) -> None:
-    """Land the feed's rows of the windows, merge them and recompute the metrics."""
+def load_windows(
+    store: Store, feed: DataFrame, regions: DataFrame, windows: list[LoadWindow], run: Run, incremental: bool = False
+) -> None:
+    """Land the feed's rows of the windows, merge them and recompute the metrics, all or `incremental`."""
     ingest_rows(store, feed, regions, windows, run)
     transform_pending(store, run)
-    derive(store, run)
+    derive(store, run, incremental)
 
 
 def refresh(
-    store: Store, feed: DataFrame, regions: DataFrame, report_folder: str, now: datetime, run: Run | None = None
+    store: Store,
+    feed: DataFrame,
+    regions: DataFrame,
+    report_folder: str,
+    now: datetime,
+    run: Run | None = None,
+    incremental: bool = False,
 ) -> dict[str, DataFrame]:
     """The routine run: load what is new or may have been revised, then republish. Returns the report's parts.
 
@@ -33,7 +41,7 @@ def refresh(
     it had landed stays pending until both tables hold it.
     """
     run = run or Run()
-    load_windows(store, feed, regions, [incremental_window(store.demand.read(), now)], run)
+    load_windows(store, feed, regions, [incremental_window(store.demand.read(), now)], run, incremental)
     return publish_report(store, regions, report_folder, run)
 
 

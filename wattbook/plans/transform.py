@@ -15,7 +15,7 @@ from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import condense, table_rows, valid_of
 from wattbook.operators.validation import feed_readings
-from wattbook.plans.runs import Run, record, utc_now
+from wattbook.plans.runs import Run, log, record, utc_now
 from wattbook.plans.upsert import Merged, merge_months, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently
@@ -26,9 +26,8 @@ from wattbook.sources.store import Store
 
 @dataclass(frozen=True)
 class Load:
-    """What loading one dataset did. `months` are those that its valid readings fall in, changed or not."""
+    """What loading one dataset did."""
 
-    months: frozenset[int]
     rows_received: int
     rows_quarantined: int
     merged: Merged
@@ -71,10 +70,12 @@ def load_readings(
             partial(_quarantine_batch, store, batch, run, outline),
         )
     loads = {
-        dataset: Load(months[dataset], outline[f"{dataset.name}_rows"] or 0, quarantined[dataset.name], merged)
+        dataset: Load(outline[f"{dataset.name}_rows"] or 0, quarantined[dataset.name], merged)
         for dataset, merged in zip(datasets, merges)
     }
     record(store, run, started, *(_ledger_entry(dataset, load) for dataset, load in loads.items()))
+    if new_rejects := sum(load.rows_quarantined for load in loads.values()):
+        log.warning("%d new rows are in the quarantine under the run id %s", new_rejects, run.run_id)
     return loads
 
 

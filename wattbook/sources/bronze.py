@@ -7,10 +7,9 @@
 
 import gzip
 import zlib
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -59,8 +58,8 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     if not folders.exists(spark, folder):
         return no_rows(spark, BRONZE_FILES.schema)
     scan = spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = folders.listed_files(scan).withColumn("path", path).select(_file_name())
     empty = listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
     return decode_files(scan).unionByName(empty)
 

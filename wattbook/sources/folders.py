@@ -8,7 +8,7 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED = "_PUBLISHED"
 _VERSION = re.compile(r"/v(\d+)-[^/]*\Z")
@@ -40,6 +40,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan. Unlike `inputFiles`, it brings none into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     file_system, located = _locate(spark, f"{folder}/{marker}")
     file_system.createNewFile(located)
@@ -91,12 +99,21 @@ class OwnFolder:
         file_system.delete(located, True)
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job published a version while this one was writing. Run this one again."""
+
+
 class Draft(OwnFolder):
     """The next version in a folder. It is invisible until published."""
 
     def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
         numbers = [int(found[1]) for path in matching(spark, f"{folder}/v*") if (found := _VERSION.search(path))]
         super().__init__(spark, f"{folder}/v{max(numbers, default=0) + 1:09d}", suffix)
+        self._folder, self._builds_on = folder, set(published_versions(spark, folder))
 
     def publish(self) -> None:
+        """Refuse to undo another writer's work. This catches runs that overlap by accident; it is not a lock."""
+        if set(published_versions(self._spark, self._folder)) - self._builds_on:
+            self.discard()
+            raise ConcurrentWrite(f"{self._folder} was changed by another job")
         mark(self._spark, self.path, PUBLISHED)

@@ -9,7 +9,7 @@ from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.scratch import scratch_folder
-from wattbook.sources.tables import LogTable, MonthlyTable
+from wattbook.sources.tables import DerivedTable, LogTable, MonthlyTable
 
 
 class Store:
@@ -23,10 +23,10 @@ class Store:
         self.spark, self.root = tuned(spark), str(root)
         self.base = self._settle_base(base)
         self.bronze = Bronze(spark, f"{root}/bronze")
-        self.demand = self.monthly(schemas.DEMAND_HOURLY)
-        self.fuelmix = self.monthly(schemas.FUELMIX_HOURLY)
-        self.metrics = self.monthly(schemas.METRICS_HOURLY)
-        self.daily_demand = self.monthly(schemas.DEMAND_DAILY)
+        self.demand = self._monthly(schemas.DEMAND_HOURLY)
+        self.fuelmix = self._monthly(schemas.FUELMIX_HOURLY)
+        self.metrics = self._derived(schemas.METRICS_HOURLY, self.demand, self.fuelmix)
+        self.daily_demand = self._derived(schemas.DEMAND_DAILY, self.demand)
         self.quarantine = self.log(schemas.QUARANTINE)
         self.ledger = self.log(schemas.RUN_LEDGER)
 
@@ -43,9 +43,6 @@ class Store:
     def table_of(self, dataset: Dataset) -> MonthlyTable:
         return self.demand if dataset is schemas.DEMAND else self.fuelmix
 
-    def monthly(self, spec: TableSpec) -> MonthlyTable:
-        return MonthlyTable(self.spark, spec, f"{self.root}/{spec.name}", self._base_of(spec))
-
     def log(self, spec: TableSpec) -> LogTable:
         return LogTable(self.spark, spec, f"{self.root}/{spec.name}", self._base_of(spec))
 
@@ -53,6 +50,12 @@ class Store:
         """A stream's progress is kept beside the tables that it describes."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def _monthly(self, spec: TableSpec) -> MonthlyTable:
+        return MonthlyTable(self.spark, spec, f"{self.root}/{spec.name}", self._base_of(spec))
+
+    def _derived(self, spec: TableSpec, *sources: MonthlyTable) -> DerivedTable:
+        return DerivedTable(self.spark, spec, f"{self.root}/{spec.name}", sources)
+
     def _settle_base(self, base: str | None) -> str | None:
         """A job that ran without the store's base, or with another, would write months that lack the base's rows."""
         note = f"{self.root}/_BASE"

@@ -3,7 +3,8 @@
 Both can start from a read-only `base` table, which is never copied or changed. Each expects one writer at a time.
 """
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from wattbook.sources.folders import Draft
 from wattbook.sources.inputs import read_parquet, with_defaults
 
 _WHOLE = "-whole"
+_SOURCES = "_SOURCES"
 
 
 class MonthlyTable:
@@ -32,8 +34,12 @@ class MonthlyTable:
     def month(self) -> Column:
         return month_of("period_utc") if "period_utc" in self.spec.key else month_key("day_utc")
 
+    def versions(self) -> list[str]:
+        """The names of the published versions, oldest first. They sort in that order."""
+        return [path.rpartition("/")[2] for path in folders.published_versions(self.spark, self.folder)]
+
     def exists(self) -> bool:
-        return self.base is not None or bool(folders.published_versions(self.spark, self.folder))
+        return self.base is not None or bool(self.versions())
 
     def read(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
         """The current rows of all months or the given ones, less those in `without`. Other folders are not listed."""
@@ -41,10 +47,11 @@ class MonthlyTable:
 
     def read_as_stored(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
         """Like `read`, but null where a row is older than a column."""
-        live, on_base = self._live()
+        versions = self._current_versions()
+        live = self._newest_folders(versions)
         wanted = set(live if months is None else months) - set(without)
         paths = [path for month, path in live.items() if month in wanted]
-        if not on_base:
+        if self.base is None or _has_whole(versions):
             return read_parquet(self.spark, self.spec, *paths)
         from_base = ~in_months({*live, *without}) if months is None else in_months(wanted - set(live))
         base = read_parquet(self.spark, self.spec, self.base).where(from_base)
@@ -68,28 +75,71 @@ class MonthlyTable:
         """Make `rows` the contents of the months that they fall in and return their number."""
         return self._publish(rows, whole=False)
 
+    def changed_since(self, version: str) -> set[int] | None:
+        """The months that were written after a version, or None if the whole table has been replaced since."""
+        newer = [name for name in self.versions() if name > version]
+        return None if _has_whole(newer) else set(self._newest_folders(newer))
+
     def superseded(self) -> list[str]:
-        """Month folders that were replaced or abandoned, for the storage's retention rules to expire."""
-        newest = max(folders.published_versions(self.spark, self.folder), default="")
-        live = set(self._live()[0].values())
-        return [path for version, _, path in self._month_folders() if version <= newest and path not in live]
+        """The folders of versions and months that were replaced or abandoned, for retention rules to expire."""
+        current = self._current_versions()
+        if not current:
+            return []
+        live = set(self._newest_folders(current).values())
+        # Even with no month left, the last replacement of the whole table is what hides the base.
+        needed = {current[-1], *map(_version_of, live), *(name for name in current if name.endswith(_WHOLE))}
+        versions = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.folder}/v*")}
+        unneeded = [path for name, path in versions.items() if name < current[-1] and name not in needed]
+        return unneeded + [path for path in self._month_folders(needed) if path not in live]
 
     def _publish(self, rows: DataFrame, whole: bool) -> int:
         draft, figures = self.stage(rows.select(self.spec.columns), whole=whole)
         draft.publish()
         return figures["rows"]
 
-    def _month_folders(self) -> list[tuple[str, int, str]]:
-        paths = folders.matching(self.spark, f"{self.folder}/v*/month=*")
-        return [(path.rpartition("/")[0], int(path.rpartition("=")[2]), path) for path in paths]
-
-    def _live(self) -> tuple[dict[int, str], bool]:
-        """The current folder of each written month, and whether the other months still come from the base."""
-        versions = folders.published_versions(self.spark, self.folder)
-        last_whole = max((version for version in versions if version.endswith(_WHOLE)), default="")
-        current = {version for version in versions if version >= last_whole}
-        live = {month: path for version, month, path in self._month_folders() if version in current}
-        return live, self.base is not None and not last_whole
+    def _current_versions(self) -> list[str]:
+        """The versions from the last replacement of the whole table on."""
+        versions = self.versions()
+        last_whole = max((name for name in versions if name.endswith(_WHOLE)), default="")
+        return [name for name in versions if name >= last_whole]
+
+    def _month_folders(self, versions: Collection[str]) -> list[str]:
+        paths = folders.matching(self.spark, f"{self.folder}/v*/month=*") if versions else []
+        return [path for path in paths if _version_of(path) in versions]
+
+    def _newest_folders(self, versions: Collection[str]) -> dict[int, str]:
+        return {int(path.rpartition("=")[2]): path for path in self._month_folders(set(versions))}
+
+
+class DerivedTable(MonthlyTable):
+    """A table that is computed from others. Each version notes which versions of those it reflects."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, sources: Sequence[MonthlyTable]):
+        super().__init__(spark, spec, folder)
+        self.sources = sources
+
+    def outdated_months(self) -> set[int] | None:
+        """The months in which a source has changed since the last write, or None if all must be computed."""
+        versions = self.versions()
+        note = folders.read_note(self.spark, f"{self.folder}/{versions[-1]}/{_SOURCES}") if versions else ""
+        if not note:
+            return None
+        changes = [source.changed_since(json.loads(note)[source.spec.name]) for source in self.sources]
+        return None if None in changes else set().union(*changes)
+
+    def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
+        reflected = {source.spec.name: max(source.versions(), default="") for source in self.sources}
+        draft, measured = super().stage(rows, *figures, whole=whole)
+        folders.write_note(self.spark, f"{draft.path}/{_SOURCES}", json.dumps(reflected))
+        return draft, measured
+
+
+def _has_whole(versions: list[str]) -> bool:
+    return any(name.endswith(_WHOLE) for name in versions)
+
+
+def _version_of(month_folder: str) -> str:
+    return month_folder.split("/")[-2]
 
 
 def in_months(months: Collection[int]) -> Column:

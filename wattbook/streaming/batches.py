@@ -18,6 +18,9 @@ class StreamOptions:
     code_version: str = "unknown"
 
 
+CATCH_UP = StreamOptions()
+
+
 def start_batches(
     store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, Run], object], options: StreamOptions
 ) -> StreamingQuery:

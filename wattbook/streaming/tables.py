@@ -1,26 +1,22 @@
 """Keeping the stored tables, and what is derived from them, current from streams.
 
-Values with equal stamps that arrive in different batches resolve by arrival, as they do across batch runs. Derived
-tables are recomputed for the months that a batch touches rather than those that it changes: on a retry the merge
-changes nothing, but the derived table may still be behind.
+Values with equal stamps that arrive in different batches resolve by arrival, as they do across batch runs. A derived
+table knows how far behind it is, so a retried batch completes it even though its merge changes nothing any more.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattbook.operators.series import daily_demand
 from wattbook.operators.validation import feed_readings
-from wattbook.plans.derive import derive_months
+from wattbook.plans.derive import update_daily_demand, update_metrics
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import load_readings, transform
-from wattbook.schemas import DATASETS, DEMAND, Dataset
+from wattbook.schemas import DEMAND, Dataset
 from wattbook.sources.store import Store
-from wattbook.streaming.batches import StreamOptions, start_batches
+from wattbook.streaming.batches import CATCH_UP, StreamOptions, start_batches
 
 
-def stream_documents(store: Store, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def stream_documents(store: Store, files: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Run the transform on each batch of newly landed files."""
 
     def handle(batch: DataFrame, run: Run) -> None:
@@ -29,38 +25,30 @@ def stream_documents(store: Store, files: DataFrame, options: StreamOptions = St
     return start_batches(store, "documents", files, handle, options)
 
 
-def stream_rows(
-    store: Store, rows: DataFrame, dataset: Dataset, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
+def stream_rows(store: Store, rows: DataFrame, dataset: Dataset, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge one dataset's wire rows into its table and quarantine the invalid ones."""
 
     def handle(batch: DataFrame, run: Run) -> None:
-        _load(store, batch, run, [dataset])
+        load_readings(store, feed_readings(batch), run, [dataset])
 
     return start_batches(store, f"{dataset.name}-rows", rows, handle, options)
 
 
-def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge both datasets' wire rows and keep the metrics current. One query takes both, so there is one writer."""
 
     def handle(batch: DataFrame, run: Run) -> None:
-        derive_months(store, _load(store, batch, run, DATASETS))
+        load_readings(store, feed_readings(batch), run)
+        update_metrics(store)
 
     return start_batches(store, "metrics", rows, handle, options)
 
 
-def stream_daily_demand(store: Store, rows: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Merge demand rows and keep `demand_daily` current. Days are recomputed, because a revision can lower a peak."""
+def stream_daily_demand(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+    """Merge demand rows and keep each region's daily mean and peak current."""
 
     def handle(batch: DataFrame, run: Run) -> None:
-        months = _load(store, batch, run, [DEMAND])
-        if months:
-            store.daily_demand.replace_months(daily_demand(store.demand.read(months)))
+        load_readings(store, feed_readings(batch), run, [DEMAND])
+        update_daily_demand(store)
 
     return start_batches(store, "daily-demand", rows, handle, options)
-
-
-def _load(store: Store, batch: DataFrame, run: Run, datasets: Sequence[Dataset]) -> set[int]:
-    """Load a batch of wire rows and return the months that it touches."""
-    loads = load_readings(store, feed_readings(batch), run, datasets)
-    return {month for load in loads.values() for month in load.months}
