@@ -8,12 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These affect speed and file layout, never results.
+# These affect speed, memory and file layout, never results.
 TUNING = {
     # Spark's default timestamp type has no Parquet statistics for time filters to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON and hourly series compress so well that a file of one megabyte is already worth splitting.
     "spark.sql.files.openCostInBytes": "131072",
+    # A full page is about a megabyte of text, so Spark's default of 4096 rows at a time would exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Lets a merge join on the whole key while it keeps each region's day in one task, and so in one file.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }

@@ -7,12 +7,12 @@
 
 import gzip
 import zlib
+from collections.abc import Iterator
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wattbook.schemas import BRONZE_FILES
 from wattbook.sources import folders
@@ -29,16 +29,8 @@ ROWS_SCHEMA = (
 )
 _LOADED = "_LOADED"
 
-
-@F.pandas_udf(StringType())
-def _file_text(path: pd.Series, content: pd.Series) -> pd.Series:
-    def decode(name: str, raw: bytes) -> str | None:
-        try:
-            return (gzip.decompress(raw) if name.endswith(".gz") else raw).decode("utf-8")
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-            return None
-
-    return pd.Series(map(decode, path, content), dtype=object)
+# A document unpacks to some 30 times its size, so only this many are held as text at once.
+_DECODED_AT_ONCE = 16
 
 
 def decode_files(binary_files: DataFrame) -> DataFrame:
@@ -47,7 +39,21 @@ def decode_files(binary_files: DataFrame) -> DataFrame:
     Spark's text reader can only fail on a broken gzip file or skip it, and skipping also hides passing I/O errors that
     should be retried. So the bytes are unpacked here.
     """
-    return binary_files.select(_file_name(), _file_text("path", "content").alias("body"))
+
+    def text_of(file_name: str, content: bytes) -> str | None:
+        try:
+            return (gzip.decompress(content) if file_name.endswith(".gz") else content).decode("utf-8")
+        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+            return None
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _DECODED_AT_ONCE):
+                files = batch.slice(start, _DECODED_AT_ONCE)
+                bodies = pa.array([text_of(**file) for file in files.to_pylist()], pa.string())
+                yield pa.record_batch({"file_name": files["file_name"], "body": bodies})
+
+    return binary_files.select(_file_name(), "content").mapInArrow(decode, BRONZE_FILES.schema)
 
 
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
