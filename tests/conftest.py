@@ -11,10 +11,13 @@ from wattbook.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark():
-    """The zone is neither UTC nor a whole hour from it, so any result that leans on the session's zone fails."""
+    """The zone is neither UTC nor a whole hour from it, so any result that leans on the session's zone fails.
+
+    A task gets two attempts, as it gets several on a cluster.
+    """
     session = (
         session_builder("wattbook-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

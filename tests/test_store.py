@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import EARLY, LATE, MIDDLE, arrow, demand_row, frame, fuel_row, hour, records, tuples, write_inputs
-from wattbook.functions.clock import day_of
+from wattbook.functions.clock import day_of, month_of
 from wattbook.functions.flags import FlagRules
 from wattbook.operators.audit import checksum
+from wattbook.operators.revisions import in_shards
 from wattbook.plans.maintenance import migrate, repair_flags
 from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
-from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, QUARANTINE
+from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, METRICS_HOURLY, QUARANTINE
 from wattbook.session import TUNING, tuned
 from wattbook.sources.folders import ConcurrentWrite, Draft
 from wattbook.sources.scratch import scratch_folder, temporary_table
@@ -87,6 +88,20 @@ def test_a_merge_keeps_each_regions_day_in_one_file(spark, tmp_path):
     assert places.count() == 10 and places.select("file").distinct().count() > 1
 
 
+def test_the_number_of_files_does_not_grow_with_tasks_times_months(spark, store):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "6000")
+    regions = cluster.range(100).select(F.hex("id").alias("region"))
+    year = regions.withColumn("period_utc", F.explode(F.lit([hour(24 * day) for day in range(0, 365, 2)])))
+    shards = in_shards(year).select("_shard", month_of("period_utc"))
+    pairs = set(tuples(shards))
+    assert 4000 < len(pairs) == len({shard for shard, _ in pairs}) <= 6000
+
+    scattered = frame(spark, METRICS_HOURLY, [("NORTH", hour(offset), 0.5, 1, 1) for offset in range(-20, 20)])
+    store.metrics.replace(scattered)
+    assert len(store.metrics.read().inputFiles()) == 2
+
+
 def test_tuning_leaves_the_session_owners_choices_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "99")

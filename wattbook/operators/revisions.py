@@ -6,14 +6,18 @@ Stamps are compared as text and never parsed. Only valid readings compete, so an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import day_of
+from wattbook.functions.clock import day_of, month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.validation import feed_readings
 from wattbook.policy import DEMAND_KIND
 from wattbook.schemas import DEMAND, Dataset
+from wattbook.session import shuffle_partitions
 
 WRITING_ACTIONS = ("inserted", "updated", "repaired")
 
+# Shuffle partitions are sized for about a year of data, so a month gets a twelfth of them, but at least this many.
+_MIN_SHARDS_PER_MONTH = 256
+
 
 def arrival_order(readings: DataFrame) -> list[Column]:
     """What ranks readings of one stamp: a gzip file over a plain one, then the file's name, then the position."""
@@ -66,17 +70,18 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
 def pair_up(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per key of either side: the table's columns as stored, and the batch's values as `incoming_<column>`."""
     offered = incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
-    region, *rest_of_key = dataset.table.key
-    return by_region_day(stored).join(by_region_day(offered), [region, "_day", *rest_of_key], "full_outer")
+    return in_shards(stored).join(in_shards(offered), [*dataset.table.key, "_shard"], "full_outer")
 
 
-def by_region_day(rows: DataFrame) -> DataFrame:
-    """Rows with unique keys, partitioned by `region` and `_day`. Such a group has at most 24 rows per fuel.
+def in_shards(rows: DataFrame) -> DataFrame:
+    """Rows with unique keys, partitioned by a `_shard` that suits the files they are written to.
 
-    Files written this way are much smaller than if the whole key is hashed, and a reader can sum an hour's fuels
-    before it shuffles.
+    A shard lies within one month, so a task does not write a sliver of every month. It takes a region's days whole,
+    at most 24 rows per fuel each, so files compress well and readers can sum an hour's fuels before they shuffle.
     """
-    return rows.withColumn("_day", day_of("period_utc")).repartition("region", "_day")
+    per_month = max(_MIN_SHARDS_PER_MONTH, shuffle_partitions(rows.sparkSession) // 12)
+    in_month = F.pmod(F.xxhash64("region", day_of("period_utc")), per_month)
+    return rows.withColumn("_shard", month_of("period_utc").cast("long") * per_month + in_month).repartition("_shard")
 
 
 def apply_incoming(pairs: DataFrame, dataset: Dataset) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of
-from wattbook.operators.revisions import by_region_day, is_written, merge
+from wattbook.operators.revisions import in_shards, is_written, merge
 from wattbook.plans.runs import log
 from wattbook.schemas import Dataset
 from wattbook.sources.scratch import materialize
@@ -85,5 +85,5 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
 def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int]) -> Merged:
     """Like `merge_months` into an empty table: whatever was stored takes no part and is gone afterwards."""
     table = store.table_of(dataset)
-    rows = table.replace(by_region_day(incoming))
+    rows = table.replace(in_shards(incoming))
     return Merged(rows, rows, frozenset(months), table.read().withColumn("action", F.lit("inserted")))

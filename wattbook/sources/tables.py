@@ -60,7 +60,7 @@ class MonthlyTable:
     def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
         """Write `rows` as an unpublished version, measuring the aggregates `figures` and `rows` on the way.
 
-        Tasks write what they hold. Gathering each month first would cost a shuffle and crowd the newest month.
+        Each task writes one file per month that it holds.
         """
         draft, observation = Draft(self.spark, self.folder, _WHOLE if whole else ""), Observation()
         measured = rows.withColumn("month", self.month).observe(observation, F.count("*").alias("rows"), *figures)
@@ -128,8 +128,10 @@ class DerivedTable(MonthlyTable):
         return None if None in changes else set().union(*changes)
 
     def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
+        """Derived rows come in no order, so they are gathered by month. Spark splits a month that is too large."""
+        by_month = rows.withColumn("month", self.month).hint("rebalance", "month")
         reflected = {source.spec.name: max(source.versions(), default="") for source in self.sources}
-        draft, measured = super().stage(rows, *figures, whole=whole)
+        draft, measured = super().stage(by_month, *figures, whole=whole)
         folders.write_note(self.spark, f"{draft.path}/{_SOURCES}", json.dumps(reflected))
         return draft, measured
 
