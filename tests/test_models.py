@@ -10,6 +10,7 @@ from tests.builders import demand_row, fuel_row, hour, read_input, region_row, t
 from tests.comparison import run_sql
 from wattbook.functions.clock import moment
 from wattbook.models.forecasts import demand_backtest, share_backtest
+from wattbook.models.regression import fit_linear
 from wattbook.operators.metrics import hourly_balance
 from wattbook.operators.spans import held_span
 from wattbook.queries import analysis
@@ -69,6 +70,13 @@ def share_errors(spark, folder: str) -> tuple[float, float]:
     return abs(predicted - actual).mean(), abs(baseline - actual).mean()
 
 
+def test_regression_recovers_a_plane_despite_a_repeated_and_an_empty_feature(spark):
+    rows = spark.range(500).selectExpr("sin(id) AS a", "sin(id) AS same_as_a", "id / 100 AS b", "0D AS never")
+    label = 2 * F.col("a") - 3 * F.col("b") + 7
+    predicted = fit_linear(rows, rows.columns, label)
+    assert rows.agg(F.max(F.abs(predicted - label))).first()[0] < 1e-3
+
+
 @pytest.mark.parametrize("tables", ["tiny", "small"])
 def test_forecasts_beat_their_baselines_on_the_held_out_week(spark, request, tables):
     model, day_before = demand_errors(spark, request.getfixturevalue(tables))

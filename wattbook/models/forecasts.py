@@ -4,25 +4,21 @@ Each is one linear model for all regions, on features that do not depend on a re
 same hour of earlier days, so a window holds at most one row per calendar day and never sees the last 24 hours.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.functions.clock import day_of, hour_of_day, moment, shift_hours
 from wattbook.functions.figures import SHARE_STEPS, share_steps
+from wattbook.models.regression import fit_linear
 from wattbook.operators.regions import with_local_time
 from wattbook.operators.spans import HOUR, Span
-from wattbook.session import cached
 from wattbook.sources.scratch import materialize
 
 TEST_DAYS = 7
 LEAD = timedelta(hours=24)
-RIDGE = 1e-5
 
 # Demand looks a week and a day back. A log change beyond the limit, about 50%, is a meter error rather than a signal.
 DEMAND_DAYS = 8
@@ -57,7 +53,7 @@ def share_backtest(hours: DataFrame, held: Span) -> DataFrame:
 
     names = ["two_days_back", *(f"mean_of_{days}" for days in SHARE_MEAN_DAYS)]
     change = F.col("renewable_share") - F.col("day_before")
-    predicted_change = _fit(_share_features(shares.where(_known_ahead_of(test))), names, change)
+    predicted_change = fit_linear(_share_features(shares.where(_known_ahead_of(test))), names, change)
 
     baselines = (
         shares.where(F.col("period_utc") < moment(test.start))
@@ -83,7 +79,7 @@ def _demand_forecast(history: DataFrame, timeline: DataFrame, regions: DataFrame
     names = [*(f"day_{back}" for back in range(2, DEMAND_DAYS + 1)), *(f"weekday_{day}" for day in range(6))]
     change = F.log(F.col("demand_mwh") / F.col("naive_mwh"))
     training = _demand_features(history.where(_known_ahead_of(target)), regions)
-    predicted_change = _fit(training.where(F.abs(change) < PLAUSIBLE_LOG_CHANGE), names, change)
+    predicted_change = fit_linear(training.where(F.abs(change) < PLAUSIBLE_LOG_CHANGE), names, change)
     scored = _demand_features(timeline.where(_with_lookback(target, DEMAND_DAYS)), regions).where(target.holds)
     return scored.withColumn("predicted_mwh", F.col("naive_mwh") * F.exp(predicted_change))
 
@@ -140,14 +136,3 @@ def _known_ahead_of(target: Span) -> Column:
 
 def _with_lookback(target: Span, days: int) -> Column:
     return Span(target.start - timedelta(days=days), target.end).holds
-
-
-def _fit(training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """Fit a ridge regression and return its prediction as an expression. Without training rows it predicts 0."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
-    with cached(examples):
-        if examples.isEmpty():
-            return F.lit(0.0)
-        model = LinearRegression(solver="normal", regParam=RIDGE).fit(examples)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
