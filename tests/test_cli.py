@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import arrow, element, hour, page_body, page_row, period, region_row, tuples, wire, write_inputs
 from wattbook.cli import build_parser, main
+from wattbook.queries.catalog import read_only_queries, summary
 from wattbook.schemas import DEMAND_FEED, FUEL_FEED
 from wattbook.sources.store import Store
 
@@ -93,6 +94,11 @@ def test_help_lists_the_queries_that_leave_the_store_alone(capsys):
     assert not {"upsert_demand", "ingest_pages", "open_tables"} & set(listed)
 
 
+def test_the_documentation_names_every_query_with_its_summary():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in read_only_queries().items() if f"`{name}` | {summary(query)}" not in page] == []
+
+
 def test_mistakes_are_reported_and_write_nothing(spark, tiny, store, tmp_path):
     load = ["load", "--store", store.root, "--inputs", tiny, "--last", period()]
     with pytest.raises(SystemExit):
@@ -100,4 +106,5 @@ def test_mistakes_are_reported_and_write_nothing(spark, tiny, store, tmp_path):
     assert main([*load, "--first", period(1)], spark) == 2
     assert main(["ingest", "--store", store.root, "--inputs", str(tmp_path / "nowhere")], spark) == 2
     assert main(["derive", "--store", store.root, "--base", str(tmp_path / "nowhere")], spark) == 2
+    assert main(["report", "--store", store.root, "--inputs", tiny, "--out", str(tmp_path / "report")], spark) == 2
     assert list(tmp_path.iterdir()) == []

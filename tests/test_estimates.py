@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import demand_row, feed, frame, hour, period, read_input, tuples, wire, write_inputs
 from tests.comparison import assert_matches_sql, run_sql
-from wattbook.operators.ordered import heavy_values
+from wattbook.operators.lag import heavy_values, revision_lag
 from wattbook.operators.outliers import screen_outliers
-from wattbook.operators.provenance import revision_lag
 from wattbook.operators.sketches import LOAD_PERCENTILES, RAMP_PERCENTILES, feed_coverage, load_duration
 from wattbook.queries import analysis, conversion, conversion_sql, quality
 from wattbook.queries.shared_sql import METRICS

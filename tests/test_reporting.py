@@ -62,6 +62,16 @@ def test_range_regions_and_day_are_the_callers_to_choose(spark, tmp_path):
         Span.of_days(first, date(2024, 10, 1))
 
 
+def test_a_trend_chart_takes_chosen_regions_and_refuses_too_many(spark, tmp_path):
+    listed = [region_row(f"R{number}") for number in range(51)]
+    inputs = Inputs(spark, write_inputs(tmp_path, grid_regions=listed, demand_hourly=[demand_row(0, 7, "R2")]))
+    day = date(2024, 11, 1)
+    chart = reporting.trend_pivot(spark, inputs.only(["R2", "R1"]), Span.of_days(day, day))
+    assert records(chart) == [{"preset": "custom", "bucket_start": day, "R1": None, "R2": 7.0}]
+    with pytest.raises(ValueError, match="at most 50"):
+        reporting.trend_pivot(spark, inputs)
+
+
 def test_a_preset_given_as_a_span_gives_the_presets_own_rows(spark, odd):
     inputs = Inputs(spark, odd)
     half_year = held_span(inputs.demand).last_days(182)

@@ -25,6 +25,7 @@ from wattbook.plans.transform import transform
 from wattbook.queries.catalog import read_only_queries, summary
 from wattbook.schemas import API_PAGES, DATASETS, DEMAND, Dataset
 from wattbook.session import session_builder
+from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.exports import export_csv
 from wattbook.sources.inputs import Inputs, table_path
@@ -36,6 +37,15 @@ from wattbook.streaming.batches import StreamOptions
 EXIT_STOPPED_EARLY = 1
 EXIT_REFUSED = 2
 
+_CAN_START_A_STORE = {"ingest", "refresh", "backfill", "load", "stream", "rebuild"}
+_STREAMS = {
+    "documents": table_streams.stream_documents,
+    "metrics": table_streams.stream_metrics,
+    "daily-demand": table_streams.stream_daily_demand,
+    "reject-rate": monitors.stream_reject_rate,
+    "fetch-progress": monitors.stream_fetch_progress,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
@@ -44,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("wattbook").setLevel(logging.INFO)
     spark = spark or session_builder(f"wattbook {args.command}").getOrCreate()
     try:
-        return args.handler(Store(spark, args.store, args.base), args) or 0
+        return args.handler(_open_store(spark, args), args) or 0
     except (ValueError, AnalysisException) as refusal:
         print(f"wattbook: {refusal}", file=sys.stderr)
         return EXIT_REFUSED
@@ -196,13 +206,12 @@ def _sql(store: Store, args: Namespace) -> None:
     _show(run_query(store, args.text))
 
 
-_STREAMS = {
-    "documents": table_streams.stream_documents,
-    "metrics": table_streams.stream_metrics,
-    "daily-demand": table_streams.stream_daily_demand,
-    "reject-rate": monitors.stream_reject_rate,
-    "fetch-progress": monitors.stream_fetch_progress,
-}
+def _open_store(spark: SparkSession, args: Namespace) -> Store:
+    """A mistyped folder would read as an empty store, and `report` would publish that over the real report."""
+    store = Store(spark, args.store, args.base)
+    if args.command not in _CAN_START_A_STORE and not folders.exists(spark, store.root):
+        raise ValueError(f"there is no store at {store.root}")
+    return store
 
 
 def _arrivals(store: Store, args: Namespace) -> DataFrame:

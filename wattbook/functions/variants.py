@@ -31,9 +31,13 @@ def member(parsed: str, path: str = "", as_type: str = "variant") -> Column:
     return F.when(whole, F.try_variant_get(parsed, f"$[0].{path}" if path else "$[0]", as_type))
 
 
+def is_json_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
 def json_string(value: Column) -> Column:
     """The text of a JSON string, and null for any other value. A cast alone would turn numbers into text."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(is_json_string(value), value.cast("string"))
 
 
 def json_whole_number(value: Column) -> Column:

@@ -75,15 +75,14 @@ def _fingerprint(row_hash: str) -> Column:
 def recent_runs(ledger: DataFrame, count: int = policy.DASHBOARD_RUNS, reported: int = policy.REPORT_RUNS) -> DataFrame:
     """The `count` newest ledger rows, numbered from 1. The first `reported` also appear in the report."""
     order = [(-F.unix_micros("started_at")).alias("age"), F.col("run_id"), F.col("stage")]
-    others = [column for column in RUN_LEDGER.columns if column not in RUN_LEDGER.key]
-    newest = ledger.select(*order, *others).orderBy("age", *RUN_LEDGER.key).limit(count)
+    newest = ledger.select(*order, *RUN_LEDGER.values).orderBy("age", *RUN_LEDGER.key).limit(count)
     numbered = newest.select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("place", "run"))
     return numbered.select(
         "run.run_id",
         "run.stage",
         (F.col("place") + 1).alias("recency"),
         (F.col("place") < reported).alias("in_report"),
-        *(f"run.{column}" for column in others),
+        *(f"run.{column}" for column in RUN_LEDGER.values),
     )
 
 

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.variants import json_string, json_whole_number, member, with_json
+from wattbook.functions.variants import is_json_string, json_string, json_whole_number, member, with_json
 from wattbook.functions.wire import parsed_once
 from wattbook.operators.validation import with_verdict
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
@@ -93,7 +93,10 @@ def document_rejects(files: DataFrame) -> DataFrame:
 
 
 def _elements(documents: DataFrame) -> DataFrame:
-    """One row per element with its text fields, and one row of nulls per bad file. Only objects have `fields`."""
+    """One row per element with its text fields, and one row of nulls per bad file. Only objects have `fields`.
+
+    Taking text out of a variant is costly and the unit's name is never used, so any string there reads as empty text.
+    """
     exploded = documents.where((F.col("verdict") != "ok") | (F.array_size("data") > 0)).select(
         "file_name", "dataset", "verdict", "fetched_at", F.posexplode_outer("data").alias("row_index", "element")
     )
@@ -104,5 +107,5 @@ def _elements(documents: DataFrame) -> DataFrame:
         period=json_string(fields["period"]),
         respondent=json_string(fields["respondent"]),
         kind=json_string(kind),
-        value_units=json_string(F.coalesce(fields["value-units"], fields["value_units"])),
+        value_units=F.when(is_json_string(F.coalesce(fields["value-units"], fields["value_units"])), ""),
     )

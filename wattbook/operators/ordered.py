@@ -9,7 +9,6 @@ from wattbook.functions.clock import hour_number, hour_start
 
 BLOCK_HOURS = 6
 BLOCK_POSITIONS = 1024
-_SAMPLED_AT_THRESHOLD = 100
 
 
 def hourly_sums(rows: DataFrame, *measures: str, block: int = BLOCK_HOURS) -> DataFrame:
@@ -58,14 +57,3 @@ def with_sum_before(
         .withColumn(name, F.col("_carried") + sum_before(value, position, *keys, "_block"))
         .drop("_block", "_carried")
     )
-
-
-def heavy_values(rows: DataFrame, value: Column, min_rows: int, most: int = 1000) -> list:
-    """The values that about `min_rows` rows or more have, from a sample, for routing those rows another way.
-
-    Only the `most` heaviest are returned; any other value holds less than one in `most` of the rows.
-    """
-    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / min_rows)
-    counts = rows.sample(fraction, seed=0).groupBy(value.alias("value")).count()
-    heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).take(most)
-    return [row.value for row in heavy]

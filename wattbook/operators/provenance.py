@@ -1,18 +1,13 @@
-"""Where stored numbers came from, how late the source revises them, and what a batch would change."""
+"""Where stored numbers came from, and which published ones a batch would change."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import hour_number
-from wattbook.functions.wire import parse_hour, parsed_once
 from wattbook.operators.metrics import HOUR_KEY, gross, metric_columns, renewable
-from wattbook.operators.ordered import heavy_values, hourly_sums
+from wattbook.operators.ordered import hourly_sums
 from wattbook.operators.revisions import arrival_order
-from wattbook.operators.validation import feed_readings
+from wattbook.operators.validation import READING_KEY
 
-CROWDED_ROWS = 100_000
-
-_KEY = ["region", "period_utc", "kind", "dataset"]
 _METRICS = ("renewable_share", "net_load_mwh", "ramp_mwh_per_h")
 
 
@@ -21,7 +16,7 @@ def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
     Spark sizes the elements by their compressed files and would broadcast millions of them, so it is told not to.
     """
-    key = [*_KEY, "fetched_at"]
+    key = [*READING_KEY, "fetched_at"]
     originals = readings.where("valid").groupBy(key).agg(F.max(F.struct(*arrival_order(readings), "mwh")).alias("it"))
     return stored.join(originals.hint("merge"), key).select(
         "dataset",
@@ -35,84 +30,6 @@ def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def revision_lag(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Refetches and revisions among wire rows, by how old the hour was when it was fetched again.
-
-    Most keys have a handful of versions, which one window compares. A key that a sample shows to have `crowded_rows`
-    or more takes a longer way that never sorts it in one task. Both ways give the same counts.
-    """
-    wire_key = F.xxhash64("dataset", "respondent", "period", "kind")
-    crowded = wire_key.isin(heavy_values(rows, wire_key, crowded_rows))
-    changes = _changes(_valid(rows.where(~crowded))).unionByName(_changes_by_minute(_valid(rows.where(crowded))))
-    age = F.col("age")
-    band = F.when(age <= 24, "within_24h").when(age <= 48, "within_48h").when(age > 48, "later").otherwise("unknown")
-    fetch_hour = hour_number(parse_hour(F.substring("fetched_at", 1, 13)))
-    return (
-        parsed_once(changes.where(F.col("refetches") > 0), age=fetch_hour - hour_number("period_utc"))
-        .groupBy("dataset", band.alias("age_band"))
-        .agg(
-            F.sum("refetches").alias("refetches"),
-            F.sum("revisions").alias("revisions"),
-            F.max("max_change").alias("max_change_mwh"),
-        )
-    )
-
-
-def _valid(rows: DataFrame) -> DataFrame:
-    return feed_readings(rows).where("valid")
-
-
-def _changes(readings: DataFrame) -> DataFrame:
-    """One row per version of a key, compared with the version before.
-
-    Spark compares whole rows only where their first sort column ties, so the key's hash goes in front.
-    """
-    hashed = readings.withColumn("key_hash", F.hash(*_KEY))
-    in_order = Window.partitionBy("key_hash", *_KEY).orderBy("fetched_at", "position")
-    superseded = F.lead("fetched_at").over(in_order).eqNullSafe(F.col("fetched_at"))
-    versions = hashed.withColumn("superseded", superseded).where(~F.col("superseded"))
-    change = F.abs(F.col("mwh") - F.lag("mwh").over(in_order))
-    return versions.withColumn("change", change).select(*_KEY, "fetched_at", *_tally(F.col("change")))
-
-
-def _changes_by_minute(readings: DataFrame) -> DataFrame:
-    """The same, compared within each minute of fetching and then from each minute's end to the next one's start."""
-    versions = (
-        readings.groupBy(*_KEY, "fetched_at")
-        .agg(F.max_by("mwh", "position").alias("mwh"))
-        .withColumn("minute", F.substring("fetched_at", 1, 16))
-    )
-    in_minute = Window.partitionBy(*_KEY, "minute").orderBy("fetched_at")
-    change = F.abs(F.col("mwh") - F.lag("mwh").over(in_minute))
-    minutes = (
-        versions.withColumns({"change": change, "place": F.row_number().over(in_minute)})
-        .groupBy(*_KEY, "minute")
-        .agg(
-            F.min_by("mwh", "place").alias("opening"),
-            F.max_by("mwh", "place").alias("closing"),
-            F.struct(
-                F.count("change").alias("refetches"),
-                F.count_if(F.col("change") > 0).alias("revisions"),
-                F.max("change").alias("max_change"),
-            ).alias("inside"),
-        )
-    )
-    across = F.abs(F.col("opening") - F.lag("closing").over(Window.partitionBy(_KEY).orderBy("minute")))
-    return minutes.withColumn("change", across).select(
-        *_KEY,
-        F.col("minute").alias("fetched_at"),
-        F.inline(F.array("inside", F.struct(*_tally(F.col("change"))))),
-    )
-
-
-def _tally(change: Column) -> list[Column]:
-    return [
-        change.isNotNull().cast("long").alias("refetches"),
-        (change > 0).eqNullSafe(True).cast("long").alias("revisions"),
-        change.alias("max_change"),
-    ]
-
-
 def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> DataFrame:
     """The metric rows that two merges add or change, with their values before and after.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.clock import day_of, month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
-from wattbook.operators.validation import feed_readings
+from wattbook.operators.validation import READING_KEY, feed_readings
 from wattbook.policy import DEMAND_KIND
 from wattbook.schemas import DEMAND, Dataset
 from wattbook.session import shuffle_partitions
@@ -32,7 +32,7 @@ def condense(readings: DataFrame) -> DataFrame:
     The winner is a maximum, so each task forwards one candidate per key however often that key was fetched.
     """
     rejected_at = F.when(F.isnotnull("error"), F.col("fetched_at"))
-    kept = ["region", "period_utc", "kind", "dataset", "raw", "error"]
+    kept = [*READING_KEY, "raw", "error"]
     return (
         readings.groupBy(*kept, rejected_at)
         .agg(_winner(readings), F.count_if("is_row").alias("elements"))

@@ -13,6 +13,9 @@ from wattbook.functions.wire import HOUR_FORM, parse_hour, parse_whole_number, p
 from wattbook.policy import DEMAND_KIND
 from wattbook.schemas import DEMAND, FUELMIX, Dataset
 
+# What makes two readings revisions of each other.
+READING_KEY = ("region", "period_utc", "kind", "dataset")
+
 
 class Check(NamedTuple):
     """A field, the SQL condition that a row must meet, and what to say otherwise. A null condition is not met."""

@@ -7,20 +7,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
-from wattbook.operators.revisions import condense, table_rows, valid_of
+from wattbook.operators.revisions import table_rows, valid_of
 from wattbook.operators.validation import feed_readings
+from wattbook.plans.batch import Batch, staged_batch
 from wattbook.plans.runs import Run, log, record, utc_now
 from wattbook.plans.upsert import Merged, merge_months, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently
 from wattbook.sources.bronze import Bronze
-from wattbook.sources.scratch import temporary_table
 from wattbook.sources.store import Store
 
 
@@ -55,22 +54,23 @@ def load_readings(
 ) -> dict[Dataset, Load]:
     """Merge the valid readings, or `replace` the tables with them; quarantine the others; and log each dataset.
 
-    The input is parsed and condensed once for all writes. The ledger comes last, so a logged stage is a finished one.
+    The ledger comes last, so a logged stage is a finished one.
     """
-    started, observation = utc_now(), Observation()
-    write = replace_table if replace else merge_months
-    chosen = readings.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
-    with temporary_table(condense(chosen).observe(observation, *_outline(datasets)), "batch") as batch:
-        outline = observation.get
-        months = {dataset: frozenset(outline[f"{dataset.name}_months"]) for dataset in datasets}
-        incoming = {dataset: table_rows(batch.where(valid_of(dataset)), dataset, rules) for dataset in datasets}
-        *merges, quarantined = concurrently(
-            store.spark,
-            *(partial(write, store, dataset, incoming[dataset], months[dataset]) for dataset in datasets),
-            partial(_quarantine_batch, store, batch, run, outline),
-        )
+    started = utc_now()
+
+    def write_table(batch: Batch, dataset: Dataset) -> Merged:
+        rows = table_rows(batch.readings.where(valid_of(dataset)), dataset, rules)
+        write = replace_table if replace else merge_months
+        return write(store, dataset, rows, batch.months[dataset])
+
+    def write_rejects(batch: Batch) -> dict[str, int]:
+        return quarantine_rejects(store, batch.readings, run.run_id, batch.has_reject_stamp()) if batch.rejects else {}
+
+    with staged_batch(readings, datasets) as batch:
+        table_writes = [partial(write_table, batch, dataset) for dataset in datasets]
+        *merges, quarantined = concurrently(store.spark, *table_writes, partial(write_rejects, batch))
     loads = {
-        dataset: Load(outline[f"{dataset.name}_rows"] or 0, quarantined[dataset.name], merged)
+        dataset: Load(batch.rows_received[dataset], quarantined.get(dataset.name, 0), merged)
         for dataset, merged in zip(datasets, merges)
     }
     record(store, run, started, *(_ledger_entry(dataset, load) for dataset, load in loads.items()))
@@ -105,31 +105,6 @@ def bronze_readings(bronze: Bronze, datasets: Sequence[Dataset] = DATASETS) -> D
     return document_readings(bronze.documents(), datasets).unionByName(from_rows, allowMissingColumns=True)
 
 
-def _outline(datasets: Sequence[Dataset]) -> list[Column]:
-    """A condensed batch's row counts, and the months and stamps that tell which stored files it can clash with."""
-    rejected_stamp = F.when(~F.col("valid") & (F.col("fetched_at") != ""), F.col("fetched_at"))
-    figures = [
-        F.count("error").alias("rejects"),
-        F.min(rejected_stamp).alias("first_rejected"),
-        F.max(rejected_stamp).alias("last_rejected"),
-    ]
-    for dataset in datasets:
-        figures += [
-            F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements"))).alias(f"{dataset.name}_rows"),
-            F.collect_set(F.when(valid_of(dataset), month_of("period_utc"))).alias(f"{dataset.name}_months"),
-        ]
-    return figures
-
-
-def _quarantine_batch(store: Store, batch: DataFrame, run: Run, outline: dict) -> dict[str, int]:
-    """Only stored rejects with the batch's stamps, or with a rejected file's empty one, can be the same as its own."""
-    if not outline["rejects"]:
-        return {dataset.name: 0 for dataset in DATASETS}
-    stamp = F.col("fetched_at")
-    same_stamps = (stamp == "") | stamp.between(outline["first_rejected"], outline["last_rejected"])
-    return quarantine_rejects(store, batch, run.run_id, same_stamps)
-
-
 def _ledger_entry(dataset: Dataset, load: Load) -> dict:
     return {
         "stage": f"transform_{dataset.name}",

@@ -23,8 +23,9 @@ BACKFILL_MONTHS = 13
 PRESET_DAYS = {"7d": 7, "30d": 30, "90d": 90, "6m": 182, "12m": 365, "all": None}
 YEAR = timedelta(days=365)
 
-# Trends are daily up to this many days and weekly beyond.
+# Trends are daily up to this many days and weekly beyond. A chart of them has room for this many regions.
 DAILY_TREND_MAX_DAYS = 120
+CHART_MAX_REGIONS = 50
 
 # How far back the dashboard, the hourly explorer and the live chart look unless told otherwise.
 DASHBOARD_DAYS = 90

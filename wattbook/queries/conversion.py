@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattbook.operators import provenance, sketches
+from wattbook.operators import lag, provenance, sketches
 from wattbook.operators.audit import replay_checksums
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import convert, long_form, merge
@@ -61,7 +61,7 @@ def revision_impact(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def revision_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     """How late the source revises its values, to tell whether the overlap of routine loads is enough."""
-    return provenance.revision_lag(open_tables(spark, tables).feed())
+    return lag.revision_lag(open_tables(spark, tables).feed())
 
 
 def trace_to_bronze(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -127,6 +127,17 @@ def trend_buckets(spark: SparkSession, tables: Tables, span: Span | None = None)
     return only_listed(series.trend_buckets(hours, windows, held), inputs.regions)
 
 
+def trend_pivot(
+    spark: SparkSession, tables: Tables, span: Span | None = None, figure: str = "avg_demand_mwh"
+) -> DataFrame:
+    """One figure of `trend_buckets` with a column for each of a few chosen regions, as a line chart takes it."""
+    inputs = open_tables(spark, tables)
+    regions = sorted(row.region for row in inputs.regions.take(policy.CHART_MAX_REGIONS + 1))
+    if len(regions) > policy.CHART_MAX_REGIONS:
+        raise ValueError(f"choose at most {policy.CHART_MAX_REGIONS} regions, or use trend_buckets for all of them")
+    return series.trend_matrix(trend_buckets(spark, inputs, span), regions, figure)
+
+
 def day_max_ramp(spark: SparkSession, tables: Tables) -> DataFrame:
     """The steepest hourly rise in net load for every region and day."""
     return series.day_max_ramp(metric_rows(_hours(open_tables(spark, tables))))

@@ -23,7 +23,8 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
 def export_json(rows: DataFrame, path: str, series_order: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as JSON lines with explicit nulls, and return a scan of the written files.
 
-    With `series_order`, each region's lines are together in one file, in that order.
+    With `series_order`, each region's lines are together in one file, in that order. Use it for series that the
+    calendar bounds, such as one line per day.
     """
     if series_order:
         rows = rows.repartition("region").sortWithinPartitions("region", *series_order)
