@@ -14,9 +14,19 @@ from wattbook.operators.revisions import in_shards
 from wattbook.plans.maintenance import migrate, repair_flags
 from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
-from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX, FUELMIX_HOURLY, METRICS_HOURLY, QUARANTINE
+from wattbook.schemas import (
+    BRONZE_FILES,
+    DEMAND,
+    DEMAND_HOURLY,
+    FUELMIX,
+    FUELMIX_HOURLY,
+    METRICS_HOURLY,
+    QUARANTINE,
+    TableSpec,
+)
 from wattbook.session import TUNING, tuned
 from wattbook.sources.folders import ConcurrentWrite, Draft
+from wattbook.sources.inputs import Inputs
 from wattbook.sources.scratch import scratch_folder, temporary_table
 from wattbook.sources.store import Store
 
@@ -108,6 +118,16 @@ def test_tuning_leaves_the_session_owners_choices_alone(spark):
     assert {key: tuned(session).conf.get(key) for key in TUNING} == TUNING | {"spark.sql.files.openCostInBytes": "99"}
 
 
+def test_only_tables_of_whole_pages_shrink_the_scan_batches(spark, tiny):
+    inputs = Inputs(spark.newSession(), tiny)
+
+    def batch_rows_after(spec: TableSpec) -> str:
+        inputs.read(spec)
+        return inputs.spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+
+    assert [batch_rows_after(DEMAND_HOURLY), batch_rows_after(BRONZE_FILES)] == ["4096", "256"]
+
+
 def test_a_stop_while_writing_leaves_the_old_table(spark, store, monkeypatch):
     put(store, demand_row(OCTOBER, 1), demand_row(0, 1))
     before = tuples(store.demand.read())

@@ -1,6 +1,6 @@
 """The Spark session and the few execution helpers that jobs share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -14,14 +14,16 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON and hourly series compress so well that a file of one megabyte is already worth splitting.
     "spark.sql.files.openCostInBytes": "131072",
-    # A full page is about a megabyte of text, so Spark's default of 4096 rows at a time would exhaust an executor.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Beyond this many groups in a task, 128 by default, Spark sorts the rows instead of keeping a sketch per region.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets a merge join on the whole key while it keeps each region's day in one task, and so in one file.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
+# A full page is about a megabyte of text, so Spark's default of 4096 rows at a time would exhaust an executor. Smaller
+# batches slow other scans a little, so this is added only once a table of pages or documents is opened.
+PAGE_TUNING = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 # These can only be set before a session starts.
 _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,9 +38,9 @@ def session_builder(app_name: str = "wattbook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=_AT_START).config("spark.sql.session.timeZone", "UTC")
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with those settings of `TUNING` that its owner has not chosen a value for."""
-    for key, value in TUNING.items():
+def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """The session, with those of the settings that its owner has not chosen a value for."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
-from wattbook.session import tuned
+from wattbook.session import PAGE_TUNING, tuned
 
 # What a row that is older than a column reads as.
 COLUMN_DEFAULTS = {"quality_flags": ""}
@@ -23,6 +23,11 @@ def table_path(folder: str, spec: TableSpec) -> str:
     return f"{folder}/{spec.name}.parquet"
 
 
+def tuned_for(spark: SparkSession, spec: TableSpec) -> SparkSession:
+    """The session, ready to scan a table whose rows may be whole pages."""
+    return tuned(spark, PAGE_TUNING) if "body" in spec.columns else spark
+
+
 def read_parquet(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     """Read under the current schema; a column that a file lacks is null. No paths give an empty table."""
     return spark.read.schema(spec.schema).parquet(*paths) if paths else no_rows(spark, spec.schema)
@@ -103,7 +108,7 @@ class Inputs:
         return self.read(schemas.RUN_LEDGER)
 
     def _scan(self, spec: TableSpec) -> DataFrame:
-        return with_defaults(read_parquet(self.spark, spec, table_path(self.folder, spec)), spec)
+        return with_defaults(read_parquet(tuned_for(self.spark, spec), spec, table_path(self.folder, spec)), spec)
 
 
 Tables = str | Inputs

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wattbook.schemas import BRONZE_FILES, DATASETS, Dataset, TableSpec
 from wattbook.sources import folders
 from wattbook.sources.bronze import DOCUMENT_NAMES, Bronze, decode_files
-from wattbook.sources.inputs import table_path, wire_rows
+from wattbook.sources.inputs import table_path, tuned_for, wire_rows
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -19,7 +19,7 @@ _ANY_AGE = "36500d"
 
 def table_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with a table's columns."""
-    return _reader(spark, files_per_batch).schema(spec.schema).parquet(str(folder))
+    return _reader(tuned_for(spark, spec), files_per_batch).schema(spec.schema).parquet(str(folder))
 
 
 def feed_stream(spark: SparkSession, dataset: Dataset, folder: str, files_per_batch: int | None = None) -> DataFrame:
