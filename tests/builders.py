@@ -26,6 +26,9 @@ INPUT_TABLES = (
     schemas.RUN_LEDGER,
 )
 
+# Numbers that a parser would respell or round.
+FRAGILE_NUMBERS = ["12", "12.0", "12.00", "1e+30", "1E30", "1.5e-07", "9007199254740993.0", "1e400", "-0", str(10**45)]
+
 
 def hour(offset: int = 0) -> datetime:
     """That many hours after the start of November 2024."""

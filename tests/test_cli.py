@@ -38,14 +38,20 @@ def test_the_commands_take_pages_and_feeds_to_a_report(spark, store, tmp_path, c
     assert tuples(Store(spark, copy).metrics.read()) == tuples(store.metrics.read())
 
     capsys.readouterr()
+    assert run("checksum", "demand_hourly") == run("compact") == run("checksum", "demand_hourly") == 0
+    before, *_, after = capsys.readouterr().out.splitlines()
+    assert before == after and before.startswith("demand_hourly 2 ")
     assert run("superseded") == 0
     expired = [Path(line) for line in capsys.readouterr().out.splitlines()]
     assert [(path.parent.name, path.name[:10]) for path in expired] == [
-        (table, "v000000001") for table in ("demand_hourly", "fuelmix_hourly", "metrics_hourly")
+        *((table, f"v00000000{number}") for table in ("demand_hourly", "fuelmix_hourly") for number in (1, 2)),
+        ("metrics_hourly", "v000000001"),
     ]
     assert run("sql", "SELECT min(demand_mwh) FROM demand_hourly") == 0
     assert "4711" in capsys.readouterr().out
-    assert run("sql", "DELETE FROM demand_hourly") == 2
+    assert run("sql", "DELETE FROM demand_hourly") == run("checksum", "demand") == 2
+    assert run("pack") == run("history", "--inputs", inputs) == 0
+    assert store.history.read().count() == 2
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -73,6 +79,7 @@ def test_ready_made_queries_answer_from_what_a_refresh_stored(spark, store, tmp_
     assert run("query", "coverage_gaps", "--out", str(tmp_path / "gaps")) == 0
     assert [row["missing_hours"] for row in csv_rows(tmp_path / "gaps")] == ["23"]
     assert run("query", "coverage", "--preset", "7d") == run("query", "export_daily_csv") == 2
+    assert [run("query", "trend_pivot"), run("query", "trend_pivot", "--regions", "NORTH")] == [2, 0]
 
 
 def test_the_metrics_stream_follows_the_feed_folders(spark, store, tmp_path):

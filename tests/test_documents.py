@@ -1,12 +1,19 @@
 import gzip
 import json
+from pathlib import Path
+from unittest.mock import Mock
 
-from tests.builders import EARLY, LATE, document, element, frame, read_input, records, tuples
+import pytest
+
+from tests.builders import EARLY, FRAGILE_NUMBERS, LATE, document, element, frame, read_input, records, tuples
 from wattbook.operators.documents import document_readings, document_rejects, file_verdicts, flatten
 from wattbook.operators.revisions import condense
+from wattbook.plans.archive import pack_documents
+from wattbook.plans.transform import quarantine_rejects
 from wattbook.queries.landing import flatten_rows
-from wattbook.schemas import BRONZE_FILES
+from wattbook.schemas import BRONZE_FILES, QUARANTINE
 from wattbook.sources.bronze import read_loose_files
+from wattbook.sources.folders import Draft
 
 GOOD = document([element()])
 
@@ -68,6 +75,16 @@ def test_a_reject_reads_the_same_whatever_its_key_order(spark):
     assert raws == [(json.dumps(odd, sort_keys=True, separators=(",", ":"), ensure_ascii=False),)] * 2
 
 
+def test_a_reject_keeps_the_spelling_of_its_numbers_and_is_not_added_again(spark, store):
+    raws = [f'{{"a":"-1.0]","value":{number}}}' for number in FRAGILE_NUMBERS]
+    bodies = [document([{"value": "@", "a": "-1.0]"}], indent=1).replace('"@"', number) for number in FRAGILE_NUMBERS]
+    files = frame(spark, BRONZE_FILES, [(f"demand_{n}.json", body) for n, body in enumerate(bodies)])
+    assert [raw for _, raw in tuples(document_rejects(files), "file_name", "raw")] == raws
+    store.quarantine.append(frame(spark, QUARANTINE, [("old", EARLY, raw, "value: odd") for raw in raws[2:]]))
+    assert quarantine_rejects(store, document_readings(files), "new")["demand"] == 2
+    assert tuples(store.quarantine.read(), "raw") == sorted((raw,) for raw in raws)
+
+
 def test_winners_go_by_stamp_then_gzip_then_name_then_position(spark):
     files = [
         ("demand_a.json", document([element(0, "1")], LATE)),
@@ -127,14 +144,42 @@ def test_a_folder_yields_broken_and_empty_files_too(spark, tmp_path):
         "demand_unpacked.json.gz": (GOOD.encode(), "unreadable"),
         "demand_latin.json": (GOOD.replace("NORTH", "SÜD").encode("latin-1"), "unreadable"),
         "demand_empty 50% +ü.json": (b"", "unreadable"),
+        "demand_2024-11-01T00:00.json": (GOOD.encode(), "ok"),
+        "day=1/fuelmix_below.json.gz": (packed, "ok"),
+        "day=2/late/fuelmix_empty:below.json": (b"", "unreadable"),
     }
-    for name, (content, _) in contents.items():
-        (tmp_path / name).write_bytes(content)
-    (tmp_path / "notes.json").write_bytes(b"")
-    verdicts = tuples(file_verdicts(read_loose_files(spark, str(tmp_path))), "file_name", "verdict")
-    assert verdicts == sorted((name, verdict) for name, (_, verdict) in contents.items())
+    folder = tmp_path / "100% länding"
+    for name, (content, _) in {**contents, "notes.json": (b"", None), "_drafts/demand_1.json": (b"", None)}.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    files = read_loose_files(spark, str(folder))
+    verdicts = tuples(file_verdicts(files), "file_name", "verdict")
+    assert verdicts == sorted((Path(name).name, verdict) for name, (_, verdict) in contents.items())
+    assert "LocalRelation" not in files._jdf.queryExecution().analyzed().toString()
 
 
 def test_a_missing_or_empty_folder_gives_no_rows(spark, tmp_path):
     assert file_verdicts(read_loose_files(spark, str(tmp_path / "absent"))).count() == 0
     assert file_verdicts(read_loose_files(spark, str(tmp_path))).count() == 0
+
+
+def test_packing_keeps_every_other_character_survives_a_stop_and_adds_only_new_files(store, monkeypatch):
+    compact = '{"z":"a \\" b\\\\","fetched_at":"t 1","payload":{"response":{"data":[1.0e1,"\\u0020 ü",{"b":1,"a":2}]}}}'
+    loose, archive = Path(store.bronze.files_folder), store.bronze.archive
+    loose.mkdir(parents=True)
+    spaced = "\r\n" + compact.replace(",", " ,\n\t").replace(":", ": ") + " "
+    for name, body in {"demand_1.json": spaced, "demand_2.json": GOOD[:-1], "demand_3.json": "", "notes": "?"}.items():
+        (loose / name).write_text(body)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Draft, "publish", Mock(side_effect=InterruptedError))
+        pack_documents(str(loose), archive)
+    left = pack_documents(str(loose), archive)
+    assert tuples(left) == [("demand_2.json", "unreadable"), ("demand_3.json", "unreadable"), ("notes", "stray")]
+    assert tuples(archive.documents()) == [("demand_1.json", compact)]
+
+    (loose / "demand_4.json.gz").write_bytes(gzip.compress(GOOD.encode()))
+    for _ in range(2):
+        pack_documents(str(loose), archive)
+    assert tuples(archive.documents(), "file_name") == [("demand_1.json",), ("demand_4.json.gz",)]
+    originals = read_loose_files(store.spark, str(loose))
+    assert tuples(document_readings(store.bronze.documents())) == tuples(document_readings(originals))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import demand_row, feed, frame, hour, period, read_input, tuples, wire, write_inputs
 from tests.comparison import assert_matches_sql, run_sql
+from wattbook.operators.history import as_known_at, revision_history
 from wattbook.operators.lag import heavy_values, revision_lag
 from wattbook.operators.outliers import screen_outliers
 from wattbook.operators.sketches import LOAD_PERCENTILES, RAMP_PERCENTILES, feed_coverage, load_duration
@@ -102,6 +103,7 @@ def test_outlier_screen_is_exact_at_the_limit_and_goes_on_as_long_as_needed(spar
         "equal": [7] * 30,
         "exactly four deviations": [2**62] * 16 + [2**62 + 1],
         "just beyond": [2**62] * 17 + [2**62 + 1],
+        "just beyond, within 32 bits": [2**31 - 2] * 17 + [2**31 - 1],
         "both ends": [0] * 60 + [-9, 9],
         "staircase": [0] * 30 + [8**power for power in range(21)],
         "alone": [5],
@@ -109,7 +111,7 @@ def test_outlier_screen_is_exact_at_the_limit_and_goes_on_as_long_as_needed(spar
     rows = [demand_row(24 * day, mwh, region) for region, values in groups.items() for day, mwh in enumerate(values)]
     found = tuples(screen_outliers(frame(spark, DEMAND_HOURLY, rows)))
     assert found == screened_by_hand(rows)
-    assert {row[0] for row in found} == {"just beyond", "both ends", "staircase"}
+    assert {row[0] for row in found} == {"just beyond", "just beyond, within 32 bits", "both ends", "staircase"}
     assert ("staircase", hour(24 * 30), 1, 21) in found
 
 
@@ -119,13 +121,23 @@ def test_heavy_values_are_found_from_a_sample(spark):
 
 
 @pytest.mark.parametrize("crowded_rows", [1, 5])
-def test_revision_lag_is_the_same_whichever_keys_count_as_crowded(spark, odd, crowded_rows):
+def test_revision_lag_and_history_are_the_same_whichever_keys_count_as_crowded(spark, odd, crowded_rows):
     assert_matches_sql(revision_lag(Inputs(spark, odd).feed(), crowded_rows), odd, conversion_sql.REVISION_LAG)
+    assert_matches_sql(revision_history(Inputs(spark, odd).feed(), crowded_rows), odd, conversion_sql.REVISION_HISTORY)
 
 
-def test_revision_lag_of_one_key_with_thousands_of_versions(spark, tmp_path):
+def test_revision_lag_and_history_of_one_key_with_thousands_of_versions(spark, tmp_path):
     pick = random.Random(11)
     stamps = [f"{period(pick.randrange(72))}:0{pick.randrange(3)}:{pick.randrange(10, 30)}" for _ in range(5000)]
     rows = [wire(n, value=str(pick.randrange(4)), stamp=stamp) for n, stamp in enumerate(stamps)]
     folder = write_inputs(tmp_path, demand_feed=rows + rows[:500])
     assert_matches_sql(revision_lag(Inputs(spark, folder).feed(), 1000), folder, conversion_sql.REVISION_LAG)
+    assert_matches_sql(revision_history(Inputs(spark, folder).feed(), 1000), folder, conversion_sql.REVISION_HISTORY)
+
+
+def test_a_value_that_returns_starts_a_new_version(spark, tmp_path):
+    fetches = [("a", "5"), ("b", "5.0"), ("c", "5"), ("c", "7"), ("d", "?"), ("e", "5")]
+    rows = [wire(n, value=value, stamp=stamp) for n, (stamp, value) in enumerate(fetches)]
+    history = revision_history(Inputs(spark, write_inputs(tmp_path, demand_feed=rows * 2)).feed())
+    assert [row[4:] for row in tuples(history)] == [(1, 5, "a", "c", 2), (2, 7, "c", "e", 1), (3, 5, "e", None, 1)]
+    assert [tuples(as_known_at(history, stamp), "mwh") for stamp in "0ce"] == [[], [(7,)], [(5,)]]

@@ -160,6 +160,24 @@ def test_clusters_describe_the_plausible_days(spark, request, tables):
     assert (distances**2).sum() <= 0.5 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("bumps", [(1, 2, 900_000), (1, 900_000), ()])
+def test_every_distinct_shape_gets_a_cluster_however_unequal_their_distances(spark, tmp_path, bumps):
+    days = [[size * (1_000_000 + at) for at in range(24)] for size in range(1, 38)]
+    days += [[1_000_000 + at + bump * (at == 18) for at in range(24)] for bump in bumps]
+    demand = [demand_row(24 * day + at, mwh) for day, curve in enumerate(days) for at, mwh in enumerate(curve)]
+    folder = write_inputs(tmp_path, grid_regions=[region_row()], demand_hourly=demand)
+    clustered = analysis.load_shape_clusters(spark, folder)
+    assert tuples(clustered.groupBy("cluster_id").count(), "count") == [(1,)] * len(bumps) + [(37,)]
+
+
+def test_the_forecast_learns_from_large_changes_when_told_to(spark, tmp_path):
+    demand = [demand_row(at, 300 if at // 24 % 2 else 100) for at in range(24 * 40)]
+    folder = write_inputs(tmp_path, grid_regions=[region_row()], demand_hourly=demand)
+    for actual, predicted in tuples(analysis.demand_forecast(spark, folder, math.inf), "actual_mwh", "predicted_mwh"):
+        assert predicted == pytest.approx(actual, rel=0.3)
+    assert all(naive == predicted for *_, naive, predicted in tuples(analysis.demand_forecast(spark, folder)))
+
+
 def test_share_trend_equals_a_direct_least_squares_fit(spark, small):
     statement = f"""SELECT region, CAST(period_utc AS DATE), avg(renewable_share) * 100 FROM {METRICS}
                     WHERE renewable_share IS NOT NULL GROUP BY ALL"""

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table
 from wattbook.operators.metrics import derive_metrics
-from wattbook.operators.pages import fetch_status, page_verdicts
+from wattbook.operators.pages import fetch_status, once_each, page_verdicts
 from wattbook.operators.selection import LoadWindow, window_scan
+from wattbook.plans.derive import derive
 from wattbook.queries import analysis, conversion, landing, quality, reporting
 from wattbook.schemas import API_PAGES
 from wattbook.sources.inputs import Inputs
+from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
 
 PLANNED_LAZILY = [
@@ -84,8 +87,35 @@ def test_revisions_are_parsed_once_and_reduced_before_the_shuffle(spark, tiny):
     assert "respondent_name" not in text
 
 
-def test_documents_are_parsed_once(spark, tiny):
-    assert plan(landing.bronze_rejects(spark, tiny)).count("parseJson") == 1
+def test_documents_are_parsed_again_only_if_they_have_fragile_numbers(spark, tiny):
+    text = plan(landing.bronze_rejects(spark, tiny))
+    assert text.count("parseJson(") == 2 and len(re.findall(r"parseJson\(CASE WHEN RLIKE\(body", text)) == 1
+
+
+def test_only_pages_with_copies_are_sorted_and_shuffled(spark, tiny):
+    inputs = Inputs(spark.newSession(), tiny)
+    pages = once_each(inputs.pages, materialize(page_verdicts(inputs.pages), "verdicts"))
+    delivered_once, with_copies = plan(pages).split("\n   +- ")
+    assert "LeftAnti" in delivered_once and "SortAggregate" in with_copies
+    assert not re.search("Sort|Exchange", delivered_once.partition("body#")[0])
+
+
+@pytest.fixture(scope="module")
+def derived(spark, tiny, tmp_path_factory) -> Store:
+    store = Store(spark, str(tmp_path_factory.mktemp("derived")), tiny)
+    derive(store)
+    return store
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reporting.question_answers, reporting.day_max_ramp, reporting.latest_series, analysis.duck_curve_depth],
+    ids=lambda query: query.__name__,
+)
+def test_a_derived_store_answers_without_the_fuel_table(spark, tiny, derived, query):
+    result = query(spark, derived.with_inputs(tiny))
+    assert "fuelmix_hourly" not in plan(result) and "metrics_hourly" in plan(result)
+    assert_same_table(result.toArrow(), query(spark, tiny).toArrow())
 
 
 def test_pages_are_parsed_once_for_both_levels_of_their_offsets(spark, tiny):

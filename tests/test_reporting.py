@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.builders import demand_row, frame, fuel_row, hour, records, region_row, tuples, write_inputs
 from tests.comparison import assert_matches_sql, run_sql
-from wattbook.functions.figures import high_hour, low_hour, ranked_high, ranked_low, ranked_value
-from wattbook.operators.series import trend_matrix
+from wattbook.functions.figures import high_hour, low_hour, ranked_high, ranked_low, ranked_value, wide_sum
+from wattbook.operators.series import daily_demand, trend_matrix
 from wattbook.operators.spans import Span, held_span
 from wattbook.plans.analyst import QueryRefused, run_query
 from wattbook.plans.report import current_edition, publish_report
-from wattbook.queries import quality_sql, reporting, reporting_sql
+from wattbook.queries import analysis, jobs, quality_sql, reporting, reporting_sql
 from wattbook.schemas import DEMAND_HOURLY
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
@@ -62,14 +62,50 @@ def test_range_regions_and_day_are_the_callers_to_choose(spark, tmp_path):
         Span.of_days(first, date(2024, 10, 1))
 
 
-def test_a_trend_chart_takes_chosen_regions_and_refuses_too_many(spark, tmp_path):
-    listed = [region_row(f"R{number}") for number in range(51)]
-    inputs = Inputs(spark, write_inputs(tmp_path, grid_regions=listed, demand_hourly=[demand_row(0, 7, "R2")]))
-    day = date(2024, 11, 1)
-    chart = reporting.trend_pivot(spark, inputs.only(["R2", "R1"]), Span.of_days(day, day))
-    assert records(chart) == [{"preset": "custom", "bucket_start": day, "R1": None, "R2": 7.0}]
-    with pytest.raises(ValueError, match="at most 50"):
-        reporting.trend_pivot(spark, inputs)
+def test_a_trend_chart_has_a_column_for_each_of_any_number_of_chosen_regions(spark, tmp_path):
+    names, day = [f"R{number}" for number in range(70)], date(2024, 11, 1)
+    folder = write_inputs(tmp_path, grid_regions=list(map(region_row, names)), demand_hourly=[demand_row(0, 7, "R2")])
+    chart = reporting.trend_pivot(spark, folder, names[:60], Span.of_days(day, day))
+    assert records(chart) == [{"preset": "custom", "bucket_start": day, **dict.fromkeys(names[:60]), "R2": 7.0}]
+
+
+def test_an_anchor_keeps_a_future_dated_hour_from_moving_the_windows(spark, tmp_path):
+    demand = [demand_row(0, 7), demand_row(70_000, 9)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", grid_regions=[region_row()], demand_hourly=demand))
+    assert set(tuples(reporting.preset_findings(spark, inputs), "peak_mwh")) == {(9,)}
+    assert set(tuples(reporting.preset_findings(spark, inputs.until(hour(1))), "peak_mwh")) == {(7,)}
+    store = Store(spark, str(tmp_path / "store"), inputs.folder)
+    published = publish_report(store, inputs.regions, str(tmp_path / "report"), anchor=hour(1))
+    assert set(tuples(published["findings"], "peak_mwh")) == {(7,)}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reporting.daily_series,
+        reporting.top_month,
+        reporting.preset_findings,
+        reporting.custom_findings,
+        reporting.hourly_profile,
+        reporting.trend_buckets,
+        analysis.seasonal_profile,
+        jobs.adhoc_sql,
+        lambda spark, folder: daily_demand(Inputs(spark, folder).demand),
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_means_are_exact_where_sums_pass_64_bits(spark, tmp_path, query):
+    largest = 2**63 - 1
+    demand = [demand_row(offset, mwh) for offset, mwh in {0: largest, 1: 2**62 + 1, 24: 2**62 + 1, 25: largest}.items()]
+    fuels = [fuel_row(offset, fuel, largest) for offset in (0, 1) for fuel in ("NG", "COL")]
+    folder = write_inputs(tmp_path, grid_regions=[region_row()], demand_hourly=demand, fuelmix_hourly=fuels)
+    assert set(tuples(query(spark, folder), "avg_demand_mwh")) - {(0,)} == {(3 * 2**61,)}
+
+
+def test_a_wide_sum_is_exact_for_any_signs(spark):
+    values = [2**63 - 1] * 5 + [-(2**63)] * 2 + [-1, 2**32, -(2**32) - 7, None]
+    total = spark.createDataFrame([(value,) for value in values], "mwh long").agg(wide_sum("mwh")).first()[0]
+    assert total == sum(values[:-1])
 
 
 def test_a_preset_given_as_a_span_gives_the_presets_own_rows(spark, odd):
@@ -192,6 +228,8 @@ def test_analyst_queries_see_five_tables_and_are_capped(spark, tiny, tmp_path):
     assert top.collect() == store.demand.read().select("demand_mwh").orderBy(F.desc("demand_mwh")).take(200)
     harmless = run_query(store, "WITH t AS (SELECT 'drop {it}; now' AS text) SELECT * FROM t")
     assert harmless.first()[0] == "drop {it}; now"
+    for ending in ("; -- done", "; -- a; b", " /* ; */ ;; /* ; */"):
+        assert run_query(store, f"SELECT 1 -- one; and\n + length(';'){ending}").first()[0] == 2
     assert spark.sql("SHOW VIEWS").count() == 0
 
 
@@ -204,6 +242,7 @@ def test_analyst_queries_see_five_tables_and_are_capped(spark, tiny, tmp_path):
         "SELECT 1; SELECT 2",
         "SELECT missing FROM demand_hourly",
         "SELECT FROM WHERE (",
+        "SELECT 1 AS a) UNION ALL (SELECT 2",
         "WITH t AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY 'TARGET' USING parquet SELECT * FROM t",
     ],
 )

@@ -11,9 +11,10 @@ from wattbook.functions.clock import day_of, month_of
 from wattbook.functions.flags import FlagRules
 from wattbook.operators.audit import checksum
 from wattbook.operators.revisions import in_shards
-from wattbook.plans.maintenance import migrate, repair_flags
+from wattbook.plans.maintenance import fingerprint, migrate, repair_flags
 from wattbook.plans.upsert import upsert
 from wattbook.queries.conversion import table_checksum, upsert_demand
+from wattbook.queries.jobs import store_checksums
 from wattbook.schemas import (
     BRONZE_FILES,
     DEMAND,
@@ -25,6 +26,7 @@ from wattbook.schemas import (
     TableSpec,
 )
 from wattbook.session import TUNING, tuned
+from wattbook.sources import tables
 from wattbook.sources.folders import ConcurrentWrite, Draft
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.scratch import scratch_folder, temporary_table
@@ -75,25 +77,50 @@ def test_each_fuel_of_an_hour_is_merged_alone(spark, store):
     assert tuples(store.fuelmix.read(), "fueltype", "generation_mwh") == [("NG", 2), ("SUN", 5)]
 
 
-def test_only_changed_months_are_rewritten_and_a_replay_writes_no_file(store):
-    put(store, demand_row(OCTOBER, 1), demand_row(0, 1))
-    october = store.demand.read([202410]).inputFiles()
+def stored_rows(folder: str) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")}
+
+
+def test_only_changed_rows_are_written_and_a_replay_writes_no_file(store, monkeypatch):
+    put(store, demand_row(OCTOBER, 1), *(demand_row(offset, 1) for offset in range(50)))
+    before = stored_rows(store.root)
     batch = [demand_row(OCTOBER, 1), demand_row(0, 2, stamp=LATE)]
-    assert tuples(put(store, *batch).table, "period_utc", "action") == [(hour(-1), "replayed"), (hour(0), "updated")]
-    assert store.demand.read([202410]).inputFiles() == october
-    assert [Path(path).name for path in store.demand.superseded()] == ["month=202411"]
+    actions = tuples(put(store, *batch).table, "period_utc", "action")
+    assert actions[:2] == [(hour(-1), "replayed"), (hour(0), "updated")]
+    ((patch, rows),) = stored_rows(store.root).items() - before.items()
+    assert (rows, pq.read_schema(patch).names) == (1, DEMAND_HOURLY.columns)
+    assert store.demand.superseded() == []
 
-    files = set(Path(store.root).rglob("*"))
+    monkeypatch.setattr(Draft, "discard", Mock())
     assert put(store, *batch).rows_written == 0
-    assert set(Path(store.root).rglob("*")) == files
+    assert stored_rows(store.root) == before | {patch: 1}
+
 
+@pytest.mark.parametrize("on_a_base", [False, True])
+def test_patches_are_folded_when_they_pile_up_or_on_request(spark, tmp_path, monkeypatch, on_a_base):
+    monkeypatch.setattr(tables, "MOST_PATCHES", 2)
+    untouched = [demand_row(OCTOBER, 1), demand_row(0, 1)]
+    base = write_inputs(tmp_path / "base", demand_hourly=untouched) if on_a_base else None
+    store = Store(spark, str(tmp_path / "store"), base)
+    put(store, *untouched)
 
-def test_a_merge_keeps_each_regions_day_in_one_file(spark, tmp_path):
+    def layers_after(mwh: int) -> int:
+        put(store, demand_row(1, mwh))
+        assert tuples(store.demand.read()) == [*untouched, demand_row(1, mwh)]
+        return len({Path(file).parent for file in store.demand.read([202411]).inputFiles()})
+
+    assert [layers_after(mwh) for mwh in (9, 3, 7, 5)] == [2, 3, 1, 2]
+    assert [store.demand.fold(), store.demand.fold(everything=True), store.demand.fold(True)] == [[], [202411], []]
+    monkeypatch.setattr(tables, "SMALL_PATCH_BYTES", 0)
+    assert layers_after(4) == 1
+
+
+def test_a_merge_writes_each_regions_day_to_one_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     store = Store(session, str(tmp_path))
-    for fuel in ("SUN", "NG"):
-        upsert(store, FUELMIX, frame(session, FUELMIX_HOURLY, [fuel_row(offset, fuel, 1) for offset in range(240)]))
+    rows = [fuel_row(offset, fuel, 1) for fuel in ("SUN", "NG") for offset in range(240)]
+    upsert(store, FUELMIX, frame(session, FUELMIX_HOURLY, rows))
     places = store.fuelmix.read().select(day_of("period_utc"), F.input_file_name().alias("file")).distinct()
     assert places.count() == 10 and places.select("file").distinct().count() > 1
 
@@ -142,8 +169,10 @@ def test_a_stop_while_writing_leaves_the_old_table(spark, store, monkeypatch):
     assert tuples(store.demand.read()) == before
     assert store.demand.superseded() == []
     assert put(store, demand_row(0, 2, stamp=LATE)).rows_written == 1
-    failed, unpublished, replaced = (Path(path).name for path in store.demand.superseded())
-    assert (failed[:10], unpublished[:10], replaced) == ("v000000002", "v000000003", "month=202411")
+    assert [Path(path).name[:10] for path in store.demand.superseded()] == ["v000000002", "v000000003"]
+    store.demand.fold(everything=True)
+    _, _, folded, replaced = (Path(path).name for path in store.demand.superseded())
+    assert (folded[:10], replaced) == ("v000000004", "month=202411")
 
 
 def test_nothing_that_is_still_needed_counts_as_superseded(spark, tmp_path):
@@ -263,6 +292,18 @@ def test_checksums_show_a_merge_and_not_its_replay(spark, tiny):
     assert (merged["row_count"], merged["checksum"]) == tuple(written)
 
 
+def test_replaying_transform_and_derive_changes_only_the_ledger(spark, tiny, store):
+    rows = {(row["table_name"], row["state"]): row for row in records(store_checksums(spark, tiny))}
+    assert len(rows) == 15
+    for name in (table.spec.name for table in store.main_tables):
+        stored, loaded, replayed = (rows[name, state] for state in ("stored", "loaded", "replayed"))
+        assert (stored["changed"], loaded["changed"], replayed["changed"]) == (None, True, name == "run_ledger")
+    assert stored["row_count"] == loaded["row_count"] - 3 == replayed["row_count"] - 6
+    assert stored["checksum"] == checksum(Inputs(spark, tiny).ledger).first().checksum
+    with pytest.raises(ValueError, match="demand_hourly, fuelmix_hourly, metrics_hourly, quarantine, run_ledger"):
+        fingerprint(store, "ledger")
+
+
 def test_scratch_goes_to_the_shared_folder_and_a_cluster_must_name_one():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -25,6 +25,8 @@ from tests.builders import (
     wire,
     write_inputs,
 )
+from wattbook.operators.metrics import derive_metrics
+from wattbook.plans.derive import update_daily_demand
 from wattbook.plans.ingest import ingest_pages
 from wattbook.schemas import API_PAGES, DEMAND, FUELMIX, TableSpec
 from wattbook.sources.store import Store
@@ -81,6 +83,35 @@ def test_documents_flow_from_the_landing_zone_and_a_restart_repeats_none(spark,
     assert [row[1:] for row in tuples(logged, "run_id", "rows_received", "rows_upserted")] == [(2, 1), (2, 1)]
 
 
+def test_an_empty_file_is_quarantined_once_even_if_it_arrives_alone(store):
+    loose = Path(store.bronze.files_folder) / "today"
+    loose.mkdir(parents=True)
+    names = ["demand_06:00.json", "fuelmix_1.json.gz"]
+    for count, name in enumerate(names, 1):
+        (loose / name).touch()
+        for _ in range(2):
+            tables.stream_documents(store, landing_zone_stream(store.bronze)).awaitTermination()
+        assert tuples(store.quarantine.read(), "raw") == [(f'{{"bronze_file":"{each}"}}',) for each in names[:count]]
+    assert store.ledger.read().groupBy().sum("rows_quarantined").first()[0] == 2
+
+
+def test_one_late_row_rewrites_no_month(store, demand, fuel, both):
+    def rows_on_disk() -> list[int]:
+        tables.stream_metrics(store, both).awaitTermination()
+        update_daily_demand(store)
+        files = (Path(table.folder).rglob("*.parquet") for table in (store.demand, store.metrics, store.daily_demand))
+        return [sum(pq.read_metadata(path).num_rows for path in own) for own in files]
+
+    demand.deliver(*(wire(n, period(n), "100") for n in range(-48, 48)))
+    fuel.deliver(*(wire(n, period(n), "10", "SUN") for n in range(-48, 48)))
+    assert rows_on_disk() == [96, 96, 4]
+    for _ in range(2):
+        demand.deliver(wire(99, period(-30), "130", stamp=LATE))
+        assert rows_on_disk() == [96 + 1, 96 + 2, 4 + 1]
+    assert tuples(store.metrics.read()) == tuples(derive_metrics(store.demand.read(), store.fuelmix.read()))
+    assert tuples(store.daily_demand.read(), "peak_mwh") == [(100,), (100,), (100,), (130,)]
+
+
 def test_a_running_stream_takes_files_of_any_age(spark, store, fuel):
     rows = feed_stream(spark, FUELMIX, fuel.folder)
     fuel.deliver(wire(1, kind="SUN", value="1"), wire(2, kind="SUN", value="?"))

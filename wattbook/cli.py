@@ -17,7 +17,9 @@ from wattbook.operators.selection import LoadWindow
 from wattbook.operators.spans import Span, held_span
 from wattbook.plans import loads, maintenance
 from wattbook.plans.analyst import run_query
+from wattbook.plans.archive import pack_documents
 from wattbook.plans.derive import derive
+from wattbook.plans.history import write_history
 from wattbook.plans.ingest import ingest_pages
 from wattbook.plans.report import current_edition, publish_report
 from wattbook.plans.runs import Run, utc_now
@@ -26,7 +28,7 @@ from wattbook.queries.catalog import read_only_queries, summary
 from wattbook.schemas import API_PAGES, DATASETS, DEMAND, Dataset
 from wattbook.session import session_builder
 from wattbook.sources import folders
-from wattbook.sources.bronze import Bronze
+from wattbook.sources.bronze import Archive, Bronze
 from wattbook.sources.exports import export_csv
 from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.store import Store
@@ -37,7 +39,7 @@ from wattbook.streaming.batches import StreamOptions
 EXIT_STOPPED_EARLY = 1
 EXIT_REFUSED = 2
 
-_CAN_START_A_STORE = {"ingest", "refresh", "backfill", "load", "stream", "rebuild"}
+_CAN_START_A_STORE = {"ingest", "refresh", "backfill", "load", "stream", "rebuild", "history"}
 _STREAMS = {
     "documents": table_streams.stream_documents,
     "metrics": table_streams.stream_metrics,
@@ -73,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     out = _option("--out", required=True, help="folder that the report's editions go to")
     now = _option("--now", type=datetime.fromisoformat, default=utc_now(), help="in ISO form (default: the clock)")
     incremental = _option("--incremental", action="store_true", help="recompute only the metrics of changed months")
+    until = _option("--until", type=datetime.fromisoformat, help="where windows end (default: after the newest hour)")
 
     def command(name: str, handler: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[common, *options], help=summary(handler))
@@ -83,13 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, inputs, dataset)
     command("transform", _transform, dataset)
     command("derive", _derive, incremental)
-    command("report", _report, inputs, out)
+    command("report", _report, inputs, out, until)
     command("refresh", _refresh, inputs, out, now, incremental)
 
     backfill = command("backfill", _backfill, inputs, now)
     backfill.add_argument("--months", type=int, default=policy.BACKFILL_MONTHS, help="default: %(default)s")
 
-    load = command("load", _load, inputs, incremental)
+    load = command("load", _load, inputs, dataset, incremental)
     load.add_argument("--first", type=_hour, required=True, help="first UTC hour, YYYY-MM-DDTHH")
     load.add_argument("--last", type=_hour, required=True, help="last UTC hour, included")
 
@@ -101,9 +104,16 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", _rebuild)
     rebuild.add_argument("--bronze", help="landing zone to read (default: the store's own)")
     command("repair", _repair)
+    command("history", _history, inputs)
+    command("compact", _compact)
     command("superseded", _superseded)
+    command("checksum", _checksum).add_argument("table", help="the name of one of the five tables")
 
-    queries, query = read_only_queries(), command("query", _query, inputs)
+    pack = command("pack", _pack)
+    pack.add_argument("--files", help="folder of loose documents (default: the store's own)")
+    pack.add_argument("--archive", help="folder to pack them into (default: the store's own, which transform replays)")
+
+    queries, query = read_only_queries(), command("query", _query, inputs, until)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name:25} {summary(each)}" for name, each in queries.items())
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
@@ -137,7 +147,7 @@ def _derive(store: Store, args: Namespace) -> None:
 
 def _report(store: Store, args: Namespace) -> None:
     """Publish the marts as JSON and print the new edition's folder."""
-    publish_report(store, Inputs(store.spark, args.inputs).regions, args.out, _run(args))
+    publish_report(store, Inputs(store.spark, args.inputs).regions, args.out, _run(args), args.until)
     print(current_edition(store.spark, args.out))
 
 
@@ -157,7 +167,7 @@ def _backfill(store: Store, args: Namespace) -> None:
 def _load(store: Store, args: Namespace) -> None:
     """Load one window of hours from the feeds, then derive."""
     inputs, window = Inputs(store.spark, args.inputs), LoadWindow(args.first, args.last)
-    loads.load_windows(store, inputs.feed(), inputs.regions, [window], _run(args), args.incremental)
+    loads.load_windows(store, inputs.feed(), inputs.regions, [window], _run(args), args.incremental, _datasets(args))
 
 
 def _stream(store: Store, args: Namespace) -> None:
@@ -176,17 +186,43 @@ def _repair(store: Store, _: Namespace) -> None:
     maintenance.migrate(store.demand)
 
 
+def _history(store: Store, args: Namespace) -> None:
+    """Rewrite the table of every value that the feeds gave for an hour, and when it held."""
+    print(f"{write_history(store, Inputs(store.spark, args.inputs).feed())} versions written")
+
+
+def _compact(store: Store, _: Namespace) -> None:
+    """Fold all patches into their months, so that reads have nothing to overlay."""
+    for table in (store.demand, store.fuelmix, store.metrics, store.daily_demand):
+        print(f"{table.spec.name}: {len(table.fold(everything=True))} months rewritten")
+
+
+def _checksum(store: Store, args: Namespace) -> None:
+    """Print a table's number of rows and a fingerprint of its contents."""
+    print(*maintenance.fingerprint(store, args.table).first())
+
+
+def _pack(store: Store, args: Namespace) -> None:
+    """Pack newly landed loose documents into the archive, and show the files that stay unpacked."""
+    archive = Archive(store.spark, args.archive) if args.archive else store.bronze.archive
+    _show(pack_documents(args.files or store.bronze.files_folder, archive))
+
+
 def _superseded(store: Store, _: Namespace) -> None:
     """List the table folders that are no longer read, for the storage's retention rules."""
-    for table in (store.demand, store.fuelmix, store.metrics, store.daily_demand):
+    for table in (store.demand, store.fuelmix, store.metrics, store.daily_demand, store.history):
         for folder in table.superseded():
             print(folder)
 
 
 def _query(store: Store, args: Namespace) -> None:
     """Run a ready-made query on the store's current tables."""
-    query, tables = read_only_queries()[args.name], store.with_inputs(args.inputs).only(args.regions)
+    query, tables = read_only_queries()[args.name], store.with_inputs(args.inputs).only(args.regions).until(args.until)
     accepted, options = inspect.signature(query).parameters, {}
+    if "regions" in accepted and accepted["regions"].default is inspect.Parameter.empty:
+        if not args.regions:
+            raise ValueError(f"{args.name} needs --regions")
+        options["regions"] = args.regions
     if args.days or args.preset:
         if "span" not in accepted:
             raise ValueError(f"{args.name} takes no window")
@@ -248,7 +284,7 @@ def _datasets(args: Namespace) -> list[Dataset]:
 def _span(tables: Inputs, args: Namespace) -> Span:
     if args.days:
         return Span.of_days(*args.days)
-    return held_span(tables.demand).last_days(policy.PRESET_DAYS[args.preset])
+    return held_span(tables.demand, tables.anchor).last_days(policy.PRESET_DAYS[args.preset])
 
 
 def _show(rows: DataFrame) -> None:

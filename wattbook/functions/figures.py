@@ -15,9 +15,26 @@ SHARE_STEPS = 10_000
 _PACK = 10**10
 
 
-def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two integers to 18 decimals, which tells a tie from a near miss. Null for a zero divisor."""
-    return F.try_divide(numerator.cast("decimal(20,0)"), denominator.cast("decimal(20,0)"))
+def exact_ratio(numerator: Column, denominator: Column, digits: int = 20) -> Column:
+    """The quotient of two integers, the first of at most `digits` digits. Null for a zero divisor.
+
+    It has `38 - digits` decimals, which tells a tie from a near miss.
+    """
+    return F.try_divide(numerator.cast(f"decimal({digits},0)"), denominator.cast("decimal(20,0)"))
+
+
+def wide_sum(value: Column | str) -> Column:
+    """Aggregate: the sum of 64-bit integers as a decimal, however large they are.
+
+    Their upper and lower halves are summed apart, as plain integers, which is much faster than summing decimals.
+    """
+    upper, lower = F.shiftright(value, 32), _column(value).bitwiseAND(2**32 - 1)
+    return F.sum(upper).cast("decimal(19,0)") * 2**32 + F.sum(lower)
+
+
+def mean_of(total: Column, count: Column) -> Column:
+    """A `wide_sum` of hourly values over their count. It has room for any value in every hour of the calendar."""
+    return exact_ratio(total, count, digits=27)
 
 
 def share_steps(share: Column | str = "renewable_share") -> Column:
@@ -27,7 +44,7 @@ def share_steps(share: Column | str = "renewable_share") -> Column:
 
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the mean of an integer column as a decimal, for `bround` or `round`."""
-    return exact_ratio(F.sum(value), F.count(value))
+    return mean_of(wide_sum(value), F.count(value))
 
 
 def exact_mean_share_pct() -> Column:

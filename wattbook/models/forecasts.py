@@ -20,28 +20,35 @@ from wattbook.sources.scratch import materialize
 TEST_DAYS = 7
 LEAD = timedelta(hours=24)
 
-# Demand looks a week and a day back. A log change beyond the limit, about 50%, is a meter error rather than a signal.
+# Demand looks a week and a day back.
 DEMAND_DAYS = 8
-PLAUSIBLE_LOG_CHANGE = 0.4
 
 # The share looks at the last two days and at the means of the last week and the last four.
 SHARE_MEAN_DAYS = (7, 28)
 
 
-def demand_backtest(demand: DataFrame, regions: DataFrame, held: Span) -> DataFrame:
-    """Forecasts for the listed regions' newest week, beside the actual demand and that of the day before."""
+def demand_backtest(
+    demand: DataFrame, regions: DataFrame, held: Span, max_log_change: float = policy.PLAUSIBLE_LOG_CHANGE
+) -> DataFrame:
+    """Forecasts for the listed regions' newest week, beside the actual demand and that of the day before.
+
+    An hour whose log change from the day before reaches `max_log_change` is still forecast, but not learnt from. With
+    `math.inf` the model learns from every hour.
+    """
     test = held.last_days(TEST_DAYS)
     usable = _usable_demand(demand)
-    scored = _demand_forecast(usable, usable, regions, test)
+    scored = _demand_forecast(usable, usable, regions, test, max_log_change)
     return scored.select("region", "period_utc", F.col("demand_mwh").alias("actual_mwh"), "naive_mwh", "predicted_mwh")
 
 
-def demand_outlook(demand: DataFrame, regions: DataFrame, held: Span) -> DataFrame:
+def demand_outlook(
+    demand: DataFrame, regions: DataFrame, held: Span, max_log_change: float = policy.PLAUSIBLE_LOG_CHANGE
+) -> DataFrame:
     """Forecasts for the 24 hours after the newest stored one, wherever the same hour of the last day is known."""
     usable = _usable_demand(demand)
     coming = usable.where(held.last_days(1).holds).select("region", shift_hours("period_utc", 24).alias("period_utc"))
     timeline = usable.unionByName(coming, allowMissingColumns=True)
-    scored = _demand_forecast(usable, timeline, regions, Span(held.end, held.end + LEAD))
+    scored = _demand_forecast(usable, timeline, regions, Span(held.end, held.end + LEAD), max_log_change)
     return scored.select("region", "period_utc", "naive_mwh", "predicted_mwh")
 
 
@@ -74,20 +81,22 @@ def _usable_demand(demand: DataFrame) -> DataFrame:
     return demand.where(F.col("demand_mwh").between(1, policy.EXTREME_MWH)).select("region", "period_utc", "demand_mwh")
 
 
-def _demand_forecast(history: DataFrame, timeline: DataFrame, regions: DataFrame, target: Span) -> DataFrame:
+def _demand_forecast(
+    history: DataFrame, timeline: DataFrame, regions: DataFrame, target: Span, limit: float
+) -> DataFrame:
     """Learn the log change since the day before from `history`, and predict the hours of `timeline` in `target`."""
     names = [*(f"day_{back}" for back in range(2, DEMAND_DAYS + 1)), *(f"weekday_{day}" for day in range(6))]
     change = F.log(F.col("demand_mwh") / F.col("naive_mwh"))
-    training = _demand_features(history.where(_known_ahead_of(target)), regions)
-    predicted_change = fit_linear(training.where(F.abs(change) < PLAUSIBLE_LOG_CHANGE), names, change)
-    scored = _demand_features(timeline.where(_with_lookback(target, DEMAND_DAYS)), regions).where(target.holds)
+    training = _demand_features(history.where(_known_ahead_of(target)), regions, limit)
+    predicted_change = fit_linear(training.where(F.abs(change) < limit), names, change)
+    scored = _demand_features(timeline.where(_with_lookback(target, DEMAND_DAYS)), regions, limit).where(target.holds)
     return scored.withColumn("predicted_mwh", F.col("naive_mwh") * F.exp(predicted_change))
 
 
-def _demand_features(demand: DataFrame, regions: DataFrame) -> DataFrame:
+def _demand_features(demand: DataFrame, regions: DataFrame, limit: float) -> DataFrame:
     def relative(back: int) -> Column:
         change = F.log(F.col(f"back_{back}") / F.col("back_1"))
-        return F.when(F.abs(change) < PLAUSIBLE_LOG_CHANGE, change).otherwise(0.0)
+        return F.when(F.abs(change) < limit, change).otherwise(0.0)
 
     earlier = {f"back_{back}": _days_back("demand_mwh", back) for back in range(1, DEMAND_DAYS + 1)}
     features = {

@@ -1,9 +1,12 @@
 """Typical daily demand shapes, learnt by k-means over all plausible days."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.operators.profiles import DAY_HOURS, day_curves
@@ -11,39 +14,58 @@ from wattbook.sources.scratch import materialize
 
 # A day whose highest demand is more than this many times its lowest holds a meter error.
 MAX_SWING = 3
-RESTARTS = 5
+
+# The clusters have settled when at most this share of the days lies nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.005
+MAX_STEPS = 500
 
 
 def day_shapes(local_demand: DataFrame) -> DataFrame:
-    """Each complete, plausible local day as 24 values divided by their mean, so that size does not matter."""
+    """Each complete, plausible local day as 24 values divided by their mean, so that size does not matter.
+
+    Dividing only once gives days that are multiples of each other exactly the same shape.
+    """
     lowest, highest = F.array_min("curve"), F.array_max("curve")
-    total = F.aggregate("curve", F.lit(0.0), lambda so_far, mwh: so_far + mwh)
+    shape = [F.expr(f"curve[{hour}] * {len(DAY_HOURS)}D / total") for hour in DAY_HOURS]
     return (
         day_curves(local_demand, "demand_mwh")
         .where((lowest > 0) & (highest <= lowest.cast("decimal(19,0)") * MAX_SWING))
-        .withColumn("mean", total / len(DAY_HOURS))
-        .select("region", "local_day", F.array([F.expr(f"curve[{hour}] / mean") for hour in DAY_HOURS]).alias("shape"))
+        .withColumn("total", F.aggregate("curve", F.lit(0.0), lambda so_far, mwh: so_far + mwh))
+        .select("region", "local_day", F.array(shape).alias("shape"))
     )
 
 
 def cluster_days(local_demand: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Each day's `cluster_id` and its Euclidean `distance` to the cluster's mean. Earlier peaks get lower ids."""
+    """Each day's `cluster_id` and its Euclidean `distance` to the cluster's mean. Earlier peaks get lower ids.
+
+    No cluster is empty, and there are fewer only if there are fewer distinct shapes. Spark's k-means gives the start.
+    It can stop early or with too few centres, so the farthest shape seeds each missing one and the steps go on.
+    """
     shapes = materialize(day_shapes(local_demand), "day-shapes").withColumn("features", array_to_vector(F.col("shape")))
-    several_shapes = F.min(F.xxhash64("shape")) != F.max(F.xxhash64("shape"))
-    if not shapes.agg(several_shapes).first()[0]:
+    wanted = shapes.select(F.xxhash64("shape")).distinct().limit(clusters).count()
+    if wanted < 2:
         return shapes.select("region", "local_day", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
-    # K-means can end with a centre that no day is nearest to; another start cures that.
-    for attempt in range(RESTARTS):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=100, tol=1e-5, predictionCol="found").fit(shapes)
-        assigned = model.transform(shapes)
-        means = dict(assigned.groupBy("found").agg(Summarizer.mean(F.col("features"))).collect())
-        if len(means) == len(model.clusterCenters()):
-            break
-
-    in_order = sorted(means, key=lambda found: (means[found].argmax(), means[found].max()))
-    number = F.array_position(F.lit(in_order), F.col("found")).cast("int") - 1
-    own_mean = F.get(F.array([F.lit(means[found].toArray()) for found in in_order]), number)
-    gaps = F.zip_with("shape", own_mean, lambda value, mean: value - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
-    return assigned.select("region", "local_day", number.alias("cluster_id"), distance.alias("distance"))
+    centres = KMeans(k=wanted, seed=seed, maxIter=100, tol=1e-5).fit(shapes).clusterCenters()
+    for _ in range(MAX_STEPS):
+        centres = sorted(centres, key=lambda centre: (centre.argmax(), centre.max()))
+        nearest = F.array_position("to_centres", F.array_min("to_centres")).cast("int") - 1
+        assigned = shapes.withColumn("to_centres", _distances(centres)).withColumn("cluster_id", nearest)
+        found = assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect()
+        means = {cluster: mean.toArray() for cluster, mean in found}
+        measured = assigned.withColumn("to_means", _distances([means.get(*each) for each in enumerate(centres)]))
+        measured = measured.withColumn("distance", F.get("to_means", "cluster_id"))
+        misplaced = (F.array_min("to_means") < F.col("distance")).cast("int")
+        unsettled, farthest = measured.agg(F.avg(misplaced), F.max(F.struct("distance", "shape"))["shape"]).first()
+        if len(means) == wanted and unsettled <= UNSETTLED_SHARE:
+            return measured.select("region", "local_day", "cluster_id", "distance")
+        centres = [*means.values(), np.array(farthest)][:wanted]
+    raise RuntimeError(f"the day shapes did not settle into {wanted} clusters in {MAX_STEPS} steps")
+
+
+def _distances(points: Sequence[np.ndarray]) -> Column:
+    def to(point: np.ndarray) -> Column:
+        gaps = F.zip_with("shape", F.lit(point), lambda value, other: value - other)
+        return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap))
+
+    return F.array(*map(to, points))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.json_text import has_fragile_number, numbers_as_strings, numbers_restored
 from wattbook.functions.variants import is_json_string, json_string, json_whole_number, member, with_json
 from wattbook.functions.wire import parsed_once
 from wattbook.operators.validation import with_verdict
@@ -17,11 +18,11 @@ _ELEMENT_KEYS = ("period", "respondent", "type", "fueltype", "value", "value-uni
 _ELEMENT = "struct<" + ", ".join(f"`{key}`: variant" for key in _ELEMENT_KEYS) + ">"
 
 
-def gate_documents(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def gate_documents(files: DataFrame, datasets: Sequence[Dataset] = DATASETS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per `<dataset>_*.json[.gz]` file: its `verdict` and, if that is `ok`, its `fetched_at` and `data`.
 
     A file is `unreadable` if it is not one JSON object with a stamp and a data path, and has `wrong_types` if those
-    are not a string and an array. Files with other names are not ours and give no row.
+    are not a string and an array. Files with other names are not ours and give no row. Columns in `keep` stay.
     """
     name = F.col("file_name")
     ours = reduce(or_, (name.startswith(f"{dataset.name}_") for dataset in datasets))
@@ -39,6 +40,7 @@ def gate_documents(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
         F.when(ok, "ok").when(present, "wrong_types").otherwise("unreadable").alias("verdict"),
         F.when(ok, F.col("stamp")).alias("fetched_at"),
         F.when(ok, F.col("elements")).alias("data"),
+        *keep,
     )
 
 
@@ -49,7 +51,8 @@ def file_verdicts(files: DataFrame) -> DataFrame:
 
 def flatten(files: DataFrame) -> DataFrame:
     """Every element of the readable documents, unvalidated, with the stamp and place that rank its revision."""
-    return _elements(gate_documents(files).where(F.col("verdict") == "ok")).select(
+    readable = _elements(files, DATASETS).where(F.col("verdict") == "ok")
+    return readable.select(
         "file_name",
         "row_index",
         "dataset",
@@ -58,13 +61,13 @@ def flatten(files: DataFrame) -> DataFrame:
         "respondent",
         "kind",
         json_string(F.col("fields.value")).alias("value_text"),
-        F.to_json("element").alias("element"),
+        _element_text().alias("element"),
     )
 
 
 def document_readings(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """One reading per element, with its `file_name`, and one rejected reading at position -1 per bad file."""
-    checked = with_verdict(_elements(gate_documents(files, datasets)), json_whole_number(F.col("fields.value")))
+    checked = with_verdict(_elements(files, datasets), json_whole_number(F.col("fields.value")))
     verdict, no_object = F.col("verdict"), F.isnull("fields")
     bad_file = verdict != "ok"
     named_file = F.to_json(F.struct(F.col("file_name").alias("bronze_file")))
@@ -80,7 +83,7 @@ def document_readings(files: DataFrame, datasets: Sequence[Dataset] = DATASETS)
         "period_utc",
         "kind",
         "mwh",
-        F.when(bad_file, named_file).when(~F.col("valid"), F.to_json("element")).alias("raw"),
+        F.when(bad_file, named_file).when(~F.col("valid"), _element_text()).alias("raw"),
         F.when(bad_file, verdict).when(no_object, "row").otherwise(F.col("failed_fields")).alias("reason"),
         error.otherwise(F.col("error")).alias("error"),
     )
@@ -92,13 +95,26 @@ def document_rejects(files: DataFrame) -> DataFrame:
     return rejects.select("file_name", F.col("position").alias("row_index"), "dataset", "fetched_at", "raw", "reason")
 
 
-def _elements(documents: DataFrame) -> DataFrame:
+def _element_text() -> Column:
+    """The element as compact JSON with sorted keys, and with its numbers spelled as they came."""
+    return F.coalesce(numbers_restored(F.to_json("spelled")), F.to_json("element"))
+
+
+def _elements(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per element with its text fields, and one row of nulls per bad file. Only objects have `fields`.
 
     Taking text out of a variant is costly and the unit's name is never used, so any string there reads as empty text.
+    Parsing respells numbers such as `12.0`, so the few documents that have any are parsed again, as `spelled`.
     """
-    exploded = documents.where((F.col("verdict") != "ok") | (F.array_size("data") > 0)).select(
-        "file_name", "dataset", "verdict", "fetched_at", F.posexplode_outer("data").alias("row_index", "element")
+    documents = gate_documents(files, datasets, keep=["body"])
+    guarded = F.try_parse_json(F.when(has_fragile_number("body"), numbers_as_strings("body")))
+    spellings = F.coalesce(F.try_variant_get(guarded, f"$.{_DATA}", "array<variant>"), F.array().cast("array<variant>"))
+    pairs = F.posexplode_outer(F.arrays_zip("data", spellings.alias("spelled"))).alias("row_index", "pair")
+    about = ["file_name", "dataset", "verdict", "fetched_at"]
+    exploded = (
+        documents.where((F.col("verdict") != "ok") | (F.array_size("data") > 0))
+        .select(*about, pairs)
+        .select(*about, "row_index", F.col("pair.data").alias("element"), "pair.spelled")
     )
     fields = F.col("fields")
     kind = F.when(F.col("dataset") == DEMAND.name, fields[DEMAND.kind_field]).otherwise(fields[FUELMIX.kind_field])

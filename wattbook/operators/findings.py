@@ -10,11 +10,13 @@ from wattbook.functions.figures import (
     exact_ratio,
     high_hour,
     low_hour,
+    mean_of,
     percent_change,
     ranked_high,
     ranked_low,
     ranked_value,
     share_steps,
+    wide_sum,
 )
 from wattbook.operators.spans import Span, compared_spans, partials_by_span
 
@@ -22,7 +24,7 @@ _MEANS = ("avg_demand_mwh", "avg_share_pct")
 _FIGURES = (*_MEANS, "peak_hour", "peak_mwh", "belly_hour", "belly_mwh", "max_ramp_mwh")
 _BASELINES = {"prev": "previous", "yoy": "year_ago"}
 
-_Change = Callable[[Column, Column], Column]
+_Formula = Callable[[Column, Column], Column]
 
 
 def question_answers(hours: DataFrame, regions: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def preset_findings(hours: DataFrame, presets: Mapping[str, Span]) -> DataFrame:
     return _compared(
         _rounded_stats(hours, presets),
         ["preset", "region"],
-        demand_change=lambda now, then: F.bround(exact_ratio((now - then) * 1000, then * 10), 1),
+        demand_change=lambda now, then: F.bround(exact_ratio((now - then) * 1000, then * 10, digits=23), 1),
         share_change=lambda now, then: F.bround(now - then, 1),
     )
 
@@ -70,14 +72,16 @@ def preset_findings(hours: DataFrame, presets: Mapping[str, Span]) -> DataFrame:
 def custom_findings(hours: DataFrame, regions: DataFrame, span: Span) -> DataFrame:
     """The same comparison, unrounded, for any span with a start. A chosen region without data keeps a row of nulls."""
     spans = {(role,): window for role, window in span.with_baselines().items()}
-    stats = _window_stats(hours, spans, ["window_role"])
+    stats = _window_stats(hours, spans, ["window_role"], mean=lambda total, count: total.cast("double") / count)
     stats = stats.withColumns({mean: F.col(mean).cast("double") for mean in _MEANS})
     findings = _compared(stats, ["region"], percent_change, lambda now, then: now - then)
     return regions.select("region").join(findings, "region", "left")
 
 
-def _window_stats(hours: DataFrame, spans: Mapping[tuple[str, ...], Span], labels: Sequence[str]) -> DataFrame:
-    """One row per span and region with demand in it. The means are exact decimals."""
+def _window_stats(
+    hours: DataFrame, spans: Mapping[tuple[str, ...], Span], labels: Sequence[str], mean: _Formula = mean_of
+) -> DataFrame:
+    """One row per span and region with demand in it. By default the means are exact decimals."""
     partials = partials_by_span(
         hours,
         spans,
@@ -85,7 +89,7 @@ def _window_stats(hours: DataFrame, spans: Mapping[tuple[str, ...], Span], label
         keys=[],
         aggregates=[
             F.count("demand_mwh").alias("hours"),
-            F.sum("demand_mwh").alias("demand"),
+            wide_sum("demand_mwh").alias("demand"),
             F.count("renewable_share").alias("share_hours"),
             F.sum(share_steps()).alias("share"),
             F.max(ranked_high("demand_mwh")).alias("peak"),
@@ -96,7 +100,7 @@ def _window_stats(hours: DataFrame, spans: Mapping[tuple[str, ...], Span], label
     peak, belly = F.max("peak"), F.min("belly")
     return partials.groupBy(*labels, "region").agg(
         F.sum("hours").alias("demand_hours"),
-        exact_ratio(F.sum("demand"), F.sum("hours")).alias("avg_demand_mwh"),
+        mean(F.sum("demand"), F.sum("hours")).alias("avg_demand_mwh"),
         exact_ratio(F.sum("share"), F.sum("share_hours") * 100).alias("avg_share_pct"),
         high_hour(peak).alias("peak_hour"),
         ranked_value(peak).alias("peak_mwh"),
@@ -111,11 +115,11 @@ def _rounded_stats(hours: DataFrame, presets: Mapping[str, Span]) -> DataFrame:
     return _window_stats(hours, compared_spans(presets), ["preset", "window_role"]).withColumns(rounded)
 
 
-def _compared(stats: DataFrame, keys: list[str], demand_change: _Change, share_change: _Change) -> DataFrame:
+def _compared(stats: DataFrame, keys: list[str], demand_change: _Formula, share_change: _Formula) -> DataFrame:
     def of(role: str, figure: str) -> Column:
         return F.expr(f"max(CASE WHEN window_role = '{role}' THEN {figure} END)")
 
-    def changes(name: str, figure: str, change: _Change) -> list[Column]:
+    def changes(name: str, figure: str, change: _Formula) -> list[Column]:
         return [
             change(of("current", figure), of(role, figure)).cast("double").alias(name.format(short))
             for short, role in _BASELINES.items()

@@ -23,9 +23,8 @@ def revision_lag(rows: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame
     Most keys have a handful of versions, which one window compares. A key that a sample shows to have `crowded_rows`
     or more takes a longer way that never sorts it in one task. Both ways give the same counts.
     """
-    wire_key = F.xxhash64("dataset", "respondent", "period", "kind")
-    crowded = wire_key.isin(heavy_values(rows, wire_key, crowded_rows))
-    changes = _changes(_valid(rows.where(~crowded))).unionByName(_changes_by_minute(_valid(rows.where(crowded))))
+    usual, crowded = split_crowded(rows, crowded_rows)
+    changes = _changes(usual).unionByName(_changes_by_minute(crowded))
     age = F.col("age")
     band = F.when(age <= 24, "within_24h").when(age <= 48, "within_48h").when(age > 48, "later").otherwise("unknown")
     fetch_hour = hour_number(parse_hour(F.substring("fetched_at", 1, 13)))
@@ -51,8 +50,17 @@ def heavy_values(rows: DataFrame, value: Column, min_rows: int, most: int = 1000
     return [row.value for row in heavy]
 
 
-def _valid(rows: DataFrame) -> DataFrame:
-    return feed_readings(rows).where("valid")
+def split_crowded(rows: DataFrame, crowded_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The valid readings of wire rows: those of ordinary keys, and those of keys with about `crowded_rows` or more."""
+    wire_key = F.xxhash64("dataset", "respondent", "period", "kind")
+    crowded = wire_key.isin(heavy_values(rows, wire_key, crowded_rows))
+    return feed_readings(rows.where(~crowded)).where("valid"), feed_readings(rows.where(crowded)).where("valid")
+
+
+def versions_by_minute(readings: DataFrame) -> DataFrame:
+    """Each key's value per stamp, with the stamp's `minute`."""
+    versions = readings.groupBy(*READING_KEY, "fetched_at").agg(F.max_by("mwh", "position").alias("mwh"))
+    return versions.withColumn("minute", F.substring("fetched_at", 1, 16))
 
 
 def _changes(readings: DataFrame) -> DataFrame:
@@ -70,11 +78,7 @@ def _changes(readings: DataFrame) -> DataFrame:
 
 def _changes_by_minute(readings: DataFrame) -> DataFrame:
     """The same, compared within each minute of fetching and then from each minute's end to the next one's start."""
-    versions = (
-        readings.groupBy(*READING_KEY, "fetched_at")
-        .agg(F.max_by("mwh", "position").alias("mwh"))
-        .withColumn("minute", F.substring("fetched_at", 1, 16))
-    )
+    versions = versions_by_minute(readings)
     in_minute = Window.partitionBy(*READING_KEY, "minute").orderBy("fetched_at")
     change = F.abs(F.col("mwh") - F.lag("mwh").over(in_minute))
     minutes = (

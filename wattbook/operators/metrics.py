@@ -53,7 +53,8 @@ def generation_totals(fuelmix: DataFrame, renewables: Sequence[str] = RENEWABLE_
 def metric_columns(prefix: str = "") -> list[Column]:
     """Share, net load and ramp from the `hourly_sums` of `demand_mwh`, `total` and `renewable`, all under `prefix`.
 
-    An hour that lacks demand or generation has none of them, and gives the next hour no ramp.
+    An hour that lacks demand or generation has none of them, and gives the next hour no ramp. A ramp beyond 64 bits is
+    null too, so that one absurd value does not stop every region's report.
     """
 
     def net_load(of: str) -> Column:
@@ -64,7 +65,7 @@ def metric_columns(prefix: str = "") -> list[Column]:
     return [
         F.when(F.isnotnull(now), hour_share).alias(f"{prefix}renewable_share"),
         now.alias(f"{prefix}net_load_mwh"),
-        (now - before).alias(f"{prefix}ramp_mwh_per_h"),
+        F.try_subtract(now, before).alias(f"{prefix}ramp_mwh_per_h"),
     ]
 
 
@@ -72,8 +73,10 @@ def hourly_balance(demand: DataFrame, fuelmix: DataFrame, renewables: Sequence[s
     """All hours, straight from the two stored tables.
 
     One aggregation over both sums the fuels, matches them with demand and finds the hour before: one shuffle, no sort.
+    The total only divides, so it is summed as a double, which is exact below 2^53 and cannot overflow.
     """
-    output = fuelmix.select(*HOUR_KEY, gross().alias("total"), renewable(fuels=renewables).alias("renewable"))
+    total = gross().cast("double").alias("total")
+    output = fuelmix.select(*HOUR_KEY, total, renewable(fuels=renewables).alias("renewable"))
     both = demand.select(*HOUR_KEY, "demand_mwh").unionByName(output, allowMissingColumns=True)
     sums = hourly_sums(both, "demand_mwh", "total", "renewable")
     return sums.where(F.isnotnull("demand_mwh")).select(*HOUR_KEY, "demand_mwh", *metric_columns())

@@ -3,11 +3,15 @@
 from itertools import count, takewhile
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import hour_of_day
 
+# Up to this size, the rounding errors of a mean and a deviation stay far below this share of the deviation.
+_SAFE_VALUE = 2.0**31
+_MARGIN = 0.01
+
 
 def screen_outliers(demand: DataFrame, deviations: int = 4) -> DataFrame:
     """The rows that repeated sigma clipping removes, per region and UTC hour of day, with the `round_no` that did.
@@ -15,6 +19,8 @@ def screen_outliers(demand: DataFrame, deviations: int = 4) -> DataFrame:
     A large error widens the deviation enough to hide smaller ones, so clipping goes on until nothing is removed. A
     group has at most one row per calendar day, however large the table is. Each therefore runs to its own end after
     one shuffle, where a loop over the table would scan it again for as long as the slowest group takes.
+
+    Most groups lose nothing, which their mean, deviation and extremes show. Only the others are clipped, exactly.
     """
 
     def clip(ascending: list[int]) -> list[dict]:
@@ -42,9 +48,18 @@ def screen_outliers(demand: DataFrame, deviations: int = 4) -> DataFrame:
     if deviations < 1:
         raise ValueError("deviations must be at least 1")
     groups = demand.groupBy("region", hour_of_day("period_utc")).agg(
-        F.sort_array(F.collect_list(F.struct("demand_mwh", "period_utc"))).alias("days")
+        F.sort_array(F.collect_list(F.struct("demand_mwh", "period_utc"))).alias("days"),
+        _may_have_outlier(F.col("demand_mwh").cast("double"), deviations).alias("suspect"),
     )
     day = F.get("days", "place")
-    return groups.select("region", "days", F.inline(clipped("days.demand_mwh"))).select(
+    removed = groups.where("suspect").select("region", "days", F.inline(clipped("days.demand_mwh")))
+    return removed.select(
         "region", day["period_utc"].alias("period_utc"), day["demand_mwh"].alias("demand_mwh"), "round_no"
     )
+
+
+def _may_have_outlier(value: Column, deviations: int) -> Column:
+    """Aggregate: false only if no value can lie more than that many deviations from the mean."""
+    low, high, mean = F.min(value), F.max(value), F.avg(value)
+    far_out = F.greatest(high - mean, mean - low) > (1 - _MARGIN) * deviations * F.stddev_pop(value)
+    return far_out | (F.greatest(high, -low) > _SAFE_VALUE)

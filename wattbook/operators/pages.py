@@ -6,6 +6,7 @@ A fetch is the pages of one `run_id` and `dataset`. Bodies are reduced to a few
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.json_text import has_fragile_number, numbers_as_strings, numbers_restored
 from wattbook.functions.variants import json_whole_number, member, with_json, with_member_text, without_member
 from wattbook.functions.wire import parsed_once
 from wattbook.operators.ordered import with_sum_before
@@ -16,9 +17,14 @@ FETCH_KEY = ["run_id", "dataset"]
 # Where the source echoes the caller's secret.
 SECRET_PATH = ("request", "params", "api_key")
 
+_RESPONSE_MARK = '"wattbook:response:7f3a9c1e"'
+
 
 def page_verdicts(pages: DataFrame) -> DataFrame:
-    """One row per distinct page. It passes if `response.total` is a whole number and `response.data` lists objects."""
+    """One row per distinct page, with the number of its `copies`.
+
+    A page passes if `response.total` is a whole number and `response.data` lists objects.
+    """
     envelopes = parsed_once(
         with_json(pages, "body", "page"),
         claimed=json_whole_number(member("page", "response.total")),
@@ -27,7 +33,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
     total_ok = F.isnotnull("claimed")
     data_ok = F.forall("objects", lambda element: element.isNotNull()).eqNullSafe(True)
     passed = total_ok & data_ok
-    return envelopes.select(
+    return envelopes.groupBy(
         *API_PAGES.key,
         "attempts",
         total_ok.alias("total_ok"),
@@ -35,7 +41,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
         passed.alias("passed"),
         F.when(passed, F.col("claimed")).alias("total"),
         F.when(passed, F.array_size("objects")).cast("long").alias("row_count"),
-    ).distinct()
+    ).agg(F.count("*").alias("copies"))
 
 
 def with_row_offset(verdicts: DataFrame) -> DataFrame:
@@ -72,27 +78,41 @@ def run_totals(fetches: DataFrame) -> DataFrame:
     )
 
 
+def once_each(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row per page. Only the few that the verdicts show to have copies are sorted and shuffled for that."""
+    key = list(API_PAGES.key)
+    repeated = verdicts.groupBy(key).agg(F.sum("copies").alias("rows")).where("rows > 1").select(key)
+    single, copied = (pages.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(key))
+
+
 def scrubbed(pages: DataFrame) -> DataFrame:
     """Pages with `payload`, the body as compact JSON less the echoed secret, in place of `body`.
 
-    Nearly all of a body is its `response`, which is copied as it stands. Only the few other members are rebuilt.
+    Nearly all of a body is its `response`, which is taken out as text and put back. Only the few other members are
+    rebuilt. Numbers pass through as strings, so they keep their spelling and all their digits.
     """
+    text, response, mark = F.col("text"), F.col("response"), F.lit(_RESPONSE_MARK)
+    safe_body = F.when(has_fragile_number("body"), numbers_as_strings("body")).otherwise(F.col("body"))
+    guarded = parsed_once(pages, text=safe_body)
+    split = parsed_once(guarded, response=F.from_json(text, "response string")["response"])
+    parsed = with_json(split.withColumn("envelope", F.replace(text, response, mark)), "envelope", "page")
     has_secret = member("page", ".".join(SECRET_PATH)).isNotNull()
     others = without_member(member("page"), "response")
     others = F.when(has_secret, without_member(others, *SECRET_PATH)).otherwise(others)
-    payload = with_member_text(F.to_json(others), "response", F.from_json("body", "response string")["response"])
-    parsed = with_json(pages, "body", "page")
-    return parsed.withColumns({"key_removed": has_secret, "payload": payload}).drop("body", "page")
+    payload = numbers_restored(with_member_text(F.replace(F.to_json(others), mark, response), "response", response))
+    kept = [column for column in pages.columns if column != "body"]
+    return parsed.select(*kept, has_secret.alias("key_removed"), payload.alias("payload"))
 
 
 def bronze_documents(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The named, stamped documents to land.
+    """The named, stamped documents to land, for pages that come once each.
 
     A partial fetch was paid for, so it is kept and labelled; an aborted one is not. Only those two rare kinds are
     joined in, which keeps the other side of the join small.
     """
     unfinished = fetches.where(F.col("status") != "complete").select(*FETCH_KEY, "status")
-    rated = scrubbed(pages).dropDuplicates(list(API_PAGES.key)).join(unfinished, FETCH_KEY, "left")
+    rated = scrubbed(pages).join(unfinished, FETCH_KEY, "left")
     label = F.concat_ws("_", "window_label", "status")
     stamped = F.to_json(F.struct("fetched_at", label.alias("window")))
     return rated.where(~F.col("status").eqNullSafe("aborted")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import hour_of_day
-from wattbook.functions.figures import exact_ratio
+from wattbook.functions.figures import mean_of, wide_sum
 from wattbook.operators.spans import Span, partials_by_span
 
 DAY_HOURS = range(24)
@@ -24,9 +24,9 @@ def hourly_profile(demand: DataFrame, presets: Mapping[str, Span]) -> DataFrame:
         {(preset,): span for preset, span in presets.items()},
         ["preset"],
         keys=[hour_of_day("period_utc").alias("hour")],
-        aggregates=[F.count("*").alias("hours"), F.sum("demand_mwh").alias("demand")],
+        aggregates=[F.count("*").alias("hours"), wide_sum("demand_mwh").alias("demand")],
     )
-    mean = F.bround(exact_ratio(F.sum("demand"), F.sum("hours"))).cast("long")
+    mean = F.bround(mean_of(F.sum("demand"), F.sum("hours"))).cast("long")
     days = (
         partials.groupBy("preset", "region", "hour")
         .agg(mean.alias("mean"))
@@ -50,11 +50,11 @@ def seasonal_profile(local_demand: DataFrame) -> DataFrame:
     """Mean demand per region, season and local hour, also relative to the region's mean in that season."""
     season = F.floor(F.month("local_day") % 12 / 3).cast("int")
     cells = local_demand.groupBy("region", season.alias("season_no"), "local_hour").agg(
-        F.count("*").alias("demand_hours"), F.sum("demand_mwh").alias("demand")
+        F.count("*").alias("demand_hours"), wide_sum("demand_mwh").alias("demand")
     )
     whole_season = Window.partitionBy("region", "season_no")
-    mean = F.col("demand") / F.col("demand_hours")
-    season_mean = F.sum("demand").over(whole_season) / F.sum("demand_hours").over(whole_season)
+    mean = F.col("demand").cast("double") / F.col("demand_hours")
+    season_mean = F.sum("demand").over(whole_season).cast("double") / F.sum("demand_hours").over(whole_season)
     return cells.select(
         "region",
         F.get(F.lit(SEASONS), "season_no").alias("season"),

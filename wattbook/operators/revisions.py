@@ -10,7 +10,7 @@ from wattbook.functions.clock import day_of, month_of
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.validation import READING_KEY, feed_readings
 from wattbook.policy import DEMAND_KIND
-from wattbook.schemas import DEMAND, Dataset
+from wattbook.schemas import DEMAND, FUELMIX, Dataset
 from wattbook.session import shuffle_partitions
 
 WRITING_ACTIONS = ("inserted", "updated", "repaired")
@@ -35,7 +35,7 @@ def condense(readings: DataFrame) -> DataFrame:
     kept = [*READING_KEY, "raw", "error"]
     return (
         readings.groupBy(*kept, rejected_at)
-        .agg(_winner(readings), F.count_if("is_row").alias("elements"))
+        .agg(winner(readings), F.count_if("is_row").alias("elements"))
         .select(*kept, "winner.fetched_at", "winner.mwh", F.isnull("error").alias("valid"), "elements")
     )
 
@@ -49,7 +49,7 @@ def table_rows(winners: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_
 def convert(rows: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
     """The dataset's wire rows as one validated, flagged row per key."""
     readings = feed_readings(rows).where(valid_of(dataset))
-    winners = readings.groupBy("region", "period_utc", "kind").agg(_winner(readings))
+    winners = readings.groupBy("region", "period_utc", "kind").agg(winner(readings))
     return table_rows(winners.select("*", "winner.fetched_at", "winner.mwh"), dataset, rules)
 
 
@@ -57,7 +57,8 @@ def valid_of(dataset: Dataset) -> Column:
     return F.col("valid") & (F.col("dataset") == dataset.name)
 
 
-def _winner(readings: DataFrame) -> Column:
+def winner(readings: DataFrame) -> Column:
+    """Aggregate: the stamp, place and value of the reading that counts, as the struct `winner`."""
     return F.max(F.struct("fetched_at", *arrival_order(readings), "mwh")).alias("winner")
 
 
@@ -67,10 +68,25 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
     return apply_incoming(pairs, dataset).select(*dataset.table.columns, "action", "stored_mwh")
 
 
+def changed_rows(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of a batch that a merge writes, and whether each is `revalued`: a new key, or another value than before.
+
+    The stored rows are first narrowed to the batch's keys, so that a small batch does not shuffle them.
+    """
+    key = list(dataset.table.key)
+    pairs = _offered(incoming, dataset).join(stored.join(incoming.select(key), key, "left_semi"), key, "left")
+    revalued = ~F.col(dataset.measure).eqNullSafe(F.col(f"incoming_{dataset.measure}"))
+    applied = apply_incoming(pairs.withColumn("revalued", revalued), dataset)
+    return applied.where(is_written()).select(*dataset.table.columns, "revalued")
+
+
 def pair_up(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per key of either side: the table's columns as stored, and the batch's values as `incoming_<column>`."""
-    offered = incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
-    return in_shards(stored).join(in_shards(offered), [*dataset.table.key, "_shard"], "full_outer")
+    return stored.join(_offered(incoming, dataset), list(dataset.table.key), "full_outer")
+
+
+def _offered(incoming: DataFrame, dataset: Dataset) -> DataFrame:
+    return incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
 
 
 def in_shards(rows: DataFrame) -> DataFrame:
@@ -120,3 +136,7 @@ def long_form(table: DataFrame, dataset: Dataset) -> DataFrame:
         F.col(dataset.measure).alias("mwh"),
         *rest,
     )
+
+
+def both_in_long_form(demand: DataFrame, fuelmix: DataFrame) -> DataFrame:
+    return long_form(demand, DEMAND).unionByName(long_form(fuelmix, FUELMIX))

@@ -1,6 +1,6 @@
 """Time series for charts and exports: by hour, day, week and month."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,9 +23,10 @@ from wattbook.functions.figures import (
     ranked_high,
     ranked_value,
     share_steps,
+    wide_sum,
 )
-from wattbook.operators.metrics import HOUR_KEY, hourly_balance, hours_within, metric_rows
-from wattbook.operators.spans import Span, partials_by_span
+from wattbook.operators.metrics import HOUR_KEY, metric_rows
+from wattbook.operators.spans import EPOCH, HOUR, Span, partials_by_span
 
 
 def daily_series(hours: DataFrame) -> DataFrame:
@@ -87,26 +88,26 @@ def duck_days(hours: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def newest_metric_hours(demand: DataFrame, fuelmix: DataFrame, held: Span, count: int) -> list[int]:
+def newest_metric_hours(hours_in: Callable[[Span], DataFrame], held: Span, count: int) -> list[int]:
     """The hour numbers of the `count` newest hours that have metrics in any region, oldest first.
 
     They nearly always lie in the last few days, so all history is searched only when those days hold too few.
     """
     for span in (held.last_days(count // 24 + 2), held):
-        matched = metric_rows(hours_within(demand, fuelmix, span)).select(hour_number("period_utc").alias("hour"))
+        matched = metric_rows(hours_in(span)).select(hour_number("period_utc").alias("hour"))
         newest = matched.distinct().orderBy(F.desc("hour")).take(count)
         if len(newest) == count:
             break
     return sorted(row.hour for row in newest)
 
 
-def latest_series(demand: DataFrame, fuelmix: DataFrame, regions: DataFrame, held: Span, count: int) -> DataFrame:
+def latest_series(hours_in: Callable[[Span], DataFrame], regions: DataFrame, held: Span, count: int) -> DataFrame:
     """Every listed region at each of the newest metric hours. What is missing stays null."""
-    numbers = newest_metric_hours(demand, fuelmix, held, count)
+    numbers = newest_metric_hours(hours_in, held, count)
     periods = F.transform(F.lit(numbers).cast("array<long>"), hour_start)
     grid = regions.select("region", F.explode(periods).alias("period_utc"))
-    recent = F.col("period_utc") >= hour_start(F.lit(min(numbers, default=None)))
-    return grid.join(hourly_balance(demand.where(recent), fuelmix.where(recent)), HOUR_KEY, "left").select(
+    recent = Span(EPOCH + HOUR * numbers[0] if numbers else held.end, held.end)
+    return grid.join(hours_in(recent), HOUR_KEY, "left").select(
         *HOUR_KEY, "demand_mwh", (share_steps() / 100).alias("share_pct"), "net_load_mwh"
     )
 
@@ -124,14 +125,14 @@ def trend_buckets(hours: DataFrame, presets: Mapping[str, Span], held: Span) ->
         keys=[_day()],
         aggregates=[
             F.count("*").alias("hours"),
-            F.sum("demand_mwh").alias("demand"),
+            wide_sum("demand_mwh").alias("demand"),
             F.count("renewable_share").alias("share_hours"),
             F.sum(share_steps()).alias("share"),
         ],
     )
     bucket = F.when(F.col("grain") == "week", monday_of("day_utc")).otherwise(F.col("day_utc"))
     return partials.groupBy("preset", "region", bucket.alias("bucket_start"), "grain").agg(
-        (F.sum("demand") / F.sum("hours")).alias("avg_demand_mwh"),
+        (F.sum("demand").cast("double") / F.sum("hours")).alias("avg_demand_mwh"),
         F.try_divide(F.sum("share"), F.sum("share_hours") * 100).alias("avg_share_pct"),
     )
 

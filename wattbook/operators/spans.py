@@ -12,7 +12,7 @@ from wattbook import policy
 from wattbook.functions.clock import as_utc
 
 HOUR = timedelta(hours=1)
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _END_OF_CALENDAR = datetime.max.replace(tzinfo=timezone.utc)
 
 
@@ -65,16 +65,16 @@ class Span:
         }
 
 
-def held_span(rows: DataFrame) -> Span:
-    """From the oldest hour of a table to one hour after its newest; empty for an empty table.
+def held_span(rows: DataFrame, anchor: datetime | None = None) -> Span:
+    """From the oldest hour of a table to one hour after its newest, or to the `anchor`; empty for an empty table.
 
     Report windows hang on its end. Fetching it first makes them literals, which reach the Parquet scans.
     """
     oldest, newest = rows.agg(F.unix_seconds(F.min("period_utc")), F.unix_seconds(F.max("period_utc"))).first()
     if newest is None:
-        return Span(_EPOCH, _EPOCH)
-    until = min(timedelta(seconds=newest) + HOUR, _END_OF_CALENDAR - _EPOCH)
-    return Span(_EPOCH + timedelta(seconds=oldest), _EPOCH + until)
+        return Span(EPOCH, EPOCH)
+    end = as_utc(anchor) if anchor else EPOCH + min(timedelta(seconds=newest) + HOUR, _END_OF_CALENDAR - EPOCH)
+    return Span(min(EPOCH + timedelta(seconds=oldest), end), end)
 
 
 def preset_spans(held: Span, presets: Mapping[str, int | None] = policy.PRESET_DAYS) -> dict[str, Span]:

@@ -2,8 +2,8 @@
 
 import re
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 from wattbook import policy
 from wattbook.operators.metrics import derive_metrics
@@ -19,24 +19,35 @@ class QueryRefused(ValueError):
 def run_query(store: Store, text: str, row_cap: int = policy.SQL_ROW_CAP) -> DataFrame:
     """The first `row_cap` rows of one SELECT or WITH query, which names the tables as `schemas` does.
 
-    The text is only ever parsed as a subquery, where Spark's grammar admits no write, definition or second statement.
-    That prevents accidents. It is no sandbox: a query can reach whatever its session can.
+    The text is only ever run as a subquery, where Spark's grammar admits no write, definition or second statement.
+    That prevents accidents. It is no sandbox: a query can reach whatever its session can. The metrics are those of the
+    current tables, whether or not they have been derived yet.
     """
-    query = text.strip().rstrip(";")
-    if not _STARTS_AS_QUERY.match(query):
+    if not _STARTS_AS_QUERY.match(text):
         raise QueryRefused("only a SELECT or WITH query can be run")
-
-    demand, fuelmix = store.demand.read(), store.fuelmix.read()
-    tables = {
-        store.demand.spec.name: demand,
-        store.fuelmix.spec.name: fuelmix,
-        store.metrics.spec.name: store.metrics.read() if store.metrics.exists() else derive_metrics(demand, fuelmix),
-        store.quarantine.spec.name: store.quarantine.read(),
-        store.ledger.spec.name: store.ledger.read(),
-    }
+    tables = {table.spec.name: table.read() for table in store.main_tables}
+    if not store.metrics.is_current():
+        tables[store.metrics.spec.name] = derive_metrics(*(tables[table.spec.name] for table in store.metrics.sources))
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    literal = query.replace("{", "{{").replace("}", "}}")
     try:
-        return store.spark.sql(f"WITH {bindings} SELECT * FROM (\n{literal}\n)", **tables).limit(row_cap)
+        literal = _as_subquery(store.spark, text).replace("{", "{{").replace("}", "}}")
+        return store.spark.sql(f"WITH {bindings} {literal}", **tables).limit(row_cap)
     except AnalysisException as error:
         raise QueryRefused(f"not a single valid query: {error}") from error
+
+
+def _as_subquery(spark: SparkSession, text: str) -> str:
+    """Spark's parser checks, without running anything, that the text is one statement by itself and is a query.
+
+    A semicolon that ends it cannot stand in a subquery, so the text is cut back, from its last one on, until it can.
+    """
+    parse = spark._jsparkSession.sessionState().sqlParser().parsePlan
+    parse(text)
+    while True:
+        try:
+            parse(wrapped := f"SELECT * FROM (\n{text}\n)")
+            return wrapped
+        except ParseException:
+            if ";" not in text:
+                raise
+            text = text.rpartition(";")[0]

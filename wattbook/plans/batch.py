@@ -19,6 +19,7 @@ class Batch:
 
     readings: DataFrame
     rows_received: dict[Dataset, int]
+    rows_valid: dict[Dataset, int]
     months: dict[Dataset, frozenset[int]]
     rejects: int
     first_reject_stamp: str | None
@@ -40,6 +41,7 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
     figures = {"rejects": F.count("error"), "first": F.min(reject_stamp), "last": F.max(reject_stamp)}
     for dataset in datasets:
         figures[f"{dataset.name}_rows"] = F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements")))
+        figures[f"{dataset.name}_valid"] = F.count_if(valid_of(dataset))
         figures[f"{dataset.name}_months"] = F.collect_set(F.when(valid_of(dataset), month_of("period_utc")))
 
     observation = Observation()
@@ -50,6 +52,7 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
         yield Batch(
             readings=condensed,
             rows_received={dataset: measured[f"{dataset.name}_rows"] or 0 for dataset in datasets},
+            rows_valid={dataset: measured[f"{dataset.name}_valid"] for dataset in datasets},
             months={dataset: frozenset(measured[f"{dataset.name}_months"]) for dataset in datasets},
             rejects=measured["rejects"],
             first_reject_stamp=measured["first"],

@@ -1,6 +1,12 @@
 """Derive: from the stored demand and generation to the metrics table and the daily demand figures."""
 
-from wattbook.operators.metrics import derive_metrics
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattbook.functions.clock import day_of, shift_hours
+from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.series import daily_demand
 from wattbook.plans.runs import Run, log, record, utc_now
 from wattbook.sources.store import Store
@@ -8,48 +14,66 @@ from wattbook.sources.tables import in_months
 
 
 def derive(store: Store, run: Run | None = None, incremental: bool = False) -> int:
-    """Recompute all metrics, or with `incremental` only the outdated ones, and log it. Returns the rows written.
+    """Recompute all metrics, or with `incremental` only the outdated months, and log it. Returns the rows written.
 
     Both give the same table as long as the definitions stay the same. After changing one, recompute all.
     """
     started = utc_now()
-    rows = update_metrics(store) if incremental else _replace_metrics(store)
+    rows = update_metrics(store) if incremental else replace_metrics(store)
     record(store, run or Run(), started, {"stage": "derive", "rows_valid": rows, "rows_upserted": rows})
     return rows
 
 
-def update_metrics(store: Store) -> int:
-    """Recompute the metrics that changes to the stored tables have outdated. Returns the rows written.
+def replace_metrics(store: Store) -> int:
+    rows = store.metrics.replace(derive_metrics(store.demand.read(), store.fuelmix.read()))
+    if not rows:
+        log.warning("the metrics table is empty: no region has both demand and generation for the same hour")
+    return rows
 
-    A month's last hour gives the next month's first ramp. So the following months are rewritten too, and the preceding
-    ones are read.
-    """
-    months = store.metrics.outdated_months()
-    if months is None:
-        return _replace_metrics(store)
-    if not months:
+
+def update_metrics(store: Store) -> int:
+    """Recompute the months of metrics that changes to the stored tables have outdated. Returns the rows written."""
+    changes = store.metrics.outdated()
+    if changes is None:
+        return replace_metrics(store)
+    if not changes.months:
         return 0
-    affected = months | {_step(month, 1) for month in months}
-    needed = affected | {_step(month, -1) for month in months}
+    needed = _with_months_before(changes.months)
     metrics = derive_metrics(store.demand.read(needed), store.fuelmix.read(needed))
-    return store.metrics.replace_months(metrics.where(in_months(affected)))
+    return store.metrics.replace_months(metrics.where(in_months(changes.months)))
 
 
-def update_daily_demand(store: Store) -> int:
-    """Recompute the outdated months of `demand_daily`. A revision can lower a peak, so days are never patched."""
-    months = store.daily_demand.outdated_months()
-    if months is None:
-        return store.daily_demand.replace(daily_demand(store.demand.read()))
-    return store.daily_demand.replace_months(daily_demand(store.demand.read(months))) if months else 0
+def patch_metrics(store: Store) -> int:
+    """Like `update_metrics`, but for small changes: recompute only each written hour and the hour after it."""
+    changes = store.metrics.outdated()
+    if changes is None or changes.hours is None or not changes.months:
+        return update_metrics(store)
 
+    def around(*steps: int) -> DataFrame:
+        shifted = F.array(*(shift_hours("period_utc", step) for step in steps))
+        return changes.hours.distinct().select("region", F.explode(shifted).alias("period_utc")).distinct()
 
-def _replace_metrics(store: Store) -> int:
-    rows = store.metrics.replace(derive_metrics(store.demand.read(), store.fuelmix.read()))
-    if not rows:
-        log.warning("the metrics table is empty: no region has both demand and generation for the same hour")
-    return rows
+    months, needed = _with_months_before(changes.months), around(-1, 0, 1)
+    sources = (table.read(months).join(needed, HOUR_KEY, "left_semi") for table in (store.demand, store.fuelmix))
+    affected = derive_metrics(*sources).where(in_months(changes.months)).join(around(0, 1), HOUR_KEY, "left_semi")
+    return store.metrics.patch(affected)
+
+
+def update_daily_demand(store: Store) -> int:
+    """Recompute each region's days in which an hour was written. A revision can lower a peak, so a day is redone."""
+    changes = store.daily_demand.outdated()
+    if changes is None:
+        return store.daily_demand.replace(daily_demand(store.demand.read()))
+    if not changes.months:
+        return 0
+    demand = store.demand.read(changes.months)
+    if changes.hours is None:
+        return store.daily_demand.replace_months(daily_demand(demand))
+    stored, written = (rows.withColumn("day", day_of("period_utc")) for rows in (demand, changes.hours))
+    days = written.select("region", "day").distinct()
+    return store.daily_demand.patch(daily_demand(stored.join(days, ["region", "day"], "left_semi")))
 
 
-def _step(month: int, by: int) -> int:
-    year, index = divmod(month // 100 * 12 + month % 100 - 1 + by, 12)
-    return year * 100 + index + 1
+def _with_months_before(months: Collection[int]) -> set[int]:
+    """A month's first ramp needs the last hour of the month before."""
+    return {*months, *(month - 1 if month % 100 > 1 else month - 89 for month in months)}

@@ -5,19 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.operators.pages import bronze_documents, fetch_status, page_verdicts, run_totals
+from wattbook.operators.pages import bronze_documents, fetch_status, once_each, page_verdicts, run_totals
 from wattbook.operators.selection import LoadWindow, labelled_rows
-from wattbook.plans.runs import Run, record, record_rows, utc_now
-from wattbook.schemas import DATASETS, Dataset
-from wattbook.sources.bronze import Bronze
-from wattbook.sources.scratch import materialize
+from wattbook.plans.runs import Run, record, record_ingests, utc_now
+from wattbook.schemas import API_PAGES, DATASETS, INGESTED_PAGES, Dataset
+from wattbook.sources.scratch import materialize, temporary_table
 from wattbook.sources.store import Store
 
 
-def land_pages(bronze: Bronze, pages: DataFrame) -> DataFrame:
-    """Land the pages of every fetch that was not aborted, without the secret. Returns each fetch's status."""
-    fetches = materialize(fetch_status(page_verdicts(pages)), "fetches")
-    bronze.land_pages(bronze_documents(pages, fetches))
+def land_pages(store: Store, pages: DataFrame) -> DataFrame:
+    """Land the pages of every fetch that was not aborted, without the secret. Returns their runs' fetches, rated.
+
+    A run's pages may come in several goes, so it is judged on all that the store has seen of it. A page lands once, and
+    keeps the label that it had then.
+    """
+    seen = store.log(INGESTED_PAGES)
+    with temporary_table(page_verdicts(pages), "verdicts") as verdicts:
+        earlier = seen.read().join(verdicts, "run_id", "left_semi")
+        best = F.max(F.struct("passed", *INGESTED_PAGES.values)).alias("best")
+        known = verdicts.select(INGESTED_PAGES.columns).unionByName(earlier).groupBy(*API_PAGES.key).agg(best)
+        fetches = materialize(fetch_status(known.select(*API_PAGES.key, "best.*")), "fetches")
+        store.bronze.land_pages(bronze_documents(once_each(pages, verdicts), fetches))
+        seen.append_new(verdicts)
     return fetches
 
 
@@ -27,8 +36,8 @@ def ingest_pages(
     """Land the chosen datasets' pages and log each of their runs, those that stopped early too. Returns the runs."""
     started = utc_now()
     chosen = pages.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
-    runs = run_totals(land_pages(store.bronze, chosen))
-    record_rows(store, runs, started, code_version)
+    runs = run_totals(land_pages(store, chosen))
+    record_ingests(store, runs, started, code_version)
     return runs
 
 

@@ -1,8 +1,10 @@
 """The stages put together: the routine refresh, the backfill, a manual load and the rebuild."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.operators.documents import document_readings
@@ -11,19 +13,28 @@ from wattbook.plans.derive import derive
 from wattbook.plans.ingest import ingest_rows
 from wattbook.plans.report import publish_report
 from wattbook.plans.runs import Run
-from wattbook.plans.transform import bronze_readings, load_readings, transform_pending
+from wattbook.plans.transform import Load, bronze_readings, load_readings, transform_pending
+from wattbook.schemas import DATASETS, Dataset
 from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.store import Store
 
 
 def load_windows(
-    store: Store, feed: DataFrame, regions: DataFrame, windows: list[LoadWindow], run: Run, incremental: bool = False
-) -> None:
-    """Land the feed's rows of the windows, merge them and recompute the metrics, all or `incremental`."""
-    ingest_rows(store, feed, regions, windows, run)
-    transform_pending(store, run)
+    store: Store,
+    feed: DataFrame,
+    regions: DataFrame,
+    windows: list[LoadWindow],
+    run: Run,
+    incremental: bool = False,
+    datasets: Sequence[Dataset] = DATASETS,
+) -> dict[Dataset, Load]:
+    """Land the chosen datasets' rows of the windows, merge them and recompute the metrics, all or `incremental`."""
+    chosen = feed.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
+    ingest_rows(store, chosen, regions, windows, run)
+    loaded = transform_pending(store, run, datasets)
     derive(store, run, incremental)
+    return loaded
 
 
 def refresh(

@@ -1,4 +1,7 @@
-"""Bringing stored rows up to the current schema and quality policy. Months that need nothing are not rewritten."""
+"""Looking after stored tables: fingerprints, and bringing rows up to the current schema and quality policy.
+
+Months that need nothing are not rewritten.
+"""
 
 from functools import partial, reduce
 
@@ -6,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
-from wattbook.operators.audit import outdated_flags
+from wattbook.operators.audit import checksum, outdated_flags
 from wattbook.schemas import DATASETS, Dataset
 from wattbook.session import concurrently
 from wattbook.sources.store import Store
 from wattbook.sources.tables import MonthlyTable
 
 
+def fingerprint(store: Store, table_name: str) -> DataFrame:
+    """One row: `table_name`, with the `row_count` and `checksum` of that table as it is stored now."""
+    return checksum(store.table_named(table_name).read()).select(F.lit(table_name).alias("table_name"), "*")
+
+
 def migrate(table: MonthlyTable) -> list[int]:
     """Give rows that are older than the flags column empty flags on disk. Returns the months rewritten.
 
@@ -20,7 +28,7 @@ def migrate(table: MonthlyTable) -> list[int]:
     """
     months = _months_of(table, table.read_as_stored().where(F.isnull("quality_flags")))
     if months:
-        table.replace_months(table.read(months))
+        table.replace_months(table.read(months), same_values=True)
     return months
 
 
@@ -35,7 +43,7 @@ def _repair(store: Store, dataset: Dataset, rules: FlagRules) -> DataFrame:
     outdated = outdated_flags(table.read(), dataset, rules)
     months = _months_of(table, outdated)
     if months:
-        table.replace_months(table.read(months).withColumn("quality_flags", rules.of_table(dataset)))
+        table.replace_months(table.read(months).withColumn("quality_flags", rules.of_table(dataset)), same_values=True)
     return outdated
 
 

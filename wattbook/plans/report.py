@@ -5,6 +5,7 @@ Each run writes a complete edition, `<folder>/v<number>-.../<part>/`, which then
 
 from contextlib import nullcontext
 from dataclasses import asdict
+from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -41,18 +42,23 @@ MARTS = {
 }
 
 
-def publish_report(store: Store, regions: DataFrame, folder: str, run: Run | None = None) -> dict[str, DataFrame]:
-    """Publish the listed regions' four marts, their windows and the quality panel. Returns scans of all parts."""
+def publish_report(
+    store: Store, regions: DataFrame, folder: str, run: Run | None = None, anchor: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Publish the listed regions' four marts, their windows and the quality panel. Returns scans of all parts.
+
+    Windows end at the `anchor`, or else after the newest demand hour. Outdated metrics are derived afresh, not used.
+    """
     started = utc_now()
     demand, fuelmix = store.demand.read(), store.fuelmix.read()
-    held = held_span(demand)
+    held = held_span(demand, anchor)
     panel = {
         "windows": _windows(store.spark, held),
         "coverage": coverage(demand),
         "quality": audit.quality_summary(demand, fuelmix, store.quarantine.read()),
         "runs": audit.recent_runs(store.ledger.read(), policy.REPORT_RUNS).drop("in_report"),
     }
-    if store.metrics.exists():
+    if store.metrics.is_current():
         source = nullcontext(store.metrics.read())
     else:
         source = temporary_table(derive_metrics(demand, fuelmix), "metrics")
@@ -76,7 +82,7 @@ def current_edition(spark: SparkSession, folder: str) -> str | None:
 
 
 def control_totals(published: dict[str, DataFrame]) -> DataFrame:
-    """Entries and summed demand per mart and region, to reconcile what was published with the store."""
+    """Entries and summed demand per mart and region, to reconcile with the store. A sum beyond 64 bits is null."""
     entries = (
         published[name].select(F.lit(name).alias("mart"), "region", F.col(mart.summed).alias("mwh"))
         for name, mart in MARTS.items()
@@ -84,7 +90,7 @@ def control_totals(published: dict[str, DataFrame]) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, entries)
         .groupBy("mart", "region")
-        .agg(F.count("*").alias("entries"), F.sum("mwh").alias("demand_sum_mwh"))
+        .agg(F.count("*").alias("entries"), F.try_sum("mwh").alias("demand_sum_mwh"))
     )
 
 

@@ -6,7 +6,7 @@ import secrets
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.sources.inputs import literal_rows
@@ -34,21 +34,28 @@ class Run:
 
 
 def record(store: Store, run: Run, started: datetime, *entries: dict) -> None:
-    """Log finished stages. Each entry has `stage`, any counters and, if it is not the run's own, a `run_id`."""
+    """Log finished stages. Each entry has `stage`, any counters and, if it is not the run's own, a `run_id`.
+
+    Unused counters are 0, and a run's stage is never logged twice.
+    """
     entries = [{"run_id": run.run_id, **entry} for entry in entries]
     columns = ", ".join(["run_id string", "stage string", *(f"{counter} long" for counter in COUNTERS)])
     same_runs = F.col("run_id").isin([entry["run_id"] for entry in entries])
-    record_rows(store, literal_rows(store.spark, entries, columns), started, run.code_version, same_runs)
+    rows = _ledger_rows(literal_rows(store.spark, entries, columns), started, run.code_version)
+    store.ledger.append_new(rows, among=same_runs)
     for entry in entries:
         log.info("%s", json.dumps(entry))
 
 
-def record_rows(
-    store: Store, entries: DataFrame, started: datetime, code_version: str, among: Column | None = None
-) -> None:
-    """Log a frame of such entries. Unused counters are 0, and a run's stage is never logged twice."""
+def record_ingests(store: Store, runs: DataFrame, started: datetime, code_version: str) -> None:
+    """Log a frame of ingest runs' totals, but for those that the ledger shows with the same totals already."""
+    totals = ["run_id", "stage", "rows_received", "api_calls"]
+    store.ledger.append(_ledger_rows(runs.join(store.ledger.read(), totals, "left_anti"), started, code_version))
+
+
+def _ledger_rows(entries: DataFrame, started: datetime, code_version: str) -> DataFrame:
     zero = F.lit(0).cast("long")
-    rows = entries.withColumns(
+    return entries.withColumns(
         {
             **{name: F.coalesce(name, zero) if name in entries.columns else zero for name in COUNTERS},
             "started_at": F.lit(started),
@@ -56,4 +63,3 @@ def record_rows(
             "runtime_seconds": F.lit(round((utc_now() - started).total_seconds(), 3)),
         }
     )
-    store.ledger.append_new(rows, among=among)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
@@ -16,7 +16,7 @@ from wattbook.operators.revisions import table_rows, valid_of
 from wattbook.operators.validation import feed_readings
 from wattbook.plans.batch import Batch, staged_batch
 from wattbook.plans.runs import Run, log, record, utc_now
-from wattbook.plans.upsert import Merged, merge_months, replace_table
+from wattbook.plans.upsert import Merged, merge_changes, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently
 from wattbook.sources.bronze import Bronze
@@ -25,23 +25,32 @@ from wattbook.sources.store import Store
 
 @dataclass(frozen=True)
 class Load:
-    """What loading one dataset did."""
+    """What loading one dataset did. The counts include what earlier attempts of the same run wrote."""
 
     rows_received: int
+    rows_valid: int
     rows_quarantined: int
+    rows_upserted: int
     merged: Merged
 
 
 def quarantine_rejects(store: Store, readings: DataFrame, run_id: str, among: Column | None = None) -> dict[str, int]:
-    """Quarantine the rejects that were never seen, and count them by dataset. One that both have counts for demand."""
+    """Quarantine the rejects that were never seen, and count by dataset those that this run was the first to see.
+
+    One that both datasets have counts for demand. `among` narrows the stored rejects to those that could be the same.
+    """
     unique = (
         readings.where(~F.col("valid"))
         .groupBy(*QUARANTINE.key)
         .agg(F.min(F.struct("dataset", "error")).alias("first"))
         .select(F.lit(run_id).alias("run_id"), *QUARANTINE.key, "first.dataset", "first.error")
     )
-    by_dataset = [F.count_if(F.col("dataset") == dataset.name).alias(dataset.name) for dataset in DATASETS]
-    return store.quarantine.append_new(unique, *by_dataset, among=among)
+    stored = store.quarantine.read().where(F.lit(True) if among is None else among)
+    looked_up = unique.join(stored.selectExpr(*QUARANTINE.key, "run_id AS first_run"), list(QUARANTINE.key), "left")
+    ours, observation = F.coalesce("first_run", "run_id") == run_id, Observation()
+    by_dataset = [F.count_if(ours & (F.col("dataset") == dataset.name)).alias(dataset.name) for dataset in DATASETS]
+    store.quarantine.append(looked_up.observe(observation, *by_dataset).where(F.isnull("first_run")))
+    return observation.get
 
 
 def load_readings(
@@ -60,8 +69,9 @@ def load_readings(
 
     def write_table(batch: Batch, dataset: Dataset) -> Merged:
         rows = table_rows(batch.readings.where(valid_of(dataset)), dataset, rules)
-        write = replace_table if replace else merge_months
-        return write(store, dataset, rows, batch.months[dataset])
+        if replace:
+            return replace_table(store, dataset, rows)
+        return merge_changes(store, dataset, rows, batch.months[dataset], run.run_id)
 
     def write_rejects(batch: Batch) -> dict[str, int]:
         return quarantine_rejects(store, batch.readings, run.run_id, batch.has_reject_stamp()) if batch.rejects else {}
@@ -70,7 +80,13 @@ def load_readings(
         table_writes = [partial(write_table, batch, dataset) for dataset in datasets]
         *merges, quarantined = concurrently(store.spark, *table_writes, partial(write_rejects, batch))
     loads = {
-        dataset: Load(batch.rows_received[dataset], quarantined.get(dataset.name, 0), merged)
+        dataset: Load(
+            rows_received=batch.rows_received[dataset],
+            rows_valid=batch.rows_valid[dataset],
+            rows_quarantined=quarantined.get(dataset.name, 0),
+            rows_upserted=merged.rows_written if replace else store.table_of(dataset).rows_written_by(run.run_id),
+            merged=merged,
+        )
         for dataset, merged in zip(datasets, merges)
     }
     record(store, run, started, *(_ledger_entry(dataset, load) for dataset, load in loads.items()))
@@ -91,11 +107,11 @@ def transform(
     return load_readings(store, readings, run or Run(), datasets, rules)
 
 
-def transform_pending(store: Store, run: Run) -> dict[Dataset, Load]:
-    """Load only the landed wire rows that are not in the store yet, including those of a run that stopped."""
-    landings = store.bronze.pending_landings()
-    loads = load_readings(store, feed_readings(store.bronze.rows(landings)), run)
-    store.bronze.mark_loaded(landings)
+def transform_pending(store: Store, run: Run, datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, Load]:
+    """Load only the datasets' landed wire rows that are not in the store yet, including those of a run that stopped."""
+    landings = store.bronze.pending_landings(datasets)
+    loads = load_readings(store, feed_readings(store.bronze.rows(landings)), run, datasets)
+    store.bronze.mark_loaded(landings, datasets)
     return loads
 
 
@@ -109,7 +125,7 @@ def _ledger_entry(dataset: Dataset, load: Load) -> dict:
     return {
         "stage": f"transform_{dataset.name}",
         "rows_received": load.rows_received,
-        "rows_valid": load.merged.rows_offered,
+        "rows_valid": load.rows_valid,
         "rows_quarantined": load.rows_quarantined,
-        "rows_upserted": load.merged.rows_written,
+        "rows_upserted": load.rows_upserted,
     }

@@ -3,33 +3,30 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_of
-from wattbook.operators.revisions import in_shards, is_written, merge
+from wattbook.functions.clock import month_of, shift_hours
+from wattbook.operators.revisions import changed_rows, in_shards, merge
 from wattbook.plans.runs import log
 from wattbook.schemas import Dataset
-from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
-from wattbook.sources.tables import MonthlyTable, in_months
+from wattbook.sources.tables import PATCH, MonthlyTable
 
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did. `rewritten` scans the months that it changed, with each row's `action`."""
+    """What a merge did. `written` scans the rows that it inserted, updated or repaired, if there were any."""
 
-    rows_offered: int = 0
     rows_written: int = 0
-    changed_months: frozenset[int] = frozenset()
-    rewritten: DataFrame | None = None
+    written: DataFrame | None = None
 
     def with_rest_of(self, table: MonthlyTable) -> DataFrame:
         """The whole table, marking the rows that this merge has `written`."""
-        rest = table.read(without=self.changed_months).withColumn("written", F.lit(False))
-        if self.rewritten is None:
-            return rest
-        return rest.unionByName(self.rewritten.withColumn("written", is_written()).drop("action"))
+        if self.written is None:
+            return table.read().withColumn("written", F.lit(False))
+        marks = self.written.select(*table.spec.key, F.lit(True).alias("written"))
+        return table.read().join(marks, list(table.spec.key), "left").fillna({"written": False})
 
 
 @dataclass(frozen=True)
@@ -40,50 +37,44 @@ class Upsert:
     table: DataFrame
 
 
-def merge_months(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int]) -> Merged:
+def merge_changes(
+    store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int], run_id: str | None = None
+) -> Merged:
     """Merge rows with unique keys, which fall in `months`, into the dataset's table.
 
-    Only those months are read, and of them only the ones in which a row changed get a new version.
+    Only those months are read, and only the rows that change are written, as a patch. A new value outdates what was
+    derived for its hour and the next; a new stamp or flag alone outdates nothing.
     """
     if not months:
         return Merged()
     table = store.table_of(dataset)
-    merged = merge(table.read(months), incoming, dataset).drop("stored_mwh")
-    draft, figures = table.stage(
-        merged,
-        F.count_if(F.col("action") != "untouched").alias("offered"),
-        F.count_if(is_written()).alias("written"),
-        F.collect_set(F.when(is_written(), F.col("month"))).alias("changed"),
-    )
-    if not figures["changed"]:
+    outdated = {
+        name: F.collect_set(F.when(F.col("revalued"), month_of(shift_hours("period_utc", hours)))).alias(name)
+        for hours, name in enumerate(("own_months", "next_months"))
+    }
+    changes = in_shards(changed_rows(table.read(months), incoming, dataset))
+    draft, figures = table.stage(changes, *outdated.values(), kind=PATCH)
+    if not figures["rows"]:
         draft.discard()
-        return Merged(figures["offered"])
-    draft.keep_only({f"month={month}" for month in figures["changed"]})
-    draft.publish()
-    rewritten = store.spark.read.schema(merged.schema).parquet(draft.path).drop("month")
-    return Merged(figures["offered"], figures["written"], frozenset(figures["changed"]), rewritten)
+        return Merged()
+    outdates = sorted({month for name in outdated for month in figures[name]})
+    table.publish(draft, run_id, rows=figures["rows"], outdates=outdates)
+    table.fold()
+    return Merged(figures["rows"], store.spark.read.schema(dataset.table.schema).parquet(draft.path).drop("month"))
 
 
 def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
-    """Merge rows that are converted already, one per key, into the dataset's table."""
-    observation = Observation()
-    months_seen = F.collect_set(month_of("period_utc")).alias("months")
-    incoming = materialize(incoming.observe(observation, months_seen), "incoming")
-    months, stored = set(observation.get["months"]), store.table_of(dataset)
-    merged = merge_months(store, dataset, incoming, months)
-    log.info("%s: %d of %d rows written", dataset.table.name, merged.rows_written, merged.rows_offered)
-
-    table = stored.read(without=months).withColumn("action", F.lit("untouched"))
-    if merged.rewritten is not None:
-        table = table.unionByName(merged.rewritten)
-    if unchanged := months - merged.changed_months:
-        declined = merge(stored.read(unchanged), incoming.where(in_months(unchanged)), dataset)
-        table = table.unionByName(declined.drop("stored_mwh"))
-    return Upsert(merged.rows_written, table)
-
-
-def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int]) -> Merged:
-    """Like `merge_months` into an empty table: whatever was stored takes no part and is gone afterwards."""
+    """Merge rows that are converted already, one per key, into the dataset's table.
+
+    They are scanned several times, so they should be stored rows rather than a costly plan.
+    """
+    before = store.table_of(dataset).read()
+    merged = merge_changes(store, dataset, incoming, incoming.agg(F.collect_set(month_of("period_utc"))).first()[0])
+    log.info("%s: %d rows written", dataset.table.name, merged.rows_written)
+    return Upsert(merged.rows_written, merge(before, incoming, dataset).drop("stored_mwh"))
+
+
+def replace_table(store: Store, dataset: Dataset, incoming: DataFrame) -> Merged:
+    """Like `merge_changes` into an empty table: whatever was stored takes no part and is gone afterwards."""
     table = store.table_of(dataset)
-    rows = table.replace(in_shards(incoming))
-    return Merged(rows, rows, frozenset(months), table.read().withColumn("action", F.lit("inserted")))
+    return Merged(table.replace(in_shards(incoming)), table.read())

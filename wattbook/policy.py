@@ -23,9 +23,8 @@ BACKFILL_MONTHS = 13
 PRESET_DAYS = {"7d": 7, "30d": 30, "90d": 90, "6m": 182, "12m": 365, "all": None}
 YEAR = timedelta(days=365)
 
-# Trends are daily up to this many days and weekly beyond. A chart of them has room for this many regions.
+# Trends are daily up to this many days and weekly beyond.
 DAILY_TREND_MAX_DAYS = 120
-CHART_MAX_REGIONS = 50
 
 # How far back the dashboard, the hourly explorer and the live chart look unless told otherwise.
 DASHBOARD_DAYS = 90
@@ -38,6 +37,9 @@ ALERT_MIN_ROWS = 10
 ALERT_RATE_FACTOR = 3
 ALERT_BASELINE_DAYS = 7
 
+# A log change of demand from one day to the next beyond this, about 50%, is taken for a meter error by the forecast.
+PLAUSIBLE_LOG_CHANGE = 0.4
+
 # What a million homes use in an hour.
 MWH_PER_MILLION_HOMES = 1300
 

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattbook import policy
 from wattbook.models import forecasts, shapes, trend
 from wattbook.operators import fuels, metrics, profiles, sketches
 from wattbook.operators.regions import only_listed, with_local_time
 from wattbook.operators.spans import held_span
+from wattbook.queries.hours import hours_of
 from wattbook.sources.inputs import Inputs, Tables, open_tables
 
 
@@ -27,7 +29,7 @@ def fuel_vocabulary(spark: SparkSession, tables: Tables) -> DataFrame:
 def share_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many points each region's renewable share shifts per year, apart from the seasons."""
     inputs = open_tables(spark, tables)
-    return trend.share_trend(metrics.hourly_balance(inputs.demand, inputs.fuelmix))
+    return trend.share_trend(hours_of(inputs))
 
 
 def seasonal_profile(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -53,7 +55,7 @@ def approx_load_duration(spark: SparkSession, tables: Tables) -> DataFrame:
 def duck_curve_depth(spark: SparkSession, tables: Tables) -> DataFrame:
     """The depth of the midday valley and the steepest evening ramp, per listed region and local day."""
     inputs = open_tables(spark, tables)
-    hours = metrics.hourly_balance(inputs.demand, inputs.fuelmix)
+    hours = hours_of(inputs)
     return profiles.duck_curve_depth(with_local_time(hours, inputs.regions))
 
 
@@ -66,27 +68,33 @@ def storage_cycles(spark: SparkSession, tables: Tables) -> DataFrame:
 def approx_ramp_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The spread of net-load ramps by local hour over all listed regions."""
     inputs = open_tables(spark, tables)
-    derived = metrics.derive_metrics(inputs.demand, inputs.fuelmix)
+    derived = metrics.metric_rows(hours_of(inputs))
     return sketches.ramp_percentiles(with_local_time(derived, inputs.regions))
 
 
-def demand_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, tables: Tables, max_log_change: float = policy.PLAUSIBLE_LOG_CHANGE
+) -> DataFrame:
     """Day-ahead demand forecasts for the newest week, from a model trained on the time before it."""
     inputs = open_tables(spark, tables)
-    return forecasts.demand_backtest(inputs.demand, inputs.regions, held_span(inputs.demand))
+    held = held_span(inputs.demand, inputs.anchor)
+    return forecasts.demand_backtest(inputs.demand, inputs.regions, held, max_log_change)
 
 
-def demand_outlook(spark: SparkSession, tables: Tables) -> DataFrame:
+def demand_outlook(
+    spark: SparkSession, tables: Tables, max_log_change: float = policy.PLAUSIBLE_LOG_CHANGE
+) -> DataFrame:
     """The same model's forecast for the 24 hours that follow the stored data."""
     inputs = open_tables(spark, tables)
-    return forecasts.demand_outlook(inputs.demand, inputs.regions, held_span(inputs.demand))
+    held = held_span(inputs.demand, inputs.anchor)
+    return forecasts.demand_outlook(inputs.demand, inputs.regions, held, max_log_change)
 
 
 def renewable_share_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Day-ahead forecasts of the renewable share for the newest week, from a model trained on the time before it."""
     inputs = open_tables(spark, tables)
-    hours = only_listed(metrics.hourly_balance(inputs.demand, inputs.fuelmix), inputs.regions)
-    return forecasts.share_backtest(hours, held_span(inputs.demand))
+    hours = only_listed(hours_of(inputs), inputs.regions)
+    return forecasts.share_backtest(hours, held_span(inputs.demand, inputs.anchor))
 
 
 def _local_demand(inputs: Inputs) -> DataFrame:

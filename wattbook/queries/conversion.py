@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wattbook.operators import lag, provenance, sketches
 from wattbook.operators.audit import replay_checksums
 from wattbook.operators.documents import document_readings
-from wattbook.operators.revisions import convert, long_form, merge
+from wattbook.operators.revisions import both_in_long_form, convert, merge
 from wattbook.operators.validation import invalid_rows
+from wattbook.plans.history import write_history
 from wattbook.plans.upsert import upsert
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
 from wattbook.sources.inputs import Inputs, Tables, open_tables
+from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
 
 
@@ -37,12 +39,12 @@ def convert_fuelmix(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def upsert_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the demand feed into the stored table and return it with what happened to each row."""
-    return upsert(Store.scratch(spark, base=folder), DEMAND, convert_demand(spark, folder)).table
+    return _upserted(spark, folder, DEMAND)
 
 
 def upsert_fuelmix(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the generation feed into the stored table and return it with what happened to each row."""
-    return upsert(Store.scratch(spark, base=folder), FUELMIX, convert_fuelmix(spark, folder)).table
+    return _upserted(spark, folder, FUELMIX)
 
 
 def table_checksum(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -64,10 +66,17 @@ def revision_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     return lag.revision_lag(open_tables(spark, tables).feed())
 
 
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the table of every value that the feeds gave for an hour, with the fetches in which it held."""
+    store = Store.scratch(spark)
+    write_history(store, Inputs(spark, folder).feed())
+    return store.history.read()
+
+
 def trace_to_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stored values beside the landed elements that they came from."""
     inputs = open_tables(spark, tables)
-    stored = long_form(inputs.demand, DEMAND).unionByName(long_form(inputs.fuelmix, FUELMIX))
+    stored = both_in_long_form(inputs.demand, inputs.fuelmix)
     return provenance.trace_to_originals(stored, document_readings(inputs.files))
 
 
@@ -78,3 +87,8 @@ def approx_feed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def _converted(inputs: Inputs, dataset: Dataset) -> DataFrame:
     return convert(inputs.feed(dataset), dataset)
+
+
+def _upserted(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    incoming = materialize(_converted(Inputs(spark, folder), dataset), "converted")
+    return upsert(Store.scratch(spark, base=folder), dataset, incoming).table

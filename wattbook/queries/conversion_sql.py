@@ -67,3 +67,22 @@ JOIN (SELECT *, respondent AS region FROM {CHECKED_ELEMENTS} WHERE len(problems)
     USING (dataset, region, period_utc, kind, fetched_at)
 QUALIFY row_number() OVER (PARTITION BY dataset, region, period_utc, kind ORDER BY {FILE_ORDER}) = 1
 """
+
+REVISION_HISTORY = f"""
+WITH versions AS (
+    SELECT dataset, respondent AS region, period_utc, kind, fetched_at, arg_max(mwh, row_id) AS mwh
+    FROM {CHECKED_FEEDS} WHERE len(problems) = 0 GROUP BY ALL
+), compared AS (
+    SELECT *, mwh IS DISTINCT FROM lag(mwh) OVER (
+        PARTITION BY dataset, region, period_utc, kind ORDER BY fetched_at) AS differs
+    FROM versions
+), numbered AS (
+    SELECT *, CAST(count(*) FILTER (differs) OVER (
+        PARTITION BY dataset, region, period_utc, kind ORDER BY fetched_at) AS INTEGER) AS version_no
+    FROM compared
+)
+SELECT dataset, region, period_utc, kind, version_no, mwh, min(fetched_at) AS valid_from,
+       lead(min(fetched_at)) OVER (PARTITION BY dataset, region, period_utc, kind ORDER BY version_no) AS valid_to,
+       count(*) AS fetches
+FROM numbered GROUP BY dataset, region, period_utc, kind, version_no, mwh
+"""

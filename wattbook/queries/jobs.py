@@ -1,21 +1,28 @@
 """The batch jobs, each run from end to end and answered from what it stored."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.operators.documents import document_readings
+from wattbook.operators.revisions import both_in_long_form, convert
+from wattbook.operators.selection import LoadWindow
 from wattbook.plans import loads, maintenance, report
 from wattbook.plans.analyst import run_query
-from wattbook.plans.derive import derive
+from wattbook.plans.derive import derive, replace_metrics
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import quarantine_rejects, transform
-from wattbook.queries.landing import EXAMPLE_NOW
-from wattbook.schemas import DEMAND, FUELMIX, Dataset
+from wattbook.plans.upsert import Merged, upsert
+from wattbook.queries.landing import EXAMPLE_NOW, EXAMPLE_WINDOW
+from wattbook.queries.reporting import question_answers
+from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
+from wattbook.session import concurrently
 from wattbook.sources.inputs import Inputs
-from wattbook.sources.scratch import scratch_folder
+from wattbook.sources.scratch import materialize, scratch_folder, temporary_table
 from wattbook.sources.store import Store
 
 # Which months had the highest demand, and how did wind do in them?
@@ -29,7 +36,7 @@ WITH hourly AS (
 ), monthly AS (
     SELECT region,
            trunc(date_from_unix_date(CAST(floor(unix_seconds(period_utc) / 86400) AS INT)), 'MM') AS first_day,
-           CAST(round(CAST(sum(demand_mwh) AS DECIMAL(20)) / nullif(count(demand_mwh), 0)) AS BIGINT) AS avg_demand_mwh,
+           CAST(round(sum(CAST(demand_mwh AS DECIMAL(19))) / nullif(count(demand_mwh), 0)) AS BIGINT) AS avg_demand_mwh,
            sum(wind_mwh) AS wind_mwh,
            max(renewable_share) AS max_share
     FROM hourly
@@ -84,6 +91,59 @@ def derive_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return store.metrics.read()
 
 
+def incremental_derive(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive, load the landed files, and return the metrics once the months that this outdated are `recomputed`."""
+    store = Store.scratch(spark, base=folder)
+    replace_metrics(store)
+    transform(store, files=Inputs(spark, folder).files)
+    outdated = store.metrics.outdated().months
+    derive(store, incremental=True)
+    return store.metrics.read().withColumn("recomputed", store.metrics.month.isin(sorted(outdated)))
+
+
+def dataset_window_load(
+    spark: SparkSession, folder: str, datasets: Sequence[Dataset] = (FUELMIX,), window: LoadWindow = EXAMPLE_WINDOW
+) -> DataFrame:
+    """Load a window of the chosen datasets into the stored tables, and return both, marking the rows `written`."""
+    inputs, store = Inputs(spark, folder), Store.scratch(spark, base=folder)
+    loaded = loads.load_windows(store, inputs.feed(), inputs.regions, [window], Run(), True, datasets)
+    merges = {dataset: loaded[dataset].merged if dataset in loaded else Merged() for dataset in DATASETS}
+    return both_in_long_form(*(merged.with_rest_of(store.table_of(dataset)) for dataset, merged in merges.items()))
+
+
+def answers_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline answers from freshly `derived` metrics, and again after the feeds are `merged` and outdate them."""
+    inputs, store = Inputs(spark, folder), Store.scratch(spark, base=folder)
+
+    def answers(state: str) -> DataFrame:
+        return question_answers(spark, store.with_inputs(folder)).select(F.lit(state).alias("state"), "*")
+
+    def merge_feed(dataset: Dataset) -> None:
+        with temporary_table(convert(inputs.feed(dataset), dataset), "converted") as incoming:
+            upsert(store, dataset, incoming)
+
+    derive(store)
+    derived = answers("derived")
+    concurrently(spark, *(partial(merge_feed, dataset) for dataset in DATASETS))
+    return derived.unionByName(answers("merged"))
+
+
+def store_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The five tables' fingerprints as `stored`, once the landed files are `loaded`, and after that is `replayed`."""
+    store, files = Store.scratch(spark, base=folder), Inputs(spark, folder).files
+    replace_metrics(store)
+    states = []
+    for passes, state in enumerate(("stored", "loaded", "replayed")):
+        if passes:
+            transform(store, run := Run(), files=files)
+            derive(store, run)
+        taken = reduce(DataFrame.union, (maintenance.fingerprint(store, each.spec.name) for each in store.main_tables))
+        states.append(materialize(taken, "checksums").withColumns({"passes": F.lit(passes), "state": F.lit(state)}))
+    changed = F.col("checksum") != F.lag("checksum").over(Window.partitionBy("table_name").orderBy("passes"))
+    all_states = reduce(DataFrame.union, states)
+    return all_states.select("table_name", "state", "row_count", changed.alias("changed"), "checksum")
+
+
 def publish_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the report to `output` and return control totals of the published marts."""
     store = Store.scratch(spark, base=folder)

@@ -6,10 +6,13 @@ from wattbook.queries.reporting_sql import (
     HOURLY_RECENT,
     MONTHLY_DEMAND,
     PRESET_FINDINGS,
+    QUESTION_ANSWERS,
+    answers_of,
     findings_of,
 )
 from wattbook.queries.shared_sql import (
     ELEMENTS,
+    FEED_WINNERS,
     FILE_REJECTS,
     FILE_WINNERS,
     FLAGS,
@@ -21,12 +24,21 @@ from wattbook.queries.shared_sql import (
     checked,
     demand_of,
     fuelmix_of,
+    hours,
     merged,
     metrics_of,
     requested,
     winners,
 )
 
+
+def _hours_after_merging(incoming: str) -> str:
+    return f"""(
+        WITH refreshed AS MATERIALIZED {merged(incoming)}
+        SELECT * FROM ({demand_of("refreshed")}) LEFT JOIN ({metrics_of("refreshed")}) USING (region, period_utc)
+    )"""
+
+
 _NEW_REJECTS = f"""(
     SELECT fetched_at, raw, min(dataset) AS dataset, first(error ORDER BY dataset) AS error
     FROM {FILE_REJECTS} ANTI JOIN quarantine USING (fetched_at, raw)
@@ -76,10 +88,25 @@ FROM (
 GROUP BY ALL
 """
 
-SCHEDULED_REFRESH = findings_of(f"""(
-    WITH refreshed AS MATERIALIZED {merged(winners(checked(requested(INCREMENTAL_START, INCREMENTAL_END))))}
-    SELECT * FROM ({demand_of("refreshed")}) LEFT JOIN ({metrics_of("refreshed")}) USING (region, period_utc)
-)""")
+SCHEDULED_REFRESH = findings_of(_hours_after_merging(winners(checked(requested(INCREMENTAL_START, INCREMENTAL_END)))))
+
+ANSWERS_FROM_STORE = f"""
+SELECT 'derived' AS state, * FROM ({QUESTION_ANSWERS})
+UNION ALL
+SELECT 'merged', * FROM ({answers_of(_hours_after_merging(FEED_WINNERS))})
+"""
+
+INCREMENTAL_DERIVE = f"""
+WITH loaded AS MATERIALIZED {merged(FILE_WINNERS)},
+revalued AS (
+    SELECT period_utc + {hours("step")} AS period_utc
+    FROM loaded ANTI JOIN {STORED_ROWS} USING (dataset, region, period_utc, kind, mwh), (VALUES (0), (1)) steps(step)
+)
+SELECT *, {MONTH} IN (SELECT {MONTH} FROM revalued) AS recomputed FROM ({metrics_of("loaded")})
+"""
+
+_OCTOBER_FUELS = f"""(FROM {requested("'2024-10-01T00'", "'2024-11-01T00'")} WHERE dataset = 'fuelmix')"""
+DATASET_WINDOW_LOAD = f"SELECT * EXCLUDE (action) FROM {merged(winners(checked(_OCTOBER_FUELS)))}"
 
 BUSIEST_MONTHS = f"""
 SELECT region, month_utc, avg_demand_mwh, wind_mwh, max_share

@@ -16,7 +16,7 @@ EXAMPLE_WINDOW = selection.LoadWindow("2024-10-01T00", "2024-11-01T00")
 
 def envelope_gate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fetched page's verdict and its place in its fetch."""
-    return pages.with_row_offset(pages.page_verdicts(open_tables(spark, tables).pages)).drop("attempts")
+    return pages.with_row_offset(pages.page_verdicts(open_tables(spark, tables).pages)).drop("attempts", "copies")
 
 
 def page_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -26,9 +26,9 @@ def page_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def bronze_write(spark: SparkSession, folder: str) -> DataFrame:
     """Land the fetched pages without their secret, and return the documents as read back."""
-    bronze = Store.scratch(spark).bronze
-    ingest.land_pages(bronze, Inputs(spark, folder).pages)
-    return pages.describe_landed(bronze.pages())
+    store = Store.scratch(spark)
+    ingest.land_pages(store, Inputs(spark, folder).pages)
+    return pages.describe_landed(store.bronze.pages())
 
 
 def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattbook.operators import audit, outliers
+from wattbook.operators import accounting, audit, outliers
 from wattbook.operators import coverage as holdings
+from wattbook.operators.revisions import both_in_long_form
 from wattbook.operators.validation import feed_readings
 from wattbook.sources.inputs import Tables, open_tables
 
@@ -76,3 +77,15 @@ def stopped_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Transform runs that stopped between their writes."""
     inputs = open_tables(spark, tables)
     return audit.stopped_runs(inputs.ledger, inputs.quarantine)
+
+
+def landing_audit(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every landed file's elements accounted for as stored, superseded, quarantined or still waiting."""
+    inputs = open_tables(spark, tables)
+    return accounting.landing_audit(inputs.files, both_in_long_form(inputs.demand, inputs.fuelmix), inputs.quarantine)
+
+
+def quarantine_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Which quarantined rows a valid value has replaced, and whose hours are still stale or missing."""
+    inputs = open_tables(spark, tables)
+    return accounting.quarantine_outcomes(inputs.quarantine, both_in_long_form(inputs.demand, inputs.fuelmix))

@@ -1,6 +1,19 @@
 """The results of `quality`, stated in DuckDB SQL."""
 
-from wattbook.queries.shared_sql import FEED_WINNERS, METRICS, STORED_ROWS, hours
+from wattbook.queries.shared_sql import (
+    CHECKED_ELEMENTS,
+    DOCUMENTS,
+    FEED_WINNERS,
+    FILE_ORDER,
+    FILE_REJECTS,
+    FILE_WINNERS,
+    METRICS,
+    STORED_ROWS,
+    hours,
+    json_text,
+    merged,
+    real_hour,
+)
 
 COVERAGE = """
 SELECT min(period_utc) AS first_hour, max(period_utc) AS last_hour, count(DISTINCT period_utc) AS hours_held
@@ -108,3 +121,41 @@ FROM (
 FULL JOIN (SELECT run_id, count(*) AS held FROM quarantine GROUP BY run_id) USING (run_id)
 WHERE stages_logged < 2 OR ledger_quarantined <> stored_quarantined
 """
+
+LANDING_AUDIT = f"""
+WITH ranked AS (
+    SELECT file_name, dataset, respondent AS region, period_utc, kind, row_number() OVER (
+        PARTITION BY dataset, respondent, period_utc, kind ORDER BY fetched_at DESC, {FILE_ORDER}) AS place
+    FROM {CHECKED_ELEMENTS} WHERE len(problems) = 0
+), fates AS (
+    SELECT file_name, if(place > 1 OR action = 'stale', 'superseded', if(written, 'pending', 'stored')) AS fate
+    FROM ranked JOIN {merged(FILE_WINNERS)} USING (dataset, region, period_utc, kind)
+    UNION ALL
+    SELECT file_name, if(run_id IS NULL, 'unseen', 'quarantined')
+    FROM {FILE_REJECTS} LEFT JOIN quarantine USING (fetched_at, raw)
+)
+SELECT file_name, dataset, verdict, count(*) FILTER (fate = 'stored') AS rows_stored,
+       count(*) FILTER (fate = 'superseded') AS rows_superseded, count(*) FILTER (fate = 'pending') AS rows_pending,
+       count(*) FILTER (fate = 'quarantined') AS rows_quarantined, count(*) FILTER (fate = 'unseen') AS rejects_pending,
+       rows_pending = 0 AND rejects_pending = 0 AS absorbed
+FROM {DOCUMENTS} LEFT JOIN fates USING (file_name)
+GROUP BY file_name, dataset, verdict
+"""
+
+QUARANTINE_OUTCOMES = f"""
+WITH fields AS (
+    SELECT fetched_at, raw, {json_text("'/respondent'")} AS region, {json_text("'/period'")} AS period,
+           {json_text("'/fueltype'")} AS fuel, {json_text("'/type'")} AS series
+    FROM (SELECT *, CAST(CASE WHEN json_valid(raw) THEN raw END AS JSON) AS element FROM quarantine)
+), keyed AS (
+    SELECT fetched_at, raw, if(fuel <> '', 'fuelmix', 'demand') AS dataset, region,
+           {real_hour("period")} AS period_utc, if(fuel <> '', fuel, series) AS kind
+    FROM fields WHERE region <> '' AND period_utc IS NOT NULL AND (fuel <> '' OR series = 'D')
+)
+SELECT quarantine.fetched_at, raw, run_id,
+       CASE WHEN dataset IS NULL THEN 'no_key' WHEN mwh IS NULL THEN 'missing'
+            WHEN held.fetched_at < quarantine.fetched_at THEN 'stale' ELSE 'replaced' END AS outcome,
+       dataset, region, period_utc, kind, mwh AS stored_mwh, held.fetched_at AS stored_fetched_at
+FROM quarantine LEFT JOIN keyed USING (fetched_at, raw)
+LEFT JOIN {STORED_ROWS} held USING (dataset, region, period_utc, kind)
+"""

@@ -1,11 +1,12 @@
 """What the report and the dashboard show: findings, series, profiles and exports.
 
 A query with a `span` answers for any date range. Without one it shows the window that its docstring names, which ends
-one hour after the newest stored demand hour.
+one hour after the newest stored demand hour, or at the anchor that `Inputs.until` sets.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from wattbook import policy
 from wattbook.functions.clock import day_of
 from wattbook.operators import findings, profiles, sentences, series
-from wattbook.operators.metrics import HOUR_KEY, hourly_balance, hours_within, metric_rows
+from wattbook.operators.metrics import HOUR_KEY, metric_rows
 from wattbook.operators.regions import only_listed
 from wattbook.operators.spans import Span, held_span, preset_spans
+from wattbook.queries.hours import hours_of
 from wattbook.session import concurrently
 from wattbook.sources.exports import export_csv
 from wattbook.sources.inputs import Inputs, Tables, open_tables
@@ -30,19 +32,19 @@ CUSTOM = "custom"
 def question_answers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The headline answers per region over all history: renewable share, demand peak and duck-curve extremes."""
     inputs = open_tables(spark, tables)
-    return findings.question_answers(_hours(inputs), inputs.regions)
+    return findings.question_answers(hours_of(inputs), inputs.regions)
 
 
 def preset_window_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Means and extremes per listed region for every preset window and its baselines."""
     inputs = open_tables(spark, tables)
-    return only_listed(findings.preset_window_stats(_hours(inputs), _presets(inputs)), inputs.regions)
+    return only_listed(findings.preset_window_stats(hours_of(inputs), _presets(inputs)), inputs.regions)
 
 
 def preset_findings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each listed region's figures per preset, against the window before and a year earlier."""
     inputs = open_tables(spark, tables)
-    return only_listed(findings.preset_findings(_hours(inputs), _presets(inputs)), inputs.regions)
+    return only_listed(findings.preset_findings(hours_of(inputs), _presets(inputs)), inputs.regions)
 
 
 def custom_findings(
@@ -50,14 +52,14 @@ def custom_findings(
 ) -> DataFrame:
     """Any date range against the range before and a year earlier, for the chosen listed regions or all of them."""
     inputs = open_tables(spark, tables).only(regions)
-    return findings.custom_findings(_hours(inputs, *span.with_baselines().values()), inputs.regions, span)
+    return findings.custom_findings(hours_of(inputs, *span.with_baselines().values()), inputs.regions, span)
 
 
 def findings_text(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
     """The findings of every preset as sentences, with place names and everyday units."""
     inputs = open_tables(spark, tables)
     if span is None:
-        found = findings.preset_findings(_hours(inputs), _presets(inputs))
+        found = findings.preset_findings(hours_of(inputs), _presets(inputs))
     else:
         found = custom_findings(spark, inputs, span).withColumn("preset", F.lit(CUSTOM))
     return sentences.findings_text(found, inputs.regions)
@@ -69,7 +71,7 @@ def daily_series(spark: SparkSession, tables: Tables, span: Span | None = None)
     A span's first day keeps its whole-day means, even if the span starts in the middle of it.
     """
     inputs = open_tables(spark, tables)
-    hours = _hours(inputs) if span is None else _hours(inputs, span.from_midnight())
+    hours = hours_of(inputs) if span is None else hours_of(inputs, span.from_midnight())
     return only_listed(series.daily_series(hours), inputs.regions)
 
 
@@ -79,7 +81,7 @@ def aligned_daily_axis(spark: SparkSession, tables: Tables, span: Span | None =
     days = (span or _last_days(inputs, policy.DASHBOARD_DAYS)).from_midnight()
     axis_days = inputs.demand.where(days.holds).select("region", day_of("period_utc").alias("day_utc")).distinct()
     return series.on_shared_axis(
-        series.daily_series(_hours(inputs, days)),
+        series.daily_series(hours_of(inputs, days)),
         regions=only_listed(inputs.demand.select("region").distinct(), inputs.regions),
         days=only_listed(axis_days, inputs.regions),
     )
@@ -88,7 +90,7 @@ def aligned_daily_axis(spark: SparkSession, tables: Tables, span: Span | None =
 def hourly_recent(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
     """The last 30 days of hourly demand and net load per listed region."""
     inputs = open_tables(spark, tables)
-    hours = _hours(inputs, span or _last_days(inputs, policy.RECENT_DAYS))
+    hours = hours_of(inputs, span or _last_days(inputs, policy.RECENT_DAYS))
     return only_listed(series.hourly_series(hours), inputs.regions)
 
 
@@ -97,13 +99,13 @@ def duck_day(spark: SparkSession, tables: Tables, span: Span | None = None) -> D
     inputs = open_tables(spark, tables)
     span = span or _last_days(inputs, policy.RECENT_DAYS)
     days = only_listed(series.newest_days(inputs.demand.where(span.holds)), inputs.regions)
-    return series.duck_days(_hours(inputs, span), days)
+    return series.duck_days(hours_of(inputs, span), days)
 
 
 def latest_series(spark: SparkSession, tables: Tables, hours: int = policy.LIVE_HOURS) -> DataFrame:
     """A dense grid of the listed regions by the newest metric hours, for a live chart."""
     inputs = open_tables(spark, tables)
-    return series.latest_series(inputs.demand, inputs.fuelmix, inputs.regions, held_span(inputs.demand), hours)
+    return series.latest_series(partial(hours_of, inputs), inputs.regions, _held(inputs), hours)
 
 
 def hourly_profile(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -122,25 +124,27 @@ def profile_pivot(spark: SparkSession, tables: Tables, span: Span | None = None)
 def trend_buckets(spark: SparkSession, tables: Tables, span: Span | None = None) -> DataFrame:
     """Demand and share trends per preset and listed region, by day for short windows and by week for long ones."""
     inputs = open_tables(spark, tables)
-    held = held_span(inputs.demand)
-    hours, windows = (_hours(inputs), preset_spans(held)) if span is None else (_hours(inputs, span), {CUSTOM: span})
+    held = _held(inputs)
+    hours = hours_of(inputs) if span is None else hours_of(inputs, span)
+    windows = preset_spans(held) if span is None else {CUSTOM: span}
     return only_listed(series.trend_buckets(hours, windows, held), inputs.regions)
 
 
 def trend_pivot(
-    spark: SparkSession, tables: Tables, span: Span | None = None, figure: str = "avg_demand_mwh"
+    spark: SparkSession,
+    tables: Tables,
+    regions: Sequence[str],
+    span: Span | None = None,
+    figure: str = "avg_demand_mwh",
 ) -> DataFrame:
-    """One figure of `trend_buckets` with a column for each of a few chosen regions, as a line chart takes it."""
-    inputs = open_tables(spark, tables)
-    regions = sorted(row.region for row in inputs.regions.take(policy.CHART_MAX_REGIONS + 1))
-    if len(regions) > policy.CHART_MAX_REGIONS:
-        raise ValueError(f"choose at most {policy.CHART_MAX_REGIONS} regions, or use trend_buckets for all of them")
-    return series.trend_matrix(trend_buckets(spark, inputs, span), regions, figure)
+    """One figure of `trend_buckets` with a column for each of the chosen regions, as a line chart takes it."""
+    buckets = trend_buckets(spark, open_tables(spark, tables).only(regions), span)
+    return series.trend_matrix(buckets, sorted(set(regions)), figure)
 
 
 def day_max_ramp(spark: SparkSession, tables: Tables) -> DataFrame:
     """The steepest hourly rise in net load for every region and day."""
-    return series.day_max_ramp(metric_rows(_hours(open_tables(spark, tables))))
+    return series.day_max_ramp(metric_rows(hours_of(open_tables(spark, tables))))
 
 
 def top_month(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -150,7 +154,7 @@ def top_month(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def month_share(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's monthly renewable share and its change from a year earlier."""
-    return series.month_share(_hours(open_tables(spark, tables)))
+    return series.month_share(hours_of(open_tables(spark, tables)))
 
 
 def export_daily_csv(
@@ -176,7 +180,7 @@ def export_slice_csv(
     """Write a date range's rows to `output/demand` and `output/metrics` as CSV, and return both side by side."""
     inputs, output = open_tables(spark, tables), output or scratch_folder(spark, "slice-csv")
     demand = inputs.demand.where(span.holds).drop("fetched_at").replace("", None, "quality_flags")
-    metrics = metric_rows(_hours(inputs, span))
+    metrics = metric_rows(hours_of(inputs, span))
     demand_back, metrics_back = concurrently(
         spark,
         lambda: export_csv(only_listed(demand, inputs.regions), f"{output}/demand"),
@@ -185,16 +189,13 @@ def export_slice_csv(
     return demand_back.join(metrics_back, HOUR_KEY, "left")
 
 
-def _hours(inputs: Inputs, *spans: Span) -> DataFrame:
-    """The hours of the given spans, or of all history."""
-    if spans:
-        return hours_within(inputs.demand, inputs.fuelmix, *spans)
-    return hourly_balance(inputs.demand, inputs.fuelmix)
+def _held(inputs: Inputs) -> Span:
+    return held_span(inputs.demand, inputs.anchor)
 
 
 def _presets(inputs: Inputs) -> dict[str, Span]:
-    return preset_spans(held_span(inputs.demand))
+    return preset_spans(_held(inputs))
 
 
 def _last_days(inputs: Inputs, days: int) -> Span:
-    return held_span(inputs.demand).last_days(days)
+    return _held(inputs).last_days(days)

@@ -20,6 +20,22 @@ _CURRENT_FIGURES = """
 """
 
 
+def answers_of(hourly: str) -> str:
+    return f"""
+    WITH totals AS (
+        SELECT region, region IN {LISTED} AS listed, count(renewable_share) > 0 AS has_share,
+               round_even(sum({SHARE_STEPS}) / nullif(count(renewable_share) * 10, 0), 0) / 10 AS avg_share_pct,
+               round_even(max({SHARE_STEPS}) / 10, 0) / 10 AS max_share_pct, {_EXTREMES}
+        FROM {hourly} GROUP BY region
+    )
+    SELECT region, avg_share_pct, if(listed, peak_hour, NULL) AS peak_hour, if(listed, peak_mwh, NULL) AS peak_mwh,
+           if(listed AND has_share, max_share_pct, NULL) AS max_share_pct,
+           if(listed AND has_share, belly_mwh, NULL) AS min_net_load_mwh,
+           if(listed AND has_share, max_ramp_mwh, NULL) AS max_ramp_mwh
+    FROM totals WHERE listed OR has_share
+    """
+
+
 def window_stats_of(hourly: str) -> str:
     return f"""
     WITH hourly AS MATERIALIZED (SELECT * FROM {hourly}),
@@ -63,19 +79,7 @@ def findings_of(hourly: str) -> str:
 PRESET_WINDOW_STATS = window_stats_of(HOURS)
 PRESET_FINDINGS = findings_of(HOURS)
 
-QUESTION_ANSWERS = f"""
-WITH totals AS (
-    SELECT region, region IN {LISTED} AS listed, count(renewable_share) > 0 AS has_share,
-           round_even(sum({SHARE_STEPS}) / nullif(count(renewable_share) * 10, 0), 0) / 10 AS avg_share_pct,
-           round_even(max({SHARE_STEPS}) / 10, 0) / 10 AS max_share_pct, {_EXTREMES}
-    FROM {HOURS} GROUP BY region
-)
-SELECT region, avg_share_pct, if(listed, peak_hour, NULL) AS peak_hour, if(listed, peak_mwh, NULL) AS peak_mwh,
-       if(listed AND has_share, max_share_pct, NULL) AS max_share_pct,
-       if(listed AND has_share, belly_mwh, NULL) AS min_net_load_mwh,
-       if(listed AND has_share, max_ramp_mwh, NULL) AS max_ramp_mwh
-FROM totals WHERE listed OR has_share
-"""
+QUESTION_ANSWERS = answers_of(HOURS)
 
 CUSTOM_FINDINGS = f"""
 WITH stats AS MATERIALIZED (

@@ -145,7 +145,7 @@ def metrics_of(long_rows: str) -> str:
     """
 
 
-def _json_text(key: str) -> str:
+def json_text(key: str) -> str:
     return f"CASE WHEN json_type(element, {key}) = 'VARCHAR' THEN json_extract_string(element, {key}) END"
 
 
@@ -174,9 +174,9 @@ DOCUMENTS = r"""(
 _KIND_KEY = "CASE dataset WHEN 'demand' THEN '/type' ELSE '/fueltype' END"
 _UNITS_KEY = "CASE WHEN json_exists(element, '/value-units') THEN '/value-units' ELSE '/value_units' END"
 ELEMENTS = f"""(
-    SELECT *, {_json_text("'/period'")} AS period, {_json_text("'/respondent'")} AS respondent,
-           {_json_text(_KIND_KEY)} AS kind, {_json_text(_UNITS_KEY)} AS value_units,
-           {_json_text("'/value'")} AS value_text, {json_number_text("json_extract(element, '/value')")} AS value
+    SELECT *, {json_text("'/period'")} AS period, {json_text("'/respondent'")} AS respondent,
+           {json_text(_KIND_KEY)} AS kind, {json_text(_UNITS_KEY)} AS value_units,
+           {json_text("'/value'")} AS value_text, {json_number_text("json_extract(element, '/value')")} AS value
     FROM (
         SELECT file_name, dataset, fetched_at, unnest(elements) AS element,
                CAST(generate_subscripts(elements, 1) - 1 AS INTEGER) AS row_index

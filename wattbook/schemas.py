@@ -140,6 +140,20 @@ PAGE_VERDICTS = _table(
     total="long",
     row_count="long",
 )
+INGESTED_PAGES = TableSpec("ingested_pages", (*PAGE_VERDICTS.key, "passed"), PAGE_VERDICTS.schema)
+REVISION_HISTORY = _table(
+    "revision_history",
+    ("dataset", "region", "period_utc", "kind", "version_no"),
+    dataset="string",
+    region="string",
+    period_utc="timestamp",
+    kind="string",
+    version_no="integer",
+    mwh="long",
+    valid_from="string",
+    valid_to="string",
+    fetches="long",
+)
 FETCH_PROGRESS = _table(
     "fetch_progress",
     ("run_id", "dataset", "pages"),

@@ -16,8 +16,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "131072",
     # Beyond this many groups in a task, 128 by default, Spark sorts the rows instead of keeping a sketch per region.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Lets a merge join on the whole key while it keeps each region's day in one task, and so in one file.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 # A full page is about a megabyte of text, so Spark's default of 4096 rows at a time would exhaust an executor. Smaller

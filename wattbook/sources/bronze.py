@@ -1,25 +1,35 @@
 """The landing zone, which keeps the source's data as it came so that every table can be rebuilt.
 
-    files/   loose documents dropped by a fetcher, one per `.json` or `.json.gz` file
-    pages/   documents landed by the ingest job, many per gzip JSON-lines file, by dataset and day of the fetch
-    rows/    wire rows landed by loads from a row feed, as Parquet, by run and window
+    files/    loose documents dropped by a fetcher, one per `.json` or `.json.gz` file, in any subfolders
+    archive/  loose documents that have been packed, many per Parquet file
+    pages/    documents landed by the ingest job, many per gzip JSON-lines file, by dataset and day of the fetch
+    rows/     wire rows landed by loads from a row feed, as Parquet, by run and window
 """
 
 import gzip
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import product
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.schemas import BRONZE_FILES
+from wattbook.schemas import API_PAGES, BRONZE_FILES, DATASETS, Dataset
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
-from wattbook.sources.inputs import no_rows
+from wattbook.sources.inputs import no_rows, read_parquet, tuned_for
+from wattbook.sources.listing import empty_files
 
 DOCUMENT_NAMES = "{demand,fuelmix}_*.{json,json.gz}"
+
+# On a local disk Hadoop's search for a checksum file fails on a name with a colon, so it is bypassed.
+LOOSE_FILE_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 BUNDLE_SCHEMA = (
     "file_name string, run_id string, page_no int, key_removed boolean, body string, dataset string, fetch_day string"
 )
@@ -56,34 +66,72 @@ def decode_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(_file_name(), "content").mapInArrow(decode, BRONZE_FILES.schema)
 
 
-def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder, broken and empty ones too. A missing folder gives no rows.
+def read_loose_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """Every document of a folder, broken and empty ones too, but for those whose `file_name` is in `skip`.
 
-    Spark lists files of zero bytes but gives no row for them, so they are found as the listed names that were not read.
+    A missing folder gives no rows.
     """
     if not folders.exists(spark, folder):
         return no_rows(spark, BRONZE_FILES.schema)
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", DOCUMENT_NAMES).load(folder)
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    listed = folders.listed_files(scan).withColumn("path", path).select(_file_name())
-    empty = listed.join(scan.select(_file_name()), "file_name", "left_anti").withColumn("body", F.lit(""))
-    return decode_files(scan).unionByName(empty)
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=DOCUMENT_NAMES, **LOOSE_FILE_OPTIONS)
+    if skip is not None:
+        scan = scan.select("*", _file_name()).join(skip, "file_name", "left_anti")
+    return decode_files(scan).unionByName(empty_documents(spark, folder))
+
+
+def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark's scans and streams pass over, with an empty `body`."""
+    return empty_files(spark, folder).select(_file_name(), F.lit("").alias("body"))
+
+
+def loose_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of every file of a folder, document or not. No file is opened."""
+    empty = empty_files(spark, folder).select(_file_name())
+    if not folders.exists(spark, folder):
+        return empty
+    return spark.read.load(folder, "binaryFile", **LOOSE_FILE_OPTIONS).select(_file_name()).union(empty)
 
 
 def _file_name() -> Column:
     return F.substring_index("path", "/", -1).alias("file_name")
 
 
+class Archive:
+    """Packed documents under their original names. Each addition becomes visible whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def documents(self) -> DataFrame:
+        """`file_name` and `body`. The names can be read without unpacking the bodies."""
+        additions = folders.published_versions(self.spark, self.folder)
+        return read_parquet(tuned_for(self.spark, BRONZE_FILES) if additions else self.spark, BRONZE_FILES, *additions)
+
+    def add(self, documents: DataFrame) -> int:
+        """Store documents in files of an even size and return their number."""
+        draft, observation = Draft(self.spark, self.folder), Observation()
+        counted = documents.hint("rebalance").observe(observation, F.count("*").alias("documents"))
+        counted.write.parquet(draft.path, compression="zstd")
+        if added := observation.get["documents"]:
+            draft.publish()
+        else:
+            draft.discard()
+        return added
+
+
 class Bronze:
     """One landing zone. Nothing in it is ever changed or removed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.files_folder, self.pages_folder, self.rows_folder = f"{root}/files", f"{root}/pages", f"{root}/rows"
+        self.archive = Archive(spark, f"{root}/archive")
 
     def documents(self) -> DataFrame:
-        """`file_name` and `body` of all documents, loose or landed."""
-        return read_loose_files(self.spark, self.files_folder).unionByName(self.pages().select(BRONZE_FILES.columns))
+        """`file_name` and `body` of all documents: loose, packed or landed. A packed file is not read again."""
+        packed = self.archive.documents()
+        loose = read_loose_files(self.spark, self.files_folder, skip=packed)
+        return loose.unionByName(packed).unionByName(self.pages().select(BRONZE_FILES.columns))
 
     def pages(self) -> DataFrame:
         if not folders.exists(self.spark, self.pages_folder):
@@ -91,12 +139,13 @@ class Bronze:
         return self.spark.read.schema(BUNDLE_SCHEMA).json(self.pages_folder)
 
     def land_pages(self, documents: DataFrame) -> None:
-        """Append the documents that are not here yet. Only the days that they were fetched on are searched."""
+        """Append the pages that are not here yet, under any label. Only the days of their fetches are searched."""
         day = F.substring("fetched_at", 1, 10).try_cast("date").cast("string")
         documents = documents.withColumn("fetch_day", F.coalesce(day, F.lit("undated"))).drop("fetched_at")
         if folders.exists(self.spark, self.pages_folder):
             days = documents.agg(F.collect_set("fetch_day")).first()[0]
-            documents = documents.join(self.pages().where(F.col("fetch_day").isin(days)), "file_name", "left_anti")
+            landed = self.pages().where(F.col("fetch_day").isin(days))
+            documents = documents.join(landed, list(API_PAGES.key), "left_anti")
         documents.write.mode("append").partitionBy("dataset", "fetch_day").json(self.pages_folder, compression="gzip")
 
     def land_rows(self, rows: DataFrame, run_id: str) -> str:
@@ -111,14 +160,15 @@ class Bronze:
     def landings(self) -> list[str]:
         return folders.published_versions(self.spark, f"{self.rows_folder}/*")
 
-    def pending_landings(self) -> list[str]:
-        """The landings that have not been merged into the store in full."""
-        loaded = set(folders.marked(self.spark, f"{self.rows_folder}/*/v*", _LOADED))
+    def pending_landings(self, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
+        """The landings that have not been merged into all of the datasets' tables."""
+        marks = (folders.marked(self.spark, f"{self.rows_folder}/*/v*", f"{_LOADED}-{each.name}") for each in datasets)
+        loaded = set.intersection(*map(set, marks))
         return [landing for landing in self.landings() if landing not in loaded]
 
-    def mark_loaded(self, landings: list[str]) -> None:
-        for landing in landings:
-            folders.mark(self.spark, landing, _LOADED)
+    def mark_loaded(self, landings: list[str], datasets: Sequence[Dataset] = DATASETS) -> None:
+        for landing, dataset in product(landings, datasets):
+            folders.mark(self.spark, landing, f"{_LOADED}-{dataset.name}")
 
     def rows(self, landings: list[str]) -> DataFrame:
         if not landings:

@@ -8,7 +8,7 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 PUBLISHED = "_PUBLISHED"
 _VERSION = re.compile(r"/v(\d+)-[^/]*\Z")
@@ -40,12 +40,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark has listed for a scan. Unlike `inputFiles`, it brings none into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
 
 
 def mark(spark: SparkSession, folder: str, marker: str) -> None:

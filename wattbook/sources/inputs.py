@@ -16,7 +16,7 @@ from wattbook.session import PAGE_TUNING, tuned
 # What a row that is older than a column reads as.
 COLUMN_DEFAULTS = {"quality_flags": ""}
 
-Reader = Callable[[], DataFrame]
+StandIn = DataFrame | Callable[[], DataFrame]
 
 
 def table_path(folder: str, spec: TableSpec) -> str:
@@ -55,24 +55,37 @@ def wire_rows(feed: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 class Inputs:
-    """The tables of one input folder. Those that have a reader in `stand_ins` come from there instead."""
+    """The tables of one input folder. Those that have a frame or a reader in `stand_ins` come from there instead.
 
-    def __init__(self, spark: SparkSession, folder: str, stand_ins: Mapping[TableSpec, Reader] | None = None):
-        self.spark, self.folder, self._stand_ins = tuned(spark), str(folder), dict(stand_ins or {})
-        self._opened: dict[TableSpec, DataFrame] = {}
+    Report windows end at the `anchor`, or without one an hour after the newest demand hour.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        stand_ins: Mapping[TableSpec, StandIn] | None = None,
+        anchor: datetime | None = None,
+    ):
+        self.spark, self.folder, self.anchor = tuned(spark), str(folder), anchor
+        self._tables = dict(stand_ins or {})
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table is opened once, so all parts of a query see the same files."""
-        if spec not in self._opened:
-            self._opened[spec] = self._stand_ins[spec]() if spec in self._stand_ins else self._scan(spec)
-        return self._opened[spec]
+        if not isinstance(table := self._tables.get(spec), DataFrame):
+            self._tables[spec] = self._scan(spec) if table is None else table()
+        return self._tables[spec]
 
     def only(self, regions: Sequence[str] | None) -> "Inputs":
         """The same tables with only the given regions left on the list. None leaves them all."""
         if regions is None:
             return self
         chosen = self.regions.where(F.col("region").isin(list(regions)))
-        return Inputs(self.spark, self.folder, {**self._stand_ins, schemas.GRID_REGIONS: lambda: chosen})
+        return Inputs(self.spark, self.folder, {**self._tables, schemas.GRID_REGIONS: chosen}, self.anchor)
+
+    def until(self, anchor: datetime | None) -> "Inputs":
+        """The same tables with report windows that end at a given time, so that a future-dated row moves none."""
+        return Inputs(self.spark, self.folder, self._tables, anchor)
 
     def feed(self, *datasets: Dataset) -> DataFrame:
         """The wire rows of the given datasets, or of both."""
@@ -95,6 +108,11 @@ class Inputs:
     def fuelmix(self) -> DataFrame:
         return self.read(schemas.FUELMIX_HOURLY)
 
+    @property
+    def metrics(self) -> DataFrame | None:
+        """The stored metrics, if these are the tables of a store in which they are current."""
+        return self.read(schemas.METRICS_HOURLY) if schemas.METRICS_HOURLY in self._tables else None
+
     @property
     def regions(self) -> DataFrame:
         return self.read(schemas.GRID_REGIONS)

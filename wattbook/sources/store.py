@@ -9,7 +9,7 @@ from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.scratch import scratch_folder
-from wattbook.sources.tables import DerivedTable, LogTable, MonthlyTable
+from wattbook.sources.tables import DerivedTable, Ledger, LogTable, MonthlyTable
 
 
 class Store:
@@ -28,7 +28,8 @@ class Store:
         self.metrics = self._derived(schemas.METRICS_HOURLY, self.demand, self.fuelmix)
         self.daily_demand = self._derived(schemas.DEMAND_DAILY, self.demand)
         self.quarantine = self.log(schemas.QUARANTINE)
-        self.ledger = self.log(schemas.RUN_LEDGER)
+        self.ledger = Ledger(spark, schemas.RUN_LEDGER, f"{root}/run_ledger", self._base_of(schemas.RUN_LEDGER))
+        self.history = MonthlyTable(spark, schemas.REVISION_HISTORY, f"{root}/revision_history")
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -36,9 +37,24 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"), base)
 
     def with_inputs(self, folder: str) -> Inputs:
-        """The store's current tables and landed documents, and the folder's other tables, for `wattbook.queries`."""
-        stored = {table.spec: table.read for table in (self.demand, self.fuelmix, self.quarantine, self.ledger)}
-        return Inputs(self.spark, folder, {**stored, schemas.BRONZE_FILES: self.bronze.documents})
+        """The store's tables as they are now, its landed documents and the folder's other tables, for the queries.
+
+        The stored metrics are among them only if no merge has outdated them.
+        """
+        hourly = [self.demand, self.fuelmix, *([self.metrics] if self.metrics.is_current() else [])]
+        now = {table.spec: table.read() for table in hourly}
+        on_demand = {table.spec: table.read for table in (self.quarantine, self.ledger)}
+        return Inputs(self.spark, folder, {**now, **on_demand, schemas.BRONZE_FILES: self.bronze.documents})
+
+    def table_named(self, name: str) -> MonthlyTable | LogTable:
+        tables = {table.spec.name: table for table in self.main_tables}
+        if name not in tables:
+            raise ValueError(f"there is no table {name!r}; choose one of {', '.join(tables)}")
+        return tables[name]
+
+    @property
+    def main_tables(self) -> list[MonthlyTable | LogTable]:
+        return [self.demand, self.fuelmix, self.metrics, self.quarantine, self.ledger]
 
     def table_of(self, dataset: Dataset) -> MonthlyTable:
         return self.demand if dataset is schemas.DEMAND else self.fuelmix

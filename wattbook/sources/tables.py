@@ -1,13 +1,16 @@
-"""The two kinds of stored Parquet table: hourly tables rewritten month by month, and logs that only grow.
+"""The two kinds of stored Parquet table: hourly tables kept by month, and logs that only grow.
 
 Both can start from a read-only `base` table, which is never copied or changed. Each expects one writer at a time.
 """
 
+import hashlib
 import json
 from collections.abc import Collection, Sequence
-from itertools import groupby
+from dataclasses import dataclass
+from functools import reduce
+from itertools import dropwhile, groupby
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_key, month_of
@@ -16,15 +19,32 @@ from wattbook.sources import folders
 from wattbook.sources.folders import Draft
 from wattbook.sources.inputs import read_parquet, with_defaults
 
-_WHOLE = "-whole"
-_SOURCES = "_SOURCES"
+WHOLE, MONTHS, PATCH = "-whole", "", "-patch"
+INGEST_STAGES = ("ingest", "ingest_failed")
+
+# A month is rewritten once it has more patches than this, or once they outweigh both this many bytes and this share of
+# the month. That bounds what a read has to overlay, and how often a stored row is written again.
+MOST_PATCHES = 16
+SMALL_PATCH_BYTES = 8 << 20
+MOST_PATCHED_SHARE = 0.2
+
+_NOTE = "_NOTE"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The months whose figures some writes have outdated and, if those were all patches, their `hours`."""
+
+    months: frozenset[int]
+    hours: DataFrame | None
 
 
 class MonthlyTable:
-    """A table laid out as `<version>/month=YYYYMM`. Each month is read from the newest version that has it.
+    """A table laid out as `<version>/month=YYYYMM`.
 
-    A write becomes visible in one step, so a stopped job leaves the old table, and a frame that was read earlier keeps
-    its rows.
+    A version holds the whole table, whole months, or a *patch*: only the rows that were added or changed. A month is
+    its newest full copy with the later patches laid over it. A write becomes visible in one step, so a stopped job
+    leaves the old table, and a frame that was read earlier keeps its rows.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, base: str | None = None):
@@ -38,77 +58,145 @@ class MonthlyTable:
         """The names of the published versions, oldest first. They sort in that order."""
         return [path.rpartition("/")[2] for path in folders.published_versions(self.spark, self.folder)]
 
-    def exists(self) -> bool:
-        return self.base is not None or bool(self.versions())
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all months or the given ones. The files of other months are not listed."""
+        return with_defaults(self.read_as_stored(months), self.spec)
 
-    def read(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
-        """The current rows of all months or the given ones, less those in `without`. Other folders are not listed."""
-        return with_defaults(self.read_as_stored(months, without), self.spec)
-
-    def read_as_stored(self, months: Collection[int] | None = None, without: Collection[int] = ()) -> DataFrame:
+    def read_as_stored(self, months: Collection[int] | None = None) -> DataFrame:
         """Like `read`, but null where a row is older than a column."""
         versions = self._current_versions()
-        live = self._newest_folders(versions)
-        wanted = set(live if months is None else months) - set(without)
-        paths = [path for month, path in live.items() if month in wanted]
-        if self.base is None or _has_whole(versions):
-            return read_parquet(self.spark, self.spec, *paths)
-        from_base = ~in_months({*live, *without}) if months is None else in_months(wanted - set(live))
-        base = read_parquet(self.spark, self.spec, self.base).where(from_base)
-        return base.unionByName(read_parquet(self.spark, self.spec, *paths)) if paths else base
-
-    def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
-        """Write `rows` as an unpublished version, measuring the aggregates `figures` and `rows` on the way.
+        layers = {month: paths for month, paths in self._layers(versions).items() if months is None or month in months}
+        patched = {month: paths for month, paths in layers.items() if len(paths) > 1}
+        parts = [self._overlaid(patched)] if patched else []
+        if self._shows_base(versions):
+            rest = ~in_months(layers) if months is None else in_months(set(months) - set(layers))
+            parts.append(self._scan(self.base).where(rest))
+        if len(patched) < len(layers) or not parts:
+            parts.append(self._scan(*(paths[0] for month, paths in layers.items() if month not in patched)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def stage(self, rows: DataFrame, *figures: Column, kind: str = MONTHS) -> tuple[Draft, dict]:
+        """Write the table's columns of `rows` as an unpublished version, measuring the aggregates `figures` and `rows`.
 
         Each task writes one file per month that it holds.
         """
-        draft, observation = Draft(self.spark, self.folder, _WHOLE if whole else ""), Observation()
+        draft, observation = Draft(self.spark, self.folder, kind), Observation()
         measured = rows.withColumn("month", self.month).observe(observation, F.count("*").alias("rows"), *figures)
-        measured.write.partitionBy("month").parquet(draft.path)
+        measured.select(*self.spec.columns, "month").write.partitionBy("month").parquet(draft.path)
         return draft, observation.get
 
+    def publish(self, draft: Draft, run_id: str | None = None, **note) -> None:
+        """Make a staged version visible. Unless its note lists the months that it `outdates`, it outdates them all."""
+        note["after"] = max(self.versions(), default="")
+        folders.write_note(self.spark, f"{draft.path}/{_NOTE}", json.dumps(note))
+        if run_id is not None:
+            folders.mark(self.spark, draft.path, _run_marker(run_id))
+        draft.publish()
+
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
-        return self._publish(rows, whole=True)
+        return self._write(rows, WHOLE)
 
-    def replace_months(self, rows: DataFrame) -> int:
-        """Make `rows` the contents of the months that they fall in and return their number."""
-        return self._publish(rows, whole=False)
+    def replace_months(self, rows: DataFrame, same_values: bool = False) -> int:
+        """Make `rows` the contents of the months that they fall in and return their number.
 
-    def changed_since(self, version: str) -> set[int] | None:
-        """The months that were written after a version, or None if the whole table has been replaced since."""
-        newer = [name for name in self.versions() if name > version]
-        return None if _has_whole(newer) else set(self._newest_folders(newer))
+        With `same_values`, keys and measures are as before, so nothing that was derived from them is outdated.
+        """
+        return self._write(rows, MONTHS, outdates=[] if same_values else None)
+
+    def fold(self, everything: bool = False) -> list[int]:
+        """Rewrite the months whose patches have grown heavy, or all that have any. Returns those months."""
+
+        def is_heavy(bottom: str | None, *patches: str) -> bool:
+            weight = sum(folders.size(self.spark, path) for path in patches)
+            if len(patches) > MOST_PATCHES or weight <= SMALL_PATCH_BYTES:
+                return len(patches) > MOST_PATCHES
+            return bottom is None or weight > MOST_PATCHED_SHARE * folders.size(self.spark, bottom)
+
+        layers = self._layers(self._current_versions())
+        months = sorted(month for month, paths in layers.items() if paths[1:] and (everything or is_heavy(*paths)))
+        if months:
+            self.replace_months(self._gathered(self.read_as_stored(months)), same_values=True)
+        return months
+
+    def rows_written_by(self, run_id: str) -> int:
+        """Over all attempts of a run, so that a retry can log what the attempt that stopped had written."""
+        paths = folders.marked(self.spark, f"{self.folder}/v*", _run_marker(run_id))
+        marked = {path.rpartition("/")[2] for path in paths}
+        return sum(self._note(version)["rows"] for version in self.versions() if version in marked)
+
+    def changes_since(self, version: str) -> Changes | None:
+        """What was written after a version. None if that may be anything, as when a version in between has expired."""
+        notes = {name: self._note(name) for name in self.versions() if name > version}
+        for before, note in zip([version, *notes], notes.values()):
+            if note.get("after") != before or note.get("outdates") is None:
+                return None
+        months = frozenset(month for note in notes.values() for month in note["outdates"])
+        written = list(dropwhile(lambda name: not notes[name]["outdates"], notes))
+        if not all(name.endswith(PATCH) for name in written):
+            return Changes(months, None)
+        return Changes(months, self._scan(*self._month_folders(written)).select("region", "period_utc"))
 
     def superseded(self) -> list[str]:
         """The folders of versions and months that were replaced or abandoned, for retention rules to expire."""
         current = self._current_versions()
         if not current:
             return []
-        live = set(self._newest_folders(current).values())
+        live = {path for paths in self._layers(current).values() for path in paths if path}
         # Even with no month left, the last replacement of the whole table is what hides the base.
-        needed = {current[-1], *map(_version_of, live), *(name for name in current if name.endswith(_WHOLE))}
+        needed = {current[-1], *map(_version_of, live), *(name for name in current if name.endswith(WHOLE))}
         versions = {path.rpartition("/")[2]: path for path in folders.matching(self.spark, f"{self.folder}/v*")}
         unneeded = [path for name, path in versions.items() if name < current[-1] and name not in needed]
         return unneeded + [path for path in self._month_folders(needed) if path not in live]
 
-    def _publish(self, rows: DataFrame, whole: bool) -> int:
-        draft, figures = self.stage(rows.select(self.spec.columns), whole=whole)
-        draft.publish()
+    def _write(self, rows: DataFrame, kind: str, **note) -> int:
+        draft, figures = self.stage(rows, kind=kind)
+        self.publish(draft, **note)
         return figures["rows"]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows in no order, brought together by month and sorted. Spark splits a month that is too large."""
+        by_month = rows.withColumn("month", self.month).hint("rebalance", "month")
+        return by_month.sortWithinPartitions("month", *self.spec.key)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return read_parquet(self.spark, self.spec, *paths)
+
+    def _overlaid(self, layers: dict[int, list[str | None]]) -> DataFrame:
+        """Each key's row from the newest layer that has it. While the patches are small, nothing else is shuffled."""
+        key, bottom = list(self.spec.key), self._scan(*(paths[0] for paths in layers.values() if paths[0]))
+        if on_base := [month for month, paths in layers.items() if paths[0] is None]:
+            bottom = bottom.unionByName(self._scan(self.base).where(in_months(on_base)))
+        patches = newest = self._scan(*(path for paths in layers.values() for path in paths[1:]))
+        if any(paths[2:] for paths in layers.values()):
+            version = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 1)
+            place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("version")))
+            newest = patches.withColumn("version", version).withColumn("place", place).where("place = 1")
+        return newest.select(self.spec.columns).unionByName(bottom.join(patches.select(key), key, "left_anti"))
+
+    def _note(self, version: str) -> dict:
+        return json.loads(folders.read_note(self.spark, f"{self.folder}/{version}/{_NOTE}") or "{}")
+
     def _current_versions(self) -> list[str]:
         """The versions from the last replacement of the whole table on."""
         versions = self.versions()
-        last_whole = max((name for name in versions if name.endswith(_WHOLE)), default="")
+        last_whole = max((name for name in versions if name.endswith(WHOLE)), default="")
         return [name for name in versions if name >= last_whole]
 
+    def _shows_base(self, versions: list[str]) -> bool:
+        return self.base is not None and not any(name.endswith(WHOLE) for name in versions)
+
     def _month_folders(self, versions: Collection[str]) -> list[str]:
         paths = folders.matching(self.spark, f"{self.folder}/v*/month=*") if versions else []
         return [path for path in paths if _version_of(path) in versions]
 
-    def _newest_folders(self, versions: Collection[str]) -> dict[int, str]:
-        return {int(path.rpartition("=")[2]): path for path in self._month_folders(set(versions))}
+    def _layers(self, versions: list[str]) -> dict[int, list[str | None]]:
+        """The folders that make up each written month, oldest first. None stands for the base's rows of that month."""
+        layers, beneath = {}, [None] if self._shows_base(versions) else []
+        for path in self._month_folders(set(versions)):
+            month = int(path.rpartition("=")[2])
+            layers[month] = [*layers.get(month, beneath), path] if _version_of(path).endswith(PATCH) else [path]
+        return layers
 
 
 class DerivedTable(MonthlyTable):
@@ -118,32 +206,48 @@ class DerivedTable(MonthlyTable):
         super().__init__(spark, spec, folder)
         self.sources = sources
 
-    def outdated_months(self) -> set[int] | None:
-        """The months in which a source has changed since the last write, or None if all must be computed."""
-        versions = self.versions()
-        note = folders.read_note(self.spark, f"{self.folder}/{versions[-1]}/{_SOURCES}") if versions else ""
-        if not note:
+    def outdated(self) -> Changes | None:
+        """How the sources have changed since the last write, or None if everything must be computed."""
+        reflected = self._reflected()
+        changes = [source.changes_since(reflected[source.spec.name]) if reflected else None for source in self.sources]
+        if None in changes:
             return None
-        changes = [source.changed_since(json.loads(note)[source.spec.name]) for source in self.sources]
-        return None if None in changes else set().union(*changes)
+        hours = [each.hours for each in changes]
+        months = frozenset().union(*(each.months for each in changes))
+        return Changes(months, None if None in hours else reduce(DataFrame.union, hours))
 
-    def stage(self, rows: DataFrame, *figures: Column, whole: bool = False) -> tuple[Draft, dict]:
+    def is_current(self) -> bool:
+        changes = self.outdated()
+        return changes is not None and not changes.months
+
+    def patch(self, rows: DataFrame) -> int:
+        """Add or replace single rows and return their number."""
+        written = self._write(rows, PATCH)
+        self.fold()
+        return written
+
+    def stage(self, rows: DataFrame, *figures: Column, kind: str = MONTHS) -> tuple[Draft, dict]:
         """Derived rows come in no order, so they are gathered by month. Spark splits a month that is too large."""
-        by_month = rows.withColumn("month", self.month).hint("rebalance", "month")
-        reflected = {source.spec.name: max(source.versions(), default="") for source in self.sources}
-        draft, measured = super().stage(by_month, *figures, whole=whole)
-        folders.write_note(self.spark, f"{draft.path}/{_SOURCES}", json.dumps(reflected))
-        return draft, measured
+        return super().stage(rows.withColumn("month", self.month).hint("rebalance", "month"), *figures, kind=kind)
 
+    def publish(self, draft: Draft, run_id: str | None = None, **note) -> None:
+        """A version with the same values as before is no more current than the one before it."""
+        newest = {source.spec.name: max(source.versions(), default="") for source in self.sources}
+        super().publish(draft, run_id, sources=self._reflected() if note.get("outdates") == [] else newest, **note)
 
-def _has_whole(versions: list[str]) -> bool:
-    return any(name.endswith(_WHOLE) for name in versions)
+    def _reflected(self) -> dict[str, str] | None:
+        versions = self.versions()
+        return self._note(versions[-1]).get("sources") if versions else None
 
 
 def _version_of(month_folder: str) -> str:
     return month_folder.split("/")[-2]
 
 
+def _run_marker(run_id: str) -> str:
+    return f"_RUN-{hashlib.sha256(run_id.encode()).hexdigest()[:32]}"
+
+
 def in_months(months: Collection[int]) -> Column:
     """Whether `period_utc` is in one of the YYYYMM months, as time ranges that reach the Parquet scan."""
 
@@ -163,9 +267,7 @@ class LogTable:
         self.spark, self.spec, self.folder, self.base = spark, spec, folder, base
 
     def read(self) -> DataFrame:
-        if self.base is None:
-            return self.appended()
-        return read_parquet(self.spark, self.spec, self.base).unionByName(self.appended())
+        return self._all_rows()
 
     def appended(self) -> DataFrame:
         """The rows that were added on top of the base."""
@@ -179,10 +281,29 @@ class LogTable:
         measured.select(self.spec.columns).write.mode("append").parquet(self.folder)
         return observation.get
 
-    def append_new(self, rows: DataFrame, *figures: Column, among: Column | None = None) -> dict:
+    def append_new(self, rows: DataFrame, among: Column | None = None) -> dict:
         """Add those of `rows`, which hold each key once, whose key is not stored. A retry adds what a stop left out.
 
         `among` narrows the stored rows to those that could clash, so that a small batch does not shuffle a long log.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        return self.append(rows.join(stored, list(self.spec.key), "left_anti"), *figures)
+        stored = self._all_rows() if among is None else self._all_rows().where(among)
+        return self.append(rows.join(stored, list(self.spec.key), "left_anti"))
+
+    def _all_rows(self) -> DataFrame:
+        if self.base is None:
+            return self.appended()
+        return read_parquet(self.spark, self.spec, self.base).unionByName(self.appended())
+
+
+class Ledger(LogTable):
+    """The log of runs. A run's pages may be ingested in several goes, and its last ingest row then stands for all."""
+
+    def read(self) -> DataFrame:
+        if not folders.exists(self.spark, self.folder):
+            return self._all_rows()
+        is_ingest, last_first = F.col("stage").isin(*INGEST_STAGES), [F.desc("started_at"), F.desc("api_calls")]
+        place = F.row_number().over(Window.partitionBy("run_id").orderBy(*last_first))
+        latest = self.appended().where(is_ingest).withColumn("place", place).where("place = 1").drop("place")
+        restated = latest.select(F.col("run_id").alias("restated"))
+        others = self._all_rows().join(restated, is_ingest & (F.col("run_id") == F.col("restated")), "left_anti")
+        return others.unionByName(latest)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wattbook.schemas import BRONZE_FILES, DATASETS, Dataset, TableSpec
 from wattbook.sources import folders
-from wattbook.sources.bronze import DOCUMENT_NAMES, Bronze, decode_files
+from wattbook.sources.bronze import DOCUMENT_NAMES, LOOSE_FILE_OPTIONS, Bronze, decode_files
 from wattbook.sources.inputs import table_path, tuned_for, wire_rows
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -36,13 +36,13 @@ def input_feeds_stream(spark: SparkSession, folder: str, datasets: Sequence[Data
 def landing_zone_stream(bronze: Bronze, files_per_batch: int | None = None) -> DataFrame:
     """The documents of a landing zone, loose or landed by the ingest job, as `file_name` and `body`.
 
-    A loose file must appear whole, by a rename. Spark passes over empty files; the batch transform reports them.
+    A loose file must appear whole, by a rename. An empty one starts a batch but has no row in it.
     """
     for folder in (bronze.files_folder, bronze.pages_folder):
         folders.create(bronze.spark, folder)
     binary = _reader(bronze.spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     bundles = _reader(bronze.spark, files_per_batch).schema(BRONZE_FILES.schema).option("recursiveFileLookup", True)
-    loose = decode_files(binary.option("pathGlobFilter", DOCUMENT_NAMES).load(bronze.files_folder))
+    loose = decode_files(binary.load(bronze.files_folder, pathGlobFilter=DOCUMENT_NAMES, **LOOSE_FILE_OPTIONS))
     return loose.unionByName(bundles.json(bronze.pages_folder))
 
 

@@ -1,5 +1,7 @@
 """Keeping the stored tables, and what is derived from them, current from streams.
 
+A batch writes only the rows that it changes, and derives only the hours or days that those affect.
+
 Values with equal stamps that arrive in different batches resolve by arrival, as they do across batch runs. A derived
 table knows how far behind it is, so a retried batch completes it even though its merge changes nothing any more.
 """
@@ -8,19 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattbook.operators.validation import feed_readings
-from wattbook.plans.derive import update_daily_demand, update_metrics
+from wattbook.plans.derive import patch_metrics, update_daily_demand
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import load_readings, transform
 from wattbook.schemas import DEMAND, Dataset
+from wattbook.sources.bronze import empty_documents
 from wattbook.sources.store import Store
 from wattbook.streaming.batches import CATCH_UP, StreamOptions, start_batches
 
 
 def stream_documents(store: Store, files: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-    """Run the transform on each batch of newly landed files."""
+    """Run the transform on each batch of newly landed files.
+
+    A stream has no rows for files of zero bytes, so every batch takes in all of those that the landing zone holds. The
+    quarantine keeps each once.
+    """
 
     def handle(batch: DataFrame, run: Run) -> None:
-        transform(store, run, files=batch)
+        transform(store, run, files=batch.unionByName(empty_documents(store.spark, store.bronze.files_folder)))
 
     return start_batches(store, "documents", files, handle, options)
 
@@ -39,7 +46,7 @@ def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = CATCH
 
     def handle(batch: DataFrame, run: Run) -> None:
         load_readings(store, feed_readings(batch), run)
-        update_metrics(store)
+        patch_metrics(store)
 
     return start_batches(store, "metrics", rows, handle, options)
 
