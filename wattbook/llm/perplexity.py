@@ -2,8 +2,8 @@
 
 The counts are never in one place. They are sharded by the word before the predicted one, which both the trigram's and
 the bigram's context end in, so one shard can give a token's whole probability. Rare words share a shard, and a frequent
-word is spread over several by the word before it. Scoring joins each token with its shard's counts. Counts and tokens
-cross the network as compressed blocks, at a fraction of the bytes that a row for each would take.
+word is spread over several by the word before it. Scoring joins each token with its shard's counts. Counts, tokens
+and costs cross the network as compressed blocks, at a fraction of the bytes that a row for each would take.
 """
 
 import math
@@ -14,7 +14,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm import kneser_ney as kn
@@ -101,14 +101,14 @@ def train_language_model(
     """
     if not 0 < vocabulary_size <= kn.WORD_MASK - _FIRST_WORD:
         raise ValueError(f"a vocabulary holds 1 to {kn.WORD_MASK - _FIRST_WORD} words")
-    texts = trusted.select(F.col(text_column).alias("text"))
+    texts = trusted.select(F.make_valid_utf8(text_column).alias("text"))
     summed = "shard int, counts binary, of_counts array<long>, lower binary"
     with Workspace(trusted.sparkSession, "language-model") as work:
         vocabulary = _vocabulary(texts, vocabulary_size, tokens_per_shard, work)
         homes = _homes(trusted.sparkSession, vocabulary)
         blocks = texts.mapInArrow(partial(_trigram_blocks, vocabulary=vocabulary), "shard int, counts binary")
         trigrams = work.result(_per_shard(blocks).mapInArrow(partial(_sum_blocks, order=3), summed))
-        continuations = trigrams.join(homes, "shard").select(F.col("home").alias("shard"), F.col("lower").alias("counts"))
+        continuations = trigrams.join(homes, "shard").selectExpr("home AS shard", "lower AS counts")
         bigrams = work.result(_per_shard(continuations).mapInArrow(partial(_sum_blocks, order=2), summed))
 
     followed = bigrams.select("lower").mapInArrow(_unigram_rows, "word long, count long").groupBy("word").sum("count")
@@ -131,7 +131,7 @@ def perplexities(
     The corpus is joined with the counts in `passes` parts, one after the other, so that only one part's tokens are on
     the shuffle disks at a time. Costs are summed as integers, so no result depends on passes or partitions.
     """
-    texts = documents.select(*row_key(id_column, text_column), F.col(text_column).alias("text"))
+    texts = documents.select(*row_key(id_column, text_column), F.make_valid_utf8(text_column).alias("text"))
     lanes = _lanes(texts, model.vocabulary, passes)
     first_slots = offsets_of(lanes)
     slot_table = pa.table({"shard": owners(lanes).astype(np.int32), "slot": np.arange(first_slots[-1], dtype=np.int32)})
@@ -139,8 +139,8 @@ def perplexities(
     counts = model.counts.withColumn("shard", shards).join(documents.sparkSession.createDataFrame(slot_table), "shard")
     counts = counts.select("slot", "order", F.col("counts").alias("block"), F.lit(None).cast("binary").alias("owners"))
 
-    ask, answer = partial(_token_blocks, vocabulary=model.vocabulary, lanes=lanes), _scorer(model)
     tasks = min(int(first_slots[-1]), 2 * shuffle_partitions(documents.sparkSession))
+    ask, answer = partial(_token_blocks, vocabulary=model.vocabulary, lanes=lanes), _scorer(model, buckets=tasks)
     perplexity = F.exp(F.sum("cost") / F.sum("tokens") / _COST_UNITS).alias("perplexity")
     with Workspace(documents.sparkSession, "perplexity") as work:
         parts = []
@@ -148,7 +148,8 @@ def perplexities(
             share = texts.where(F.pmod(F.xxhash64(*ROW_KEY), passes) == part)
             tokens = share.mapInArrow(ask, "slot int, order int, block binary, owners binary")
             met = tokens.union(counts).repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
-            costs = met.mapInArrow(answer, "id long, digest long, tokens long, cost long")
+            answers = met.mapInArrow(answer, "bucket long, costs binary").repartition("bucket")
+            costs = answers.mapInArrow(_summed_costs, "id long, digest long, tokens long, cost long")
             parts.append(work.result(costs.groupBy(*ROW_KEY).agg(perplexity)))
     return reduce(DataFrame.union, parts)
 
@@ -175,11 +176,9 @@ def judge_perplexity(
     rows = documents.select(*row_key(id_column, text_column), *own).join(scores, ROW_KEY, "left").drop(*ROW_KEY)
     with Workspace(documents.sparkSession, "perplexity") as work:
         scored = work.result(rows.withColumn("level", F.ceil(F.log("perplexity") * _LEVELS_PER_NAT)))
-        histogram = scored.where(F.col("level").isNotNull()).groupBy("language", "level").count()
-        language = Window.partitionBy("language")
-        reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language) >= quantile
-        limits = histogram.withColumn("reached", reached).where("reached").groupBy(F.col("language").alias("of"))
-        limits = work.result(limits.agg(F.min("level").alias("limit")))
+        # The grid bounds the distinct values that the exact percentile has to count.
+        limit = F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY level)").alias("limit")
+        limits = work.result(scored.groupBy(F.col("language").alias("of")).agg(limit))
     return scored.join(limits, F.col("language").eqNullSafe(F.col("of")), "left").select(
         F.col("given_id").alias(id_column),
         F.col("language").alias(language_column),
@@ -200,7 +199,8 @@ def _vocabulary(texts: DataFrame, size: int, tokens_per_shard: int, work: Worksp
     known = totals.where(F.col("hash").isNull() | (F.col("count") > int(count[left_out].max(initial=0)))).toArrow()
     work.drop(totals)
     n_texts = sum(known.filter(known["hash"].is_null())["count"].to_pylist())
-    hashes, counts = columns(known.drop_null().sort_by([("count", "descending"), ("hash", "ascending")]), "hash", "count")
+    ranked = known.drop_null().sort_by([("count", "descending"), ("hash", "ascending")])
+    hashes, counts = columns(ranked, "hash", "count")
 
     uses = np.concatenate(([n_texts, count[left_out] @ having[left_out]], counts))
     spread = np.maximum(1, -(-uses // tokens_per_shard))
@@ -308,8 +308,11 @@ def _token_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lan
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
-def _scorer(model: LanguageModel):
-    """A task that meets each slot's counts first and then streams through its tokens, giving costs per owner."""
+def _scorer(model: LanguageModel, buckets: int):
+    """A task that meets each slot's counts first and then streams through its tokens.
+
+    It gives each owner's tokens and cost, in blocks for the `buckets` that the owners hash to.
+    """
     unigrams, discounts, unknown_cost = model.unigrams, model.discounts, math.log(model.vocabulary.unknown_words)
 
     def costs(levels: dict[int, kn.Level], held: list) -> pa.RecordBatch:
@@ -318,8 +321,9 @@ def _scorer(model: LanguageModel):
         for order in sorted(levels):
             chance = levels[order].probabilities(kn.gram(*words[-order:]), chance)
         cost = np.rint((unknown_cost * (words[2] == _UNKNOWN) - np.log(chance)) * _COST_UNITS).astype(np.int64)
-        per_owner = np.add.reduceat(cost, offsets_of(tokens)[:-1])
-        return pa.record_batch({"id": ids, "digest": digests, "tokens": tokens, "cost": per_owner})
+        per_owner = np.stack((ids, digests, tokens, np.add.reduceat(cost, offsets_of(tokens)[:-1])))
+        blocks = ({"bucket": key, "costs": kn.pack(*per_owner[:, at])} for key, at in _dealt((ids + digests) % buckets))
+        return pa.RecordBatch.from_pylist(list(blocks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _rows_by(batches, "slot"):
@@ -337,3 +341,13 @@ def _scorer(model: LanguageModel):
                 yield costs(levels, held)
 
     return score
+
+
+def _summed_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the shards have answered, added up per row key as far as one portion goes."""
+    for batch in portions(batches, "costs", 2 * _PORTION_BYTES):
+        answers = np.concatenate([kn.unpack(block.as_py()) for block in batch["costs"]], axis=1)
+        ids, digests, *measures = answers[:, np.lexsort(answers[:2])]
+        firsts = run_offsets(ids, digests)[:-1]
+        sums = [np.add.reduceat(measure, firsts) for measure in measures]
+        yield pa.record_batch([ids[firsts], digests[firsts], *sums], [*ROW_KEY, "tokens", "cost"])
