@@ -19,8 +19,8 @@ def landing_audit(
 ) -> DataFrame:
     """Per landed file, how many elements are stored, superseded, pending, quarantined or rejects still pending.
 
-    `stored` is both hourly tables in long form. Only each key's winner and the distinct rejects are looked up; the other
-    elements are superseded.
+    `stored` is both hourly tables in long form. Only each key's winner and the distinct rejects are looked up; the
+    other elements are superseded.
     """
     readings, rejected = document_readings(files), F.isnotnull("raw")
     own_file = F.when(rejected, F.col("file_name"))
