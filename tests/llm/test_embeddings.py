@@ -42,7 +42,8 @@ def test_many_lists_split_tiles_and_a_poor_quantiser_lose_no_link(spark, borderl
 
 def test_a_shorter_reach_keeps_a_high_recall_and_adds_no_link(spark, borderline):
     found = embedding_groups(spark.createDataFrame(borderline, EMBEDDINGS), index=Index(list_size=10, reach=0.4))
-    links, expected = (np.array([row[1] for row in sorted(rows)]) for rows in (found.collect(), plain_groups(borderline)))
+    both = found.collect(), plain_groups(borderline)
+    links, expected = (np.array([row[1] for row in sorted(rows)]) for rows in both)
     assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum()
 
 

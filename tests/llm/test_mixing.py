@@ -40,7 +40,7 @@ def assert_follows_the_recipe(rows, plan):
 @pytest.fixture(scope="module")
 def skewed(spark):
     rng = random.Random(1)
-    sources = ["hot"] * 200 + ["Z", "a", "é", "\U0001f600", "￿", None, ""] * 20
+    sources = ["hot"] * 200 + ["Z", "a", "é", "\U0001f600", "\uffff", None, ""] * 20
     rows = [(at, f" {prose(rng, rng.randrange(2, 90))}\n", "en", source) for at, source in enumerate(sources)]
     rows += [(1000 + at, text, "en", "odd") for at, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id", None, "a"), (2000, None, "en", "wordless"), (2001, prose(rng, 60_000), "en", "long")]

@@ -83,7 +83,8 @@ def test_odd_rows_and_a_small_vocabulary(spark):
     rng = random.Random(2)
     rows = [*enumerate(ODD_TEXTS), (None, prose(rng, 50)), (20, prose(rng, 100_000)), *[(21, "lo lo", None)] * 3]
     frame = documents(spark, rows, clashing=True)
-    labels = spark.createDataFrame([(20, 1), (20, None), (9, 1), (9, 0), (8, None), (None, 1)], "doc_id long, quality int")
+    given = [(20, 1), (20, None), (9, 1), (9, 0), (8, None), (None, 1)]
+    labels = spark.createDataFrame(given, "doc_id long, quality int")
     trusted = perplexity.trusted_documents(frame, labels)
     assert [row.doc_id for row in trusted.select("doc_id").collect()] == [20]
     model = perplexity.train_language_model(trusted, vocabulary_size=50)
@@ -97,4 +98,5 @@ def test_odd_rows_and_a_small_vocabulary(spark):
 def test_without_trusted_text_or_documents(spark):
     model = perplexity.train_language_model(documents(spark, []))
     assert perplexity.judge_perplexity(documents(spark, []), model, passes=1).collect() == []
-    assert all(row.kept for row in perplexity.judge_perplexity(documents(spark, ["a", "b c"]), model, passes=1).collect())
+    judged = perplexity.judge_perplexity(documents(spark, ["a", "b c"]), model, passes=1)
+    assert [row.kept for row in judged.collect()] == [True, True]

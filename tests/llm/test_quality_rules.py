@@ -21,7 +21,8 @@ def plain_counts(text) -> tuple:
 
 
 def test_the_table_equals_brute_force(spark, small):
-    expected = [(row.doc_id, *plain_counts(row.text)) for row in queries.read_table(spark, small, "documents").collect()]
+    rows = queries.read_table(spark, small, "documents").collect()
+    expected = [(row.doc_id, *plain_counts(row.text)) for row in rows]
     found = queries.quality_verdicts(spark, small).collect()
     assert in_order(row[:6] for row in found) == in_order(expected)
     for row in found:

@@ -24,7 +24,8 @@ def components(spark, nodes, links_of, **options) -> dict:
 
 
 def test_the_table_equals_brute_force(spark, tiny):
-    expected = {row.doc_id: plain_fingerprint(row.text) for row in queries.read_table(spark, tiny, "documents").collect()}
+    rows = queries.read_table(spark, tiny, "documents").collect()
+    expected = {row.doc_id: plain_fingerprint(row.text) for row in rows}
     groups = smallest_linked(expected, lambda a, b: (expected[a] ^ expected[b]).bit_count() <= 4)
     assert len(set(groups.values())) < len(groups)
     assert in_order(queries.simhash_duplicates(spark, tiny).collect()) == in_order(

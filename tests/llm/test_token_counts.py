@@ -12,7 +12,8 @@ def plain_counts(texts, pieces: dict[str, float]) -> list[int]:
     """Viterbi over each whole text, without pre-tokens or tries."""
     scores = {bytes([byte]): min(pieces.values()) - BYTE_PENALTY for byte in range(256)}
     scores |= {piece.encode(): score for piece, score in pieces.items()}
-    costs, longest, counts = {piece: round(-score * 65536) for piece, score in scores.items()}, max(map(len, scores)), []
+    costs = {piece: round(-score * 65536) for piece, score in scores.items()}
+    longest, counts = max(map(len, costs)), []
     for text in texts:
         data, best = f" {text}".encode() if text else b"", [(0, 0)]
         for end in range(1, len(data) + 1):
@@ -28,7 +29,8 @@ def found_counts(spark, texts, pieces) -> list[int]:
 
 
 def test_counts_equal_viterbi_over_whole_texts(spark, tiny):
-    texts = [row.text for row in queries.read_table(spark, tiny, "documents").head(30)] + ODD_TEXTS + [" " * 40 + "a;\r"]
+    texts = [row.text for row in queries.read_table(spark, tiny, "documents").head(30)]
+    texts += [*ODD_TEXTS, " " * 40 + "a;\r"]
     pieces = sentencepiece_pieces(tokenizer_path(queries.COUNTING_VOCABULARY))
     assert found_counts(spark, texts, pieces) == plain_counts(texts, pieces)
 

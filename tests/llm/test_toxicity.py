@@ -40,7 +40,8 @@ def test_held_out_accuracy(spark, data_root):
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    flagged = {label: np.mean([row.predicted for row in rows if row.held_out and row.toxic == label]) for label in (0, 1)}
+    held_out = [row for row in rows if row.held_out]
+    flagged = {label: np.mean([row.predicted for row in held_out if row.toxic == label]) for label in (0, 1)}
     assert flagged[1] > 0.8 and flagged[0] < 0.02
 
 
@@ -62,7 +63,8 @@ def test_a_skip_gram_is_learnt_from_harmless_words_and_found_at_the_end_of_a_lon
 
     filler = "plain filler " * 100_000
     rows = [*enumerate(ODD_TEXTS), (None, filler + "blat, my zork"), (20, "zork my"), (21, "blat")]
-    frame = documents(spark, [*rows, *[(30, filler + "“ZORK” my Blat!")] * 2], clashing=True).withColumn("score", F.lit(9))
+    insults = [(30, filler + "“ZORK” my Blat!")] * 2
+    frame = documents(spark, rows + insults, clashing=True).withColumn("score", F.lit(9))
     scored = toxicity.score_toxicity(frame, model).select("doc_id", "score", "predicted").collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.doc_id == 30) for row in scored)
     kept = toxicity.drop_toxic(frame, model)

@@ -69,4 +69,4 @@ def map_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result
         for texts in batches:
             yield from (compute(texts[rows]) for rows in slices(byte_view(texts)[1], limit))
 
-    return F.arrow_udf(in_portions, result_type)(text)
+    return F.arrow_udf(in_portions, result_type)(F.make_valid_utf8(text))

@@ -36,7 +36,7 @@ _TILE = [*_CELL, "member_part", "query_part"]
 class Index:
     """How vectors are indexed.
 
-    The quantiser is fitted on at most `sample_rows` distinct vectors, chosen by hash; all vectors are indexed. There are
+    The quantiser is fitted on at most `sample_rows` distinct vectors, chosen by hash; all are indexed. There are
     enough lists to give the largest label `list_size` members in each, as far as the sample supports. A tile has about
     `tile_size` members and four times as many queries. None of these changes the result. A `reach` below 1 shortens the
     probing distance by that factor, which saves work in many dimensions but can lose a link.

@@ -87,7 +87,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The page's displayed elements and visible text."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, position = _Builder(_style_rules(html)), 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -170,8 +170,8 @@ class _Builder:
         if self.is_current(tag):
             self._close_from(len(self._open) - 1)
             return
-        scope = () if tag == "template" else _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else _SCOPE - {"button"}
-        place = self._innermost(HEADINGS if tag in HEADINGS else {tag}, scope)
+        scope = _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else _SCOPE - {"button"}
+        place = self._innermost(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else scope)
         if place is None:
             if tag in ("br", "p") and self._open[-1].shows(tag):
                 self._append(Element(tag, {}, {}, self._open[-1]))
@@ -193,9 +193,9 @@ class _Builder:
 
     def _style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
         classes, name = attributes.get("class", "").split(), attributes.get("id", "")
-        selectors = [tag, *(f"{prefix}.{each}" for prefix in ("", tag) for each in classes), f"#{name}", f"{tag}#{name}"]
+        by_class = [f"{prefix}.{each}" for prefix in ("", tag) for each in classes]
         style = {}
-        for selector in selectors:
+        for selector in (tag, *by_class, f"#{name}", f"{tag}#{name}"):
             style.update(self._rules.get(selector, ()))
         style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
         return style
@@ -231,4 +231,4 @@ def _attributes(source: str) -> dict[str, str]:
 
 def _unescaped(text: str) -> str:
     """A number too long for Python to read is far beyond Unicode, and so the replacement character."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text) if "&#" in text else text)

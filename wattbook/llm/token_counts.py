@@ -6,7 +6,7 @@ is the sum over its pre-tokens. Nothing is shuffled.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ BYTE_PENALTY = 10.0
 _COST_UNITS = 1 << 16
 _PORTION_BYTES = 8 << 20
 _DEAD, _ROOT = 0, 1
+_SHARED_LEVELS = 256
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def _terminal_counts(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:
     lengths, counts = np.diff(offsets), np.zeros(len(pre_tokens), np.int64)
     unfinished, node = np.arange(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64)
     states, forward = np.full((1, 1), _ROOT), np.zeros((1, 1), complex)
-    for depth in range(lengths.max(initial=0)):
+    for depth in range(min(lengths.max(initial=0), _SHARED_LEVELS)):
         children, node = np.unique(node * 256 + data[offsets[unfinished] + depth], return_inverse=True)
         parent, byte = np.divmod(children, 256)
         states, forward = states[parent], forward[parent]
@@ -115,4 +116,19 @@ def _terminal_counts(pre_tokens: pa.Array, model: UnigramModel) -> np.ndarray:
         needed = states.any(axis=0)
         states = np.column_stack((np.full(len(best), _ROOT), states[:, needed]))
         forward = np.column_stack((best, forward[:, needed]))
+    if len(unfinished):
+        tails = [data[offsets[number] + _SHARED_LEVELS : offsets[number + 1]].tobytes() for number in unfinished]
+        counts[unfinished] = list(_chain_counts(tails, states[node], forward[node], model))
     return counts
+
+
+def _chain_counts(tails: list[bytes], states: np.ndarray, forward: np.ndarray, model: UnigramModel) -> Iterator[int]:
+    """The same recurrence deep in the trie, where only single chains are left and arrays would hold one node each."""
+    targets, steps = dict(zip(model.edges.tolist(), model.targets.tolist())), model.steps.tolist()
+    for tail, *at_node in zip(tails, states.tolist(), forward.tolist()):
+        paths = list(zip(*at_node))
+        for byte in tail:
+            paths = [(target, path) for state, path in paths if (target := targets.get(state * 256 + byte))]
+            best = min((path + steps[state] for state, path in paths), key=lambda total: (total.real, total.imag))
+            paths.append((_ROOT, best))
+        yield int(best.imag)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.llm.arrays import look_up, offsets_of, owners, run_offsets, sigmoid
+from wattbook.llm.arrays import look_up, owners, run_offsets, sigmoid
 from wattbook.llm.batches import columns, map_text, portions
 from wattbook.llm.frames import hash_sample
 from wattbook.llm.words import folded_words
@@ -83,7 +83,7 @@ def fit_toxicity(
     """
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
     chosen = hash_sample(given.groupBy("id").agg(F.max("toxic").alias("toxic")), training.max_documents, "id")
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
     sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,8 @@ def fit_batches(batches: Iterable[pa.RecordBatch], training: Training) -> Toxici
         text, feature = _once_per_text(*_features(batch["text"]))
         place = np.searchsorted(admitted, feature)
         text, place = (column[admitted[place] == feature] for column in (text, place.astype(np.int32)))
-        by_text = np.split(place[np.argsort(text, kind="stable")], offsets_of(np.bincount(text, None, len(batch)))[1:-1])
+        ends = np.cumsum(np.bincount(text, minlength=len(batch)))
+        by_text = np.split(place[np.argsort(text, kind="stable")], ends[:-1])
         examples += zip(by_text, *columns(batch, "toxic"))
     weights, bias = follow_the_regularized_leader(examples, len(admitted), training)
     return ToxicityModel(admitted[weights != 0], weights[weights != 0], bias)
