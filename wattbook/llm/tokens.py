@@ -1,9 +1,11 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,12 @@ from wattbook.llm.arrays import offsets_of, slices
 from wattbook.llm.batches import binary_array, byte_view
 from wattbook.llm.words import Words, is_any_of, is_ascii_letter, is_space
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 _PORTION_BYTES = 4 << 20
-_PROBE = " It's  McKay's\tÉTÉ, ΟΔΟΣ.\r\n\nDon't...stop!?  x1;22:b é ́a <|endoftext|> 你好。 UPPER lower\x0bend "
+
+# A run of Latin-1 letters is one pre-token, and is normalised letter by letter.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = " It's  McKay's\tÉTÉ, Größe ΟΔΟΣ.\r\n\nDon't...stop!?  x1;22:b e\u0301 \u0301a <|endoftext|> 你好。\x0bEND "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,7 +45,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         id_type, probe = "H" if max(tokenizer.get_vocab().values()) < 2**16 else "I", pa.array([_PROBE])
-        by_word = _WordIds(tokenizer, id_type).encode(probe).equals(_encode_whole(tokenizer, id_type, probe))
+        staged = None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+        by_word = staged and _WordIds(tokenizer, id_type).encode(probe).equals(_encode_whole(tokenizer, id_type, probe))
         return cls(tokenizer.to_str(), id_type, by_word)
 
     def ids(self, text: Column | str) -> Column:
@@ -48,12 +54,12 @@ class Encoder:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = Tokenizer.from_str(self.definition)
-            known = _WordIds(tokenizer, self.id_type)
-            for batch in batches:
-                for texts in (batch[rows] for rows in slices(byte_view(batch)[1], _PORTION_BYTES)):
-                    yield known.encode(texts) if self.by_word else _encode_whole(tokenizer, self.id_type, texts)
+            whole = partial(_encode_whole, tokenizer, self.id_type)
+            ids_of = _WordIds(tokenizer, self.id_type).encode if self.by_word else whole
+            for texts in batches:
+                yield from (ids_of(texts[rows]) for rows in slices(byte_view(texts)[1], _PORTION_BYTES))
 
-        return F.arrow_udf(encode, "binary")(text)
+        return F.arrow_udf(encode, "binary")(F.make_valid_utf8(text))
 
 
 def _encode_whole(tokenizer: Tokenizer, id_type: str, texts: pa.Array) -> pa.Array:
@@ -61,28 +67,37 @@ def _encode_whole(tokenizer: Tokenizer, id_type: str, texts: pa.Array) -> pa.Arr
     return pa.array([array(id_type, encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
-class _WordIds(dict):
+class _WordIds:
     """The ids of the words that a task has met, so that the tokenizer sees each only once."""
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
-        super().__init__()
-        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():
-            ids = [token.id for token in self._model.tokenize(word.lower().decode())]
-        else:
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = array(self._id_type, ids).tobytes()
-        return packed
+        self._tokenizer, self._id_type = tokenizer, id_type
+        self._words = self._ids = pa.array([], pa.binary())
+        normalized, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = ["".join(piece for piece, _ in split(normalized(chr(code)))) for code in range(256)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
         data, offsets = byte_view(texts)
-        before_punctuation = is_ascii_letter(data[:-1]) & is_any_of(data[1:], b".,;:!?")
-        words = Words.cut(data, offsets, ~is_space(data), before_punctuation)
-        numbers, distinct = words.numbered()
-        of_distinct = pa.array(list(map(self.__getitem__, distinct.to_numpy(zero_copy_only=False))), pa.binary())
-        ids, word_offsets = byte_view(of_distinct.take(numbers))
+        ends_letter = is_ascii_letter(data)
+        ends_letter[1:] |= (data[:-1] == 0xC3) & ~is_any_of(data[1:], "×÷".encode())
+        words = Words.cut(data, offsets, ~is_space(data), ends_letter[:-1] & is_any_of(data[1:], b".,;:!?"))
+
+        known, numbered = len(self._words), pa.concat_arrays([self._words, words.values]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._ids_of(self._words[known:])])
+        ids, word_offsets = byte_view(self._ids.take(numbered.indices[known:]))
         return binary_array(ids, np.diff(word_offsets[offsets_of(words.per_text)]))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Plain words go straight to the tokenizer's model, which spares them its costlier first steps."""
+        ids, ends = [], [0]
+        is_plain, merge, spelling = _PLAIN_WORD.fullmatch, self._tokenizer.model.tokenize, self._spelling
+        for word in words.view(pa.string()).to_numpy(zero_copy_only=False):
+            if is_plain(word):
+                ids += [token.id for token in merge(word.translate(spelling))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binary_array(np.asarray(array(self._id_type, ids)), np.diff(ends))
