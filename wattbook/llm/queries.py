@@ -11,15 +11,19 @@ from wattbook.llm import embeddings, html_text, mixing, packing, perplexity, qua
 from wattbook.llm.frames import Workspace
 from wattbook.llm.token_counts import UnigramModel, count_tokens, sentencepiece_pieces
 from wattbook.llm.tokens import Encoder, tokenizer_path
+from wattbook.session import tuned
 
 RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
+# Tasks work on a few megabytes at a time, so Spark's larger default would only take memory on both sides of the socket.
+ARROW_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return tuned(spark, ARROW_TUNING).read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:
@@ -94,7 +98,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         measured = work.result(quality_rules.with_statistics(texts).drop("text"))
     forest = quality_rules.fit_quality_trees(measured, read_table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality_rules.judge_quality(measured, forest).select("doc_id", *counts, "base_failed", "kept", "quality_score")
+    judged = quality_rules.judge_quality(measured, forest)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
