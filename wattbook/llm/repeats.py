@@ -23,10 +23,11 @@ from wattbook.llm.frames import ROW_KEY, Workspace, keyed, parts_of, row_key, un
 from wattbook.llm.suffixes import longest_previous_factors, suffix_array
 
 MIN_BYTES = 200
-STRETCHES_PER_SHARD = 2048
+STRETCHES_PER_SHARD = 512
 
-_PASSAGE_KEY = [*ROW_KEY, "offset"]
-_STRETCH_SCHEMA = "id long, digest long, offset int, start int, windows int, anchor long, periodic boolean"
+# A passage is a whole text or, in later passes, a part of one. It is named by where in its document it ends.
+_PASSAGE_KEY = [*ROW_KEY, "end"]
+_STRETCH_SCHEMA = "id long, digest long, end int, start int, windows int, anchor long, periodic boolean"
 _FINDING_SCHEMA = "id long, digest long, start int, end int, undecided binary"
 _SPANS_TYPE = "array<struct<start:int,end:int>>"
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -52,7 +53,7 @@ def with_repeated_spans(
     if min_bytes < 1 or stretches_per_shard < 8:
         raise ValueError("a window needs a byte, and a shard needs room for 8 stretches")
     content = F.col(text_column).cast("binary").alias("content")
-    passages = documents.select(*row_key(id_column, text_column), F.lit(0).alias("offset"), content)
+    passages = documents.select(*row_key(id_column, text_column), F.octet_length(text_column).alias("end"), content)
     anchor_bytes, repeated = max(1, min_bytes // 3), []
     with Workspace(documents.sparkSession, "repeats") as work:
         while True:
@@ -62,7 +63,7 @@ def with_repeated_spans(
             findings = work.table(shards.sortWithinPartitions("shard").mapInArrow(search, _FINDING_SCHEMA))
             work.drop(shared)
             repeated.append(findings.where(F.col("undecided").isNull()))
-            passages = findings.where(F.col("undecided").isNotNull()).drop("end").toDF(*_PASSAGE_KEY, "content")
+            passages = findings.where(F.col("undecided").isNotNull()).drop("start").toDF(*_PASSAGE_KEY, "content")
             if passages.isEmpty():
                 break
             anchor_bytes = min_bytes
@@ -129,7 +130,8 @@ def _with_content(shared: DataFrame, passages: DataFrame, min_bytes: int, keep_f
     each = F.inline(F.flatten(F.array_repeat("stretches", F.col("copies"))))
     stretches = distinct.join(shared, _PASSAGE_KEY).select(*_PASSAGE_KEY, "content", each)
     content = F.substring("content", F.col("start") + 1, F.col("windows") + (min_bytes - 1)).alias("content")
-    return stretches.select("shard", "split", *ROW_KEY, (F.col("offset") + F.col("start")).alias("start"), content)
+    in_document = F.col("end") - F.length("content") + F.col("start")
+    return stretches.select("shard", "split", *ROW_KEY, in_document.alias("start"), content)
 
 
 def _merged(repeated: DataFrame) -> DataFrame:
