@@ -1,8 +1,10 @@
 """DataFrame plumbing that the operators share: row identity, intermediate tables and bounded samples."""
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,12 @@ def broadcast_if_within(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
-    """The rows with the smallest hashes of the key: a bounded sample that does not depend on partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), *key)).limit(max_rows)
+    """The rows with the smallest hashes of the key: a bounded sample that does not depend on partitioning.
+
+    Only about twice that many rows pass the filter, so few meet in the final sort however many partitions there are.
+    """
+    rank = F.xxhash64(F.lit("sample"), *key)
+    return rows.where(rank / 2.0**64 + 0.5 <= 2 * max_rows / max(1, rows.count())).orderBy(rank).limit(max_rows)
 
 
 def parts_of(count: Column | str, size: int) -> Column:
@@ -57,12 +63,21 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark, self._purpose = spark, purpose
         self._temporary: dict[DataFrame, OwnFolder] = {}
+        self._broadcasts: list[Broadcast] = []
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_) -> None:
         self.drop(*self._temporary)
+        for broadcast in self._broadcasts:
+            broadcast.destroy()
+
+    def share[Value](self, value: Value) -> Callable[[], Value]:
+        """Send a bounded value to each executor once for the whole block. Tasks get it by calling the result."""
+        broadcast = self._spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._broadcasts.append(broadcast)
+        return lambda: pickle.loads(broadcast.value)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and return a scan of the copy, which lasts until the end of the block."""

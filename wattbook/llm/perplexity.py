@@ -7,7 +7,7 @@ and costs cross the network as compressed blocks, at a fraction of the bytes tha
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby, pairwise
@@ -36,6 +36,7 @@ _TOKENS_AT_ONCE = 1 << 19
 _COST_UNITS = 1 << 20
 _LOAD_SAMPLING = 32
 _LEVELS_PER_NAT = 1000
+_SLOT_SCHEMA = "slot int, order int, block binary, owners binary"
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ def train_language_model(
     with Workspace(trusted.sparkSession, "language-model") as work:
         vocabulary = _vocabulary(texts, vocabulary_size, tokens_per_shard, work)
         homes = _homes(trusted.sparkSession, vocabulary)
-        blocks = texts.mapInArrow(partial(_trigram_blocks, vocabulary=vocabulary), "shard int, counts binary")
+        shared = work.share(vocabulary)
+        blocks = texts.mapInArrow(lambda batches: _trigram_blocks(batches, shared()), "shard int, counts binary")
         trigrams = work.result(_per_shard(blocks).mapInArrow(partial(_sum_blocks, order=3), summed))
         continuations = trigrams.join(homes, "shard").selectExpr("home AS shard", "lower AS counts")
         bigrams = work.result(_per_shard(continuations).mapInArrow(partial(_sum_blocks, order=2), summed))
@@ -132,21 +134,15 @@ def perplexities(
     the shuffle disks at a time. Costs are summed as integers, so no result depends on passes or partitions.
     """
     texts = documents.select(*row_key(id_column, text_column), F.make_valid_utf8(text_column).alias("text"))
-    lanes = _lanes(texts, model.vocabulary, passes)
-    first_slots = offsets_of(lanes)
-    slot_table = pa.table({"shard": owners(lanes).astype(np.int32), "slot": np.arange(first_slots[-1], dtype=np.int32)})
-    shards = F.explode(F.sequence("shard", F.col("shard") + F.col("spread") - 1))
-    counts = model.counts.withColumn("shard", shards).join(documents.sparkSession.createDataFrame(slot_table), "shard")
-    counts = counts.select("slot", "order", F.col("counts").alias("block"), F.lit(None).cast("binary").alias("owners"))
-
-    tasks = min(int(first_slots[-1]), 2 * shuffle_partitions(documents.sparkSession))
-    ask, answer = partial(_token_blocks, vocabulary=model.vocabulary, lanes=lanes), _scorer(model, buckets=tasks)
     perplexity = F.exp(F.sum("cost") / F.sum("tokens") / _COST_UNITS).alias("perplexity")
     with Workspace(documents.sparkSession, "perplexity") as work:
-        parts = []
+        vocabulary = work.share(model.vocabulary)
+        lanes = _lanes(texts, vocabulary, model.vocabulary.shards, passes)
+        tasks = min(int(lanes.sum()), 2 * shuffle_partitions(documents.sparkSession))
+        counts, answer, parts = _counts_per_slot(model.counts, lanes), _scorer(model, tasks, work), []
         for part in range(passes):
             share = texts.where(F.pmod(F.xxhash64(*ROW_KEY), passes) == part)
-            tokens = share.mapInArrow(ask, "slot int, order int, block binary, owners binary")
+            tokens = share.mapInArrow(lambda batches: _token_blocks(batches, vocabulary(), lanes), _SLOT_SCHEMA)
             met = tokens.union(counts).repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
             answers = met.mapInArrow(answer, "bucket long, costs binary").repartition("bucket")
             costs = answers.mapInArrow(_summed_costs, "id long, digest long, tokens long, cost long")
@@ -278,21 +274,30 @@ def _discounts(shards: DataFrame) -> np.ndarray:
     return kn.discounts(np.array([total or 0 for total in totals]))
 
 
-def _lanes(texts: DataFrame, vocabulary: Vocabulary, passes: int) -> np.ndarray:
+def _lanes(texts: DataFrame, shared: Callable[[], Vocabulary], shards: int, passes: int) -> np.ndarray:
     """Over how many tasks to spread each shard's tokens, from a sample. This balances load and changes no result."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared()
         for batch in portions(batches, "text", _PORTION_BYTES):
             shard, tokens = kn.counted(vocabulary.trigrams(batch["text"])[1])
             yield pa.record_batch({"shard": shard, "tokens": tokens})
 
     sample = texts.sample(1 / _LOAD_SAMPLING, seed=0).mapInArrow(loads, "shard int, tokens long")
     shard, tokens = columns(sample.groupBy("shard").sum("tokens").toArrow(), "shard", "sum(tokens)")
-    load = np.bincount(shard, tokens, vocabulary.shards) * _LOAD_SAMPLING / passes
+    load = np.bincount(shard, tokens, shards) * _LOAD_SAMPLING / passes
     per_task = max(2 * TOKENS_PER_SHARD, load.sum() / shuffle_partitions(texts.sparkSession))
     return np.maximum(1, np.ceil(load / per_task)).astype(np.int64)
 
 
+def _counts_per_slot(counts: DataFrame, lanes: np.ndarray) -> DataFrame:
+    """Each lane of a shard is a slot, and gets a copy of the shard's counts."""
+    slots = pa.table({"shard": owners(lanes).astype(np.int32), "slot": np.arange(lanes.sum(), dtype=np.int32)})
+    shards = F.explode(F.sequence("shard", F.col("shard") + F.col("spread") - 1))
+    copies = counts.withColumn("shard", shards).join(counts.sparkSession.createDataFrame(slots), "shard")
+    return copies.select("slot", "order", F.col("counts").alias("block"), F.lit(None).cast("binary").alias("owners"))
+
+
 def _token_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lanes) -> Iterator[pa.RecordBatch]:
     """Per slot, the trigrams that it is to score, and their `owners`: row keys with their numbers of trigrams."""
     schema = pa.schema({"slot": pa.int32(), "order": pa.int32(), "block": pa.binary(), "owners": pa.binary()})
@@ -308,16 +313,17 @@ def _token_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lan
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
-def _scorer(model: LanguageModel, buckets: int):
+def _scorer(model: LanguageModel, buckets: int, work: Workspace):
     """A task that meets each slot's counts first and then streams through its tokens.
 
     It gives each owner's tokens and cost, in blocks for the `buckets` that the owners hash to.
     """
-    unigrams, discounts, unknown_cost = model.unigrams, model.discounts, math.log(model.vocabulary.unknown_words)
+    unigrams, discounts = work.share(model.unigrams), model.discounts
+    unknown_cost = math.log(model.vocabulary.unknown_words)
 
     def costs(levels: dict[int, kn.Level], held: list) -> pa.RecordBatch:
         words, (ids, digests, tokens) = (np.concatenate(part, axis=1) for part in zip(*held))
-        chance = unigrams[words[2]]
+        chance = unigrams()[words[2]]
         for order in sorted(levels):
             chance = levels[order].probabilities(kn.gram(*words[-order:]), chance)
         cost = np.rint((unknown_cost * (words[2] == _UNKNOWN) - np.log(chance)) * _COST_UNITS).astype(np.int64)
