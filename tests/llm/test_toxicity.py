@@ -34,6 +34,17 @@ def test_updates_equal_the_published_per_coordinate_rule():
     assert [*weights, bias] == pytest.approx([weight(at) for at in range(13)])
 
 
+def test_a_feature_is_worth_its_log_odds_ratio_as_far_as_the_evidence_goes():
+    # Of 20 toxic and 20 clean texts, feature 0 is in the toxic, 1 in all, 2 in the clean, 3 in two toxic, 4 in none.
+    examples = [(np.array([0, 1, 3] if at < 2 else [0, 1]), True) for at in range(20)]
+    examples += [(np.array([1, 2]), False)] * 20
+    strong, weak = np.log(41), np.log(5) * 4 * np.log(2) / 20
+    assert toxicity.feature_values(examples, 5, Training()) == pytest.approx([strong, 0, 0, weak, 0])
+    signed = toxicity.feature_values(examples, 5, Training(non_negative=False))
+    assert signed == pytest.approx([strong, 0, -strong, weak, 0])
+    assert not toxicity.feature_values(examples[:20], 5, Training()).any()
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id", "left")

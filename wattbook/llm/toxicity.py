@@ -1,5 +1,8 @@
 """Toxicity scores from logistic regression over hashed word n-grams and skip-grams, fitted with FTRL-proximal.
 
+A feature that is present takes the value of its log odds ratio, as in Wang and Manning (2012), so that a few labelled
+texts are enough to tell a telling word from the many that only stand beside it.
+
 The L1 term leaves all but a few features at exactly 0, so the model is a short sorted list that travels with every
 task, and scoring is one pass without a shuffle. The hashes are wide enough that a long text meets none by chance.
 """
@@ -34,18 +37,20 @@ class Training:
     """The sample's bounds and FTRL's settings.
 
     The fit takes labelled documents in the order of a hash of their ids, until it has `max_documents` or `max_bytes` of
-    text. A feature takes part if it is in `min_documents` of them. A coordinate's rate is `alpha / (beta + sqrt(n))`,
-    where `n` sums its squared gradients. Toxic documents count `toxic_weight` times. With `non_negative`, no feature
-    speaks for a text, so padding cannot hide abuse.
+    text. A feature takes part if it is in `min_documents` of them, and has its full value once the G statistic of its
+    labels reaches `full_evidence`. A coordinate's rate is `alpha / (beta + sqrt(n))`, where `n` sums its squared
+    gradients. Toxic documents count `toxic_weight` times. With `non_negative`, no feature speaks for a text, so padding
+    cannot hide abuse.
     """
 
     max_documents: int = 16_000
     max_bytes: int = 48 << 20
     min_documents: int = 3
+    full_evidence: float = 20.0
     epochs: int = 6
-    alpha: float = 3.0
+    alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 1.0
     l2: float = 0.0
     toxic_weight: float = 2.0
     non_negative: bool = True
@@ -124,13 +129,33 @@ def fit_batches(batches: Iterable[pa.RecordBatch], training: Training) -> Toxici
         ends = np.cumsum(np.bincount(text, minlength=len(batch)))
         by_text = np.split(place[np.argsort(text, kind="stable")], ends[:-1])
         examples += zip(by_text, *columns(batch, "toxic"))
-    weights, bias = follow_the_regularized_leader(examples, len(admitted), training)
-    return ToxicityModel(admitted[weights != 0], weights[weights != 0], bias)
-
-
-def follow_the_regularized_leader(examples: list, size: int, training: Training) -> tuple[np.ndarray, float]:
+    values = feature_values(examples, len(admitted), training)
+    examples = [(present[values[present] != 0], toxic) for present, toxic in examples]
+    weights, bias = follow_the_regularized_leader(examples, len(admitted), training, values)
+    return ToxicityModel(admitted[weights != 0], (weights * values)[weights != 0], bias)
+
+
+def feature_values(examples: list, size: int, training: Training) -> np.ndarray:
+    """Each feature's smoothed log odds ratio, shrunk as far as chance could explain it. With one label only, 0."""
+    counts, share = np.zeros((2, size)), np.mean([toxic for _, toxic in examples])
+    if share in (0, 1):
+        return np.zeros(size)
+    for present, toxic in examples:
+        counts[int(toxic), present] += 1
+    prior = np.array([[1 - share], [share]])
+    clean_rate, toxic_rate = np.log(counts / prior + 1)
+    expected = prior * np.maximum(counts.sum(axis=0), 1)
+    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    values = (toxic_rate - clean_rate) * np.clip(evidence / training.full_evidence, 0, 1)
+    return np.maximum(values, 0) if training.non_negative else values
+
+
+def follow_the_regularized_leader(
+    examples: list, size: int, training: Training, values: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, float]:
     """The weights and the bias for examples of (places of the features present, label). The bias is not penalised."""
     z, n = np.zeros((2, size + 1))
+    values = np.append(np.broadcast_to(values, size), 1)
 
     def weights_of(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         shrunk = np.clip(z, -training.l1, np.inf if training.non_negative else training.l1) - z
@@ -142,10 +167,10 @@ def follow_the_regularized_leader(examples: list, size: int, training: Training)
         for number in shuffler.permutation(len(examples)):
             present, toxic = examples[number]
             at = np.append(present, size)
-            own_z, own_n = z[at], n[at]
+            own_z, own_n, inputs = z[at], n[at], values[at]
             root_n = np.sqrt(own_n)
             weights = weights_of(own_z, root_n)
-            gradient = (sigmoid(weights.sum()) - toxic) * (training.toxic_weight if toxic else 1)
+            gradient = (sigmoid((weights * inputs).sum()) - toxic) * (training.toxic_weight if toxic else 1) * inputs
             n[at] = own_n = own_n + gradient**2
             z[at] = own_z + gradient - (np.sqrt(own_n) - root_n) / training.alpha * weights
     weights = weights_of(z, np.sqrt(n))
