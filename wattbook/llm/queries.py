@@ -68,7 +68,7 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
