@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from wattbook.schemas import BRONZE_FILES, DATASETS, Dataset, TableSpec
+from wattbook.session import tuned
 from wattbook.sources import folders
 from wattbook.sources.bronze import DOCUMENT_NAMES, LOOSE_FILE_OPTIONS, Bronze, decode_files
 from wattbook.sources.inputs import table_path, tuned_for, wire_rows
@@ -16,6 +17,10 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 # By default Spark ignores files that are a week older than the newest, which would drop a restored backlog.
 _ANY_AGE = "36500d"
 
+# Spark looks up each file of a batch in a task of its own, up to 10,000, which takes longer than reading small files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_LISTING_TASKS = 32
+
 
 def table_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with a table's columns."""
@@ -47,5 +52,6 @@ def landing_zone_stream(bronze: Bronze, files_per_batch: int | None = None) -> D
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    tasks = max(_LEAST_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    reader = tuned(spark, {_LISTING_TASKS: str(tasks)}).readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
