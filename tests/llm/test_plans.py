@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order
 from wattbook.llm import quality_rules, queries
-from wattbook.sources.scratch import scratch_folder
+from wattbook.sources import scratch
 
 ON_DOCUMENTS = [
     queries.source_mix,
@@ -57,8 +57,7 @@ def test_failed_tasks_and_invalid_bytes_lose_no_document(spark, tiny, monkeypatc
     assert in_order(row[:1] for row in rows) == [(0,), (1,)]
 
 
-def test_only_the_table_that_the_result_reads_is_left_in_the_shared_folder(spark, tiny):
-    shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
-    before = set(shared.iterdir())
+def test_only_the_table_that_the_result_reads_is_left_in_the_shared_folder(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
     read = {Path(file.removeprefix("file://")).parent for file in queries.repeated_passages(spark, tiny).inputFiles()}
-    assert set(shared.iterdir()) - before == read - {Path(tiny)}
+    assert set(tmp_path.iterdir()) == read - {Path(tiny)}
