@@ -65,6 +65,32 @@ def test_packed_counts_round_trip(trigrams):
     assert np.array_equal(kn.unpack_counts(kn.pack_counts(*counts, 3)), counts)
 
 
+def test_perplexities_do_not_depend_on_how_many_words_are_listed(spark):
+    rng = random.Random(3)
+    trusted = [prose(rng, rng.randrange(1, 120), 3000) for _ in range(200)]
+    trusted += trusted[:3]
+    texts = trusted[:5] * 2 + ["lo", "neverseen"] + [prose(rng, rng.randrange(1, 120), 6000) for _ in range(30)]
+    plain, found = PlainModel(trusted), []
+    for size in (1, 60, len(plain.known)):
+        model = perplexity.train_language_model(documents(spark, [*trusted, None, " "]), size, tokens_per_shard=700)
+        assert len(model.vocabulary.hashes) <= size
+        rows = perplexity.perplexities(documents(spark, [*texts, None, " "]), model, passes=2).collect()
+        found.append([row.perplexity for row in sorted(rows)])
+        assert found[-1] == pytest.approx([plain.perplexity(text) for text in texts], rel=1e-5)
+    assert found[0] == found[1] == found[2]
+
+
+ANY_TRIGRAMS = st.lists(st.tuples(*[st.sampled_from([0, 1, kn.WORD_MASK, kn.WORD_MASK + 1, 2**62])] * 3), min_size=1)
+
+
+@given(st.lists(ANY_TRIGRAMS, min_size=1))
+def test_word_numbers_of_any_size_are_counted_apart(parts):
+    packed = (kn.pack_counts(*kn.counted(kn.gram(*np.array(part).T)), 3) for part in parts)
+    grams, counts = kn.merged(map(kn.unpack_counts, packed))
+    expected = Counter(gram for part in parts for gram in part)
+    assert list(zip(zip(*kn.words_of(grams, 3)), counts)) == sorted(expected.items())
+
+
 def test_held_out_junk_scores_worse_and_each_language_is_cut_at_its_own_quantile(spark, small):
     corpus, labels = (queries.read_table(spark, small, name) for name in ("documents", "labels"))
     model = perplexity.train_language_model(perplexity.trusted_documents(corpus, labels.where(~queries.is_held_out())))

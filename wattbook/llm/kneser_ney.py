@@ -1,10 +1,10 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing, on one shard of n-gram counts.
 
-An n-gram is one integer: its word numbers side by side, the predicted word in the lowest bits. Sorted n-grams are
-therefore grouped by context.
+An n-gram is one integer: its word numbers side by side, the predicted word in the lowest bits. If any number is too
+large for that, the array has a row of word numbers for each n-gram. Either way, sorted n-grams are grouped by context.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ _MERGE_AFTER = 1 << 21
 
 
 def gram(*words: np.ndarray) -> np.ndarray:
+    if any(word.max(initial=0) > WORD_MASK for word in words):
+        return np.stack(words, axis=1, dtype=np.int64)
     key = np.zeros(len(words[0]), np.int64)
     for word in words:
         key = key << WORD_BITS | word
@@ -29,10 +31,48 @@ def gram(*words: np.ndarray) -> np.ndarray:
 
 
 def words_of(grams: np.ndarray, order: int) -> list[np.ndarray]:
+    if grams.ndim == 2:
+        return list(grams.T)
     return [grams >> (WORD_BITS * place) & WORD_MASK for place in reversed(range(order))]
 
 
+def _contexts_of(grams: np.ndarray) -> np.ndarray:
+    return grams[:, :-1] if grams.ndim == 2 else grams >> WORD_BITS
+
+
+def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """N-grams of one order end to end, as rows if any part has rows."""
+    if order := max((part.shape[1] for part in parts if part.ndim == 2), default=0):
+        parts = [part if part.ndim == 2 else np.stack(words_of(part, order), axis=1) for part in parts]
+    return np.concatenate(parts)
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """Integers that compare with each other as these n-grams do."""
+
+    def shrunk(values: np.ndarray) -> np.ndarray:
+        values, large = values.copy(), values > WORD_MASK
+        values[large] = WORD_MASK + 1 + np.unique(values[large], return_inverse=True)[1]
+        return values
+
+    if grams.ndim == 1:
+        return grams
+    key = grams[:, 0]
+    for word in map(shrunk, grams.T[1:]):
+        key = shrunk(key) * (word.max(initial=0) + 1) + word
+    return key
+
+
+def _look_up(known: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    if 2 in (known.ndim, wanted.ndim):
+        known, wanted = np.split(_keys(_joined([known, wanted])), [len(known)])
+    return look_up(known, values, wanted, default)
+
+
 def counted(grams: np.ndarray) -> Counts:
+    if grams.ndim == 2:
+        _, firsts, counts = np.unique(_keys(grams), return_index=True, return_counts=True)
+        return grams[firsts], counts
     grams = np.sort(grams)
     offsets = run_offsets(grams)
     return grams[offsets[:-1]], np.diff(offsets)
@@ -42,9 +82,10 @@ def merged(parts: Iterable[Counts]) -> Counts:
     """The sum of partial counts. Memory follows the number of distinct n-grams, not of parts."""
 
     def summed(held: list[Counts]) -> Counts:
-        grams, counts = map(np.concatenate, zip(*held))
-        order = np.argsort(grams, kind="stable")
-        firsts = run_offsets(grams[order])[:-1]
+        grams, counts = _joined([part[0] for part in held]), np.concatenate([part[1] for part in held])
+        keys = _keys(grams)
+        order = np.argsort(keys, kind="stable")
+        firsts = run_offsets(keys[order])[:-1]
         return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
     held, added = [(np.empty(0, np.int64),) * 2], 0
@@ -70,21 +111,35 @@ def discounts(of_counts: np.ndarray) -> np.ndarray:
     return np.array([0.0, *estimate] if (estimate > 0).all() else FALLBACK_DISCOUNTS)
 
 
+class Unigrams:
+    """The lowest order of the model. It needs no words, only how many are `having` each distinct `count`."""
+
+    def __init__(self, count: np.ndarray, having: np.ndarray, words: int):
+        self._discount = discounts(np.array([having[count == times].sum() for times in range(1, 5)]))
+        self._total = max(1, int(count @ having))
+        left = self._discount[np.minimum(count, 3)] @ having / self._total if len(count) else 1.0
+        self._even_share = left / words
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The discounted share of words with these counts, plus an even share of all discounts."""
+        return (counts - self._discount[np.minimum(counts, 3)]) / self._total + self._even_share
+
+
 class Level:
     """One order of the model, for the contexts in a shard. It needs all n-grams of each of those contexts."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        offsets = run_offsets(grams >> WORD_BITS)
+        offsets = run_offsets(_keys(_contexts_of(grams)))
         taken, totals = discount[np.minimum(counts, 3)], np.add.reduceat(counts, offsets[:-1])
         self._grams, self._own = grams, (counts - taken) / np.repeat(totals, np.diff(offsets))
-        self._contexts, self._left = grams[offsets[:-1]] >> WORD_BITS, np.add.reduceat(taken, offsets[:-1]) / totals
+        self._contexts, self._left = _contexts_of(grams[offsets[:-1]]), np.add.reduceat(taken, offsets[:-1]) / totals
 
     def probabilities(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The discounted share of each n-gram, plus its context's discounts spread as the next lower order says."""
-        order = np.argsort(grams)
+        order = np.argsort(_keys(grams))
         own, left = np.empty((2, len(grams)))
-        own[order] = look_up(self._grams, self._own, grams[order], 0.0)
-        left[order] = look_up(self._contexts, self._left, grams[order] >> WORD_BITS, 1.0)
+        own[order] = _look_up(self._grams, self._own, grams[order], 0.0)
+        left[order] = _look_up(self._contexts, self._left, _contexts_of(grams[order]), 1.0)
         return own + left * lower
 
 
@@ -118,7 +173,8 @@ def unpack_counts(packed: bytes) -> Counts:
     *steps, counts = unpack(packed)
     words, fresh = [], np.zeros(len(counts), bool)
     for step in steps:
-        total = np.cumsum(step)
-        words.append(total - np.maximum.accumulate(np.where(fresh, total - step, 0)))
+        # The running total may wrap around, which leaves its differences right.
+        total, start = np.cumsum(step), np.maximum.accumulate(np.arange(len(step)) * fresh)
+        words.append(total - (total - step)[start])
         fresh |= step != 0
     return gram(*words), counts

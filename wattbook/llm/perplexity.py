@@ -4,6 +4,9 @@ The counts are never in one place. They are sharded by the word before the predi
 the bigram's context end in, so one shard can give a token's whole probability. Rare words share a shard, and a frequent
 word is spread over several by the word before it. Scoring joins each token with its shard's counts. Counts, tokens
 and costs cross the network as compressed blocks, at a fraction of the bytes that a row for each would take.
+
+The vocabulary has no limit either. Only a list of its commonest words is sent to every task. The other, *rare* words
+stay in a table with their unigram counts, and a join brings each text those that it uses.
 """
 
 import math
@@ -24,47 +27,66 @@ from wattbook.llm.frames import ROW_KEY, Workspace, broadcast_if_within, row_key
 from wattbook.llm.words import folded_words
 from wattbook.session import shuffle_partitions
 
-VOCABULARY_SIZE = 1 << 20
+LISTED_WORDS = 1 << 20
 TOKENS_PER_SHARD = 1 << 20
 KEEP_QUANTILE = 0.9
 PASSES = 4
 MAX_BROADCAST_IDS = 4_000_000
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_FIRST_RARE = kn.WORD_MASK + 1
 _PORTION_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 19
 _COST_UNITS = 1 << 20
 _LOAD_SAMPLING = 32
 _LEVELS_PER_NAT = 1000
-_SLOT_SCHEMA = "slot int, order int, block binary, owners binary"
+_SLOT_SCHEMA = "slot int, order int, block binary, owners binary, rare binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Word numbers by word hash, and for each number the first of the `spread` shards with its contexts."""
+    """The listed words' numbers by hash, and for each number the first of the `spread` shards with its contexts.
+
+    The contexts of the rare words are dealt over the last `rare_shards` shards.
+    """
 
     hashes: np.ndarray
     numbers: np.ndarray
     home: np.ndarray
     spread: np.ndarray
     unknown_words: int
+    rare_words: int
+    rare_shards: int
 
     @property
-    def shards(self) -> int:
+    def listed_shards(self) -> int:
         return int(self.home[-1] + self.spread[-1])
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """For every token, and the end of every text that has any: its text, its shard and its trigram's words."""
-        words = folded_words(texts, punctuation=True)
-        local, hashes = words.hashed()
+    @property
+    def shards(self) -> int:
+        return self.listed_shards + self.rare_shards
+
+    def listed_numbers(self, hashes: np.ndarray) -> np.ndarray:
         order = np.argsort(hashes)
         numbers = np.empty(len(hashes), np.int32)
         numbers[order] = look_up(self.hashes, self.numbers, hashes[order], _UNKNOWN)
+        return numbers
+
+    def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For every token, and the end of every text that has any: its text, its shard and its trigram's words."""
+        words = folded_words(texts["text"], punctuation=True)
+        local, hashes = words.hashed()
+        numbers = self.listed_numbers(hashes)
+        if self.rare_words:
+            numbers = np.maximum(numbers, _of_rare_words(texts, "number", "hash", hashes.view(np.int64)))
         ends = offsets_of(words.per_text)[1:][words.per_text > 0]
         third = np.insert(numbers[local], ends, _BOUNDARY)
         second = np.roll(third, 1)
         first = np.where(second == _BOUNDARY, _BOUNDARY, np.roll(third, 2))
-        shard = self.home[second] + first % self.spread[second]
+        shard = self.home.take(second, mode="clip") + first % self.spread.take(second, mode="clip")
+        if self.rare_words:
+            rare = second >= _FIRST_RARE
+            shard[rare] = self.listed_shards + second[rare] % self.rare_shards
         return owners(words.per_text + (words.per_text > 0)), shard, [first, second, third]
 
 
@@ -72,12 +94,14 @@ class Vocabulary:
 class LanguageModel:
     """`counts` has a row of packed trigram counts for each shard, and one of bigram counts for each `spread` shards.
 
-    Only the unigram probabilities, which the vocabulary's size bounds, are held whole.
+    Only the unigram counts of the `listed` words are held whole. `rare` has each other word's hash, number and count.
     """
 
     vocabulary: Vocabulary
     counts: DataFrame
-    unigrams: np.ndarray
+    listed: np.ndarray
+    rare: DataFrame | None
+    unigrams: kn.Unigrams
     discounts: dict[int, np.ndarray]
 
 
@@ -90,39 +114,47 @@ def trusted_documents(documents: DataFrame, labels: DataFrame, id_column="doc_id
 
 def train_language_model(
     trusted: DataFrame,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    vocabulary_size: int = LISTED_WORDS,
     text_column: str = "text",
     tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> LanguageModel:
     """Count all trigrams of all trusted texts. Tokens are lower-cased words and runs of punctuation.
 
-    The vocabulary is the commonest tokens, at most `vocabulary_size`, that occur at least twice. The others are counted
-    as one unknown word, whose probability they share equally. Null and blank texts add nothing, and repeated ones count
-    again. Without any text, all tokens are equally likely.
+    The model knows every token that occurs at least twice. Those that occur once teach it how likely a new word is:
+    they are counted as one unknown word, whose probability they share equally. Null and blank texts add nothing, and
+    repeated ones count again. Without any text, all tokens are equally likely.
+
+    At most `vocabulary_size` words are listed in memory and the rest are joined, so that number changes no result.
     """
     if not 0 < vocabulary_size <= kn.WORD_MASK - _FIRST_WORD:
-        raise ValueError(f"a vocabulary holds 1 to {kn.WORD_MASK - _FIRST_WORD} words")
+        raise ValueError(f"a vocabulary lists 1 to {kn.WORD_MASK - _FIRST_WORD} words")
     texts = trusted.select(F.make_valid_utf8(text_column).alias("text"))
     summed = "shard int, counts binary, of_counts array<long>, lower binary"
     with Workspace(trusted.sparkSession, "language-model") as work:
-        vocabulary = _vocabulary(texts, vocabulary_size, tokens_per_shard, work)
+        vocabulary, rare = _vocabulary(texts, vocabulary_size, tokens_per_shard, work)
         homes = _homes(trusted.sparkSession, vocabulary)
         shared = work.share(vocabulary)
+        texts = _with_rare_words(texts, shared, rare, work)
         blocks = texts.mapInArrow(lambda batches: _trigram_blocks(batches, shared()), "shard int, counts binary")
         trigrams = work.result(_per_shard(blocks).mapInArrow(partial(_sum_blocks, order=3), summed))
         continuations = trigrams.join(homes, "shard").selectExpr("home AS shard", "lower AS counts")
         bigrams = work.result(_per_shard(continuations).mapInArrow(partial(_sum_blocks, order=2), summed))
-
-    followed = bigrams.select("lower").mapInArrow(_unigram_rows, "word long, count long").groupBy("word").sum("count")
-    words, counts = kn.merged([columns(followed.toArrow(), "word", "sum(count)")])
-    level = kn.Level(words, counts, kn.discounts(kn.counts_of_counts(counts)))
-    unigrams = level.probabilities(np.arange(len(vocabulary.home)), 1 / len(vocabulary.home))
+        followed = bigrams.select("lower").mapInArrow(_unigram_rows, "number long, count long")
+        words = work.table(followed.groupBy("number").agg(F.sum("count").alias("count")))
+        unigrams = kn.Unigrams(*_spectrum(words), len(vocabulary.home) + vocabulary.rare_words)
+        numbers, counts = columns(words.where(F.col("number") < _FIRST_RARE).toArrow(), "number", "count")
+        if rare is not None:
+            rare = work.result(rare.join(words, "number"))
+
+    listed = np.zeros(len(vocabulary.home), np.int64)
+    listed[numbers] = counts
     spreads = homes.groupBy(F.col("home").alias("shard")).agg(F.count("*").cast("int").alias("spread"))
     stored = trigrams.withColumns({"spread": F.lit(1), "order": F.lit(3)}).unionByName(
         bigrams.join(spreads, "shard").withColumn("order", F.lit(2))
     )
     discounts = {3: _discounts(trigrams), 2: _discounts(bigrams)}
-    return LanguageModel(vocabulary, stored.select("shard", "spread", "order", "counts"), unigrams, discounts)
+    stored = stored.select("shard", "spread", "order", "counts")
+    return LanguageModel(vocabulary, stored, listed, rare, unigrams, discounts)
 
 
 def perplexities(
@@ -137,16 +169,18 @@ def perplexities(
     perplexity = F.exp(F.sum("cost") / F.sum("tokens") / _COST_UNITS).alias("perplexity")
     with Workspace(documents.sparkSession, "perplexity") as work:
         vocabulary = work.share(model.vocabulary)
-        lanes = _lanes(texts, vocabulary, model.vocabulary.shards, passes)
+        lanes = _lanes(texts, vocabulary, model, passes, work)
         tasks = min(int(lanes.sum()), 2 * shuffle_partitions(documents.sparkSession))
         counts, answer, parts = _counts_per_slot(model.counts, lanes), _scorer(model, tasks, work), []
         for part in range(passes):
             share = texts.where(F.pmod(F.xxhash64(*ROW_KEY), passes) == part)
-            tokens = share.mapInArrow(lambda batches: _token_blocks(batches, vocabulary(), lanes), _SLOT_SCHEMA)
-            met = tokens.union(counts).repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
-            answers = met.mapInArrow(answer, "bucket long, costs binary").repartition("bucket")
-            costs = answers.mapInArrow(_summed_costs, "id long, digest long, tokens long, cost long")
-            parts.append(work.result(costs.groupBy(*ROW_KEY).agg(perplexity)))
+            with Workspace(documents.sparkSession, "rare-words") as this_pass:
+                share = _with_rare_words(share, vocabulary, model.rare, this_pass)
+                tokens = share.mapInArrow(lambda batches: _token_blocks(batches, vocabulary(), lanes), _SLOT_SCHEMA)
+                met = tokens.union(counts).repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
+                answers = met.mapInArrow(answer, "bucket long, costs binary").repartition("bucket")
+                costs = answers.mapInArrow(_summed_costs, "id long, digest long, tokens long, cost long")
+                parts.append(work.result(costs.groupBy(*ROW_KEY).agg(perplexity)))
     return reduce(DataFrame.union, parts)
 
 
@@ -184,34 +218,79 @@ def judge_perplexity(
     )
 
 
-def _vocabulary(texts: DataFrame, size: int, tokens_per_shard: int, work: Workspace) -> Vocabulary:
-    """Words are numbered by falling count. Distinct counts are few: under the square root of twice the tokens."""
+def _spectrum(words: DataFrame) -> list[np.ndarray]:
+    """The distinct counts, falling, and how many words have each. They are under the square root of twice the sum."""
+    spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    return columns(spectrum, "count", "words")
+
+
+def _vocabulary(
+    texts: DataFrame, size: int, tokens_per_shard: int, work: Workspace
+) -> tuple[Vocabulary, DataFrame | None]:
+    """The listed words, numbered by falling count, and the `hash` and `number` of the rare ones if there are any."""
     counted = texts.mapInArrow(_word_counts, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
     totals = work.table(counted)
     words = totals.where(F.col("hash").isNotNull())
-    spectrum = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    count, having = columns(spectrum, "count", "words")
-    left_out = (np.cumsum(having) > size) | (count < 2)
-    known = totals.where(F.col("hash").isNull() | (F.col("count") > int(count[left_out].max(initial=0)))).toArrow()
+    count, having = _spectrum(words)
+    once, is_rare = int(having[count == 1].sum()), (np.cumsum(having) > size) & (count > 1)
+    most_unlisted = int(count[is_rare].max(initial=1))
+    known = totals.where(F.col("hash").isNull() | (F.col("count") > most_unlisted)).toArrow()
+    rare = None
+    if is_rare.any():
+        number = (F.monotonically_increasing_id() + _FIRST_RARE).alias("number")
+        rare = work.table(words.where(F.col("count").between(2, most_unlisted)).select("hash", number))
     work.drop(totals)
     n_texts = sum(known.filter(known["hash"].is_null())["count"].to_pylist())
     ranked = known.drop_null().sort_by([("count", "descending"), ("hash", "ascending")])
     hashes, counts = columns(ranked, "hash", "count")
 
-    uses = np.concatenate(([n_texts, count[left_out] @ having[left_out]], counts))
+    uses = np.concatenate(([n_texts, once], counts))
     spread = np.maximum(1, -(-uses // tokens_per_shard))
     shared_tokens = np.cumsum(np.where(spread > 1, 0, uses))
     edges = run_offsets(np.where(spread > 1, -1 - np.arange(len(uses)), shared_tokens // tokens_per_shard))
     home = np.repeat(offsets_of(spread[edges[:-1]])[:-1], np.diff(edges))
     order = np.argsort(hashes.view(np.uint64))
     numbers, home, spread = (values.astype(np.int32) for values in (order + _FIRST_WORD, home, spread))
-    return Vocabulary(hashes.view(np.uint64)[order], numbers, home, spread, max(1, int(having[left_out].sum())))
+    rare_words, rare_shards = int(having[is_rare].sum()), -(-int(count[is_rare] @ having[is_rare]) // tokens_per_shard)
+    return Vocabulary(hashes.view(np.uint64)[order], numbers, home, spread, max(1, once), rare_words, rare_shards), rare
+
+
+def _with_rare_words(
+    texts: DataFrame, shared: Callable[[], Vocabulary], rare: DataFrame | None, work: Workspace
+) -> DataFrame:
+    """Each text with an array, `rare`, of that table's rows for its words. Without rare words, nothing is joined."""
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared()
+        for batch in portions(batches, "text", _PORTION_BYTES):
+            words = folded_words(batch["text"], punctuation=True)
+            local, hashes = words.hashed()
+            missing = (vocabulary.listed_numbers(hashes) == _UNKNOWN)[local]
+            pairs, _ = kn.counted(owners(words.per_text)[missing] * len(hashes) + local[missing])
+            text, word = np.divmod(pairs, len(hashes))
+            yield pa.record_batch({"content": batch["content"].take(text), "hash": hashes.view(np.int64)[word]})
+
+    if rare is None:
+        return texts
+    texts = texts.withColumn("content", F.xxhash64("text"))
+    used = texts.select("content", "text").mapInArrow(unlisted, "content long, hash long").join(rare, "hash")
+    found = work.table(used.groupBy("content").agg(F.collect_set(F.struct(*rare.columns)).alias("rare")))
+    # The arrays take many times their size on disk, so Spark must not take them for small enough to broadcast.
+    return texts.join(found.hint("merge"), "content", "left").drop("content")
+
+
+def _of_rare_words(texts: pa.RecordBatch, field: str, by: str, wanted: np.ndarray) -> np.ndarray:
+    """One field of the texts' rare words, looked up by another. It is 0 for any other word."""
+    words = texts["rare"].flatten()
+    keys, firsts = np.unique(words.field(by).to_numpy(), return_index=True)
+    return look_up(keys, words.field(field).to_numpy()[firsts], wanted, 0)
 
 
 def _homes(spark, vocabulary: Vocabulary) -> DataFrame:
     """For each `shard`, the `home` that holds the bigram counts of its words."""
     shards = np.arange(vocabulary.shards, dtype=np.int32)
     homes = vocabulary.home[np.searchsorted(vocabulary.home, shards, "right") - 1]
+    homes = np.where(shards < vocabulary.listed_shards, homes, shards)
     return spark.createDataFrame(pa.table({"shard": shards, "home": homes}))
 
 
@@ -234,7 +313,7 @@ def _dealt(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _trigram_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"shard": pa.int32(), "counts": pa.binary()})
     for batch in portions(batches, "text", _PORTION_BYTES):
-        _, shard, words = vocabulary.trigrams(batch["text"])
+        _, shard, words = vocabulary.trigrams(batch)
         grams = kn.gram(*words)
         blocks = [{"shard": key, "counts": kn.pack_counts(*kn.counted(grams[at]), 3)} for key, at in _dealt(shard)]
         yield pa.RecordBatch.from_pylist(blocks, schema)
@@ -266,7 +345,7 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
 
 def _unigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words, counts = kn.merged(kn.unpack_counts(block.as_py()) for batch in batches for block in batch["lower"])
-    yield pa.record_batch({"word": words, "count": counts})
+    yield pa.record_batch({"number": kn.words_of(words, 1)[0], "count": counts})
 
 
 def _discounts(shards: DataFrame) -> np.ndarray:
@@ -274,18 +353,21 @@ def _discounts(shards: DataFrame) -> np.ndarray:
     return kn.discounts(np.array([total or 0 for total in totals]))
 
 
-def _lanes(texts: DataFrame, shared: Callable[[], Vocabulary], shards: int, passes: int) -> np.ndarray:
+def _lanes(
+    texts: DataFrame, shared: Callable[[], Vocabulary], model: LanguageModel, passes: int, work: Workspace
+) -> np.ndarray:
     """Over how many tasks to spread each shard's tokens, from a sample. This balances load and changes no result."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared()
         for batch in portions(batches, "text", _PORTION_BYTES):
-            shard, tokens = kn.counted(vocabulary.trigrams(batch["text"])[1])
-            yield pa.record_batch({"shard": shard, "tokens": tokens})
+            shard, tokens = kn.counted(vocabulary.trigrams(batch)[1])
+            yield pa.record_batch({"shard": shard.astype(np.int32), "tokens": tokens})
 
-    sample = texts.sample(1 / _LOAD_SAMPLING, seed=0).mapInArrow(loads, "shard int, tokens long")
+    sample = _with_rare_words(texts.sample(1 / _LOAD_SAMPLING, seed=0), shared, model.rare, work)
+    sample = sample.mapInArrow(loads, "shard int, tokens long")
     shard, tokens = columns(sample.groupBy("shard").sum("tokens").toArrow(), "shard", "sum(tokens)")
-    load = np.bincount(shard, tokens, shards) * _LOAD_SAMPLING / passes
+    load = np.bincount(shard, tokens, model.vocabulary.shards) * _LOAD_SAMPLING / passes
     per_task = max(2 * TOKENS_PER_SHARD, load.sum() / shuffle_partitions(texts.sparkSession))
     return np.maximum(1, np.ceil(load / per_task)).astype(np.int64)
 
@@ -295,21 +377,30 @@ def _counts_per_slot(counts: DataFrame, lanes: np.ndarray) -> DataFrame:
     slots = pa.table({"shard": owners(lanes).astype(np.int32), "slot": np.arange(lanes.sum(), dtype=np.int32)})
     shards = F.explode(F.sequence("shard", F.col("shard") + F.col("spread") - 1))
     copies = counts.withColumn("shard", shards).join(counts.sparkSession.createDataFrame(slots), "shard")
-    return copies.select("slot", "order", F.col("counts").alias("block"), F.lit(None).cast("binary").alias("owners"))
+    unused = (F.lit(None).cast("binary").alias(name) for name in ("owners", "rare"))
+    return copies.select("slot", "order", F.col("counts").alias("block"), *unused)
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lanes) -> Iterator[pa.RecordBatch]:
-    """Per slot, the trigrams that it is to score, and their `owners`: row keys with their numbers of trigrams."""
-    schema = pa.schema({"slot": pa.int32(), "order": pa.int32(), "block": pa.binary(), "owners": pa.binary()})
+    """Per slot, the trigrams that it is to score, and their `owners`: row keys with their numbers of trigrams.
+
+    `rare` has the unigram count for each of those trigrams that predicts a rare word.
+    """
+    packed = dict.fromkeys(("block", "owners", "rare"), pa.binary())
+    schema = pa.schema({"slot": pa.int32(), "order": pa.int32(), **packed})
     first_slots = offsets_of(lanes)
     for batch in portions(batches, "text", _PORTION_BYTES):
-        (text, shard, words), (ids, digests) = vocabulary.trigrams(batch["text"]), columns(batch, *ROW_KEY)
+        (text, shard, words), (ids, digests) = vocabulary.trigrams(batch), columns(batch, *ROW_KEY)
+        if vocabulary.rare_words:
+            is_rare, counts = words[2] >= _FIRST_RARE, np.zeros(len(text), np.int64)
+            counts[is_rare] = _of_rare_words(batch, "count", "number", words[2][is_rare])
         blocks = []
         for slot, at in _dealt(first_slots[shard] + (ids ^ digests)[text] % lanes[shard]):
             edges = run_offsets(text[at])
             rows = text[at[edges[:-1]]]
             block, senders = kn.pack(*(word[at] for word in words)), kn.pack(ids[rows], digests[rows], np.diff(edges))
-            blocks.append({"slot": slot, "order": 0, "block": block, "owners": senders})
+            rare = kn.pack(counts[at[is_rare[at]]]) if vocabulary.rare_words else None
+            blocks.append({"slot": slot, "order": 0, "block": block, "owners": senders, "rare": rare})
         yield pa.RecordBatch.from_pylist(blocks, schema)
 
 
@@ -318,12 +409,14 @@ def _scorer(model: LanguageModel, buckets: int, work: Workspace):
 
     It gives each owner's tokens and cost, in blocks for the `buckets` that the owners hash to.
     """
-    unigrams, discounts = work.share(model.unigrams), model.discounts
+    unigrams, discounts = model.unigrams, model.discounts
+    listed = work.share(unigrams.probabilities(model.listed))
     unknown_cost = math.log(model.vocabulary.unknown_words)
 
     def costs(levels: dict[int, kn.Level], held: list) -> pa.RecordBatch:
-        words, (ids, digests, tokens) = (np.concatenate(part, axis=1) for part in zip(*held))
-        chance = unigrams()[words[2]]
+        words, (ids, digests, tokens), (rare,) = (np.concatenate(part, axis=1) for part in zip(*held))
+        chance = listed().take(words[2], mode="clip")
+        chance[words[2] >= _FIRST_RARE] = unigrams.probabilities(rare)
         for order in sorted(levels):
             chance = levels[order].probabilities(kn.gram(*words[-order:]), chance)
         cost = np.rint((unknown_cost * (words[2] == _UNKNOWN) - np.log(chance)) * _COST_UNITS).astype(np.int64)
@@ -338,7 +431,8 @@ def _scorer(model: LanguageModel, buckets: int, work: Workspace):
                 if row["order"]:
                     levels[row["order"]] = kn.Level(*kn.unpack_counts(row["block"]), discounts[row["order"]])
                     continue
-                held.append((kn.unpack(row["block"]), kn.unpack(row["owners"])))
+                rare = kn.unpack(row["rare"]) if row["rare"] else np.empty((1, 0), np.int64)
+                held.append((kn.unpack(row["block"]), kn.unpack(row["owners"]), rare))
                 size += held[-1][0].shape[1]
                 if size >= _TOKENS_AT_ONCE:
                     yield costs(levels, held)
