@@ -63,6 +63,27 @@ def test_very_long_and_deep_pages_keep_all_text_in_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("depth", [127, 128, 5000])
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [("<div hidden>", "</div><p>"), ("<p hidden>", "<p>"), ("<b hidden><div>", "</b>"), ("<template>", "</template>")],
+)
+def test_a_hidden_element_ends_however_many_tags_are_open_in_it(before, after, depth):
+    assert render(f"{before}{'<span>' * depth}x{after}article") == "article"
+
+
+@pytest.mark.parametrize("unclosed", ["<span>", "<div>", "<b><div></b>"])
+def test_layout_is_kept_below_any_number_of_unclosed_tags(unclosed):
+    assert {html: render(unclosed * 2000 + html) for html in LAYOUTS} == LAYOUTS
+
+
+@pytest.mark.parametrize("inline", ["<b>", "<b hidden>", "<b style=visibility:hidden><i style=visibility:visible>"])
+def test_inline_elements_end_around_many_blocks_in_linear_time(inline):
+    started = time.process_time()
+    assert render(inline * 10_000 + "<div>" * 10_000 + "</b>" * 10_000 + "article") == "article"
+    assert time.process_time() - started < 10
+
+
 def test_the_table_keeps_exactly_the_visible_characters(spark, tiny):
     class Visible(HTMLParser):
         text, hidden = "", False

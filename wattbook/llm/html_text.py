@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattbook.llm.batches import map_text
-from wattbook.llm.html_tree import CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, parse
+from wattbook.llm.html_tree import CELLS, HEADINGS, INDENTED, LISTS, TABLE_PARTS, Element, parse
 
 # Blocks that a browser gives a margin, and so an empty line here.
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
@@ -84,14 +84,31 @@ def _lines(element: Element, in_list: bool) -> list[str]:
 
 
 def _draw_children(parent: Element, children: list, flow: _Flow, in_list: bool) -> None:
-    markers = _markers(parent)
-    for place, child in enumerate(children):
-        if not isinstance(child, str):
-            _draw(child, flow, in_list, next(markers) if child.tag == "li" else "")
-        elif parent.preformatted:
-            flow.preformatted(child.removeprefix("\n") if place == 0 and parent.block else child)
+    """Elements that add nothing but a margin may nest to any depth, so they go on a stack and not into a call."""
+    entered = [(parent, enumerate(children), _markers(parent), 0)]
+    while entered:
+        parent, rest, markers, margin = entered[-1]
+        for place, child in rest:
+            if not isinstance(child, str):
+                marker = next(markers) if child.tag == "li" else ""
+                if child.tag in ("br", "table") or child.block and child.tag in INDENTED:
+                    _draw(child, flow, in_list, marker)
+                    continue
+                margin = _margin(child.tag, in_list) if child.block else 0
+                flow.separate(margin)
+                entered.append((child, enumerate(child.children), _markers(child), margin))
+                break
+            elif parent.preformatted:
+                flow.preformatted(child.removeprefix("\n") if place == 0 and parent.block else child)
+            else:
+                flow.words(child)
         else:
-            flow.words(child)
+            flow.separate(margin)
+            entered.pop()
+
+
+def _margin(tag: str, in_list: bool) -> int:
+    return 2 if tag in SPACED and not (in_list and tag in LISTS) else 1
 
 
 def _draw(element: Element, flow: _Flow, in_list: bool, marker: str) -> None:
@@ -102,11 +119,11 @@ def _draw(element: Element, flow: _Flow, in_list: bool, marker: str) -> None:
     if not element.block and tag != "table":
         _draw_children(element, element.children, flow, in_list)
         return
-    margin = 2 if tag in SPACED and not (in_list and tag in LISTS) else 1
+    margin = _margin(tag, in_list)
     flow.separate(margin)
     if tag == "table":
         _draw_lines(_table_lines(element), "", flow)
-    elif tag in ("li", "blockquote", "dd"):
+    elif tag in INDENTED:
         _draw_lines(_lines(element, in_list or tag == "li"), marker or INDENT, flow)
     else:
         _draw_children(element, element.children, flow, in_list)

@@ -4,7 +4,7 @@ Any input gives a tree, in time that follows its length. Scripts are not run and
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 
 # Groups of elements, as the HTML standard defines them.
@@ -25,10 +25,13 @@ BLOCKS |= frozenset(
 CELLS = frozenset(("td", "th"))
 ROW_GROUPS = frozenset(("tbody", "tfoot", "thead"))
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
+INDENTED = frozenset(("blockquote", "dd", "li"))
 
-# Elements deeper than this join their ancestor at this depth, as in browsers.
+# What lies within this many indented elements and table parts is laid out flat, or the padding would grow with the
+# square of the page's length. Other elements nest to any depth.
 MAX_DEPTH = 128
 
+_NESTING = INDENTED | TABLE_PARTS | {"table"}
 _TABLE_SCOPE = frozenset(("table", "template"))
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "object"}
 _STRUCTURE = BLOCKS | TABLE_PARTS
@@ -61,15 +64,19 @@ _STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 
 
 class Element:
-    """`children` are elements and strings. Text outside `preformatted` elements is yet to have its spaces collapsed."""
+    """`children` are elements and strings. Text outside `preformatted` elements is yet to have its spaces collapsed.
 
-    __slots__ = ("tag", "attributes", "children", "block", "displayed", "visible", "preformatted")
+    `visible` is None where it is inherited. `depth` counts the indented elements and table parts down to this one.
+    """
+
+    __slots__ = ("tag", "attributes", "children", "block", "displayed", "visible", "preformatted", "depth", "ended")
 
     def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str], parent: "Element | None"):
         self.tag, self.attributes, self.children = tag, attributes, []
         self.block = tag in _STRUCTURE or tag in ("option", "textarea")
         self.displayed = not ("hidden" in attributes or tag == "dialog" and "open" not in attributes)
-        self.visible = parent is None or parent.visible
+        self.visible, self.ended = None, False
+        self.depth = 0 if parent is None else parent.depth + (tag in _NESTING)
         self.preformatted = tag in PREFORMATTED or parent is not None and parent.preformatted
         if display := style.get("display"):
             self.displayed, self.block = display != "none", not display.startswith(("inline", "contents"))
@@ -129,25 +136,31 @@ def _style_rules(html: str) -> dict[str, dict[str, str]]:
 
 
 class _Builder:
+    """Stacks of places among the open elements, such as one for each tag, find an element at any depth in one step.
+
+    An element that has `ended` around blocks keeps its place until those close, so that no place ever shifts.
+    """
+
     def __init__(self, rules: dict[str, dict[str, str]]):
         self.root = Element("", {}, {}, None)
-        self._rules, self._open, self._counts = rules, [self.root], Counter()
+        self._rules, self._open, self._deepest = rules, [self.root], self.root
+        self._places, self._blocks, self._visibility = defaultdict(list), [], []
 
     def is_current(self, tag: str) -> bool:
         return self._open[-1].tag == tag
 
     def text(self, text: str, escaped: bool = True) -> None:
-        parent = self._open[-1]
-        if text and parent.visible and parent.shows(None):
+        visible = not self._visibility or self._open[self._visibility[-1]].visible
+        if text and visible and self._open[-1].shows(None):
             self._append(_unescaped(text) if escaped and "&" in text else text)
 
     def start(self, tag: str, source: str = "") -> None:
         """The head needs no element: all that belongs in it is hidden anyway, and anything else would end it."""
-        if tag == "head" or tag in ("html", "body") and self._counts[tag]:
+        if tag == "head" or tag in ("html", "body") and self._places[tag]:
             return
-        if tag in TABLE_PARTS and not self._counts["table"]:
+        if tag in TABLE_PARTS and not self._places["table"]:
             self.start("table")
-        if tag in BLOCKS and self._counts["p"]:
+        if tag in BLOCKS and self._places["p"]:
             self._close_outermost({"p"}, _SCOPE)
         if tag in _IMPLIED_ENDS:
             self._close_outermost(*_IMPLIED_ENDS[tag])
@@ -159,10 +172,9 @@ class _Builder:
         element = Element(tag, attributes, style, self._open[-1])
         if element.displayed:
             self._append(element)
-        foreign = source.endswith("/") and (tag in ("svg", "math") or self._counts["svg"] or self._counts["math"])
+        foreign = source.endswith("/") and (tag in ("svg", "math") or self._places["svg"] or self._places["math"])
         if tag not in VOID and not foreign:
-            self._open.append(element)
-            self._counts[tag] += 1
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag in ("html", "body"):
@@ -175,17 +187,18 @@ class _Builder:
         if place is None:
             if tag in ("br", "p") and self._open[-1].shows(tag):
                 self._append(Element(tag, {}, {}, self._open[-1]))
-        elif tag in _STRUCTURE or tag in NOT_RENDERED or not any(inner.tag in BLOCKS for inner in self._open[place:]):
+        elif tag in _STRUCTURE or tag in NOT_RENDERED or not self._blocks or self._blocks[-1] < place:
             self._close_from(place)
         else:
             self._end_around_blocks(place)
 
     def _end_around_blocks(self, place: int) -> None:
         """An inline element ends, but the blocks opened in it go on. If it hid them, they start anew outside it."""
-        ended, inner = self._open[place], self._open[place + 1 :]
-        if ended.displayed and ended.visible:
-            self._counts[self._open.pop(place).tag] -= 1
+        parent, inline = self._open[place - 1 : place + 1]
+        if inline.displayed or not parent.displayed:
+            self._mark_ended(inline)
             return
+        inner = self._open[place + 1 :]
         self._close_from(place)
         for element in inner:
             if element.tag in BLOCKS:
@@ -201,26 +214,46 @@ class _Builder:
         return style
 
     def _append(self, child: Element | str) -> None:
-        self._open[min(len(self._open) - 1, MAX_DEPTH)].children.append(child)
+        parent = self._open[-1]
+        (parent if parent.depth < MAX_DEPTH else self._deepest).children.append(child)
+
+    def _push(self, element: Element) -> None:
+        place = len(self._open)
+        if self._open[-1].depth < MAX_DEPTH:
+            self._deepest = element
+        self._open.append(element)
+        self._places[element.tag].append(place)
+        if element.tag in BLOCKS:
+            self._blocks.append(place)
+        if element.visible is not None:
+            self._visibility.append(place)
+
+    def _mark_ended(self, element: Element) -> None:
+        """The element is the innermost with its tag, and if it is a block, the innermost block."""
+        element.ended = True
+        self._places[element.tag].pop()
+        if element.tag in BLOCKS:
+            self._blocks.pop()
+        while self._visibility and self._open[self._visibility[-1]].ended:
+            self._visibility.pop()
+
+    def _last_place(self, tags) -> int:
+        return max((places[-1] for places in map(self._places.get, tags) if places), default=0)
 
     def _innermost(self, tags, scope) -> int | None:
-        top = len(self._open) - 1
-        for place in range(top, max(0, top - MAX_DEPTH), -1):
-            if self._open[place].tag in tags:
-                return place
-            if self._open[place].tag in scope:
-                break
-        return None
+        place = self._last_place(tags)
+        return place if place and place >= self._last_place(scope) else None
 
     def _close_outermost(self, tags, scope) -> None:
         while (place := self._innermost(tags, scope)) is not None:
             self._close_from(place)
 
     def _close_from(self, place: int) -> None:
-        while len(self._open) > place:
+        while len(self._open) > place or self._open[-1].ended:
+            if not self._open[-1].ended:
+                self._mark_ended(self._open[-1])
             element = self._open.pop()
-            self._counts[element.tag] -= 1
-            if len(self._open) > MAX_DEPTH and element.block and element.displayed:
+            if self._open[-1].depth >= MAX_DEPTH and element.block and element.displayed:
                 self._append(Element("div", {}, {}, None))
 
 
