@@ -3,6 +3,8 @@
 import random
 import re
 
+import duckdb
+
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -35,6 +37,10 @@ def words(text: str | None) -> list[str]:
     return WORD.findall(text or "")
 
 
+def ascii_lowered(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def documents(spark, rows, clashing: bool = False):
     """Rows are texts, numbered from 0, or tuples of the leading columns."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
@@ -58,3 +64,9 @@ def smallest_linked(nodes, linked) -> dict:
 
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return in_order(connection.sql(statement).fetchall())

@@ -7,7 +7,20 @@ url, html) and `embeddings` (vec_id, embedding, label).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.llm import embeddings, html_text, mixing, packing, perplexity, quality_rules, repeats, simhash, toxicity
+from wattbook.llm import (
+    collocations,
+    embeddings,
+    html_text,
+    licenses,
+    mixing,
+    packing,
+    perplexity,
+    quality_rules,
+    repeats,
+    simhash,
+    spelling,
+    toxicity,
+)
 from wattbook.llm.frames import Workspace
 from wattbook.llm.token_counts import UnigramModel, count_tokens, sentencepiece_pieces
 from wattbook.llm.tokens import Encoder, tokenizer_path
@@ -111,3 +124,18 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
     """Every document's number of tokens under a unigram model."""
     model = UnigramModel.from_pieces(sentencepiece_pieces(tokenizer_path(COUNTING_VOCABULARY, tokenizer_folder)))
     return count_tokens(read_table(spark, folder, "documents"), model).select("doc_id", "lang", "source", "n_tokens")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or whose notices it carries."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 firmest phrases of two or three words."""
+    return collocations.top_collocations(read_table(spark, folder, "documents"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of six letters and five occurrences, with the commoner spelling that it leads to."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))

@@ -34,6 +34,26 @@ def is_any_of(data: np.ndarray, characters: bytes) -> np.ndarray:
     return found
 
 
+def ascii_lower(data: np.ndarray) -> np.ndarray:
+    return data | between(data, ord("A"), ord("Z")).view(np.uint8) * np.uint8(0x20)
+
+
+def first_bytes(offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None) -> np.ndarray:
+    """Whether each byte begins one of the words that `Words.cut` finds."""
+    begins = np.ones(len(inside) + 1, bool)
+    begins[1:-1] = ~inside[:-1] if breaks is None else ~inside[:-1] | breaks
+    begins[offsets] = True
+    return begins[:-1] & inside
+
+
+def opens_section(offsets: np.ndarray, inside: np.ndarray, marks: np.ndarray, least: int = 1) -> np.ndarray:
+    """Whether each word is the first of its text, or has at least `least` marked bytes since the word before it."""
+    starts = np.flatnonzero(first_bytes(offsets, inside))
+    opens = np.bincount(np.searchsorted(starts, np.flatnonzero(marks)), minlength=len(starts) + 1) >= least
+    opens[np.searchsorted(starts, offsets)] = True
+    return opens[:-1]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch in order, as binaries, and how many of them each text has."""
@@ -44,11 +64,7 @@ class Words:
     @classmethod
     def cut(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None):
         """The runs of `inside` bytes. `breaks[i]` also ends a word between bytes `i` and `i + 1`."""
-        begins = np.ones(len(data) + 1, bool)
-        begins[1:-1] = ~inside[:-1] if breaks is None else ~inside[:-1] | breaks
-        begins[offsets] = True
-        begins = begins[:-1] & inside
-        kept = data[inside]
+        begins, kept = first_bytes(offsets, inside, breaks), data[inside]
         lengths = np.diff(np.flatnonzero(begins[inside]), append=len(kept))
         return cls(binary_array(kept, lengths), counts_per_row(begins, offsets))
 
