@@ -20,7 +20,7 @@ from tests.builders import (
     wire,
     write_inputs,
 )
-from wattbook.queries import analysis, quality, reporting
+from wattbook.queries import analysis, conversion, quality, reporting
 
 OCTOBER, LAST_NOVEMBER = -24, -366 * 24
 
@@ -153,3 +153,111 @@ def test_a_reject_is_replaced_by_a_value_that_is_at_least_as_new(answer):
     rejects = [(str(n), stamp, json.dumps(raw), "value: x") for n, (stamp, raw, _) in enumerate(cases)]
     found = answer(quality.quarantine_outcomes, quarantine=rejects, demand_hourly=[demand_row(0, 5, stamp=MIDDLE)])
     assert [row[3:] for row in sorted(found, key=lambda row: row[2])] == [expected for *_, expected in cases]
+
+
+def test_revision_impact_shows_added_hours_moved_ramps_and_totals_beyond_64_bits(answer):
+    stored = [fuel_row(0, "SUN", 10), fuel_row(0, "COL", 2**63 - 1), *(fuel_row(at, "SUN", 10) for at in (1, 2, 5))]
+    feed = [wire(at, period(at), mwh, stamp=LATE) for at, mwh in ((0, "120"), (2, "50"), (5, "100"))]
+    demand = [demand_row(at, 100) for at in (0, 1, 5)]
+    assert answer(conversion.revision_impact, demand_hourly=demand, fuelmix_hourly=stored, demand_feed=feed) == [
+        ("NORTH", hour(0), 0.0, 110, None, "changed", 0.0, 90, None),
+        ("NORTH", hour(1), 1.0, 90, -20, "changed", 1.0, 90, 0),
+        ("NORTH", hour(2), 1.0, 40, -50, "added", None, None, None),
+    ]
+
+
+def test_a_trace_finds_the_winning_element_of_the_stored_stamp(answer):
+    files = [
+        ("demand_a.json.gz", document([element(0, "7"), element(0, "8"), element(0, "?")])),
+        ("demand_b.json", document([element(0, "9"), element(1, "2")])),
+        ("demand_c.json", document([element(2, "3")], LATE)),
+    ]
+    stored = [demand_row(0, 8), demand_row(1, 1), demand_row(2, 3)]
+    assert answer(conversion.trace_to_bronze, bronze_files=files, demand_hourly=stored) == [
+        ("demand", "NORTH", hour(0), "D", "demand_a.json.gz", 1, 8, 8, True),
+        ("demand", "NORTH", hour(1), "D", "demand_b.json", 1, 1, 2, False),
+    ]
+
+
+def test_labels_and_freshness_keep_listed_regions_without_data(answer):
+    tables = {
+        "grid_regions": [region_row(), region_row("EMPTY")],
+        "demand_hourly": [demand_row(0, 1, stamp=LATE), demand_row(1, 1), demand_row(49, 1, "north")],
+        "fuelmix_hourly": [fuel_row(0, "SUN", 1), fuel_row(0, "NG", 1), fuel_row(-1, "NG", 1)],
+    }
+    assert answer(quality.region_labels, **tables) == [
+        ("EMPTY", True, "Empty Vale", None, 0, 0, 0),
+        ("NORTH", True, "North Vale", None, 2, 2, 1),
+        ("north", False, None, None, 1, 0, 0),
+    ]
+    assert answer(quality.region_freshness, **tables) == [
+        ("EMPTY", "demand", None, None, None, True),
+        ("EMPTY", "fuelmix", None, None, None, True),
+        ("NORTH", "demand", hour(1), LATE, 48, False),
+        ("NORTH", "fuelmix", hour(0), EARLY, 49, True),
+    ]
+
+
+def test_generation_totals_clip_each_fuel_before_summing(answer):
+    rows = [fuel_row(0, *each) for each in {"SUN": -2, "WND": 5, "BAT": -4, "sun": 3}.items()] + [fuel_row(1, "NG", 0)]
+    assert answer(analysis.generation_totals, fuelmix_hourly=rows) == [
+        ("NORTH", hour(0), 4, 8, 5, 6),
+        ("NORTH", hour(1), 1, 0, 0, 0),
+    ]
+
+
+def test_window_stats_split_at_the_exact_hour_and_tie_to_the_earliest(answer):
+    demand = [demand_row(at, mwh) for at, mwh in {-8760: 7, -168: 10, -167: 30, -1: 5, 0: 30}.items()]
+    fuels = [fuel_row(-168, "NG", 0), fuel_row(-167, "SUN", 1), fuel_row(-167, "NG", 2), fuel_row(0, "WND", 1)]
+    tables = {"demand_hourly": demand, "fuelmix_hourly": fuels, "grid_regions": [region_row()]}
+    assert [row[1:] for row in answer(reporting.preset_window_stats, **tables) if row[0] == "7d"] == [
+        ("current", "NORTH", 3, 21.7, 66.66, hour(-167), 30, hour(-167), 29, 19),
+        ("previous", "NORTH", 1, 10.0, None, hour(-168), 10, hour(-168), 10, None),
+        ("year_ago", "NORTH", 1, 7.0, None, hour(-8760), 7, None, None, None),
+    ]
+
+
+def test_the_profile_pivot_leaves_missing_hours_null_and_older_ones_out(answer):
+    demand = [demand_row(at, mwh) for at, mwh in {-2160: 999, -2159: 7, -24: 1, 0: 2}.items()]
+    assert answer(reporting.profile_pivot, demand_hourly=demand, grid_regions=[region_row(), region_row("EMPTY")]) == [
+        ("NORTH", 1.5, 7.0, *[None] * 22)
+    ]
+
+
+def test_peak_hours_count_only_whole_local_days(answer):
+    peaks = {7: 5, 9: 5, 24 + 7: 8, 48 + 20: 3, 72 + 5: 99}
+    demand = [demand_row(at, peaks.get(at, 1)) for at in range(2, 97)]
+    assert answer(analysis.peak_hour_distribution, demand_hourly=demand, grid_regions=[region_row(offset=-2)]) == [
+        ("NORTH", 5, 2, 2 / 3, 6.5),
+        ("NORTH", 18, 1, 1 / 3, 3.0),
+    ]
+
+
+def test_the_quality_summary_keeps_flag_texts_whole(answer):
+    demand = [demand_row(at, 1, flags=flags) for at, flags in enumerate([None, "", "a", "a,b"])]
+    assert answer(quality.quality_summary, demand_hourly=demand, fuelmix_hourly=[fuel_row(0, "NG", 1, flags="a")]) == [
+        ("flag", "a", 2),
+        ("flag", "a,b", 1),
+        ("quarantine", "total", 0),
+    ]
+
+
+def test_the_ledger_by_recency_day_and_code_version(answer):
+    ledger = [
+        ("b", "transform_demand", hour(0), "v1", 30, 9, 3, 0, 0, 1.0),
+        ("a", "transform_demand", hour(0), "v1", 10, 0, 1, 0, 0, 2.0),
+        ("c", "transform_fuelmix", hour(-1), "v1", 0, 4, 0, 4, 0, 5.0),
+        ("d", "Transform", hour(30), "unknown", 7, 0, 7, 0, 2, 0.5),
+    ]
+    assert [row[:4] for row in answer(quality.recent_runs, run_ledger=ledger)] == [
+        ("a", "transform_demand", 2, True),
+        ("b", "transform_demand", 3, True),
+        ("c", "transform_fuelmix", 4, True),
+        ("d", "Transform", 1, True),
+    ]
+    assert answer(quality.quarantine_per_day, run_ledger=ledger) == [(date(2024, 10, 31), 0), (date(2024, 11, 1), 4)]
+    assert answer(quality.ledger_by_commit, run_ledger=ledger) == [
+        ("unknown", "Transform", 1, hour(30), 7, 7, 0, 2, 1.0, 0, 0.5),
+        ("v1", "transform_demand", 2, hour(0), 40, 4, 0, 0, 0.1, 1, 1.5),
+        ("v1", "transform_fuelmix", 1, hour(-1), 0, 0, 4, 0, None, 0, 5.0),
+    ]

@@ -79,5 +79,9 @@ def quarantine_outcomes(quarantine: DataFrame, stored: DataFrame) -> DataFrame:
              WHEN stored_fetched_at >= fetched_at THEN 'replaced'
              ELSE 'stale' END AS outcome
     """)
-    looked_up = named.join(values.join(named, list(key), "left_semi"), list(key), "left")
+    # Rejects without a key would all meet in one task, so they are joined by their own text in place of a region.
+    spread = named.withColumn("place", F.coalesce("region", "raw"))
+    wanted = values.withColumnRenamed("region", "place")
+    on = ["place" if name == "region" else name for name in key]
+    looked_up = spread.join(wanted.join(spread, on, "left_semi"), on, "left")
     return looked_up.select(*QUARANTINE.key, "run_id", outcome, *key, "stored_mwh", "stored_fetched_at")

@@ -23,6 +23,11 @@ def gross(mwh: Column | str = "generation_mwh") -> Column:
     return F.greatest(mwh, F.lit(0))
 
 
+def towards_total(mwh: Column | str = "generation_mwh") -> Column:
+    """The total only divides, so it is summed as a double, which is exact below 2^53 and cannot overflow."""
+    return gross(mwh).cast("double")
+
+
 def drawn(mwh: Column | str = "generation_mwh") -> Column:
     """What `gross` leaves out, as a positive number."""
     return -F.least(mwh, F.lit(0))
@@ -73,10 +78,8 @@ def hourly_balance(demand: DataFrame, fuelmix: DataFrame, renewables: Sequence[s
     """All hours, straight from the two stored tables.
 
     One aggregation over both sums the fuels, matches them with demand and finds the hour before: one shuffle, no sort.
-    The total only divides, so it is summed as a double, which is exact below 2^53 and cannot overflow.
     """
-    total = gross().cast("double").alias("total")
-    output = fuelmix.select(*HOUR_KEY, total, renewable(fuels=renewables).alias("renewable"))
+    output = fuelmix.select(*HOUR_KEY, towards_total().alias("total"), renewable(fuels=renewables).alias("renewable"))
     both = demand.select(*HOUR_KEY, "demand_mwh").unionByName(output, allowMissingColumns=True)
     sums = hourly_sums(both, "demand_mwh", "total", "renewable")
     return sums.where(F.isnotnull("demand_mwh")).select(*HOUR_KEY, "demand_mwh", *metric_columns())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.operators.metrics import HOUR_KEY, gross, metric_columns, renewable
+from wattbook.operators.metrics import HOUR_KEY, metric_columns, renewable, towards_total
 from wattbook.operators.ordered import hourly_sums
 from wattbook.operators.revisions import arrival_order
 from wattbook.operators.validation import READING_KEY
@@ -39,9 +39,9 @@ def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> Data
     demand = merged_demand.selectExpr(*HOUR_KEY, "demand_mwh", "stored_mwh AS old_demand_mwh")
     output = merged_fuelmix.select(
         *HOUR_KEY,
-        gross().alias("total"),
+        towards_total().alias("total"),
         renewable().alias("renewable"),
-        F.when(was_stored, gross("stored_mwh")).alias("old_total"),
+        F.when(was_stored, towards_total("stored_mwh")).alias("old_total"),
         F.when(was_stored, renewable("stored_mwh")).alias("old_renewable"),
     )
     both = demand.unionByName(output, allowMissingColumns=True)
