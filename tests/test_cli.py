@@ -4,7 +4,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow, element, hour, page_body, page_row, period, region_row, tuples, wire, write_inputs
+from tests.builders import (
+    arrow,
+    demand_row,
+    element,
+    hour,
+    page_body,
+    page_row,
+    period,
+    region_row,
+    tuples,
+    wire,
+    write_inputs,
+)
 from wattbook.cli import build_parser, main
 from wattbook.queries.catalog import read_only_queries, summary
 from wattbook.schemas import DEMAND_FEED, FUEL_FEED
@@ -115,3 +127,23 @@ def test_mistakes_are_reported_and_write_nothing(spark, tiny, store, tmp_path):
     assert main(["derive", "--store", store.root, "--base", str(tmp_path / "nowhere")], spark) == 2
     assert main(["report", "--store", store.root, "--inputs", tiny, "--out", str(tmp_path / "report")], spark) == 2
     assert list(tmp_path.iterdir()) == []
+
+
+def test_housekeeping_gap_repair_and_forecast_commands(spark, store, tmp_path, capsys):
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        grid_regions=[region_row()],
+        demand_hourly=[demand_row(0, 100), demand_row(3, 100)],
+        demand_feed=[wire(1, period(1)), wire(2, period(24), "80")],
+    )
+
+    def run(*words: str) -> int:
+        return main([*words, "--store", store.root, "--base", inputs], spark)
+
+    assert run("fill-gaps", "--inputs", inputs) == run("stream", "--sweep-every", "1") == 0
+    assert tuples(store.refetch_windows.read()) == [("demand", "NORTH", hour(2), hour(2), 1)]
+    assert run("compact-logs", "--open-from", "9999-01-01") == 0
+    assert "run_ledger: 2 files before, 1 after" in capsys.readouterr().out
+    assert run("outlook", "--inputs", inputs) == run("scorecard", "--inputs", inputs, "--out", f"{tmp_path}/out") == 0
+    assert {row["naive_error_pct"] for row in csv_rows(tmp_path / "out")} == {"", "25.0"}
+    assert run("scorecard", "--inputs", inputs, "--origin", period(0)) == 2

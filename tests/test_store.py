@@ -88,7 +88,7 @@ def test_only_changed_rows_are_written_and_a_replay_writes_no_file(store, monkey
     actions = tuples(put(store, *batch).table, "period_utc", "action")
     assert actions[:2] == [(hour(-1), "replayed"), (hour(0), "updated")]
     ((patch, rows),) = stored_rows(store.root).items() - before.items()
-    assert (rows, pq.read_schema(patch).names) == (1, DEMAND_HOURLY.columns)
+    assert (rows, pq.read_schema(patch).names) == (1, [*DEMAND_HOURLY.columns, *tables.LINEAGE])
     assert store.demand.superseded() == []
 
     monkeypatch.setattr(Draft, "discard", Mock())

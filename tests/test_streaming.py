@@ -32,7 +32,7 @@ from wattbook.schemas import API_PAGES, DEMAND, FUELMIX, TableSpec
 from wattbook.sources.store import Store
 from wattbook.streaming import monitors, tables
 from wattbook.streaming.batches import StreamOptions
-from wattbook.streaming.readers import feed_stream, landing_zone_stream, table_stream
+from wattbook.streaming.readers import feed_stream, table_stream
 
 
 class Inbox:
@@ -65,7 +65,7 @@ def both(spark, demand, fuel):
 
 def test_documents_flow_from_the_landing_zone_and_a_restart_repeats_none(spark, store):
     def catch_up():
-        tables.stream_documents(store, landing_zone_stream(store.bronze)).awaitTermination()
+        tables.stream_documents(store).awaitTermination()
 
     catch_up()
     loose = Path(store.bronze.files_folder)
@@ -90,7 +90,7 @@ def test_an_empty_file_is_quarantined_once_even_if_it_arrives_alone(store):
     for count, name in enumerate(names, 1):
         (loose / name).touch()
         for _ in range(2):
-            tables.stream_documents(store, landing_zone_stream(store.bronze)).awaitTermination()
+            tables.stream_documents(store).awaitTermination()
         assert tuples(store.quarantine.read(), "raw") == [(f'{{"bronze_file":"{each}"}}',) for each in names[:count]]
     assert store.ledger.read().groupBy().sum("rows_quarantined").first()[0] == 2
 

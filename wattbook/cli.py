@@ -13,16 +13,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wattbook import policy
+from wattbook.functions.clock import utc_now
 from wattbook.operators.selection import LoadWindow
 from wattbook.operators.spans import Span, held_span
-from wattbook.plans import loads, maintenance
+from wattbook.plans import loads, maintenance, outlook
 from wattbook.plans.analyst import run_query
 from wattbook.plans.archive import pack_documents
 from wattbook.plans.derive import derive
+from wattbook.plans.gaps import repair_gaps
 from wattbook.plans.history import write_history
 from wattbook.plans.ingest import ingest_pages
 from wattbook.plans.report import current_edition, publish_report
-from wattbook.plans.runs import Run, utc_now
+from wattbook.plans.runs import Run
 from wattbook.plans.transform import transform
 from wattbook.queries.catalog import read_only_queries, summary
 from wattbook.schemas import API_PAGES, DATASETS, DEMAND, Dataset
@@ -34,6 +36,7 @@ from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.store import Store
 from wattbook.streaming import monitors, readers
 from wattbook.streaming import tables as table_streams
+from wattbook.streaming.arrivals import Watch
 from wattbook.streaming.batches import StreamOptions
 
 EXIT_STOPPED_EARLY = 1
@@ -100,12 +103,20 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", nargs="?", default="documents", choices=_STREAMS, help="default: %(default)s")
     stream.add_argument("--inputs", help="folder whose tables are folders that files arrive in; not for documents")
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and stop)")
+    stream.add_argument("--grace-days", type=int, default=Watch.grace_days, help="until an arrival folder closes")
+    stream.add_argument("--sweep-every", type=int, metavar="N", help="list closed folders too in every Nth batch")
 
     rebuild = command("rebuild", _rebuild)
     rebuild.add_argument("--bronze", help="landing zone to read (default: the store's own)")
     command("repair", _repair)
     command("history", _history, inputs)
     command("compact", _compact)
+    open_from = _option("--open-from", type=date.fromisoformat, default=utc_now().date(), help="default: today")
+    command("compact-logs", _compact_logs, open_from)
+    command("fill-gaps", _fill_gaps, inputs)
+    command("outlook", _outlook, inputs)
+    origin = _option("--origin", type=datetime.fromisoformat, help="of a kept forecast (default: the newest)")
+    command("scorecard", _scorecard, inputs, origin).add_argument("--out", help="write all rows there as CSV")
     command("superseded", _superseded)
     command("checksum", _checksum).add_argument("table", help="the name of one of the five tables")
 
@@ -197,6 +208,32 @@ def _compact(store: Store, _: Namespace) -> None:
         print(f"{table.spec.name}: {len(table.fold(everything=True))} months rewritten")
 
 
+def _compact_logs(store: Store, args: Namespace) -> None:
+    """Pack the small files of the logs' closed days into few."""
+    for done in maintenance.compact_logs(store, args.open_from):
+        print(f"{done.log_name}: {done.files_before} files before, {done.files_after} after")
+
+
+def _fill_gaps(store: Store, args: Namespace) -> None:
+    """Fill missing hours from the feeds, and show the windows that have to be fetched again."""
+    repair_gaps(store, Inputs(store.spark, args.inputs).feed(), _run(args))
+    _show(store.refetch_windows.read().orderBy(*store.refetch_windows.spec.key))
+
+
+def _outlook(store: Store, args: Namespace) -> None:
+    """Forecast the coming week's demand, keep the forecast and print its origin."""
+    print(outlook.keep_outlook(store, Inputs(store.spark, args.inputs).regions) or "the store holds no demand")
+
+
+def _scorecard(store: Store, args: Namespace) -> None:
+    """Score a kept forecast against the hours that the demand feed holds by now."""
+    scored = outlook.score_outlook(store, Inputs(store.spark, args.inputs).feed(DEMAND), args.origin)
+    if args.out:
+        export_csv(scored, args.out)
+    else:
+        _show(scored.orderBy("lead_hours", "region"))
+
+
 def _checksum(store: Store, args: Namespace) -> None:
     """Print a table's number of rows and a fingerprint of its contents."""
     print(*maintenance.fingerprint(store, args.table).first())
@@ -210,7 +247,8 @@ def _pack(store: Store, args: Namespace) -> None:
 
 def _superseded(store: Store, _: Namespace) -> None:
     """List the table folders that are no longer read, for the storage's retention rules."""
-    for table in (store.demand, store.fuelmix, store.metrics, store.daily_demand, store.history):
+    monthly = (store.demand, store.fuelmix, store.metrics, store.daily_demand, store.history)
+    for table in (*monthly, store.refetch_windows, *store.logs):
         for folder in table.superseded():
             print(folder)
 
@@ -250,9 +288,9 @@ def _open_store(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
-def _arrivals(store: Store, args: Namespace) -> DataFrame:
+def _arrivals(store: Store, args: Namespace) -> DataFrame | Watch:
     if args.job == "documents":
-        return readers.landing_zone_stream(store.bronze)
+        return Watch(args.grace_days, args.sweep_every)
     if not args.inputs:
         raise ValueError(f"the {args.job} stream needs --inputs")
     if args.job == "fetch-progress":

@@ -12,6 +12,10 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def as_utc(instant: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
     return instant.replace(tzinfo=timezone.utc) if instant.tzinfo is None else instant.astimezone(timezone.utc)
@@ -44,6 +48,11 @@ def day_of(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY_SECONDS).cast("int"))
 
 
+def stamp_day(stamp: Column | str) -> Column:
+    """The date that a text begins with, as `YYYY-MM-DD`. Any other beginning gives null, and so does year 0000."""
+    return F.regexp_extract(stamp, r"\A(?!0000)\d{4}-\d\d-\d\d", 0).try_cast("date")
+
+
 def monday_of(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 

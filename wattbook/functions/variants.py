@@ -1,5 +1,7 @@
 """Strictly typed access to JSON of unknown shape, on Spark's variant type."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from wattbook.functions.wire import parse_whole_number, parsed_once
 _END_MARK = "wattbook:end-of-text"
 _OBJECT = "map<string,variant>"
 
+# JSON's types by the first letters of the types that Spark parses them as.
+_JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
+_JSON_TYPES |= dict.fromkeys(("BI", "DE", "DO"), "number")
+
 
 def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Parse column `text` into a column `name` to be read with `member`.
@@ -31,6 +37,16 @@ def member(parsed: str, path: str = "", as_type: str = "variant") -> Column:
     return F.when(whole, F.try_variant_get(parsed, f"$[0].{path}" if path else "$[0]", as_type))
 
 
+def json_type(value: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object`, and null for a missing value."""
+    return F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))[F.left(F.schema_of_variant(value), F.lit(2))]
+
+
+def json_members(value: Column) -> Column:
+    """An object as a map, and null for any other value."""
+    return value.try_cast(_OBJECT)
+
+
 def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
@@ -53,7 +69,7 @@ def json_whole_number(value: Column) -> Column:
 
 def without_member(value: Column, *path: str) -> Column:
     """A JSON object without the key at the end of `path`. The objects on the way there must exist."""
-    members = value.try_cast(_OBJECT)
+    members = json_members(value)
     head, *rest = path
     if rest:
         members = F.transform_values(members, lambda k, v: F.when(k == head, without_member(v, *rest)).otherwise(v))

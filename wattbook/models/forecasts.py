@@ -36,7 +36,7 @@ def demand_backtest(
     `math.inf` the model learns from every hour.
     """
     test = held.last_days(TEST_DAYS)
-    usable = _usable_demand(demand)
+    usable = usable_demand(demand)
     scored = _demand_forecast(usable, usable, regions, test, max_log_change)
     return scored.select("region", "period_utc", F.col("demand_mwh").alias("actual_mwh"), "naive_mwh", "predicted_mwh")
 
@@ -45,7 +45,7 @@ def demand_outlook(
     demand: DataFrame, regions: DataFrame, held: Span, max_log_change: float = policy.PLAUSIBLE_LOG_CHANGE
 ) -> DataFrame:
     """Forecasts for the 24 hours after the newest stored one, wherever the same hour of the last day is known."""
-    usable = _usable_demand(demand)
+    usable = usable_demand(demand)
     coming = usable.where(held.last_days(1).holds).select("region", shift_hours("period_utc", 24).alias("period_utc"))
     timeline = usable.unionByName(coming, allowMissingColumns=True)
     scored = _demand_forecast(usable, timeline, regions, Span(held.end, held.end + LEAD), max_log_change)
@@ -77,7 +77,7 @@ def share_backtest(hours: DataFrame, held: Span) -> DataFrame:
     )
 
 
-def _usable_demand(demand: DataFrame) -> DataFrame:
+def usable_demand(demand: DataFrame) -> DataFrame:
     return demand.where(F.col("demand_mwh").between(1, policy.EXTREME_MWH)).select("region", "period_utc", "demand_mwh")
 
 

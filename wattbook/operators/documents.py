@@ -18,15 +18,20 @@ _ELEMENT_KEYS = ("period", "respondent", "type", "fueltype", "value", "value-uni
 _ELEMENT = "struct<" + ", ".join(f"`{key}`: variant" for key in _ELEMENT_KEYS) + ">"
 
 
+def is_document(datasets: Sequence[Dataset] = DATASETS) -> Column:
+    """Whether `file_name` is `<dataset>_*.json[.gz]`."""
+    name = F.col("file_name")
+    ours = reduce(or_, (name.startswith(f"{dataset.name}_") for dataset in datasets))
+    return ours & (name.endswith(".json") | name.endswith(".json.gz"))
+
+
 def gate_documents(files: DataFrame, datasets: Sequence[Dataset] = DATASETS, keep: Sequence[str] = ()) -> DataFrame:
     """One row per `<dataset>_*.json[.gz]` file: its `verdict` and, if that is `ok`, its `fetched_at` and `data`.
 
     A file is `unreadable` if it is not one JSON object with a stamp and a data path, and has `wrong_types` if those
     are not a string and an array. Files with other names are not ours and give no row. Columns in `keep` stay.
     """
-    name = F.col("file_name")
-    ours = reduce(or_, (name.startswith(f"{dataset.name}_") for dataset in datasets))
-    parsed = with_json(files.where(ours & (name.endswith(".json") | name.endswith(".json.gz"))), "body", "document")
+    parsed = with_json(files.where(is_document(datasets)), "body", "document")
     typed = parsed_once(
         parsed,
         stamp=json_string(member("document", "fetched_at")),
@@ -36,7 +41,7 @@ def gate_documents(files: DataFrame, datasets: Sequence[Dataset] = DATASETS, kee
     present = member("document", "fetched_at").isNotNull() & member("document", _DATA).isNotNull()
     return typed.select(
         "file_name",
-        F.substring_index(name, "_", 1).alias("dataset"),
+        F.substring_index("file_name", "_", 1).alias("dataset"),
         F.when(ok, "ok").when(present, "wrong_types").otherwise("unreadable").alias("verdict"),
         F.when(ok, F.col("stamp")).alias("fetched_at"),
         F.when(ok, F.col("elements")).alias("data"),
@@ -65,9 +70,14 @@ def flatten(files: DataFrame) -> DataFrame:
     )
 
 
+def checked_elements(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Each `element` with its file's `verdict` and whether it is `valid`, and a row without one for each bad file."""
+    return with_verdict(_elements(files, datasets), json_whole_number(F.col("fields.value")))
+
+
 def document_readings(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """One reading per element, with its `file_name`, and one rejected reading at position -1 per bad file."""
-    checked = with_verdict(_elements(files, datasets), json_whole_number(F.col("fields.value")))
+    checked = checked_elements(files, datasets)
     verdict, no_object = F.col("verdict"), F.isnull("fields")
     bad_file = verdict != "ok"
     named_file = F.to_json(F.struct(F.col("file_name").alias("bronze_file")))

@@ -3,7 +3,7 @@
 Stamps are compared as text and never parsed. Only valid readings compete, so an invalid revision displaces nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import day_of, month_of
@@ -68,16 +68,21 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
     return apply_incoming(pairs, dataset).select(*dataset.table.columns, "action", "stored_mwh")
 
 
-def changed_rows(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows of a batch that a merge writes, and whether each is `revalued`: a new key, or another value than before.
+def changed_rows(stored: DataFrame, incoming: DataFrame, dataset: Dataset, run_id: str | None = None) -> DataFrame:
+    """The rows of a batch that a merge writes, `in_shards`, given the stored rows with their lineage.
 
-    The stored rows are first narrowed to the batch's keys, so that a small batch does not shuffle them.
+    `revalued_in` stays as stored, and is null for a new key or value. Rows that an earlier attempt of the same run has
+    written are among them, so that a retry counts them. One shuffle both pairs the rows and lays them out for writing.
     """
-    key = list(dataset.table.key)
-    pairs = _offered(incoming, dataset).join(stored.join(incoming.select(key), key, "left_semi"), key, "left")
-    revalued = ~F.col(dataset.measure).eqNullSafe(F.col(f"incoming_{dataset.measure}"))
-    applied = apply_incoming(pairs.withColumn("revalued", revalued), dataset)
-    return applied.where(is_written()).select(*dataset.table.columns, "revalued")
+    key, mwh, run = dataset.table.key, dataset.measure, F.lit(run_id).cast("string")
+    held = stored.select(*key, F.struct(*dataset.table.values, "revalued_in", "run_id").alias("held"))
+    both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True))
+    stored_first = Window.partitionBy("_shard", *key).orderBy("incoming_fetched_at")
+    pairs = both.withColumn("held", F.lag("held").over(stored_first)).select("*", "held.*")
+    unchanged = F.when(F.col(mwh) == F.col(f"incoming_{mwh}"), F.col("revalued_in"))
+    applied = apply_incoming(pairs.withColumn("revalued_in", unchanged), dataset)
+    ours = is_written() | (F.col("action") == "replayed") & (F.col("run_id") == run)
+    return applied.where(ours).select(*dataset.table.columns, "revalued_in", run.alias("run_id"))
 
 
 def pair_up(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.json_text import without_white_space
-from wattbook.operators.documents import file_verdicts, gate_documents
+from wattbook.operators.documents import gate_documents, is_document
 from wattbook.plans.runs import log
-from wattbook.sources.bronze import Archive, loose_file_names, read_loose_files
+from wattbook.sources.bronze import Archive, open_files
+from wattbook.sources.listing import list_files
+from wattbook.sources.scratch import materialize, temporary_table
 
 
 def pack_documents(folder: str, archive: Archive) -> DataFrame:
     """Add the folder's readable documents that the archive lacks, without their white space. No file is changed.
 
-    Returns the files left unpacked, each with its `verdict`, which is `stray` for a file that is not a document.
+    The folder is listed once, and no packed file is opened again. Returns the files left unpacked, each with its
+    `verdict`, which is `stray` for a file that is not a document.
     """
-    spark = archive.spark
-    unpacked = gate_documents(read_loose_files(spark, folder, skip=archive.documents()), keep=["body"])
-    readable = unpacked.where(F.col("verdict") == "ok").select("file_name", without_white_space("body").alias("body"))
-    log.info("%d documents packed into %s", archive.add(readable), archive.folder)
 
-    packed = archive.documents()
-    verdicts = file_verdicts(read_loose_files(spark, folder, skip=packed))
-    left = loose_file_names(spark, folder).join(packed, "file_name", "left_anti").join(verdicts, "file_name", "left")
-    return left.select("file_name", F.coalesce("verdict", F.lit("stray")).alias("verdict"))
+    def not_packed(listed: DataFrame) -> DataFrame:
+        return listed.join(archive.documents(), "file_name", "left_anti")
+
+    with temporary_table(not_packed(list_files(archive.spark, folder)), "unpacked") as listed:
+        gated = gate_documents(open_files(listed.where(is_document()), folder), keep=["body"])
+        readable = gated.where(F.col("verdict") == "ok").select("file_name", without_white_space("body").alias("body"))
+        log.info("%d documents packed into %s", archive.add(readable), archive.folder)
+        left = materialize(not_packed(listed), "unpacked")
+    verdicts = gate_documents(open_files(left.where(is_document()), folder)).select("file_name", "verdict")
+    return verdicts.union(left.where(~is_document()).select("file_name", F.lit("stray")))

@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_of
+from wattbook.functions.clock import month_of, stamp_day
 from wattbook.operators.revisions import condense, valid_of
 from wattbook.schemas import Dataset
 from wattbook.sources.scratch import temporary_table
@@ -15,13 +16,13 @@ from wattbook.sources.scratch import temporary_table
 
 @dataclass(frozen=True)
 class Batch:
-    """Winning readings and distinct rejects, with the months and stamps that tell which stored rows they can meet."""
+    """Winning readings and distinct rejects, with the months and days of the stored rows that they can meet."""
 
     readings: DataFrame
     rows_received: dict[Dataset, int]
     rows_valid: dict[Dataset, int]
     months: dict[Dataset, frozenset[int]]
-    rejects: int
+    reject_days: frozenset[date | None]
     first_reject_stamp: str | None
     last_reject_stamp: str | None
 
@@ -38,7 +39,8 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
     They are measured in the writing stage, where Spark counts a task once however often it had to be run.
     """
     reject_stamp = F.when(~F.col("valid") & (F.col("fetched_at") != ""), F.col("fetched_at"))
-    figures = {"rejects": F.count("error"), "first": F.min(reject_stamp), "last": F.max(reject_stamp)}
+    reject_day = F.when(~F.col("valid"), F.coalesce(stamp_day("fetched_at").cast("string"), F.lit("")))
+    figures = {"days": F.collect_set(reject_day), "first": F.min(reject_stamp), "last": F.max(reject_stamp)}
     for dataset in datasets:
         figures[f"{dataset.name}_rows"] = F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements")))
         figures[f"{dataset.name}_valid"] = F.count_if(valid_of(dataset))
@@ -54,7 +56,7 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
             rows_received={dataset: measured[f"{dataset.name}_rows"] or 0 for dataset in datasets},
             rows_valid={dataset: measured[f"{dataset.name}_valid"] for dataset in datasets},
             months={dataset: frozenset(measured[f"{dataset.name}_months"]) for dataset in datasets},
-            rejects=measured["rejects"],
+            reject_days=frozenset(date.fromisoformat(day) if day else None for day in measured["days"]),
             first_reject_stamp=measured["first"],
             last_reject_stamp=measured["last"],
         )

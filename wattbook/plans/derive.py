@@ -5,12 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import day_of, shift_hours
+from wattbook.functions.clock import day_of, shift_hours, utc_now
 from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.series import daily_demand
-from wattbook.plans.runs import Run, log, record, utc_now
+from wattbook.plans.runs import Run, log, record
 from wattbook.sources.store import Store
-from wattbook.sources.tables import in_months
+from wattbook.sources.tables import MONTHS, PATCH, WHOLE, in_months
 
 
 def derive(store: Store, run: Run | None = None, incremental: bool = False) -> int:
@@ -25,7 +25,8 @@ def derive(store: Store, run: Run | None = None, incremental: bool = False) -> i
 
 
 def replace_metrics(store: Store) -> int:
-    rows = store.metrics.replace(derive_metrics(store.demand.read(), store.fuelmix.read()))
+    batches = store.metrics.source_batches()
+    rows = store.metrics.update(derive_metrics(store.demand.read(), store.fuelmix.read()), batches, WHOLE)
     if not rows:
         log.warning("the metrics table is empty: no region has both demand and generation for the same hour")
     return rows
@@ -33,21 +34,23 @@ def replace_metrics(store: Store) -> int:
 
 def update_metrics(store: Store) -> int:
     """Recompute the months of metrics that changes to the stored tables have outdated. Returns the rows written."""
-    changes = store.metrics.outdated()
+    batches, changes = store.metrics.source_batches(), store.metrics.outdated()
     if changes is None:
         return replace_metrics(store)
     if not changes.months:
         return 0
     needed = _with_months_before(changes.months)
     metrics = derive_metrics(store.demand.read(needed), store.fuelmix.read(needed))
-    return store.metrics.replace_months(metrics.where(in_months(changes.months)))
+    return store.metrics.update(metrics.where(in_months(changes.months)), batches, MONTHS)
 
 
 def patch_metrics(store: Store) -> int:
     """Like `update_metrics`, but for small changes: recompute only each written hour and the hour after it."""
-    changes = store.metrics.outdated()
-    if changes is None or changes.hours is None or not changes.months:
-        return update_metrics(store)
+    batches, changes = store.metrics.source_batches(), store.metrics.outdated()
+    if changes is None:
+        return replace_metrics(store)
+    if not changes.months:
+        return 0
 
     def around(*steps: int) -> DataFrame:
         shifted = F.array(*(shift_hours("period_utc", step) for step in steps))
@@ -56,22 +59,21 @@ def patch_metrics(store: Store) -> int:
     months, needed = _with_months_before(changes.months), around(-1, 0, 1)
     sources = (table.read(months).join(needed, HOUR_KEY, "left_semi") for table in (store.demand, store.fuelmix))
     affected = derive_metrics(*sources).where(in_months(changes.months)).join(around(0, 1), HOUR_KEY, "left_semi")
-    return store.metrics.patch(affected)
+    return store.metrics.update(affected, batches, PATCH)
 
 
 def update_daily_demand(store: Store) -> int:
     """Recompute each region's days in which an hour was written. A revision can lower a peak, so a day is redone."""
-    changes = store.daily_demand.outdated()
+    table = store.daily_demand
+    batches, changes = table.source_batches(), table.outdated()
     if changes is None:
-        return store.daily_demand.replace(daily_demand(store.demand.read()))
+        return table.update(daily_demand(store.demand.read()), batches, WHOLE)
     if not changes.months:
         return 0
     demand = store.demand.read(changes.months)
-    if changes.hours is None:
-        return store.daily_demand.replace_months(daily_demand(demand))
     stored, written = (rows.withColumn("day", day_of("period_utc")) for rows in (demand, changes.hours))
     days = written.select("region", "day").distinct()
-    return store.daily_demand.patch(daily_demand(stored.join(days, ["region", "day"], "left_semi")))
+    return table.update(daily_demand(stored.join(days, ["region", "day"], "left_semi")), batches, PATCH)
 
 
 def _with_months_before(months: Collection[int]) -> set[int]:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import utc_now
 from wattbook.operators.pages import bronze_documents, fetch_status, once_each, page_verdicts, run_totals
 from wattbook.operators.selection import LoadWindow, labelled_rows
-from wattbook.plans.runs import Run, record, record_ingests, utc_now
+from wattbook.plans.runs import Run, record, record_ingests
 from wattbook.schemas import API_PAGES, DATASETS, INGESTED_PAGES, Dataset
 from wattbook.sources.scratch import materialize, temporary_table
 from wattbook.sources.store import Store
@@ -19,7 +20,7 @@ def land_pages(store: Store, pages: DataFrame) -> DataFrame:
     A run's pages may come in several goes, so it is judged on all that the store has seen of it. A page lands once, and
     keeps the label that it had then.
     """
-    seen = store.log(INGESTED_PAGES)
+    seen = store.ingested_pages
     with temporary_table(page_verdicts(pages), "verdicts") as verdicts:
         earlier = seen.read().join(verdicts, "run_id", "left_semi")
         best = F.max(F.struct("passed", *INGESTED_PAGES.values)).alias("best")

@@ -1,8 +1,9 @@
-"""Looking after stored tables: fingerprints, and bringing rows up to the current schema and quality policy.
+"""Looking after tables: fingerprints, packing the logs, and bringing rows up to the current schema and policy.
 
-Months that need nothing are not rewritten.
+Months and days that need nothing are not rewritten.
 """
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.audit import checksum, outdated_flags
-from wattbook.schemas import DATASETS, Dataset
+from wattbook.schemas import DATASETS, QUARANTINE, RUN_LEDGER, Dataset
 from wattbook.session import concurrently
+from wattbook.sources.logs import Compaction
 from wattbook.sources.store import Store
 from wattbook.sources.tables import MonthlyTable
 
@@ -21,6 +23,25 @@ def fingerprint(store: Store, table_name: str) -> DataFrame:
     return checksum(store.table_named(table_name).read()).select(F.lit(table_name).alias("table_name"), "*")
 
 
+def compact_logs(store: Store, first_open_day: date) -> list[Compaction]:
+    """Pack the days before `first_open_day` of the quarantine, the ledger and the smaller logs into few files."""
+    return concurrently(store.spark, *(partial(log.compact, first_open_day) for log in store.logs))
+
+
+def logged_rows(store: Store, first_open_day: date) -> DataFrame:
+    """What has been appended to the quarantine and the ledger, as one table, and whether each row's day is `closed`.
+
+    Of the columns that a row's own log lacks, those in the other log's key are empty text and the rest are null.
+    """
+    quarantine, ledger = (
+        log.appended().withColumns({"log_name": F.lit(log.spec.name), "log_day": log.day()})
+        for log in (store.quarantine, store.ledger)
+    )
+    key, closed = [*RUN_LEDGER.key, *QUARANTINE.key], F.isnull("log_day") | (F.col("log_day") < first_open_day)
+    both = quarantine.unionByName(ledger, allowMissingColumns=True).fillna("", key)
+    return both.select("log_name", *key, "log_day", closed.alias("closed"), "error", *RUN_LEDGER.values)
+
+
 def migrate(table: MonthlyTable) -> list[int]:
     """Give rows that are older than the flags column empty flags on disk. Returns the months rewritten.
 
@@ -28,7 +49,7 @@ def migrate(table: MonthlyTable) -> list[int]:
     """
     months = _months_of(table, table.read_as_stored().where(F.isnull("quality_flags")))
     if months:
-        table.replace_months(table.read(months), same_values=True)
+        table.replace_months(table.read_with_lineage(months))
     return months
 
 
@@ -43,7 +64,7 @@ def _repair(store: Store, dataset: Dataset, rules: FlagRules) -> DataFrame:
     outdated = outdated_flags(table.read(), dataset, rules)
     months = _months_of(table, outdated)
     if months:
-        table.replace_months(table.read(months).withColumn("quality_flags", rules.of_table(dataset)), same_values=True)
+        table.replace_months(table.read_with_lineage(months).withColumn("quality_flags", rules.of_table(dataset)))
     return outdated
 
 

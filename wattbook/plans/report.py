@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattbook import policy
+from wattbook.functions.clock import utc_now
 from wattbook.operators import audit, findings, profiles, series
 from wattbook.operators.coverage import coverage
 from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.regions import only_listed
 from wattbook.operators.spans import Span, compared_spans, held_span, preset_spans
-from wattbook.plans.runs import Run, record, utc_now
+from wattbook.plans.runs import Run, record
 from wattbook.session import concurrently
 from wattbook.sources.exports import export_json
 from wattbook.sources.folders import Draft, published_versions

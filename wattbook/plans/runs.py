@@ -4,25 +4,29 @@ import json
 import logging
 import secrets
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import utc_now
 from wattbook.sources.inputs import literal_rows
 from wattbook.sources.store import Store
 
 COUNTERS = ("rows_received", "rows_valid", "rows_quarantined", "rows_upserted", "api_calls")
 
+_ID_TIME = "%Y%m%dT%H%M%S"
+
 log = logging.getLogger("wattbook")
 
 
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc)
+def dated_id(began: datetime, name: str) -> str:
+    """A run id that says when its first attempt began, so that no earlier day of the ledger is searched for it."""
+    return f"{began:{_ID_TIME}}-{name}"
 
 
 def _fresh_id() -> str:
-    return f"{utc_now():%Y%m%dT%H%M%S}-{secrets.token_hex(3)}"
+    return dated_id(utc_now(), secrets.token_hex(3))
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,14 @@ class Run:
     run_id: str = field(default_factory=_fresh_id)
     code_version: str = "unknown"
 
+    @property
+    def first_day(self) -> date | None:
+        """The day on which the run began, if it has a `dated_id`."""
+        try:
+            return datetime.strptime(self.run_id.partition("-")[0], _ID_TIME).date()
+        except ValueError:
+            return None
+
 
 def record(store: Store, run: Run, started: datetime, *entries: dict) -> None:
     """Log finished stages. Each entry has `stage`, any counters and, if it is not the run's own, a `run_id`.
@@ -42,7 +54,7 @@ def record(store: Store, run: Run, started: datetime, *entries: dict) -> None:
     columns = ", ".join(["run_id string", "stage string", *(f"{counter} long" for counter in COUNTERS)])
     same_runs = F.col("run_id").isin([entry["run_id"] for entry in entries])
     rows = _ledger_rows(literal_rows(store.spark, entries, columns), started, run.code_version)
-    store.ledger.append_new(rows, among=same_runs)
+    store.ledger.append_new(rows, run.first_day and min(run.first_day, started.date()), same_runs)
     for entry in entries:
         log.info("%s", json.dumps(entry))
 

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import utc_now
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.documents import document_readings
 from wattbook.operators.revisions import table_rows, valid_of
 from wattbook.operators.validation import feed_readings
 from wattbook.plans.batch import Batch, staged_batch
-from wattbook.plans.runs import Run, log, record, utc_now
+from wattbook.plans.runs import Run, log, record
 from wattbook.plans.upsert import Merged, merge_changes, replace_table
 from wattbook.schemas import DATASETS, QUARANTINE, Dataset
 from wattbook.session import concurrently
@@ -34,22 +35,30 @@ class Load:
     merged: Merged
 
 
-def quarantine_rejects(store: Store, readings: DataFrame, run_id: str, among: Column | None = None) -> dict[str, int]:
+def quarantine_rejects(store: Store, readings: DataFrame, run_id: str) -> dict[str, int]:
     """Quarantine the rejects that were never seen, and count by dataset those that this run was the first to see.
 
-    One that both datasets have counts for demand. `among` narrows the stored rejects to those that could be the same.
+    One that both datasets have counts for demand. Only the stored rejects of their fetch days are read.
     """
+    with staged_batch(readings.where(~F.col("valid")), DATASETS) as batch:
+        return _quarantine(store, batch, run_id)
+
+
+def _quarantine(store: Store, batch: Batch, run_id: str) -> dict[str, int]:
+    if not batch.reject_days:
+        return {dataset.name: 0 for dataset in DATASETS}
     unique = (
-        readings.where(~F.col("valid"))
+        batch.readings.where(~F.col("valid"))
         .groupBy(*QUARANTINE.key)
         .agg(F.min(F.struct("dataset", "error")).alias("first"))
         .select(F.lit(run_id).alias("run_id"), *QUARANTINE.key, "first.dataset", "first.error")
     )
-    stored = store.quarantine.read().where(F.lit(True) if among is None else among)
+    stored = store.quarantine.rows_of(batch.reject_days).where(batch.has_reject_stamp())
     looked_up = unique.join(stored.selectExpr(*QUARANTINE.key, "run_id AS first_run"), list(QUARANTINE.key), "left")
     ours, observation = F.coalesce("first_run", "run_id") == run_id, Observation()
     by_dataset = [F.count_if(ours & (F.col("dataset") == dataset.name)).alias(dataset.name) for dataset in DATASETS]
-    store.quarantine.append(looked_up.observe(observation, *by_dataset).where(F.isnull("first_run")))
+    counted = store.quarantine.gathered(looked_up).observe(observation, *by_dataset)
+    store.quarantine.append(counted.where(F.isnull("first_run")))
     return observation.get
 
 
@@ -71,20 +80,17 @@ def load_readings(
         rows = table_rows(batch.readings.where(valid_of(dataset)), dataset, rules)
         if replace:
             return replace_table(store, dataset, rows)
-        return merge_changes(store, dataset, rows, batch.months[dataset], run.run_id)
-
-    def write_rejects(batch: Batch) -> dict[str, int]:
-        return quarantine_rejects(store, batch.readings, run.run_id, batch.has_reject_stamp()) if batch.rejects else {}
+        return merge_changes(store, dataset, rows, batch.months[dataset], batch.rows_valid[dataset], run.run_id)
 
     with staged_batch(readings, datasets) as batch:
         table_writes = [partial(write_table, batch, dataset) for dataset in datasets]
-        *merges, quarantined = concurrently(store.spark, *table_writes, partial(write_rejects, batch))
+        *merges, quarantined = concurrently(store.spark, *table_writes, partial(_quarantine, store, batch, run.run_id))
     loads = {
         dataset: Load(
             rows_received=batch.rows_received[dataset],
             rows_valid=batch.rows_valid[dataset],
-            rows_quarantined=quarantined.get(dataset.name, 0),
-            rows_upserted=merged.rows_written if replace else store.table_of(dataset).rows_written_by(run.run_id),
+            rows_quarantined=quarantined[dataset.name],
+            rows_upserted=merged.rows_written,
             merged=merged,
         )
         for dataset, merged in zip(datasets, merges)

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_of, shift_hours
+from wattbook.functions.clock import month_of
 from wattbook.operators.revisions import changed_rows, in_shards, merge
 from wattbook.plans.runs import log
 from wattbook.schemas import Dataset
 from wattbook.sources.store import Store
 from wattbook.sources.tables import PATCH, MonthlyTable
 
+# Up to this many rows, a batch first narrows the stored rows to its own keys, so that the others are not shuffled.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -38,29 +41,26 @@ class Upsert:
 
 
 def merge_changes(
-    store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int], run_id: str | None = None
+    store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int], count: int, run_id: str | None = None
 ) -> Merged:
-    """Merge rows with unique keys, which fall in `months`, into the dataset's table.
+    """Merge `count` rows with unique keys, which fall in `months`, into the dataset's table.
 
     Only those months are read, and only the rows that change are written, as a patch. A new value outdates what was
     derived for its hour and the next; a new stamp or flag alone outdates nothing.
     """
     if not months:
         return Merged()
-    table = store.table_of(dataset)
-    outdated = {
-        name: F.collect_set(F.when(F.col("revalued"), month_of(shift_hours("period_utc", hours)))).alias(name)
-        for hours, name in enumerate(("own_months", "next_months"))
-    }
-    changes = in_shards(changed_rows(table.read(months), incoming, dataset))
-    draft, figures = table.stage(changes, *outdated.values(), kind=PATCH)
-    if not figures["rows"]:
+    table, key = store.table_of(dataset), list(dataset.table.key)
+    stored = table.read_with_lineage(months)
+    if count <= SMALL_BATCH_ROWS:
+        stored = stored.join(incoming.select(key), key, "left_semi")
+    draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id), PATCH)
+    if not written:
         draft.discard()
         return Merged()
-    outdates = sorted({month for name in outdated for month in figures[name]})
-    table.publish(draft, run_id, rows=figures["rows"], outdates=outdates)
+    draft.publish()
     table.fold()
-    return Merged(figures["rows"], store.spark.read.schema(dataset.table.schema).parquet(draft.path).drop("month"))
+    return Merged(written, store.spark.read.schema(dataset.table.schema).parquet(draft.path).drop("month"))
 
 
 def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
@@ -69,7 +69,8 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     They are scanned several times, so they should be stored rows rather than a costly plan.
     """
     before = store.table_of(dataset).read()
-    merged = merge_changes(store, dataset, incoming, incoming.agg(F.collect_set(month_of("period_utc"))).first()[0])
+    months, count = incoming.agg(F.collect_set(month_of("period_utc")), F.count("*")).first()
+    merged = merge_changes(store, dataset, incoming, months, count)
     log.info("%s: %d rows written", dataset.table.name, merged.rows_written)
     return Upsert(merged.rows_written, merge(before, incoming, dataset).drop("stored_mwh"))
 

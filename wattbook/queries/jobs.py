@@ -14,6 +14,8 @@ from wattbook.operators.selection import LoadWindow
 from wattbook.plans import loads, maintenance, report
 from wattbook.plans.analyst import run_query
 from wattbook.plans.derive import derive, replace_metrics
+from wattbook.plans.gaps import repair_gaps
+from wattbook.plans.outlook import keep_outlook, score_outlook
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import quarantine_rejects, transform
 from wattbook.plans.upsert import Merged, upsert
@@ -96,9 +98,21 @@ def incremental_derive(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, base=folder)
     replace_metrics(store)
     transform(store, files=Inputs(spark, folder).files)
-    outdated = store.metrics.outdated().months
+    changes = store.metrics.outdated()
     derive(store, incremental=True)
-    return store.metrics.read().withColumn("recomputed", store.metrics.month.isin(sorted(outdated)))
+    recomputed = F.lit(True) if changes is None else store.metrics.month.isin(sorted(changes.months))
+    return store.metrics.read().withColumn("recomputed", recomputed)
+
+
+def gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the stored tables' missing hours from the feeds, and return each gap's filled and still open stretches."""
+    return repair_gaps(Store.scratch(spark, base=folder), Inputs(spark, folder).feed())
+
+
+def outlook_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a forecast of the week after the stored demand, and return it scored against the feed's newer hours."""
+    inputs, store = Inputs(spark, folder), Store.scratch(spark, base=folder)
+    return score_outlook(store, inputs.feed(DEMAND), keep_outlook(store, inputs.regions))
 
 
 def dataset_window_load(

@@ -120,3 +120,33 @@ LEFT JOIN (SELECT region, {MONTH} AS month_utc, max(renewable_share) AS max_shar
 ORDER BY avg_demand_mwh DESC, region, month_utc
 LIMIT 200
 """
+
+GAP_REPAIR = f"""
+WITH missing AS MATERIALIZED (
+    SELECT dataset, region, period_utc + {hours(1)} AS gap_start,
+           unnest(range(gap_start, next_held, {hours(1)})) AS missing_hour
+    FROM (
+        SELECT *, lead(period_utc) OVER (PARTITION BY dataset, region ORDER BY period_utc) AS next_held
+        FROM (SELECT DISTINCT dataset, region, period_utc FROM {STORED_ROWS})
+    )
+), gap_hours AS (
+    SELECT dataset, region, gap_start, missing_hour AS period_utc FROM missing
+), inserted AS MATERIALIZED (
+    FROM {FEED_WINNERS} SEMI JOIN gap_hours USING (dataset, region, period_utc)
+), judged AS (
+    SELECT *, if(added IS NULL, 'refetch', 'filled') AS status,
+           row_number() OVER (PARTITION BY dataset, region, gap_start, status ORDER BY period_utc) AS place,
+           CASE WHEN bool_and(added IS NULL) OVER gap THEN 'unchanged'
+                WHEN bool_or(added IS NULL) OVER gap THEN 'narrowed' ELSE 'closed' END AS gap_outcome
+    FROM gap_hours
+    LEFT JOIN (SELECT dataset, region, period_utc, count(*) AS added FROM inserted GROUP BY ALL)
+        USING (dataset, region, period_utc)
+    LEFT JOIN ({metrics_of(f"(FROM {STORED_ROWS} UNION ALL FROM inserted)")}) USING (region, period_utc)
+    WINDOW gap AS (PARTITION BY dataset, region, gap_start)
+)
+SELECT dataset, region, min(period_utc) AS first_hour, max(period_utc) AS last_hour, count(*) AS hour_count, status,
+       CAST(coalesce(sum(added), 0) AS BIGINT) AS rows_inserted, count(net_load_mwh) AS metric_hours,
+       gap_start, gap_outcome
+FROM judged
+GROUP BY dataset, region, gap_start, gap_outcome, status, period_utc - {hours("place")}
+"""

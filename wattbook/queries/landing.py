@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattbook.operators import documents, pages, selection
+from wattbook.operators import documents, drift, pages, selection
 from wattbook.plans import ingest
 from wattbook.sources.inputs import Inputs, Tables, open_tables
 from wattbook.sources.store import Store
@@ -46,6 +46,11 @@ def bronze_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
     return documents.document_rejects(open_tables(spark, tables).files)
 
 
+def field_drift(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every field and JSON type that has landed, how often and since when, and whether the conversion drops it."""
+    return drift.field_drift(open_tables(spark, tables).files)
+
+
 def source_window_scan(spark: SparkSession, tables: Tables, window: selection.LoadWindow = EXAMPLE_WINDOW) -> DataFrame:
     """The source rows that a manual load of the window asks for."""
     inputs = open_tables(spark, tables)

@@ -1,6 +1,7 @@
 """The results of `landing`, stated in DuckDB SQL."""
 
 from wattbook.queries.shared_sql import (
+    CHECKED_ELEMENTS,
     FILE_REJECTS,
     INCREMENTAL_END,
     INCREMENTAL_START,
@@ -64,3 +65,30 @@ INCREMENTAL_SLICE = f"""
 SELECT {_WIRE_COLUMNS}, {INCREMENTAL_START} AS window_start, {INCREMENTAL_END} AS window_end
 FROM {requested(INCREMENTAL_START, INCREMENTAL_END)}
 """
+
+FIELD_DRIFT = f"""
+WITH RECURSIVE elements AS MATERIALIZED (
+    SELECT dataset, file_name, fetched_at, len(problems) > 0 AS rejected, element,
+           ['/period', '/respondent', '/value', '/value-units', if(dataset = 'demand', '/type', '/fueltype')] AS needed
+    FROM {CHECKED_ELEMENTS}
+), fields AS (
+    SELECT * EXCLUDE (element), '' AS field_path, element AS item FROM elements
+    UNION ALL
+    SELECT * EXCLUDE (step) REPLACE (field_path || step AS field_path, json_extract(item, step) AS item)
+    FROM (SELECT *, '/' || replace(replace(unnest(json_keys(item)), '~', '~0'), '/', '~1') AS step FROM fields)
+), typed AS (
+    SELECT * EXCLUDE (item),
+           CASE WHEN json_type(item) = 'VARCHAR' THEN 'string'
+                WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(coalesce(json_type(item), 'null')) END AS json_type
+    FROM fields
+    UNION ALL
+    SELECT * EXCLUDE (element), 'absent' FROM (SELECT *, unnest(needed) AS field_path FROM elements)
+    WHERE json_type(element) = 'OBJECT' AND NOT json_exists(element, field_path)
+)
+SELECT dataset, field_path, json_type, count(*) AS elements, count(*) FILTER (rejected) AS rejected,
+       count(DISTINCT file_name) AS files, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+       NOT list_contains(any_value(needed) || ['', '/value_units'], field_path) AS dropped
+FROM typed
+GROUP BY dataset, field_path, json_type
+"""

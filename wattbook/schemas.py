@@ -22,6 +22,10 @@ class TableSpec:
         """The columns that are not part of the key."""
         return [column for column in self.columns if column not in self.key]
 
+    def with_columns(self, **columns: str) -> "TableSpec":
+        """The same table with more columns, given with their types."""
+        return TableSpec(self.name, self.key, StructType([*self.schema, *_table(self.name, (), **columns).schema]))
+
 
 def _table(name: str, key: tuple[str, ...], /, **columns: str) -> TableSpec:
     schema = StructType()
@@ -164,6 +168,26 @@ FETCH_PROGRESS = _table(
     expected_rows="long",
     status="string",
 )
+TAKEN_FILES = _table("taken_files", ("path",), path="string", file_name="string", arrived="date", run_id="string")
+REFETCH_WINDOWS = _table(
+    "refetch_windows",
+    ("dataset", "region", "first_hour"),
+    dataset="string",
+    region="string",
+    first_hour="timestamp",
+    last_hour="timestamp",
+    hour_count="long",
+)
+DEMAND_OUTLOOK = _table(
+    "demand_outlook",
+    ("origin", "region", "period_utc"),
+    origin="timestamp",
+    region="string",
+    period_utc="timestamp",
+    lead_hours="integer",
+    naive_mwh="long",
+    predicted_mwh="double",
+)
 
 
 @dataclass(frozen=True, eq=False)

@@ -44,6 +44,12 @@ def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSes
     return spark
 
 
+def with_few_listing_tasks(spark: SparkSession) -> SparkSession:
+    """Spark looks up each of a scan's paths in a task of its own, which takes longer than reading small files."""
+    tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,14 +1,16 @@
 """The landing zone, which keeps the source's data as it came so that every table can be rebuilt.
 
-    files/    loose documents dropped by a fetcher, one per `.json` or `.json.gz` file, in any subfolders
+    files/    loose documents dropped by a fetcher, one per `.json` or `.json.gz` file, best in arrival folders
     archive/  loose documents that have been packed, many per Parquet file
-    pages/    documents landed by the ingest job, many per gzip JSON-lines file, by dataset and day of the fetch
+    pages/    documents landed by the ingest job, many per gzip JSON-lines *bundle*, by arrival and day of the fetch
     rows/     wire rows landed by loads from a row feed, as Parquet, by run and window
 """
 
 import gzip
 import zlib
 from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import reduce
 from itertools import product
 from urllib.parse import quote
 
@@ -16,23 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import stamp_day, utc_now
+from wattbook.operators.documents import is_document
 from wattbook.schemas import API_PAGES, BRONZE_FILES, DATASETS, Dataset
+from wattbook.session import shuffle_partitions
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
 from wattbook.sources.inputs import no_rows, read_parquet, tuned_for
-from wattbook.sources.listing import empty_files
-
-DOCUMENT_NAMES = "{demand,fuelmix}_*.{json,json.gz}"
-
-# On a local disk Hadoop's search for a checksum file fails on a name with a colon, so it is bypassed.
-LOOSE_FILE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-BUNDLE_SCHEMA = (
-    "file_name string, run_id string, page_no int, key_removed boolean, body string, dataset string, fetch_day string"
-)
+from wattbook.sources.listing import Storage, arrival_day, arrival_folder, arrow_uri, decoded, list_files
+
+BUNDLE_SCHEMA = "file_name string, run_id string, page_no int, key_removed boolean, body string, dataset string"
 ROWS_SCHEMA = (
     "row_id long, fetched_at string, period string, respondent string, respondent_name string, kind string, "
     "value string, value_units string, dataset string, window_label string"
@@ -43,57 +38,46 @@ _LOADED = "_LOADED"
 _DECODED_AT_ONCE = 16
 
 
-def decode_files(binary_files: DataFrame) -> DataFrame:
-    """`file_name` and `body` from a binary file scan, batch or stream. Undecodable bytes give a null body.
+def open_files(listed: DataFrame, folder: str, count: int | None = None) -> DataFrame:
+    """`file_name` and `body` of files that `list_files` found in a folder. Undecodable bytes give a null body.
 
-    Spark's text reader can only fail on a broken gzip file or skip it, and skipping also hides passing I/O errors that
-    should be retried. So the bytes are unpacked here.
+    Only the paths are dealt out to tasks, and to no more than their `count` if that is known. Spark's text reader can
+    only fail on a broken gzip file or skip it, and skipping also hides passing I/O errors that should be retried. So
+    the bytes are unpacked here.
     """
+    spark = listed.sparkSession
+    uri, tasks = arrow_uri(spark, folder), max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
-    def text_of(file_name: str, content: bytes) -> str | None:
+    def text_of(path: str, content: bytes) -> str | None:
         try:
-            return (gzip.decompress(content) if file_name.endswith(".gz") else content).decode("utf-8")
+            return (gzip.decompress(content) if path.endswith(".gz") else content).decode("utf-8")
         except (OSError, EOFError, zlib.error, UnicodeDecodeError):
             return None
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Storage(uri)
         for batch in batches:
             for start in range(0, batch.num_rows, _DECODED_AT_ONCE):
                 files = batch.slice(start, _DECODED_AT_ONCE)
-                bodies = pa.array([text_of(**file) for file in files.to_pylist()], pa.string())
-                yield pa.record_batch({"file_name": files["file_name"], "body": bodies})
+                bodies = [text_of(path, storage.read(path)) for path in files["path"].to_pylist()]
+                yield pa.record_batch({"file_name": files["file_name"], "body": pa.array(bodies, pa.string())})
 
-    return binary_files.select(_file_name(), "content").mapInArrow(decode, BRONZE_FILES.schema)
+    dealt = listed.select("path", "file_name").repartition(min(tasks, count or tasks), "path")
+    return dealt.mapInArrow(read, BRONZE_FILES.schema)
 
 
 def read_loose_files(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Every document of a folder, broken and empty ones too, but for those whose `file_name` is in `skip`.
+    """Every document of a folder, broken and empty ones too. A missing folder gives no rows.
 
-    A missing folder gives no rows.
+    Files with other names, and those whose `file_name` is in `skip`, are not opened.
     """
-    if not folders.exists(spark, folder):
-        return no_rows(spark, BRONZE_FILES.schema)
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter=DOCUMENT_NAMES, **LOOSE_FILE_OPTIONS)
-    if skip is not None:
-        scan = scan.select("*", _file_name()).join(skip, "file_name", "left_anti")
-    return decode_files(scan).unionByName(empty_documents(spark, folder))
-
-
-def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes, which Spark's scans and streams pass over, with an empty `body`."""
-    return empty_files(spark, folder).select(_file_name(), F.lit("").alias("body"))
-
-
-def loose_file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every file of a folder, document or not. No file is opened."""
-    empty = empty_files(spark, folder).select(_file_name())
-    if not folders.exists(spark, folder):
-        return empty
-    return spark.read.load(folder, "binaryFile", **LOOSE_FILE_OPTIONS).select(_file_name()).union(empty)
+    listed = list_files(spark, folder).where(is_document())
+    return open_files(listed if skip is None else listed.join(skip, "file_name", "left_anti"), folder)
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file_name")
+def is_bundle() -> Column:
+    """Whether one of `Bronze.landed_files` holds pages that the ingest job has landed."""
+    return F.col("path").startswith("pages/")
 
 
 class Archive:
@@ -133,20 +117,34 @@ class Bronze:
         loose = read_loose_files(self.spark, self.files_folder, skip=packed)
         return loose.unionByName(packed).unionByName(self.pages().select(BRONZE_FILES.columns))
 
+    def landed_files(self, open_from: date | None = None) -> DataFrame:
+        """`path` and `file_name` of the loose documents and bundles, and the day they `arrived` if their folder tells.
+
+        Arrival folders before `open_from` are left out.
+        """
+        listed = list_files(self.spark, self.root, ("files/", "pages/"), open_from).where(is_bundle() | is_document())
+        return listed.withColumn("arrived", arrival_day(F.substr("path", F.instr("path", "/") + 1)))
+
+    def opened(self, loose: DataFrame, count: int, bundles: Sequence[str]) -> DataFrame:
+        """The documents in some of `landed_files`: a frame of `count` loose ones, and the paths of bundles."""
+        parts = [open_files(loose, self.root, count)] if count else []
+        if bundles or not parts:
+            parts.append(self._bundles([f"{self.root}/{decoded(path)}" for path in bundles])[BRONZE_FILES.columns])
+        return reduce(DataFrame.union, parts)
+
     def pages(self) -> DataFrame:
-        if not folders.exists(self.spark, self.pages_folder):
-            return no_rows(self.spark, BUNDLE_SCHEMA)
-        return self.spark.read.schema(BUNDLE_SCHEMA).json(self.pages_folder)
+        return self._bundles(folders.matching(self.spark, self.pages_folder))
 
     def land_pages(self, documents: DataFrame) -> None:
-        """Append the pages that are not here yet, under any label. Only the days of their fetches are searched."""
-        day = F.substring("fetched_at", 1, 10).try_cast("date").cast("string")
-        documents = documents.withColumn("fetch_day", F.coalesce(day, F.lit("undated"))).drop("fetched_at")
+        """Add the pages that are not here yet, under any label. Only the days of their fetches are searched."""
+        day = F.coalesce(stamp_day("fetched_at").cast("string"), F.lit("undated"))
+        documents = documents.withColumn("fetch_day", day).drop("fetched_at")
         if folders.exists(self.spark, self.pages_folder):
-            days = documents.agg(F.collect_set("fetch_day")).first()[0]
-            landed = self.pages().where(F.col("fetch_day").isin(days))
+            days = ",".join(documents.agg(F.collect_set("fetch_day")).first()[0])
+            landed = self._bundles(folders.matching(self.spark, f"{self.pages_folder}/*/*/*/fetch_day={{{days}}}"))
             documents = documents.join(landed, list(API_PAGES.key), "left_anti")
-        documents.write.mode("append").partitionBy("dataset", "fetch_day").json(self.pages_folder, compression="gzip")
+        today = f"{self.pages_folder}/{arrival_folder(utc_now().date())}"
+        documents.write.mode("append").partitionBy("fetch_day").json(today, compression="gzip")
 
     def land_rows(self, rows: DataFrame, run_id: str) -> str:
         """Land a run's labelled wire rows and return their folder. A run that has landed does not land again."""
@@ -160,11 +158,14 @@ class Bronze:
     def landings(self) -> list[str]:
         return folders.published_versions(self.spark, f"{self.rows_folder}/*")
 
-    def pending_landings(self, datasets: Sequence[Dataset] = DATASETS) -> list[str]:
-        """The landings that have not been merged into all of the datasets' tables."""
+    def pending_landings(self, datasets: Sequence[Dataset] = DATASETS, window_label: str | None = None) -> list[str]:
+        """The landings, or those with rows under a label, that are not merged into all of the datasets' tables yet."""
         marks = (folders.marked(self.spark, f"{self.rows_folder}/*/v*", f"{_LOADED}-{each.name}") for each in datasets)
         loaded = set.intersection(*map(set, marks))
-        return [landing for landing in self.landings() if landing not in loaded]
+        pending = [landing for landing in self.landings() if landing not in loaded]
+        if window_label is None:
+            return pending
+        return [landing for landing in pending if folders.exists(self.spark, f"{landing}/window={window_label}")]
 
     def mark_loaded(self, landings: list[str], datasets: Sequence[Dataset] = DATASETS) -> None:
         for landing, dataset in product(landings, datasets):
@@ -174,3 +175,8 @@ class Bronze:
         if not landings:
             return no_rows(self.spark, ROWS_SCHEMA)
         return self.spark.read.schema(ROWS_SCHEMA).parquet(*landings, recursiveFileLookup=True)
+
+    def _bundles(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, BUNDLE_SCHEMA)
+        return self.spark.read.schema(BUNDLE_SCHEMA).json(paths, recursiveFileLookup=True)

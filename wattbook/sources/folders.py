@@ -6,6 +6,7 @@ job writes a new folder and then adds an empty marker file; readers ignore folde
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,8 +15,12 @@ PUBLISHED = "_PUBLISHED"
 _VERSION = re.compile(r"/v(\d+)-[^/]*\Z")
 
 
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _path(spark, path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -40,6 +45,40 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths fit a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return len(file_system.globStatus(located) or ())
+
+
+def from_on(day: str) -> str:
+    """A glob pattern for the dates `YYYY-MM-DD` from this one on, and for names that begin with a letter."""
+    later = (f"{day[:place]}[{chr(ord(digit) + 1)}-z]*" for place, digit in enumerate(day) if digit.isdigit())
+    return f"{{{','.join([day, *later])}}}"
+
+
+def names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched a page at a time. Those of subfolders end in a slash."""
+    file_system, located = _locate(spark, folder)
+    if file_system.exists(located):
+        entries = file_system.listStatusIterator(located)
+        while entries.hasNext():
+            entry = entries.next()
+            yield entry.getPath().getName() + "/" * entry.isDirectory()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, located = _locate(spark, path)
+    if not file_system.rename(located, _path(spark, target)):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def move_into(spark: SparkSession, files: Iterable[str], folder: str) -> None:
+    create(spark, folder)
+    for file in files:
+        move(spark, file, f"{folder}/{file.rpartition('/')[2]}")
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files in a folder."""
     file_system, located = _locate(spark, path)
@@ -83,17 +122,14 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{prefix}-{uuid.uuid4().hex[:12]}{suffix}"
 
-    def discard(self) -> None:
-        self._remove(self.path)
+    def __enter__(self) -> "OwnFolder":
+        return self
 
-    def keep_only(self, partitions: set[str]) -> None:
-        """Remove the partition folders other than the named ones."""
-        for path in matching(self._spark, f"{self.path}/*=*"):
-            if path.rpartition("/")[2] not in partitions:
-                self._remove(path)
+    def __exit__(self, *_) -> None:
+        self.discard()
 
-    def _remove(self, path: str) -> None:
-        file_system, located = _locate(self._spark, path)
+    def discard(self) -> None:
+        file_system, located = _locate(self._spark, self.path)
         file_system.delete(located, True)
 
 
@@ -106,7 +142,8 @@ class Draft(OwnFolder):
 
     def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
         numbers = [int(found[1]) for path in matching(spark, f"{folder}/v*") if (found := _VERSION.search(path))]
-        super().__init__(spark, f"{folder}/v{max(numbers, default=0) + 1:09d}", suffix)
+        self.number = max(numbers, default=0) + 1
+        super().__init__(spark, f"{folder}/v{self.number:09d}", suffix)
         self._folder, self._builds_on = folder, set(published_versions(spark, folder))
 
     def publish(self) -> None:

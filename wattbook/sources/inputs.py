@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
-from wattbook.session import PAGE_TUNING, tuned
+from wattbook.session import PAGE_TUNING, tuned, with_few_listing_tasks
 
 # What a row that is older than a column reads as.
 COLUMN_DEFAULTS = {"quality_flags": ""}
@@ -28,9 +28,12 @@ def tuned_for(spark: SparkSession, spec: TableSpec) -> SparkSession:
     return tuned(spark, PAGE_TUNING) if "body" in spec.columns else spark
 
 
-def read_parquet(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, spec: TableSpec, *paths: str, **options: str) -> DataFrame:
     """Read under the current schema; a column that a file lacks is null. No paths give an empty table."""
-    return spark.read.schema(spec.schema).parquet(*paths) if paths else no_rows(spark, spec.schema)
+    if not paths:
+        return no_rows(spark, spec.schema)
+    reader = (with_few_listing_tasks(spark) if paths[1:] else spark).read
+    return reader.schema(spec.schema).options(**options).parquet(*paths)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,19 +1,68 @@
-"""Finding files of zero bytes, for which Spark's scans give no row. The executors do the listing."""
+"""A folder's files as a DataFrame of paths, which can be filtered and joined before any file is opened.
 
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
+Spark's own scans hold a whole listing in memory, pass over empty files and cannot skip files by a join. Here the top
+folder is read in pages, and its subfolders are shared out among tasks. Paths are relative and percent-encoded.
+
+Subfolders named `YYYY/MM/DD` are *arrival folders*: they hold what arrived on that day, so old ones need not be listed.
+"""
+
+import os
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date
+from itertools import batched
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattbook.functions.clock import stamp_day
 from wattbook.sources import folders
+from wattbook.sources.inputs import no_rows
+from wattbook.sources.scratch import scratch_folder
+
+PAGE_NAMES = 20_000
+
+_PATHS = "path string"
+_YEAR_OR_MONTH = re.compile(r"[0-9]{4}/([0-9]{2}/)?")
+_CALENDAR = re.compile(r"[0-9]{4}/([0-9]{2}/){0,2}")
 
 # Where Arrow's name for a kind of storage differs from Hadoop's.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The names in a folder, those of its subfolders with a slash at the end.
+Names = Callable[[str], Iterable[str]]
+
+# Task code travels with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Storage:
+    """A folder as a task reaches it, by its `arrow_uri`."""
+
+    def __init__(self, uri: str):
+        self._file_system, self._root = fs.FileSystem.from_uri(uri)
+        self._mounted = is_mounted(uri)
+
+    def names(self, folder: str) -> Iterator[str]:
+        path = f"{self._root}/{folder}".rstrip("/")
+        if not self._mounted:
+            for info in self._file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield info.base_name + "/" * (not info.is_file)
+        elif os.path.exists(path):
+            with os.scandir(path) as entries:
+                yield from (entry.name + "/" * entry.is_dir() for entry in entries)
+
+    def read(self, path: str) -> bytes:
+        """The bytes of a listed file."""
+        path = f"{self._root}/{decoded(path)}"
+        with open(path, "rb") if self._mounted else self._file_system.open_input_file(path) as file:
+            return file.read()
+
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """A folder as Arrow's file systems name it."""
@@ -21,27 +70,88 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{quote(rest.removeprefix('//'), safe='/:@')}"
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of every empty file in a folder or below it. Like Spark, it skips names that start with `_` or `.`.
+def is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
+def decoded(path: str) -> str:
+    return unquote(path, errors="surrogateescape")
+
+
+def arrival_folder(day: date) -> str:
+    return day.isoformat().replace("-", "/")
+
 
-    The subfolders are shared out among tasks, so a large landing zone should have one per day or run.
+def arrival_day(path: Column) -> Column:
+    """The day of the arrival folder that a path begins with, or null."""
+    return stamp_day(F.translate(F.regexp_extract(path, r"^\d{4}/\d\d/\d\d/", 0), "/", "-"))
+
+
+def list_files(
+    spark: SparkSession, folder: str, tops: Sequence[str] = ("",), open_from: date | None = None
+) -> DataFrame:
+    """`path` and `file_name` of every file in or below a folder, or below its subfolders `tops`, such as `files/`.
+
+    Arrival folders before `open_from` are not entered. Like Spark, it skips names that start with `_` or `.`. A missing
+    folder gives no rows.
     """
     uri = arrow_uri(spark, folder)
 
-    def opened(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            for entry in batch.to_pylist():
-                if entry["is_file"]:
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pages(_top_level(Storage(uri).names, tops, open_from))
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = Storage(uri).names
+        return _pages(file for batch in batches for path in batch["path"].to_pylist() for file in _files(names, path))
+
+    if is_mounted(uri):
+        entries = spark.range(1, numPartitions=1).mapInArrow(top_level, _PATHS)
+    else:
+        # Arrow cannot page through a remote folder, but Hadoop's client can.
+        entries = _spilled(spark, _top_level(lambda path: folders.names(spark, f"{folder}/{path}"), tops, open_from))
+    paths = entries.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(below, _PATHS)
+    return paths.withColumn("file_name", F.url_decode(F.substring_index("path", "/", -1)))
+
+
+def _shown(names: Names, folder: str) -> Iterator[str]:
+    return (quote(name, errors="surrogateescape") for name in names(decoded(folder)) if name[0] not in "_.")
+
+
+def _top_level(names: Names, tops: Sequence[str], open_from: date | None) -> Iterator[str]:
+    """The files and the subfolders to share out, with the open arrival folders in place of their years."""
+    first_open = arrival_folder(open_from) if open_from else ""
+    for top in tops:
+        pending = [""]
+        while pending:
+            folder = pending.pop()
+            for path in map(folder.__add__, _shown(names, top + folder)):
+                if _CALENDAR.fullmatch(path) and path < first_open[: len(path)]:
                     continue
-                listed = file_system.get_file_info(fs.FileSelector(root + entry["path"], True, recursive))
-                wanted = (info for info in listed if (info.size == 0 if info.is_file else not recursive))
-                rows = [{"path": info.path.removeprefix(root), "is_file": info.is_file} for info in wanted]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-    schema, shown = "path string, is_file boolean", ~F.col("path").rlike("/[_.]")
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
-    entries = top.mapInArrow(partial(opened, recursive=False), schema).where(shown)
-    shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return shared_out.mapInArrow(partial(opened, recursive=True), schema).where(shown).select("path")
+                if _YEAR_OR_MONTH.fullmatch(path):
+                    pending.append(path)
+                else:
+                    yield top + path
+
+
+def _files(names: Names, path: str) -> Iterator[str]:
+    if path.endswith("/"):
+        for name in _shown(names, path):
+            yield from _files(names, path + name)
+    else:
+        yield path
+
+
+def _pages(paths: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"path": pa.array(page, pa.string())}) for page in batched(paths, PAGE_NAMES))
+
+
+def _spilled(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The paths as a frame. Every full page goes to the shared folder, so only one is in memory at a time."""
+    table, rest = scratch_folder(spark, "listing"), no_rows(spark, _PATHS)
+    for page in _pages(paths):
+        rows = spark.createDataFrame(pa.table(page)).coalesce(1)
+        if len(page) < PAGE_NAMES:
+            rest = rows
+        else:
+            rows.write.mode("append").parquet(table)
+    return rest.union(spark.read.schema(_PATHS).parquet(table)) if folders.exists(spark, table) else rest

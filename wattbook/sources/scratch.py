@@ -23,11 +23,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed at the end of the block, so a long stream leaves nothing behind."""
-    folder = OwnFolder(rows.sparkSession, f"{_shared_root(rows.sparkSession)}/{purpose}")
-    try:
+    with OwnFolder(rows.sparkSession, f"{_shared_root(rows.sparkSession)}/{purpose}") as folder:
         yield _write_and_scan(rows, folder.path)
-    finally:
-        folder.discard()
 
 
 def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:

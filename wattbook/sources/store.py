@@ -1,6 +1,8 @@
 """The store: the landing zone and all maintained tables under one root folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, SparkSession
 
 from wattbook import schemas
 from wattbook.schemas import Dataset, TableSpec
@@ -8,8 +10,9 @@ from wattbook.session import tuned
 from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.inputs import Inputs, table_path
+from wattbook.sources.logs import Ledger, LogTable, arrival, day_of_writing, fetch_day, start_day
 from wattbook.sources.scratch import scratch_folder
-from wattbook.sources.tables import DerivedTable, Ledger, LogTable, MonthlyTable
+from wattbook.sources.tables import DerivedTable, MonthlyTable, WholeTable
 
 
 class Store:
@@ -27,9 +30,15 @@ class Store:
         self.fuelmix = self._monthly(schemas.FUELMIX_HOURLY)
         self.metrics = self._derived(schemas.METRICS_HOURLY, self.demand, self.fuelmix)
         self.daily_demand = self._derived(schemas.DEMAND_DAILY, self.demand)
-        self.quarantine = self.log(schemas.QUARANTINE)
-        self.ledger = Ledger(spark, schemas.RUN_LEDGER, f"{root}/run_ledger", self._base_of(schemas.RUN_LEDGER))
         self.history = MonthlyTable(spark, schemas.REVISION_HISTORY, f"{root}/revision_history")
+        self.refetch_windows = WholeTable(spark, schemas.REFETCH_WINDOWS, f"{root}/refetch_windows")
+        self.quarantine = self._log(schemas.QUARANTINE, fetch_day, self._base_of(schemas.QUARANTINE))
+        self.ledger = self._log(schemas.RUN_LEDGER, start_day, self._base_of(schemas.RUN_LEDGER), Ledger)
+        self.ingested_pages = self._log(schemas.INGESTED_PAGES, day_of_writing)
+        self.row_sightings = self._log(schemas.ROW_SIGHTINGS, day_of_writing)
+        self.page_verdicts = self._log(schemas.PAGE_VERDICTS, day_of_writing)
+        self.fetch_progress = self._log(schemas.FETCH_PROGRESS, day_of_writing)
+        self.taken_files = LogTable(spark, schemas.TAKEN_FILES, f"{self.checkpoint_folder('documents')}/taken", arrival)
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -56,12 +65,13 @@ class Store:
     def main_tables(self) -> list[MonthlyTable | LogTable]:
         return [self.demand, self.fuelmix, self.metrics, self.quarantine, self.ledger]
 
+    @property
+    def logs(self) -> list[LogTable]:
+        return [table for table in vars(self).values() if isinstance(table, LogTable)]
+
     def table_of(self, dataset: Dataset) -> MonthlyTable:
         return self.demand if dataset is schemas.DEMAND else self.fuelmix
 
-    def log(self, spec: TableSpec) -> LogTable:
-        return LogTable(self.spark, spec, f"{self.root}/{spec.name}", self._base_of(spec))
-
     def checkpoint_folder(self, stream_name: str) -> str:
         """A stream's progress is kept beside the tables that it describes."""
         return f"{self.root}/checkpoints/{stream_name}"
@@ -72,6 +82,9 @@ class Store:
     def _derived(self, spec: TableSpec, *sources: MonthlyTable) -> DerivedTable:
         return DerivedTable(self.spark, spec, f"{self.root}/{spec.name}", sources)
 
+    def _log(self, spec: TableSpec, day: Callable[[], Column], base: str | None = None, kind=LogTable) -> LogTable:
+        return kind(self.spark, spec, f"{self.root}/{spec.name}", day, base)
+
     def _settle_base(self, base: str | None) -> str | None:
         """A job that ran without the store's base, or with another, would write months that lack the base's rows."""
         note = f"{self.root}/_BASE"

@@ -1,26 +1,23 @@
-"""The two kinds of stored Parquet table: hourly tables kept by month, and logs that only grow.
+"""Stored Parquet tables that are replaced or merged into. Each expects one writer at a time.
 
-Both can start from a read-only `base` table, which is never copied or changed. Each expects one writer at a time.
+There is no log of writes. What a job needs to know about earlier ones, the rows say themselves.
 """
 
-import hashlib
-import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import dropwhile, groupby
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_key, month_of
+from wattbook.functions.clock import month_key, month_of, shift_hours
 from wattbook.schemas import TableSpec
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
 from wattbook.sources.inputs import read_parquet, with_defaults
 
 WHOLE, MONTHS, PATCH = "-whole", "", "-patch"
-INGEST_STAGES = ("ingest", "ingest_failed")
 
 # A month is rewritten once it has more patches than this, or once they outweigh both this many bytes and this share of
 # the month. That bounds what a read has to overlay, and how often a stored row is written again.
@@ -28,15 +25,35 @@ MOST_PATCHES = 16
 SMALL_PATCH_BYTES = 8 << 20
 MOST_PATCHED_SHARE = 0.2
 
-_NOTE = "_NOTE"
+# Stored with each row: the batch that wrote it, the last one that changed its value, and the run that wrote it. A
+# table's writes are its batches, numbered from 1, and the rows of its base are of batch 0.
+LINEAGE = {"batch_no": "long", "revalued_in": "long", "run_id": "string"}
 
 
 @dataclass(frozen=True)
 class Changes:
-    """The months whose figures some writes have outdated and, if those were all patches, their `hours`."""
+    """The regions' `hours` that got a new key or value, if any did, and the months of those hours and the next."""
 
-    months: frozenset[int]
-    hours: DataFrame | None
+    months: frozenset[int] = frozenset()
+    hours: DataFrame | None = None
+
+
+class WholeTable:
+    """A table that every write replaces, in one step."""
+
+    def __init__(self, spark: SparkSession, spec: TableSpec, folder: str):
+        self.spark, self.spec, self.folder = spark, spec, folder
+
+    def read(self) -> DataFrame:
+        return read_parquet(self.spark, self.spec, *folders.published_versions(self.spark, self.folder)[-1:])
+
+    def replace(self, rows: DataFrame) -> None:
+        draft = Draft(self.spark, self.folder)
+        rows.select(self.spec.columns).write.parquet(draft.path)
+        draft.publish()
+
+    def superseded(self) -> list[str]:
+        return folders.published_versions(self.spark, self.folder)[:-1]
 
 
 class MonthlyTable:
@@ -44,7 +61,8 @@ class MonthlyTable:
 
     A version holds the whole table, whole months, or a *patch*: only the rows that were added or changed. A month is
     its newest full copy with the later patches laid over it. A write becomes visible in one step, so a stopped job
-    leaves the old table, and a frame that was read earlier keeps its rows.
+    leaves the old table, and a frame that was read earlier keeps its rows. A table can start from a read-only `base`,
+    which is never copied or changed.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, base: str | None = None):
@@ -58,51 +76,46 @@ class MonthlyTable:
         """The names of the published versions, oldest first. They sort in that order."""
         return [path.rpartition("/")[2] for path in folders.published_versions(self.spark, self.folder)]
 
+    def last_batch(self, kind: str = "") -> int:
+        """The number of the newest write, or of the newest of one kind."""
+        return max((_batch_of(name) for name in self.versions() if name.endswith(kind)), default=0)
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows of all months or the given ones. The files of other months are not listed."""
         return with_defaults(self.read_as_stored(months), self.spec)
 
     def read_as_stored(self, months: Collection[int] | None = None) -> DataFrame:
         """Like `read`, but null where a row is older than a column."""
-        versions = self._current_versions()
-        layers = {month: paths for month, paths in self._layers(versions).items() if months is None or month in months}
-        patched = {month: paths for month, paths in layers.items() if len(paths) > 1}
-        parts = [self._overlaid(patched)] if patched else []
-        if self._shows_base(versions):
-            rest = ~in_months(layers) if months is None else in_months(set(months) - set(layers))
-            parts.append(self._scan(self.base).where(rest))
-        if len(patched) < len(layers) or not parts:
-            parts.append(self._scan(*(paths[0] for month, paths in layers.items() if month not in patched)))
-        return reduce(DataFrame.unionByName, parts)
+        return self._rows(months).drop(*LINEAGE)
 
-    def stage(self, rows: DataFrame, *figures: Column, kind: str = MONTHS) -> tuple[Draft, dict]:
-        """Write the table's columns of `rows` as an unpublished version, measuring the aggregates `figures` and `rows`.
+    def read_with_lineage(self, months: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, with the LINEAGE columns. Rows that are written again with them outdate nothing."""
+        return with_defaults(self._rows(months), self.spec).fillna(0, ["batch_no", "revalued_in"])
 
-        Each task writes one file per month that it holds.
+    def revalued_since(self, batch: int) -> DataFrame:
+        """`region` and `period_utc` of the rows that later batches added or revalued. Older files are not read."""
+        newer = self._month_folders({name for name in self.versions() if _batch_of(name) > batch})
+        return self._scan(*newer).where(F.col("revalued_in") > batch).select("region", "period_utc")
+
+    def stage(self, rows: DataFrame, kind: str = MONTHS, extra: Collection[str] = ()) -> tuple[Draft, int]:
+        """Write the table's and the `extra` columns of `rows` as an unpublished version, and count them.
+
+        Lineage that is missing or null becomes that of this batch. Each task writes one file per month that it holds.
         """
-        draft, observation = Draft(self.spark, self.folder, kind), Observation()
-        measured = rows.withColumn("month", self.month).observe(observation, F.count("*").alias("rows"), *figures)
-        measured.select(*self.spec.columns, "month").write.partitionBy("month").parquet(draft.path)
-        return draft, observation.get
-
-    def publish(self, draft: Draft, run_id: str | None = None, **note) -> None:
-        """Make a staged version visible. Unless its note lists the months that it `outdates`, it outdates them all."""
-        note["after"] = max(self.versions(), default="")
-        folders.write_note(self.spark, f"{draft.path}/{_NOTE}", json.dumps(note))
-        if run_id is not None:
-            folders.mark(self.spark, draft.path, _run_marker(run_id))
-        draft.publish()
+        draft, observation, given = Draft(self.spark, self.folder, kind), Observation(), rows.columns
+        own = {"batch_no": f"{draft.number}L", "revalued_in": f"{draft.number}L", "run_id": "string(NULL)"}
+        lineage = [f"coalesce({name if name in given else 'NULL'}, {value}) AS {name}" for name, value in own.items()]
+        stored = rows.withColumn("month", self.month).selectExpr(*self.spec.columns, *lineage, *extra, "month")
+        stored.observe(observation, F.count("*").alias("rows")).write.partitionBy("month").parquet(draft.path)
+        return draft, observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table and return their number."""
         return self._write(rows, WHOLE)
 
-    def replace_months(self, rows: DataFrame, same_values: bool = False) -> int:
-        """Make `rows` the contents of the months that they fall in and return their number.
-
-        With `same_values`, keys and measures are as before, so nothing that was derived from them is outdated.
-        """
-        return self._write(rows, MONTHS, outdates=[] if same_values else None)
+    def replace_months(self, rows: DataFrame) -> int:
+        """Make `rows`, which leave out no stored key of their months, those months' contents. Returns their number."""
+        return self._write(rows, MONTHS)
 
     def fold(self, everything: bool = False) -> list[int]:
         """Rewrite the months whose patches have grown heavy, or all that have any. Returns those months."""
@@ -116,27 +129,9 @@ class MonthlyTable:
         layers = self._layers(self._current_versions())
         months = sorted(month for month, paths in layers.items() if paths[1:] and (everything or is_heavy(*paths)))
         if months:
-            self.replace_months(self._gathered(self.read_as_stored(months)), same_values=True)
+            self.replace_months(self._gathered(self.read_with_lineage(months)))
         return months
 
-    def rows_written_by(self, run_id: str) -> int:
-        """Over all attempts of a run, so that a retry can log what the attempt that stopped had written."""
-        paths = folders.marked(self.spark, f"{self.folder}/v*", _run_marker(run_id))
-        marked = {path.rpartition("/")[2] for path in paths}
-        return sum(self._note(version)["rows"] for version in self.versions() if version in marked)
-
-    def changes_since(self, version: str) -> Changes | None:
-        """What was written after a version. None if that may be anything, as when a version in between has expired."""
-        notes = {name: self._note(name) for name in self.versions() if name > version}
-        for before, note in zip([version, *notes], notes.values()):
-            if note.get("after") != before or note.get("outdates") is None:
-                return None
-        months = frozenset(month for note in notes.values() for month in note["outdates"])
-        written = list(dropwhile(lambda name: not notes[name]["outdates"], notes))
-        if not all(name.endswith(PATCH) for name in written):
-            return Changes(months, None)
-        return Changes(months, self._scan(*self._month_folders(written)).select("region", "period_utc"))
-
     def superseded(self) -> list[str]:
         """The folders of versions and months that were replaced or abandoned, for retention rules to expire."""
         current = self._current_versions()
@@ -149,10 +144,25 @@ class MonthlyTable:
         unneeded = [path for name, path in versions.items() if name < current[-1] and name not in needed]
         return unneeded + [path for path in self._month_folders(needed) if path not in live]
 
-    def _write(self, rows: DataFrame, kind: str, **note) -> int:
-        draft, figures = self.stage(rows, kind=kind)
-        self.publish(draft, **note)
-        return figures["rows"]
+    def _write(self, rows: DataFrame, kind: str, extra: Collection[str] = ()) -> int:
+        draft, written = self.stage(rows, kind, extra)
+        if written or kind == WHOLE:
+            draft.publish()
+        else:
+            draft.discard()
+        return written
+
+    def _rows(self, months: Collection[int] | None) -> DataFrame:
+        versions = self._current_versions()
+        layers = {month: paths for month, paths in self._layers(versions).items() if months is None or month in months}
+        patched = {month: paths for month, paths in layers.items() if len(paths) > 1}
+        parts = [self._overlaid(patched)] if patched else []
+        if self._shows_base(versions):
+            rest = ~in_months(layers) if months is None else in_months(set(months) - set(layers))
+            parts.append(self._scan(self.base).where(rest))
+        if len(patched) < len(layers) or not parts:
+            parts.append(self._scan(*(paths[0] for month, paths in layers.items() if month not in patched)))
+        return reduce(DataFrame.unionByName, parts)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows in no order, brought together by month and sorted. Spark splits a month that is too large."""
@@ -160,7 +170,7 @@ class MonthlyTable:
         return by_month.sortWithinPartitions("month", *self.spec.key)
 
     def _scan(self, *paths: str) -> DataFrame:
-        return read_parquet(self.spark, self.spec, *paths)
+        return read_parquet(self.spark, self.spec.with_columns(**LINEAGE), *paths)
 
     def _overlaid(self, layers: dict[int, list[str | None]]) -> DataFrame:
         """Each key's row from the newest layer that has it. While the patches are small, nothing else is shuffled."""
@@ -169,13 +179,9 @@ class MonthlyTable:
             bottom = bottom.unionByName(self._scan(self.base).where(in_months(on_base)))
         patches = newest = self._scan(*(path for paths in layers.values() for path in paths[1:]))
         if any(paths[2:] for paths in layers.values()):
-            version = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 1)
-            place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("version")))
-            newest = patches.withColumn("version", version).withColumn("place", place).where("place = 1")
-        return newest.select(self.spec.columns).unionByName(bottom.join(patches.select(key), key, "left_anti"))
-
-    def _note(self, version: str) -> dict:
-        return json.loads(folders.read_note(self.spark, f"{self.folder}/{version}/{_NOTE}") or "{}")
+            place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("batch_no")))
+            newest = patches.withColumn("place", place).where("place = 1").drop("place")
+        return newest.unionByName(bottom.join(patches.select(key), key, "left_anti"))
 
     def _current_versions(self) -> list[str]:
         """The versions from the last replacement of the whole table on."""
@@ -200,52 +206,73 @@ class MonthlyTable:
 
 
 class DerivedTable(MonthlyTable):
-    """A table that is computed from others. Each version notes which versions of those it reflects."""
+    """A table that is computed from others. Its rows name the last batch of each that they were computed from.
+
+    Every update brings the whole table up to those batches, so any row of the newest write says how current it is.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, sources: Sequence[MonthlyTable]):
         super().__init__(spark, spec, folder)
         self.sources = sources
+        self._batch_columns = [f"{source.spec.name}_batch" for source in sources]
+
+    def source_batches(self) -> list[int]:
+        """Take these before reading the sources. What is merged afterwards then stays outdated, seen or not."""
+        return [source.last_batch() for source in self.sources]
 
     def outdated(self) -> Changes | None:
-        """How the sources have changed since the last write, or None if everything must be computed."""
-        reflected = self._reflected()
-        changes = [source.changes_since(reflected[source.spec.name]) if reflected else None for source in self.sources]
-        if None in changes:
+        """How the sources have changed since they were read, or None if everything must be computed."""
+        read = dict(zip(self.sources, self._batches_read()))
+        if any(batch is None or batch < source.last_batch(WHOLE) for source, batch in read.items()):
             return None
-        hours = [each.hours for each in changes]
-        months = frozenset().union(*(each.months for each in changes))
-        return Changes(months, None if None in hours else reduce(DataFrame.union, hours))
+        changed = [source.revalued_since(batch) for source, batch in read.items() if batch < source.last_batch()]
+        if not changed:
+            return Changes()
+        hours = reduce(DataFrame.union, changed)
+        months = hours.agg(*(F.collect_set(month_of(shift_hours("period_utc", step))) for step in (0, 1))).first()
+        return Changes(frozenset().union(*months), hours)
 
     def is_current(self) -> bool:
         changes = self.outdated()
         return changes is not None and not changes.months
 
-    def patch(self, rows: DataFrame) -> int:
-        """Add or replace single rows and return their number."""
-        written = self._write(rows, PATCH)
-        self.fold()
+    def update(self, rows: DataFrame, batches: Sequence[int], kind: str) -> int:
+        """Store all that had to be recomputed as of `source_batches`, and return its number of rows.
+
+        If a change yields no row, a stored one is written again to carry the new batch numbers.
+        """
+        written = self._write_as_of(rows, batches, kind)
+        if not written and kind != WHOLE:
+            self._write_as_of(self.read(sorted(self._layers(self._current_versions()))[-1:]).limit(1), batches, PATCH)
+        if kind != WHOLE:
+            self.fold()
         return written
 
-    def stage(self, rows: DataFrame, *figures: Column, kind: str = MONTHS) -> tuple[Draft, dict]:
+    def replace_months(self, rows: DataFrame) -> int:
+        """Rewriting months leaves the table as current as it was."""
+        return self._write_as_of(rows, self._batches_read(), MONTHS)
+
+    def stage(self, rows: DataFrame, kind: str = MONTHS, extra: Collection[str] = ()) -> tuple[Draft, int]:
         """Derived rows come in no order, so they are gathered by month. Spark splits a month that is too large."""
-        return super().stage(rows.withColumn("month", self.month).hint("rebalance", "month"), *figures, kind=kind)
+        return super().stage(rows.withColumn("month", self.month).hint("rebalance", "month"), kind, extra)
 
-    def publish(self, draft: Draft, run_id: str | None = None, **note) -> None:
-        """A version with the same values as before is no more current than the one before it."""
-        newest = {source.spec.name: max(source.versions(), default="") for source in self.sources}
-        super().publish(draft, run_id, sources=self._reflected() if note.get("outdates") == [] else newest, **note)
+    def _write_as_of(self, rows: DataFrame, batches: Sequence[int | None], kind: str) -> int:
+        read = {name: F.lit(batch).cast("long") for name, batch in zip(self._batch_columns, batches)}
+        return self._write(rows.withColumns(read), kind, self._batch_columns)
 
-    def _reflected(self) -> dict[str, str] | None:
-        versions = self.versions()
-        return self._note(versions[-1]).get("sources") if versions else None
+    def _batches_read(self) -> Sequence[int | None]:
+        newest = self._month_folders(self.versions()[-1:])[:1]
+        spec = self.spec.with_columns(**dict.fromkeys(self._batch_columns, "long"))
+        row = newest and read_parquet(self.spark, spec, *newest).select(self._batch_columns).first()
+        return row or [None] * len(self.sources)
 
 
 def _version_of(month_folder: str) -> str:
     return month_folder.split("/")[-2]
 
 
-def _run_marker(run_id: str) -> str:
-    return f"_RUN-{hashlib.sha256(run_id.encode()).hexdigest()[:32]}"
+def _batch_of(version: str) -> int:
+    return int(version[1:].partition("-")[0])
 
 
 def in_months(months: Collection[int]) -> Column:
@@ -258,52 +285,3 @@ def in_months(months: Collection[int]) -> Column:
     runs = [[index for _, index in run] for _, run in groupby(enumerate(indexes), lambda pair: pair[1] - pair[0])]
     ranges = [f"(period_utc >= {start(run[0])} AND period_utc < {start(run[-1] + 1)})" for run in runs]
     return F.expr(" OR ".join(ranges) or "false")
-
-
-class LogTable:
-    """A table that rows are only added to."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, base: str | None = None):
-        self.spark, self.spec, self.folder, self.base = spark, spec, folder, base
-
-    def read(self) -> DataFrame:
-        return self._all_rows()
-
-    def appended(self) -> DataFrame:
-        """The rows that were added on top of the base."""
-        paths = [self.folder] if folders.exists(self.spark, self.folder) else []
-        return read_parquet(self.spark, self.spec, *paths)
-
-    def append(self, rows: DataFrame, *figures: Column) -> dict:
-        """Add `rows`, measuring the aggregates `figures` and their number, `rows`, on the way."""
-        observation = Observation()
-        measured = rows.observe(observation, F.count("*").alias("rows"), *figures)
-        measured.select(self.spec.columns).write.mode("append").parquet(self.folder)
-        return observation.get
-
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> dict:
-        """Add those of `rows`, which hold each key once, whose key is not stored. A retry adds what a stop left out.
-
-        `among` narrows the stored rows to those that could clash, so that a small batch does not shuffle a long log.
-        """
-        stored = self._all_rows() if among is None else self._all_rows().where(among)
-        return self.append(rows.join(stored, list(self.spec.key), "left_anti"))
-
-    def _all_rows(self) -> DataFrame:
-        if self.base is None:
-            return self.appended()
-        return read_parquet(self.spark, self.spec, self.base).unionByName(self.appended())
-
-
-class Ledger(LogTable):
-    """The log of runs. A run's pages may be ingested in several goes, and its last ingest row then stands for all."""
-
-    def read(self) -> DataFrame:
-        if not folders.exists(self.spark, self.folder):
-            return self._all_rows()
-        is_ingest, last_first = F.col("stage").isin(*INGEST_STAGES), [F.desc("started_at"), F.desc("api_calls")]
-        place = F.row_number().over(Window.partitionBy("run_id").orderBy(*last_first))
-        latest = self.appended().where(is_ingest).withColumn("place", place).where("place = 1").drop("place")
-        restated = latest.select(F.col("run_id").alias("restated"))
-        others = self._all_rows().join(restated, is_ingest & (F.col("run_id") == F.col("restated")), "left_anti")
-        return others.unionByName(latest)

@@ -1,12 +1,15 @@
 """Starting a stream whose micro-batches are handled like small batch runs."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattbook.plans.runs import Run
+from wattbook.plans.runs import Run, dated_id
+from wattbook.sources import folders
 from wattbook.sources.store import Store
 
 
@@ -21,14 +24,25 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+@dataclass(frozen=True)
+class BatchRun(Run):
+    batch_no: int = 0
+
+
 def start_batches(
-    store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, Run], object], options: StreamOptions
+    store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, BatchRun], object], options: StreamOptions
 ) -> StreamingQuery:
-    """Start or resume the stream `name` of a store. A batch keeps its run id when it is retried."""
+    """Start or resume the stream `name` of a store.
+
+    A batch's run id has the time at which Spark first planned it, so a retry gets the same.
+    """
+    checkpoint = store.checkpoint_folder(name)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Run(f"{name}-{batch_id:08d}", options.code_version))
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        offsets = folders.read_note(store.spark, f"{checkpoint}/offsets/{batch_no}")
+        began = datetime.fromtimestamp(int(re.search(r'"batchTimestampMs":(\d+)', offsets)[1]) // 1000, timezone.utc)
+        handle(batch, BatchRun(dated_id(began, f"{name}-{batch_no:08d}"), options.code_version, batch_no))
 
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", store.checkpoint_folder(name))
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

@@ -9,7 +9,7 @@ from wattbook.operators.masks import bit
 from wattbook.operators.pages import FETCH_KEY, fetch_status, page_verdicts
 from wattbook.operators.validation import check_wire_rows
 from wattbook.plans.runs import Run
-from wattbook.schemas import DEMAND, FETCH_PROGRESS, PAGE_VERDICTS, ROW_SIGHTINGS
+from wattbook.schemas import DEMAND, FETCH_PROGRESS, ROW_SIGHTINGS
 from wattbook.session import cached
 from wattbook.sources.store import Store
 from wattbook.streaming.batches import CATCH_UP, StreamOptions, start_batches
@@ -34,13 +34,13 @@ def row_sightings(rows: DataFrame, rules: FlagRules = CURRENT_RULES) -> DataFram
 
 def stream_reject_rate(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Record each batch of wire rows for `reject_rates`."""
-    sightings = store.log(ROW_SIGHTINGS)
+    sightings = store.row_sightings
     return start_batches(store, "reject-rate", rows, lambda batch, _: sightings.append(row_sightings(batch)), options)
 
 
 def reject_rates(store: Store) -> DataFrame:
     """Distinct rows received, rejected and flagged so far, per dataset and fetch."""
-    blocks = store.log(ROW_SIGHTINGS).read().groupBy(*ROW_SIGHTINGS.key)
+    blocks = store.row_sightings.read().groupBy(*ROW_SIGHTINGS.key)
     return (
         blocks.agg(*(F.bit_count(F.bit_or(name)).alias(name) for name in _OUTCOMES))
         .groupBy("dataset", "fetched_at")
@@ -54,7 +54,7 @@ def stream_fetch_progress(store: Store, pages: DataFrame, options: StreamOptions
 
     A repeated page or a retried batch only adds copies of entries, which both logs' readers ignore.
     """
-    seen, progress = store.log(PAGE_VERDICTS), store.log(FETCH_PROGRESS)
+    seen, progress = store.page_verdicts, store.fetch_progress
 
     def handle(batch: DataFrame, _: Run) -> None:
         with cached(page_verdicts(batch)) as verdicts:
@@ -69,5 +69,5 @@ def stream_fetch_progress(store: Store, pages: DataFrame, options: StreamOptions
 def fetch_progress(store: Store) -> DataFrame:
     """The current status of every fetch: the entry that has seen the most pages."""
     figures = [column for column in FETCH_PROGRESS.columns if column not in FETCH_KEY]
-    latest = store.log(FETCH_PROGRESS).read().groupBy(FETCH_KEY).agg(F.max(F.struct(*figures)).alias("latest"))
+    latest = store.fetch_progress.read().groupBy(FETCH_KEY).agg(F.max(F.struct(*figures)).alias("latest"))
     return latest.select(*FETCH_KEY, "latest.*")

@@ -6,21 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from wattbook.schemas import BRONZE_FILES, DATASETS, Dataset, TableSpec
-from wattbook.session import tuned
-from wattbook.sources import folders
-from wattbook.sources.bronze import DOCUMENT_NAMES, LOOSE_FILE_OPTIONS, Bronze, decode_files
+from wattbook.schemas import DATASETS, Dataset, TableSpec
+from wattbook.session import with_few_listing_tasks
 from wattbook.sources.inputs import table_path, tuned_for, wire_rows
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 # By default Spark ignores files that are a week older than the newest, which would drop a restored backlog.
 _ANY_AGE = "36500d"
 
-# Spark looks up each file of a batch in a task of its own, up to 10,000, which takes longer than reading small files.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LEAST_LISTING_TASKS = 32
-
 
 def table_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with a table's columns."""
@@ -38,20 +30,11 @@ def input_feeds_stream(spark: SparkSession, folder: str, datasets: Sequence[Data
     return reduce(DataFrame.unionByName, feeds)
 
 
-def landing_zone_stream(bronze: Bronze, files_per_batch: int | None = None) -> DataFrame:
-    """The documents of a landing zone, loose or landed by the ingest job, as `file_name` and `body`.
-
-    A loose file must appear whole, by a rename. An empty one starts a batch but has no row in it.
-    """
-    for folder in (bronze.files_folder, bronze.pages_folder):
-        folders.create(bronze.spark, folder)
-    binary = _reader(bronze.spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    bundles = _reader(bronze.spark, files_per_batch).schema(BRONZE_FILES.schema).option("recursiveFileLookup", True)
-    loose = decode_files(binary.load(bronze.files_folder, pathGlobFilter=DOCUMENT_NAMES, **LOOSE_FILE_OPTIONS))
-    return loose.unionByName(bundles.json(bronze.pages_folder))
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row for every trigger, for a stream that looks for its input itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    tasks = max(_LEAST_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    reader = tuned(spark, {_LISTING_TASKS: str(tasks)}).readStream.option("maxFileAge", _ANY_AGE)
+    reader = with_few_listing_tasks(spark).readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

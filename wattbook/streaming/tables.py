@@ -14,22 +14,29 @@ from wattbook.plans.derive import patch_metrics, update_daily_demand
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import load_readings, transform
 from wattbook.schemas import DEMAND, Dataset
-from wattbook.sources.bronze import empty_documents
+from wattbook.sources import folders
 from wattbook.sources.store import Store
-from wattbook.streaming.batches import CATCH_UP, StreamOptions, start_batches
+from wattbook.streaming.arrivals import Arrivals, Watch
+from wattbook.streaming.batches import CATCH_UP, BatchRun, StreamOptions, start_batches
+from wattbook.streaming.readers import ticks
 
 
-def stream_documents(store: Store, files: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
-    """Run the transform on each batch of newly landed files.
+def stream_documents(store: Store, watch: Watch = Watch(), options: StreamOptions = CATCH_UP) -> StreamingQuery:
+    """Run the transform on each batch of documents that have newly landed, loose or through the ingest job.
 
-    A stream has no rows for files of zero bytes, so every batch takes in all of those that the landing zone holds. The
-    quarantine keeps each once.
+    A loose file must appear whole, by a rename. Each is taken once, empty ones too. An idle batch logs nothing.
     """
+    arrivals = Arrivals(store, watch.grace_days)
+    folders.create(store.spark, store.bronze.files_folder)
 
-    def handle(batch: DataFrame, run: Run) -> None:
-        transform(store, run, files=batch.unionByName(empty_documents(store.spark, store.bronze.files_folder)))
+    def handle(_: DataFrame, run: BatchRun) -> None:
+        if watch.sweeps(run.batch_no):
+            arrivals.reopen()
+        if (files := arrivals.take(run.run_id)) is not None:
+            transform(store, run, files=files)
+        arrivals.close_old_folders()
 
-    return start_batches(store, "documents", files, handle, options)
+    return start_batches(store, "documents", ticks(store.spark), handle, options)
 
 
 def stream_rows(store: Store, rows: DataFrame, dataset: Dataset, options: StreamOptions = CATCH_UP) -> StreamingQuery:
