@@ -1,5 +1,7 @@
 """All markup here is made up, and much of it is broken on purpose."""
 
+import random
+import re
 import time
 from html.parser import HTMLParser
 
@@ -41,6 +43,97 @@ VISIBILITY = {
     "<b hidden>x<p>x</b>a</p><div style=display:inline>b</div>c": "a\n\nbc",
 }
 
+# Each of these pages shows "a" and nothing else.
+STYLED = [
+    '<style>.tab{display:none}.tab.active{display:block}</style><div class="tab active">a</div><div class=tab>x',
+    '<style>.a{display:none}.b{display:block}</style><p class="b a">a</p>',
+    "<template><style>p{display:none}</style></template><p>a</p>",
+    '<noscript><style>.app{display:none}</style>x</noscript><div class="app"><p>a</p></div>',
+    "<textarea hidden><style>p{display:none}</style></textarea><style type=text/less>p{display:none}</style><p>a",
+    '<style media="screen, print">b{display:none}</style><style media=print>p{display:none}</style><p>a<b>x',
+    "<style>b{display:none ! IMPORTANT}#k{display:none}</style><p id=k style=display:block>a<b style=display:inline>x",
+    "<style>nav .sub{display:none}</style><nav><div><p class=sub>x</nav><p class=sub>a",
+    "<style>p{display:none}@media (width>9px){.m\\:o{display:block}b{display:none}}</style><p>x<p class=m:o><b>a",
+    "<style>.k{display:none}p:not(.j,[x=')']){display:block}</style><p class=k>a</p><b class=k>x",
+    "<style>p:hover,p::before,p:after{display:none}p,{display:none}p >{display:none}{display:none}</style><p><b>a",
+    "<style>#k{display:none}div{p{display:block}}i{content:'}b{display:none}'}/*b{display:none}*/</style><p id=k><b>a",
+    "<style>td{display:none}.on body table>tbody>tr>td+td{display:table-cell}</style><html class=on><table><td>x<td>a",
+    "<style>body{display:none!important}[aria-hidden='true'],[lang|=de]{display:none}</style>a<b lang=de-CH>x",
+    "<style>@media not print{b{visibility:hidden}}@import 'x;y';i{visibility:inherit}</style>a<b>x<i>x",
+]
+
+
+@pytest.mark.parametrize("html", STYLED)
+def test_style_sheets_hide_only_what_they_surely_hide(html):
+    assert render(html) == "a"
+
+
+def test_generated_pages_agree_with_a_plain_cascade():
+    def matches(selector: list, node: dict) -> bool:
+        *before, names = selector
+        if not set(names) <= node["names"] or not before:
+            return set(names) <= node["names"]
+        related = node["ancestors"] if before[-1] in " >" else node["siblings"]
+        return any(matches(before[:-1], other) for other in (related[-1:] if before[-1] in ">+" else related))
+
+    def declaration() -> tuple:
+        setting = rng.choice(["display:none", "display:block", "visibility:hidden", "visibility:visible"])
+        return rng.random() < 0.2, *setting.split(":")
+
+    def written(important: bool, name: str, value: str) -> str:
+        return f"{name}:{value}{'!important' * important}"
+
+    def grown(ancestors: list, displayed: bool, visibility: str) -> str:
+        html, siblings = "", []
+        for _ in range(rng.randrange(4 - len(ancestors))):
+            tag, name, classes = rng.choice(["div", "span"]), rng.choice("ij"), rng.sample("abc", rng.randrange(3))
+            node = {"names": {tag, f"#{name}", *(f".{each}" for each in classes)}}
+            node |= {"ancestors": ancestors, "siblings": list(siblings)}
+            inline = [declaration()] * (rng.random() < 0.2)
+            ranked = [(own[0], (99,), 0, own) for own in inline]
+            for order, (selector, own) in enumerate(rules):
+                kinds = [part[0] for names in selector[::2] for part in names]
+                specificity = kinds.count("#"), kinds.count("."), len(kinds)
+                ranked += [(own[0], specificity, order, own)] * matches(selector, node)
+            style = {"display": "block", "visibility": visibility} | {own[1]: own[2] for *_, own in sorted(ranked)}
+            shown, word = displayed and style["display"] != "none", f"[{rng.random()}]"
+            expected.extend([word] * (shown and style["visibility"] == "visible"))
+            attributes = f"id={name} class='{' '.join(classes)}' style='{''.join(written(*own) for own in inline)}'"
+            html += f"<{tag} {attributes}>{word}{grown([*ancestors, node], shown, style['visibility'])}</{tag}>"
+            siblings.append(node)
+        return html
+
+    def compound() -> list[str]:
+        return rng.choice([["div"], ["span"], [".a"], [".b"], ["#i"]]) + rng.sample([".a", ".c"], rng.randrange(2))
+
+    rng = random.Random(1)
+    for _ in range(1000):
+        selectors = ([compound(), rng.choice(" >+~"), compound(), rng.choice(" >+~"), compound()] for _ in range(12))
+        rules, expected = [(selector[: rng.choice([1, 3, 5])], declaration()) for selector in selectors], []
+        sheet = "".join(f"{''.join(map(''.join, selector))}{{{written(*own)}}}" for selector, own in rules)
+        assert re.findall(r"\[.*?]", render(f"{grown([], True, 'visible')}<style>{sheet}</style>")) == expected
+
+
+@given(st.lists(st.sampled_from([*"{}();:,>[]'\\&*@ p", "display:none", "/*", "@media not ", "\\110000"]), max_size=25))
+def test_no_broken_sheet_stops_a_page(parts):
+    assert render(f"<style>{''.join(parts)}</style>a<p>b").startswith("a")
+
+
+def starts_of(mark: str, html: str) -> list[int]:
+    return [line.index(mark) for line in render(html).splitlines() if mark in line]
+
+
+def test_columns_line_up_after_long_cells_in_wide_rows_and_under_far_row_spans():
+    assert starts_of("|", f"<table><tr><td>{'x' * 100}<td>|<tr><td>y<td>|") == [102, 102]
+    assert starts_of("|", f"<table><tr>{'<td>12345678' * 50}<td>|<tr>{'<td>y' * 50}<td>|") == [500, 500]
+    assert starts_of("|", f"<table><tr>{'<td>x' * 450}<td rowspan=2>tall<td>|<tr>{'<td>y' * 450}<td>|") == [1356] * 2
+
+
+def test_a_cell_that_would_multiply_the_page_is_wrapped_in_its_column():
+    html = f"<table><tr><td>{'word ' * 4000}{'x' * 1000}<td>|" + "<tr><td>y<td>|" * 4000
+    assert starts_of("|", html) == [82] * 4001
+    assert (render(html).split().count("word"), render(html).count("x")) == (4000, 1000)
+
 
 @pytest.mark.parametrize(("html", "text"), [*LAYOUTS.items(), *VISIBILITY.items()])
 def test_rendering(html, text):
@@ -110,5 +203,5 @@ def test_the_table_keeps_exactly_the_visible_characters(spark, tiny):
 
 def test_null_empty_and_repeated_pages_and_a_clashing_column(spark):
     pages = spark.createDataFrame([(html, "old") for html in (None, "", "<p>", "a", "a")], "html string, text string")
-    assert [row.text for row in extract_text(pages).collect()] == [None, "", "", "a", "a"]
+    assert [row.text for row in extract_text(pages).collect()] == ["", "", "", "a", "a"]
     assert extract_text(pages.limit(0)).collect() == []

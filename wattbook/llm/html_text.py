@@ -1,6 +1,8 @@
 """All visible text of HTML pages, laid out as a text browser would: blocks apart, lists marked, tables aligned."""
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
@@ -17,21 +19,24 @@ INDENT = "  "
 BULLET = "* "
 COLUMN_GAP = 2
 
-# Alignment pads no column and no row beyond these widths. Longer cells run over, whole.
-MAX_COLUMN_WIDTH = 80
-MAX_ROW_WIDTH = 400
+# A column is as wide as its widest cell, so padding can grow with the square of a table's length. If it would take more
+# blanks than this for each cell and character, long cells are wrapped. If it still would, rows are left unpadded.
+MAX_PADDING = 100
+WRAP_WIDTH = 80
 
 _SPACES = re.compile(r"[ \t\n\f\r]+")
+_WRAPPED_LINE = re.compile(rf"(?:\A|(?=\S))(?:.{{0,{WRAP_WIDTH}}}(?<!\s)(?!\S)|.{{{WRAP_WIDTH}}})")
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """The input with each page's visible text. A null page gives null, and one with nothing to see gives empty text.
+    """The input with each page's visible text. A null page, and one with nothing to see, gives empty text.
 
-    Navigation and other boilerplate is visible and therefore kept. Broken markup is repaired, never refused.
+    Navigation and other boilerplate is visible and therefore kept. Broken markup is repaired, never refused. Repeated
+    rows repeat, and an empty table gives no rows.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:
-        return pa.array([None if html is None else render(html) for html in sources.to_pylist()], pa.string())
+        return pa.array([render(html or "") for html in sources.to_pylist()], pa.string())
 
     return pages.withColumn(text_column, map_text(html_column, render_all, "string"))
 
@@ -161,8 +166,7 @@ def _table_lines(table: Element) -> list[str]:
     """The caption and whatever strayed between the cells come first, as in browsers, then the aligned rows."""
     above, rows = _Flow(), []
     _sort_out(table, rows, above)
-    grid = _placed(rows)
-    starts = _column_starts([cell for row in grid for cell in row])
+    grid, starts = _aligned(_placed(rows))
     lines = above.lines()
     for row in grid:
         height = max((len(cell.lines) for cell in row), default=0)
@@ -196,22 +200,52 @@ def _wraps_table_parts(element: Element) -> bool:
 
 
 def _placed(rows: list[list[Element]]) -> list[list[_Cell]]:
-    """Each cell in the first column that no cell to its left or from a row above has taken."""
-    grid, taken_until = [], {}
+    """Each cell in the first column that no cell to its left or from a row above has taken.
+
+    The columns that are taken from above lie between the first and second of `edges`, the third and fourth, and so on.
+    """
+
+    def flip(edge: int) -> None:
+        place = bisect_left(edges, edge)
+        if edges[place : place + 1] == [edge]:
+            del edges[place]
+        else:
+            edges.insert(place, edge)
+
+    grid, edges, freed_in = [], [], defaultdict(list)
     for number, row in enumerate(rows):
+        for edge in freed_in.pop(number, ()):
+            flip(edge)
         column, cells = 0, []
         for element in row:
-            while taken_until.get(column, 0) > number:
-                column += 1
+            if (place := bisect_right(edges, column)) % 2:
+                column, place = edges[place], place + 1
             across, down = max(1, _integer(element, "colspan", 1)), _integer(element, "rowspan", 1) or len(rows)
-            if down > 1:
-                taken_until |= dict.fromkeys(range(column, min(column + across, MAX_ROW_WIDTH)), number + down)
+            for edge in (column, min([column + across, *edges[place : place + 1]])) if down > 1 else ():
+                flip(edge)
+                freed_in[number + down].append(edge)
             cells.append(_Cell(column, across, _lines(element, in_list=False)))
             column += across
         grid.append(cells)
     return grid
 
 
+def _aligned(grid: list[list[_Cell]]) -> tuple[list[list[_Cell]], dict[int, int]]:
+    """The cells as they are drawn, and where each column starts."""
+
+    def wrapped(cell: _Cell) -> _Cell:
+        return cell._replace(lines=[part for line in cell.lines for part in _WRAPPED_LINE.findall(line)])
+
+    size = sum(1 + sum(len(line) - line.count(" ") for line in cell.lines) for row in grid for cell in row)
+    for wraps in (False, True):
+        rows = [list(map(wrapped, row)) for row in grid] if wraps else grid
+        starts = _column_starts([cell for row in rows for cell in row])
+        indents = ({level: starts[cell.column] for cell in row for level in range(len(cell.lines))} for row in rows)
+        if sum(sum(of_row.values()) for of_row in indents) <= MAX_PADDING * size:
+            return rows, starts
+    return grid, dict.fromkeys(starts, 0)
+
+
 def _column_starts(cells: list[_Cell]) -> dict[int, int]:
     """A column starts where the widest cell that ends before it leaves a gap."""
     ending = {cell.column: [] for cell in cells}
@@ -221,8 +255,8 @@ def _column_starts(cells: list[_Cell]) -> dict[int, int]:
     starts, start = {}, 0
     for column in sorted(ending):
         for cell in ending[column]:
-            start = max(start, starts[cell.column] + min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP)
-        starts[column] = start = min(start, MAX_ROW_WIDTH)
+            start = max(start, starts[cell.column] + max(map(_width, cell.lines)) + COLUMN_GAP)
+        starts[column] = start
     return starts
 
 

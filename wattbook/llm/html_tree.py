@@ -7,6 +7,8 @@ import re
 from collections import defaultdict
 from html import unescape
 
+from wattbook.llm.html_styles import HIDING, Cascade, Matches, computed_style
+
 # Groups of elements, as the HTML standard defines them.
 VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -31,6 +33,7 @@ INDENTED = frozenset(("blockquote", "dd", "li"))
 # square of the page's length. Other elements nest to any depth.
 MAX_DEPTH = 128
 
+_ROOTS = ("html", "body")
 _NESTING = INDENTED | TABLE_PARTS | {"table"}
 _TABLE_SCOPE = frozenset(("table", "template"))
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "object"}
@@ -58,9 +61,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""", re.A)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I | re.A) for tag in RAW_TEXT}
 _LAYOUT_ATTRIBUTE = re.compile("hidden|style|span|start|value|open|reversed", re.I)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_STYLE_SHEET = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b([^<>]*+)>(.*?)(?:</\1|\Z)", re.I | re.S)
-_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_INHERITING = ("inherit", "unset", "revert")
 
 
 class Element:
@@ -74,15 +75,14 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str], parent: "Element | None"):
         self.tag, self.attributes, self.children = tag, attributes, []
         self.block = tag in _STRUCTURE or tag in ("option", "textarea")
-        self.displayed = not ("hidden" in attributes or tag == "dialog" and "open" not in attributes)
-        self.visible, self.ended = None, False
+        self.displayed, self.visible, self.ended = True, None, False
         self.depth = 0 if parent is None else parent.depth + (tag in _NESTING)
         self.preformatted = tag in PREFORMATTED or parent is not None and parent.preformatted
         if display := style.get("display"):
             self.displayed, self.block = display != "none", not display.startswith(("inline", "contents"))
-        if style.get("visibility") in ("visible", "hidden", "collapse"):
-            self.visible = style["visibility"] == "visible"
-        if spacing := style.get("white-space"):
+        if (visibility := style.get("visibility", "inherit")) not in _INHERITING:
+            self.visible = visibility not in HIDING["visibility"]
+        if (spacing := style.get("white-space", "inherit")) not in _INHERITING:
             self.preformatted = spacing.startswith(("pre", "break-spaces"))
         if tag in NOT_RENDERED or parent is not None and not parent.shows(tag):
             self.displayed = False
@@ -93,9 +93,25 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page's displayed elements and visible text."""
+    """The page's displayed elements and visible text.
+
+    A sheet also styles what stands before it, so a page whose sheets bear on its text is read a second time. The page
+    as a whole is never hidden: authors do that only until a script has run.
+    """
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    tree, position = _Builder(_style_rules(html)), 0
+    plain = _Builder(Cascade())
+    _read(html, plain)
+    styled = _Builder(cascade := Cascade(plain.sheets))
+    if not cascade.size:
+        return plain.root
+    for tag in _ROOTS:
+        styled.start(tag, plain.root_attributes.get(tag, ""))
+    _read(html, styled)
+    return styled.root
+
+
+def _read(html: str, tree: "_Builder") -> None:
+    position = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             tree.text(html[position : markup.start()])
@@ -111,28 +127,10 @@ def parse(html: str) -> Element:
         if tag in RAW_TEXT and tree.is_current(tag):
             end = _RAW_END[tag].search(html, position).start()
             tree.text(html[position:end], escaped=tag != "xmp")
+            if tag == "style":
+                tree.add_sheet(_attributes(attributes), html[position:end])
             position = end
     tree.text(html[position:])
-    return tree.root
-
-
-def _style_rules(html: str) -> dict[str, dict[str, str]]:
-    """What the page's own style sheets say about layout, by selector. Rules for particular media are left out."""
-    rules = {}
-    for tag, attributes, sheet in _STYLE_SHEET.findall(html):
-        if tag.lower() != "style" or "print" in attributes.lower() or not _DECLARATION.search(sheet.lower()):
-            continue
-        depth, selectors, text = 0, "", ""
-        for part in re.split(r"([{}])", _STYLE_COMMENT.sub("", sheet)):
-            if part == "{":
-                depth, selectors = depth + 1, text.rpartition(";")[2] if depth == 0 else ""
-            elif part == "}":
-                declared = dict(_DECLARATION.findall(text.lower()))
-                for selector in selectors.split(",") if declared and selectors else ():
-                    rules.setdefault(selector.strip(), {}).update(declared)
-                depth, selectors = max(0, depth - 1), ""
-            text = part
-    return rules
 
 
 class _Builder:
@@ -141,14 +139,18 @@ class _Builder:
     An element that has `ended` around blocks keeps its place until those close, so that no place ever shifts.
     """
 
-    def __init__(self, rules: dict[str, dict[str, str]]):
-        self.root = Element("", {}, {}, None)
-        self._rules, self._open, self._deepest = rules, [self.root], self.root
+    def __init__(self, cascade: Cascade):
+        self.root, self.sheets, self.root_attributes = Element("", {}, {}, None), [], {}
+        self._cascade, self._open, self._matches, self._deepest = cascade, [self.root], [Matches()], self.root
         self._places, self._blocks, self._visibility = defaultdict(list), [], []
 
     def is_current(self, tag: str) -> bool:
         return self._open[-1].tag == tag
 
+    def add_sheet(self, attributes: dict[str, str], css: str) -> None:
+        if not self._places["template"] and attributes.get("type", "").lower() in ("", "text/css"):
+            self.sheets.append((attributes.get("media", ""), css))
+
     def text(self, text: str, escaped: bool = True) -> None:
         visible = not self._visibility or self._open[self._visibility[-1]].visible
         if text and visible and self._open[-1].shows(None):
@@ -156,7 +158,9 @@ class _Builder:
 
     def start(self, tag: str, source: str = "") -> None:
         """The head needs no element: all that belongs in it is hidden anyway, and anything else would end it."""
-        if tag == "head" or tag in ("html", "body") and self._places[tag]:
+        if tag in _ROOTS:
+            self.root_attributes.setdefault(tag, source)
+        if tag == "head" or tag in _ROOTS and self._places[tag]:
             return
         if tag in TABLE_PARTS and not self._places["table"]:
             self.start("table")
@@ -166,18 +170,21 @@ class _Builder:
             self._close_outermost(*_IMPLIED_ENDS[tag])
         if tag in CELLS and self._innermost({"tr"}, _TABLE_SCOPE) is None:
             self.start("tr")
+        if tag == "tr" and self._cascade.size and self.is_current("table"):
+            self.start("tbody")
 
-        attributes = _attributes(source) if source and (self._rules or _LAYOUT_ATTRIBUTE.search(source)) else {}
-        style = self._style(tag, attributes) if attributes or self._rules else {}
+        attributes = _attributes(source) if source and (self._cascade.size or _LAYOUT_ATTRIBUTE.search(source)) else {}
+        is_styled = attributes or self._cascade.size or tag == "dialog"
+        matches, style = self._style(tag, attributes) if is_styled else (None, {})
         element = Element(tag, attributes, style, self._open[-1])
         if element.displayed:
             self._append(element)
         foreign = source.endswith("/") and (tag in ("svg", "math") or self._places["svg"] or self._places["math"])
         if tag not in VOID and not foreign:
-            self._push(element)
+            self._push(element, matches)
 
     def end(self, tag: str) -> None:
-        if tag in ("html", "body"):
+        if tag in _ROOTS:
             return
         if self.is_current(tag):
             self._close_from(len(self._open) - 1)
@@ -204,24 +211,24 @@ class _Builder:
             if element.tag in BLOCKS:
                 self.start(element.tag)
 
-    def _style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
-        classes, name = attributes.get("class", "").split(), attributes.get("id", "")
-        by_class = [f"{prefix}.{each}" for prefix in ("", tag) for each in classes]
-        style = {}
-        for selector in (tag, *by_class, f"#{name}", f"{tag}#{name}"):
-            style.update(self._rules.get(selector, ()))
-        style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-        return style
+    def _style(self, tag: str, attributes: dict[str, str]) -> tuple[Matches | None, dict[str, str]]:
+        matches, found = self._cascade.match(tag, attributes, self._matches[-1]) if self._cascade.size else (None, [])
+        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        style = computed_style(found, attributes.get("style", ""), hidden)
+        if tag in _ROOTS:
+            style = {name: value for name, value in style.items() if value not in HIDING[name]}
+        return matches, style
 
     def _append(self, child: Element | str) -> None:
         parent = self._open[-1]
         (parent if parent.depth < MAX_DEPTH else self._deepest).children.append(child)
 
-    def _push(self, element: Element) -> None:
+    def _push(self, element: Element, matches: Matches | None) -> None:
         place = len(self._open)
         if self._open[-1].depth < MAX_DEPTH:
             self._deepest = element
         self._open.append(element)
+        self._matches.append(matches)
         self._places[element.tag].append(place)
         if element.tag in BLOCKS:
             self._blocks.append(place)
@@ -252,7 +259,7 @@ class _Builder:
         while len(self._open) > place or self._open[-1].ended:
             if not self._open[-1].ended:
                 self._mark_ended(self._open[-1])
-            element = self._open.pop()
+            element, _ = self._open.pop(), self._matches.pop()
             if self._open[-1].depth >= MAX_DEPTH and element.block and element.displayed:
                 self._append(Element("div", {}, {}, None))
 
