@@ -1,13 +1,17 @@
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from wattbook.llm import queries, toxicity
+from wattbook.llm.frames import Workspace
 from wattbook.llm.toxicity import Training
 
 LABELS = "doc_id long, toxic int"
@@ -88,3 +92,33 @@ def test_without_labels_or_documents(spark):
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []
     wordless = toxicity.fit_toxicity(documents(spark, [None, ""]), spark.createDataFrame([(0, 0), (1, 0)], LABELS))
     assert wordless.scores(pa.array(["anything"])) < 0.5
+
+
+def test_the_scores_of_the_table_equal_a_plain_sum_over_hashed_features(spark, small):
+    def plain_score(text: str) -> float:
+        words = re.findall(r"[0-9a-z\xc0-\u1fff\u2040-\U0010ffff]+", text.lower())
+        hashes, present = [xxhash.xxh3_64_intdigest(word.encode()) for word in words], set()
+        for salt, template in enumerate(toxicity.TEMPLATES):
+            for gram in zip(*(hashes[place:] for place in template)):
+                feature = salt
+                for own in gram:
+                    feature = (feature ^ own) * 0x9E3779B97F4A7C15 % 2**64
+                present.add(feature >> 20)
+        return 1 / (1 + math.exp(-model.bias - sum(weights[feature] for feature in present & weights.keys())))
+
+    corpus, labels = (queries.read_table(spark, small, name) for name in ("documents", "labels"))
+    model = queries.toxicity_model(corpus, labels)
+    weights = dict(zip(model.features.tolist(), model.weights))
+    found = {row.doc_id: row.score for row in queries.toxicity_scores(spark, small).collect()}
+    assert found == pytest.approx({row.doc_id: plain_score(row.text) for row in corpus.collect()}, abs=1e-12)
+
+
+def test_labels_without_a_document_change_nothing_and_the_byte_bound_holds_before_the_fit(spark):
+    # "zork" is a made-up insult.
+    corpus = documents(spark, [f"{('fine', 'zork')[at % 2]} {at:05d}" for at in range(400)])
+    own, many = (spark.range(count).selectExpr("id AS doc_id", "id % 2 AS toxic") for count in (400, 200_000))
+    model, other = (toxicity.fit_toxicity(corpus, labels, Training(max_documents=400)) for labels in (own, many))
+    assert np.array_equal(model.weights, other.weights) and other.scores(pa.array(["zork"])) > 0.9
+    with Workspace(spark, "test") as work:
+        by_id = (rows.withColumnRenamed("doc_id", "id") for rows in (corpus, own))
+        assert toxicity._sample(*by_id, Training(max_bytes=250), work).count() == 25

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook.llm.arrays import look_up, owners, run_offsets, sigmoid
 from wattbook.llm.batches import columns, map_text, portions
-from wattbook.llm.frames import hash_sample
+from wattbook.llm.frames import Workspace, hash_sample
 from wattbook.llm.words import folded_words
 
 THRESHOLD = 0.7
@@ -83,28 +83,27 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the labelled documents. Only their texts are features.
 
-    Null ids and null labels are ignored. An id with several labels is toxic if any says so, and equal texts count once.
-    Without any labelled document, every text scores 0.5.
+    Null ids, null labels and labels without a document are ignored. An id with several labels is toxic if any says so,
+    and equal texts count once. Without any labelled document, every text scores 0.5.
     """
-    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
-    chosen = hash_sample(given.groupBy("id").agg(F.max("toxic").alias("toxic")), training.max_documents, "id")
-    texts = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit_batches(batches, training)
         yield pa.record_batch({"features": [model.features], "weights": [model.weights], "bias": [model.bias]})
 
-    in_one_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"))
-    for row in in_one_order.mapInArrow(fit, "features array<long>, weights array<double>, bias double").collect():
-        return ToxicityModel(np.array(row.features, np.int64), np.array(row.weights, float), row.bias)
+    given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")).dropna()
+    texts = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
+    with Workspace(documents.sparkSession, "toxicity") as work:
+        sample = _sample(texts.fillna({"text": ""}), given, training, work).repartition(1).sortWithinPartitions("turn")
+        for row in sample.mapInArrow(fit, "features array<long>, weights array<double>, bias double").collect():
+            return ToxicityModel(np.array(row.features, np.int64), np.array(row.weights, float), row.bias)
     return fit_batches([], training)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold=THRESHOLD, text_column="text") -> DataFrame:
     """The input with `score`, from 0 to 1, and `predicted`, 1 from the threshold on.
 
-    A null or empty text has no features and scores what the bias alone gives.
+    A null or empty text has no features and scores what the bias alone gives. An empty table gives no rows.
     """
     score = map_text(text_column, lambda texts: pa.array(model.scores(texts)), "double")
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -116,8 +115,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold=THRESHOLD,
 
 
 def fit_batches(batches: Iterable[pa.RecordBatch], training: Training) -> ToxicityModel:
-    """Fit a model on batches of `text` and `toxic`, in their order and as far as the sample's bounds go."""
-    sample = list(_distinct_within(batches, training.max_bytes))
+    """Fit a model on batches of `text` and `toxic`, in their order."""
+    sample = list(portions(batches, "text"))
     if not sample:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), 0.0)
     admitted = _frequent_features(sample, training.min_documents)
@@ -201,14 +200,16 @@ def _once_per_text(text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, n
     return text.view(np.int64), feature.view(np.int64)
 
 
-def _distinct_within(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    seen, size = set(), 0
-    for batch in portions(batches, "text"):
-        if size < max_bytes:
-            digests = map(hash, batch["text"].to_pylist())
-            batch = batch.filter([digest not in seen and not seen.add(digest) for digest in digests])
-            size += batch["text"].nbytes
-            yield batch
+def _sample(texts: DataFrame, labels: DataFrame, training: Training, work: Workspace) -> DataFrame:
+    """The distinct labelled texts within both of the sample's bounds, each with its `turn`. Only sizes are ordered."""
+    labelled = labels.join(texts, "id", "left_semi").groupBy("id").agg(F.max("toxic").alias("toxic"))
+    chosen = hash_sample(labelled, training.max_documents, "id")
+    fetched = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    sample = work.table(fetched.select(F.xxhash64("id").alias("turn"), "toxic", "text"))
+    sizes = sample.groupBy(F.xxhash64("text"), F.octet_length("text").alias("size")).agg(F.min("turn").alias("turn"))
+    before = F.sum("size").over(Window.orderBy("turn")) - F.col("size")
+    taken = sizes.withColumn("before", before).where(F.col("before") < training.max_bytes)
+    return sample.join(F.broadcast(taken), "turn", "left_semi")
 
 
 def _frequent_features(sample: list[pa.RecordBatch], min_documents: int) -> np.ndarray:
