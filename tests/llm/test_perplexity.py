@@ -1,15 +1,17 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, word
 from wattbook.llm import kneser_ney as kn
-from wattbook.llm import perplexity, queries
+from wattbook.llm import perplexity, queries, routing
 
 
 class PlainModel:
@@ -47,7 +49,8 @@ class PlainModel:
 
 
 @pytest.mark.parametrize(("tokens_per_shard", "passes"), [(300, 2), (perplexity.TOKENS_PER_SHARD, 1)])
-def test_sharded_perplexities_equal_the_definition(spark, tokens_per_shard, passes):
+def test_sharded_perplexities_equal_the_definition(spark, monkeypatch, tokens_per_shard, passes):
+    monkeypatch.setattr(routing, "FAN_OUT", 5)
     rng = random.Random(1)
     trusted = [prose(rng, rng.randrange(1, 120), 3000) for _ in range(200)]
     texts = trusted[:5] + [prose(rng, rng.randrange(1, 120), 6000) for _ in range(30)]
@@ -126,3 +129,28 @@ def test_without_trusted_text_or_documents(spark):
     assert perplexity.judge_perplexity(documents(spark, []), model, passes=1).collect() == []
     judged = perplexity.judge_perplexity(documents(spark, ["a", "b c"]), model, passes=1)
     assert [row.kept for row in judged.collect()] == [True, True]
+
+
+def test_the_query_scores_capitals_and_punctuation_like_plain_models_of_the_other_fold(spark, tmp_path):
+    def sentence() -> str:
+        return rng.choice(["{}.", "“{}”?!", "«{}»,", "{} -\n"]).format(prose(rng, rng.randrange(1, 12), 3000).title())
+
+    def tokens(text: str) -> str:
+        return " ".join(re.findall(r"\w+|[^\w\s]+", text.lower()))
+
+    rng = random.Random(4)
+    texts = [" ".join(sentence() for _ in range(10)) for _ in range(500)]
+    texts, fold = texts + texts[:10], lambda text: xxhash.xxh64_intdigest(text.encode(), 42) % 2
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(400).selectExpr("id AS doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    models = [PlainModel([tokens(text) for text in texts[:400] if fold(text) != own]) for own in range(2)]
+    found = [row.perplexity for row in sorted(queries.perplexity_verdicts(spark, str(tmp_path)).collect())]
+    assert found[::10] == pytest.approx([models[fold(text)].perplexity(tokens(text)) for text in texts[::10]], rel=1e-5)
+    assert np.median(found[:400]) == pytest.approx(np.median(found[400:]), rel=0.1)
+
+
+def test_no_block_holds_all_that_follows_or_precedes_a_frequent_word(spark):
+    texts = [" ".join(f"of the {word(at * 20 + k)}" for k in range(20)) for at in range(100)] * 2
+    model = perplexity.train_language_model(documents(spark, texts), tokens_per_shard=160)
+    sizes = [len(kn.unpack_counts(row.counts)[1]) / (4 if row.totals else 1) for row in model.counts.collect()]
+    assert max(sizes) < 2000 / 4

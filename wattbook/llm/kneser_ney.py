@@ -125,22 +125,33 @@ class Unigrams:
         return (counts - self._discount[np.minimum(counts, 3)]) / self._total + self._even_share
 
 
+def context_totals(grams: np.ndarray, counts: np.ndarray, order: int) -> Counts:
+    """Each context's total count and its numbers of followers seen once, twice and more often.
+
+    They take the form of counts of the words 0 to 3 after that context, so those of several shards can be `merged`.
+    """
+    firsts = run_offsets(_keys(_contexts_of(grams)))[:-1]
+    figures = [np.add.reduceat(each, firsts, dtype=np.int64) for each in (counts, counts == 1, counts == 2, counts > 2)]
+    context = (np.repeat(word, 4) for word in words_of(grams[firsts], order)[:-1])
+    return gram(*context, np.tile(np.arange(4), len(firsts))), np.stack(figures, axis=1).ravel()
+
+
 class Level:
-    """One order of the model, for the contexts in a shard. It needs all n-grams of each of those contexts."""
+    """One order of the model in a shard: some of its n-grams, and the whole `context_totals` of their contexts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        offsets = run_offsets(_keys(_contexts_of(grams)))
-        taken, totals = discount[np.minimum(counts, 3)], np.add.reduceat(counts, offsets[:-1])
-        self._grams, self._own = grams, (counts - taken) / np.repeat(totals, np.diff(offsets))
-        self._contexts, self._left = _contexts_of(grams[offsets[:-1]]), np.add.reduceat(taken, offsets[:-1]) / totals
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, totals: Counts, discount: np.ndarray):
+        self._grams, self._kept = grams, counts - discount[np.minimum(counts, 3)]
+        self._contexts, (total, *followers) = _contexts_of(totals[0][::4]), totals[1].reshape(-1, 4).T
+        freed = sum(having * taken for having, taken in zip(followers, discount[1:]))
+        # The last entry stands for any context that was never seen.
+        self._total, self._freed = np.append(total, 1), np.append(freed, 1)
 
     def probabilities(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The discounted share of each n-gram, plus its context's discounts spread as the next lower order says."""
-        order = np.argsort(_keys(grams))
-        own, left = np.empty((2, len(grams)))
-        own[order] = _look_up(self._grams, self._own, grams[order], 0.0)
-        left[order] = _look_up(self._contexts, self._left, _contexts_of(grams[order]), 1.0)
-        return own + left * lower
+        order, kept, context = np.argsort(_keys(grams)), np.empty(len(grams)), np.empty(len(grams), np.int64)
+        kept[order] = _look_up(self._grams, self._kept, grams[order], 0.0)
+        context[order] = _look_up(self._contexts, np.arange(len(self._contexts)), _contexts_of(grams[order]), -1)
+        return (kept + self._freed[context] * lower) / self._total[context]
 
 
 def pack(*columns: np.ndarray) -> bytes:

@@ -1,9 +1,10 @@
 """A quality filter: the perplexity of each text under a Kneser-Ney trigram model of trusted text.
 
 The counts are never in one place. They are sharded by the word before the predicted one, which both the trigram's and
-the bigram's context end in, so one shard can give a token's whole probability. Rare words share a shard, and a frequent
-word is spread over several by the word before it. Scoring joins each token with its shard's counts. Counts, tokens
-and costs cross the network as compressed blocks, at a fraction of the bytes that a row for each would take.
+the bigram's context end in, so one shard can give a token's whole probability. Rare words share a shard. A frequent
+word has a grid of shards, with the word before it choosing the row and the predicted word the column. So no shard holds
+all that follows it: a column shares its bigram counts, and a row the totals of its contexts. Scoring joins each token
+with its shard's counts. Counts, tokens and costs cross the network as compressed blocks (see `routing`).
 
 The vocabulary has no limit either. Only a list of its commonest words is sent to every task. The other, *rare* words
 stay in a table with their unigram counts, and a join brings each text those that it uses.
@@ -13,7 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,39 +22,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm import kneser_ney as kn
-from wattbook.llm.arrays import look_up, offsets_of, owners, run_offsets
-from wattbook.llm.batches import columns, portions
+from wattbook.llm.arrays import look_up, offsets_of, owners, ranges, run_offsets
+from wattbook.llm.batches import columns, list_array, list_view, portions
 from wattbook.llm.frames import ROW_KEY, Workspace, broadcast_if_within, row_key
+from wattbook.llm.routing import Codec, Producer, Records, buffered, routed, rows_by
 from wattbook.llm.words import folded_words
 from wattbook.session import shuffle_partitions
 
 LISTED_WORDS = 1 << 20
 TOKENS_PER_SHARD = 1 << 20
 KEEP_QUANTILE = 0.9
-PASSES = 4
+PASSES = 2
+FOLDS = 2
 MAX_BROADCAST_IDS = 4_000_000
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _FIRST_RARE = kn.WORD_MASK + 1
 _PORTION_BYTES = 4 << 20
-_TOKENS_AT_ONCE = 1 << 19
 _COST_UNITS = 1 << 20
 _LOAD_SAMPLING = 32
 _LEVELS_PER_NAT = 1000
-_SLOT_SCHEMA = "slot int, order int, block binary, owners binary, rare binary"
+
+# A block of n-gram counts or of context `totals`. Only a finished sum has `readers`, the shards that need it.
+_BLOCKS = "shard int, order int, totals boolean, counts binary, readers array<int>, of_counts array<long>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The listed words' numbers by hash, and for each number the first of the `spread` shards with its contexts.
 
-    The contexts of the rare words are dealt over the last `rare_shards` shards.
+    Those lie in rows of `columns` each. The contexts of the rare words are dealt over the last `rare_shards` shards.
     """
 
     hashes: np.ndarray
     numbers: np.ndarray
     home: np.ndarray
     spread: np.ndarray
+    columns: np.ndarray
     unknown_words: int
     rare_words: int
     rare_shards: int
@@ -72,8 +77,8 @@ class Vocabulary:
         numbers[order] = look_up(self.hashes, self.numbers, hashes[order], _UNKNOWN)
         return numbers
 
-    def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """For every token, and the end of every text that has any: its text, its shard and its trigram's words."""
+    def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+        """For every token, and the end of every text that has any: its text and its trigram's words."""
         words = folded_words(texts["text"], punctuation=True)
         local, hashes = words.hashed()
         numbers = self.listed_numbers(hashes)
@@ -83,16 +88,33 @@ class Vocabulary:
         third = np.insert(numbers[local], ends, _BOUNDARY)
         second = np.roll(third, 1)
         first = np.where(second == _BOUNDARY, _BOUNDARY, np.roll(third, 2))
-        shard = self.home.take(second, mode="clip") + first % self.spread.take(second, mode="clip")
+        return owners(words.per_text + (words.per_text > 0)), [first, second, third]
+
+    def shards_of(self, records: Records) -> np.ndarray:
+        """The shards of records that begin with a trigram's words."""
+        first, second, third = records[:3]
+        home, spread, width = (each.take(second, mode="clip") for each in (self.home, self.spread, self.columns))
+        shard = home + first % (spread // width) * width + third % width
         if self.rare_words:
             rare = second >= _FIRST_RARE
             shard[rare] = self.listed_shards + second[rare] % self.rare_shards
-        return owners(words.per_text + (words.per_text > 0)), shard, [first, second, third]
+        return shard
+
+    def readers(self, shard: int, order: int, totals: bool) -> range:
+        """The shards that need the same counts or context totals as this one: itself, its row, column or grid."""
+        if shard >= self.listed_shards or order == 3 and not totals:
+            return range(shard, shard + 1)
+        word = np.searchsorted(self.home, np.int32(shard), "right") - 1
+        home, spread, width = (int(each[word]) for each in (self.home, self.spread, self.columns))
+        column = (shard - home) % width
+        if order == 3:
+            return range(shard - column, shard - column + width)
+        return range(home, home + spread) if totals else range(home + column, home + spread, width)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has a row of packed trigram counts for each shard, and one of bigram counts for each `spread` shards.
+    """`counts` has the packed counts and context totals of trigrams and bigrams, each with the shards that read it.
 
     Only the unigram counts of the `listed` words are held whole. `rare` has each other word's hash, number and count.
     """
@@ -117,6 +139,7 @@ def train_language_model(
     vocabulary_size: int = LISTED_WORDS,
     text_column: str = "text",
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    within: Workspace | None = None,
 ) -> LanguageModel:
     """Count all trigrams of all trusted texts. Tokens are lower-cased words and runs of punctuation.
 
@@ -124,37 +147,40 @@ def train_language_model(
     they are counted as one unknown word, whose probability they share equally. Null and blank texts add nothing, and
     repeated ones count again. Without any text, all tokens are equally likely.
 
-    At most `vocabulary_size` words are listed in memory and the rest are joined, so that number changes no result.
+    At most `vocabulary_size` words are listed in memory and the rest are joined, so that number changes no result. A
+    model that is trained `within` a workspace lasts only as long as that.
     """
     if not 0 < vocabulary_size <= kn.WORD_MASK - _FIRST_WORD:
         raise ValueError(f"a vocabulary lists 1 to {kn.WORD_MASK - _FIRST_WORD} words")
     texts = trusted.select(F.make_valid_utf8(text_column).alias("text"))
-    summed = "shard int, counts binary, of_counts array<long>, lower binary"
     with Workspace(trusted.sparkSession, "language-model") as work:
         vocabulary, rare = _vocabulary(texts, vocabulary_size, tokens_per_shard, work)
-        homes = _homes(trusted.sparkSession, vocabulary)
-        shared = work.share(vocabulary)
-        texts = _with_rare_words(texts, shared, rare, work)
-        blocks = texts.mapInArrow(lambda batches: _trigram_blocks(batches, shared()), "shard int, counts binary")
-        trigrams = work.result(_per_shard(blocks).mapInArrow(partial(_sum_blocks, order=3), summed))
-        continuations = trigrams.join(homes, "shard").selectExpr("home AS shard", "lower AS counts")
-        bigrams = work.result(_per_shard(continuations).mapInArrow(partial(_sum_blocks, order=2), summed))
-        followed = bigrams.select("lower").mapInArrow(_unigram_rows, "number long, count long")
+        shared, keep = work.share(vocabulary), within.table if within else work.result
+
+        def trigrams_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+            own = shared()
+            return (own.trigrams(batch)[1] for batch in portions(batches, "text", _PORTION_BYTES))
+
+        def summed(blocks: DataFrame) -> DataFrame:
+            met = blocks.repartition("shard").sortWithinPartitions("shard", "order", "totals")
+            return met.mapInArrow(lambda batches: _sum_blocks(batches, shared()), _BLOCKS)
+
+        codec = Codec(_pack_trigrams, _unpack_trigrams, lambda: shared().shards_of)
+        blocks = routed(_with_rare_words(texts, shared, rare, work), trigrams_in, codec, vocabulary.shards)
+        trigrams = keep(summed(blocks.selectExpr("slot AS shard", "3 AS order", "false AS totals", "parts[0] counts")))
+        bigrams = keep(summed(trigrams.where("readers IS NULL")))
+        contexts = keep(summed(bigrams.where("readers IS NULL AND totals")))
+        followed = bigrams.where("order = 1").select("counts").mapInArrow(_unigram_rows, "number long, count long")
         words = work.table(followed.groupBy("number").agg(F.sum("count").alias("count")))
         unigrams = kn.Unigrams(*_spectrum(words), len(vocabulary.home) + vocabulary.rare_words)
         numbers, counts = columns(words.where(F.col("number") < _FIRST_RARE).toArrow(), "number", "count")
         if rare is not None:
-            rare = work.result(rare.join(words, "number"))
+            rare = keep(rare.join(words, "number"))
 
     listed = np.zeros(len(vocabulary.home), np.int64)
     listed[numbers] = counts
-    spreads = homes.groupBy(F.col("home").alias("shard")).agg(F.count("*").cast("int").alias("spread"))
-    stored = trigrams.withColumns({"spread": F.lit(1), "order": F.lit(3)}).unionByName(
-        bigrams.join(spreads, "shard").withColumn("order", F.lit(2))
-    )
-    discounts = {3: _discounts(trigrams), 2: _discounts(bigrams)}
-    stored = stored.select("shard", "spread", "order", "counts")
-    return LanguageModel(vocabulary, stored, listed, rare, unigrams, discounts)
+    stored = trigrams.union(bigrams).union(contexts).where("readers IS NOT NULL")
+    return LanguageModel(vocabulary, stored.drop("shard", "of_counts"), listed, rare, unigrams, _discounts(stored))
 
 
 def perplexities(
@@ -170,15 +196,19 @@ def perplexities(
     with Workspace(documents.sparkSession, "perplexity") as work:
         vocabulary = work.share(model.vocabulary)
         lanes = _lanes(texts, vocabulary, model, passes, work)
-        tasks = min(int(lanes.sum()), 2 * shuffle_partitions(documents.sparkSession))
-        counts, answer, parts = _counts_per_slot(model.counts, lanes), _scorer(model, tasks, work), []
+        tasks, parts = min(int(lanes.sum()), 2 * shuffle_partitions(documents.sparkSession)), []
+        slots = work.share(offsets_of(lanes))
+        counts, answer = _counts_per_slot(model.counts, slots), _scorer(model, work)
+        to_slots = Codec(_pack_tokens, _unpack_tokens, lambda: partial(_slots_of, vocabulary(), slots()))
+        to_owners = Codec(_pack_costs, _unpack_costs, lambda: lambda costs: (costs[0] + costs[1]) % tasks)
         for part in range(passes):
-            share = texts.where(F.pmod(F.xxhash64(*ROW_KEY), passes) == part)
+            share = texts.where(F.pmod(F.xxhash64("id"), passes) == part)
             with Workspace(documents.sparkSession, "rare-words") as this_pass:
                 share = _with_rare_words(share, vocabulary, model.rare, this_pass)
-                tokens = share.mapInArrow(lambda batches: _token_blocks(batches, vocabulary(), lanes), _SLOT_SCHEMA)
-                met = tokens.union(counts).repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
-                answers = met.mapInArrow(answer, "bucket long, costs binary").repartition("bucket")
+                tokens = routed(share, lambda batches: _tokens(batches, vocabulary()), to_slots, int(lanes.sum()))
+                both = tokens.withColumns({"order": F.lit(0), "totals": F.lit(False)}).unionByName(counts)
+                met = both.repartitionById(tasks, "slot").sortWithinPartitions("slot", F.desc("order"))
+                answers = routed(met, answer, to_owners, tasks).repartition("slot")
                 costs = answers.mapInArrow(_summed_costs, "id long, digest long, tokens long, cost long")
                 parts.append(work.result(costs.groupBy(*ROW_KEY).agg(perplexity)))
     return reduce(DataFrame.union, parts)
@@ -197,11 +227,48 @@ def judge_perplexity(
 
     The threshold is the quantile of the language's perplexities, rounded up to a grid with steps of 0.1%, and a text is
     kept if it does not lie above. Ties are thus kept together. A null language is a language of its own. A null or
-    blank text has no perplexity and is not kept. Texts that the model was trained on score better than their like.
+    blank text has no perplexity and is not kept. An empty table gives no rows. Texts that the model was trained on
+    score far better than their like, which `judge_out_of_fold` avoids.
     """
+    _check(quantile)
+    scores = perplexities(documents, model, id_column, text_column, passes)
+    return _judged(documents, scores, quantile, id_column, text_column, language_column)
+
+
+def judge_out_of_fold(
+    documents: DataFrame,
+    trusted: DataFrame,
+    quantile: float = KEEP_QUANTILE,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+    folds: int = FOLDS,
+    vocabulary_size: int = LISTED_WORDS,
+) -> DataFrame:
+    """Like `judge_perplexity`, for trusted texts that are among the documents.
+
+    Texts fall into folds by their hash, and each fold is scored by a model of the other folds' trusted texts. So no
+    text meets itself or an exact copy, and trusted and other texts are measured alike.
+    """
+    _check(quantile, folds)
+    fold, scores = F.pmod(F.xxhash64(text_column), folds), []
+    for own in range(folds):
+        with Workspace(documents.sparkSession, "fold") as work:
+            model = train_language_model(trusted.where(fold != own), vocabulary_size, text_column, within=work)
+            scores.append(perplexities(documents.where(fold == own), model, id_column, text_column, passes=1))
+    return _judged(documents, reduce(DataFrame.union, scores), quantile, id_column, text_column, language_column)
+
+
+def _check(quantile: float, folds: int = FOLDS) -> None:
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must be above 0 and at most 1")
-    scores = perplexities(documents, model, id_column, text_column, passes)
+    if folds < 2:
+        raise ValueError("it takes at least two folds")
+
+
+def _judged(
+    documents: DataFrame, scores: DataFrame, quantile: float, id_column: str, text_column: str, language_column: str
+) -> DataFrame:
     own = F.col(id_column).alias("given_id"), F.col(language_column).alias("language")
     rows = documents.select(*row_key(id_column, text_column), *own).join(scores, ROW_KEY, "left").drop(*ROW_KEY)
     with Workspace(documents.sparkSession, "perplexity") as work:
@@ -245,14 +312,16 @@ def _vocabulary(
     hashes, counts = columns(ranked, "hash", "count")
 
     uses = np.concatenate(([n_texts, once], counts))
-    spread = np.maximum(1, -(-uses // tokens_per_shard))
+    needed = np.maximum(1, -(-uses // tokens_per_shard))
+    width = np.ceil(np.sqrt(needed)).astype(np.int64)
+    spread = -(-needed // width) * width
     shared_tokens = np.cumsum(np.where(spread > 1, 0, uses))
     edges = run_offsets(np.where(spread > 1, -1 - np.arange(len(uses)), shared_tokens // tokens_per_shard))
     home = np.repeat(offsets_of(spread[edges[:-1]])[:-1], np.diff(edges))
     order = np.argsort(hashes.view(np.uint64))
-    numbers, home, spread = (values.astype(np.int32) for values in (order + _FIRST_WORD, home, spread))
+    by_number = (values.astype(np.int32) for values in (order + _FIRST_WORD, home, spread, width))
     rare_words, rare_shards = int(having[is_rare].sum()), -(-int(count[is_rare] @ having[is_rare]) // tokens_per_shard)
-    return Vocabulary(hashes.view(np.uint64)[order], numbers, home, spread, max(1, once), rare_words, rare_shards), rare
+    return Vocabulary(hashes.view(np.uint64)[order], *by_number, max(1, once), rare_words, rare_shards), rare
 
 
 def _with_rare_words(
@@ -286,14 +355,6 @@ def _of_rare_words(texts: pa.RecordBatch, field: str, by: str, wanted: np.ndarra
     return look_up(keys, words.field(field).to_numpy()[firsts], wanted, 0)
 
 
-def _homes(spark, vocabulary: Vocabulary) -> DataFrame:
-    """For each `shard`, the `home` that holds the bigram counts of its words."""
-    shards = np.arange(vocabulary.shards, dtype=np.int32)
-    homes = vocabulary.home[np.searchsorted(vocabulary.home, shards, "right") - 1]
-    homes = np.where(shards < vocabulary.listed_shards, homes, shards)
-    return spark.createDataFrame(pa.table({"shard": shards, "home": homes}))
-
-
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's count by its hash, and under a null hash the number of texts with words."""
     for batch in portions(batches, "text", _PORTION_BYTES):
@@ -303,54 +364,50 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [np.count_nonzero(words.per_text)]})
 
 
-def _dealt(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the places that have it, in their order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_offsets(keys[order])):
-        yield int(keys[order[start]]), order[start:end]
-
+def _pack_trigrams(records: Records) -> list[bytes]:
+    """Trigrams' words, with their counts if they have been counted before."""
+    grams = kn.gram(*records[:3])
+    return [kn.pack_counts(*(kn.merged([(grams, records[3])]) if records[3:] else kn.counted(grams)), 3)]
 
-def _trigram_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"shard": pa.int32(), "counts": pa.binary()})
-    for batch in portions(batches, "text", _PORTION_BYTES):
-        _, shard, words = vocabulary.trigrams(batch)
-        grams = kn.gram(*words)
-        blocks = [{"shard": key, "counts": kn.pack_counts(*kn.counted(grams[at]), 3)} for key, at in _dealt(shard)]
-        yield pa.RecordBatch.from_pylist(blocks, schema)
 
+def _unpack_trigrams(parts: list[bytes]) -> Records:
+    grams, counts = kn.unpack_counts(parts[0])
+    return [*kn.words_of(grams, 3), counts]
 
-def _per_shard(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("shard").sortWithinPartitions("shard")
 
+def _sum_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The sum of each shard's blocks, and its share of further sums, addressed to the first shard that reads those.
 
-def _rows_by(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
-    rows = (batch[place : place + 1].to_pylist()[0] for batch in batches for place in range(len(batch)))
-    return groupby(rows, lambda row: row[key])
+    They are the next lower order, which counts the different words before each n-gram, and in a grid the totals.
+    """
+    types = [pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    schema = pa.schema(zip((column.split()[0] for column in _BLOCKS.split(",")), types))
 
+    def block(shard: int, order: int, totals: bool, counts: kn.Counts, **whole) -> dict:
+        first = vocabulary.readers(shard, order, totals)[0]
+        return {"shard": first, "order": order, "totals": totals, "counts": kn.pack_counts(*counts, order), **whole}
 
-def _sum_blocks(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Each shard's counts, and for the next `lower` order, how many different words here precede each n-gram."""
-    for shard, blocks in _rows_by(batches, "shard"):
-        grams, counts = kn.merged(kn.unpack_counts(block["counts"]) for block in blocks)
-        lower = kn.counted(kn.gram(*kn.words_of(grams, order)[1:]))
-        yield pa.record_batch(
-            {
-                "shard": pa.array([shard], pa.int32()),
-                "counts": [kn.pack_counts(grams, counts, order)],
-                "of_counts": [kn.counts_of_counts(counts)],
-                "lower": [kn.pack_counts(*lower, order - 1)],
-            }
-        )
+    for (shard, order, totals), rows in rows_by(batches, "shard", "order", "totals"):
+        grams, counts = summed = kn.merged(kn.unpack_counts(row["counts"]) for row in rows)
+        readers = list(vocabulary.readers(shard, order, totals))
+        found = [block(shard, order, totals, summed, readers=readers, of_counts=kn.counts_of_counts(counts))]
+        if not totals:
+            found.append(block(shard, order - 1, False, kn.counted(kn.gram(*kn.words_of(grams, order)[1:]))))
+        if not totals and len(vocabulary.readers(shard, order, True)) > 1:
+            found.append(block(shard, order, True, kn.context_totals(grams, counts, order)))
+        yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def _unigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, counts = kn.merged(kn.unpack_counts(block.as_py()) for batch in batches for block in batch["lower"])
-    yield pa.record_batch({"number": kn.words_of(words, 1)[0], "count": counts})
+    for batch in portions(batches, "counts", _PORTION_BYTES):
+        words, counts = kn.merged(kn.unpack_counts(block.as_py()) for block in batch["counts"])
+        yield pa.record_batch({"number": kn.words_of(words, 1)[0], "count": counts})
 
 
-def _discounts(shards: DataFrame) -> np.ndarray:
-    totals = shards.agg(*(F.sum(F.col("of_counts")[place]) for place in range(4))).first()
-    return kn.discounts(np.array([total or 0 for total in totals]))
+def _discounts(blocks: DataFrame) -> dict[int, np.ndarray]:
+    sums = blocks.where("NOT totals").groupBy("order").agg(*(F.sum(F.col("of_counts")[place]) for place in range(4)))
+    of_counts = {order: totals for order, *totals in sums.collect()}
+    return {order: kn.discounts(np.array(of_counts.get(order, [0] * 4))) for order in (2, 3)}
 
 
 def _lanes(
@@ -361,7 +418,7 @@ def _lanes(
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared()
         for batch in portions(batches, "text", _PORTION_BYTES):
-            shard, tokens = kn.counted(vocabulary.trigrams(batch)[1])
+            shard, tokens = kn.counted(vocabulary.shards_of(vocabulary.trigrams(batch)[1]))
             yield pa.record_batch({"shard": shard.astype(np.int32), "tokens": tokens})
 
     sample = _with_rare_words(texts.sample(1 / _LOAD_SAMPLING, seed=0), shared, model.rare, work)
@@ -372,82 +429,96 @@ def _lanes(
     return np.maximum(1, np.ceil(load / per_task)).astype(np.int64)
 
 
-def _counts_per_slot(counts: DataFrame, lanes: np.ndarray) -> DataFrame:
-    """Each lane of a shard is a slot, and gets a copy of the shard's counts."""
-    slots = pa.table({"shard": owners(lanes).astype(np.int32), "slot": np.arange(lanes.sum(), dtype=np.int32)})
-    shards = F.explode(F.sequence("shard", F.col("shard") + F.col("spread") - 1))
-    copies = counts.withColumn("shard", shards).join(counts.sparkSession.createDataFrame(slots), "shard")
-    unused = (F.lit(None).cast("binary").alias(name) for name in ("owners", "rare"))
-    return copies.select("slot", "order", F.col("counts").alias("block"), *unused)
+def _counts_per_slot(counts: DataFrame, shared: Callable[[], np.ndarray]) -> DataFrame:
+    """Each lane of a shard is a slot, and gets a copy of the blocks that the shard reads."""
 
+    def slots_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        first_slots = shared()
+        for readers in batches:
+            shards, lengths = list_view(readers)
+            lanes = first_slots[shards + 1] - first_slots[shards]
+            per_block = np.diff(offsets_of(lanes)[offsets_of(lengths)])
+            yield list_array(ranges(first_slots[shards], lanes).astype(np.int32), per_block)
 
-def _token_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lanes) -> Iterator[pa.RecordBatch]:
-    """Per slot, the trigrams that it is to score, and their `owners`: row keys with their numbers of trigrams.
+    slot = F.explode(F.arrow_udf(slots_of, "array<int>")("readers")).alias("slot")
+    return counts.select(slot, F.array("counts").alias("parts"), "order", "totals")
 
-    `rare` has the unigram count for each of those trigrams that predicts a rare word.
-    """
-    packed = dict.fromkeys(("block", "owners", "rare"), pa.binary())
-    schema = pa.schema({"slot": pa.int32(), "order": pa.int32(), **packed})
-    first_slots = offsets_of(lanes)
+
+def _tokens(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Records]:
+    """For every token: its trigram's words, its text's row key, and if it is a rare word, its unigram count."""
     for batch in portions(batches, "text", _PORTION_BYTES):
-        (text, shard, words), (ids, digests) = vocabulary.trigrams(batch), columns(batch, *ROW_KEY)
+        text, words = vocabulary.trigrams(batch)
+        is_rare, counts = words[2] >= _FIRST_RARE, np.zeros(len(text), np.int64)
         if vocabulary.rare_words:
-            is_rare, counts = words[2] >= _FIRST_RARE, np.zeros(len(text), np.int64)
             counts[is_rare] = _of_rare_words(batch, "count", "number", words[2][is_rare])
-        blocks = []
-        for slot, at in _dealt(first_slots[shard] + (ids ^ digests)[text] % lanes[shard]):
-            edges = run_offsets(text[at])
-            rows = text[at[edges[:-1]]]
-            block, senders = kn.pack(*(word[at] for word in words)), kn.pack(ids[rows], digests[rows], np.diff(edges))
-            rare = kn.pack(counts[at[is_rare[at]]]) if vocabulary.rare_words else None
-            blocks.append({"slot": slot, "order": 0, "block": block, "owners": senders, "rare": rare})
-        yield pa.RecordBatch.from_pylist(blocks, schema)
+        yield [*words, *(column[text] for column in columns(batch, *ROW_KEY)), counts]
 
 
-def _scorer(model: LanguageModel, buckets: int, work: Workspace):
-    """A task that meets each slot's counts first and then streams through its tokens.
+def _slots_of(vocabulary: Vocabulary, first_slots: np.ndarray, tokens: Records) -> np.ndarray:
+    shard = vocabulary.shards_of(tokens)
+    first = first_slots[shard]
+    return first + (tokens[3] ^ tokens[4]) % (first_slots[shard + 1] - first)
 
-    It gives each owner's tokens and cost, in blocks for the `buckets` that the owners hash to.
-    """
+
+def _pack_tokens(tokens: Records) -> list[bytes]:
+    *words, ids, digests, counts = tokens
+    edges = run_offsets(ids, digests)
+    parts = [kn.pack(*words), kn.pack(ids[edges[:-1]], digests[edges[:-1]], np.diff(edges))]
+    return [*parts, kn.pack(counts)] if counts.any() else parts
+
+
+def _unpack_tokens(parts: list[bytes]) -> Records:
+    words, (*row_key, lengths), *counts = map(kn.unpack, parts)
+    return [*words, *np.repeat(row_key, lengths, axis=1), counts[0][0] if counts else np.zeros_like(words[0])]
+
+
+def _pack_costs(costs: Records) -> list[bytes]:
+    return [kn.pack(*costs)]
+
+
+def _unpack_costs(parts: list[bytes]) -> Records:
+    return list(kn.unpack(parts[0]))
+
+
+def _scorer(model: LanguageModel, work: Workspace) -> Producer:
+    """A task that meets each slot's counts and then streams through its tokens. It gives row keys, tokens and costs."""
     unigrams, discounts = model.unigrams, model.discounts
-    listed = work.share(unigrams.probabilities(model.listed))
+    shared = work.share(unigrams.probabilities(model.listed))
     unknown_cost = math.log(model.vocabulary.unknown_words)
 
-    def costs(levels: dict[int, kn.Level], held: list) -> pa.RecordBatch:
-        words, (ids, digests, tokens), (rare,) = (np.concatenate(part, axis=1) for part in zip(*held))
-        chance = listed().take(words[2], mode="clip")
-        chance[words[2] >= _FIRST_RARE] = unigrams.probabilities(rare)
-        for order in sorted(levels):
-            chance = levels[order].probabilities(kn.gram(*words[-order:]), chance)
+    def level(blocks: dict[tuple[int, bool], kn.Counts], order: int) -> kn.Level:
+        counts = blocks.get((order, False)) or kn.merged([])
+        return kn.Level(*counts, blocks.get((order, True)) or kn.context_totals(*counts, order), discounts[order])
+
+    def costs(tokens: Records, listed: np.ndarray, levels: dict[int, kn.Level]) -> Records:
+        *words, ids, digests, counts = tokens
+        chance, is_rare = listed.take(words[2], mode="clip"), words[2] >= _FIRST_RARE
+        chance[is_rare] = unigrams.probabilities(counts[is_rare])
+        for order, own in levels.items():
+            chance = own.probabilities(kn.gram(*words[-order:]), chance)
         cost = np.rint((unknown_cost * (words[2] == _UNKNOWN) - np.log(chance)) * _COST_UNITS).astype(np.int64)
-        per_owner = np.stack((ids, digests, tokens, np.add.reduceat(cost, offsets_of(tokens)[:-1])))
-        blocks = ({"bucket": key, "costs": kn.pack(*per_owner[:, at])} for key, at in _dealt((ids + digests) % buckets))
-        return pa.RecordBatch.from_pylist(list(blocks))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _rows_by(batches, "slot"):
-            levels, held, size = {}, [], 0
-            for row in rows:
-                if row["order"]:
-                    levels[row["order"]] = kn.Level(*kn.unpack_counts(row["block"]), discounts[row["order"]])
+        edges = run_offsets(ids, digests)
+        return [ids[edges[:-1]], digests[edges[:-1]], np.diff(edges), np.add.reduceat(cost, edges[:-1])]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        listed = shared()
+        for _, of_slot in rows_by(batches, "slot"):
+            blocks = {}
+            for order, rows in groupby(of_slot, lambda row: row["order"]):
+                if order:
+                    blocks |= {(order, row["totals"]): kn.unpack_counts(row["parts"][0]) for row in rows}
                     continue
-                rare = kn.unpack(row["rare"]) if row["rare"] else np.empty((1, 0), np.int64)
-                held.append((kn.unpack(row["block"]), kn.unpack(row["owners"]), rare))
-                size += held[-1][0].shape[1]
-                if size >= _TOKENS_AT_ONCE:
-                    yield costs(levels, held)
-                    held, size = [], 0
-            if held:
-                yield costs(levels, held)
+                levels = {order: level(blocks, order) for order in (2, 3)}
+                for tokens in buffered(_unpack_tokens(row["parts"]) for row in rows):
+                    yield costs(tokens, listed, levels)
 
     return score
 
 
 def _summed_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the shards have answered, added up per row key as far as one portion goes."""
-    for batch in portions(batches, "costs", 2 * _PORTION_BYTES):
-        answers = np.concatenate([kn.unpack(block.as_py()) for block in batch["costs"]], axis=1)
-        ids, digests, *measures = answers[:, np.lexsort(answers[:2])]
+    """What the shards have answered, added up per row key as far as one buffer goes."""
+    for answers in buffered(_unpack_costs(parts.as_py()) for batch in batches for parts in batch["parts"]):
+        ids, digests, *measures = np.stack(answers)[:, np.lexsort(answers[:2])]
         firsts = run_offsets(ids, digests)[:-1]
         sums = [np.add.reduceat(measure, firsts) for measure in measures]
         yield pa.record_batch([ids[firsts], digests[firsts], *sums], [*ROW_KEY, "tokens", "cost"])

@@ -72,10 +72,10 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of all that are labelled good. Each language loses its worst tenth."""
+    """Every document's perplexity under a model of others that are labelled good. Languages lose their worst tenth."""
     documents = read_table(spark, folder, "documents")
     trusted = perplexity.trusted_documents(documents, read_table(spark, folder, "labels"))
-    return perplexity.judge_perplexity(documents, perplexity.train_language_model(trusted))
+    return perplexity.judge_out_of_fold(documents, trusted)
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
