@@ -1,10 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import in_order, smallest_linked
-from wattbook.llm import queries
+from wattbook.llm import embeddings, queries
 from wattbook.llm.embeddings import Index, embedding_groups
 from wattbook.llm.quantization import Quantizer
 
@@ -29,12 +30,34 @@ def borderline() -> list[tuple]:
     return [(at, vector.tolist(), at % 2) for at, vector in enumerate(vectors)]
 
 
-def test_the_table_equals_brute_force(spark, small):
-    rows = queries.read_table(spark, small, "embeddings").collect()
-    assert in_order(queries.embedding_duplicates(spark, small).collect()) == in_order(plain_groups(rows))
+def test_the_table_with_added_near_copies_equals_brute_force(spark, small, tmp_path):
+    rng, rows = np.random.default_rng(3), queries.read_table(spark, small, "embeddings").collect()
+    noisy = (np.array(row.embedding) * rng.normal(1, 0.35, len(row.embedding)) for row in rows[:100] * 2)
+    rows += [(10**6 + at, vector.tolist(), rows[at % 100].label) for at, vector in enumerate(noisy)]
+    spark.createDataFrame(rows, EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_duplicates(spark, str(tmp_path)).collect()
+    assert in_order(found) == in_order(plain_groups(rows)) and sum(row.n_links for row in found) > 200
 
 
-@pytest.mark.parametrize("index", [Index(list_size=10, tile_size=8), Index(sample_rows=24, list_size=10)])
+@pytest.mark.parametrize(("width", "count", "list_size"), [(64, 3000, 8), (768, 1000, 16)])
+def test_links_planted_at_the_threshold_are_recalled_and_none_is_added(spark, width, count, list_size):
+    rng = np.random.default_rng(4)
+    own, away = np.linalg.qr(rng.normal(size=(count, width, 2)))[0].transpose(2, 0, 1)
+    vectors = np.vstack([own, 0.9301 * own + math.sqrt(1 - 0.9301**2) * away])
+    frame = spark.createDataFrame(pa.table({"vec_id": range(2 * count), "embedding": list(vectors)}))
+    found = embedding_groups(frame, index=Index(list_size=list_size, min_probes=1), label_column=None).collect()
+    assert all(row.n_links <= 1 and row.component_id % count == row.vec_id % count for row in found)
+    assert 0.9 <= np.mean([row.n_links for row in found]) < 1
+
+
+def test_each_width_is_indexed_alone_and_rarer_ones_are_searched_in_full(spark, borderline, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_FITTED_WIDTHS", 1)
+    long = [(1000 + at, vector * 2000, label) for at, vector, label in borderline[:12]]
+    found = embedding_groups(spark.createDataFrame(borderline[:200] + long, EMBEDDINGS)).collect()
+    assert in_order(found) == in_order(plain_groups(borderline[:200]) + plain_groups(long))
+
+
+@pytest.mark.parametrize("index", [Index(list_size=10, tile_size=8, reach=1), Index(24, list_size=10, reach=1)])
 def test_many_lists_split_tiles_and_a_poor_quantiser_lose_no_link(spark, borderline, index):
     found = embedding_groups(spark.createDataFrame(borderline, EMBEDDINGS), index=index).collect()
     assert in_order(found) == in_order(plain_groups(borderline))
@@ -51,7 +74,8 @@ def test_table_look_ups_rule_out_most_pairs_and_never_overstate_a_distance():
     vectors = np.random.default_rng(2).normal(size=(3000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     quantizer = Quantizer.fit(vectors, 4)
-    home, codes, error = quantizer.encode(vectors)
+    home = quantizer.nearest_lists(vectors, 1)[:, 0]
+    codes, error = quantizer.encode(vectors, home)
     bound = np.sqrt(quantizer.coded_distances(codes[home == 0], 0, vectors[:100])) - error[home == 0, None]
     assert (bound <= np.linalg.norm(vectors[home == 0, None] - vectors[:100], axis=2) + 1e-5).all()
     assert np.mean(bound <= math.sqrt(2 - 2 * 0.93)) < 0.01

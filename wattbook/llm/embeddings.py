@@ -1,51 +1,71 @@
 """Near-duplicate embeddings, found through inverted lists of product-quantised vectors.
 
-Equal vectors are combined first. Each distinct vector is a member of the list of its nearest centroid, and probes every
-list whose border lies within half the link radius: the midpoint of two linked vectors lies on one side of the plane
-between their lists, so at least one of them probes the other's. Table look-ups on the members' codes, less each
-member's known coding error, rule out most pairs, and the exact cosine decides the rest. No link is lost.
+Equal vectors are combined first. Each distinct vector is a member of its nearest list and probes its few nearest, as
+many as a recall measured on planted pairs needs. Members travel as codes and queries as a byte per component. Table
+look-ups on those, less both sides' known errors, rule out nearly all pairs and never a link. Only the vectors that are
+left are fetched, and the exact cosine decides between them.
 
 A crowded list is cut into tiles of bounded size. A tile returns a count and one spanning link per vector, never pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.llm.arrays import owners, ranges
-from wattbook.llm.batches import binary_array, byte_view, columns, list_array, list_view
+from wattbook.llm.arrays import offsets_of, owners, run_offsets, slices
+from wattbook.llm.batches import binary_array, byte_view, columns, list_array, list_view, whole_groups
 from wattbook.llm.components import smallest_reachable, with_component_ids
-from wattbook.llm.frames import Workspace, hash_sample, parts_of
+from wattbook.llm.frames import Workspace, broadcast_if_within, hash_sample, parts_of
 from wattbook.llm.quantization import Quantizer
+from wattbook.llm.routing import dealt
+from wattbook.session import shuffle_partitions
 
 MIN_COSINE = 0.93
+MAX_FITTED_WIDTHS = 16
+MAX_SAMPLE_COMPONENTS = 1 << 23
+MAX_BROADCAST_CELLS = 1_000_000
 
 _ROWS_AT_ONCE = 512
-_SAMPLE_ROWS_PER_LIST = 8
+_COMPONENTS_AT_ONCE = 1 << 18
 _ROUNDING_SLACK = 1e-4
+_SALTS = 64
 _CELL = ["label", "width", "list"]
-_TILE = [*_CELL, "member_part", "query_part"]
+_PARTS = ["member_part", "query_part"]
+_CODED = "home long, probes array<long>, codes binary, code_error float, rounded binary, rounding_error float"
+
+# For each width of vectors, its quantiser and how many lists a vector probes.
+Indexes = dict[int, tuple[Quantizer, int]]
 
 
 @dataclass(frozen=True)
 class Index:
     """How vectors are indexed.
 
-    The quantiser is fitted on at most `sample_rows` distinct vectors, chosen by hash; all are indexed. There are
-    enough lists to give the largest label `list_size` members in each, as far as the sample supports. A tile has about
-    `tile_size` members and four times as many queries. None of these changes the result. A `reach` below 1 shortens the
-    probing distance by that factor, which saves work in many dimensions but can lose a link.
+    Each of the MAX_FITTED_WIDTHS commonest widths gets a quantiser, fitted on at most `sample_rows` distinct vectors
+    and MAX_SAMPLE_COMPONENTS components, chosen by hash. All vectors are indexed, and those of other widths share one
+    list. There are enough lists to give the largest label `list_size` members in each. A tile has about `tile_size`
+    members and four times as many queries.
+
+    A vector probes `min_probes` lists, or as many more as it takes to find the share `recall` of pairs that are planted
+    on held-out vectors at exactly the threshold. Closer pairs are found more often.
+
+    With a `reach` of 1 no link is lost. A vector then probes every list whose border lies within half the link radius,
+    which in many dimensions is nearly all, so the work grows with the square of a label's size. A smaller reach
+    shortens that distance.
     """
 
     sample_rows: int = 16_384
     list_size: int = 256
     tile_size: int = 1024
-    reach: float = 1.0
+    min_probes: int = 8
+    recall: float = 0.95
+    reach: float | None = None
 
 
 def embedding_groups(
@@ -62,25 +82,30 @@ def embedding_groups(
     precision is at least `min_cosine`. Without a label column all rows are compared. A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing. Repeated rows link with each other. `component_id`
     is the smallest id that links lead to, the row's own included, and `kept` says that it is the row's own. A null id
-    names a component only if it has no other.
+    names a component only if it has no other. An empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
     label = F.col(label_column) if label_column else F.lit(0)
     rows = embeddings.select(F.col(id_column).alias("id"), label.alias("label"), F.col(vector_column).alias("vector"))
-    combined = rows.where(_comparable()).groupBy("label", "vector").agg(F.min("id"), F.count("*"))
+    # Rows find their verdict by a 128-bit digest. A salt spreads the many copies that one vector may have.
+    digest = F.array(*(F.xxhash64(F.lit(seed), F.col("label").cast("string"), "vector") for seed in range(2)))
+    salted = rows.withColumn("salt", F.pmod(F.hash("id"), _SALTS))
+    figures = F.min("id").alias("first_id"), F.count("*").alias("copies"), F.expr("bit_or(shiftleft(1L, salt)) salts")
+    combined = salted.where(_comparable()).groupBy("label", "vector").agg(*figures)
     with Workspace(embeddings.sparkSession, "embeddings") as work:
-        named = combined.toDF("label", "vector", "first_id", "copies")
-        distinct = work.table(named.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")}))
+        described = {"node": F.monotonically_increasing_id(), "width": F.size("vector"), "digest": digest}
+        distinct = work.table(combined.withColumns(described))
         found = work.table(_neighbourhoods(distinct, min_cosine, index, work))
         degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
         links = found.where("node != parent").select("node", "parent")
-        groups = with_component_ids(distinct.select("node", "first_id"), links, work).drop("first_id")
+        groups = with_component_ids(distinct.drop("label", "vector", "width"), links, work)
         n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
-        verdicts = distinct.join(groups, "node").join(degrees, "node", "left")
-        verdicts = work.result(verdicts.select("label", "vector", n_links, "component_id"))
+        salts = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)) AS salt")
+        verdicts = work.result(groups.join(degrees, "node", "left").select("digest", salts, n_links, "component_id"))
     component = F.coalesce("component_id", "id").cast("long")
-    return rows.join(verdicts, ["label", "vector"], "left").select(
+    keys = salted.select("id", "salt", F.when(_comparable(), digest).alias("digest"))
+    return keys.join(verdicts, ["digest", "salt"], "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -88,102 +113,153 @@ def embedding_groups(
     )
 
 
+def planted_partners(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """A partner at that cosine for each unit vector. It lies in a direction in which two other vectors differ."""
+    away = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0)
+    away -= (away * vectors).sum(axis=1, keepdims=True) * vectors
+    lengths = np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * away / lengths
+
+
 def _comparable() -> Column:
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return F.col("label").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
 
 
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Padded with zeros to one width. Scaling by the largest component first keeps the squares finite."""
-    values, lengths = list_view(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
-    matrix = np.zeros((len(lengths), width))
-    matrix[owners(lengths), ranges(0, lengths)] = values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    """Scaling by the largest component first keeps the squares finite."""
+    scaled = matrix.astype(float) / np.abs(matrix).max(axis=1, keepdims=True).astype(float)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _fitted(distinct: DataFrame, index: Index) -> Quantizer:
-    largest, width = distinct.groupBy("label", "width").count().agg(F.max("count"), F.max("width")).first()
-    if not largest:
-        return Quantizer.fit(np.ones((1, 1)), 1)
-    sample = hash_sample(distinct.select("label", "vector"), index.sample_rows, "label", "vector").toArrow()
-    lists = math.ceil(min(largest / index.list_size, len(sample) / _SAMPLE_ROWS_PER_LIST))
-    return Quantizer.fit(_unit_vectors(sample["vector"], width), lists)
+def _unit_vectors(vectors: pa.Array) -> np.ndarray:
+    return _normalised(list_view(vectors)[0].reshape(len(vectors), -1))
 
 
-def _neighbourhoods(distinct: DataFrame, min_cosine: float, index: Index, work: Workspace) -> DataFrame:
-    """Per tile and `node` with links in it: the number of rows `linked`, and a `parent` in the same component."""
-    quantizer, radius = _fitted(distinct, index), math.sqrt(2 - 2 * min_cosine)
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
-    @F.arrow_udf("home long, codes binary, error double, probes array<long>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                vectors = _unit_vectors(batch[first : first + _ROWS_AT_ONCE], quantizer.width)
-                home, codes, error = quantizer.encode(vectors)
-                probed = quantizer.lists_within(vectors, home, index.reach * radius / 2)
-                probes = list_array(np.nonzero(probed)[1], probed.sum(axis=1))
-                fields = [home, binary_array(codes.ravel(), np.full(len(codes), codes.shape[1])), error, probes]
-                yield pa.StructArray.from_arrays(fields, ["home", "codes", "error", "probes"])
-
-    coded = work.table(distinct.withColumn("coded", encode("vector")).select(*distinct.columns, "coded.*"))
-    members = coded.withColumnRenamed("home", "list").drop("probes")
-    queries = coded.withColumn("list", F.explode("probes")).drop("probes", "codes", "error")
-    member_parts = parts_of(F.count_if(F.col("list") == F.col("home")), index.tile_size).alias("member_parts")
-    query_parts = parts_of(F.count("*"), 4 * index.tile_size).alias("query_parts")
-    cells = work.table(queries.groupBy(*_CELL).agg(member_parts, query_parts).where("member_parts > 0"))
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        dealt = rows.join(cells, _CELL).withColumn(f"{own}_part", F.pmod(F.hash("node"), f"{own}_parts"))
-        copied = dealt.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-        needed = copied.drop("first_id", "member_parts", "query_parts")
-        return needed.toDF(*needed.columns).groupBy(*map(F.col, _TILE))
+def _fitted(distinct: DataFrame, min_cosine: float, index: Index) -> Indexes:
+    sizes = distinct.groupBy("label", "width").count().groupBy("width").agg(F.max("count").alias("largest"))
+    indexes = {}
+    for width, largest in sizes.where("largest > 1").orderBy(F.desc("largest"), "width").take(MAX_FITTED_WIDTHS):
+        rows, own = max(1, min(index.sample_rows, MAX_SAMPLE_COMPONENTS // width)), distinct.where(f"width = {width}")
+        if not (drawn := hash_sample(own, rows, "digest").select("vector").toArrow()):
+            continue
+        sample = _unit_vectors(drawn["vector"].combine_chunks())
+        held_out, training = np.split(sample, [len(sample) // 8])
+        quantizer = Quantizer.fit(training, math.ceil(largest / index.list_size), one_level=index.reach is not None)
+        probes, pairs = index.min_probes, (held_out, planted_partners(held_out, min_cosine))
+        while len(held_out) and probes < quantizer.lists and quantizer.recall(*pairs, probes) < index.recall:
+            probes += math.ceil(probes / 4)
+        indexes[width] = quantizer, probes
+    return indexes
 
-    def search(members: pa.Table, queries: pa.Table) -> pa.Table:
-        return _search_tile(members, queries, quantizer, min_cosine)
 
-    tiles = tiled(members, "member", "query").cogroup(tiled(queries, "query", "member"))
-    return tiles.applyInArrow(search, "node long, linked long, parent long")
+def _index_of(indexes: Indexes, width: int) -> tuple[Quantizer, int]:
+    return indexes.get(width) or (Quantizer.unfitted(width), 1)
 
 
-def _search_tile(members: pa.Table, queries: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
-    (member_nodes, member_copies), (query_nodes, query_copies) = (
-        columns(side, "node", "copies") for side in (members, queries)
-    )
-    nodes, place = np.unique(np.concatenate((member_nodes, query_nodes)), return_inverse=True)
-    linked, parent = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for member, query in _linked_pairs(members, queries, quantizer, min_cosine) if members and queries else ():
-        left, right = place[member], place[len(members) + query]
-        np.add.at(linked, left, query_copies[query])
-        np.add.at(linked, right, member_copies[member])
-        parent = smallest_reachable(len(nodes), parent[left], parent[right])[parent]
-    return pa.table({"node": nodes, "linked": linked, "parent": nodes[parent]}).filter(linked > 0)
+def _neighbourhoods(distinct: DataFrame, min_cosine: float, index: Index, work: Workspace) -> DataFrame:
+    """Per tile and `node` with links in it: the number of rows `linked`, and a `parent` in the same component."""
+    shared, radius = work.share(_fitted(distinct, min_cosine, index)), math.sqrt(2 - 2 * min_cosine)
+    encode = _encoder(shared, None if index.reach is None else index.reach * radius / 2)
+    own = ["node", "label", "width"]
+    coded = work.table(distinct.select(*own, encode("vector").alias("coded")).select(*own, "coded.*"))
+    members = coded.selectExpr(*own, "home AS list", "home", "probes", "codes AS bytes", "code_error AS error")
+    queries = coded.selectExpr(*own, "explode(probes) AS list", "home", "rounded AS bytes", "rounding_error AS error")
 
+    member_parts = parts_of(F.count_if(F.col("list") == F.col("home")), index.tile_size).alias("member_parts")
+    cells = queries.groupBy(*_CELL).agg(member_parts, parts_of(F.count("*"), 4 * index.tile_size).alias("query_parts"))
+    crowded = broadcast_if_within(work.table(cells.where("member_parts > 1 OR query_parts > 1")), MAX_BROADCAST_CELLS)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.greatest(f"{side}_parts", F.lit(1)) for side in (own, other))
+        split = rows.join(crowded, _CELL, "left").withColumn(f"{own}_part", F.pmod(F.hash("node"), own_parts))
+        copied = split.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        return copied.withColumn("tile", F.xxhash64(*_CELL, *_PARTS)).drop("label", "member_parts", "query_parts")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = shared()
+        for rows in whole_groups(batches, "tile", 8 * _ROWS_AT_ONCE):
+            tiles = (rows[start:stop] for start, stop in pairwise(run_offsets(*columns(rows, "tile", "width", "list"))))
+            left = np.concatenate([_may_link(tile, indexes, radius) for tile in tiles])
+            yield rows.select(["node", "list", *_PARTS, "home", "probes"]).filter(left)
+
+    met = tiled(members, "member", "query").unionByName(tiled(queries, "query", "member"), allowMissingColumns=True)
+    in_order = met.repartition(shuffle_partitions(met.sparkSession), "tile").sortWithinPartitions("tile", *_CELL[1:])
+    left = in_order.mapInArrow(screen, met.select("node", "list", *_PARTS, "home", "probes").schema)
+    fetched = left.join(distinct.select(*own, "copies", "vector"), "node").groupBy(*_CELL, *_PARTS)
+    return fetched.applyInArrow(lambda tile: _reranked(tile, min_cosine), "node long, linked long, parent long")
+
+
+def _encoder(shared: Callable[[], Indexes], reach: float | None) -> Callable[[str], Column]:
+    def of_one_width(vectors: np.ndarray, quantizer: Quantizer, count: int) -> pa.Array:
+        if reach is None:
+            lists = quantizer.nearest_lists(vectors, count)
+            home, probes = lists[:, 0], list_array(lists.ravel(), np.full(len(lists), lists.shape[1]))
+        else:
+            home, probed = quantizer.lists_within(vectors, reach)
+            probes = list_array(np.nonzero(probed)[1], probed.sum(axis=1))
+        codes, code_error = quantizer.encode(vectors, home)
+        rounded = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+        rounding_error = np.linalg.norm(_normalised(rounded) - vectors, axis=1).astype(np.float32)
+        fields = [home, probes, _as_bytes(codes), code_error, _as_bytes(rounded), rounding_error]
+        return pa.StructArray.from_arrays(fields, [field.split()[0] for field in _CODED.split(",")])
 
-def _linked_pairs(members: pa.Table, queries: pa.Table, quantizer: Quantizer, min_cosine: float) -> Iterator[tuple]:
-    """The places of members and queries that link, each pair in only one of all tiles.
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        indexes = shared()
+        for batch in batches:
+            widths = list_view(batch)[1]
+            for rows in slices(offsets_of(widths + _COMPONENTS_AT_ONCE // _ROWS_AT_ONCE), _COMPONENTS_AT_ONCE):
+                places = dict(dealt(widths[rows]))
+                vectors = {width: _unit_vectors(batch[rows].take(at)) for width, at in places.items()}
+                coded = [of_one_width(own, *_index_of(indexes, width)) for width, own in vectors.items()]
+                yield pa.concat_arrays(coded).take(np.argsort(np.concatenate(list(places.values()))))
+
+    return F.arrow_udf(encode, _CODED)
+
+
+def _sides(tile: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a tile's members, which bring their own probes, and of its queries."""
+    is_member = tile["probes"].is_valid().to_numpy(zero_copy_only=False)
+    return np.flatnonzero(is_member), np.flatnonzero(~is_member)
+
+
+def _may_link(tile: pa.RecordBatch, indexes: Indexes, radius: float) -> np.ndarray:
+    """Which rows have another vector on the other side that the codes cannot rule out."""
+    (members, queries), left = _sides(tile), np.zeros(len(tile), bool)
+    if not len(members):
+        return left
+    nodes, errors, widths, lists = columns(tile, "node", "error", "width", "list")
+    (quantizer, _), codes = _index_of(indexes, widths[0]), byte_view(tile["bytes"].take(members))[0]
+    for first in range(0, len(queries), _ROWS_AT_ONCE):
+        block = queries[first : first + _ROWS_AT_ONCE]
+        asking = _normalised(byte_view(tile["bytes"].take(block))[0].view(np.int8).reshape(len(block), -1))
+        distances = quantizer.coded_distances(codes.reshape(len(members), -1), lists[0], asking)
+        possible = distances <= (errors[members, None] + (errors[block] + radius)) ** 2 + _ROUNDING_SLACK
+        possible &= nodes[members, None] != nodes[block]
+        left[members] |= possible.any(axis=1)
+        left[block] = possible.any(axis=0)
+    return left
+
+
+def _reranked(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """The tile's exact links. If each of two vectors probes the other's list, the smaller member counts the pair."""
+    (members, queries), vectors = _sides(tile), _unit_vectors(tile["vector"].combine_chunks())
+    node, copies, homes = columns(tile, "node", "copies", "home")
+    (nodes, place), (homes, home) = (np.unique(values, return_inverse=True) for values in (node, homes))
+    probed, counts = list_view(tile["probes"].combine_chunks().take(members))
+    probes_home, is_home = np.zeros((len(members), len(homes)), bool), np.isin(probed, homes)
+    probes_home[owners(counts)[is_home], np.searchsorted(homes, probed[is_home])] = True
 
-    Within a list, the pair belongs to its smaller node. Across lists it belongs to the list whose centroid is nearer to
-    its midpoint; both tiles compute that from the same terms with opposite signs, so they always agree.
-    """
-    own, radius = members["list"][0].as_py(), math.sqrt(2 - 2 * min_cosine)
-    member_vectors, query_vectors = (_unit_vectors(side["vector"], quantizer.width) for side in (members, queries))
-    (member_nodes, errors), (query_nodes, homes) = columns(members, "node", "error"), columns(queries, "node", "home")
-    codes = byte_view(members["codes"].combine_chunks())[0].reshape(len(members), -1)
-    limits = ((radius + errors) ** 2 + _ROUNDING_SLACK)[:, None]
-    for home in np.unique(homes):
-        towards, middle = quantizer.centroids[own] - quantizer.centroids[home], quantizer.centroids[[own, home]].mean(0)
-        from_there = np.flatnonzero(homes == home)
-        for block in np.array_split(from_there, len(from_there) // _ROWS_AT_ONCE + 1):
-            possible = quantizer.coded_distances(codes, own, query_vectors[block]) <= limits
-            member, asking = np.flatnonzero(possible.any(axis=1)), possible.any(axis=0)
-            query = block[asking]
-            left, right = member_vectors[member], query_vectors[query]
-            if home == own:
-                ours = member_nodes[member, None] < query_nodes[query]
-            else:
-                side = ((left - middle) * towards).sum(axis=1)[:, None] + ((right - middle) * towards).sum(axis=1)
-                ours = side >= 0 if own < home else side > 0
-            hits = np.nonzero(possible[np.ix_(member, asking)] & ours & (left @ right.T >= min_cosine))
-            if len(hits[0]):
-                yield member[hits[0]], query[hits[1]]
+    linked, parent = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for block in np.array_split(queries, len(queries) // _ROWS_AT_ONCE + 1):
+        ours = (node[members, None] < node[block]) | ~probes_home[:, home[block]]
+        member, query = np.nonzero(ours & (vectors[members] @ vectors[block].T >= min_cosine))
+        member, query = members[member], block[query]
+        np.add.at(linked, place[member], copies[query])
+        np.add.at(linked, place[query], copies[member])
+        parent = smallest_reachable(len(nodes), parent[place[member]], parent[place[query]])[parent]
+    return pa.table({"node": nodes, "linked": linked, "parent": nodes[parent]}).filter(linked > 0)

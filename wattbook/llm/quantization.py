@@ -1,11 +1,20 @@
-"""A product quantiser: a coarse centroid for each vector, and one byte per subspace for what that leaves over."""
+"""A product quantiser: an inverted list for each vector, and one byte per subspace for what its centroid leaves over.
 
+A list's centroid is a sum of one centre from each level, and each level is fitted on what the ones before leave over.
+So a bounded sample supports any number of lists.
+"""
+
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-SUBSPACE_WIDTH = 8
+SUBSPACE_WIDTH = 4
 CODEWORDS = 256
+CENTRES_PER_LEVEL = 256
+
+_ROWS_PER_CENTRE = 8
+_CODEBOOK_ROWS = 2048
 _ITERATIONS = 8
 _ROWS_AT_ONCE = 1024
 
@@ -21,7 +30,7 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def k_means(rows: np.ndarray, count: int) -> np.ndarray:
-    """At most `count` distinct centres, after a few of Lloyd's steps. A poor fit costs time but never a link."""
+    """At most `count` distinct centres, after a few of Lloyd's steps. A poor fit only costs time."""
     centres = np.random.default_rng(0).permutation(np.unique(rows, axis=0))[:count]
     for _ in range(_ITERATIONS):
         _, cluster, sizes = np.unique(nearest(rows, centres), return_inverse=True, return_counts=True)
@@ -31,42 +40,78 @@ def k_means(rows: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The centroids of the inverted lists, and for each subspace the codewords of the residuals."""
+    """The centres of each level, and for each subspace the codewords of the residuals."""
 
-    centroids: np.ndarray
-    codebooks: list[np.ndarray]
+    levels: list[np.ndarray]
+    codebooks: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, lists: int, one_level: bool = False) -> "Quantizer":
+        """About that many lists, or as many as one level can have."""
+        most, levels, rest = min(CENTRES_PER_LEVEL, max(2, len(sample) // _ROWS_PER_CENTRE)), [], sample
+        while not levels or lists > 1 and not one_level:
+            levels.append(centres := k_means(rest, min(lists, most)))
+            rest, lists = rest - centres[nearest(rest, centres)], math.ceil(lists / most)
+        books = [k_means(part, CODEWORDS) for part in _subspaces(rest[:_CODEBOOK_ROWS])]
+        size = (max(map(len, books)), SUBSPACE_WIDTH)
+        return cls(levels, np.stack([np.resize(book, size) for book in books]).astype(np.float32))
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
-        centroids = k_means(sample, lists)
-        residuals = sample - centroids[nearest(sample, centroids)]
-        return cls(centroids, [k_means(part, CODEWORDS) for part in _subspaces(residuals)])
+    def unfitted(cls, width: int) -> "Quantizer":
+        """One list and one codeword, which rule out nothing."""
+        return cls([np.zeros((1, width))], _subspaces(np.zeros((1, width))))
 
     @property
-    def width(self) -> int:
-        return self.centroids.shape[1]
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its codes, and its distance from the point that they stand for."""
-        home = nearest(vectors, self.centroids)
-        residuals = vectors - self.centroids[home]
-        codes = [nearest(part, book) for part, book in zip(_subspaces(residuals), self.codebooks)]
-        decoded = np.hstack([book[code] for code, book in zip(codes, self.codebooks)])
-        return home, np.stack(codes, axis=1).astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
-
-    def lists_within(self, vectors: np.ndarray, home: np.ndarray, reach: float) -> np.ndarray:
-        """For each vector and list, whether the plane between that list and the vector's own lies within reach."""
-        distances = squared_distances(vectors, self.centroids)
-        apart = np.sqrt(np.maximum(squared_distances(self.centroids[home], self.centroids), 0))
-        return distances - np.take_along_axis(distances, home[:, None], axis=1) <= 2 * reach * apart + 1e-9
+    def lists(self) -> int:
+        return math.prod(map(len, self.levels))
+
+    def centroids(self, lists: np.ndarray | int) -> np.ndarray:
+        places = np.unravel_index(lists, [len(centres) for centres in self.levels])
+        return sum(centres[place] for centres, place in zip(self.levels, places))
+
+    def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """Each vector's `count` nearest lists, the nearest first, by a beam search through the levels."""
+        lists, rest = np.zeros((len(vectors), 1), np.int64), vectors[:, None].astype(np.float32)
+        row = np.arange(len(vectors))[:, None]
+        for centres in (level.astype(np.float32) for level in self.levels):
+            distances = squared_distances(rest.reshape(-1, vectors.shape[1]), centres).reshape(len(vectors), -1)
+            best = np.argpartition(distances, min(count, distances.shape[1]) - 1)[:, :count]
+            branch, centre = np.divmod(best[row, np.argsort(distances[row, best])], len(centres))
+            lists, rest = lists[row, branch] * len(centres) + centre, rest[row, branch] - centres[centre]
+        return lists
+
+    def lists_within(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """With one level: each vector's nearest list, and for each list whether the plane between is within reach."""
+        (centroids,) = self.levels
+        distances = squared_distances(vectors, centroids)
+        home = distances.argmin(axis=1)
+        apart = np.sqrt(np.maximum(squared_distances(centroids[home], centroids), 0))
+        return home, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * apart + 1e-9
+
+    def recall(self, vectors: np.ndarray, partners: np.ndarray, probes: int) -> float:
+        """The share of pairs in which one probes the nearest list of the other."""
+        own, other = (self.nearest_lists(side, probes) for side in (vectors, partners))
+        return float(((own == other[:, :1]) | (other == own[:, :1])).any(axis=1).mean())
+
+    def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's codes as a member of its list, and its distance from the point that they stand for."""
+        parts = _subspaces(vectors - self.centroids(home))
+        codes = np.stack([nearest(part, book) for part, book in zip(parts, self.codebooks)])
+        missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
+        return codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
 
     def coded_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
-        """Squared distances from coded members of one list to exact queries, summed from one table per subspace."""
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        for code, book, part in zip(codes.T, self.codebooks, _subspaces(queries - self.centroids[home])):
-            distances += squared_distances(book.astype(np.float32), part.astype(np.float32))[code]
+        """Squared distances from coded members of one list to queries, summed from one table per subspace."""
+        parts = _subspaces(queries - self.centroids(home))
+        own = np.take_along_axis((self.codebooks**2).sum(axis=2), codes.T, axis=1).sum(axis=0)
+        distances = own[:, None] + (parts**2).sum(axis=(0, 2))
+        for code, book, part in zip(codes.T, self.codebooks, -2 * parts):
+            distances += (book @ part.T)[code]
         return distances
 
 
-def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
-    return [vectors[:, first : first + SUBSPACE_WIDTH] for first in range(0, vectors.shape[1], SUBSPACE_WIDTH)]
+def _subspaces(vectors: np.ndarray) -> np.ndarray:
+    """For each subspace, the vectors' components in it. The last is filled up with zeros."""
+    padded = np.zeros((len(vectors), math.ceil(vectors.shape[1] / SUBSPACE_WIDTH) * SUBSPACE_WIDTH), np.float32)
+    padded[:, : vectors.shape[1]] = vectors
+    return np.ascontiguousarray(padded.reshape(len(vectors), -1, SUBSPACE_WIDTH).transpose(1, 0, 2))
