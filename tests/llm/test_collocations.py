@@ -79,4 +79,4 @@ def test_odd_rows(spark):
     rows += [(2, "￿ a. 😀 b. z c. " * 2, "ties"), (3, None, "wordless")]
     frame = documents(spark, rows, clashing=True).withColumns(dict.fromkeys(("phrase", "a", "rank", "n"), F.lit("x")))
     assert in_order(top_collocations(frame, Mining(min_count=2)).collect()) == plain_collocations(rows, Mining(3, 2))
-    assert top_collocations(documents(spark, [])).collect() == top_collocations(documents(spark, [None])).collect() == []
+    assert [top_collocations(documents(spark, rows)).count() for rows in ([], [None])] == [0, 0]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +38,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small, tmp_path):
 def test_empty_and_odd_tables_pass_all_stages(spark, tiny, tmp_path, rows):
     docs = documents(spark, rows, clashing=True).withColumn("n_chars", F.length("text").cast("long"))
     assert bool(staged(spark, docs.withColumn("doc_id", -1 - F.col("doc_id")), tiny, tmp_path)[-1]) == bool(rows)
+
+
+def test_what_each_stage_does_with_nulls_repeated_rows_and_a_very_long_text(spark, tmp_path):
+    # "zork" is a made-up insult.
+    rng = random.Random(2)
+    passage, long_text = prose(rng, 80), prose(rng, 60_000)
+    rows = [(at, prose(rng, 30) + " zork" * (at % 2)) for at in range(100)]
+    rows += [(200, None), (201, ""), *[(202, passage)] * 2, (None, f"{long_text} {passage}", None, None)]
+    spark.range(100).selectExpr("id AS doc_id", "id % 2 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    clean, distinct, cut, mix, pieces = staged(spark, docs, str(tmp_path), tmp_path)
+    harmless = list(range(0, 100, 2))
+    assert Counter(row.doc_id for row in clean) == Counter([*harmless, 200, 201, 202, 202, None])
+    assert Counter(row.doc_id for row in distinct) == Counter([*harmless, 200, 202, None])
+    texts = {row.doc_id: row.text for row in cut}
+    assert [texts[200], texts[202], texts[None]] == [None, passage, f"{long_text} "]
+    assert {row.doc_id for row in mix} == {*harmless, 202, None}
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)

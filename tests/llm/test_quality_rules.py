@@ -73,3 +73,10 @@ def test_without_labels_only_the_fixed_rules_reject(spark):
     judged = quality_rules.judge_quality(measured, forest).select("doc_id", "kept").collect()
     assert in_order(judged) == in_order([(None, True), (1, True), (1, True), (2, False)])
     assert quality_rules.judge_quality(quality_rules.with_statistics(documents(spark, [])), forest).collect() == []
+
+
+def test_input_columns_with_the_names_of_results_are_replaced(spark):
+    frame = documents(spark, ["one two"]).selectExpr("*", "'mine' AS n_words", "'mine' AS kept", "0 AS base_failed")
+    measured = quality_rules.with_statistics(frame)
+    forest = quality_rules.fit_quality_trees(measured, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
+    assert quality_rules.judge_quality(measured, forest).select("n_words", "base_failed", "kept").first() == (2, 1, 0)

@@ -24,7 +24,9 @@ def plain_counts(texts, pieces: dict[str, float]) -> list[int]:
 
 
 def found_counts(spark, texts, pieces) -> list[int]:
-    counted = count_tokens(documents(spark, texts, clashing=True), UnigramModel.from_pieces(pieces))
+    frame = documents(spark, texts, clashing=True).selectExpr("*", "'mine' AS n_tokens")
+    counted = count_tokens(frame, UnigramModel.from_pieces(pieces))
+    assert counted.columns == frame.columns
     return [row.n_tokens for row in counted.orderBy("doc_id").select("n_tokens").collect()]
 
 

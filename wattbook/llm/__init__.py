@@ -6,6 +6,7 @@ They share these rules:
 - Where an operator reads characters, bytes that are not valid UTF-8 count as replacement characters.
 - Ids are integers. They may be null or repeat: a null id sorts last, and rows that are equal in id and text get equal
   results.
+- An empty table gives a result without rows.
 - An operator that adds columns replaces input columns of the same name and leaves all others alone.
 """
 

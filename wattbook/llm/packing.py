@@ -58,7 +58,8 @@ def pack_documents(
     little-endian unsigned 32-bit integers. It lies at `offset` in the sequence `sequence_id`, which has room for `tier`
     tokens and belongs to `step`. All sequences are exactly full, except at most one of the shortest tier per pool.
 
-    A null or empty text is the end id alone. Every row is a document, so repeated rows are packed once each.
+    A null or empty text is the end id alone. Every row is a document, so repeated rows are packed once each. Documents
+    of equal length are ordered by a hash of their id and tokens. An empty table gives no rows.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or sequences_per_step < 1:
