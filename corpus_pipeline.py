@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns of `documents`.
+the last return the columns of `documents`, extra ones too. Texts of any length are taken whole, a null id sorts last,
+and an empty table passes every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,42 @@ from wattbook.llm.frames import Workspace
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the toxicity model on the labelled documents and drop all that it rejects."""
+    """Fit the toxicity model on the labelled documents and drop all that it rejects.
+
+    A null or empty text scores what the bias alone gives, and repeated rows share their verdict.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 200 bytes or more that stands earlier in the corpus too. Its first copy stays."""
+    """Cut every passage of 200 bytes or more that stands earlier in the corpus too. Its first copy stays.
+
+    Every row stays, even if nothing is left of its text. A null text stays null.
+    """
     return _recounted(repeats.remove_repeats(docs))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until each source has its share of the words. A repeat keeps its document's id."""
+    """Repeat and drop documents until each source has its share of the words. A repeat keeps its document's id.
+
+    Texts without words are left out, and a null source is a source of its own.
+    """
     return _recounted(mixing.mix_sources(docs, queries.RECIPE))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document in a training sequence, with its token ids."""
+    """One row per piece of a document in a training sequence, with its token ids.
+
+    Each copy of a repeated document has pieces of its own, and a null or empty text is the end id alone.
+    """
     return queries.training_pieces(docs)
 
 
