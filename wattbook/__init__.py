@@ -1,3 +1,3 @@
 """Hourly electricity demand and generation on Spark: landing, validation, revisions, metrics and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,13 +3,14 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of
 from wattbook.operators.revisions import changed_rows, in_shards, merge
 from wattbook.plans.runs import log
 from wattbook.schemas import Dataset
+from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
 from wattbook.sources.tables import PATCH, MonthlyTable
 
@@ -66,11 +67,12 @@ def merge_changes(
 def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     """Merge rows that are converted already, one per key, into the dataset's table.
 
-    They are scanned several times, so they should be stored rows rather than a costly plan.
+    They are computed once, into the shared folder, and measured on the way.
     """
-    before = store.table_of(dataset).read()
-    months, count = incoming.agg(F.collect_set(month_of("period_utc")), F.count("*")).first()
-    merged = merge_changes(store, dataset, incoming, months, count)
+    before, observation = store.table_of(dataset).read(), Observation()
+    figures = F.collect_set(month_of("period_utc")).alias("months"), F.count("*").alias("count")
+    incoming = materialize(incoming.observe(observation, *figures), "converted")
+    merged = merge_changes(store, dataset, incoming, **observation.get)
     log.info("%s: %d rows written", dataset.table.name, merged.rows_written)
     return Upsert(merged.rows_written, merge(before, incoming, dataset).drop("stored_mwh"))
 

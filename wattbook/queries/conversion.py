@@ -13,7 +13,6 @@ from wattbook.plans.history import write_history
 from wattbook.plans.upsert import upsert
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
 from wattbook.sources.inputs import Inputs, Tables, open_tables
-from wattbook.sources.scratch import materialize
 from wattbook.sources.store import Store
 
 
@@ -90,5 +89,4 @@ def _converted(inputs: Inputs, dataset: Dataset) -> DataFrame:
 
 
 def _upserted(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    incoming = materialize(_converted(Inputs(spark, folder), dataset), "converted")
-    return upsert(Store.scratch(spark, base=folder), dataset, incoming).table
+    return upsert(Store.scratch(spark, base=folder), dataset, _converted(Inputs(spark, folder), dataset)).table

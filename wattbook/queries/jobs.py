@@ -24,7 +24,7 @@ from wattbook.queries.reporting import question_answers
 from wattbook.schemas import DATASETS, DEMAND, FUELMIX, Dataset
 from wattbook.session import concurrently
 from wattbook.sources.inputs import Inputs
-from wattbook.sources.scratch import materialize, scratch_folder, temporary_table
+from wattbook.sources.scratch import materialize, scratch_folder
 from wattbook.sources.store import Store
 
 # Which months had the highest demand, and how did wind do in them?
@@ -133,8 +133,7 @@ def answers_from_store(spark: SparkSession, folder: str) -> DataFrame:
         return question_answers(spark, store.with_inputs(folder)).select(F.lit(state).alias("state"), "*")
 
     def merge_feed(dataset: Dataset) -> None:
-        with temporary_table(convert(inputs.feed(dataset), dataset), "converted") as incoming:
-            upsert(store, dataset, incoming)
+        upsert(store, dataset, convert(inputs.feed(dataset), dataset))
 
     derive(store)
     derived = answers("derived")

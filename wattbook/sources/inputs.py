@@ -38,7 +38,8 @@ def read_parquet(spark: SparkSession, spec: TableSpec, *paths: str, **options: s
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it disappear."""
-    return spark.createDataFrame([], schema).limit(0)
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS nothing) LIMIT 0")
 
 
 def literal_rows(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
