@@ -4,20 +4,24 @@ All counts come from one table of merged stripes (see `stripes`). Its entries ar
 frequencies of their parts, and its maxima tell which candidates are mostly the beginning of a longer one.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.llm.frames import Workspace
+from wattbook.llm.frames import Workspace, broadcast_if_within
 from wattbook.llm.stripes import SHARD_ENTRIES, frequent_stripes
 from wattbook.session import shuffle_partitions
 
 UNKNOWN_LANGUAGE = "und"
+MAX_BROADCAST_LANGUAGES = 100_000
 
 # In millionths, rounded down. Decimals keep it exact for counts below 10^16.
 SCORE = "(CAST(a AS DECIMAL(16)) * a * 1000000) DIV (CAST(l AS DECIMAL(18)) * r)"
 
+_PARTS_THAT_MEET = 8
+
 
 @dataclass(frozen=True)
 class Mining:
@@ -46,17 +50,15 @@ def top_collocations(
 ) -> DataFrame:
     """Each language's first rows of `collocations`, with their `rank` from 1.
 
-    They go by falling score, then by falling count, then by the phrase's bytes. A language is ranked in many parts
-    first, so no task sorts all its phrases.
+    They go by falling score, then by falling count, then by the phrase's bytes. A language is ranked in many parts,
+    whose leaders meet a few parts at a time, so no task sorts all its phrases.
     """
-
-    def leaders(rows: DataFrame, *group: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= mining.top)
-
     scored = collocations(documents, mining, text_column, language_column, shard_entries)
-    parts = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), shuffle_partitions(documents.sparkSession)))
-    ranked = leaders(leaders(parts, "lang", "part"), "lang")
+    rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    ranked = scored
+    for level in range(math.ceil(math.log(shuffle_partitions(documents.sparkSession), _PARTS_THAT_MEET)), -1, -1):
+        parts = ranked.withColumn("part", F.pmod(F.xxhash64("phrase"), _PARTS_THAT_MEET**level))
+        ranked = parts.withColumn("rank", rank).where(F.col("rank") <= mining.top)
     return ranked.select("lang", F.col("rank").cast("long"), *scored.columns[1:])
 
 
@@ -93,8 +95,8 @@ def collocations(
         cuts = _cuts(candidates.join(subsumed, ["lang", "phrase"], "left_anti"))
         counted = cuts.join(part("first", l="total"), ["lang", "first"]).join(part("rest", r="total"), ["lang", "rest"])
         weakest = F.min(F.struct(F.expr(SCORE).alias("score"), "cut", "l", "r")).alias("weakest")
-        scored = work.table(counted.groupBy("lang", "phrase", "a").agg(weakest))
-        sized = scored.join(part("nothing", n="total").where(F.col("nothing") == ""), "lang")
+        sizes = broadcast_if_within(parts.where("part = ''").selectExpr("lang", "total AS n"), MAX_BROADCAST_LANGUAGES)
+        sized = counted.groupBy("lang", "phrase", "a").agg(weakest).join(sizes, "lang")
         return work.result(sized.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
 
 
