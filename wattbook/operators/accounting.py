@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.functions.variants import json_string, member, with_json
 from wattbook.functions.wire import parse_hour, parsed_once
-from wattbook.operators.documents import document_readings, file_verdicts
+from wattbook.operators.documents import document_readings, is_document
 from wattbook.operators.revisions import winner
 from wattbook.operators.validation import READING_KEY
 from wattbook.policy import DEMAND_KIND
@@ -20,13 +20,16 @@ def landing_audit(
     """Per landed file, how many elements are stored, superseded, pending, quarantined or rejects still pending.
 
     `stored` is both hourly tables in long form. Only each key's winner and the distinct rejects are looked up; the
-    other elements are superseded.
+    other elements are superseded. A file's first reading also speaks for the file, so each is parsed once.
     """
-    readings, rejected = document_readings(files), F.isnotnull("raw")
-    own_file = F.when(rejected, F.col("file_name"))
-    condensed = readings.groupBy(*READING_KEY, "raw", own_file).agg(winner(readings), F.count("*").alias("elements"))
-    kept = [*READING_KEY, "raw", "winner.file_name", "winner.fetched_at", "winner.mwh", "elements"]
-    candidates = materialize(condensed.select(kept), "audit")
+    rejected, verdict = F.isnotnull("raw"), F.when(F.col("is_row"), "ok").otherwise(F.col("reason"))
+    roles = F.array(F.lit(None), F.struct("file_name", "row_count", verdict.alias("verdict")))
+    own_roles = F.slice(roles, 1, F.when(F.col("position") > 0, 1).otherwise(2))
+    readings = document_readings(files).withColumn("file", F.explode(own_roles))
+    grouped = readings.groupBy(*READING_KEY, "raw", F.when(rejected, F.col("file_name")), "file")
+    kept = [*READING_KEY, "raw", "winner.file_name", "winner.fetched_at", "winner.mwh", "elements", "file"]
+    condensed = materialize(grouped.agg(winner(readings), F.count("*").alias("elements")).select(kept), "audit")
+    candidates, verdicts = condensed.where("file IS NULL"), condensed.where("file IS NOT NULL").select("file.*")
 
     mwh, stamp, held = F.col("mwh"), F.col("fetched_at"), F.col("held")
     flags = F.when(F.col("dataset") == DEMAND.name, rules.demand(mwh)).otherwise(rules.generation(mwh, F.col("kind")))
@@ -46,7 +49,9 @@ def landing_audit(
     )
     superseded = F.coalesce(F.col("row_count") - sum(map(F.col, counted)), F.lit(0)).alias("rows_superseded")
     absorbed = (F.col("rows_pending") + F.col("rejects_pending") == 0).alias("absorbed")
-    accounted = file_verdicts(files).join(counts, "file_name", "left").fillna(0, counted)
+    named = files.where(is_document()).select("file_name", F.substring_index("file_name", "_", 1).alias("dataset"))
+    judged = named.join(verdicts, "file_name", "left").fillna({"verdict": "ok"})
+    accounted = judged.join(counts, "file_name", "left").fillna(0, counted)
     return accounted.select("file_name", "dataset", "verdict", counted[0], superseded, *counted[1:], absorbed)
 
 

@@ -76,7 +76,7 @@ def checked_elements(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
 
 
 def document_readings(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """One reading per element, with its `file_name`, and one rejected reading at position -1 per bad file."""
+    """One reading per element, with its file's name and `row_count`, and a reject at position -1 per bad file."""
     checked = checked_elements(files, datasets)
     verdict, no_object = F.col("verdict"), F.isnull("fields")
     bad_file = verdict != "ok"
@@ -86,6 +86,7 @@ def document_readings(files: DataFrame, datasets: Sequence[Dataset] = DATASETS)
         "dataset",
         F.coalesce("fetched_at", F.lit("")).alias("fetched_at"),
         "file_name",
+        "row_count",
         F.coalesce("row_index", F.lit(-1)).alias("position"),
         (~bad_file).alias("is_row"),
         "valid",
@@ -120,9 +121,10 @@ def _elements(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     guarded = F.try_parse_json(F.when(has_fragile_number("body"), numbers_as_strings("body")))
     spellings = F.coalesce(F.try_variant_get(guarded, f"$.{_DATA}", "array<variant>"), F.array().cast("array<variant>"))
     pairs = F.posexplode_outer(F.arrays_zip("data", spellings.alias("spelled"))).alias("row_index", "pair")
-    about = ["file_name", "dataset", "verdict", "fetched_at"]
+    about = ["file_name", "dataset", "verdict", "fetched_at", "row_count"]
     exploded = (
         documents.where((F.col("verdict") != "ok") | (F.array_size("data") > 0))
+        .withColumn("row_count", F.array_size("data"))
         .select(*about, pairs)
         .select(*about, "row_index", F.col("pair.data").alias("element"), "pair.spelled")
     )

@@ -32,18 +32,13 @@ def field_drift(files: DataFrame) -> DataFrame:
     itself = F.array(F.struct(F.lit("").alias("below"), F.col("json_type").alias("type")))
     fields = counted.select("*", F.inline(F.concat(itself, _inner_fields("nested"))))
     is_read = F.isnull("key") | F.array_contains(F.array_append(_required(), STAND_IN_FIELD), F.col("key"))
-    return (
-        fields.groupBy(
-            "dataset",
-            F.coalesce(F.concat(F.lit("/"), escaped, "below"), F.lit("")).alias("field_path"),
-            F.col("type").alias("json_type"),
-        ).agg(
-            *(F.sum(name).alias(name) for name in ("elements", "rejected")),
-            F.count_distinct("file_name").alias("files"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.bool_and(~is_read | (F.col("below") != "")).alias("dropped"),
-        )
+    path = F.coalesce(F.concat(F.lit("/"), escaped, "below"), F.lit(""))
+    return fields.groupBy("dataset", path.alias("field_path"), F.col("type").alias("json_type")).agg(
+        *(F.sum(name).alias(name) for name in ("elements", "rejected")),
+        F.count_distinct("file_name").alias("files"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.bool_and(~is_read | (F.col("below") != "")).alias("dropped"),
     )
 
 

@@ -26,7 +26,7 @@ def land_pages(store: Store, pages: DataFrame) -> DataFrame:
         best = F.max(F.struct("passed", *INGESTED_PAGES.values)).alias("best")
         known = verdicts.select(INGESTED_PAGES.columns).unionByName(earlier).groupBy(*API_PAGES.key).agg(best)
         fetches = materialize(fetch_status(known.select(*API_PAGES.key, "best.*")), "fetches")
-        store.bronze.land_pages(bronze_documents(once_each(pages, verdicts), fetches))
+        store.bronze.land_pages(bronze_documents(store.bronze.not_landed(once_each(pages, verdicts)), fetches))
         seen.append_new(verdicts)
     return fetches
 

@@ -80,6 +80,10 @@ def is_bundle() -> Column:
     return F.col("path").startswith("pages/")
 
 
+def _fetch_day() -> Column:
+    return F.coalesce(stamp_day("fetched_at").cast("string"), F.lit("undated"))
+
+
 class Archive:
     """Packed documents under their original names. Each addition becomes visible whole or not at all."""
 
@@ -135,16 +139,19 @@ class Bronze:
     def pages(self) -> DataFrame:
         return self._bundles(folders.matching(self.spark, self.pages_folder))
 
+    def not_landed(self, pages: DataFrame) -> DataFrame:
+        """The fetched pages that are not here yet, under any label. Only the days of their fetches are searched."""
+        if not folders.exists(self.spark, self.pages_folder):
+            return pages
+        days = ",".join(pages.agg(F.collect_set(_fetch_day())).first()[0])
+        landed = self._bundles(folders.matching(self.spark, f"{self.pages_folder}/*/*/*/fetch_day={{{days}}}"))
+        return pages.join(landed, list(API_PAGES.key), "left_anti")
+
     def land_pages(self, documents: DataFrame) -> None:
-        """Add the pages that are not here yet, under any label. Only the days of their fetches are searched."""
-        day = F.coalesce(stamp_day("fetched_at").cast("string"), F.lit("undated"))
-        documents = documents.withColumn("fetch_day", day).drop("fetched_at")
-        if folders.exists(self.spark, self.pages_folder):
-            days = ",".join(documents.agg(F.collect_set("fetch_day")).first()[0])
-            landed = self._bundles(folders.matching(self.spark, f"{self.pages_folder}/*/*/*/fetch_day={{{days}}}"))
-            documents = documents.join(landed, list(API_PAGES.key), "left_anti")
+        """Add documents to today's arrival folder."""
         today = f"{self.pages_folder}/{arrival_folder(utc_now().date())}"
-        documents.write.mode("append").partitionBy("fetch_day").json(today, compression="gzip")
+        by_day = documents.withColumn("fetch_day", _fetch_day()).drop("fetched_at")
+        by_day.write.mode("append").partitionBy("fetch_day").json(today, compression="gzip")
 
     def land_rows(self, rows: DataFrame, run_id: str) -> str:
         """Land a run's labelled wire rows and return their folder. A run that has landed does not land again."""
