@@ -159,14 +159,15 @@ def pack(*columns: np.ndarray) -> bytes:
     table = np.stack(columns).astype("<i8", copy=False)
     width = max(1, (int(table.view("<u8").max(initial=0)).bit_length() + 7) // 8)
     planes = table.view(np.uint8).reshape(*table.shape, 8)[:, :, :width].transpose(0, 2, 1)
-    return np.array(planes.shape, "<u4").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return np.array(planes.shape, "<u4").tobytes() + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     count, width, length = np.frombuffer(packed, "<u4", 3).tolist()
     planes = np.frombuffer(pa.decompress(packed[12:], count * width * length, "zstd"), np.uint8)
     table = np.zeros((count, length, 8), np.uint8)
-    table[:, :, :width] = planes.reshape(count, width, length).transpose(0, 2, 1)
+    for weight in range(width):
+        table[:, :, weight] = planes.reshape(count, width, length)[:, weight]
     return table.view("<i8")[:, :, 0]
 
 

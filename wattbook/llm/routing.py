@@ -63,13 +63,13 @@ def rows_by(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[tuple[tupl
     return groupby(rows, lambda row: tuple(row[name] for name in key))
 
 
-def buffered(blocks: Iterator[Records]) -> Iterator[Records]:
-    """The same records, about RECORDS_AT_ONCE at a time."""
+def buffered(blocks: Iterator[Records], limit: int = RECORDS_AT_ONCE) -> Iterator[Records]:
+    """The same records, about `limit` at a time."""
     held, size = [], 0
     for block in blocks:
         held.append(block)
         size += len(block[0])
-        if size >= RECORDS_AT_ONCE:
+        if size >= limit:
             yield [np.concatenate(column) for column in zip(*held)]
             held, size = [], 0
     if held:
@@ -86,4 +86,4 @@ def _hop(produce: Producer, codec: Codec, span: int, batches: Iterator[pa.Record
 
 def _refilled(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     for _, rows in rows_by(batches, "slot"):
-        yield from buffered(codec.unpack(row["parts"]) for row in rows)
+        yield from buffered((codec.unpack(row["parts"]) for row in rows), 3 * RECORDS_AT_ONCE)
