@@ -69,15 +69,16 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
 
 
 def changed_rows(stored: DataFrame, incoming: DataFrame, dataset: Dataset, run_id: str | None = None) -> DataFrame:
-    """The rows of a batch that a merge writes, `in_shards`, given the stored rows with their lineage.
+    """The rows of a batch that a merge writes, `in_shards`, given all layers of the stored rows with their lineage.
 
     `revalued_in` stays as stored, and is null for a new key or value. Rows that an earlier attempt of the same run has
-    written are among them, so that a retry counts them. One shuffle both pairs the rows and lays them out for writing.
+    written are among them, so that a retry counts them. One shuffle overlays the layers, pairs the rows and lays them
+    out for writing.
     """
     key, mwh, run = dataset.table.key, dataset.measure, F.lit(run_id).cast("string")
-    held = stored.select(*key, F.struct(*dataset.table.values, "revalued_in", "run_id").alias("held"))
+    held = stored.select(*key, "batch_no", F.struct(*dataset.table.values, "revalued_in", "run_id").alias("held"))
     both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True))
-    stored_first = Window.partitionBy("_shard", *key).orderBy("incoming_fetched_at")
+    stored_first = Window.partitionBy("_shard", *key).orderBy(F.asc_nulls_last("batch_no"))
     pairs = both.withColumn("held", F.lag("held").over(stored_first)).select("*", "held.*")
     unchanged = F.when(F.col(mwh) == F.col(f"incoming_{mwh}"), F.col("revalued_in"))
     applied = apply_incoming(pairs.withColumn("revalued_in", unchanged), dataset)
@@ -126,7 +127,7 @@ def apply_incoming(pairs: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def is_written() -> Column:
-    return F.col("action").isin(*WRITING_ACTIONS)
+    return F.expr(f"action IN {WRITING_ACTIONS}")
 
 
 def long_form(table: DataFrame, dataset: Dataset) -> DataFrame:

@@ -52,7 +52,7 @@ def merge_changes(
     if not months:
         return Merged()
     table, key = store.table_of(dataset), list(dataset.table.key)
-    stored = table.read_with_lineage(months)
+    stored = table.read_all_layers(months)
     if count <= SMALL_BATCH_ROWS:
         stored = stored.join(incoming.select(key), key, "left_semi")
     draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id), PATCH)

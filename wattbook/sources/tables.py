@@ -90,7 +90,17 @@ class MonthlyTable:
 
     def read_with_lineage(self, months: Collection[int] | None = None) -> DataFrame:
         """Like `read`, with the LINEAGE columns. Rows that are written again with them outdate nothing."""
-        return with_defaults(self._rows(months), self.spec).fillna(0, ["batch_no", "revalued_in"])
+        return self._filled(self._rows(months))
+
+    def read_all_layers(self, months: Collection[int]) -> DataFrame:
+        """Like `read_with_lineage`, as a plain scan: a key may have several rows, of which the last batch's counts."""
+        versions = self._current_versions()
+        layers = self._layers(versions)
+        rows = self._scan(*(path for month in months for path in layers.get(month, ()) if path))
+        on_base = [month for month in months if layers.get(month, [None])[0] is None]
+        if on_base and self._shows_base(versions):
+            rows = rows.union(self._scan(self.base).where(in_months(on_base)))
+        return self._filled(rows)
 
     def revalued_since(self, batch: int) -> DataFrame:
         """`region` and `period_utc` of the rows that later batches added or revalued. Older files are not read."""
@@ -164,6 +174,9 @@ class MonthlyTable:
             parts.append(self._scan(*(paths[0] for month, paths in layers.items() if month not in patched)))
         return reduce(DataFrame.unionByName, parts)
 
+    def _filled(self, rows: DataFrame) -> DataFrame:
+        return with_defaults(rows, self.spec).fillna(0, ["batch_no", "revalued_in"])
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows in no order, brought together by month and sorted. Spark splits a month that is too large."""
         by_month = rows.withColumn("month", self.month).hint("rebalance", "month")
