@@ -29,7 +29,8 @@ TEXT_BYTES_PER_TASK = 16 << 20
 _POOL_BYTES = 24 << 20
 _ROW_BYTES = 128
 _PIECE_SCHEMA = (
-    "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, tier int, step long"
+    "id long, start long, length long, ids binary, doc_tokens long, "
+    "sequence_id long, offset long, tier int, step long, copy_id long"
 )
 
 
@@ -58,8 +59,9 @@ def pack_documents(
     little-endian unsigned 32-bit integers. It lies at `offset` in the sequence `sequence_id`, which has room for `tier`
     tokens and belongs to `step`. All sequences are exactly full, except at most one of the shortest tier per pool.
 
-    A null or empty text is the end id alone. Every row is a document, so repeated rows are packed once each. Documents
-    of equal length are ordered by a hash of their id and tokens. An empty table gives no rows.
+    A null or empty text is the end id alone. Every row is a document, so repeated rows are packed once each, and the
+    pieces of one row share a `copy_id` that no other row has. Documents of equal length are ordered by a hash of their
+    id and tokens. An empty table gives no rows.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or sequences_per_step < 1:
@@ -70,10 +72,11 @@ def pack_documents(
     dealt = tokenized.repartition(math.ceil(size / text_bytes_per_task)).sortWithinPartitions(F.xxhash64("id", "ids"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 32
+        next_id = next_copy = TaskContext.get().partitionId() << 32
         for pool in _pools(batches):
-            pieces = _packed(pool, encoder.id_type, end_id, tiers, sequences_per_step, next_id)
-            next_id = pieces["sequence_id"][-1].as_py() + 1
+            numbered = pool.append_column("copy_id", pa.array(next_copy + np.arange(len(pool))))
+            pieces = _packed(numbered, encoder.id_type, end_id, tiers, sequences_per_step, next_id)
+            next_id, next_copy = pieces["sequence_id"][-1].as_py() + 1, next_copy + len(pool)
             yield from portions([pieces], "ids", 4 << 20)
 
     return dealt.mapInArrow(pack, _PIECE_SCHEMA).withColumnRenamed("id", id_column)
@@ -191,5 +194,6 @@ def _packed(pool: pa.RecordBatch, id_type: str, end_id: int, tiers, per_step: in
             "offset": before[:-1] - before[offsets_of(counts)[sequence]],
             "tier": np.array(tier_of, np.int32)[sequence],
             "step": first_id + np.array(step_of)[sequence],
+            "copy_id": pool["copy_id"].take(document),
         }
     )

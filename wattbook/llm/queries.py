@@ -52,7 +52,7 @@ def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -
     """The packed pieces of the documents, each with the CRC-32 of its ids."""
     encoder = Encoder.from_file(tokenizer_path(PACKING_VOCABULARY, tokenizer_folder))
     pieces = packing.pack_documents(documents, encoder, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
-    placed = ["doc_tokens", "sequence_id", "offset", "tier", "step"]
+    placed = ["doc_tokens", "sequence_id", "offset", "tier", "step", "copy_id"]
     return pieces.select("doc_id", "start", "length", "ids_crc32", *placed, "ids")
 
 
