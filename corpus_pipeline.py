@@ -47,7 +47,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document in a training sequence, with its token ids.
 
-    Each copy of a repeated document has pieces of its own, and a null or empty text is the end id alone.
+    Each copy of a repeated document has pieces of its own, under one `copy_id`. A null or empty text is the end id
+    alone.
     """
     return queries.training_pieces(docs)
 
