@@ -80,5 +80,20 @@ def test_null_and_repeated_ids(spark):
     assert in_order(kept.collect()) == in_order((*row, "en", "web", *["mine"] * len(CLASHING)) for row in expected)
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, simhash.MAX_BROADCAST_KEYS])
+def test_a_group_with_a_third_of_the_rows_leaves_its_first(spark, max_broadcast_keys):
+    rng = random.Random(6)
+    texts = [prose(rng, 60) for _ in range(200)]
+    rows = [*enumerate(texts), *((200 + at, texts[50]) for at in range(100)), (3, texts[3]), (250, texts[50])]
+    kept = simhash.drop_near_duplicates(documents(spark, rows), max_broadcast_keys=max_broadcast_keys)
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(enumerate(texts))
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, capsys):
+    simhash.drop_near_duplicates(documents(spark, ["a b c d", "A B C D", "e f g h"])).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []

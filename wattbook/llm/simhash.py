@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from wattbook.llm.arrays import offsets_of, owners, ranges, run_offsets
 from wattbook.llm.batches import byte_view, columns, list_array, list_view, map_text, whole_groups
 from wattbook.llm.components import LINK_SCHEMA, spanning_links, with_component_ids
-from wattbook.llm.frames import ROW_KEY, Workspace, keyed, parts_of, row_key
+from wattbook.llm.frames import ROW_KEY, Workspace, broadcast_if_within, keyed, parts_of, row_key
 from wattbook.llm.words import between, spaced_words
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 TREE_SIZE = 4096
+MAX_BROADCAST_KEYS = 2_000_000
 
 _SHARD_SIZE = 128
 _MOST_KEY_BLOCKS = 4
@@ -55,8 +56,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits. Texts without words share fingerprint 0 and so one
     group. Repeated rows repeat in the result. A null id never names a group unless the group has no other.
     """
-    grouped = _grouped(documents, shingle_words, max_distance, id_column, text_column, tree_size)
-    return grouped.select(F.col("given_id").alias(id_column), "fingerprint", "component_id")
+    rows, groups = _grouped(documents, shingle_words, max_distance, id_column, text_column, tree_size)
+    return rows.join(groups, "fingerprint").select(F.col("given_id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -65,23 +66,38 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Exactly one row of each group of `near_duplicate_groups`: one with the smallest id, with all its columns."""
-    grouped = _grouped(documents, shingle_words, max_distance, id_column, text_column, TREE_SIZE)
-    with Workspace(documents.sparkSession, "simhash") as work:
-        firsts = work.result(grouped.groupBy("group").agg(F.min(F.struct(*ROW_KEY)).alias("key")).select("key.*"))
-    once_each = keyed(documents, id_column, text_column).dropDuplicates(ROW_KEY)
-    return once_each.join(firsts, ROW_KEY, "left_semi").select("row.*")
-
+    """Exactly one row of each group of `near_duplicate_groups`: one with the smallest id, with all its columns.
 
-def _grouped(documents, shingle_words, max_distance, id_column, text_column, tree_size) -> DataFrame:
+    While at most `max_broadcast_keys` documents go, their keys are broadcast and the texts stay where they are. Beyond
+    that the texts are shuffled once. An empty table gives no rows.
+    """
+    rows, groups = _grouped(documents, shingle_words, max_distance, id_column, text_column, TREE_SIZE)
+    with Workspace(documents.sparkSession, "simhash") as work:
+        keys = work.table(rows.groupBy("fingerprint", *ROW_KEY).agg(F.count("*").alias("copies")))
+        # Equal fingerprints are reduced to their first before the join, so a large group of copies is no hot key.
+        leaders = keys.groupBy("fingerprint").agg(F.min(F.struct(*ROW_KEY, "copies")).alias("key"))
+        firsts = leaders.join(groups, "fingerprint").groupBy("group").agg(F.min("key").alias("key"))
+        firsts = work.result(firsts.select("key.*"))
+        unsettled = work.result(keys.join(firsts.where("copies = 1"), ROW_KEY, "left_anti").select(ROW_KEY))
+    given, repeated = keyed(documents, id_column, text_column), firsts.where("copies > 1").select(ROW_KEY)
+    kept = given.join(broadcast_if_within(unsettled, max_broadcast_keys), ROW_KEY, "left_anti")
+    if not repeated.isEmpty():
+        copies = given.join(broadcast_if_within(repeated, max_broadcast_keys), ROW_KEY, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(ROW_KEY))
+    return kept.select("row.*")
+
+
+def _grouped(documents, shingle_words, max_distance, id_column, text_column, tree_size) -> tuple[DataFrame, DataFrame]:
+    """Each row's key and fingerprint, and each distinct fingerprint's group."""
     with Workspace(documents.sparkSession, "simhash") as work:
         own = [F.col(id_column).alias("given_id"), fingerprint(text_column, shingle_words).alias("fingerprint")]
         rows = work.result(documents.select(*row_key(id_column, text_column), *own))
         nodes = work.table(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("given_id").alias("first_id")))
         links = hamming_links(nodes.select("node"), max_distance, work, tree_size)
         groups = work.result(with_component_ids(nodes, links, work).withColumnRenamed("node", "fingerprint"))
-    return rows.join(groups, "fingerprint")
+    return rows, groups
 
 
 def hamming_links(nodes: DataFrame, radius: int, work: Workspace, tree_size: int = TREE_SIZE) -> DataFrame:
