@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattbook import policy
 from wattbook.functions.clock import utc_now
@@ -27,7 +28,7 @@ from wattbook.plans.report import current_edition, publish_report
 from wattbook.plans.runs import Run
 from wattbook.plans.transform import transform
 from wattbook.queries.catalog import read_only_queries, summary
-from wattbook.schemas import API_PAGES, DATASETS, DEMAND, Dataset
+from wattbook.schemas import API_PAGES, DATASETS, DEMAND, TAKEN_FILES, Dataset
 from wattbook.session import session_builder
 from wattbook.sources import folders
 from wattbook.sources.bronze import Archive, Bronze
@@ -36,8 +37,8 @@ from wattbook.sources.inputs import Inputs, table_path
 from wattbook.sources.store import Store
 from wattbook.streaming import monitors, readers
 from wattbook.streaming import tables as table_streams
-from wattbook.streaming.arrivals import Watch
-from wattbook.streaming.batches import StreamOptions
+from wattbook.streaming.arrivals import Watch, lateness
+from wattbook.streaming.batches import Source, StreamOptions
 
 EXIT_STOPPED_EARLY = 1
 EXIT_REFUSED = 2
@@ -99,11 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--first", type=_hour, required=True, help="first UTC hour, YYYY-MM-DDTHH")
     load.add_argument("--last", type=_hour, required=True, help="last UTC hour, included")
 
-    stream = command("stream", _stream)
+    grace = _option("--grace-days", type=int, default=Watch.grace_days, help="until an arrival folder closes")
+    command("late-files", _late_files, grace)
+    stream = command("stream", _stream, grace)
     stream.add_argument("job", nargs="?", default="documents", choices=_STREAMS, help="default: %(default)s")
     stream.add_argument("--inputs", help="folder whose tables are folders that files arrive in; not for documents")
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and stop)")
-    stream.add_argument("--grace-days", type=int, default=Watch.grace_days, help="until an arrival folder closes")
+    stream.add_argument("--by-arrival", action="store_true", help="list only the open arrival folders of --inputs")
     stream.add_argument("--sweep-every", type=int, metavar="N", help="list closed folders too in every Nth batch")
 
     rebuild = command("rebuild", _rebuild)
@@ -186,6 +189,13 @@ def _stream(store: Store, args: Namespace) -> None:
     _STREAMS[args.job](store, _arrivals(store, args), StreamOptions(args.every, args.code_version)).awaitTermination()
 
 
+def _late_files(store: Store, args: Namespace) -> None:
+    """Show, for each stream, the files that came after their arrival folder had closed, those furthest behind first."""
+    for taken in store.logs:
+        if taken.spec is TAKEN_FILES:
+            _show(lateness(taken, Watch(args.grace_days)).where("late").orderBy(F.desc("days_behind"), "path"))
+
+
 def _rebuild(store: Store, args: Namespace) -> None:
     """Replace the tables with what a landing zone alone gives."""
     loads.rebuild(store, Bronze(store.spark, args.bronze) if args.bronze else store.bronze, _run(args))
@@ -288,14 +298,19 @@ def _open_store(spark: SparkSession, args: Namespace) -> Store:
     return store
 
 
-def _arrivals(store: Store, args: Namespace) -> DataFrame | Watch:
+def _arrivals(store: Store, args: Namespace) -> Source | Watch:
+    watch, datasets = Watch(args.grace_days, args.sweep_every), [DEMAND] if args.job == "daily-demand" else DATASETS
     if args.job == "documents":
-        return Watch(args.grace_days, args.sweep_every)
+        return watch
     if not args.inputs:
         raise ValueError(f"the {args.job} stream needs --inputs")
     if args.job == "fetch-progress":
+        if args.by_arrival:
+            return readers.watched_pages(args.inputs, watch)
         return readers.table_stream(store.spark, API_PAGES, table_path(args.inputs, API_PAGES))
-    return readers.input_feeds_stream(store.spark, args.inputs, [DEMAND] if args.job == "daily-demand" else DATASETS)
+    if args.by_arrival:
+        return readers.watched_feeds(args.inputs, datasets, watch)
+    return readers.input_feeds_stream(store.spark, args.inputs, datasets)
 
 
 def _option(flag: str, **settings) -> argparse.ArgumentParser:

@@ -168,7 +168,15 @@ FETCH_PROGRESS = _table(
     expected_rows="long",
     status="string",
 )
-TAKEN_FILES = _table("taken_files", ("path",), path="string", file_name="string", arrived="date", run_id="string")
+TAKEN_FILES = _table(
+    "taken_files",
+    ("path",),
+    path="string",
+    file_name="string",
+    arrived="date",
+    run_id="string",
+    days_behind="integer",
+)
 REFETCH_WINDOWS = _table(
     "refetch_windows",
     ("dataset", "region", "first_hour"),

@@ -25,7 +25,7 @@ from wattbook.session import shuffle_partitions
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
 from wattbook.sources.inputs import no_rows, read_parquet, tuned_for
-from wattbook.sources.listing import Storage, arrival_day, arrival_folder, arrow_uri, decoded, list_files
+from wattbook.sources.listing import Storage, arrival_folder, arrow_uri, decoded, list_arrivals, list_files
 
 BUNDLE_SCHEMA = "file_name string, run_id string, page_no int, key_removed boolean, body string, dataset string"
 ROWS_SCHEMA = (
@@ -126,8 +126,7 @@ class Bronze:
 
         Arrival folders before `open_from` are left out.
         """
-        listed = list_files(self.spark, self.root, ("files/", "pages/"), open_from).where(is_bundle() | is_document())
-        return listed.withColumn("arrived", arrival_day(F.substr("path", F.instr("path", "/") + 1)))
+        return list_arrivals(self.spark, self.root, ("files/", "pages/"), open_from).where(is_bundle() | is_document())
 
     def opened(self, loose: DataFrame, count: int, bundles: Sequence[str]) -> DataFrame:
         """The documents in some of `landed_files`: a frame of `count` loose ones, and the paths of bundles."""

@@ -113,6 +113,12 @@ def list_files(
     return paths.withColumn("file_name", F.url_decode(F.substring_index("path", "/", -1)))
 
 
+def list_arrivals(spark: SparkSession, folder: str, tops: Sequence[str], open_from: date | None = None) -> DataFrame:
+    """`list_files` below direct subfolders, with the day on which each file `arrived` if its folder tells."""
+    below_top = F.substr("path", F.instr("path", "/") + 1)
+    return list_files(spark, folder, tops, open_from).withColumn("arrived", arrival_day(below_top))
+
+
 def _shown(names: Names, folder: str) -> Iterator[str]:
     return (quote(name, errors="surrogateescape") for name in names(decoded(folder)) if name[0] not in "_.")
 

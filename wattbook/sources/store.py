@@ -38,7 +38,7 @@ class Store:
         self.row_sightings = self._log(schemas.ROW_SIGHTINGS, day_of_writing)
         self.page_verdicts = self._log(schemas.PAGE_VERDICTS, day_of_writing)
         self.fetch_progress = self._log(schemas.FETCH_PROGRESS, day_of_writing)
-        self.taken_files = LogTable(spark, schemas.TAKEN_FILES, f"{self.checkpoint_folder('documents')}/taken", arrival)
+        self.taken_files = self.taken_by("documents")
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -67,7 +67,9 @@ class Store:
 
     @property
     def logs(self) -> list[LogTable]:
-        return [table for table in vars(self).values() if isinstance(table, LogTable)]
+        watched = folders.matching(self.spark, self.checkpoint_folder("*-watched"))
+        taken = [self.taken_by(path.rpartition("/")[2]) for path in watched]
+        return [table for table in vars(self).values() if isinstance(table, LogTable)] + taken
 
     def table_of(self, dataset: Dataset) -> MonthlyTable:
         return self.demand if dataset is schemas.DEMAND else self.fuelmix
@@ -76,6 +78,10 @@ class Store:
         """A stream's progress is kept beside the tables that it describes."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def taken_by(self, stream_name: str) -> LogTable:
+        """The log of the files that a stream has found in arrival folders."""
+        return LogTable(self.spark, schemas.TAKEN_FILES, f"{self.checkpoint_folder(stream_name)}/taken", arrival)
+
     def _monthly(self, spec: TableSpec) -> MonthlyTable:
         return MonthlyTable(self.spark, spec, f"{self.root}/{spec.name}", self._base_of(spec))
 

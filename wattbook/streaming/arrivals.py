@@ -1,19 +1,28 @@
-"""Finding what is new in a landing zone, at a cost that follows the last days' arrivals and not its history.
+"""Finding what is new in a stream's input, at a cost that follows the last days' arrivals and not its history.
 
-Spark's file stream would list the whole zone for every batch, keep every name in memory and miss empty files. Here a
+Spark's file stream would list all of it for every batch, keep every name in memory and miss empty files. Here a
 batch lists only the folders that are still open, and joins their names with a log of those that it has taken, which is
 kept by arrival day as well. The first open day is the stream's high-water mark. Both lie in its checkpoint folder.
 """
 
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import utc_now
+from wattbook.schemas import TableSpec
 from wattbook.sources import folders
 from wattbook.sources.bronze import is_bundle
+from wattbook.sources.inputs import read_parquet, table_path, tuned_for
+from wattbook.sources.listing import decoded, list_arrivals
+from wattbook.sources.logs import Days, LogTable
 from wattbook.sources.store import Store
 
 
@@ -36,12 +45,24 @@ class Watch:
         return self.sweep_every is not None and batch_no % self.sweep_every == 0
 
 
-class Arrivals:
-    """What the documents stream has taken from a store's landing zone, and which folders it still lists."""
+@dataclass(frozen=True)
+class WatchedTables:
+    """Tables of an input folder whose Parquet files come in arrival folders: `<name>.parquet/YYYY/MM/DD/`.
+
+    `shapes` brings each table's rows into the columns that the stream's job takes.
+    """
+
+    folder: str
+    shapes: Mapping[TableSpec, Callable[[DataFrame], DataFrame]]
+    watch: Watch = Watch()
 
-    def __init__(self, store: Store, grace_days: int):
-        self.spark, self.bronze, self.taken = store.spark, store.bronze, store.taken_files
-        self.grace, self._mark = timedelta(days=grace_days), f"{self.taken.folder}/_OPEN_FROM"
+
+class Intake(ABC):
+    """What a stream has `taken` from its input, and which arrival folders it still lists."""
+
+    def __init__(self, taken: LogTable, grace_days: int):
+        self.spark, self.taken = taken.spark, taken
+        self.grace, self._mark = timedelta(days=grace_days), f"{taken.folder}/_OPEN_FROM"
 
     def open_from(self) -> date | None:
         """The first day whose folder is still listed. A mark that is missing or was cut short leaves all open."""
@@ -55,24 +76,95 @@ class Arrivals:
         folders.write_note(self.spark, self._mark, "")
 
     def take(self, run_id: str) -> DataFrame | None:
-        """`file_name` and `body` of the documents that are new, if there are any.
+        """The contents of the files that are new, if there are any.
 
         Their paths are logged under the run's id before any is opened, so a retry gets the same ones.
         """
-        open_from = self.open_from()
+        open_from, scanned = self.open_from(), self._is_scanned()
         own, taken = F.col("run_id") == run_id, self.taken.rows_of(days := self.taken.days(open_from))
-        bundle = F.when(is_bundle(), F.col("path"))
-        figures = F.count_if(~is_bundle()).alias("files"), F.collect_list(bundle).alias("bundles")
-        files, bundles = taken.where(own).agg(*figures).first() if days else (0, [])
-        if not files and not bundles:
-            new = self.bronze.landed_files(open_from).join(taken, "path", "left_anti")
-            found = self.taken.append(self.taken.gathered(new.withColumn("run_id", F.lit(run_id))), *figures)
-            files, bundles, taken = found["files"], found["bundles"], self.taken.rows_of(self.taken.days(open_from))
-        return self.bronze.opened(taken.where(own & ~is_bundle()), files, bundles) if files or bundles else None
+        figures = F.count_if(~scanned).alias("files"), F.collect_list(F.when(scanned, F.col("path"))).alias("paths")
+        files, paths = taken.where(own).agg(*figures).first() if days else (0, [])
+        if not files and not paths:
+            behind = F.greatest(F.date_diff(F.lit(_newest(days)).cast("date"), "arrived"), F.lit(0))
+            new = self._listed(open_from).join(taken, "path", "left_anti")
+            claimed = new.withColumns({"run_id": F.lit(run_id), "days_behind": behind})
+            found = self.taken.append(self.taken.gathered(claimed), *figures)
+            files, paths, taken = found["files"], found["paths"], self.taken.rows_of(self.taken.days(open_from))
+        return self._opened(taken.where(own & ~scanned), files, paths) if files or paths else None
 
     def close_old_folders(self) -> None:
         """Move the mark, once everything that was taken has been stored."""
-        open_from, today = self.open_from(), utc_now().date()
-        newest = max((day for day in self.taken.days(open_from) if day and day <= today), default=date.min)
-        if newest - (open_from or date.min) > self.grace:
+        open_from = self.open_from()
+        newest = _newest(self.taken.days(open_from))
+        if newest and newest - (open_from or date.min) > self.grace:
             folders.write_note(self.spark, self._mark, (newest - self.grace).isoformat())
+
+    @abstractmethod
+    def _listed(self, open_from: date | None) -> DataFrame:
+        """`path`, `file_name` and `arrived` of the files outside the closed folders."""
+
+    @abstractmethod
+    def _is_scanned(self) -> Column:
+        """Whether a file holds many rows and goes to one of Spark's readers, which has to be told its path."""
+
+    @abstractmethod
+    def _opened(self, loose: DataFrame, count: int, paths: Sequence[str]) -> DataFrame:
+        """The contents of `count` loose files and of the scanned files at `paths`."""
+
+
+class Arrivals(Intake):
+    """The documents of a store's landing zone, as `file_name` and `body`."""
+
+    def __init__(self, store: Store, grace_days: int):
+        super().__init__(store.taken_files, grace_days)
+        self.bronze = store.bronze
+
+    def _listed(self, open_from: date | None) -> DataFrame:
+        return self.bronze.landed_files(open_from)
+
+    def _is_scanned(self) -> Column:
+        return is_bundle()
+
+    def _opened(self, loose: DataFrame, count: int, paths: Sequence[str]) -> DataFrame:
+        return self.bronze.opened(loose, count, paths)
+
+
+class TableArrivals(Intake):
+    """The rows of watched tables. The tables share one mark, so their folders close together."""
+
+    def __init__(self, taken: LogTable, tables: WatchedTables):
+        super().__init__(taken, tables.watch.grace_days)
+        self.tables = tables
+        self._specs = {f"{table_path('', spec)[1:]}/": spec for spec in tables.shapes}
+
+    def _listed(self, open_from: date | None) -> DataFrame:
+        return list_arrivals(self.spark, self.tables.folder, list(self._specs), open_from)
+
+    def _is_scanned(self) -> Column:
+        return F.lit(True)
+
+    def _opened(self, loose: DataFrame, count: int, paths: Sequence[str]) -> DataFrame:
+        def rows(top: str, spec: TableSpec) -> DataFrame:
+            own = (f"{self.tables.folder}/{decoded(path)}" for path in paths if path.startswith(top))
+            return self.tables.shapes[spec](read_parquet(tuned_for(self.spark, spec), spec, *map(_literal, own)))
+
+        return reduce(DataFrame.unionByName, starmap(rows, self._specs.items()))
+
+
+def lateness(taken: LogTable, watch: Watch = Watch()) -> DataFrame:
+    """Every file that a stream has taken, with the run that took it and whether it was `late`.
+
+    `days_behind` is how much older its arrival folder was than the newest one taken before. Beyond the days of grace
+    that folder had closed, and only a sweep found the file. So the greatest value is the grace that would have done.
+    """
+    return taken.read().withColumn("late", F.col("days_behind") > watch.grace_days)
+
+
+def _newest(days: Days) -> date | None:
+    today = utc_now().date()
+    return max((day for day in days if day and day <= today), default=None)
+
+
+def _literal(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

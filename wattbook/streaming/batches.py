@@ -11,6 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wattbook.plans.runs import Run, dated_id
 from wattbook.sources import folders
 from wattbook.sources.store import Store
+from wattbook.streaming.arrivals import Intake, TableArrivals, Watch, WatchedTables
+from wattbook.streaming.readers import ticks
+
+# Any of Spark's streams, or tables whose new files are found by their arrival folders.
+Source = DataFrame | WatchedTables
 
 
 @dataclass(frozen=True)
@@ -29,13 +34,18 @@ class BatchRun(Run):
     batch_no: int = 0
 
 
-def start_batches(
-    store: Store, name: str, stream: DataFrame, handle: Callable[[DataFrame, BatchRun], object], options: StreamOptions
-) -> StreamingQuery:
+Handler = Callable[[DataFrame, BatchRun], object]
+
+
+def start_batches(store: Store, name: str, stream: Source, handle: Handler, options: StreamOptions) -> StreamingQuery:
     """Start or resume the stream `name` of a store.
 
-    A batch's run id has the time at which Spark first planned it, so a retry gets the same.
+    A batch's run id has the time at which Spark first planned it, so a retry gets the same. Watched tables have a
+    checkpoint of their own, `<name>-watched`, because their progress is not that of Spark's file source.
     """
+    if isinstance(stream, WatchedTables):
+        intake = TableArrivals(store.taken_by(watched := f"{name}-watched"), stream)
+        return start_intake(store, watched, intake, stream.watch, handle, options)
     checkpoint = store.checkpoint_folder(name)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
@@ -46,3 +56,18 @@ def start_batches(
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
+
+
+def start_intake(
+    store: Store, name: str, intake: Intake, watch: Watch, handle: Handler, options: StreamOptions
+) -> StreamingQuery:
+    """Start or resume a stream that looks for its new files itself. A batch that finds none is not handled."""
+
+    def on_tick(_: DataFrame, run: BatchRun) -> None:
+        if watch.sweeps(run.batch_no):
+            intake.reopen()
+        if (new := intake.take(run.run_id)) is not None:
+            handle(new, run)
+        intake.close_old_folders()
+
+    return start_batches(store, name, ticks(store.spark), on_tick, options)

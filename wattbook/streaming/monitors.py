@@ -12,7 +12,7 @@ from wattbook.plans.runs import Run
 from wattbook.schemas import DEMAND, FETCH_PROGRESS, ROW_SIGHTINGS
 from wattbook.session import cached
 from wattbook.sources.store import Store
-from wattbook.streaming.batches import CATCH_UP, StreamOptions, start_batches
+from wattbook.streaming.batches import CATCH_UP, Source, StreamOptions, start_batches
 
 _OUTCOMES = ("received", "rejected", "flagged")
 
@@ -32,7 +32,7 @@ def row_sightings(rows: DataFrame, rules: FlagRules = CURRENT_RULES) -> DataFram
     )
 
 
-def stream_reject_rate(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def stream_reject_rate(store: Store, rows: Source, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Record each batch of wire rows for `reject_rates`."""
     sightings = store.row_sightings
     return start_batches(store, "reject-rate", rows, lambda batch, _: sightings.append(row_sightings(batch)), options)
@@ -49,7 +49,7 @@ def reject_rates(store: Store) -> DataFrame:
     )
 
 
-def stream_fetch_progress(store: Store, pages: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def stream_fetch_progress(store: Store, pages: Source, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep each page's verdict, and after every batch add the new status of the fetches that it has pages of.
 
     A repeated page or a retried batch only adds copies of entries, which both logs' readers ignore.

@@ -1,14 +1,15 @@
 """Folders as streams. Every file that appears is picked up once, however old its modification time is."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from wattbook.schemas import DATASETS, Dataset, TableSpec
+from wattbook.schemas import API_PAGES, DATASETS, Dataset, TableSpec
 from wattbook.session import with_few_listing_tasks
 from wattbook.sources.inputs import table_path, tuned_for, wire_rows
+from wattbook.streaming.arrivals import Watch, WatchedTables
 
 # By default Spark ignores files that are a week older than the newest, which would drop a restored backlog.
 _ANY_AGE = "36500d"
@@ -30,6 +31,16 @@ def input_feeds_stream(spark: SparkSession, folder: str, datasets: Sequence[Data
     return reduce(DataFrame.unionByName, feeds)
 
 
+def watched_feeds(folder: str, datasets: Sequence[Dataset] = DATASETS, watch: Watch = Watch()) -> WatchedTables:
+    """Like `input_feeds_stream`, but a batch lists only the arrival folders that are still open."""
+    return WatchedTables(str(folder), {each.feed: partial(wire_rows, dataset=each) for each in datasets}, watch)
+
+
+def watched_pages(folder: str, watch: Watch = Watch()) -> WatchedTables:
+    """An input folder's fetched pages, found by their arrival folders."""
+    return WatchedTables(str(folder), {API_PAGES: lambda pages: pages}, watch)
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """One row for every trigger, for a stream that looks for its input itself."""
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -17,8 +17,7 @@ from wattbook.schemas import DEMAND, Dataset
 from wattbook.sources import folders
 from wattbook.sources.store import Store
 from wattbook.streaming.arrivals import Arrivals, Watch
-from wattbook.streaming.batches import CATCH_UP, BatchRun, StreamOptions, start_batches
-from wattbook.streaming.readers import ticks
+from wattbook.streaming.batches import CATCH_UP, Source, StreamOptions, start_batches, start_intake
 
 
 def stream_documents(store: Store, watch: Watch = Watch(), options: StreamOptions = CATCH_UP) -> StreamingQuery:
@@ -26,20 +25,15 @@ def stream_documents(store: Store, watch: Watch = Watch(), options: StreamOption
 
     A loose file must appear whole, by a rename. Each is taken once, empty ones too. An idle batch logs nothing.
     """
-    arrivals = Arrivals(store, watch.grace_days)
     folders.create(store.spark, store.bronze.files_folder)
 
-    def handle(_: DataFrame, run: BatchRun) -> None:
-        if watch.sweeps(run.batch_no):
-            arrivals.reopen()
-        if (files := arrivals.take(run.run_id)) is not None:
-            transform(store, run, files=files)
-        arrivals.close_old_folders()
+    def handle(files: DataFrame, run: Run) -> None:
+        transform(store, run, files=files)
 
-    return start_batches(store, "documents", ticks(store.spark), handle, options)
+    return start_intake(store, "documents", Arrivals(store, watch.grace_days), watch, handle, options)
 
 
-def stream_rows(store: Store, rows: DataFrame, dataset: Dataset, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def stream_rows(store: Store, rows: Source, dataset: Dataset, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge one dataset's wire rows into its table and quarantine the invalid ones."""
 
     def handle(batch: DataFrame, run: Run) -> None:
@@ -48,7 +42,7 @@ def stream_rows(store: Store, rows: DataFrame, dataset: Dataset, options: Stream
     return start_batches(store, f"{dataset.name}-rows", rows, handle, options)
 
 
-def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def stream_metrics(store: Store, rows: Source, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge both datasets' wire rows and keep the metrics current. One query takes both, so there is one writer."""
 
     def handle(batch: DataFrame, run: Run) -> None:
@@ -58,7 +52,7 @@ def stream_metrics(store: Store, rows: DataFrame, options: StreamOptions = CATCH
     return start_batches(store, "metrics", rows, handle, options)
 
 
-def stream_daily_demand(store: Store, rows: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def stream_daily_demand(store: Store, rows: Source, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge demand rows and keep each region's daily mean and peak current."""
 
     def handle(batch: DataFrame, run: Run) -> None:
