@@ -68,6 +68,8 @@ def test_a_batch_that_stopped_gets_the_same_files_and_newer_ones_follow(spark, s
 def test_the_command_follows_a_fetch_over_two_arrival_days(spark, store, tmp_path):
     command = ["stream", "fetch-progress", "--by-arrival", "--store", store.root, "--inputs", str(tmp_path)]
     for page_no, status in enumerate(["partial", "complete"]):
-        deliver(tmp_path, API_PAGES, f"2024/11/1{page_no}/a", page_row(page_body([element(page_no)], "2"), page_no))
+        body = page_body([element(page_no)], "2")
+        pages = (page_row(body, page_no, run_id) for run_id in ("20241110T230000-a", "no date"))
+        deliver(tmp_path, API_PAGES, f"2024/11/1{page_no}/a", *pages)
         assert main(command, spark) == 0
-        assert tuples(monitors.fetch_progress(store), "pages", "status") == [(page_no + 1, status)]
+        assert tuples(monitors.fetch_progress(store), "pages", "status") == [(page_no + 1, status)] * 2

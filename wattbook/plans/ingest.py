@@ -10,6 +10,7 @@ from wattbook.operators.pages import bronze_documents, fetch_status, once_each,
 from wattbook.operators.selection import LoadWindow, labelled_rows
 from wattbook.plans.runs import Run, record, record_ingests
 from wattbook.schemas import API_PAGES, DATASETS, INGESTED_PAGES, Dataset
+from wattbook.sources.logs import day_set
 from wattbook.sources.scratch import materialize, temporary_table
 from wattbook.sources.store import Store
 
@@ -18,16 +19,17 @@ def land_pages(store: Store, pages: DataFrame) -> DataFrame:
     """Land the pages of every fetch that was not aborted, without the secret. Returns their runs' fetches, rated.
 
     A run's pages may come in several goes, so it is judged on all that the store has seen of it. A page lands once, and
-    keeps the label that it had then.
+    keeps the label that it had then. Only the days in the runs' ids are searched for their earlier pages.
     """
     seen = store.ingested_pages
     with temporary_table(page_verdicts(pages), "verdicts") as verdicts:
-        earlier = seen.read().join(verdicts, "run_id", "left_semi")
+        days = verdicts.agg(day_set(seen.day())).first().days if seen.days() else []
+        earlier = seen.rows_of([day for (day,) in days]).join(verdicts, "run_id", "left_semi")
         best = F.max(F.struct("passed", *INGESTED_PAGES.values)).alias("best")
         known = verdicts.select(INGESTED_PAGES.columns).unionByName(earlier).groupBy(*API_PAGES.key).agg(best)
         fetches = materialize(fetch_status(known.select(*API_PAGES.key, "best.*")), "fetches")
         store.bronze.land_pages(bronze_documents(store.bronze.not_landed(once_each(pages, verdicts)), fetches))
-        seen.append_new(verdicts)
+        seen.append(verdicts.join(earlier, list(INGESTED_PAGES.key), "left_anti"))
     return fetches
 
 

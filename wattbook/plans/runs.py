@@ -4,19 +4,23 @@ import json
 import logging
 import secrets
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import utc_now
 from wattbook.sources.inputs import literal_rows
+from wattbook.sources.logs import run_day
 from wattbook.sources.store import Store
 
 COUNTERS = ("rows_received", "rows_valid", "rows_quarantined", "rows_upserted", "api_calls")
 
 _ID_TIME = "%Y%m%dT%H%M%S"
 
+# A fetcher may write its local time into a run id, and that can be a day ahead of the ledger's.
+_CLOCK_LEAD = timedelta(days=1)
+
 log = logging.getLogger("wattbook")
 
 
@@ -60,9 +64,19 @@ def record(store: Store, run: Run, started: datetime, *entries: dict) -> None:
 
 
 def record_ingests(store: Store, runs: DataFrame, started: datetime, code_version: str) -> None:
-    """Log a frame of ingest runs' totals, but for those that the ledger shows with the same totals already."""
+    """Log a frame of ingest runs' totals, but for those that the ledger shows with the same totals already.
+
+    The ledger is searched from the day before the earliest in the runs' ids, or whole if one of them names no day.
+    """
     totals = ["run_id", "stage", "rows_received", "api_calls"]
-    store.ledger.append(_ledger_rows(runs.join(store.ledger.read(), totals, "left_anti"), started, code_version))
+    logged = store.ledger.read(_first_day(runs, started.date()) if store.ledger.days() else None)
+    store.ledger.append(_ledger_rows(runs.join(logged, totals, "left_anti"), started, code_version))
+
+
+def _first_day(runs: DataFrame, today: date) -> date | None:
+    """The first day on which any of the runs can have been logged. An id that is dated in the future tells nothing."""
+    first, all_dated = runs.agg(F.min(run_day()), F.bool_and((run_day() <= today).eqNullSafe(True))).first()
+    return first - _CLOCK_LEAD if all_dated and first > date.min else None
 
 
 def _ledger_rows(entries: DataFrame, started: datetime, code_version: str) -> DataFrame:

@@ -45,6 +45,17 @@ def start_day() -> Column:
     return day_of("started_at")
 
 
+def run_day() -> Column:
+    """The day in a run id that begins `YYYYMMDDT`, or null. All rows of a run share it, whenever they are written."""
+    parts = F.regexp_extract("run_id", r"\A(\d{8})T", 1)
+    return stamp_day(F.regexp_replace(parts, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"))
+
+
+def day_set(day: Column) -> Column:
+    """An aggregate of the distinct days, each in a struct so that a null one counts too."""
+    return F.collect_set(F.struct(day.alias("day"))).alias("days")
+
+
 def arrival() -> Column:
     return F.col("arrived")
 
@@ -186,14 +197,17 @@ class LogTable:
 class Ledger(LogTable):
     """The log of runs. A run's pages may be ingested in several goes, and its last ingest row then stands for all."""
 
-    def read(self) -> DataFrame:
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows. With `since`, the folders of earlier days are left out; no run that began later has rows there."""
         if not folders.exists(self.spark, self.folder):
             return super().read()
+        appended = self.appended(since and self.days(since))
         is_ingest, last_first = F.col("stage").isin(*INGEST_STAGES), [F.desc("started_at"), F.desc("api_calls")]
         place = F.row_number().over(Window.partitionBy("run_id").orderBy(*last_first))
-        latest = self.appended().where(is_ingest).withColumn("place", place).where("place = 1").drop("place")
+        latest = appended.where(is_ingest).withColumn("place", place).where("place = 1").drop("place")
         restated = latest.select(F.col("run_id").alias("restated"))
-        others = super().read().join(restated, is_ingest & (F.col("run_id") == F.col("restated")), "left_anti")
+        replaced = is_ingest & (F.col("run_id") == F.col("restated"))
+        others = self._on_base(appended).join(restated, replaced, "left_anti")
         return others.unionByName(latest)
 
 

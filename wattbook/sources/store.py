@@ -10,7 +10,7 @@ from wattbook.session import tuned
 from wattbook.sources import folders
 from wattbook.sources.bronze import Bronze
 from wattbook.sources.inputs import Inputs, table_path
-from wattbook.sources.logs import Ledger, LogTable, arrival, day_of_writing, fetch_day, start_day
+from wattbook.sources.logs import Ledger, LogTable, arrival, day_of_writing, fetch_day, run_day, start_day
 from wattbook.sources.scratch import scratch_folder
 from wattbook.sources.tables import DerivedTable, MonthlyTable, WholeTable
 
@@ -34,9 +34,9 @@ class Store:
         self.refetch_windows = WholeTable(spark, schemas.REFETCH_WINDOWS, f"{root}/refetch_windows")
         self.quarantine = self._log(schemas.QUARANTINE, fetch_day, self._base_of(schemas.QUARANTINE))
         self.ledger = self._log(schemas.RUN_LEDGER, start_day, self._base_of(schemas.RUN_LEDGER), Ledger)
-        self.ingested_pages = self._log(schemas.INGESTED_PAGES, day_of_writing)
+        self.ingested_pages = self._log(schemas.INGESTED_PAGES, run_day)
         self.row_sightings = self._log(schemas.ROW_SIGHTINGS, day_of_writing)
-        self.page_verdicts = self._log(schemas.PAGE_VERDICTS, day_of_writing)
+        self.page_verdicts = self._log(schemas.PAGE_VERDICTS, run_day)
         self.fetch_progress = self._log(schemas.FETCH_PROGRESS, day_of_writing)
         self.taken_files = self.taken_by("documents")
 

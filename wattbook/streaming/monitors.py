@@ -11,6 +11,7 @@ from wattbook.operators.validation import check_wire_rows
 from wattbook.plans.runs import Run
 from wattbook.schemas import DEMAND, FETCH_PROGRESS, ROW_SIGHTINGS
 from wattbook.session import cached
+from wattbook.sources.logs import day_set
 from wattbook.sources.store import Store
 from wattbook.streaming.batches import CATCH_UP, Source, StreamOptions, start_batches
 
@@ -58,8 +59,10 @@ def stream_fetch_progress(store: Store, pages: Source, options: StreamOptions =
 
     def handle(batch: DataFrame, _: Run) -> None:
         with cached(page_verdicts(batch)) as verdicts:
-            runs = seen.append(verdicts, F.min("run_id").alias("first"), F.max("run_id").alias("last"))
-            same_runs = seen.read().where(F.col("run_id").between(runs["first"], runs["last"]))
+            bounds = F.min("run_id").alias("first"), F.max("run_id").alias("last")
+            runs = seen.append(verdicts, *bounds, day_set(seen.day()))
+            same_days = seen.rows_of([day for (day,) in runs["days"]])
+            same_runs = same_days.where(F.col("run_id").between(runs["first"], runs["last"]))
             so_far = same_runs.join(verdicts.select(FETCH_KEY).distinct(), FETCH_KEY, "left_semi").distinct()
             progress.append(fetch_status(so_far))
 
