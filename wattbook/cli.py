@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes' (default: catch up and stop)")
     stream.add_argument("--by-arrival", action="store_true", help="list only the open arrival folders of --inputs")
     stream.add_argument("--sweep-every", type=int, metavar="N", help="list closed folders too in every Nth batch")
+    stream.add_argument("--files-at-once", type=int, default=Watch.files_at_once, help="in a portion of a backlog")
 
     rebuild = command("rebuild", _rebuild)
     rebuild.add_argument("--bronze", help="landing zone to read (default: the store's own)")
@@ -299,7 +300,8 @@ def _open_store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _arrivals(store: Store, args: Namespace) -> Source | Watch:
-    watch, datasets = Watch(args.grace_days, args.sweep_every), [DEMAND] if args.job == "daily-demand" else DATASETS
+    watch = Watch(args.grace_days, args.sweep_every, args.files_at_once)
+    datasets = [DEMAND] if args.job == "daily-demand" else DATASETS
     if args.job == "documents":
         return watch
     if not args.inputs:

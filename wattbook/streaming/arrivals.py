@@ -3,11 +3,14 @@
 Spark's file stream would list all of it for every batch, keep every name in memory and miss empty files. Here a
 batch lists only the folders that are still open, and joins their names with a log of those that it has taken, which is
 kept by arrival day as well. The first open day is the stream's high-water mark. Both lie in its checkpoint folder.
+
+A large backlog is stored in portions, oldest first, so neither memory nor the work that a stop undoes grows with it.
 """
 
+import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -32,14 +35,18 @@ class Watch:
 
     A folder closes once files have been taken from one that is more than `grace_days` newer. A date in the future
     closes nothing, and files outside arrival folders are listed every time. Every `sweep_every`-th batch lists all.
+    A batch with more than `files_at_once` new files stores them in portions of that size.
     """
 
     grace_days: int = 2
     sweep_every: int | None = None
+    files_at_once: int = 100_000
 
     def __post_init__(self) -> None:
         if self.grace_days < 0 or self.sweep_every is not None and self.sweep_every < 1:
             raise ValueError("the days of grace cannot be negative, and sweeps are at least one batch apart")
+        if self.files_at_once < 1:
+            raise ValueError("a portion holds at least one file")
 
     def sweeps(self, batch_no: int) -> bool:
         return self.sweep_every is not None and batch_no % self.sweep_every == 0
@@ -63,6 +70,7 @@ class Intake(ABC):
     def __init__(self, taken: LogTable, grace_days: int):
         self.spark, self.taken = taken.spark, taken
         self.grace, self._mark = timedelta(days=grace_days), f"{taken.folder}/_OPEN_FROM"
+        self._progress = f"{taken.folder}/_STORED_UNTIL"
 
     def open_from(self) -> date | None:
         """The first day whose folder is still listed. A mark that is missing or was cut short leaves all open."""
@@ -75,22 +83,18 @@ class Intake(ABC):
         """Leave all folders open until a batch has ended, however often it has to be tried."""
         folders.write_note(self.spark, self._mark, "")
 
-    def take(self, run_id: str) -> DataFrame | None:
-        """The contents of the files that are new, if there are any.
+    def take(self, run_id: str, files_at_once: int) -> Iterator[tuple[str, DataFrame]]:
+        """The contents of the files that are new, in portions, each with a run id of its own.
 
-        Their paths are logged under the run's id before any is opened, so a retry gets the same ones.
+        Their paths are logged under the run's id before any is opened, so a retry gets the same ones. A portion counts
+        as stored once the next is asked for, and a retry goes on after it.
         """
-        open_from, scanned = self.open_from(), self._is_scanned()
-        own, taken = F.col("run_id") == run_id, self.taken.rows_of(days := self.taken.days(open_from))
-        figures = F.count_if(~scanned).alias("files"), F.collect_list(F.when(scanned, F.col("path"))).alias("paths")
-        files, paths = taken.where(own).agg(*figures).first() if days else (0, [])
-        if not files and not paths:
-            behind = F.greatest(F.date_diff(F.lit(_newest(days)).cast("date"), "arrived"), F.lit(0))
-            new = self._listed(open_from).join(taken, "path", "left_anti")
-            claimed = new.withColumns({"run_id": F.lit(run_id), "days_behind": behind})
-            found = self.taken.append(self.taken.gathered(claimed), *figures)
-            files, paths, taken = found["files"], found["paths"], self.taken.rows_of(self.taken.days(open_from))
-        return self._opened(taken.where(own & ~scanned), files, paths) if files or paths else None
+        claimed, files, scanned = self._claim(run_id)
+        if files > files_at_once:
+            yield from self._portions(claimed, run_id, files_at_once)
+        elif files:
+            paths = [path for (path,) in claimed.where(self._is_scanned()).select("path").collect()] if scanned else []
+            yield run_id, self._opened(claimed.where(~self._is_scanned()), files - scanned, paths)
 
     def close_old_folders(self) -> None:
         """Move the mark, once everything that was taken has been stored."""
@@ -99,6 +103,41 @@ class Intake(ABC):
         if newest and newest - (open_from or date.min) > self.grace:
             folders.write_note(self.spark, self._mark, (newest - self.grace).isoformat())
 
+    def _claim(self, run_id: str) -> tuple[DataFrame, int, int]:
+        """The run's rows of the log, which its first attempt adds; their number; and that of the scanned files."""
+        open_from = self.open_from()
+        own, taken = F.col("run_id") == run_id, self.taken.rows_of(days := self.taken.days(open_from))
+        count_scanned = F.count_if(self._is_scanned()).alias("scanned")
+        files, scanned = taken.where(own).agg(F.count("*"), count_scanned).first() if days else (0, 0)
+        if not files:
+            behind = F.greatest(F.date_diff(F.lit(_newest(days)).cast("date"), "arrived"), F.lit(0))
+            new = self._listed(open_from).join(taken, "path", "left_anti")
+            claimed = new.withColumns({"run_id": F.lit(run_id), "days_behind": behind})
+            found = self.taken.append(self.taken.gathered(claimed), count_scanned)
+            files, scanned, taken = found["rows"], found["scanned"], self.taken.rows_of(self.taken.days(open_from))
+        return taken.where(own), files, scanned
+
+    def _portions(self, claimed: DataFrame, run_id: str, size: int) -> Iterator[tuple[str, DataFrame]]:
+        """Files take their turn by arrival day and then by path. Those outside arrival folders come last."""
+        scanned, turn = self._is_scanned(), F.concat_ws(" ", F.col("arrived").cast("string"), "path")
+        figures = F.max(turn), F.count_if(~scanned), F.collect_list(F.when(scanned, F.col("path")))
+        number, stored_until = self._progress_of(run_id)
+        while True:
+            waiting = claimed.where(turn > stored_until)
+            last, files, paths = waiting.orderBy(turn).limit(size).agg(*figures).first()
+            if last is None:
+                return
+            number, stored_until = number + 1, last
+            yield f"{run_id}-{number:06d}", self._opened(waiting.where(~scanned & (turn <= last)), files, paths)
+            folders.write_note(self.spark, self._progress, json.dumps({run_id: [number, stored_until]}))
+
+    def _progress_of(self, run_id: str) -> tuple[int, str]:
+        """How many portions the run has stored, and the turn of their last file. A note cut short counts none."""
+        try:
+            return tuple(json.loads(folders.read_note(self.spark, self._progress))[run_id])
+        except (ValueError, KeyError):
+            return 0, ""
+
     @abstractmethod
     def _listed(self, open_from: date | None) -> DataFrame:
         """`path`, `file_name` and `arrived` of the files outside the closed folders."""

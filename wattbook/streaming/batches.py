@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -66,8 +66,8 @@ def start_intake(
     def on_tick(_: DataFrame, run: BatchRun) -> None:
         if watch.sweeps(run.batch_no):
             intake.reopen()
-        if (new := intake.take(run.run_id)) is not None:
-            handle(new, run)
+        for run_id, new in intake.take(run.run_id, watch.files_at_once):
+            handle(new, replace(run, run_id=run_id))
         intake.close_old_folders()
 
     return start_batches(store, name, ticks(store.spark), on_tick, options)
