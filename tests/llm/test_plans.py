@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order
-from wattbook.llm import quality_rules, queries
+from wattbook.llm import collocations, quality_rules, queries, spelling
 from wattbook.sources import scratch
 
 ON_DOCUMENTS = [
@@ -20,6 +20,7 @@ ON_DOCUMENTS = [
     queries.repeated_passages,
     queries.quality_verdicts,
     queries.document_token_counts,
+    queries.document_licenses,
 ]
 
 
@@ -40,8 +41,9 @@ def test_per_text_work_is_one_python_call_and_no_shuffle(spark, tiny, query):
     assert text.count("in_portions(") == 1 and not re.search("Exchange|BatchEvalPython", text)
 
 
-@pytest.mark.parametrize("query", ON_DOCUMENTS, ids=lambda query: query.__name__)
-def test_failed_tasks_and_invalid_bytes_lose_no_document(spark, tiny, monkeypatch, query):
+def unreliable(spark, texts: list[str]):
+    """Documents that end in invalid bytes, and whose every task fails once after it has handed over all its rows."""
+
     def fail_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -49,9 +51,22 @@ def test_failed_tasks_and_invalid_bytes_lose_no_document(spark, tiny, monkeypatc
 
     # The corrupted text is made up for the test.
     corrupted = F.lit(b"cut \xe2\x80 short \xff " * 30 + b"\xe2").cast("string")
-    frame = documents(spark, ["first", "second"]).withColumn("text", F.concat("text", corrupted)).coalesce(1)
-    labels = queries.read_table(spark, tiny, "labels")
-    tables = {"documents": frame.mapInArrow(fail_once, frame.schema), "labels": labels}
+    frame = documents(spark, texts).withColumn("text", F.concat("text", corrupted)).coalesce(1)
+    return frame.mapInArrow(fail_once, frame.schema)
+
+
+def test_failed_tasks_and_invalid_bytes_change_no_count_of_phrases_or_words(spark):
+    texts = unreliable(spark, ["letters, " * 25, "letter, " * 5])
+    assert ("cut \ufffd short", 60) in in_order(collocations.top_collocations(texts)["phrase", "a"].collect())
+    assert in_order(spelling.spelling_variants(texts)["word", "root", "n"].collect()) == [
+        ("letter", "letters", 5),
+        ("letters", "letters", 25),
+    ]
+
+
+@pytest.mark.parametrize("query", ON_DOCUMENTS, ids=lambda query: query.__name__)
+def test_failed_tasks_and_invalid_bytes_lose_no_document(spark, tiny, monkeypatch, query):
+    tables = {"documents": unreliable(spark, ["first", "second"]), "labels": queries.read_table(spark, tiny, "labels")}
     monkeypatch.setattr(queries, "read_table", lambda _, folder, name: tables[name])
     rows = [row for row in query(spark, tiny).collect() if row.asDict().get("start", 0) == 0]
     assert in_order(row[:1] for row in rows) == [(0,), (1,)]
