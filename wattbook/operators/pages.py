@@ -3,7 +3,8 @@
 A fetch is the pages of one `run_id` and `dataset`. Bodies are reduced to a few numbers before anything is ordered.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.json_text import has_fragile_number, numbers_as_strings, numbers_restored
@@ -17,11 +18,14 @@ FETCH_KEY = ["run_id", "dataset"]
 # Where the source echoes the caller's secret.
 SECRET_PATH = ("request", "params", "api_key")
 
+# Up to this many repeated pages, or unfinished fetches, are sent to the bodies. Beyond it the bodies are shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _RESPONSE_MARK = '"wattbook:response:7f3a9c1e"'
 
 
-def page_verdicts(pages: DataFrame) -> DataFrame:
-    """One row per distinct page, with the number of its `copies`.
+def page_verdicts(pages: DataFrame, *figures: Column) -> DataFrame:
+    """One row per distinct page, with the number of its `copies` and any other aggregates of them in `figures`.
 
     A page passes if `response.total` is a whole number and `response.data` lists objects.
     """
@@ -41,7 +45,21 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
         passed.alias("passed"),
         F.when(passed, F.col("claimed")).alias("total"),
         F.when(passed, F.array_size("objects")).cast("long").alias("row_count"),
-    ).agg(F.count("*").alias("copies"))
+    ).agg(F.count("*").alias("copies"), *figures)
+
+
+def with_origin(pages: DataFrame) -> DataFrame:
+    """Pages with their `origin`, a hash of their Parquet file and their row in it. It is null for any other source."""
+    try:
+        source = pages.metadataColumn("_metadata")
+        return pages.withColumn("origin", F.xxhash64(source["file_path"], source["row_index"]))
+    except AnalysisException:
+        return pages.withColumn("origin", F.lit(None).cast("long"))
+
+
+def traced_verdicts(pages: DataFrame) -> DataFrame:
+    """The verdicts of pages `with_origin`, with the number of their copies' `origins` and the `first_origin`."""
+    return page_verdicts(pages, F.count_distinct("origin").alias("origins"), F.min("origin").alias("first_origin"))
 
 
 def with_row_offset(verdicts: DataFrame) -> DataFrame:
@@ -86,6 +104,22 @@ def once_each(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.unionByName(copied.dropDuplicates(key))
 
 
+def first_copies(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row per page, given the `traced_verdicts`.
+
+    Where each copy has an origin of its own, a filter picks one, and the bodies are read once and not sorted.
+    Otherwise it takes `once_each`, which reads them twice.
+    """
+    key, first = list(API_PAGES.key), F.col("first_origin")
+    figures = F.sum("copies").alias("rows"), F.sum("origins").alias("origins"), F.min(first).alias("first_origin")
+    repeated = verdicts.groupBy(key).agg(*figures).where("rows > 1")
+    count, alike = repeated.agg(F.count("*"), F.count_if(F.col("origins") < F.col("rows"))).first()
+    if alike:
+        return once_each(pages, verdicts)
+    marked = pages.join(_broadcast_if_few(repeated.select(*key, first), count), key, "left")
+    return marked.where(first.isNull() | (first == F.col("origin"))).drop("first_origin")
+
+
 def scrubbed(pages: DataFrame) -> DataFrame:
     """Pages with `payload`, the body as compact JSON less the echoed secret, in place of `body`.
 
@@ -112,7 +146,7 @@ def bronze_documents(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     joined in, which keeps the other side of the join small.
     """
     unfinished = fetches.where(F.col("status") != "complete").select(*FETCH_KEY, "status")
-    rated = scrubbed(pages).join(unfinished, FETCH_KEY, "left")
+    rated = scrubbed(pages).join(_broadcast_if_few(unfinished, unfinished.count()), FETCH_KEY, "left")
     label = F.concat_ws("_", "window_label", "status")
     stamped = F.to_json(F.struct("fetched_at", label.alias("window")))
     return rated.where(~F.col("status").eqNullSafe("aborted")).select(
@@ -135,3 +169,8 @@ def describe_landed(landed: DataFrame) -> DataFrame:
         F.array_size(member("parsed", "payload.response.data", "array<boolean>")).cast("long").alias("row_count"),
         F.col("body").alias("document"),
     )
+
+
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Spark would go by the size of the table that the keys were filtered from, and shuffle the bodies too soon."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import utc_now
-from wattbook.operators.pages import bronze_documents, fetch_status, once_each, page_verdicts, run_totals
+from wattbook.operators.pages import (
+    bronze_documents,
+    fetch_status,
+    first_copies,
+    run_totals,
+    traced_verdicts,
+    with_origin,
+)
 from wattbook.operators.selection import LoadWindow, labelled_rows
 from wattbook.plans.runs import Run, record, record_ingests
 from wattbook.schemas import API_PAGES, DATASETS, INGESTED_PAGES, Dataset
@@ -21,14 +28,14 @@ def land_pages(store: Store, pages: DataFrame) -> DataFrame:
     A run's pages may come in several goes, so it is judged on all that the store has seen of it. A page lands once, and
     keeps the label that it had then. Only the days in the runs' ids are searched for their earlier pages.
     """
-    seen = store.ingested_pages
-    with temporary_table(page_verdicts(pages), "verdicts") as verdicts:
+    seen, pages = store.ingested_pages, with_origin(pages)
+    with temporary_table(traced_verdicts(pages), "verdicts") as verdicts:
         days = verdicts.agg(day_set(seen.day())).first().days if seen.days() else []
         earlier = seen.rows_of([day for (day,) in days]).join(verdicts, "run_id", "left_semi")
         best = F.max(F.struct("passed", *INGESTED_PAGES.values)).alias("best")
         known = verdicts.select(INGESTED_PAGES.columns).unionByName(earlier).groupBy(*API_PAGES.key).agg(best)
         fetches = materialize(fetch_status(known.select(*API_PAGES.key, "best.*")), "fetches")
-        store.bronze.land_pages(bronze_documents(store.bronze.not_landed(once_each(pages, verdicts)), fetches))
+        store.bronze.land_pages(bronze_documents(store.bronze.not_landed(first_copies(pages, verdicts)), fetches))
         seen.append(verdicts.join(earlier, list(INGESTED_PAGES.key), "left_anti"))
     return fetches
 
