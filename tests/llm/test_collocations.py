@@ -1,15 +1,19 @@
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lowered, documents, in_order, prose, sql_rows, word
-from wattbook.llm import queries, queries_sql
+from wattbook.llm import queries, queries_sql, stripes
 from wattbook.llm.collocations import SCORE, Mining, top_collocations
 from wattbook.llm.frames import Workspace
 from wattbook.llm.stripes import frequent_stripes
+from wattbook.session import shuffle_partitions
 
 
 def plain_collocations(rows: list[tuple], mining: Mining) -> list[tuple]:
@@ -62,12 +66,39 @@ def test_sliced_stripes_and_other_settings_equal_brute_force(spark, mining):
 def test_no_task_holds_all_words_after_a_very_common_prefix(spark):
     texts = documents(spark, [". ".join(f"of the {word(at * 50 + k)}" for k in range(50)) for at in range(100)])
     with Workspace(spark, "test") as work:
-        stripes = frequent_stripes(texts, 3, 1, work, shard_entries=256)
-        slices = stripes.where("prefix = 'of the '").select("total", F.size("next")).collect()
+        merged = frequent_stripes(texts, 3, 1, work, shard_entries=256)
+        slices = merged.where("prefix = 'of the '").select("total", F.size("next")).collect()
     assert sum(total for total, _ in slices) == sum(size for _, size in slices) == 5000
     assert max(size for _, size in slices) < 256
 
 
+def test_more_stripes_get_more_tasks_than_the_session_has_partitions(spark):
+    texts = documents(spark, [" ".join(word(at * 50 + k) for k in range(50)) for at in range(100)])
+    with Workspace(spark, "test") as work:
+        merged = frequent_stripes(texts, 2, 1, work, shard_entries=32)
+        assert len(merged.inputFiles()) > 2 * shuffle_partitions(spark)
+        assert merged.where("prefix != ''").agg(F.count_distinct("prefix"), F.sum("total")).first() == (5000, 5000)
+
+
+def test_a_phrase_from_every_portion_is_merged_in_bounded_memory_and_beyond_32_bits(monkeypatch):
+    def watched(parts, *least):
+        held.append(sum(len(part.counts) for part in parts))
+        return added(parts, *least)
+
+    held, added = [], stripes._added
+    monkeypatch.setattr(stripes, "_added", watched)
+    portion = stripes._Stripes.of(pa.record_batch({"lang": ["en"], "text": ["of the"]}), 2)
+    one_shard = stripes._Layout(1, 1, np.empty(0, np.int64), np.empty(0, np.int64))
+    bundles = [replace(portion, count=portion.count * 10**7).bundled(one_shard)] * 1000
+    (merged,) = stripes._merge(iter(bundles), least=10**10, shard_entries=10)
+    assert {row["prefix"]: (row["total"], row["next"]) for row in merged.to_pylist()} == {
+        b"": (2 * 10**10, []),
+        b"of ": (10**10, [(b"the", 10**10)]),
+        b"the ": (10**10, []),
+    }
+    assert max(held) < 25
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     cases = [(10**15 + 1, 10**15 + 1, 10**15 + 2), (3 * 10**9, 3 * 10**9, 3 * 10**9), (7, 10**17, 10**17)]
     scores = spark.createDataFrame(cases, "a long, l long, r long").select(F.expr(SCORE)).collect()

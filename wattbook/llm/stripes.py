@@ -5,14 +5,15 @@ stripe's sum is its prefix's frequency, its entries are those of the phrases one
 how much of the prefix one such phrase accounts for.
 
 Stripes cross the network once, many to a row. The few prefixes with too many next words for one task are found on a
-sample and sliced by next word. That sample only balances the load: every count is exact and covers all text.
+sample and sliced by next word. That sample only balances the load: every count is exact and covers all text. A very
+common phrase still comes from every portion of text, so a task adds up what it holds while more is arriving.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattbook.llm.arrays import look_up, offsets_of, owners, run_offsets
-from wattbook.llm.batches import binary_array, byte_view, columns, portions, whole_groups
+from wattbook.llm.batches import binary_array, byte_view, columns, portions
 from wattbook.llm.frames import Workspace
 from wattbook.llm.words import Words, ascii_lower, between, is_any_of, is_space, opens_section
 from wattbook.session import shuffle_partitions
@@ -35,9 +36,11 @@ PUNCTUATION = b".,;:!?"
 
 _PORTION_BYTES = 2 << 20
 _SLICES_PER_SHARD = 4
+_SHARDS_PER_TASK = 8
 _SAMPLED_PER_SHARD = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BUNDLES = "shard int, lang string, sliced boolean, prefixes binary, widths binary, followers binary, counts binary"
+_KIND = ("shard", "lang", "sliced")
 _MERGED = "lang string, prefix binary, total long, largest long, next map<binary,long>"
 
 
@@ -50,29 +53,30 @@ def frequent_stripes(
     the words that follow `min_count` times, and `largest` is its greatest count or 0. A sliced prefix has several rows,
     with different next words, whose totals add up.
     """
-    tasks = shuffle_partitions(texts.sparkSession)
-    layout = work.share(_Layout.of(texts, max_words, shard_entries, tasks))
+    layout = _Layout.of(texts, max_words, shard_entries)
+    shared = work.share(layout)
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = layout()
+        own = shared()
         return (_Stripes.of(batch, max_words).bundled(own) for batch in portions(batches, "text", _PORTION_BYTES))
 
-    met = texts.mapInArrow(bundles, _BUNDLES).repartitionById(tasks, "shard")
-    merged = met.sortWithinPartitions("shard", "lang", "sliced").mapInArrow(partial(_merge, least=min_count), _MERGED)
+    met = texts.mapInArrow(bundles, _BUNDLES).repartitionById(layout.tasks, "shard").sortWithinPartitions(*_KIND)
+    merged = met.mapInArrow(partial(_merge, least=min_count, shard_entries=shard_entries), _MERGED)
     as_text = {"prefix": F.col("prefix").cast("string"), "next": F.col("next").cast("map<string,long>")}
     return work.table(merged.withColumns(as_text))
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The number of shards, and the sorted `hashes` of the prefixes that are cut into several `slices`."""
+    """The sorted `hashes` of the prefixes that are cut into `slices`. Both `tasks` and `shards` grow with the text."""
 
+    tasks: int
     shards: int
     hashes: np.ndarray
     slices: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, max_words: int, shard_entries: int, tasks: int) -> "_Layout":
+    def of(cls, texts: DataFrame, max_words: int, shard_entries: int) -> "_Layout":
         step = max(1, math.isqrt(shard_entries // _SAMPLED_PER_SHARD))
 
         def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +89,9 @@ class _Layout:
         heavy = loads.where(F.col("load") * _SLICES_PER_SHARD > 1).orderBy(F.desc("load")).limit(MAX_SLICED_PREFIXES)
         heavy = heavy.toArrow()
         hashes, load = columns(heavy.drop_null().sort_by("hash"), "hash", "load")
-        shards = tasks * math.ceil((pc.max(heavy["load"]).as_py() or 1) / tasks)
-        return cls(shards, hashes, np.ceil(load * _SLICES_PER_SHARD).astype(np.int64))
+        total = pc.max(heavy["load"]).as_py() or 1
+        tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(total / _SHARDS_PER_TASK))
+        return cls(tasks, tasks * math.ceil(total / tasks), hashes, np.ceil(load * _SLICES_PER_SHARD).astype(np.int64))
 
 
 @dataclass(frozen=True)
@@ -165,40 +170,76 @@ class _Stripes:
         )
 
 
-def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    for shard in whole_groups(batches, "shard", 1):
-        for start, stop in pairwise(run_offsets(*columns(shard, "lang", "sliced"))):
-            yield _added(shard[start:stop], least)
+@dataclass(frozen=True)
+class _Counters:
+    """Stripes while they are merged. An entry has its `stripe` among the `prefixes`, a follower and a count."""
+
+    prefixes: pa.Array
+    stripe: np.ndarray
+    followers: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, bundles: pa.RecordBatch) -> "_Counters":
+        widths, counts = (byte_view(bundles[name])[0].view(np.int32) for name in ("widths", "counts"))
+        prefixes, followers = _cut_after(bundles["prefixes"], b"\n"), _cut_after(bundles["followers"], b" ")
+        return cls(prefixes, owners(widths), followers, counts)
+
+    def rows(self, language: str, least: int) -> pa.RecordBatch:
+        """A row for each stripe, once they are added, with the words that follow at least `least` times."""
+        stripes = len(self.prefixes)
+        frequent = np.flatnonzero((self.counts >= least) & (pc.binary_length(self.followers).to_numpy() > 1))
+        frequent = frequent[np.argsort(self.stripe[frequent])]
+        stripe, counts, largest = self.stripe[frequent], self.counts[frequent], np.zeros(stripes, np.int64)
+        np.maximum.at(largest, stripe, counts)
+        offsets = offsets_of(np.bincount(stripe, minlength=stripes)).astype(np.int32)
+        words = pc.binary_slice(self.followers.take(frequent), 0, -1)
+        return pa.record_batch(
+            {
+                "lang": pa.repeat(language, stripes),
+                "prefix": pc.binary_slice(self.prefixes, 0, -1),
+                "total": np.bincount(self.stripe, self.counts).astype(np.int64),
+                "largest": largest,
+                "next": pa.MapArray.from_arrays(offsets, words, pa.array(counts)),
+            }
+        )
 
 
-def _added(bundles: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """The elementwise sums of the stripes in bundles of one kind. A whole stripe that totals too little is left out."""
-    widths, counts = (byte_view(bundles[name])[0].view(np.int32) for name in ("widths", "counts"))
-    prefixes = _cut_after(bundles["prefixes"], b"\n").dictionary_encode()
-    stripe = prefixes.indices.to_numpy()[owners(widths)]
-    totals = np.bincount(stripe, counts).astype(np.int64)
-    kept = totals >= (0 if bundles["sliced"][0].as_py() else least)
+def _merge(batches: Iterator[pa.RecordBatch], least: int, shard_entries: int) -> Iterator[pa.RecordBatch]:
+    """The merged stripes of bundles that are sorted by their kind. A slice's total is no reason to leave it out."""
+    runs = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(*columns(batch, *_KIND))))
+    for (_, language, sliced), bundles in groupby(runs, lambda run: [run[name][0].as_py() for name in _KIND]):
+        parts = _partly_added(map(_Counters.of, bundles), shard_entries)
+        yield _added(parts, 0 if sliced else least).rows(language, least)
+
+
+def _partly_added(parts: Iterable[_Counters], shard_entries: int) -> list[_Counters]:
+    """The same counts in about twice a shard's entries, or twice the distinct ones, however many parts there are."""
+    held, entries, distinct = [], 0, 0
+    for part in parts:
+        if entries > 2 * max(shard_entries, distinct):
+            held = [_added(held)]
+            entries = distinct = len(held[0].counts)
+        held.append(part)
+        entries += len(part.counts)
+    return held
+
+
+def _added(parts: list[_Counters], least: int = 0) -> _Counters:
+    """The elementwise sums of the stripes that total at least `least`."""
+    prefixes = pa.concat_arrays([part.prefixes for part in parts]).dictionary_encode()
+    firsts = offsets_of([len(part.prefixes) for part in parts])
+    stripe = prefixes.indices.to_numpy()[np.concatenate([first + part.stripe for first, part in zip(firsts, parts)])]
+    counts = np.concatenate([part.counts for part in parts])
+    kept = np.bincount(stripe, counts) >= least
     wanted = kept[stripe]
 
-    followers = _cut_after(bundles["followers"], b" ").filter(wanted).dictionary_encode()
-    words, base = pc.binary_slice(followers.dictionary, 0, -1), max(1, len(followers.dictionary))
+    followers = pa.concat_arrays([part.followers for part in parts]).filter(wanted).dictionary_encode()
+    base = max(1, len(followers.dictionary))
     entries = pa.array((np.cumsum(kept) - 1)[stripe[wanted]] * base + followers.indices.to_numpy()).dictionary_encode()
     sums = np.bincount(entries.indices.to_numpy(), counts[wanted]).astype(np.int64)
     stripe, follower = np.divmod(entries.dictionary.to_numpy(), base)
-    frequent = np.flatnonzero((sums >= least) & (pc.binary_length(words).to_numpy()[follower] > 0))
-    frequent = frequent[np.argsort(stripe[frequent])]
-    largest = np.zeros(kept.sum(), np.int64)
-    np.maximum.at(largest, stripe[frequent], sums[frequent])
-    offsets = offsets_of(np.bincount(stripe[frequent], minlength=len(largest))).astype(np.int32)
-    return pa.record_batch(
-        {
-            "lang": pa.repeat(bundles["lang"][0], len(largest)),
-            "prefix": pc.binary_slice(prefixes.dictionary.filter(kept), 0, -1),
-            "total": totals[kept],
-            "largest": largest,
-            "next": pa.MapArray.from_arrays(offsets, words.take(follower[frequent]), pa.array(sums[frequent])),
-        }
-    )
+    return _Counters(prefixes.dictionary.filter(kept), stripe, followers.dictionary.take(follower), sums)
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
