@@ -3,10 +3,12 @@
 Stamps are compared as text and never parsed. Only valid readings compete, so an invalid revision displaces nothing.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import day_of, month_of
+from wattbook.functions.clock import day_of, month_key
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
 from wattbook.operators.validation import READING_KEY, feed_readings
 from wattbook.policy import DEMAND_KIND
@@ -17,6 +19,10 @@ WRITING_ACTIONS = ("inserted", "updated", "repaired")
 
 # Shuffle partitions are sized for about a year of data, so a month gets a twelfth of them, but at least this many.
 _MIN_SHARDS_PER_MONTH = 256
+_MIN_SHARDS_PER_TASK = 8
+
+# An hourly row takes about 200 bytes while it is sorted, ten times what Spark sees of it in a shuffle.
+ROWS_PER_TASK = 500_000
 
 
 def arrival_order(readings: DataFrame) -> list[Column]:
@@ -95,15 +101,21 @@ def _offered(incoming: DataFrame, dataset: Dataset) -> DataFrame:
     return incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
 
 
-def in_shards(rows: DataFrame) -> DataFrame:
-    """Rows with unique keys, partitioned by a `_shard` that suits the files they are written to.
+def in_shards(rows: DataFrame, count: int = 0, day: Column | None = None) -> DataFrame:
+    """Rows with few of each key, partitioned by a `_shard` that suits the files they are written to.
 
     A shard lies within one month, so a task does not write a sliver of every month. It takes a region's days whole,
-    at most 24 rows per fuel each, so files compress well and readers can sum an hour's fuels before they shuffle.
+    at most 24 keys per fuel each, so files compress well and readers can sum an hour's fuels before they shuffle.
+    A large `count` of rows gets as many tasks as it needs, however many shuffle partitions the session has.
     """
-    per_month = max(_MIN_SHARDS_PER_MONTH, shuffle_partitions(rows.sparkSession) // 12)
-    in_month = F.pmod(F.xxhash64("region", day_of("period_utc")), per_month)
-    return rows.withColumn("_shard", month_of("period_utc").cast("long") * per_month + in_month).repartition("_shard")
+    spark, day = rows.sparkSession, day_of("period_utc") if day is None else day
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    per_month = max(_MIN_SHARDS_PER_MONTH, shuffle_partitions(spark) // 12, _MIN_SHARDS_PER_TASK * tasks)
+    in_month = F.pmod(F.xxhash64("region", day), per_month)
+    sharded = rows.withColumn("_shard", month_key(day).cast("long") * per_month + in_month)
+    if tasks <= 1:
+        return sharded.repartition("_shard")
+    return sharded.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "_shard")
 
 
 def apply_incoming(pairs: DataFrame, dataset: Dataset) -> DataFrame:

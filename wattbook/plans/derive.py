@@ -5,9 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import day_of, shift_hours, utc_now
+from wattbook.functions.clock import day_of, utc_now
 from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.series import daily_demand
+from wattbook.operators.sieve import hours_around, near_hours
 from wattbook.plans.runs import Run, log, record
 from wattbook.sources.store import Store
 from wattbook.sources.tables import MONTHS, PATCH, WHOLE, in_months
@@ -51,14 +52,11 @@ def patch_metrics(store: Store) -> int:
         return replace_metrics(store)
     if not changes.months:
         return 0
-
-    def around(*steps: int) -> DataFrame:
-        shifted = F.array(*(shift_hours("period_utc", step) for step in steps))
-        return changes.hours.distinct().select("region", F.explode(shifted).alias("period_utc")).distinct()
-
-    months, needed = _with_months_before(changes.months), around(-1, 0, 1)
-    sources = (table.read(months).join(needed, HOUR_KEY, "left_semi") for table in (store.demand, store.fuelmix))
-    affected = derive_metrics(*sources).where(in_months(changes.months)).join(around(0, 1), HOUR_KEY, "left_semi")
+    months, needed = _with_months_before(changes.months), near_hours(changes.hours, changes.count)
+    sources = (table.read(months).where(needed) for table in (store.demand, store.fuelmix))
+    # Spark sizes the hours by their compressed files and would broadcast millions of them, so it is told not to.
+    outdated = hours_around(changes.hours, 0, 1).distinct().hint("merge")
+    affected = derive_metrics(*sources).where(in_months(changes.months)).join(outdated, HOUR_KEY, "left_semi")
     return store.metrics.update(affected, batches, PATCH)
 
 

@@ -54,7 +54,9 @@ def _quarantine(store: Store, batch: Batch, run_id: str) -> dict[str, int]:
         .select(F.lit(run_id).alias("run_id"), *QUARANTINE.key, "first.dataset", "first.error")
     )
     stored = store.quarantine.rows_of(batch.reject_days).where(batch.has_reject_stamp())
-    looked_up = unique.join(stored.selectExpr(*QUARANTINE.key, "run_id AS first_run"), list(QUARANTINE.key), "left")
+    # Rejects compress so well that Spark would broadcast far more of them than its threshold is meant to allow.
+    seen = stored.selectExpr(*QUARANTINE.key, "run_id AS first_run").hint("merge")
+    looked_up = unique.join(seen, list(QUARANTINE.key), "left")
     ours, observation = F.coalesce("first_run", "run_id") == run_id, Observation()
     by_dataset = [F.count_if(ours & (F.col("dataset") == dataset.name)).alias(dataset.name) for dataset in DATASETS]
     counted = store.quarantine.gathered(looked_up).observe(observation, *by_dataset)

@@ -11,7 +11,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import month_key, month_of, shift_hours
+from wattbook.functions.clock import day_of, month_key, month_of, shift_hours
+from wattbook.operators.revisions import in_shards
+from wattbook.operators.sieve import on_days_of
 from wattbook.schemas import TableSpec
 from wattbook.sources import folders
 from wattbook.sources.folders import Draft
@@ -25,6 +27,10 @@ MOST_PATCHES = 16
 SMALL_PATCH_BYTES = 8 << 20
 MOST_PATCHED_SHARE = 0.2
 
+# Spark decides on a broadcast by the size of the files, and keys take some 40 times that in memory. So it gets the
+# choice only for patches of up to this many bytes in all.
+BROADCAST_PATCH_BYTES = 2 << 20
+
 # Stored with each row: the batch that wrote it, the last one that changed its value, and the run that wrote it. A
 # table's writes are its batches, numbered from 1, and the rows of its base are of batch 0.
 LINEAGE = {"batch_no": "long", "revalued_in": "long", "run_id": "string"}
@@ -32,10 +38,14 @@ LINEAGE = {"batch_no": "long", "revalued_in": "long", "run_id": "string"}
 
 @dataclass(frozen=True)
 class Changes:
-    """The regions' `hours` that got a new key or value, if any did, and the months of those hours and the next."""
+    """The regions' `hours` that got a new key or value, if any did, and the months of those hours and the next.
+
+    An hour is named once for each of its changed rows, and `count` is their number.
+    """
 
     months: frozenset[int] = frozenset()
     hours: DataFrame | None = None
+    count: int = 0
 
 
 class WholeTable:
@@ -68,9 +78,13 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, base: str | None = None):
         self.spark, self.spec, self.folder, self.base = spark, spec, folder, base
 
+    @property
+    def day(self) -> Column:
+        return day_of("period_utc") if "period_utc" in self.spec.key else F.col("day_utc")
+
     @property
     def month(self) -> Column:
-        return month_of("period_utc") if "period_utc" in self.spec.key else month_key("day_utc")
+        return month_key(self.day)
 
     def versions(self) -> list[str]:
         """The names of the published versions, oldest first. They sort in that order."""
@@ -186,16 +200,32 @@ class MonthlyTable:
         return read_parquet(self.spark, self.spec.with_columns(**LINEAGE), *paths)
 
     def _overlaid(self, layers: dict[int, list[str | None]]) -> DataFrame:
-        """Each key's row from the newest layer that has it. While the patches are small, nothing else is shuffled."""
-        key, bottom = list(self.spec.key), self._scan(*(paths[0] for paths in layers.values() if paths[0]))
-        if on_base := [month for month, paths in layers.items() if paths[0] is None]:
-            bottom = bottom.unionByName(self._scan(self.base).where(in_months(on_base)))
-        patches = newest = self._scan(*(path for paths in layers.values() for path in paths[1:]))
+        """Each key's row from the newest layer that has it. Most days that no patch touches are not shuffled."""
+        bottom, patches = self._bottom_and_patches(layers)
+        weight = sum(folders.size(self.spark, path) for paths in layers.values() for path in paths[1:])
+        if weight > BROADCAST_PATCH_BYTES:
+            touched = on_days_of(patches, patches.count(), self.day)
+            return self._newest_in_shards(bottom.where(touched), patches).unionByName(bottom.where(~touched))
+        key, newest = list(self.spec.key), patches
         if any(paths[2:] for paths in layers.values()):
             place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("batch_no")))
             newest = patches.withColumn("place", place).where("place = 1").drop("place")
         return newest.unionByName(bottom.join(patches.select(key), key, "left_anti"))
 
+    def _bottom_and_patches(self, layers: dict[int, list[str | None]]) -> tuple[DataFrame, DataFrame]:
+        bottom = self._scan(*(paths[0] for paths in layers.values() if paths[0]))
+        if on_base := [month for month, paths in layers.items() if paths[0] is None]:
+            bottom = bottom.unionByName(self._scan(self.base).where(in_months(on_base)))
+        return bottom, self._scan(*(path for paths in layers.values() for path in paths[1:]))
+
+    def _newest_in_shards(self, bottom: DataFrame, patches: DataFrame) -> DataFrame:
+        """The patches laid over the bottom in one shuffle, which leaves the rows `in_shards` and sorted."""
+        rows = bottom.withColumn("_patch", F.lit(False)).unionByName(patches.withColumn("_patch", F.lit(True)))
+        newest_first = Window.partitionBy("_shard", *self.spec.key).orderBy(F.desc("_patch"), F.desc("batch_no"))
+        covered = F.lag("_patch", default=False).over(newest_first)
+        ranked = in_shards(rows, rows.count(), self.day).withColumn("_covered", covered)
+        return ranked.where(~F.col("_covered")).select(bottom.columns)
+
     def _current_versions(self) -> list[str]:
         """The versions from the last replacement of the whole table on."""
         versions = self.versions()
@@ -242,8 +272,9 @@ class DerivedTable(MonthlyTable):
         if not changed:
             return Changes()
         hours = reduce(DataFrame.union, changed)
-        months = hours.agg(*(F.collect_set(month_of(shift_hours("period_utc", step))) for step in (0, 1))).first()
-        return Changes(frozenset().union(*months), hours)
+        month_sets = (F.collect_set(month_of(shift_hours("period_utc", step))) for step in (0, 1))
+        count, *months = hours.agg(F.count("*"), *month_sets).first()
+        return Changes(frozenset().union(*months), hours, count)
 
     def is_current(self) -> bool:
         changes = self.outdated()
