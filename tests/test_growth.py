@@ -1,14 +1,16 @@
 """What keeps large loads within bounds, shown on a few made-up rows with the bounds lowered."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import LATE, demand_row, frame, fuel_row, tuples
+from tests.builders import EARLY, LATE, demand_row, frame, fuel_row, tuples, write_inputs
 from wattbook.operators import revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
 from wattbook.plans.derive import patch_metrics
 from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import tables
+from wattbook.sources.store import Store
 
 
 def plan(rows) -> str:
@@ -50,3 +52,24 @@ def test_a_sieve_of_any_size_passes_every_changed_day(spark, monkeypatch, words,
     stored = frame(spark, DEMAND_HOURLY, [demand_row(24 * day + 23, day) for day in range(1000)])
     passed = {day for (day,) in tuples(stored.where(sieve.on_days_of(changed)), "demand_mwh")}
     assert passed >= set(range(0, 1000, 2)) and len(passed) <= 500 + most_others
+
+
+def rows_per_file(rows) -> list[int]:
+    written = (file.removeprefix("file://") for file in rows.inputFiles() if "/month=" in file)
+    return [pq.read_metadata(file).num_rows for file in written]
+
+
+def many_regions(mwh: int, stamp: str, count: int = 300) -> list[tuple]:
+    return [demand_row(0, mwh, f"R{number:03d}", stamp=stamp) for number in range(count)]
+
+
+@pytest.fixture
+def filled(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"), write_inputs(tmp_path / "base", demand_hourly=many_regions(1, EARLY)))
+
+
+def test_a_large_month_is_folded_by_many_tasks(filled, as_if_large):
+    put(filled, DEMAND, many_regions(2, LATE, 100))
+    assert filled.demand.fold(everything=True) == [202411]
+    assert max(rows_per_file(filled.demand.read())) <= 40
+    assert tuples(filled.demand.read()) == many_regions(2, LATE, 100) + many_regions(1, EARLY)[100:]

@@ -153,7 +153,8 @@ class MonthlyTable:
         layers = self._layers(self._current_versions())
         months = sorted(month for month, paths in layers.items() if paths[1:] and (everything or is_heavy(*paths)))
         if months:
-            self.replace_months(self._gathered(self.read_with_lineage(months)))
+            bottom, patches = self._bottom_and_patches({month: layers[month] for month in months})
+            self.replace_months(self._filled(self._newest_in_shards(bottom, patches)))
         return months
 
     def superseded(self) -> list[str]:
@@ -191,11 +192,6 @@ class MonthlyTable:
     def _filled(self, rows: DataFrame) -> DataFrame:
         return with_defaults(rows, self.spec).fillna(0, ["batch_no", "revalued_in"])
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows in no order, brought together by month and sorted. Spark splits a month that is too large."""
-        by_month = rows.withColumn("month", self.month).hint("rebalance", "month")
-        return by_month.sortWithinPartitions("month", *self.spec.key)
-
     def _scan(self, *paths: str) -> DataFrame:
         return read_parquet(self.spark, self.spec.with_columns(**LINEAGE), *paths)
 
