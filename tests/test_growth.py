@@ -73,3 +73,8 @@ def test_a_large_month_is_folded_by_many_tasks(filled, as_if_large):
     assert filled.demand.fold(everything=True) == [202411]
     assert max(rows_per_file(filled.demand.read())) <= 40
     assert tuples(filled.demand.read()) == many_regions(2, LATE, 100) + many_regions(1, EARLY)[100:]
+
+
+def test_a_large_batch_is_merged_by_many_tasks(store, as_if_large):
+    assert put(store, DEMAND, many_regions(1, EARLY, 600)).rows_written == 600
+    assert max(rows_per_file(store.demand.read())) <= 40

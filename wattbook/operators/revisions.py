@@ -74,16 +74,18 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
     return apply_incoming(pairs, dataset).select(*dataset.table.columns, "action", "stored_mwh")
 
 
-def changed_rows(stored: DataFrame, incoming: DataFrame, dataset: Dataset, run_id: str | None = None) -> DataFrame:
+def changed_rows(
+    stored: DataFrame, incoming: DataFrame, dataset: Dataset, run_id: str | None = None, count: int = 0
+) -> DataFrame:
     """The rows of a batch that a merge writes, `in_shards`, given all layers of the stored rows with their lineage.
 
     `revalued_in` stays as stored, and is null for a new key or value. Rows that an earlier attempt of the same run has
     written are among them, so that a retry counts them. One shuffle overlays the layers, pairs the rows and lays them
-    out for writing.
+    out for writing. It is sized by the `count` of both sides' rows.
     """
     key, mwh, run = dataset.table.key, dataset.measure, F.lit(run_id).cast("string")
     held = stored.select(*key, "batch_no", F.struct(*dataset.table.values, "revalued_in", "run_id").alias("held"))
-    both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True))
+    both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True), count)
     stored_first = Window.partitionBy("_shard", *key).orderBy(F.asc_nulls_last("batch_no"))
     pairs = both.withColumn("held", F.lag("held").over(stored_first)).select("*", "held.*")
     unchanged = F.when(F.col(mwh) == F.col(f"incoming_{mwh}"), F.col("revalued_in"))

@@ -55,7 +55,9 @@ def merge_changes(
     stored = table.read_all_layers(months)
     if count <= SMALL_BATCH_ROWS:
         stored = stored.join(incoming.select(key), key, "left_semi")
-    draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id), PATCH)
+    else:
+        count += stored.count()
+    draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id, count), PATCH)
     if not written:
         draft.discard()
         return Merged()
@@ -77,7 +79,7 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     return Upsert(merged.rows_written, merge(before, incoming, dataset).drop("stored_mwh"))
 
 
-def replace_table(store: Store, dataset: Dataset, incoming: DataFrame) -> Merged:
+def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, count: int = 0) -> Merged:
     """Like `merge_changes` into an empty table: whatever was stored takes no part and is gone afterwards."""
     table = store.table_of(dataset)
-    return Merged(table.replace(in_shards(incoming)), table.read())
+    return Merged(table.replace(in_shards(incoming, count)), table.read())
