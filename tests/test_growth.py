@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import EARLY, LATE, demand_row, frame, fuel_row, tuples, write_inputs
+from tests.builders import EARLY, LATE, demand_row, document, element, frame, fuel_row, tuples, write_inputs
 from wattbook.operators import revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
 from wattbook.plans.derive import patch_metrics
-from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX
+from wattbook.plans.transform import transform
+from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import tables
 from wattbook.sources.store import Store
 
@@ -78,3 +79,16 @@ def test_a_large_month_is_folded_by_many_tasks(filled, as_if_large):
 def test_a_large_batch_is_merged_by_many_tasks(store, as_if_large):
     assert put(store, DEMAND, many_regions(1, EARLY, 600)).rows_written == 600
     assert max(rows_per_file(store.demand.read())) <= 40
+
+
+@pytest.fixture
+def revising_files(spark, monkeypatch, as_if_large):
+    """Files whose load is heavy enough to be folded at once."""
+    monkeypatch.setattr(tables, "SMALL_PATCH_BYTES", 0)
+    elements = [element(value="2", respondent=region) for region, *_ in many_regions(2, LATE, 100)]
+    return frame(spark, BRONZE_FILES, [("demand_a.json", document(elements, LATE))])
+
+
+def test_replaying_a_load_that_many_tasks_folded_writes_nothing(filled, revising_files):
+    assert [transform(filled, files=revising_files)[DEMAND].rows_upserted for _ in range(2)] == [100, 0]
+    assert max(rows_per_file(filled.demand.read())) <= 40
