@@ -92,3 +92,10 @@ def revising_files(spark, monkeypatch, as_if_large):
 def test_replaying_a_load_that_many_tasks_folded_writes_nothing(filled, revising_files):
     assert [transform(filled, files=revising_files)[DEMAND].rows_upserted for _ in range(2)] == [100, 0]
     assert max(rows_per_file(filled.demand.read())) <= 40
+
+
+def test_rows_that_many_tasks_folded_still_tell_which_were_revalued(filled, revising_files):
+    transform(filled, files=revising_files)
+    assert set(tuples(filled.demand.revalued_since(0))) == {row[:2] for row in many_regions(2, LATE, 100)}
+    assert filled.demand.last_batch() == 2 and filled.demand.revalued_since(1).isEmpty()
+    assert max(rows_per_file(filled.demand.read())) <= 40
