@@ -8,6 +8,7 @@ from wattbook.operators import revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
 from wattbook.plans.derive import patch_metrics
+from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import tables
@@ -99,3 +100,11 @@ def test_rows_that_many_tasks_folded_still_tell_which_were_revalued(filled, revi
     assert set(tuples(filled.demand.revalued_since(0))) == {row[:2] for row in many_regions(2, LATE, 100)}
     assert filled.demand.last_batch() == 2 and filled.demand.revalued_since(1).isEmpty()
     assert max(rows_per_file(filled.demand.read())) <= 40
+
+
+def test_folding_by_many_tasks_keeps_the_checksum(filled, as_if_large):
+    put(filled, DEMAND, many_regions(2, LATE, 100))
+    patched = tuples(fingerprint(filled, "demand_hourly"))
+    filled.demand.fold(everything=True)
+    assert tuples(fingerprint(filled, "demand_hourly")) == patched
+    assert max(rows_per_file(filled.demand.read())) <= 40
