@@ -11,7 +11,7 @@ from wattbook.plans.derive import patch_metrics
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
-from wattbook.sources import tables
+from wattbook.sources import bronze, tables
 from wattbook.sources.store import Store
 
 
@@ -108,3 +108,8 @@ def test_folding_by_many_tasks_keeps_the_checksum(filled, as_if_large):
     filled.demand.fold(everything=True)
     assert tuples(fingerprint(filled, "demand_hourly")) == patched
     assert max(rows_per_file(filled.demand.read())) <= 40
+
+
+def test_more_files_are_opened_by_more_tasks(spark, tmp_path):
+    listed = spark.range(1).selectExpr("'demand_a.json' AS path", "'demand_a.json' AS file_name")
+    assert ", 500), REPARTITION_BY_NUM" in plan(bronze.open_files(listed, str(tmp_path), 500_000))

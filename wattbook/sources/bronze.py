@@ -7,6 +7,7 @@
 """
 
 import gzip
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -37,6 +38,9 @@ _LOADED = "_LOADED"
 # A document unpacks to some 30 times its size, so only this many are held as text at once.
 _DECODED_AT_ONCE = 16
 
+# A task sorts the elements of all its documents to pick the winning revisions, and a document has up to thousands.
+FILES_PER_TASK = 1000
+
 
 def open_files(listed: DataFrame, folder: str, count: int | None = None) -> DataFrame:
     """`file_name` and `body` of files that `list_files` found in a folder. Undecodable bytes give a null body.
@@ -62,7 +66,9 @@ def open_files(listed: DataFrame, folder: str, count: int | None = None) -> Data
                 bodies = [text_of(path, storage.read(path)) for path in files["path"].to_pylist()]
                 yield pa.record_batch({"file_name": files["file_name"], "body": pa.array(bodies, pa.string())})
 
-    dealt = listed.select("path", "file_name").repartition(min(tasks, count or tasks), "path")
+    if count:
+        tasks = max(min(tasks, count), math.ceil(count / FILES_PER_TASK))
+    dealt = listed.select("path", "file_name").repartition(tasks, "path")
     return dealt.mapInArrow(read, BRONZE_FILES.schema)
 
 
