@@ -3,13 +3,27 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import EARLY, LATE, demand_row, document, element, frame, fuel_row, tuples, write_inputs
+from tests.builders import (
+    EARLY,
+    LATE,
+    demand_row,
+    document,
+    element,
+    frame,
+    fuel_row,
+    period,
+    region_row,
+    tuples,
+    wire,
+    write_inputs,
+)
 from wattbook.operators import revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
 from wattbook.plans.derive import patch_metrics
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
+from wattbook.queries import jobs
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import bronze, tables
 from wattbook.sources.store import Store
@@ -113,3 +127,15 @@ def test_folding_by_many_tasks_keeps_the_checksum(filled, as_if_large):
 def test_more_files_are_opened_by_more_tasks(spark, tmp_path):
     listed = spark.range(1).selectExpr("'demand_a.json' AS path", "'demand_a.json' AS file_name")
     assert ", 500), REPARTITION_BY_NUM" in plan(bronze.open_files(listed, str(tmp_path), 500_000))
+
+
+def test_a_window_load_marks_its_rows_without_a_join(spark, tmp_path, as_if_large):
+    folder = write_inputs(
+        tmp_path,
+        grid_regions=[region_row()],
+        fuelmix_hourly=[fuel_row(offset, "SUN", 1) for offset in (-2, -1)],
+        fuel_feed=[wire(1, period(-1), "2", "SUN", stamp=LATE)],
+    )
+    loaded = jobs.dataset_window_load(spark, folder)
+    assert "Join" not in plan(loaded)
+    assert tuples(loaded, "mwh", "written") == [(1, False), (2, True)]

@@ -20,17 +20,19 @@ SMALL_BATCH_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did. `written` scans the rows that it inserted, updated or repaired, if there were any."""
+    """What a merge did. `written` scans the rows that it inserted, updated or repaired, if there were any.
+
+    In the table they carry its `batch_no`.
+    """
 
     rows_written: int = 0
     written: DataFrame | None = None
+    batch_no: int | None = None
 
     def with_rest_of(self, table: MonthlyTable) -> DataFrame:
         """The whole table, marking the rows that this merge has `written`."""
-        if self.written is None:
-            return table.read().withColumn("written", F.lit(False))
-        marks = self.written.select(*table.spec.key, F.lit(True).alias("written"))
-        return table.read().join(marks, list(table.spec.key), "left").fillna({"written": False})
+        written = F.col("batch_no").eqNullSafe(self.batch_no)
+        return table.read_with_lineage().select(*table.spec.columns, written.alias("written"))
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,8 @@ def merge_changes(
         return Merged()
     draft.publish()
     table.fold()
-    return Merged(written, store.spark.read.schema(dataset.table.schema).parquet(draft.path).drop("month"))
+    patch = store.spark.read.schema(dataset.table.schema).parquet(draft.path).drop("month")
+    return Merged(written, patch, draft.number)
 
 
 def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
@@ -82,4 +85,4 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
 def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, count: int = 0) -> Merged:
     """Like `merge_changes` into an empty table: whatever was stored takes no part and is gone afterwards."""
     table = store.table_of(dataset)
-    return Merged(table.replace(in_shards(incoming, count)), table.read())
+    return Merged(table.replace(in_shards(incoming, count)), table.read(), table.last_batch())
