@@ -26,6 +26,7 @@ from wattbook.plans.transform import transform
 from wattbook.queries import jobs
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import bronze, tables
+from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
 
 
@@ -139,3 +140,11 @@ def test_a_window_load_marks_its_rows_without_a_join(spark, tmp_path, as_if_larg
     loaded = jobs.dataset_window_load(spark, folder)
     assert "Join" not in plan(loaded)
     assert tuples(loaded, "mwh", "written") == [(1, False), (2, True)]
+
+
+def test_a_large_table_is_scanned_in_small_portions_even_by_one_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = session.range(3_000_000, numPartitions=6).selectExpr("xxhash64(id) AS demand_mwh")
+    rows.write.parquet(str(tmp_path / "demand_hourly.parquet"))
+    assert Inputs(session, str(tmp_path)).demand.rdd.getNumPartitions() >= 3

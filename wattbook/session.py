@@ -14,6 +14,10 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # JSON and hourly series compress so well that a file of one megabyte is already worth splitting.
     "spark.sql.files.openCostInBytes": "131072",
+    # A task sorts all the rows that it is given. An hourly row has about 4 bytes in a file, 20 in a shuffle and 200 in
+    # that sort, so Spark's portions of 128 and 64 MB would take gigabytes and be spilled.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Beyond this many groups in a task, 128 by default, Spark sorts the rows instead of keeping a sketch per region.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
