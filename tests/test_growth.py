@@ -6,6 +6,7 @@ import pytest
 from tests.builders import (
     EARLY,
     LATE,
+    MIDDLE,
     demand_row,
     document,
     element,
@@ -148,3 +149,13 @@ def test_a_large_table_is_scanned_in_small_portions_even_by_one_core(spark, tmp_
     rows = session.range(3_000_000, numPartitions=6).selectExpr("xxhash64(id) AS demand_mwh")
     rows.write.parquet(str(tmp_path / "demand_hourly.parquet"))
     assert Inputs(session, str(tmp_path)).demand.rdd.getNumPartitions() >= 3
+
+
+def test_a_large_batch_shuffles_few_stored_rows_of_other_days(spark, tmp_path, monkeypatch, as_if_large):
+    stored = [fuel_row(0, "SUN", 1, f"R{number:03d}", stamp=MIDDLE) for number in range(300)]
+    store = Store(spark, str(tmp_path / "store"), write_inputs(tmp_path / "base", fuelmix_hourly=stored))
+    newer, stale = fuel_row(0, "SUN", 2, "R000", stamp=LATE), fuel_row(0, "SUN", 2, "R001")
+    merges = arguments_of(monkeypatch, upsert, "changed_rows")
+    assert put(store, FUELMIX, [newer, stale]).rows_written == 1
+    assert merges[0][0].count() < 30
+    assert tuples(store.fuelmix.read()) == [newer, *stored[1:]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of
 from wattbook.operators.revisions import changed_rows, in_shards, merge
+from wattbook.operators.sieve import on_days_of
 from wattbook.plans.runs import log
 from wattbook.schemas import Dataset
 from wattbook.sources.scratch import materialize
@@ -15,6 +16,7 @@ from wattbook.sources.store import Store
 from wattbook.sources.tables import PATCH, MonthlyTable
 
 # Up to this many rows, a batch first narrows the stored rows to its own keys, so that the others are not shuffled.
+# A larger one narrows them to its regions' days.
 SMALL_BATCH_ROWS = 1_000_000
 
 
@@ -58,6 +60,7 @@ def merge_changes(
     if count <= SMALL_BATCH_ROWS:
         stored = stored.join(incoming.select(key), key, "left_semi")
     else:
+        stored = stored.where(on_days_of(incoming, count))
         count += stored.count()
     draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id, count), PATCH)
     if not written:
