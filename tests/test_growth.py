@@ -159,3 +159,9 @@ def test_a_large_batch_shuffles_few_stored_rows_of_other_days(spark, tmp_path, m
     assert put(store, FUELMIX, [newer, stale]).rows_written == 1
     assert merges[0][0].count() < 30
     assert tuples(store.fuelmix.read()) == [newer, *stored[1:]]
+
+
+def test_written_rows_are_marked_without_a_join_after_a_fold(filled, revising_files):
+    marked = transform(filled, files=revising_files)[DEMAND].merged.with_rest_of(filled.demand)
+    assert "Join" not in plan(marked)
+    assert tuples(marked, "demand_mwh", "written") == [(1, False)] * 200 + [(2, True)] * 100
