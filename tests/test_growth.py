@@ -165,3 +165,11 @@ def test_written_rows_are_marked_without_a_join_after_a_fold(filled, revising_fi
     marked = transform(filled, files=revising_files)[DEMAND].merged.with_rest_of(filled.demand)
     assert "Join" not in plan(marked)
     assert tuples(marked, "demand_mwh", "written") == [(1, False)] * 200 + [(2, True)] * 100
+
+
+def test_reading_heavy_patches_shuffles_few_rows_of_other_days(filled, monkeypatch, as_if_large):
+    put(filled, DEMAND, many_regions(2, MIDDLE, 2))
+    put(filled, DEMAND, many_regions(3, LATE, 1))
+    shuffled = arguments_of(monkeypatch, tables, "in_shards")
+    assert [row[2] for row in tuples(filled.demand.read())] == [3, 2] + [1] * 298
+    assert shuffled[0][0].count() < 30
