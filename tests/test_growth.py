@@ -173,3 +173,10 @@ def test_reading_heavy_patches_shuffles_few_rows_of_other_days(filled, monkeypat
     shuffled = arguments_of(monkeypatch, tables, "in_shards")
     assert [row[2] for row in tuples(filled.demand.read())] == [3, 2] + [1] * 298
     assert shuffled[0][0].count() < 30
+
+
+def test_few_untouched_rows_are_joined_to_learn_their_action(filled, monkeypatch):
+    merges = arguments_of(monkeypatch, upsert, "merge")
+    result = put(filled, DEMAND, many_regions(2, LATE, 2))
+    assert tuples(result.table, "demand_mwh", "action") == [(1, "untouched")] * 298 + [(2, "updated")] * 2
+    assert merges[0][0].count() < 30

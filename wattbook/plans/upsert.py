@@ -82,7 +82,9 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     incoming = materialize(incoming.observe(observation, *figures), "converted")
     merged = merge_changes(store, dataset, incoming, **observation.get)
     log.info("%s: %d rows written", dataset.table.name, merged.rows_written)
-    return Upsert(merged.rows_written, merge(before, incoming, dataset).drop("stored_mwh"))
+    touched = on_days_of(incoming, observation.get["count"])
+    met = merge(before.where(touched), incoming, dataset).drop("stored_mwh")
+    return Upsert(merged.rows_written, met.unionByName(before.where(~touched).withColumn("action", F.lit("untouched"))))
 
 
 def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, count: int = 0) -> Merged:
