@@ -1,5 +1,9 @@
 """What keeps large loads within bounds, shown on a few made-up rows with the bounds lowered."""
 
+import math
+import random
+import statistics
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,12 +16,14 @@ from tests.builders import (
     element,
     frame,
     fuel_row,
+    hour,
     period,
     region_row,
     tuples,
     wire,
     write_inputs,
 )
+from wattbook.models import outlook
 from wattbook.operators import revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
@@ -25,7 +31,7 @@ from wattbook.plans.derive import patch_metrics
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
 from wattbook.queries import jobs
-from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX
+from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX, GRID_REGIONS
 from wattbook.sources import bronze, tables
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
@@ -180,3 +186,25 @@ def test_few_untouched_rows_are_joined_to_learn_their_action(filled, monkeypatch
     result = put(filled, DEMAND, many_regions(2, LATE, 2))
     assert tuples(result.table, "demand_mwh", "action") == [(1, "untouched")] * 298 + [(2, "updated")] * 2
     assert merges[0][0].count() < 30
+
+
+def test_a_forecast_goes_through_the_past_once_a_week_and_gets_the_plain_means(spark, monkeypatch):
+    pick = random.Random(5)
+    days = {day: pick.choice([9, *range(900, 1100, 25)]) for day in pick.sample(range(-63, 0), 50)}
+    demand = frame(spark, DEMAND_HOURLY, [demand_row(24 * day, mwh) for day, mwh in days.items()])
+    fits = arguments_of(monkeypatch, outlook, "fit_linear")
+    outlook.week_ahead(demand, frame(spark, GRID_REGIONS, [region_row()]), hour(-1), 1.0)
+    ((training, names, _),) = fits
+    assert "lambda" not in plan(training.select(names)).partition("Generate inline")[0]
+
+    expected = {}
+    for day, mwh in days.items():
+        start = day // 7 * 7
+        logs = {past: math.log(days[past]) for past in days if start - 28 <= past < start}
+        if logs and abs(math.log(mwh) - (median := statistics.median_high(logs.values()))) < 1:
+            near = {past: log - median for past, log in logs.items() if abs(log - median) < 1}
+            alike = [past for past in near if (hour(24 * past).weekday() < 5) == (hour(24 * day).weekday() < 5)]
+            groups = [start - 1], range(start - 7, start), near, range(day - 28, day, 7), alike
+            last, *rest = (statistics.fmean([near[past] for past in group if past in near] or [0]) for group in groups)
+            expected[day] = pytest.approx([last / (day - start + 1), *rest], abs=1e-12)
+    assert {7 * week + day: means for week, day, *means in tuples(training, "week", "day", *names[:5])} == expected

@@ -5,9 +5,10 @@ four weeks before the origin, in logs, so a region's size does not matter and a
 earlier week of the history is a training case, with its own start as the origin.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattbook import policy
@@ -36,24 +37,26 @@ def week_ahead(
     history = usable_demand(demand.where(F.col("period_utc") <= moment(origin))).select(
         "region", (F.pmod(ahead, 24) + 1).alias("first_lead"), F.floor(ahead / 24).alias("day"), "demand_mwh"
     )
-    week = F.floor(day / 7)
-    cases = history.withColumn("week", F.explode(F.sequence(week, F.least(week + LOOKBACK_WEEKS, F.lit(0)))))
-    values = F.collect_list(F.struct(F.log("demand_mwh").alias("log"), (day - 7 * F.col("week")).alias("day")))
-    local_day = F.floor((zero + F.col("first_lead") + F.col("utc_offset_hours")) / 24)
-    grouped = (
-        cases.groupBy(*_SERIES, "week")
-        .agg(F.sort_array(values).alias("values"))
-        .join(regions.select("region", "utc_offset_hours"), "region")
-        .withColumn("weekday", F.weekday(F.date_from_unix_date(local_day.cast("int"))))
-    )
-    described, features = _described(grouped, max_log_change), _features()
-
-    outcomes = described.select("*", F.inline(F.filter("values", lambda value: value["day"] >= 0)))
+    values = F.sort_array(F.collect_list(F.struct(day, F.log("demand_mwh").alias("log"))))
+    weeks = history.groupBy(*_SERIES, F.floor(day / 7).alias("week")).agg(values.alias("values"))
+    lookback = Window.partitionBy(_SERIES).orderBy("week").rangeBetween(-LOOKBACK_WEEKS, -1)
+    earlier = weeks.withColumn("past", F.flatten(F.collect_list("values").over(lookback)))
+    recent = history.where(day >= -7 * LOOKBACK_WEEKS)
+    current = recent.groupBy(_SERIES).agg(values.alias("past")).withColumn("week", F.lit(0))
+
+    def described(cases: DataFrame) -> DataFrame:
+        local_day = F.floor((zero + F.col("first_lead") + F.col("utc_offset_hours")) / 24)
+        listed = cases.join(regions.select("region", "utc_offset_hours"), "region")
+        weekday = F.weekday(F.date_from_unix_date(local_day.cast("int")))
+        return _described(listed.withColumn("weekday", weekday), max_log_change)
+
+    features = _features()
+    outcomes = described(earlier).select("*", F.inline("values")).withColumn("day", F.pmod(day, 7))
     change = F.col("log") - F.col("median")
     predicted = fit_linear(outcomes.where(F.abs(change) < max_log_change).withColumns(features), list(features), change)
 
     newest = history.groupBy(_SERIES).agg(F.max_by("demand_mwh", day).alias("naive_mwh"))
-    series = newest.join(regions, "region", "left_semi").join(described.where("week = 0"), _SERIES, "left")
+    series = newest.join(regions, "region", "left_semi").join(described(current), _SERIES, "left")
     coming = series.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6)))).withColumns(features)
     bounded = F.greatest(F.least(predicted, F.lit(max_log_change)), F.lit(-max_log_change))
     lead = F.col("first_lead") + 24 * day
@@ -81,27 +84,57 @@ def scorecard(forecast: DataFrame, demand: DataFrame) -> DataFrame:
 
 
 def _described(cases: DataFrame, limit: float) -> DataFrame:
-    """Cases with the `median` of their past days, and those days' plausible distances from it as `past`."""
-    past = cases.withColumn("past", F.filter("values", lambda value: value["day"] < 0)).where(F.size("past") > 0)
-    centred = past.withColumn("median", F.col("past")[F.shiftright(F.size("past"), 1)]["log"])
-    distances = F.transform("past", lambda value: value.withField("log", value["log"] - F.col("median")))
-    return centred.withColumn("past", F.filter(distances, lambda value: F.abs(value["log"]) < limit))
+    """Cases with the `median` of their `past` days, and those days' plausible distances from it in a few figures.
+
+    These are the means of the last day and week, and `sums` and `counts` for each day of the week. Lambdas are slow in
+    Spark, so the past is gone through here, for the case, and not again for each of its seven days.
+    """
+
+    def total(logs: Column) -> Column:
+        return F.aggregate(logs, F.lit(0.0), lambda so_far, log: so_far + log)
+
+    def mean(logs: Column) -> Column:
+        return total(logs) / F.greatest(F.size(logs), F.lit(1))
+
+    def distances(is_chosen: Callable[[Column], Column]) -> Column:
+        return F.transform(F.filter("past", lambda value: is_chosen(value["day"]))["log"], lambda log: log - median)
+
+    median, start = F.col("median"), 7 * F.col("week")
+    middle = F.sort_array("past.log")[F.shiftright(F.size("past"), 1)]
+    centred = cases.where(F.size("past") > 0).withColumn("median", middle)
+    plausible = centred.withColumn("past", F.filter("past", lambda value: F.abs(value["log"] - median) < limit))
+    chosen = {
+        "last_day": distances(lambda day: day == start - 1),
+        "last_week": distances(lambda day: day >= start - 7),
+        "by_day": F.transform(F.sequence(F.lit(0), F.lit(6)), lambda of: distances(lambda day: F.pmod(day, 7) == of)),
+    }
+    figures = {
+        "last_day_mean": mean(F.col("last_day")),
+        "last_week_mean": mean(F.col("last_week")),
+        "sums": F.transform("by_day", total),
+        "counts": F.transform("by_day", lambda logs: F.size(logs)),
+    }
+    return plausible.withColumns(chosen).withColumns(figures).drop("past", *chosen)
 
 
 def _features() -> dict[str, Column]:
     """For a case's coming `day`, from 0: means of its past days, which fade with the lead, and the local weekday."""
 
-    def mean(condition: str) -> Column:
-        step = f"IF({condition}, named_struct('sum', so_far.sum + it.log, 'n', so_far.n + 1), so_far)"
-        sums = f"past, named_struct('sum', 0D, 'n', 0), (so_far, it) -> {step}"
-        return F.expr(f"aggregate({sums}, total -> total.sum / greatest(total.n, 1))")
+    def mean(is_chosen: Callable[[int], Column]) -> Column:
+        def added(figures: str) -> Column:
+            return sum(F.when(is_chosen(past), F.col(figures)[past]).otherwise(0) for past in range(7))
+
+        return added("sums") / F.greatest(added("counts"), F.lit(1))
+
+    def weekday(of: Column | int) -> Column:
+        return F.pmod(F.col("weekday") + of, 7)
 
-    nearness = 1 / (F.col("day") + 1)
+    day = F.col("day")
     return {
-        "last_day": mean("it.day = -1") * nearness,
-        "last_week": mean("it.day >= -7"),
-        "all_weeks": mean("true"),
-        "same_weekday": mean("pmod(day - it.day, 7) = 0"),
-        "same_kind_of_day": mean("(pmod(weekday + it.day, 7) < 5) = (pmod(weekday + day, 7) < 5)"),
-        **{f"weekday_{day}": (F.pmod(F.col("weekday") + F.col("day"), 7) == day).cast("double") for day in range(6)},
+        "last_day": F.col("last_day_mean") / (day + 1),
+        "last_week": F.col("last_week_mean"),
+        "all_weeks": mean(lambda past: F.lit(True)),
+        "same_weekday": mean(lambda past: day == past),
+        "same_kind_of_day": mean(lambda past: (weekday(past) < 5) == (weekday(day) < 5)),
+        **{f"weekday_{number}": (weekday(day) == number).cast("double") for number in range(6)},
     }
