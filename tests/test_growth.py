@@ -24,13 +24,13 @@ from tests.builders import (
     write_inputs,
 )
 from wattbook.models import outlook
-from wattbook.operators import revisions, sieve
+from wattbook.operators import provenance, revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.plans import upsert
 from wattbook.plans.derive import patch_metrics
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
-from wattbook.queries import jobs
+from wattbook.queries import conversion, jobs
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX, GRID_REGIONS
 from wattbook.sources import bronze, tables
 from wattbook.sources.inputs import Inputs
@@ -208,3 +208,17 @@ def test_a_forecast_goes_through_the_past_once_a_week_and_gets_the_plain_means(s
             last, *rest = (statistics.fmean([near[past] for past in group if past in near] or [0]) for group in groups)
             expected[day] = pytest.approx([last / (day - start + 1), *rest], abs=1e-12)
     assert {7 * week + day: means for week, day, *means in tuples(training, "week", "day", *names[:5])} == expected
+
+
+def test_the_impact_of_a_feed_reaches_over_midnight_and_merges_no_distant_day(spark, tmp_path, monkeypatch):
+    folder = write_inputs(
+        tmp_path,
+        demand_hourly=[demand_row(offset, 100) for offset in range(720)],
+        fuelmix_hourly=[fuel_row(offset, "SUN", 10) for offset in range(720)],
+        demand_feed=[wire(1, period(47), "105", stamp=LATE), wire(2, "soon")],
+        fuel_feed=[wire(3, period(240), "12", "SUN", stamp=LATE)],
+    )
+    impacts = arguments_of(monkeypatch, provenance, "revision_impact")
+    ramps = tuples(conversion.revision_impact(spark, folder), "period_utc", "ramp_mwh_per_h", "old_ramp_mwh_per_h")
+    assert ramps == [(hour(47), 5, 0), (hour(48), -5, 0), (hour(240), -2, 0), (hour(241), 2, 0)]
+    assert [merged.count() for merged in impacts[0]] == [96, 96]

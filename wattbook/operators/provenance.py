@@ -1,11 +1,13 @@
 """Where stored numbers came from, and which published ones a batch would change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattbook.functions.wire import parse_hour
 from wattbook.operators.metrics import HOUR_KEY, metric_columns, renewable, towards_total
 from wattbook.operators.ordered import hourly_sums
 from wattbook.operators.revisions import arrival_order
+from wattbook.operators.sieve import near_hours
 from wattbook.operators.validation import READING_KEY
 
 _METRICS = ("renewable_share", "net_load_mwh", "ramp_mwh_per_h")
@@ -30,6 +32,14 @@ def trace_to_originals(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def in_reach_of(feed: DataFrame) -> Column:
+    """True for every stored row that the `revision_impact` of these wire rows depends on, and for few others.
+
+    An hour's metrics can differ only if a row came for it or for the hour before.
+    """
+    return near_hours(feed.select(F.col("respondent").alias("region"), parse_hour(F.col("period")).alias("period_utc")))
+
+
 def revision_impact(merged_demand: DataFrame, merged_fuelmix: DataFrame) -> DataFrame:
     """The metric rows that two merges add or change, with their values before and after.
 

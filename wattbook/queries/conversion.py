@@ -56,8 +56,12 @@ def table_checksum(spark: SparkSession, tables: Tables) -> DataFrame:
 def revision_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """The hourly metrics that merging the feeds would add or change. Nothing is written."""
     inputs = open_tables(spark, tables)
-    merges = (merge(inputs.read(dataset.table), _converted(inputs, dataset), dataset) for dataset in (DEMAND, FUELMIX))
-    return provenance.revision_impact(*merges)
+    in_reach = provenance.in_reach_of(inputs.feed())
+
+    def merged(dataset: Dataset) -> DataFrame:
+        return merge(inputs.read(dataset.table).where(in_reach), _converted(inputs, dataset), dataset)
+
+    return provenance.revision_impact(merged(DEMAND), merged(FUELMIX))
 
 
 def revision_lag(spark: SparkSession, tables: Tables) -> DataFrame:
