@@ -26,8 +26,9 @@ from tests.builders import (
 from wattbook.models import outlook
 from wattbook.operators import provenance, revisions, sieve
 from wattbook.operators.metrics import derive_metrics
+from wattbook.operators.series import daily_demand
 from wattbook.plans import upsert
-from wattbook.plans.derive import patch_metrics
+from wattbook.plans.derive import patch_metrics, update_daily_demand
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
 from wattbook.queries import conversion, jobs
@@ -222,3 +223,13 @@ def test_the_impact_of_a_feed_reaches_over_midnight_and_merges_no_distant_day(sp
     ramps = tuples(conversion.revision_impact(spark, folder), "period_utc", "ramp_mwh_per_h", "old_ramp_mwh_per_h")
     assert ramps == [(hour(47), 5, 0), (hour(48), -5, 0), (hour(240), -2, 0), (hour(241), 2, 0)]
     assert [merged.count() for merged in impacts[0]] == [96, 96]
+
+
+def test_daily_demand_is_patched_without_a_broadcast(store, monkeypatch, as_if_large):
+    put(store, DEMAND, [demand_row(offset, 100 + offset) for offset in range(72)])
+    update_daily_demand(store)
+    put(store, DEMAND, [demand_row(47, 7, stamp=LATE)])
+    updates = arguments_of(monkeypatch, store.daily_demand, "update")
+    assert update_daily_demand(store) == 1
+    assert "Broadcast" not in plan(updates[0][0])
+    assert tuples(store.daily_demand.read()) == tuples(daily_demand(store.demand.read()))

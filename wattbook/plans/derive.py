@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattbook.functions.clock import day_of, utc_now
 from wattbook.operators.metrics import HOUR_KEY, derive_metrics
 from wattbook.operators.series import daily_demand
-from wattbook.operators.sieve import hours_around, near_hours
+from wattbook.operators.sieve import hours_around, near_hours, on_days_of
 from wattbook.plans.runs import Run, log, record
 from wattbook.sources.store import Store
 from wattbook.sources.tables import MONTHS, PATCH, WHOLE, in_months
@@ -68,10 +68,9 @@ def update_daily_demand(store: Store) -> int:
         return table.update(daily_demand(store.demand.read()), batches, WHOLE)
     if not changes.months:
         return 0
-    demand = store.demand.read(changes.months)
-    stored, written = (rows.withColumn("day", day_of("period_utc")) for rows in (demand, changes.hours))
-    days = written.select("region", "day").distinct()
-    return table.update(daily_demand(stored.join(days, ["region", "day"], "left_semi")), batches, PATCH)
+    demand = store.demand.read(changes.months).where(on_days_of(changes.hours, changes.count))
+    days = changes.hours.select("region", day_of("period_utc").alias("day_utc")).distinct().hint("merge")
+    return table.update(daily_demand(demand).join(days, ["region", "day_utc"]), batches, PATCH)
 
 
 def _with_months_before(months: Collection[int]) -> set[int]:
