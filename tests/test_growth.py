@@ -6,6 +6,7 @@ import statistics
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import (
     EARLY,
@@ -27,13 +28,13 @@ from wattbook.models import outlook
 from wattbook.operators import provenance, revisions, sieve
 from wattbook.operators.metrics import derive_metrics
 from wattbook.operators.series import daily_demand
-from wattbook.plans import upsert
+from wattbook.plans import batch, upsert
 from wattbook.plans.derive import patch_metrics, update_daily_demand
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
 from wattbook.queries import conversion, jobs
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX, GRID_REGIONS
-from wattbook.sources import bronze, tables
+from wattbook.sources import bronze, inputs, tables
 from wattbook.sources.inputs import Inputs
 from wattbook.sources.store import Store
 
@@ -233,3 +234,35 @@ def test_daily_demand_is_patched_without_a_broadcast(store, monkeypatch, as_if_l
     assert update_daily_demand(store) == 1
     assert "Broadcast" not in plan(updates[0][0])
     assert tuples(store.daily_demand.read()) == tuples(daily_demand(store.demand.read()))
+
+
+@pytest.fixture
+def one_row_group(tmp_path, monkeypatch) -> str:
+    """An hour of 100 regions in 200 documents, which a scan gives to one task although they are many portions."""
+    monkeypatch.setattr(inputs, "TEXT_BYTES_PER_TASK", 2000, raising=False)
+    files = [
+        (f"{name}_{number}.json", document([element(fuel=fuel, respondent=f"R{number:03d}")]))
+        for name, fuel in (("demand", None), ("fuelmix", "SUN"))
+        for number in range(100)
+    ]
+    return write_inputs(tmp_path / "landed", bronze_files=files)
+
+
+def most_rows_in_a_task(calls: list[tuple]) -> int:
+    return max(size for rows, *_ in calls for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_both_passes_of_a_replay_share_a_large_row_group_among_tasks(spark, monkeypatch, one_row_group):
+    condensed = arguments_of(monkeypatch, batch, "condense")
+    ledger = jobs.transform_replay(spark, one_row_group)
+    assert tuples(ledger, "pass_no", "rows_received", "rows_upserted") == [(1, 100, 100)] * 2 + [(2, 100, 0)] * 2
+    assert most_rows_in_a_task(condensed) <= 25
+
+
+@pytest.mark.parametrize("portion, shuffled", [(10, True), (10_000, False)])
+def test_portions_keep_every_file_and_small_ones_are_not_shuffled(spark, tmp_path, monkeypatch, portion, shuffled):
+    monkeypatch.setattr(inputs, "TEXT_BYTES_PER_TASK", portion)
+    files = [(None, "{}"), ("demand_a.json", None), *[("demand_b.json", document([element()]))] * 2]
+    portions = Inputs(spark, write_inputs(tmp_path, bronze_files=files)).files_in_portions()
+    assert ("Exchange" in plan(portions)) == shuffled
+    assert tuples(portions) == files

@@ -80,7 +80,7 @@ def trace_to_bronze(spark: SparkSession, tables: Tables) -> DataFrame:
     """Stored values beside the landed elements that they came from."""
     inputs = open_tables(spark, tables)
     stored = both_in_long_form(inputs.demand, inputs.fuelmix)
-    return provenance.trace_to_originals(stored, document_readings(inputs.files))
+    return provenance.trace_to_originals(stored, document_readings(inputs.files_in_portions()))
 
 
 def approx_feed_coverage(spark: SparkSession, tables: Tables) -> DataFrame:

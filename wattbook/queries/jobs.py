@@ -63,7 +63,7 @@ def transform_fuelmix(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole transform twice and return the ledger rows, which show that the second pass changed nothing."""
-    store, files, first = Store.scratch(spark, base=folder), Inputs(spark, folder).files, Run()
+    store, files, first = Store.scratch(spark, base=folder), Inputs(spark, folder).files_in_portions(), Run()
     for run in (first, Run()):
         transform(store, run, files=files)
     pass_no = F.when(F.col("run_id") == first.run_id, 1).otherwise(2).alias("pass_no")
@@ -76,7 +76,7 @@ def quarantine_append(spark: SparkSession, folder: str, run_id: str = "current-r
     """Quarantine the landed files' rejects and return the whole quarantine, marking the rows that are new."""
     store = Store.scratch(spark, base=folder)
     known = store.quarantine.read().withColumn("is_new", F.lit(False))
-    quarantine_rejects(store, document_readings(Inputs(spark, folder).files), run_id)
+    quarantine_rejects(store, document_readings(Inputs(spark, folder).files_in_portions()), run_id)
     added = store.quarantine.appended().withColumn("is_new", F.lit(True))
     return known.unionByName(added).select("fetched_at", "raw", "run_id", "is_new", "error")
 
@@ -182,7 +182,7 @@ def scheduled_refresh(spark: SparkSession, folder: str, now: datetime = EXAMPLE_
 def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every table from the landed files alone and return the metrics."""
     store = Store.scratch(spark)
-    loads.rebuild(store, Inputs(spark, folder).files)
+    loads.rebuild(store, Inputs(spark, folder).files_in_portions())
     return store.metrics.read()
 
 

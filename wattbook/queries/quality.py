@@ -82,7 +82,8 @@ def stopped_runs(spark: SparkSession, tables: Tables) -> DataFrame:
 def landing_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every landed file's elements accounted for as stored, superseded, quarantined or still waiting."""
     inputs = open_tables(spark, tables)
-    return accounting.landing_audit(inputs.files, both_in_long_form(inputs.demand, inputs.fuelmix), inputs.quarantine)
+    stored = both_in_long_form(inputs.demand, inputs.fuelmix)
+    return accounting.landing_audit(inputs.files_in_portions(), stored, inputs.quarantine)
 
 
 def quarantine_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -1,6 +1,7 @@
 """Read-only input: a folder with one Parquet table, `<name>.parquet`, for each table in `schemas`."""
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -16,6 +17,9 @@ from wattbook.session import PAGE_TUNING, tuned, with_few_listing_tasks
 # What a row that is older than a column reads as.
 COLUMN_DEFAULTS = {"quality_flags": ""}
 
+# The elements of this much JSON take about twice as much memory while a task sorts them.
+TEXT_BYTES_PER_TASK = 128 << 20
+
 StandIn = DataFrame | Callable[[], DataFrame]
 
 
@@ -58,6 +62,19 @@ def wire_rows(feed: DataFrame, dataset: Dataset) -> DataFrame:
     return feed.withColumnRenamed(dataset.kind_field, "kind").withColumn("dataset", F.lit(dataset.name))
 
 
+def in_portions(files: DataFrame) -> DataFrame:
+    """The same files, dealt out by their amount of text if the scan would give any task over twice its portion.
+
+    Spark splits a table by its compressed bytes and never within a row group, which can hold gigabytes of JSON.
+    """
+    scanned = files.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("body")).alias("text"))
+    most, total = scanned.agg(F.max("text"), F.sum("text")).first()
+    if (most or 0) <= 2 * TEXT_BYTES_PER_TASK:
+        return files
+    tasks = max(math.ceil(total / TEXT_BYTES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(tasks, "file_name")
+
+
 class Inputs:
     """The tables of one input folder. Those that have a frame or a reader in `stand_ins` come from there instead.
 
@@ -73,6 +90,7 @@ class Inputs:
     ):
         self.spark, self.folder, self.anchor = tuned(spark), str(folder), anchor
         self._tables = dict(stand_ins or {})
+        self._scans_files = schemas.BRONZE_FILES not in self._tables
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table is opened once, so all parts of a query see the same files."""
@@ -96,6 +114,10 @@ class Inputs:
         feeds = (wire_rows(self.read(dataset.feed), dataset) for dataset in datasets or schemas.DATASETS)
         return reduce(DataFrame.unionByName, feeds)
 
+    def files_in_portions(self) -> DataFrame:
+        """`files`, for jobs that sort their elements. A stand-in sizes its own tasks and is not read to measure it."""
+        return in_portions(self.files) if self._scans_files else self.files
+
     @property
     def pages(self) -> DataFrame:
         return self.read(schemas.API_PAGES)
