@@ -266,3 +266,9 @@ def test_portions_keep_every_file_and_small_ones_are_not_shuffled(spark, tmp_pat
     portions = Inputs(spark, write_inputs(tmp_path, bronze_files=files)).files_in_portions()
     assert ("Exchange" in plan(portions)) == shuffled
     assert tuples(portions) == files
+
+
+def test_the_load_before_an_incremental_derive_shares_a_large_row_group_among_tasks(spark, monkeypatch, one_row_group):
+    condensed = arguments_of(monkeypatch, batch, "condense")
+    assert tuples(jobs.incremental_derive(spark, one_row_group), "net_load_mwh", "recomputed") == [(0, True)] * 100
+    assert most_rows_in_a_task(condensed) <= 25

@@ -97,7 +97,7 @@ def incremental_derive(spark: SparkSession, folder: str) -> DataFrame:
     """Derive, load the landed files, and return the metrics once the months that this outdated are `recomputed`."""
     store = Store.scratch(spark, base=folder)
     replace_metrics(store)
-    transform(store, files=Inputs(spark, folder).files)
+    transform(store, files=Inputs(spark, folder).files_in_portions())
     changes = store.metrics.outdated()
     derive(store, incremental=True)
     recomputed = F.lit(True) if changes is None else store.metrics.month.isin(sorted(changes.months))
