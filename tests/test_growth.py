@@ -272,3 +272,11 @@ def test_the_load_before_an_incremental_derive_shares_a_large_row_group_among_ta
     condensed = arguments_of(monkeypatch, batch, "condense")
     assert tuples(jobs.incremental_derive(spark, one_row_group), "net_load_mwh", "recomputed") == [(0, True)] * 100
     assert most_rows_in_a_task(condensed) <= 25
+
+
+def test_the_loads_between_checksums_share_a_large_row_group_among_tasks(spark, monkeypatch, one_row_group):
+    condensed = arguments_of(monkeypatch, batch, "condense")
+    metrics = jobs.store_checksums(spark, one_row_group).where("table_name = 'metrics_hourly'")
+    states = [("loaded", 100, True), ("replayed", 100, False), ("stored", 0, None)]
+    assert tuples(metrics, "state", "row_count", "changed") == states
+    assert most_rows_in_a_task(condensed) <= 25

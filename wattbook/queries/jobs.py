@@ -143,7 +143,7 @@ def answers_from_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """The five tables' fingerprints as `stored`, once the landed files are `loaded`, and after that is `replayed`."""
-    store, files = Store.scratch(spark, base=folder), Inputs(spark, folder).files
+    store, files = Store.scratch(spark, base=folder), Inputs(spark, folder).files_in_portions()
     replace_metrics(store)
     states = []
     for passes, state in enumerate(("stored", "loaded", "replayed")):
