@@ -280,3 +280,10 @@ def test_the_loads_between_checksums_share_a_large_row_group_among_tasks(spark,
     states = [("loaded", 100, True), ("replayed", 100, False), ("stored", 0, None)]
     assert tuples(metrics, "state", "row_count", "changed") == states
     assert most_rows_in_a_task(condensed) <= 25
+
+
+@pytest.mark.parametrize("job", [jobs.transform_fuelmix, jobs.transform_demand])
+def test_the_transform_of_one_dataset_shares_a_large_row_group_among_tasks(spark, monkeypatch, one_row_group, job):
+    condensed = arguments_of(monkeypatch, batch, "condense")
+    assert tuples(job(spark, one_row_group), "region", "written") == [(f"R{number:03d}", True) for number in range(100)]
+    assert most_rows_in_a_task(condensed) <= 25

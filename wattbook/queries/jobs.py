@@ -193,5 +193,5 @@ def adhoc_sql(spark: SparkSession, folder: str, text: str = EXAMPLE_QUESTION) ->
 
 def _transformed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     store = Store.scratch(spark, base=folder)
-    load = transform(store, datasets=[dataset], files=Inputs(spark, folder).files)[dataset]
+    load = transform(store, datasets=[dataset], files=Inputs(spark, folder).files_in_portions())[dataset]
     return load.merged.with_rest_of(store.table_of(dataset))
