@@ -15,6 +15,7 @@ from tests.builders import (
     demand_row,
     document,
     element,
+    feed,
     frame,
     fuel_row,
     hour,
@@ -32,7 +33,7 @@ from wattbook.plans import batch, upsert
 from wattbook.plans.derive import patch_metrics, update_daily_demand
 from wattbook.plans.maintenance import fingerprint
 from wattbook.plans.transform import transform
-from wattbook.queries import conversion, jobs
+from wattbook.queries import conversion, jobs, reporting
 from wattbook.schemas import BRONZE_FILES, DEMAND, DEMAND_HOURLY, FUELMIX, GRID_REGIONS
 from wattbook.sources import bronze, inputs, tables
 from wattbook.sources.inputs import Inputs
@@ -287,3 +288,26 @@ def test_the_transform_of_one_dataset_shares_a_large_row_group_among_tasks(spark
     condensed = arguments_of(monkeypatch, batch, "condense")
     assert tuples(job(spark, one_row_group), "region", "written") == [(f"R{number:03d}", True) for number in range(100)]
     assert most_rows_in_a_task(condensed) <= 25
+
+
+def test_answers_from_stored_metrics_join_no_hours(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "base",
+        grid_regions=[region_row()],
+        demand_hourly=[demand_row(0, 100), demand_row(1, 130), demand_row(2, 900)],
+        fuelmix_hourly=[fuel_row(0, "SUN", 10), fuel_row(1, "SUN", 20), fuel_row(1, "COL", 20), fuel_row(3, "SUN", 1)],
+    )
+    store = Store(spark, str(tmp_path / "store"), folder)
+    patch_metrics(store)
+    answers = reporting.question_answers(spark, store.with_inputs(folder))
+    assert not any("Join" in line and "period_utc" in line for line in plan(answers).splitlines())
+    assert tuples(answers) == [("NORTH", 75.0, hour(2), 900, 100.0, 90, 20)]
+
+
+def test_converted_hours_of_a_block_stay_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [wire(offset, period(offset)) for offset in (0, 1, 2, 4, 5)] + [wire(-1, period(4), "7", stamp=LATE)]
+    converted = revisions.convert(feed(session, DEMAND, rows), DEMAND)
+    assert tuples(converted, "period_utc", "demand_mwh") == [(hour(n), 7 if n == 4 else 100) for n in (0, 1, 2, 4, 5)]
+    assert len(set(tuples(converted.select(F.spark_partition_id())))) == 1

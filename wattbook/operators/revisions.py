@@ -8,8 +8,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattbook.functions.clock import day_of, month_key
+from wattbook.functions.clock import day_of, hour_number, hour_start, month_key
 from wattbook.functions.flags import CURRENT_RULES, FlagRules
+from wattbook.operators.ordered import BLOCK_HOURS
 from wattbook.operators.validation import READING_KEY, feed_readings
 from wattbook.policy import DEMAND_KIND
 from wattbook.schemas import DEMAND, FUELMIX, Dataset
@@ -53,9 +54,22 @@ def table_rows(winners: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_
 
 
 def convert(rows: DataFrame, dataset: Dataset, rules: FlagRules = CURRENT_RULES) -> DataFrame:
-    """The dataset's wire rows as one validated, flagged row per key."""
-    readings = feed_readings(rows).where(valid_of(dataset))
-    winners = readings.groupBy("region", "period_utc", "kind").agg(winner(readings))
+    """The dataset's wire rows as one validated, flagged row per key.
+
+    A block of consecutive hours has its winners side by side in one row. They mostly share a stamp, and staying
+    together they compress well here and in every later shuffle, however many partitions there are.
+    """
+    readings, hour, place = feed_readings(rows).where(valid_of(dataset)), hour_number("period_utc"), F.col("_place")
+    side_by_side = F.array(*(F.max(F.when(place == each, F.col("candidate"))) for each in range(BLOCK_HOURS)))
+    winners = (
+        readings.withColumns({"_place": F.pmod(hour, BLOCK_HOURS), "candidate": _candidate(readings)})
+        .withColumn("_first_hour", hour - place)
+        .groupBy("region", "_first_hour", "kind")
+        .agg(side_by_side.alias("winners"))
+        .select("region", "_first_hour", "kind", F.posexplode("winners").alias("_place", "winner"))
+        .where(F.isnotnull("winner"))
+        .withColumn("period_utc", hour_start(F.col("_first_hour") + place))
+    )
     return table_rows(winners.select("*", "winner.fetched_at", "winner.mwh"), dataset, rules)
 
 
@@ -65,7 +79,11 @@ def valid_of(dataset: Dataset) -> Column:
 
 def winner(readings: DataFrame) -> Column:
     """Aggregate: the stamp, place and value of the reading that counts, as the struct `winner`."""
-    return F.max(F.struct("fetched_at", *arrival_order(readings), "mwh")).alias("winner")
+    return F.max(_candidate(readings)).alias("winner")
+
+
+def _candidate(readings: DataFrame) -> Column:
+    return F.struct("fetched_at", *arrival_order(readings), "mwh")
 
 
 def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame:

@@ -15,3 +15,11 @@ def hours_of(inputs: Inputs, *spans: Span) -> DataFrame:
     if spans:
         return hours_within(inputs.demand, inputs.fuelmix, *spans)
     return hourly_balance(inputs.demand, inputs.fuelmix)
+
+
+def unpaired_hours_of(inputs: Inputs) -> DataFrame:
+    """All hours, for aggregates that take demand and metrics each on their own. Stored metrics need no join then."""
+    if inputs.metrics is None:
+        return hours_of(inputs)
+    demand, metrics = inputs.demand.select(*HOUR_KEY, "demand_mwh"), inputs.metrics.dropna(subset=HOUR_KEY)
+    return demand.unionByName(metrics, allowMissingColumns=True)

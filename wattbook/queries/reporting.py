@@ -17,7 +17,7 @@ from wattbook.operators import findings, profiles, sentences, series
 from wattbook.operators.metrics import HOUR_KEY, metric_rows
 from wattbook.operators.regions import only_listed
 from wattbook.operators.spans import Span, held_span, preset_spans
-from wattbook.queries.hours import hours_of
+from wattbook.queries.hours import hours_of, unpaired_hours_of
 from wattbook.session import concurrently
 from wattbook.sources.exports import export_csv
 from wattbook.sources.inputs import Inputs, Tables, open_tables
@@ -32,7 +32,7 @@ CUSTOM = "custom"
 def question_answers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The headline answers per region over all history: renewable share, demand peak and duck-curve extremes."""
     inputs = open_tables(spark, tables)
-    return findings.question_answers(hours_of(inputs), inputs.regions)
+    return findings.question_answers(unpaired_hours_of(inputs), inputs.regions)
 
 
 def preset_window_stats(spark: SparkSession, tables: Tables) -> DataFrame:
