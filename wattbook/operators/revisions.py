stream_upsert_fuelmix: deal out large shuffles by known month sizes

Symptom: Each large merge read the stored rows three times and the batch four times, and reading the patched table repeated that.
Evidence: At 10 times sf0.1 the query read 174.9 million rows; before each large shuffle one pass counted the rows and another sampled them for range bounds, and the day bitmap was built twice.
Fix: Rows are tallied by month while they are written, an older layer is counted once, and tasks are assigned from those sizes, still by month and for at most about 500,000 rows each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2101 -> 1628 s, shuffle 7.12 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 3.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9882 -> 8537 s, shuffle 54.42 -> 52.86 GB, spill 0.00 -> 0.00 GB, read 53.05 -> 24.77 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1748 -> 1708 s, shuffle 6.74 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -4,8 +4,10 @@ Stamps are compared as text and never parsed. Only valid readings compete, so an
 """
 
 import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import day_of, hour_number, hour_start, month_key
@@ -20,7 +22,9 @@ WRITING_ACTIONS = ("inserted", "updated", "repaired")
 
 # Shuffle partitions are sized for about a year of data, so a month gets a twelfth of them, but at least this many.
 _MIN_SHARDS_PER_MONTH = 256
-_MIN_SHARDS_PER_TASK = 8
+
+# How finely a month can be cut when tasks share it.
+_SLOTS_PER_MONTH = 1 << 24
 
 # An hourly row takes about 200 bytes while it is sorted, ten times what Spark sees of it in a shuffle.
 ROWS_PER_TASK = 500_000
@@ -93,18 +97,22 @@ def merge(stored: DataFrame, incoming: DataFrame, dataset: Dataset) -> DataFrame
 
 
 def changed_rows(
-    stored: DataFrame, incoming: DataFrame, dataset: Dataset, run_id: str | None = None, count: int = 0
+    stored: DataFrame,
+    incoming: DataFrame,
+    dataset: Dataset,
+    run_id: str | None = None,
+    sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """The rows of a batch that a merge writes, `in_shards`, given all layers of the stored rows with their lineage.
 
     `revalued_in` stays as stored, and is null for a new key or value. Rows that an earlier attempt of the same run has
     written are among them, so that a retry counts them. One shuffle overlays the layers, pairs the rows and lays them
-    out for writing. It is sized by the `count` of both sides' rows.
+    out for writing. `sizes` has both sides' rows per month.
     """
     key, mwh, run = dataset.table.key, dataset.measure, F.lit(run_id).cast("string")
     held = stored.select(*key, "batch_no", F.struct(*dataset.table.values, "revalued_in", "run_id").alias("held"))
-    both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True), count)
-    stored_first = Window.partitionBy("_shard", *key).orderBy(F.asc_nulls_last("batch_no"))
+    both = in_shards(_offered(incoming, dataset).unionByName(held, allowMissingColumns=True), sizes)
+    stored_first = per_key(key, sizes).orderBy(F.asc_nulls_last("batch_no"))
     pairs = both.withColumn("held", F.lag("held").over(stored_first)).select("*", "held.*")
     unchanged = F.when(F.col(mwh) == F.col(f"incoming_{mwh}"), F.col("revalued_in"))
     applied = apply_incoming(pairs.withColumn("revalued_in", unchanged), dataset)
@@ -121,21 +129,49 @@ def _offered(incoming: DataFrame, dataset: Dataset) -> DataFrame:
     return incoming.withColumnsRenamed({column: f"incoming_{column}" for column in dataset.table.values})
 
 
-def in_shards(rows: DataFrame, count: int = 0, day: Column | None = None) -> DataFrame:
+def in_shards(rows: DataFrame, sizes: Mapping[int, int] | None = None, day: Column | None = None) -> DataFrame:
     """Rows with few of each key, partitioned by a `_shard` that suits the files they are written to.
 
-    A shard lies within one month, so a task does not write a sliver of every month. It takes a region's days whole,
-    at most 24 keys per fuel each, so files compress well and readers can sum an hour's fuels before they shuffle.
-    A large `count` of rows gets as many tasks as it needs, however many shuffle partitions the session has.
+    A shard lies within one month or adjacent ones, so a task does not write a sliver of every month. It takes a
+    region's days whole, at most 24 keys per fuel each, so files compress well and readers can sum an hour's fuels
+    before they shuffle. `sizes` tells how many rows each month has at most. Many rows then get as many tasks as they
+    need, however many shuffle partitions the session has.
     """
     spark, day = rows.sparkSession, day_of("period_utc") if day is None else day
-    tasks = math.ceil(count / ROWS_PER_TASK)
-    per_month = max(_MIN_SHARDS_PER_MONTH, shuffle_partitions(spark) // 12, _MIN_SHARDS_PER_TASK * tasks)
-    in_month = F.pmod(F.xxhash64("region", day), per_month)
-    sharded = rows.withColumn("_shard", month_key(day).cast("long") * per_month + in_month)
+    month, region_day = month_key(day), F.xxhash64("region", day)
+    tasks = _tasks_for(sizes)
     if tasks <= 1:
-        return sharded.repartition("_shard")
-    return sharded.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "_shard")
+        per_month = max(_MIN_SHARDS_PER_MONTH, shuffle_partitions(spark) // 12)
+        shard = month.cast("long") * per_month + F.pmod(region_day, per_month)
+        return rows.withColumn("_shard", shard).repartition("_shard")
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    shard = (_place_among(sizes, month, region_day) * tasks).cast("int")
+    return rows.withColumn("_shard", shard).repartitionById(tasks, "_shard")
+
+
+def per_key(key: Sequence[str], sizes: Mapping[int, int] | None) -> WindowSpec:
+    """A window over each key of rows that are `in_shards` of these `sizes`. It needs no further shuffle.
+
+    A sort is fastest if its first column varies, and `_shard` does not when each task has just one.
+    """
+    return Window.partitionBy(*key, "_shard") if _tasks_for(sizes) > 1 else Window.partitionBy("_shard", *key)
+
+
+def _tasks_for(sizes: Mapping[int, int] | None) -> int:
+    return math.ceil(sum(sizes.values()) / ROWS_PER_TASK) if sizes else 0
+
+
+def _place_among(sizes: Mapping[int, int], month: Column, hashed: Column) -> Column:
+    """A row's place from 0 to 1 if the months lie end to end, each as long as its size and in the order of the hash.
+
+    Equal stretches hold equally many rows. A range partitioning would read all rows once more to find such bounds.
+    """
+    months, total = sorted(sizes), sum(sizes.values())
+    lengths = [sizes[each] / total for each in months]
+    stretches = zip(months, accumulate(lengths, initial=0), lengths)
+    entries = ", ".join(f"{each}, array({start}D, {length}D)" for each, start, length in stretches)
+    stretch = F.expr(f"map({entries})")[month]
+    return stretch[0] + stretch[1] * F.pmod(hashed, _SLOTS_PER_MONTH) / _SLOTS_PER_MONTH
 
 
 def apply_incoming(pairs: DataFrame, dataset: Dataset) -> DataFrame:

@@ -1,5 +1,6 @@
 """A load's input, parsed once and kept for all of the load's writes."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of, stamp_day
+from wattbook.functions.tally import month_counts, month_tally
 from wattbook.operators.revisions import condense, valid_of
 from wattbook.schemas import Dataset
 from wattbook.sources.scratch import temporary_table
@@ -16,12 +18,15 @@ from wattbook.sources.scratch import temporary_table
 
 @dataclass(frozen=True)
 class Batch:
-    """Winning readings and distinct rejects, with the months and days of the stored rows that they can meet."""
+    """Winning readings and distinct rejects, with the months and days of the stored rows that they can meet.
+
+    `months` counts the winning readings of each month.
+    """
 
     readings: DataFrame
     rows_received: dict[Dataset, int]
     rows_valid: dict[Dataset, int]
-    months: dict[Dataset, frozenset[int]]
+    months: dict[Dataset, Counter[int]]
     reject_days: frozenset[date | None]
     first_reject_stamp: str | None
     last_reject_stamp: str | None
@@ -44,7 +49,7 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
     for dataset in datasets:
         figures[f"{dataset.name}_rows"] = F.sum(F.when(F.col("dataset") == dataset.name, F.col("elements")))
         figures[f"{dataset.name}_valid"] = F.count_if(valid_of(dataset))
-        figures[f"{dataset.name}_months"] = F.collect_set(F.when(valid_of(dataset), month_of("period_utc")))
+        figures[f"{dataset.name}_months"] = month_tally(F.when(valid_of(dataset), month_of("period_utc")))
 
     observation = Observation()
     chosen = readings.where(F.col("dataset").isin([dataset.name for dataset in datasets]))
@@ -55,7 +60,7 @@ def staged_batch(readings: DataFrame, datasets: Sequence[Dataset]) -> Iterator[B
             readings=condensed,
             rows_received={dataset: measured[f"{dataset.name}_rows"] or 0 for dataset in datasets},
             rows_valid={dataset: measured[f"{dataset.name}_valid"] for dataset in datasets},
-            months={dataset: frozenset(measured[f"{dataset.name}_months"]) for dataset in datasets},
+            months={dataset: month_counts(measured[f"{dataset.name}_months"]) for dataset in datasets},
             reject_days=frozenset(date.fromisoformat(day) if day else None for day in measured["days"]),
             first_reject_stamp=measured["first"],
             last_reject_stamp=measured["last"],

@@ -81,8 +81,8 @@ def load_readings(
     def write_table(batch: Batch, dataset: Dataset) -> Merged:
         rows = table_rows(batch.readings.where(valid_of(dataset)), dataset, rules)
         if replace:
-            return replace_table(store, dataset, rows, batch.rows_valid[dataset])
-        return merge_changes(store, dataset, rows, batch.months[dataset], batch.rows_valid[dataset], run.run_id)
+            return replace_table(store, dataset, rows, batch.months[dataset])
+        return merge_changes(store, dataset, rows, batch.months[dataset], run.run_id)
 
     with staged_batch(readings, datasets) as batch:
         table_writes = [partial(write_table, batch, dataset) for dataset in datasets]

@@ -1,12 +1,13 @@
 """Writing converted rows to the stored demand and generation tables."""
 
-from collections.abc import Collection
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import month_of
+from wattbook.functions.tally import month_counts, month_tally
 from wattbook.operators.revisions import changed_rows, in_shards, merge
 from wattbook.operators.sieve import on_days_of
 from wattbook.plans.runs import log
@@ -19,6 +20,10 @@ from wattbook.sources.tables import PATCH, MonthlyTable
 # A larger one narrows them to its regions' days.
 SMALL_BATCH_ROWS = 1_000_000
 
+# A larger batch gets enough tasks for all stored rows of its months. If those outnumber it by more than this, its patch
+# would be cut into tiny files, so it counts the ones that it meets instead.
+MOST_STORED_PER_BATCH_ROW = 10
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -46,9 +51,9 @@ class Upsert:
 
 
 def merge_changes(
-    store: Store, dataset: Dataset, incoming: DataFrame, months: Collection[int], count: int, run_id: str | None = None
+    store: Store, dataset: Dataset, incoming: DataFrame, months: Counter[int], run_id: str | None = None
 ) -> Merged:
-    """Merge `count` rows with unique keys, which fall in `months`, into the dataset's table.
+    """Merge rows with unique keys into the dataset's table. `months` has their number per month.
 
     Only those months are read, and only the rows that change are written, as a patch. A new value outdates what was
     derived for its hour and the next; a new stamp or flag alone outdates nothing.
@@ -56,13 +61,16 @@ def merge_changes(
     if not months:
         return Merged()
     table, key = store.table_of(dataset), list(dataset.table.key)
-    stored = table.read_all_layers(months)
+    stored, count = table.read_all_layers(months), months.total()
     if count <= SMALL_BATCH_ROWS:
         stored = stored.join(incoming.select(key), key, "left_semi")
+        met = Counter({month: months[month] * len(paths) for month, paths in table.layers_of(months).items()})
     else:
         stored = stored.where(on_days_of(incoming, count))
-        count += stored.count()
-    draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id, count), PATCH)
+        met = table.rows_in(table.layers_of(months))
+        if met.total() > MOST_STORED_PER_BATCH_ROW * count:
+            met = month_counts(stored.groupBy(table.month).count().collect())
+    draft, written = table.stage(changed_rows(stored, incoming, dataset, run_id, months + met), PATCH)
     if not written:
         draft.discard()
         return Merged()
@@ -78,16 +86,16 @@ def upsert(store: Store, dataset: Dataset, incoming: DataFrame) -> Upsert:
     They are computed once, into the shared folder, and measured on the way.
     """
     before, observation = store.table_of(dataset).read(), Observation()
-    figures = F.collect_set(month_of("period_utc")).alias("months"), F.count("*").alias("count")
+    figures = month_tally(month_of("period_utc")).alias("months"), F.count("*").alias("count")
     incoming = materialize(incoming.observe(observation, *figures), "converted")
-    merged = merge_changes(store, dataset, incoming, **observation.get)
+    merged = merge_changes(store, dataset, incoming, month_counts(observation.get["months"]))
     log.info("%s: %d rows written", dataset.table.name, merged.rows_written)
     touched = on_days_of(incoming, observation.get["count"])
     met = merge(before.where(touched), incoming, dataset).drop("stored_mwh")
     return Upsert(merged.rows_written, met.unionByName(before.where(~touched).withColumn("action", F.lit("untouched"))))
 
 
-def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, count: int = 0) -> Merged:
+def replace_table(store: Store, dataset: Dataset, incoming: DataFrame, months: Counter[int] | None = None) -> Merged:
     """Like `merge_changes` into an empty table: whatever was stored takes no part and is gone afterwards."""
     table = store.table_of(dataset)
-    return Merged(table.replace(in_shards(incoming, count)), table.read(), table.last_batch())
+    return Merged(table.replace(in_shards(incoming, months)), table.read(), table.last_batch())

@@ -3,6 +3,7 @@
 There is no log of writes. What a job needs to know about earlier ones, the rows say themselves.
 """
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattbook.functions.clock import day_of, month_key, month_of, shift_hours
-from wattbook.operators.revisions import in_shards
+from wattbook.functions.tally import month_counts, month_tally
+from wattbook.operators.revisions import in_shards, per_key
 from wattbook.operators.sieve import on_days_of
 from wattbook.schemas import TableSpec
 from wattbook.sources import folders
@@ -35,6 +37,9 @@ BROADCAST_PATCH_BYTES = 2 << 20
 # table's writes are its batches, numbered from 1, and the rows of its base are of batch 0.
 LINEAGE = {"batch_no": "long", "revalued_in": "long", "run_id": "string"}
 
+# Folders by month, oldest first. None stands for the base's rows of that month.
+Layers = dict[int, list[str | None]]
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -77,6 +82,7 @@ class MonthlyTable:
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, base: str | None = None):
         self.spark, self.spec, self.folder, self.base = spark, spec, folder, base
+        self._row_counts: dict[tuple[str | None, int], int] = {}
 
     @property
     def day(self) -> Column:
@@ -108,13 +114,30 @@ class MonthlyTable:
 
     def read_all_layers(self, months: Collection[int]) -> DataFrame:
         """Like `read_with_lineage`, as a plain scan: a key may have several rows, of which the last batch's counts."""
+        return self._filled(self._scan_layers(self.layers_of(months)).drop("version"))
+
+    def layers_of(self, months: Collection[int]) -> Layers:
+        """What these months are made up of, whether they were ever written or not."""
         versions = self._current_versions()
-        layers = self._layers(versions)
-        rows = self._scan(*(path for month in months for path in layers.get(month, ()) if path))
-        on_base = [month for month in months if layers.get(month, [None])[0] is None]
-        if on_base and self._shows_base(versions):
-            rows = rows.union(self._scan(self.base).where(in_months(on_base)))
-        return self._filled(rows)
+        layers, unwritten = self._layers(versions), [None] if self._shows_base(versions) else []
+        return {month: layers.get(month, unwritten) for month in months}
+
+    def rows_in(self, layers: Layers) -> Counter[int]:
+        """The layers' rows per month, to size a shuffle by.
+
+        A layer never changes, so it is counted once: while this table writes it, or else when it is first asked for.
+        """
+
+        def name(month: int, path: str | None) -> tuple[str | None, int]:
+            return path and _version_of(path), month
+
+        known = self._row_counts
+        new = {month: [path for path in paths if name(month, path) not in known] for month, paths in layers.items()}
+        if any(new.values()):
+            counted = self._scan_layers(new).groupBy("version", self.month).count().collect()
+            known |= {name(month, path): 0 for month in new for path in new[month]}
+            known |= {(version, month): rows for version, month, rows in counted}
+        return Counter({month: sum(known[name(month, path)] for path in paths) for month, paths in layers.items()})
 
     def revalued_since(self, batch: int) -> DataFrame:
         """`region` and `period_utc` of the rows that later batches added or revalued. Older files are not read."""
@@ -130,7 +153,10 @@ class MonthlyTable:
         own = {"batch_no": f"{draft.number}L", "revalued_in": f"{draft.number}L", "run_id": "string(NULL)"}
         lineage = [f"coalesce({name if name in given else 'NULL'}, {value}) AS {name}" for name, value in own.items()]
         stored = rows.withColumn("month", self.month).selectExpr(*self.spec.columns, *lineage, *extra, "month")
-        stored.observe(observation, F.count("*").alias("rows")).write.partitionBy("month").parquet(draft.path)
+        figures = F.count("*").alias("rows"), month_tally(F.col("month")).alias("months")
+        stored.observe(observation, *figures).write.partitionBy("month").parquet(draft.path)
+        for month, count in month_counts(observation.get["months"]).items():
+            self._row_counts[draft.path.rpartition("/")[2], month] = count
         return draft, observation.get["rows"]
 
     def replace(self, rows: DataFrame) -> int:
@@ -153,8 +179,9 @@ class MonthlyTable:
         layers = self._layers(self._current_versions())
         months = sorted(month for month, paths in layers.items() if paths[1:] and (everything or is_heavy(*paths)))
         if months:
-            bottom, patches = self._bottom_and_patches({month: layers[month] for month in months})
-            self.replace_months(self._filled(self._newest_in_shards(bottom, patches)))
+            folded = {month: layers[month] for month in months}
+            bottom, patches = self._bottom_and_patches(folded)
+            self.replace_months(self._filled(self._newest_in_shards(bottom, patches, self.rows_in(folded))))
         return months
 
     def superseded(self) -> list[str]:
@@ -195,31 +222,41 @@ class MonthlyTable:
     def _scan(self, *paths: str) -> DataFrame:
         return read_parquet(self.spark, self.spec.with_columns(**LINEAGE), *paths)
 
-    def _overlaid(self, layers: dict[int, list[str | None]]) -> DataFrame:
+    def _scan_layers(self, layers: Layers) -> DataFrame:
+        """All rows of the layers, each with the name of its `version`, or null if it is the base's."""
+        version = F.element_at(F.split(F.input_file_name(), "/"), -3)
+        rows = self._scan(*(path for paths in layers.values() for path in paths if path)).withColumn("version", version)
+        if on_base := [month for month, paths in layers.items() if None in paths]:
+            rows = rows.unionByName(self._scan(self.base).where(in_months(on_base)), allowMissingColumns=True)
+        return rows
+
+    def _overlaid(self, layers: Layers) -> DataFrame:
         """Each key's row from the newest layer that has it. Most days that no patch touches are not shuffled."""
         bottom, patches = self._bottom_and_patches(layers)
         weight = sum(folders.size(self.spark, path) for paths in layers.values() for path in paths[1:])
         if weight > BROADCAST_PATCH_BYTES:
-            touched = on_days_of(patches, patches.count(), self.day)
-            return self._newest_in_shards(bottom.where(touched), patches).unionByName(bottom.where(~touched))
+            sizes = self.rows_in(layers)
+            patch_rows = self.rows_in({month: paths[1:] for month, paths in layers.items()}).total()
+            touched = on_days_of(patches, patch_rows, self.day)
+            return self._newest_in_shards(bottom.where(touched), patches, sizes).unionByName(bottom.where(~touched))
         key, newest = list(self.spec.key), patches
         if any(paths[2:] for paths in layers.values()):
             place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("batch_no")))
             newest = patches.withColumn("place", place).where("place = 1").drop("place")
         return newest.unionByName(bottom.join(patches.select(key), key, "left_anti"))
 
-    def _bottom_and_patches(self, layers: dict[int, list[str | None]]) -> tuple[DataFrame, DataFrame]:
+    def _bottom_and_patches(self, layers: Layers) -> tuple[DataFrame, DataFrame]:
         bottom = self._scan(*(paths[0] for paths in layers.values() if paths[0]))
         if on_base := [month for month, paths in layers.items() if paths[0] is None]:
             bottom = bottom.unionByName(self._scan(self.base).where(in_months(on_base)))
         return bottom, self._scan(*(path for paths in layers.values() for path in paths[1:]))
 
-    def _newest_in_shards(self, bottom: DataFrame, patches: DataFrame) -> DataFrame:
+    def _newest_in_shards(self, bottom: DataFrame, patches: DataFrame, sizes: Counter[int]) -> DataFrame:
         """The patches laid over the bottom in one shuffle, which leaves the rows `in_shards` and sorted."""
         rows = bottom.withColumn("_patch", F.lit(False)).unionByName(patches.withColumn("_patch", F.lit(True)))
-        newest_first = Window.partitionBy("_shard", *self.spec.key).orderBy(F.desc("_patch"), F.desc("batch_no"))
+        newest_first = per_key(self.spec.key, sizes).orderBy(F.desc("_patch"), F.desc("batch_no"))
         covered = F.lag("_patch", default=False).over(newest_first)
-        ranked = in_shards(rows, rows.count(), self.day).withColumn("_covered", covered)
+        ranked = in_shards(rows, sizes, self.day).withColumn("_covered", covered)
         return ranked.where(~F.col("_covered")).select(bottom.columns)
 
     def _current_versions(self) -> list[str]:
@@ -235,8 +272,8 @@ class MonthlyTable:
         paths = folders.matching(self.spark, f"{self.folder}/v*/month=*") if versions else []
         return [path for path in paths if _version_of(path) in versions]
 
-    def _layers(self, versions: list[str]) -> dict[int, list[str | None]]:
-        """The folders that make up each written month, oldest first. None stands for the base's rows of that month."""
+    def _layers(self, versions: list[str]) -> Layers:
+        """The folders that make up each written month."""
         layers, beneath = {}, [None] if self._shows_base(versions) else []
         for path in self._month_folders(set(versions)):
             month = int(path.rpartition("=")[2])
