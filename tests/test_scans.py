@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import EARLY, LATE, MIDDLE, demand_row, frame, hour, tuples, write_inputs
+from tests.builders import EARLY, LATE, MIDDLE, demand_row, frame, fuel_row, hour, tuples, write_inputs
 from wattbook.functions.clock import month_of
 from wattbook.functions.tally import month_counts, month_tally
 from wattbook.operators import revisions
 from wattbook.plans import upsert
-from wattbook.schemas import DEMAND, DEMAND_HOURLY
+from wattbook.plans.derive import patch_metrics
+from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import tables
 from wattbook.sources.store import Store
 
@@ -66,3 +67,16 @@ def test_a_large_merge_keeps_odd_rows_and_a_reopened_store_knows_its_sizes(spark
     for table in (store.demand, Store(spark, store.root).demand):
         assert table.rows_in(table.layers_of([202409, 202410, 202411])) == {202409: 0, 202410: 1, 202411: 123}
         assert tuples(table.read()) == odd + batch
+
+
+def test_one_changed_row_is_enough_to_tell_that_metrics_are_outdated(spark, tmp_path, monkeypatch):
+    store, reads = store_of(spark, tmp_path, [demand_row(0, 1)]), spark.sparkContext.accumulator(0)
+    put(store, [fuel_row(0, "SUN", 5)], FUELMIX)
+    patch_metrics(store)
+    put(store, [demand_row(0, 1, stamp=MIDDLE)])
+    assert store.metrics.is_current()
+    put(store, regions(2, LATE, 200))
+    counted, scan = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic(), store.demand._scan
+    monkeypatch.setattr(store.demand, "_scan", lambda *paths: scan(*paths).where(counted("region")))
+    assert not store.metrics.is_current()
+    assert reads.value < 200

answers_from_store: stop at the first row that outdates the metrics

Symptom: Asking whether the stored metrics are current read every row merged since they were derived.
Evidence: At 10 times sf0.1 that question read 3.72 million patch rows to count them and list their months, though only a yes or no was used.
Fix: The question stops at the first changed row; months and count are computed, once, only for callers that use them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1197 -> 1055 s, shuffle 4.90 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6115 -> 5543 s, shuffle 37.79 -> 36.99 GB, spill 0.00 -> 0.00 GB, read 28.74 -> 18.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1217 -> 1065 s, shuffle 4.95 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.44 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ There is no log of writes. What a job needs to know about earlier ones, the rows
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -45,12 +45,31 @@ Layers = dict[int, list[str | None]]
 class Changes:
     """The regions' `hours` that got a new key or value, if any did, and the months of those hours and the next.
 
-    An hour is named once for each of its changed rows, and `count` is their number.
+    An hour is named once for each of its changed rows, and `count` is their number. The hours are read in full only
+    when `months` or `count` is first asked for.
     """
 
-    months: frozenset[int] = frozenset()
     hours: DataFrame | None = None
-    count: int = 0
+
+    @property
+    def months(self) -> frozenset[int]:
+        return self._measured[0]
+
+    @property
+    def count(self) -> int:
+        return self._measured[1]
+
+    def is_empty(self) -> bool:
+        """Reads no further than the first changed row."""
+        return self.hours is None or self.hours.isEmpty()
+
+    @cached_property
+    def _measured(self) -> tuple[frozenset[int], int]:
+        if self.hours is None:
+            return frozenset(), 0
+        month_sets = (F.collect_set(month_of(shift_hours("period_utc", step))) for step in (0, 1))
+        count, *months = self.hours.agg(F.count("*"), *month_sets).first()
+        return frozenset().union(*months), count
 
 
 class WholeTable:
@@ -302,16 +321,11 @@ class DerivedTable(MonthlyTable):
         if any(batch is None or batch < source.last_batch(WHOLE) for source, batch in read.items()):
             return None
         changed = [source.revalued_since(batch) for source, batch in read.items() if batch < source.last_batch()]
-        if not changed:
-            return Changes()
-        hours = reduce(DataFrame.union, changed)
-        month_sets = (F.collect_set(month_of(shift_hours("period_utc", step))) for step in (0, 1))
-        count, *months = hours.agg(F.count("*"), *month_sets).first()
-        return Changes(frozenset().union(*months), hours, count)
+        return Changes(reduce(DataFrame.union, changed) if changed else None)
 
     def is_current(self) -> bool:
         changes = self.outdated()
-        return changes is not None and not changes.months
+        return changes is not None and changes.is_empty()
 
     def update(self, rows: DataFrame, batches: Sequence[int], kind: str) -> int:
         """Store all that had to be recomputed as of `source_batches`, and return its number of rows.
