@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import EARLY, LATE, MIDDLE, demand_row, frame, fuel_row, hour, tuples, write_inputs
+from tests.builders import EARLY, LATE, MIDDLE, demand_row, feed, frame, fuel_row, hour, tuples, wire, write_inputs
 from wattbook.functions.clock import month_of
 from wattbook.functions.tally import month_counts, month_tally
 from wattbook.operators import revisions
+from wattbook.operators.validation import feed_readings
 from wattbook.plans import upsert
+from wattbook.plans.batch import staged_batch
 from wattbook.plans.derive import patch_metrics
 from wattbook.schemas import DEMAND, DEMAND_HOURLY, FUELMIX
 from wattbook.sources import tables
@@ -80,3 +82,14 @@ def test_one_changed_row_is_enough_to_tell_that_metrics_are_outdated(spark, tmp_
     monkeypatch.setattr(store.demand, "_scan", lambda *paths: scan(*paths).where(counted("region")))
     assert not store.metrics.is_current()
     assert reads.value < 200
+
+
+def test_a_staged_batch_keeps_what_each_write_reads_in_one_run(spark):
+    def rows(dataset, kind):
+        sent = [wire(1, value=value, kind=kind, region=name) for name in ("A", "B", None) for value in ("1", None)]
+        return feed(spark, dataset, sent * 2)
+
+    readings = feed_readings(rows(DEMAND, "D").unionByName(rows(FUELMIX, "SUN")))
+    with staged_batch(readings, [DEMAND, FUELMIX]) as batch:
+        as_written = [row[1:] for row in tuples(batch.readings, "_metadata.row_index", "dataset", "valid", "elements")]
+    assert as_written == [(name, valid, 2) for name in ("demand", "fuelmix") for valid in [True] * 2 + [False] * 4]

stream_metrics: let each write skip the other parts of a staged batch

Symptom: The demand merge, the generation merge and the quarantine each read the whole staged batch to find their own rows.
Evidence: At 10 times sf0.1 every such scan read about 2.4 million rows, also for 0.04 million rejects, because datasets and rejects were mixed in the Parquet pages.
Fix: The sort that picks the winners now starts with dataset and error, so each part is written in a run and scans skip the other pages; no sort or shuffle is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2125 -> 2258 s, shuffle 9.12 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 8.16 -> 3.96 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10129 -> 9181 s, shuffle 60.59 -> 56.45 GB, spill 0.00 -> 0.00 GB, read 57.63 -> 25.79 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 2789 -> 1941 s, shuffle 8.85 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 4.03 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -40,12 +40,14 @@ def arrival_order(readings: DataFrame) -> list[Column]:
 def condense(readings: DataFrame) -> DataFrame:
     """One reading per key, the winner, and one per distinct reject. `elements` counts the input rows behind each.
 
-    The winner is a maximum, so each task forwards one candidate per key however often that key was fetched.
+    The winner is a maximum, so each task forwards one candidate per key however often that key was fetched. Spark
+    sorts by the grouping to find it. With `dataset` and `error` first, each dataset's winners and rejects come out in
+    runs, and a scan for one of them skips the Parquet pages of the others.
     """
     rejected_at = F.when(F.isnotnull("error"), F.col("fetched_at"))
-    kept = [*READING_KEY, "raw", "error"]
+    kept, first = [*READING_KEY, "raw", "error"], ("dataset", "error")
     return (
-        readings.groupBy(*kept, rejected_at)
+        readings.groupBy(*first, *(name for name in kept if name not in first), rejected_at)
         .agg(winner(readings), F.count_if("is_row").alias("elements"))
         .select(*kept, "winner.fetched_at", "winner.mwh", F.isnull("error").alias("valid"), "elements")
     )
